@@ -1,0 +1,23 @@
+"""Conversions between Arrow lists and dense NumPy arrays, for code that runs inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_dense(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long (nested) lists as an array with one axis per level."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    shape = [len(values)]
+    while pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
+        inner = values.flatten()
+        shape.append(len(inner) // len(values))
+        values = inner
+    return values.to_numpy(zero_copy_only=False).reshape(shape)
+
+
+def to_lists(dense: np.ndarray) -> pa.Array:
+    """The inverse of `to_dense`: one (nested) list per index of the first axis."""
+    values = pa.array(dense.ravel())
+    for width in reversed(dense.shape[1:]):
+        values = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
+    return values

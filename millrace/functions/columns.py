@@ -1,0 +1,47 @@
+"""General column helpers."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """Accept a column by its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def once(value: Column) -> Column:
+    """Evaluate a costly expression once per row; use it directly in ``select`` or ``withColumn``.
+
+    Catalyst copies a projected expression into every later filter on it. It never copies a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions."""
+    return reduce(lambda left, right: left & right, conditions, F.lit(True))
+
+
+def is_true(condition: Column) -> Column:
+    """The condition, with unknown counted as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array with the names of the conditions that hold."""
+    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+
+
+def floor_to(value: ColumnOrName, step: int) -> Column:
+    """The greatest multiple of ``step`` at or below an integer, negative ones included."""
+    return as_column(value) - F.pmod(value, F.lit(step))
+
+
+def ceil_to(value: ColumnOrName, step: int) -> Column:
+    """The least multiple of ``step`` at or above an integer."""
+    return floor_to(as_column(value) + (step - 1), step)

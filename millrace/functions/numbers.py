@@ -1,0 +1,41 @@
+"""Arithmetic on the decimal values of doubles, so that totals do not depend on the order of the rows."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import ColumnOrName, as_column
+
+EXACT = "decimal(38,18)"
+
+# A decimal number as text: sign, fraction and exponent are optional.
+DECIMAL_TEXT = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+
+
+def exact(value: ColumnOrName) -> Column:
+    """The decimal that a double prints as, to 18 places. Null if it is not finite or reaches 1e20."""
+    return as_column(value).try_cast(EXACT)
+
+
+def rounded(value: ColumnOrName, places: int) -> Column:
+    """An exact value as a double, with halves rounded away from zero."""
+    return F.round(value, places).cast("double")
+
+
+def exact_mean(value: ColumnOrName, places: int) -> Column:
+    """Aggregate: the exact mean of the non-null values, rounded once at the end."""
+    return rounded(F.try_divide(F.sum(exact(value)), F.count(value)), places)
+
+
+def finite(value: ColumnOrName) -> Column:
+    """The value as a double, with null in place of NaN and the infinities."""
+    value = as_column(value).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def whole_part(text: ColumnOrName) -> Column:
+    """A decimal number in text as a 64-bit integer without its fraction; any other text gives null."""
+    text = as_column(text)
+    digits_before_point = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(r"\A[+-]?\d+(\.\d*)?\z"), digits_before_point.try_cast("bigint")).when(
+        text.rlike(rf"\A{DECIMAL_TEXT}\z"), text.try_cast(EXACT).try_cast("bigint")
+    )

@@ -1,0 +1,51 @@
+"""JSON parsing that accepts one complete, standard value and nothing else.
+
+On its own, ``from_json`` ignores whatever follows the first value and may return the front of a cut record.
+So the text is parsed as the first element of a list whose second element is the text's checksum: the parser
+reaches that seal only by reading the text exactly to its end.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(text: Column, fields: str) -> Column:
+    """The text as a struct of ``fields`` (DDL), or null unless it is one JSON object.
+
+    A field that is absent, or that holds a value its type cannot take, is null.
+    """
+    seal = F.xxhash64(text)
+    schema = ArrayType(StructType.fromDDL(f"{fields}, _seal bigint"))
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]")), schema, _STANDARD)
+    return _using(
+        sealed, lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0).dropFields("_seal"))
+    )
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is one JSON value of any kind."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STANDARD)
+    return F.get(sealed, 1).eqNullSafe(seal)
+
+
+def embed_json(text: Column) -> Column:
+    """The text as a JSON value on one line: itself if it is JSON, else a JSON string, or ``null``."""
+    in_list = F.to_json(F.array(text))
+    quoted = F.regexp_replace(in_list, r"\A\[|\]\z", "")
+    return F.when(is_json(text), F.regexp_replace(text, r"[\r\n]", " ")).otherwise(quoted)
+
+
+def to_json_with_nulls(value: Column) -> Column:
+    """JSON text in which null fields are written out."""
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Bind ``value`` to a lambda variable, so that ``body`` can mention it twice at the cost of once."""
+    return F.transform(F.array(value), body)[0]

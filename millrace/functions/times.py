@@ -1,0 +1,73 @@
+"""Strict time parsing and UTC calendar arithmetic. Nothing here depends on the session's time zone."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import ColumnOrName, as_column, floor_to
+
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_PLAIN_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+
+
+def micros(span: timedelta) -> int:
+    """A span in whole microseconds."""
+    return span // timedelta(microseconds=1)
+
+
+def millis(span: timedelta) -> int:
+    """A span in whole milliseconds."""
+    return span // timedelta(milliseconds=1)
+
+
+def parse_instant(text: ColumnOrName) -> Column:
+    """Read an ISO 8601 date and time with ``Z`` or an offset; any other text gives null."""
+    text = as_column(text)
+    # The cast wants seconds and a decimal point, both of which the standard leaves optional.
+    spelled_out = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(
+        text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), spelled_out.try_cast("timestamp"))
+    )
+
+
+def parse_plain_time(text: ColumnOrName, zone: str = "Z") -> Column:
+    """Read exactly ``yyyy-MM-dd HH:mm:ss`` as a time in ``zone``; any other text gives null."""
+    text = as_column(text)
+    return F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit(zone)).try_cast("timestamp"))
+
+
+def format_plain_time(instant: ColumnOrName) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, with a fraction only where the instant has one."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)).cast("string")
+
+
+def format_instant(instant: ColumnOrName) -> Column:
+    """ISO 8601 text in UTC, such as ``2025-12-31T23:58:00Z``."""
+    return F.concat(F.translate(format_plain_time(instant), " ", "T"), F.lit("Z"))
+
+
+def truncate(instant: ColumnOrName, span: timedelta) -> Column:
+    """The start of the epoch-aligned span that holds the instant."""
+    return F.timestamp_micros(floor_to(F.unix_micros(instant), micros(span)))
+
+
+def utc_date(instant: ColumnOrName) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
+def utc_hour(instant: ColumnOrName) -> Column:
+    """The UTC hour of an instant, 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(instant), F.lit(86400)) / 3600)
+
+
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which a date starts in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
+
+
+def is_weekend(day: ColumnOrName) -> Column:
+    """Whether a date is a Saturday or a Sunday."""
+    return F.weekday(day) >= 5

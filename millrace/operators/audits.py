@@ -1,0 +1,79 @@
+"""Reports on the health of event data. All of them aggregate before they shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import floor_to
+from millrace.operators.running import with_running
+
+
+def with_share(df: DataFrame, weight: str, total: str, group: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of ``weight`` over the row's group (or all rows) as ``total``, and the row's ``share``."""
+    totals = df.groupBy(*group).agg(F.sum(weight).alias(total))
+    both = df.join(totals, list(group)) if group else df.withColumn(total, totals.scalar())
+    return both.select(*df.columns, total, F.try_divide(weight, total).alias("share"))
+
+
+def lag_summary(df: DataFrame, lag_ms: Column, by: Sequence[str]) -> DataFrame:
+    """Per group: its ``records``, their ``share`` of all, and the mean, least and greatest known lag."""
+    # The mean is a floating sum, which cannot overflow however many rows there are.
+    lags = [F.avg(lag_ms).alias("mean_lag_ms"), F.min(lag_ms).alias("min_lag_ms"), F.max(lag_ms).alias("max_lag_ms")]
+    groups = with_share(df.groupBy(*by).agg(F.count("*").alias("records"), *lags), "records", "all_records")
+    return groups.select(*by, "records", "share", "mean_lag_ms", "min_lag_ms", "max_lag_ms")
+
+
+def dependency_violations(df: DataFrame, key: str, dependent: str) -> DataFrame:
+    """The values of ``key`` (as ``id``) that occur with more than one value of ``dependent``."""
+    pairs = df.groupBy(key, dependent).count()
+    return (
+        pairs.groupBy(F.col(key).alias("id"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.count("*").alias("distinct_values"),
+            F.min(dependent).alias("least_value"),
+            F.max(dependent).alias("greatest_value"),
+        )
+        .where("distinct_values > 1")
+    )
+
+
+def gap_summary(df: DataFrame, key: str, time: str, key_class: Column) -> DataFrame:
+    """Per class of key: its ``keys``, the ``gaps`` between their consecutive events and the ``mean_gap``.
+
+    A key's gaps add up to its last time minus its first, so nothing has to be sorted.
+    """
+    per_key = df.groupBy(key).agg(
+        (F.count(time) - 1).alias("gaps"), (F.max(time) - F.min(time)).cast("double").alias("elapsed")
+    )
+    return per_key.groupBy(key_class).agg(
+        F.count("*").alias("keys"),
+        F.sum("gaps").alias("gaps"),
+        F.try_divide(F.sum("elapsed"), F.sum("gaps")).alias("mean_gap"),
+    )
+
+
+def peak_concurrency(df: DataFrame, group: str, member: str, time: str, block_size: int = 2**20) -> DataFrame:
+    """Per group: its ``members``, the ``peak`` number active at once and the time of the ``first_peak``.
+
+    A member is active from their first to their last event, both included. ``time`` is an integer.
+    """
+    spans = df.groupBy(group, member).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    edges = spans.select(group, F.expr("stack(2, first, 1, last + 1, -1) AS (moment, step)"))
+    moments = edges.groupBy(group, "moment").agg(
+        F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("arrivals")
+    )
+    levels = with_running(
+        moments,
+        {"active": F.col("step")},
+        F.sum,
+        keys=[group],
+        order=["moment"],
+        block=floor_to("moment", block_size),
+    )
+    return levels.groupBy(group).agg(
+        F.sum("arrivals").alias("members"),
+        F.max("active").alias("peak"),
+        F.min_by("moment", F.struct(-F.col("active"), "moment")).alias("first_peak"),
+    )

@@ -1,0 +1,29 @@
+"""Differences between two states of a keyed table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ, with the whole rows as ``before`` and ``after``; null where absent."""
+    row = F.struct(*new.columns)
+    before, after = old.select(*keys, row.alias("before")), new.select(*keys, row.alias("after"))
+    return before.join(after, list(keys), "full").where("before IS DISTINCT FROM after")
+
+
+def retract_changelog(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that turn ``old`` into ``new``, by ``kind``: ``+I``, ``-U`` with ``+U``, or ``-D``.
+
+    A consumer that upserts on the keys can skip the ``-U`` rows.
+    """
+    both_sides = F.stack(
+        F.lit(2),
+        F.when(F.isnull("after"), "-D").otherwise("-U"),
+        "before",
+        F.when(F.isnull("before"), "+I").otherwise("+U"),
+        "after",
+    )
+    entries = changed_rows(old, new, keys).select(both_sides.alias("kind", "row"))
+    return entries.where("row IS NOT NULL").select("kind", "row.*")

@@ -1,0 +1,123 @@
+"""Lateness as a property of the log, not of the run that happens to read it.
+
+A record's clock is the greatest event time at lower offsets of its partition. Judged against that clock, a
+record has the same fate in a batch job, in any cut of micro-batches and after any restart. Spark's own
+watermark cannot offer this: it is global, moves once per micro-batch and discards rows silently.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import floor_to
+from millrace.functions.times import micros
+from millrace.operators.running import with_running
+
+OFFSETS_PER_BLOCK = 2**16
+
+# A watermark promises that nothing at or before it is still due, so it trails by one more millisecond.
+WATERMARK_MARGIN = timedelta(milliseconds=1)
+
+
+def with_clocks(
+    records: DataFrame,
+    times: Mapping[str, Column],
+    start: DataFrame | None = None,
+    block_size: int = OFFSETS_PER_BLOCK,
+) -> DataFrame:
+    """Add one clock per named event time. ``start`` has each partition's clocks from earlier records."""
+    return with_running(
+        records,
+        times,
+        F.max,
+        keys=["partition_id"],
+        order=["record_offset"],
+        block=floor_to("record_offset", block_size),
+        exclusive=True,
+        start=start,
+    )
+
+
+@dataclass(frozen=True)
+class WindowTiming:
+    """Tumbling windows and three ways to judge stragglers. Times and clocks are epoch microseconds.
+
+    Attributes:
+        size: The length of the epoch-aligned windows.
+        delay: How far the watermark trails the clock.
+        lateness: How long a window stays open after it is due: the grace period or allowed lateness.
+    """
+
+    size: timedelta = timedelta(seconds=5)
+    delay: timedelta = timedelta(seconds=5)
+    lateness: timedelta = timedelta(seconds=5)
+
+    def __post_init__(self):
+        if self.size <= timedelta(0):
+            raise ValueError("The window size must be positive.")
+        if min(self.delay, self.lateness) < timedelta(0):
+            raise ValueError("The watermark delay and the allowed lateness must not be negative.")
+
+    def window_start(self, time: Column) -> Column:
+        """The start of the window that holds a time."""
+        return floor_to(time, micros(self.size))
+
+    def has_fired(self, time: Column, clock: Column) -> Column:
+        """Whether the watermark had passed the record's window before the record came."""
+        return self._overdue(time, clock) >= micros(self.delay)
+
+    def grace_status(self, time: Column, clock: Column) -> Column:
+        """``late`` once the clock is beyond the window's grace period; ``skipped`` without a time."""
+        expired = self._overdue(time, clock) > micros(self.lateness)
+        return F.when(time.isNull(), "skipped").when(expired, "late").otherwise("counted")
+
+    def lateness_status(self, time: Column, clock: Column) -> Column:
+        """``late`` once the watermark has passed the window and its allowed lateness."""
+        expired = self._overdue(time, clock) >= micros(self.delay + self.lateness)
+        return F.when(expired, "late").otherwise("counted")
+
+    def final_status(self, time: Column, clock: Column) -> Column:
+        """``late`` if the record itself is too far behind the watermark, ``dropped`` if its window fired."""
+        far_behind = clock - time > micros(self.delay + WATERMARK_MARGIN + self.lateness)
+        return F.when(far_behind, "late").when(self.has_fired(time, clock), "dropped").otherwise("counted")
+
+    def _overdue(self, time: Column, clock: Column) -> Column:
+        return clock - self.window_start(time) - micros(self.size)
+
+
+def watermark_progress(
+    records: DataFrame, time: Column, delay: timedelta, tick: timedelta, idle_ticks: int
+) -> DataFrame:
+    """Trace a topic's watermark at every tick of arrival time that brought a record.
+
+    The slowest partition holds the watermark back, unless it has been silent for ``idle_ticks`` ticks.
+    ``time`` is in epoch microseconds.
+    """
+    step = micros(tick)
+    along_ticks = {"order": ["tick"], "block": floor_to("tick", step * 2**16)}
+    arrival = F.unix_micros("record_ts")
+    arrivals = records.groupBy("partition_id", floor_to(arrival + (step - 1), step).alias("tick")).agg(
+        F.max(time).alias("clock")
+    )
+    clocks = with_running(arrivals, {"clock": F.col("clock")}, F.max, keys=["partition_id"], **along_ticks)
+    active = (
+        clocks.withColumn("silence", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(idle_ticks - 1))))
+        .groupBy("partition_id", (F.col("tick") + F.col("silence") * step).alias("tick"))
+        .agg(F.max("clock").alias("clock"), F.min("silence").alias("silence"))
+    )
+    ticks = active.groupBy("tick").agg(
+        F.count("*").alias("active_partitions"),
+        F.min("clock").alias("slowest"),
+        F.max("clock").alias("fastest"),
+        F.min("silence").alias("silence"),
+    )
+    held = with_running(ticks.where("silence = 0"), {"held": F.col("slowest")}, F.max, keys=[], **along_ticks)
+    return held.select(
+        F.timestamp_micros("tick").alias("tick_at"),
+        "active_partitions",
+        F.expr("(fastest - slowest) DIV 1000").alias("skew_ms"),
+        F.timestamp_micros(F.col("held") - micros(delay + WATERMARK_MARGIN)).alias("watermark"),
+    )

@@ -1,0 +1,42 @@
+"""The top of a ranking at every step of its history, without pairing every entrant with every step.
+
+Steps are grouped into aligned runs of 1, 2, 4, ... steps. A row that holds for a range of steps enters the
+few runs that tile its range, and each run keeps only its best rows. A step lies in one run of each length,
+so its ranking is the best of those runs' survivors. This is exact even when values fall as well as rise.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import ColumnOrName
+from millrace.operators.ranking import top_per_group
+
+
+def top_n_per_step(
+    rows: DataFrame, steps: DataFrame, last_step: int, order: Sequence[ColumnOrName], n: int
+) -> DataFrame:
+    """For each ``step`` of ``steps`` (0 to ``last_step``), the first ``n`` rows that hold then, with ``rnk``.
+
+    A row holds from its ``since`` step up to but not including its ``until``; null means for good.
+    """
+    top_level = last_step.bit_length()
+    payload = [name for name in rows.columns if name not in ("since", "until")]
+    # At each level, the runs numbered low to high - 1 lie inside the range. The next level covers them in
+    # pairs, except for an odd one at either end.
+    entries = (
+        rows.withColumn("until", F.coalesce("until", F.lit(2**top_level)))
+        .withColumn("level", F.expr("explode(sequence(0, length(bin(until - since)) - 1))"))
+        .withColumns({"low": F.expr("shiftright(since - 1, level) + 1"), "high": F.expr("shiftright(until, level)")})
+        .where("low < high")
+        .withColumn("run", F.expr("explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))"))
+        .where("run IS NOT NULL")
+        .select("level", "run", *payload)
+    )
+    survivors = top_per_group(entries, ["level", "run"], order, n).drop("rnk")
+    runs_of_steps = steps.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level)))).withColumn(
+        "run", F.expr("shiftright(step, level)")
+    )
+    contenders = runs_of_steps.join(survivors, ["level", "run"]).drop("level", "run")
+    return top_per_group(contenders, ["step"], order, n)

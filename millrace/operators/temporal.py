@@ -1,0 +1,103 @@
+"""Joins and frames along time: as-of lookups, trailing means and calendar lags."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import ColumnOrName, as_column, floor_to
+from millrace.operators.running import with_running
+
+# A block of trailing means is this many times its longest span; one span of it is copied to the next.
+_SPANS_PER_BLOCK = 10
+
+
+def as_of_join(
+    requests: DataFrame,
+    versions: DataFrame,
+    *,
+    keys: Sequence[str],
+    request_time: ColumnOrName,
+    version_time: ColumnOrName,
+    columns: Sequence[str],
+    block_size: int,
+    max_age: int | None = None,
+) -> DataFrame:
+    """Give every request ``columns`` of its entity's newest version that is not in its future.
+
+    All columns come from that one row, and all are null if there is none or it is more than ``max_age`` old.
+    Times, ``max_age`` and ``block_size`` are integers of one unit. Both sides are merged along time instead
+    of being paired, and a task sees one entity for ``block_size`` at most.
+    """
+    asked = requests.withColumns({"_time": as_column(request_time), "_is_request": F.lit(True)})
+    version_time = as_column(version_time).alias("_time")
+    offered = versions.select(
+        *keys, version_time, F.lit(False).alias("_is_request"), F.struct(version_time, *columns).alias("_found")
+    ).dropna(subset=[*keys, "_time"])
+
+    merged = with_running(
+        asked.unionByName(offered, allowMissingColumns=True),
+        {"_found": F.col("_found")},
+        F.max,
+        keys=keys,
+        order=["_time", "_is_request"],
+        block=floor_to("_time", block_size),
+    )
+    found = F.col("_found")
+    if max_age is not None:
+        found = F.when(F.col("_time") - found["_time"] <= max_age, found)
+    return merged.where("_is_request").select(*requests.columns, *[found[name].alias(name) for name in columns])
+
+
+def with_trailing_means(df: DataFrame, key: str, time: str, value: str, spans: Mapping[str, int]) -> DataFrame:
+    """Add, per name in ``spans``, the key's mean of an integer from that long before the row up to it.
+
+    Both ends are included, and rows of equal time see each other. Rows are summed per instant first, so a
+    task's share of a key is bounded by the length of a block of time, however many rows the key has.
+    """
+    reach = max(spans.values())
+    block_size = _SPANS_PER_BLOCK * max(reach, 1)
+    own_block = floor_to(time, block_size)
+    blocks_reached = F.array_distinct(F.array(own_block, floor_to(F.col(time) + reach, block_size)))
+    instants = df.groupBy(key, time).agg(F.sum(value).alias("_sum"), F.count(value).alias("_count"))
+    in_block = Window.partitionBy(key, "_block").orderBy(time)
+
+    def within(column: str, span: int) -> Column:
+        # Spark extends a growing frame row by row but recomputes a sliding one, so subtract two growing ones.
+        through, before = [
+            F.sum(column).over(in_block.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -span - 1)
+        ]
+        return through - F.coalesce(before, F.lit(0))
+
+    means = (
+        instants.withColumn("_block", F.explode(blocks_reached))
+        .withColumns({name: F.try_divide(within("_sum", s), within("_count", s)) for name, s in spans.items()})
+        .where(F.col("_block") == own_block)
+    )
+    return df.join(means.select(key, time, *spans), [key, time])
+
+
+def latest_span(df: DataFrame, key: str, time: str, span: int) -> DataFrame:
+    """The rows at most ``span`` before their key's greatest time, with that distance as ``age``.
+
+    Joining on the block of time as well as the key spreads a hot key over as many tasks as it has blocks.
+    """
+    block_size = span + 1
+    newest = df.groupBy(key).agg(F.max(time).alias("_newest"))
+    last_block = floor_to("_newest", block_size)
+    wanted = newest.withColumn("_block", F.explode(F.array(last_block - block_size, last_block)))
+    return (
+        df.withColumn("_block", floor_to(time, block_size))
+        .join(wanted, [key, "_block"])
+        .select(*df.columns, (F.col("_newest") - F.col(time)).alias("age"))
+        .where(F.col("age") <= span)
+    )
+
+
+def with_calendar_lags(daily: DataFrame, key: str, day: str, value: str, lags: Sequence[int]) -> DataFrame:
+    """Add ``lagN``: the key's value exactly N calendar days earlier, or null if that day has no row.
+
+    The input has one row per key and day, so the calendar bounds each window.
+    """
+    by_day = Window.partitionBy(key).orderBy(F.unix_date(day))
+    return daily.withColumns({f"lag{n}": F.first(value).over(by_day.rangeBetween(-n, -n)) for n in lags})

@@ -1,0 +1,53 @@
+"""Row checks. Rules map a name to a SQL condition that a good row makes true; unknown counts as broken."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import all_of, is_true, names_where
+
+Rules = Mapping[str, str]
+
+
+class InvalidRowsError(ValueError):
+    """A strict check met a row that breaks a rule."""
+
+
+def valid_rows(df: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that keep every rule."""
+    return df.where(_keeps_all(rules))
+
+
+def invalid_rows(df: DataFrame, rules: Rules) -> DataFrame:
+    """The other rows, with the names of the rules they break in ``failed_rules``."""
+    return df.where(~is_true(_keeps_all(rules))).withColumn("failed_rules", names_where(breaches(rules)))
+
+
+def require_valid(df: DataFrame, rules: Rules, table: str) -> None:
+    """Raise `InvalidRowsError` if any row breaks a rule."""
+    example = invalid_rows(df, rules).first()
+    if example is not None:
+        raise InvalidRowsError(f"{table} has a row that breaks {', '.join(example.failed_rules)}: {example}")
+
+
+def failure_counts(df: DataFrame, rules: Rules) -> DataFrame:
+    """One row per ``rule`` with ``checked_rows`` and ``failed_rows``, from a single pass."""
+    per_rule = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count("*").alias("checked_rows"),
+            F.count_if(broken).alias("failed_rows"),
+        )
+        for name, broken in breaches(rules).items()
+    ]
+    return df.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
+
+
+def breaches(rules: Rules) -> dict[str, Column]:
+    """For each rule, whether a row breaks it."""
+    return {name: ~is_true(F.expr(condition)) for name, condition in rules.items()}
+
+
+def _keeps_all(rules: Rules) -> Column:
+    return all_of(F.expr(condition) for condition in rules.values())

@@ -1,0 +1 @@
+"""Leaderboards of a mobile game, live and rebuilt in batch, and audits of the score events behind them."""

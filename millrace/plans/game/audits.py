@@ -1,0 +1,85 @@
+"""Checks and statistics of the score events."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.times import truncate
+from millrace.operators.audits import dependency_violations, gap_summary, peak_concurrency
+
+# How the ids of robots and of people start, and how many players a team may field at once.
+ROBOT_PREFIX = "RBT"
+PERSON_PREFIX = "USR"
+TEAM_LIMIT = 15
+
+# The formats and bounds that the leaderboards rely on.
+SCORE_RULES = {
+    "user_id": r"user_id RLIKE r'\A(USR|RBT)-[0-9]{6,}\z'",
+    "team_id": r"team_id RLIKE r'\A[0-9]{10}\z'",
+    "team_name": r"team_name RLIKE r'\A[A-Z][a-z]+-[A-Z][a-z]+\z'",
+    "event_type": "event_type IN ('normal', 'late')",
+    "score": "score BETWEEN 0 AND 20",
+    "event_time_millis": "event_time_millis > 0",
+}
+
+_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+
+
+def arrival_lag_ms() -> Column:
+    """How long a score took to arrive; negative when the device's clock runs ahead."""
+    return F.unix_millis("record_ts") - F.col("event_time_millis")
+
+
+def hourly_lag_quantiles(scores: DataFrame) -> DataFrame:
+    """Lag percentiles per hour of arrival and event type, from sketches within 0.01% of the true rank."""
+    hour_start = truncate("record_ts", timedelta(hours=1)).alias("hour_start")
+    hours = scores.groupBy(hour_start, "event_type").agg(
+        F.count("*").alias("records"),
+        F.percentile_approx(arrival_lag_ms(), list(_QUANTILES.values()), 10_000).alias("lags"),
+    )
+    return hours.withColumns({name: F.col("lags")[i] for i, name in enumerate(_QUANTILES)}).drop("lags")
+
+
+def identity_violations(scores: DataFrame) -> DataFrame:
+    """Players with more than one team, and teams with more than one name."""
+    players = dependency_violations(scores, "user_id", "team_id")
+    teams = dependency_violations(scores, "team_id", "team_name")
+    return players.select(F.lit("one_team_per_player").alias("rule"), "*").unionByName(
+        teams.select(F.lit("one_name_per_team").alias("rule"), "*")
+    )
+
+
+def playing_pace(scores: DataFrame) -> DataFrame:
+    """The mean time between a player's consecutive normal scores, for robots, people and other ids."""
+    player = F.col("user_id")
+    player_class = (
+        F.when(player.startswith(ROBOT_PREFIX), "robot")
+        .when(player.startswith(PERSON_PREFIX), "person")
+        .otherwise("other")
+    )
+    normal = scores.where("event_type = 'normal'")
+    return gap_summary(normal, "user_id", "event_time_millis", player_class.alias("player_class")).selectExpr(
+        "player_class", "keys AS players", "gaps", "mean_gap / 1000 AS mean_gap_seconds"
+    )
+
+
+def team_peaks(scores: DataFrame, limit: int = TEAM_LIMIT) -> DataFrame:
+    """The most players each team had active at once, going by the scores that were not held offline."""
+    online = scores.where("event_type <> 'late'")
+    return peak_concurrency(online, "team_id", "user_id", "event_time_millis").select(
+        "team_id",
+        F.col("members").alias("players"),
+        F.col("peak").alias("peak_players"),
+        F.col("first_peak").alias("first_peak_millis"),
+        (F.col("peak") > limit).alias("over_limit"),
+    )
+
+
+def robot_count(board: DataFrame, name: str) -> DataFrame:
+    """One row: how many ``players`` a board lists, and how many of them are ``robots``."""
+    return board.agg(
+        F.lit(name).alias("board"),
+        F.count("*").alias("players"),
+        F.count_if(F.col("user_id").startswith(ROBOT_PREFIX)).alias("robots"),
+    )

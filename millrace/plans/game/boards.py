@@ -1,0 +1,209 @@
+"""The four leaderboards, and the standings that they rank."""
+
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.functions.times import millis
+from millrace.operators.changes import retract_changelog
+from millrace.operators.rank_history import top_n_per_step
+from millrace.operators.ranking import top_n
+from millrace.operators.running import with_row_number
+from millrace.operators.temporal import latest_span, with_trailing_means
+from millrace.workspace import materialize
+
+BOARD_SIZE = 10
+
+# A player is hot when their mean score over the short term is above that over the long term.
+SHORT_TERM = timedelta(seconds=10)
+LONG_TERM = timedelta(seconds=60)
+
+
+@dataclass(frozen=True)
+class Board:
+    """How standings become a leaderboard.
+
+    Attributes:
+        schema: The columns of the standings.
+        key: The column that identifies an entrant.
+        order: SQL expressions, ascending from the best entrant and ending in a tie-break.
+        label: The column that the dashboard shows as the name.
+        value: The column that it shows as the figure. Entrants without one are not ranked.
+        hidden: Columns of the standings that the board does not show.
+    """
+
+    name: str
+    schema: str
+    key: str
+    order: str
+    label: str
+    value: str
+    hidden: tuple[str, ...] = ()
+
+    @property
+    def sort_key(self) -> Column:
+        """The order as one comparable value."""
+        return F.expr(f"struct({self.order})")
+
+    @property
+    def eligible(self) -> Column:
+        """Whether an entrant may be ranked."""
+        return F.isnotnull(self.value)
+
+    def rank(self, standings: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+        """The board for these standings."""
+        return top_n(standings.where(self.eligible), self.sort_key, size).drop(*self.hidden)
+
+    def for_dashboard(self, board: DataFrame) -> DataFrame:
+        """The board's name, and a label and a value for each rank."""
+        return board.select(
+            F.lit(self.name).alias("board"),
+            "rnk",
+            F.col(self.label).alias("label"),
+            F.col(self.value).cast("double").alias("value"),
+        )
+
+
+TOP_TEAMS = Board(
+    name="top_teams",
+    schema="team_id string, team_name string, total_score bigint",
+    key="team_id",
+    order="-total_score, team_name, team_id",
+    label="team_name",
+    value="total_score",
+)
+TOP_PLAYERS = Board(
+    name="top_players",
+    schema="user_id string, team_name string, total_score bigint",
+    key="user_id",
+    order="-total_score, user_id",
+    label="user_id",
+    value="total_score",
+)
+HOT_STREAKS = Board(
+    name="hot_streaks",
+    schema="user_id string, short_term_avg double, long_term_avg double, hotness double",
+    key="user_id",
+    order="-round(hotness, 9), user_id",
+    label="user_id",
+    value="hotness",
+)
+TEAM_MVPS = Board(
+    name="team_mvps",
+    schema=(
+        "team_id string, user_id string, team_name string, player_total bigint, team_total bigint, "
+        "contrib_ratio double"
+    ),
+    key="team_id",
+    order="-contrib_ratio, user_id, team_id",
+    label="user_id",
+    value="contrib_ratio",
+    hidden=("team_id",),
+)
+
+
+def score_totals(scores: DataFrame, *by: str, score: str = "score") -> DataFrame:
+    """Per group, the greatest ``team_name`` and the ``total_score``. Takes a stream too, or finer totals."""
+    return scores.groupBy(*by).agg(F.max("team_name").alias("team_name"), F.sum(score).alias("total_score"))
+
+
+def member_totals(scores: DataFrame) -> DataFrame:
+    """`score_totals` per team and player of stored scores."""
+    # With the name in the key the large first step is a hash aggregate; the greatest of a string needs a sort.
+    per_name = scores.groupBy("team_id", "user_id", "team_name").agg(F.sum("score").alias("score"))
+    return score_totals(per_name, "team_id", "user_id")
+
+
+def mvp_standings(members: DataFrame) -> DataFrame:
+    """Each team's top scorer, from `member_totals`. Only a team with a positive total has a share."""
+    teams = members.groupBy("team_id").agg(
+        F.min_by("user_id", F.struct(-F.col("total_score"), "user_id")).alias("user_id"),
+        F.max("team_name").alias("team_name"),
+        F.max("total_score").alias("player_total"),
+        F.sum("total_score").alias("team_total"),
+    )
+    return teams.withColumn("contrib_ratio", F.expr("if(team_total > 0, player_total / team_total, NULL)"))
+
+
+def team_shares(members: DataFrame) -> DataFrame:
+    """Every player's share of their team's positive total and rank in the team, from `member_totals`."""
+    ranked = with_row_number(members, "team_rnk", keys=["team_id"], order=[F.desc("total_score"), "user_id"])
+    teams = score_totals(ranked, "team_id", score="total_score").withColumnRenamed("total_score", "team_total")
+    return (
+        ranked.drop("team_name")
+        .join(teams.where("team_total > 0"), "team_id")
+        .selectExpr(
+            "team_id",
+            "user_id",
+            "team_name",
+            "total_score AS player_total",
+            "team_total",
+            "total_score / team_total AS contrib_ratio",
+            "team_rnk",
+        )
+    )
+
+
+def with_recent_averages(scores: DataFrame) -> DataFrame:
+    """Add the player's ``short_term_avg`` and ``long_term_avg`` up to each score."""
+    spans = {"short_term_avg": millis(SHORT_TERM), "long_term_avg": millis(LONG_TERM)}
+    return with_trailing_means(scores, "user_id", "event_time_millis", "score", spans)
+
+
+def last_scores(scores: DataFrame) -> DataFrame:
+    """The scores within the long term of their player's latest, with their ``age`` in milliseconds."""
+    return latest_span(scores, "user_id", "event_time_millis", millis(LONG_TERM))
+
+
+def streak_standings(recent: DataFrame, plays: Column) -> DataFrame:
+    """Each player's two means and ``hotness`` from `last_scores`; a row's score sums ``plays`` scores."""
+    is_short_term = F.col("age") <= millis(SHORT_TERM)
+    short_term_avg = F.sum(F.when(is_short_term, F.col("score"))) / F.sum(F.when(is_short_term, plays))
+    means = recent.groupBy("user_id").agg(
+        short_term_avg.alias("short_term_avg"), (F.sum("score") / F.sum(plays)).alias("long_term_avg")
+    )
+    return means.withColumn("hotness", F.expr("if(long_term_avg > 0, short_term_avg / long_term_avg, NULL)"))
+
+
+def all_boards(scores: DataFrame, members: DataFrame, size: int = BOARD_SIZE) -> dict[Board, DataFrame]:
+    """The four boards over stored scores and their `member_totals`. No score is too late here."""
+    standings = {
+        TOP_TEAMS: score_totals(members, "team_id", score="total_score"),
+        TOP_PLAYERS: score_totals(members, "user_id", score="total_score"),
+        HOT_STREAKS: streak_standings(last_scores(scores), plays=F.lit(1)),
+        TEAM_MVPS: mvp_standings(members),
+    }
+    return {board: board.rank(rows, size) for board, rows in standings.items()}
+
+
+def top_players_changelog(scores: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """How the top-players board changed over each minute in which a score arrived, as a retract changelog."""
+    arrivals = scores.withColumn("minute", F.floor(F.unix_seconds("record_ts") / 60))
+    gains = materialize(score_totals(arrivals, "user_id", "minute"), "minute-totals")
+    first, last = gains.agg(F.min("minute"), F.max("minute")).fillna(0).first()
+    gains = gains.withColumn("step", F.col("minute") - first)
+
+    # Both windows hold one row per minute at most.
+    per_player = Window.partitionBy("user_id").orderBy("step")
+    per_rank = Window.partitionBy("rnk").orderBy("step")
+    standings = gains.select(
+        "user_id",
+        F.max("team_name").over(per_player).alias("team_name"),
+        F.sum("total_score").over(per_player).alias("total_score"),
+        F.col("step").alias("since"),
+        F.lead("step").over(per_player).alias("until"),
+    )
+    steps = gains.select("step").distinct()
+    boards = top_n_per_step(standings, steps, last - first, [F.desc("total_score"), "user_id"], size)
+    boards = materialize(boards, "minute-boards")
+    boards_before = boards.withColumn("step", F.lead("step").over(per_rank)).dropna(subset="step")
+    return retract_changelog(boards_before, boards, ["step", "rnk"]).select(
+        F.timestamp_seconds((F.col("step") + first) * 60).alias("minute_start"),
+        F.col("rnk").cast("bigint"),
+        "kind",
+        "user_id",
+        "team_name",
+        "total_score",
+    )

@@ -1,0 +1,151 @@
+"""Entry points over the input table ``game_scores``."""
+
+from datetime import timedelta
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.operators.audits import lag_summary
+from millrace.operators.validation import failure_counts, invalid_rows
+from millrace.plans.game import audits, boards, streams
+from millrace.session import concurrently
+from millrace.sources.inputs import read_input, stream_input
+from millrace.sources.tables import store
+from millrace.workspace import job_folder, materialize
+
+_SCORES = "game_scores"
+
+
+def _boards(spark: SparkSession, data_dir: str, size: int = boards.BOARD_SIZE) -> dict[boards.Board, DataFrame]:
+    scores = read_input(spark, data_dir, _SCORES)
+    return boards.all_boards(scores, boards.member_totals(scores), size)
+
+
+def top_teams(spark: SparkSession, data_dir: str, *, size: int = boards.BOARD_SIZE) -> DataFrame:
+    """The teams with the highest total over the stored scores."""
+    return _boards(spark, data_dir, size)[boards.TOP_TEAMS]
+
+
+def top_players(spark: SparkSession, data_dir: str, *, size: int = boards.BOARD_SIZE) -> DataFrame:
+    """The players with the highest total over the stored scores."""
+    return _boards(spark, data_dir, size)[boards.TOP_PLAYERS]
+
+
+def hot_streaks(spark: SparkSession, data_dir: str, *, size: int = boards.BOARD_SIZE) -> DataFrame:
+    """The players whose last ten seconds stand furthest above their last minute, over the stored scores."""
+    return _boards(spark, data_dir, size)[boards.HOT_STREAKS]
+
+
+def team_mvps(spark: SparkSession, data_dir: str, *, size: int = boards.BOARD_SIZE) -> DataFrame:
+    """The teams' top scorers with the largest share of their team's total, over the stored scores."""
+    return _boards(spark, data_dir, size)[boards.TEAM_MVPS]
+
+
+def leaderboards_rebuild(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Recompute and replace all four stored boards, and read them back as the dashboard shows them."""
+    folder = job_folder(spark, out, "leaderboards")
+    scores = read_input(spark, data_dir, _SCORES)
+    ranked = boards.all_boards(scores, materialize(boards.member_totals(scores), "member-totals"))
+    stored = concurrently(spark, [partial(store, rows, folder, board.name) for board, rows in ranked.items()])
+    return reduce(DataFrame.unionByName, [board.for_dashboard(rows) for board, rows in zip(ranked, stored)])
+
+
+def robots_per_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the robots on the top-players and hot-streaks boards."""
+    ranked = _boards(spark, data_dir)
+    counts = [audits.robot_count(ranked[board], board.name) for board in (boards.TOP_PLAYERS, boards.HOT_STREAKS)]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's total for a team, share of the team's total and rank within the team."""
+    return boards.team_shares(boards.member_totals(read_input(spark, data_dir, _SCORES)))
+
+
+def player_trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score with its player's means over the 10 and 60 seconds of event time up to it."""
+    return boards.with_recent_averages(read_input(spark, data_dir, _SCORES)).select(
+        "partition_id", "record_offset", "user_id", "event_time_millis", "short_term_avg", "long_term_avg"
+    )
+
+
+def leaderboard_changelog(spark: SparkSession, data_dir: str, *, size: int = boards.BOARD_SIZE) -> DataFrame:
+    """The ranks of the top-players board that changed in each minute, as a retract changelog."""
+    return boards.top_players_changelog(read_input(spark, data_dir, _SCORES), size)
+
+
+def score_validation(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Count the scores that break each format or bound, and set them aside in ``rejected_scores``."""
+    scores = read_input(spark, data_dir, _SCORES)
+    store(invalid_rows(scores, audits.SCORE_RULES), job_folder(spark, out, "score-validation"), "rejected_scores")
+    return failure_counts(scores, audits.SCORE_RULES)
+
+
+def score_dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who scored for more than one team, and team ids with more than one name."""
+    return audits.identity_violations(read_input(spark, data_dir, _SCORES))
+
+
+def score_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast robots and people play: the mean time between a player's consecutive scores."""
+    return audits.playing_pace(read_input(spark, data_dir, _SCORES))
+
+
+def score_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long scores of each event type take to arrive, and each type's share."""
+    return lag_summary(read_input(spark, data_dir, _SCORES), audits.arrival_lag_ms(), ["event_type"])
+
+
+def score_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly percentiles of the arrival lag, for choosing watermark delays and state lifetimes."""
+    return audits.hourly_lag_quantiles(read_input(spark, data_dir, _SCORES))
+
+
+def team_peak_concurrency(spark: SparkSession, data_dir: str, *, limit: int = audits.TEAM_LIMIT) -> DataFrame:
+    """The most players each team had active at once, and whether that is over the limit."""
+    return audits.team_peaks(read_input(spark, data_dir, _SCORES), limit)
+
+
+def stream_top_teams(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep the ten teams with the highest totals up to date as scores arrive."""
+    scores = stream_input(spark, data_dir, _SCORES)
+    return streams.keep_top_totals(scores, boards.TOP_TEAMS, job_folder(spark, out, "top-teams"), every)
+
+
+def stream_top_players(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep the ten players with the highest totals up to date as scores arrive."""
+    scores = stream_input(spark, data_dir, _SCORES)
+    return streams.keep_top_totals(scores, boards.TOP_PLAYERS, job_folder(spark, out, "top-players"), every)
+
+
+def stream_hot_streaks(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep the ten hottest players up to date, leaving out and reporting scores that come too late."""
+    scores = stream_input(spark, data_dir, _SCORES)
+    return streams.keep_hot_streaks(scores, job_folder(spark, out, "hot-streaks"), every)
+
+
+def stream_team_mvps(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep the ten top scorers with the largest share of their team's total up to date."""
+    scores = stream_input(spark, data_dir, _SCORES)
+    return streams.keep_team_mvps(scores, job_folder(spark, out, "team-mvps"), every)
+
+
+def stream_player_totals_ttl(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    idle: timedelta = streams.PLAYER_IDLE_LIMIT,
+) -> DataFrame:
+    """Keep running player totals, forgetting a player after an idle hour so that they start from zero."""
+    scores = stream_input(spark, data_dir, _SCORES)
+    return streams.keep_player_totals(scores, job_folder(spark, out, "player-totals"), every, idle)

@@ -1,0 +1,157 @@
+"""The leaderboards and player totals on a stream of scores.
+
+Each function runs one stream, keeps its tables and saved offsets in ``folder``, and returns the stored result
+when the stream has caught up. Given ``every``, it goes on at that interval until it is stopped.
+"""
+
+import logging
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.columns import floor_to, is_true
+from millrace.functions.times import millis
+from millrace.operators.ranking import top_per_group
+from millrace.operators.running import with_running
+from millrace.plans.game import boards
+from millrace.plans.game.boards import Board
+from millrace.streaming.clocks import PartitionClocks
+from millrace.streaming.expiry import ExpiringTotals
+from millrace.streaming.rankings import LiveRanking
+from millrace.streaming.runner import run_stream
+from millrace.streaming.sinks import AppendSink, UpsertSink
+from millrace.workspace import cached
+
+logger = logging.getLogger(__name__)
+
+WATERMARK_DELAY = timedelta(seconds=5)
+PLAYER_IDLE_LIMIT = timedelta(minutes=60)
+
+# Called with every new board, for instance to copy it into the dashboard's database.
+Publisher = Callable[[DataFrame], None]
+
+_SCORE = "user_id string, partition_id bigint, record_offset bigint, event_time_millis bigint, score int"
+_INSTANT = "partition_id:bigint, event_time_millis:bigint, score:bigint, plays:bigint"
+
+
+class _LiveBoard:
+    def __init__(self, spark: SparkSession, folder: str, board: Board, publish: Publisher | None):
+        self._ranking = LiveRanking(
+            spark, folder, board.schema, board.key, board.sort_key, board.eligible, boards.BOARD_SIZE
+        )
+        self._hidden = board.hidden
+        self._publish = publish
+
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        board = self._ranking.update(changed, batch_id)
+        if self._publish:
+            self._publish(board.drop(*self._hidden))
+
+    def read(self) -> DataFrame:
+        return self._ranking.read().drop(*self._hidden)
+
+
+def keep_top_totals(
+    scores: DataFrame, board: Board, folder: str, every: timedelta | None = None, publish: Publisher | None = None
+) -> DataFrame:
+    """Keep the top-teams or the top-players board. Every score counts, however late."""
+    live = _LiveBoard(scores.sparkSession, folder, board, publish)
+    run_stream(boards.score_totals(scores, board.key), live.update, folder, every)
+    return live.read()
+
+
+def keep_team_mvps(
+    scores: DataFrame, folder: str, every: timedelta | None = None, publish: Publisher | None = None
+) -> DataFrame:
+    """Keep the team-MVP board. A batch reconsiders only the teams that scored in it."""
+    live = _LiveBoard(scores.sparkSession, folder, boards.TEAM_MVPS, publish)
+    totals = boards.score_totals(scores, "team_id", "user_id")
+    members = UpsertSink(scores.sparkSession, f"{folder}/members", totals.schema, ["team_id", "user_id"])
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changed = members.write(changed, batch_id)
+        teammates = members.matching(changed, on=["team_id"], before=batch_id + 1) if batch_id else changed
+        live.update(boards.mvp_standings(teammates), batch_id)
+
+    run_stream(totals, on_batch, folder, every)
+    return live.read()
+
+
+def keep_hot_streaks(
+    scores: DataFrame, folder: str, every: timedelta | None = None, publish: Publisher | None = None
+) -> DataFrame:
+    """Keep the hot-streaks board. Scores that come too late go to the table ``dropped`` instead."""
+    spark = scores.sparkSession
+    live = _LiveBoard(spark, folder, boards.HOT_STREAKS, publish)
+    clocks = PartitionClocks(spark, folder)
+    dropped = AppendSink(spark, f"{folder}/dropped", _SCORE)
+    recent = UpsertSink(spark, f"{folder}/recent", f"user_id string, instants array<struct<{_INSTANT}>>", ["user_id"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = clocks.stamp(batch, F.col("event_time_millis"), batch_id).withColumn("plays", F.lit(1))
+        earlier = recent.matching(batch, before=batch_id).select("user_id", F.inline("instants"))
+        with cached(_with_drop_flag(new.unionByName(earlier, allowMissingColumns=True))) as judged:
+            too_late = dropped.write(judged.where("is_dropped").withColumn("score", F.expr("int(score)")), batch_id)
+            players = recent.write(_recent_instants(judged.where("NOT is_dropped")), batch_id)
+        logger.info("Batch %d dropped %d scores as late.", batch_id, too_late.count())
+        instants = players.select(
+            "user_id", F.array_max("instants.event_time_millis").alias("newest"), F.inline("instants")
+        ).withColumn("age", F.col("newest") - F.col("event_time_millis"))
+        in_term = instants.where(F.col("age") <= millis(boards.LONG_TERM))
+        live.update(boards.streak_standings(in_term, plays=F.col("plays")), batch_id)
+
+    run_stream(scores.select(dropped.schema.names), on_batch, folder, every)
+    return live.read()
+
+
+def _with_drop_flag(scores: DataFrame) -> DataFrame:
+    """Flag the scores that arrive after their player's averages have moved on to their time or beyond.
+
+    A score takes effect when the watermark reaches it, or on arrival if it is behind the watermark already.
+    In that order, a straggler is dropped exactly when a score ahead of it is at least as new. Rows kept from
+    earlier batches have no clock, so they take effect at their own time and are never dropped.
+    """
+    time = F.col("event_time_millis")
+    watermark = F.col("clock") - millis(WATERMARK_DELAY)
+    is_straggler = is_true(time <= watermark)
+    takes_effect = F.greatest(time, watermark)
+    judged = with_running(
+        scores,
+        {"newest_before": time},
+        F.max,
+        keys=["partition_id", "user_id"],
+        order=[takes_effect, is_straggler, "record_offset"],
+        block=floor_to(takes_effect, 2**18),
+        exclusive=True,
+    )
+    is_dropped = is_straggler & is_true(F.col("newest_before") >= time)
+    return judged.withColumn("is_dropped", is_dropped).drop("clock", "newest_before")
+
+
+def _recent_instants(counted: DataFrame) -> DataFrame:
+    """What later batches need of each player: their last three active terms per partition, summed by instant.
+
+    Two terms hold everything that can still enter an average, and the third holds a score that the watermark
+    has passed. A term has one entry per millisecond at most.
+    """
+    keys = ["user_id", "partition_id"]
+    counted = counted.withColumn("term", floor_to("event_time_millis", millis(boards.LONG_TERM) + 1))
+    last_terms = top_per_group(counted.select(*keys, "term").distinct(), keys, [F.desc("term")], 3)
+    return (
+        counted.join(last_terms, [*keys, "term"], "left_semi")
+        .groupBy(*keys, "event_time_millis")
+        .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("partition_id", "event_time_millis", "score", "plays")).alias("instants"))
+    )
+
+
+def keep_player_totals(
+    scores: DataFrame, folder: str, every: timedelta | None = None, idle: timedelta = PLAYER_IDLE_LIMIT
+) -> DataFrame:
+    """Keep running player totals that end after ``idle`` without a score."""
+    totals = ExpiringTotals(scores.sparkSession, folder, idle)
+    run_stream(scores.selectExpr("user_id AS key", "record_ts AS at", "score AS value"), totals.update, folder, every)
+    return totals.read().withColumnsRenamed({"key": "user_id", "records": "scores", "total": "total_score"})

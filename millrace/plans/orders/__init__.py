@@ -1,0 +1 @@
+"""Order topics: consuming and publishing them, and supplier totals per window with late orders set aside."""

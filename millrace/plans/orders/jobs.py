@@ -1,0 +1,149 @@
+"""Entry points over the input table ``order_topics``."""
+
+from collections.abc import Mapping
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators.lateness import WindowTiming, watermark_progress
+from millrace.plans.orders import records, streams, windows
+from millrace.plans.orders.records import AVRO_SCHEMAS, AVRO_TOPIC, JSON_TOPIC, ORDER_FIELDS, POSITION
+from millrace.sources.inputs import read_input, stream_input
+from millrace.sources.records import encode_avro
+from millrace.sources.topics import TOPIC_PARTITIONS
+from millrace.workspace import job_folder, materialize
+
+_TIMING = WindowTiming()
+
+
+def _stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.timed_orders(records.of_topic(read_input(spark, data_dir, "order_topics"), JSON_TOPIC))
+
+
+def _topic(spark: SparkSession, data_dir: str, topic: str = JSON_TOPIC) -> DataFrame:
+    return records.of_topic(stream_input(spark, data_dir, "order_topics"), topic)
+
+
+def stream_orders_json(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Consume the JSON order topic into a typed table, setting undecodable records aside."""
+
+    def decode(batch: DataFrame) -> DataFrame:
+        return records.with_defaults(records.json_records(batch))
+
+    return streams.consume(_topic(spark, data_dir), decode, job_folder(spark, out, "json-orders"), every)
+
+
+def stream_orders_avro(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    schemas: Mapping[int, str] = AVRO_SCHEMAS,
+) -> DataFrame:
+    """Consume the framed Avro order topic into a typed table across schema versions, setting bad records aside."""
+    decode = partial(records.avro_records, schemas=schemas)
+    orders = streams.consume(_topic(spark, data_dir, AVRO_TOPIC), decode, job_folder(spark, out, "avro-orders"), every)
+    leading = [*POSITION, "status"]
+    return orders.select(*leading, *orders.drop(*leading).columns)
+
+
+def orders_publish_avro(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Publish the readable JSON orders to a keyed topic as framed Avro records."""
+    value = encode_avro(1, AVRO_SCHEMAS[1])
+    return streams.publish(_topic(spark, data_dir), value, job_folder(spark, out, "avro-topic"), every)
+
+
+def orders_publish_json(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Publish the readable orders to a keyed topic as uniform JSON: the five fields, each with a value."""
+    value = F.to_json(F.struct(*ORDER_FIELDS))
+    return streams.publish(_topic(spark, data_dir), value, job_folder(spark, out, "json-topic"), every)
+
+
+def stream_supplier_stats_grace(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    window: timedelta = _TIMING.size,
+    grace: timedelta = _TIMING.lateness,
+) -> DataFrame:
+    """Keep supplier totals per window current as they grow, routing orders past the grace period aside."""
+    timing = WindowTiming(size=window, lateness=grace)
+    totals = streams.SupplierTotals(spark, job_folder(spark, out, "supplier-totals"), windows.GRACE_PERIOD, timing)
+    return totals.run(_topic(spark, data_dir), every)
+
+
+def stream_supplier_stats_lateness(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    window: timedelta = _TIMING.size,
+    delay: timedelta = _TIMING.delay,
+    lateness: timedelta = _TIMING.lateness,
+    partitions: int = TOPIC_PARTITIONS,
+    keep_open: bool = False,
+) -> DataFrame:
+    """Emit supplier totals at the watermark, correct them within the allowed lateness, and route later orders aside."""
+    timing = WindowTiming(window, delay, lateness)
+    folder = job_folder(spark, out, "supplier-totals")
+    totals = streams.SupplierTotals(spark, folder, windows.ALLOWED_LATENESS, timing, partitions)
+    return totals.run(_topic(spark, data_dir), every, keep_open)
+
+
+def stream_supplier_stats_final(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    every: timedelta | None = None,
+    window: timedelta = _TIMING.size,
+    delay: timedelta = _TIMING.delay,
+    lateness: timedelta = _TIMING.lateness,
+    partitions: int = TOPIC_PARTITIONS,
+    keep_open: bool = False,
+) -> DataFrame:
+    """Append one final total per supplier and window, routing orders far behind the watermark aside."""
+    timing = WindowTiming(window, delay, lateness)
+    folder = job_folder(spark, out, "supplier-totals")
+    totals = streams.SupplierTotals(spark, folder, windows.FINAL_ONLY, timing, partitions)
+    return totals.run(_topic(spark, data_dir), every, keep_open)
+
+
+def stream_late_orders(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Split the order stream, delivering each order that missed its grace period as JSON for later repair."""
+    late = streams.split_late_orders(_topic(spark, data_dir), _TIMING, job_folder(spark, out, "late-orders"), every)
+    return late.select(*POSITION, *ORDER_FIELDS, F.col("record_value").alias("late_json"))
+
+
+def supplier_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute supplier totals from all orders, and show how many each window lost to lateness on the stream."""
+    return windows.backfilled_totals(_stored_orders(spark, data_dir), _TIMING)
+
+
+def order_lateness_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag every order with its fate under each of the three streams' meanings of late."""
+    return windows.lateness_tags(_stored_orders(spark, data_dir), _TIMING)
+
+
+def order_watermark_progress(
+    spark: SparkSession, data_dir: str, *, tick: timedelta = timedelta(seconds=5), idle_ticks: int = 2
+) -> DataFrame:
+    """Trace the topic's watermark over arrival time, held back by the slowest partition but not by idle ones."""
+    times = _stored_orders(spark, data_dir).select("partition_id", "record_ts", "bid_or_arrival_us")
+    return watermark_progress(
+        materialize(times, "order-times"), F.col("bid_or_arrival_us"), _TIMING.delay, tick, idle_ticks
+    )

@@ -1,0 +1,72 @@
+"""What an order looks like on the wire."""
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.strict_json import to_json_with_nulls
+from millrace.functions.times import parse_plain_time
+from millrace.sources.inputs import spread
+from millrace.sources.records import decode_avro, decode_json
+
+JSON_TOPIC = "orders-json"
+AVRO_TOPIC = "orders-avro"
+
+POSITION = ["partition_id", "record_offset"]
+ORDER_FIELDS = {"order_id": "string", "bid_time": "string", "price": "double", "item": "string", "supplier": "string"}
+ORDER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_FIELDS.items())
+
+_REQUIRED = [{"name": name, "type": kind} for name, kind in ORDER_FIELDS.items()]
+_NOTE = {"name": "note", "type": ["null", "string"], "default": None}
+
+# The versions of the order record, by schema id.
+AVRO_SCHEMAS = {
+    1: json.dumps({"type": "record", "name": "Order", "fields": _REQUIRED}),
+    2: json.dumps({"type": "record", "name": "Order", "fields": [*_REQUIRED, _NOTE]}),
+}
+
+
+def of_topic(records: DataFrame, topic: str) -> DataFrame:
+    """The records of one topic."""
+    return records.where(F.col("topic") == topic)
+
+
+def json_records(records: DataFrame) -> DataFrame:
+    """JSON records with a ``status`` and the order's fields; an absent field is null."""
+    return decode_json(spread(records), ORDER_SCHEMA)
+
+
+def avro_records(records: DataFrame, schemas: Mapping[int, str] = AVRO_SCHEMAS) -> DataFrame:
+    """Framed Avro records with a ``status``, their ``schema_id`` and the order's fields."""
+    return decode_avro(records, schemas)
+
+
+def with_defaults(decoded: DataFrame) -> DataFrame:
+    """Give the missing fields of ``ok`` records the typed table's defaults: empty text and a price of 0."""
+    is_ok = F.col("status") == "ok"
+    return decoded.withColumns(
+        {name: F.coalesce(name, F.when(is_ok, "" if kind == "string" else 0.0)) for name, kind in ORDER_FIELDS.items()}
+    )
+
+
+def timed_orders(records: DataFrame) -> DataFrame:
+    """The readable orders among JSON records, with two times in epoch microseconds.
+
+    ``bid_us`` is the bid time, null if unreadable. ``bid_or_arrival_us`` falls back to the time of arrival.
+    """
+    orders = json_records(records).where("status = 'ok'")
+    return orders.withColumn("bid_us", F.unix_micros(parse_plain_time("bid_time"))).select(
+        *POSITION,
+        "record_ts",
+        *ORDER_FIELDS,
+        "bid_us",
+        F.coalesce("bid_us", F.unix_micros("record_ts")).alias("bid_or_arrival_us"),
+    )
+
+
+def as_late_records(orders: DataFrame) -> DataFrame:
+    """Add the record that reports an order as late: keyed by its id, with every field and ``"late":true``."""
+    report = to_json_with_nulls(F.struct(*ORDER_FIELDS, F.lit(True).alias("late")))
+    return orders.withColumns({"record_key": F.col("order_id"), "record_value": report})

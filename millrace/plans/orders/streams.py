@@ -1,0 +1,159 @@
+"""The order topics as streams.
+
+Each function runs one stream of a topic's records, keeps its tables and saved offsets in ``folder``, and
+returns the stored result when it has caught up. Given ``every``, it goes on at that interval until stopped.
+"""
+
+import logging
+from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.times import micros
+from millrace.operators.lateness import WindowTiming
+from millrace.plans.orders.records import (
+    ORDER_SCHEMA,
+    POSITION,
+    as_late_records,
+    json_records,
+    timed_orders,
+    with_defaults,
+)
+from millrace.plans.orders.windows import GRACE_PERIOD, WINDOW_KEY, WINDOW_SUMS, LatePolicy, window_sums
+from millrace.session import concurrently
+from millrace.sources.topics import TOPIC_PARTITIONS, folder_writer
+from millrace.streaming.clocks import PartitionClocks
+from millrace.streaming.runner import run_stream, run_writer
+from millrace.streaming.sinks import AppendSink
+from millrace.streaming.windows import WindowStore
+from millrace.workspace import cached
+
+logger = logging.getLogger(__name__)
+
+_PLACED_ORDER = f"partition_id bigint, record_offset bigint, {ORDER_SCHEMA}"
+
+
+def _late_sink(spark: SparkSession, folder: str) -> AppendSink:
+    return AppendSink(spark, f"{folder}/late", f"{_PLACED_ORDER}, record_key string, record_value string")
+
+
+def consume(
+    records: DataFrame, decode: Callable[[DataFrame], DataFrame], folder: str, every: timedelta | None = None
+) -> DataFrame:
+    """Decode a topic into the typed table ``orders``, keeping other records raw in ``rejected``.
+
+    Returns both tables as one, with a row for every record.
+    """
+    spark = records.sparkSession
+    columns = decode(records).drop("topic", "record_ts")
+    orders = AppendSink(spark, f"{folder}/orders", columns.drop("record_key", "record_value").schema)
+    rejected = AppendSink(spark, f"{folder}/rejected", columns.schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(decode(batch)) as decoded:
+            orders.write(decoded.where("status = 'ok'"), batch_id)
+            rejected.write(decoded.where("status <> 'ok'"), batch_id)
+
+    run_stream(records, on_batch, folder, every)
+    return orders.read().unionByName(rejected.read().select(orders.schema.names))
+
+
+def publish(records: DataFrame, value: Column, folder: str, every: timedelta | None = None) -> DataFrame:
+    """Republish the readable JSON orders to the folder ``topic``, keyed by order id and encoded as ``value``."""
+    orders = with_defaults(json_records(records)).where("status = 'ok'")
+    keyed = orders.select(*POSITION, F.col("order_id").alias("record_key"), value.alias("record_value"))
+    run_writer(folder_writer(keyed, f"{folder}/topic"), folder, every)
+    return records.sparkSession.read.schema(keyed.schema.toDDL() + ", target_partition int").parquet(f"{folder}/topic")
+
+
+def split_late_orders(
+    records: DataFrame, timing: WindowTiming, folder: str, every: timedelta | None = None
+) -> DataFrame:
+    """Send every JSON order to the table ``late`` if it missed its grace period, else to ``on_time``."""
+    spark = records.sparkSession
+    clocks = PartitionClocks(spark, folder)
+    late, on_time = _late_sink(spark, folder), AppendSink(spark, f"{folder}/on_time", _PLACED_ORDER)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(timed_orders(batch)) as orders:
+            stamped = clocks.stamp(orders, F.col(GRACE_PERIOD.time), batch_id)
+            with cached(GRACE_PERIOD.judge(stamped, timing)) as judged:
+                late.write(as_late_records(judged.where("status = 'late'")), batch_id)
+                on_time.write(judged.where("status <> 'late'"), batch_id)
+
+    run_stream(records, on_batch, folder, every)
+    return late.read()
+
+
+class SupplierTotals:
+    """Supplier totals per window under one late policy, over a stream of JSON orders.
+
+    Every order ends up in exactly one of the tables ``totals``, ``late`` (as a record for later repair) and
+    ``dropped`` (it had no time, or its window was final).
+
+    Args:
+        partitions: How many partitions the topic has. No window is due before each has delivered an order,
+            and the slowest sets the watermark, so waiting never costs a window an order that counts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        policy: LatePolicy,
+        timing: WindowTiming,
+        partitions: int = TOPIC_PARTITIONS,
+    ):
+        self.late = _late_sink(spark, folder)
+        self.dropped = AppendSink(spark, f"{folder}/dropped", f"{_PLACED_ORDER}, status string")
+        self._clocks = PartitionClocks(spark, folder)
+        self._windows = WindowStore(spark, folder, WINDOW_SUMS, WINDOW_KEY, policy.revises)
+        self._spark = spark
+        self._folder = folder
+        self._policy = policy
+        self._timing = timing
+        self._partitions = partitions
+
+    def run(self, records: DataFrame, every: timedelta | None = None, keep_open: bool = False) -> DataFrame:
+        """Process the stream. When it ends all windows close, unless ``keep_open`` says that more will come."""
+        run_stream(records, self.add_batch, self._folder, every)
+        if not keep_open and every is None:
+            self._windows.close()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The published totals."""
+        return self._policy.published(self._windows.read(), self._timing)
+
+    def add_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Process one micro-batch of the topic's records."""
+        with cached(timed_orders(records)) as orders, cached(self._judge(orders, batch_id)) as judged:
+            fates = dict(judged.groupBy("status").count().collect())
+            logger.info("Batch %d had these orders by status: %s", batch_id, fates)
+            writes = [
+                partial(self._count, judged.where("status = 'counted'"), batch_id),
+                partial(self.late.write, as_late_records(judged.where("status = 'late'")), batch_id),
+                partial(self.dropped.write, judged.where("status NOT IN ('counted', 'late')"), batch_id),
+            ]
+            concurrently(self._spark, writes)
+
+    def _judge(self, orders: DataFrame, batch_id: int) -> DataFrame:
+        judged = self._policy.judge(self._clocks.stamp(orders, F.col(self._policy.time), batch_id), self._timing)
+        final_through = None if self._policy.revises else self._windows.published_through(batch_id)
+        if final_through is None:
+            return judged
+        # Only an unexpected partition, or input after the end, can still bring an order for a final window.
+        is_final = (F.col("status") == "counted") & (self._timing.window_start(F.col("time_us")) <= final_through)
+        return judged.withColumn("status", F.when(is_final, "dropped").otherwise(F.col("status")))
+
+    def _count(self, orders: DataFrame, batch_id: int) -> None:
+        sums = window_sums(orders, self._policy, self._timing)
+        if not self._policy.waits_for_watermark:
+            self._windows.publish(sums, batch_id)
+            return
+        started, slowest = self._clocks.after(batch_id).agg(F.count("clock"), F.min("clock")).first()
+        wait = micros(self._timing.size + self._timing.delay)
+        self._windows.advance(sums, slowest - wait if started >= self._partitions else None, batch_id)

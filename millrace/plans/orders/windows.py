@@ -1,0 +1,159 @@
+"""Supplier totals per tumbling window, and the three policies for orders that come late."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.numbers import EXACT, exact, rounded
+from millrace.functions.times import format_instant, format_plain_time, micros
+from millrace.operators.lateness import WindowTiming, with_clocks
+from millrace.plans.orders.records import POSITION
+from millrace.workspace import materialize
+
+# What stands in for a missing supplier or price.
+_STAND_INS = {"supplier": "UNKNOWN", "price": 0.0}
+
+# The sums of a window add up across batches, and every policy's figures follow from them.
+WINDOW_KEY = ["window_us", "supplier"]
+WINDOW_SUMS = f"window_us bigint, supplier string, total {EXACT}, orders bigint, with_id bigint, after_firing bigint"
+
+
+@dataclass(frozen=True)
+class LatePolicy:
+    """One answer to what a window does about stragglers.
+
+    Attributes:
+        time: The column of `timed_orders` that times an order; where it is null, the clock stands in.
+        status: Judges an order's time against its clock.
+        waits_for_watermark: Whether a window is first written when it is due, rather than as it grows.
+        revises: Whether a written window may be written again.
+        fills_gaps: Whether a missing supplier is ``UNKNOWN`` and a missing price 0.
+        present: The published columns of stored sums, given the window's start and end.
+    """
+
+    time: str
+    status: Callable[[WindowTiming, Column, Column], Column]
+    waits_for_watermark: bool
+    revises: bool
+    fills_gaps: bool
+    present: Callable[[Column, Column], dict[str, Column]]
+
+    def judge(self, orders: DataFrame, timing: WindowTiming) -> DataFrame:
+        """Add ``time_us`` and ``status`` to orders that have their ``clock``."""
+        time = F.coalesce(self.time, "clock")
+        return orders.withColumns({"time_us": time, "status": self.status(timing, time, F.col("clock"))})
+
+    def published(self, sums: DataFrame, timing: WindowTiming) -> DataFrame:
+        """Stored window sums as this policy's consumers see them."""
+        return sums.select([column.alias(name) for name, column in self.present(*_bounds(timing)).items()])
+
+
+def _bounds(timing: WindowTiming) -> tuple[Column, Column]:
+    return F.timestamp_micros("window_us"), F.timestamp_micros(F.col("window_us") + micros(timing.size))
+
+
+def _running_figures(start: Column, end: Column) -> dict[str, Column]:
+    return {
+        "window_start": format_instant(start),
+        "window_end": format_instant(end),
+        "supplier": F.col("supplier"),
+        "total_price": F.col("total").cast("double"),
+        "count": F.col("orders"),
+    }
+
+
+def _corrected_figures(start: Column, end: Column) -> dict[str, Column]:
+    return {
+        "window_start": format_plain_time(start),
+        "window_end": format_plain_time(end),
+        "supplier": F.col("supplier"),
+        "total_price": rounded("total", 2),
+        "count": F.col("orders"),
+        "late_updates": F.col("after_firing"),
+    }
+
+
+def _final_figures(start: Column, end: Column) -> dict[str, Column]:
+    return {
+        "window_start": start,
+        "window_end": end,
+        "supplier": F.col("supplier"),
+        "total_price": rounded("total", 2),
+        "count": F.col("with_id"),
+    }
+
+
+GRACE_PERIOD = LatePolicy(
+    time="bid_us",
+    status=WindowTiming.grace_status,
+    waits_for_watermark=False,
+    revises=True,
+    fills_gaps=True,
+    present=_running_figures,
+)
+ALLOWED_LATENESS = LatePolicy(
+    time="bid_or_arrival_us",
+    status=WindowTiming.lateness_status,
+    waits_for_watermark=True,
+    revises=True,
+    fills_gaps=True,
+    present=_corrected_figures,
+)
+FINAL_ONLY = LatePolicy(
+    time="bid_or_arrival_us",
+    status=WindowTiming.final_status,
+    waits_for_watermark=True,
+    revises=False,
+    fills_gaps=False,
+    present=_final_figures,
+)
+
+
+def window_sums(orders: DataFrame, policy: LatePolicy, timing: WindowTiming, *more: Column) -> DataFrame:
+    """`WINDOW_SUMS` of judged orders, and ``more`` aggregates."""
+    time = F.col("time_us")
+    orders = orders.fillna(_STAND_INS) if policy.fills_gaps else orders
+    return orders.groupBy(timing.window_start(time).alias("window_us"), "supplier").agg(
+        F.sum(exact("price")).alias("total"),
+        F.count("*").alias("orders"),
+        F.count("order_id").alias("with_id"),
+        F.count_if(timing.has_fired(time, F.col("clock"))).alias("after_firing"),
+        *more,
+    )
+
+
+def backfilled_totals(orders: DataFrame, timing: WindowTiming) -> DataFrame:
+    """Totals over every order however late, with how many the allowed-lateness stream leaves out."""
+    policy = ALLOWED_LATENESS
+    needed = materialize(orders.select(*POSITION, "order_id", "supplier", "price", policy.time), "orders")
+    judged = policy.judge(with_clocks(needed, {"clock": F.col(policy.time)}), timing)
+    start, end = _bounds(timing)
+    return window_sums(judged, policy, timing, F.count_if(F.col("status") == "late").alias("missed_count")).select(
+        start.alias("window_start"),
+        end.alias("window_end"),
+        "supplier",
+        rounded("total", 2).alias("total_price"),
+        F.col("orders").alias("count"),
+        "missed_count",
+    )
+
+
+def lateness_tags(orders: DataFrame, timing: WindowTiming) -> DataFrame:
+    """Every order's fate under each of the three policies."""
+    times = ["bid_us", "bid_or_arrival_us"]
+    needed = materialize(orders.select(*POSITION, *times), "order-times")
+    stamped = with_clocks(needed, {f"clock_{time}": F.col(time) for time in times})
+
+    def status(policy: LatePolicy) -> Column:
+        clock = F.col(f"clock_{policy.time}")
+        return policy.status(timing, F.coalesce(policy.time, clock), clock)
+
+    return stamped.select(
+        *POSITION,
+        F.timestamp_micros("bid_us").alias("bid_ts"),
+        status(GRACE_PERIOD).alias("grace_status"),
+        status(ALLOWED_LATENESS).alias("lateness_status"),
+        status(FINAL_ONLY).alias("final_status"),
+    )

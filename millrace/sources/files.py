@@ -1,0 +1,38 @@
+"""Questions to the file system behind a path, whichever Hadoop file system that is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def committed_children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders whose writes ran to their end, in order."""
+    file_system, pattern = locate(spark, f"{folder}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """A digest of the names, sizes and change times of all files under the paths. No content is read."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return ()
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    return tuple(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())

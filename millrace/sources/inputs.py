@@ -1,0 +1,70 @@
+"""The input tables and their declared schemas. Table NAME is the Parquet file or folder ``NAME.parquet``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+# A record's place in a keyed log, and when it arrived. Only offsets of one partition are ordered.
+LOG_POSITION = "partition_id bigint, record_offset bigint, record_ts timestamp"
+
+SCHEMAS = {
+    "game_scores": (
+        "user_id string, team_id string, team_name string, score int, event_time_millis bigint, "
+        f"event_type string, {LOG_POSITION}"
+    ),
+    "order_topics": f"topic string, {LOG_POSITION}, record_key string, record_value binary",
+    "shop_changes": f"topic string, {LOG_POSITION}, record_key string, record_value string",
+    "shop_users": (
+        "user_id bigint, first_name string, last_name string, email string, age int, gender string, "
+        "street_address string, postal_code string, city string, state string, country string, "
+        "latitude double, longitude double, traffic_source string, created_at string"
+    ),
+    "shop_products": (
+        "product_id bigint, name string, description string, category string, price double, cost double"
+    ),
+    "shop_order_items": (
+        "id string, order_id string, user_id bigint, product_id bigint, status string, sale_price double, "
+        "created_at string"
+    ),
+    "shop_visits": (
+        "visit_id bigint, user_id bigint, visit_time timestamp, "
+        "shown array<struct<product_id:bigint,clicked:boolean>>"
+    ),
+    "training_log": "line_no bigint, line string",
+    "feedback_events": (
+        "event_id string, product_id string, reward int, context_vector array<double>, timestamp_ms bigint"
+    ),
+    "air_observations": "location_id string, measured_at timestamp, pm2_5 double, loaded_at timestamp",
+    "weather_forecasts": (
+        "location_id string, forecast_for timestamp, issued_at timestamp, lead_days int, "
+        "temperature_2m double, precipitation double, wind_speed_10m double, wind_direction_10m double, "
+        "loaded_at timestamp"
+    ),
+    "air_predictions": (
+        "location_id string, as_of date, day date, lead_days int, pm2_5 double, model_version string"
+    ),
+    "documents": "doc_id bigint, text string",
+}
+
+
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as it stands."""
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream: the files that are there, then every file that is added.
+
+    Rows may lie in any order, but files added to a keyed log later must continue its partitions' offsets.
+    """
+    # A file stream refuses the path of a single file, but takes a pattern that matches one.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(input_path(data_dir, f"{{{name}}}"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a scan with few splits, ahead of costly parsing. Large scans pass as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.isStreaming or df.rdd.getNumPartitions() > cores else df.repartition(cores)

@@ -1,0 +1,85 @@
+"""Typed columns from the raw ``record_value`` of a topic, and back. Bad records get a status, not an error."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from millrace.functions.avro import decode_record, encode_record, record_fields
+from millrace.functions.columns import all_of, once
+from millrace.functions.strict_json import json_object
+
+# A framed record is this byte, a four-byte big-endian schema id, and the Avro body.
+_MAGIC_BYTE = b"\0"
+_FRAME_BYTES = 5
+
+
+def decode_json(records: DataFrame, schema: str) -> DataFrame:
+    """Add ``status`` and the string and number fields of ``schema``, which are null unless it is ``ok``.
+
+    A null value is a ``tombstone``. A value is ``malformed`` unless it is one UTF-8 JSON object in which each
+    field is absent, null or of its declared kind.
+    """
+    fields = StructType.fromDDL(schema)
+    text = F.try_validate_utf8(F.col("record_value").cast("string"))
+    # As variants the fields keep their JSON types; a string column would also swallow numbers and objects.
+    parsed = records.withColumn("_json", once(json_object(text, ", ".join(f"{name} variant" for name in fields.names))))
+
+    def has_declared_kind(field: StructField) -> Column:
+        kind = F.coalesce(F.schema_of_variant(F.col("_json")[field.name]), F.lit("VOID"))
+        allowed = ["STRING"] if isinstance(field.dataType, StringType) else ["BIGINT", "DECIMAL", "DOUBLE"]
+        return F.substring_index(kind, "(", 1).isin("VOID", *allowed)
+
+    status = (
+        F.when(F.isnull("record_value"), "tombstone")
+        .when(F.isnotnull("_json") & all_of(map(has_declared_kind, fields)), "ok")
+        .otherwise("malformed")
+    )
+    values = {f.name: F.when(F.col("status") == "ok", F.col("_json")[f.name].try_cast(f.dataType)) for f in fields}
+    return parsed.withColumn("status", once(status)).withColumns(values).drop("_json")
+
+
+def decode_avro(records: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
+    """Add ``status``, ``schema_id`` and the fields of all ``schemas``, which are null unless it is ``ok``.
+
+    The other statuses are ``tombstone``, ``bad_frame``, ``unknown_schema`` and ``bad_body``. A field that the
+    record's own schema version lacks is null.
+    """
+    value = F.col("record_value")
+    is_framed = (F.length(value) >= _FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(_MAGIC_BYTE))
+    unsigned_id = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
+    schema_id = F.when(is_framed, (F.pmod(unsigned_id + 2**31, F.lit(2**32)) - 2**31).cast("int"))
+    body = F.substr(value, F.lit(_FRAME_BYTES + 1))
+
+    versions, sources, types = {}, {}, {}
+    for number, (known_id, schema) in enumerate(schemas.items()):
+        fields = record_fields(schema)
+        versions[f"_version{number}"] = decode_record(F.when(F.col("schema_id") == known_id, body), fields)
+        for field in fields:
+            sources.setdefault(field.name, []).append(F.col(f"_version{number}")[field.name].cast(field.type))
+            types[field.name] = field.type
+    values = {name: F.coalesce(*columns) for name, columns in sources.items()}
+
+    is_read = ~all_of(F.isnull(version) for version in versions)
+    is_text = F.is_valid_utf8(F.concat_ws(" ", *[values[name] for name in values if types[name] == "string"]))
+    status = (
+        F.when(value.isNull(), "tombstone")
+        .when(F.isnull("schema_id"), "bad_frame")
+        .when(~F.col("schema_id").isin(*schemas), "unknown_schema")
+        .when(is_read & is_text, "ok")
+        .otherwise("bad_body")
+    )
+    return (
+        records.withColumn("schema_id", schema_id)
+        .withColumns(versions)
+        .withColumn("status", once(status))
+        .withColumns({name: F.when(F.col("status") == "ok", column) for name, column in values.items()})
+        .drop(*versions)
+    )
+
+
+def encode_avro(schema_id: int, schema: str) -> Column:
+    """The columns named in ``schema`` as one framed Avro record."""
+    frame = _MAGIC_BYTE + schema_id.to_bytes(4, "big", signed=True)
+    return F.concat(F.lit(frame), encode_record(record_fields(schema)))

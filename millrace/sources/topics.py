@@ -1,0 +1,50 @@
+"""Keyed topics: on a Kafka cluster, or as a folder of Parquet files with the same columns.
+
+The Kafka functions need Spark's Kafka connector on the class path.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+TOPIC_PARTITIONS = 3
+
+_LOG_NAMES = {
+    "topic": "topic",
+    "partition": "partition_id",
+    "offset": "record_offset",
+    "timestamp": "record_ts",
+    "key": "record_key",
+    "value": "record_value",
+}
+
+
+def as_log_records(messages: DataFrame) -> DataFrame:
+    """The Kafka connector's columns under the names and types that the jobs expect."""
+    renamed = messages.select(*_LOG_NAMES).withColumnsRenamed(_LOG_NAMES)
+    return renamed.withColumns(
+        {"partition_id": F.col("partition_id").cast("bigint"), "record_key": F.col("record_key").cast("string")}
+    )
+
+
+def stream_kafka(spark: SparkSession, servers: str, topic_pattern: str, **options: str) -> DataFrame:
+    """Stream all topics that match a pattern from their first offsets, or from those a job has saved."""
+    defaults = {"kafka.bootstrap.servers": servers, "subscribePattern": topic_pattern, "startingOffsets": "earliest"}
+    return as_log_records(spark.readStream.format("kafka").options(**{**defaults, **options}).load())
+
+
+def kafka_writer(records: DataFrame, servers: str, topic: str) -> DataStreamWriter:
+    """A writer that delivers a stream's ``record_key`` and ``record_value`` to Kafka at least once."""
+    messages = records.selectExpr("record_key AS key", "record_value AS value")
+    return messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+
+
+def key_partition(partitions: int = TOPIC_PARTITIONS) -> Column:
+    """The partition of each ``record_key``; equal keys share one."""
+    return F.pmod(F.hash("record_key"), F.lit(partitions))
+
+
+def folder_writer(records: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS) -> DataStreamWriter:
+    """A writer that delivers a stream of keyed records exactly once, to one subfolder per ``target_partition``."""
+    assigned = records.withColumn("target_partition", key_partition(partitions))
+    return assigned.writeStream.format("parquet").partitionBy("target_partition").option("path", path)

@@ -1,0 +1,29 @@
+"""Partition clocks that carry over from one micro-batch to the next."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators.lateness import with_clocks
+from millrace.streaming.sinks import SnapshotSink
+
+
+class PartitionClocks:
+    """The greatest event time seen in each log partition.
+
+    Keyed state would send a partition's whole micro-batch through one task. Storing one row per partition
+    between batches lets a batch of any size be stamped in parallel.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._clocks = SnapshotSink(spark, f"{folder}/clocks", "partition_id bigint, clock bigint")
+
+    def stamp(self, records: DataFrame, time: Column, batch_id: int) -> DataFrame:
+        """Add each record's ``clock``, and advance the stored clocks past the batch."""
+        start = self._clocks.read(before=batch_id)
+        seen = start.unionByName(records.select("partition_id", time.alias("clock")))
+        self._clocks.write(seen.groupBy("partition_id").agg(F.max("clock").alias("clock")), batch_id)
+        return with_clocks(records, {"clock": time}, start)
+
+    def after(self, batch_id: int) -> DataFrame:
+        """Every partition's ``clock`` at the end of a batch."""
+        return self._clocks.read(before=batch_id + 1)

@@ -1,0 +1,68 @@
+"""Running totals that forget idle keys."""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from millrace.functions.times import micros, truncate
+from millrace.session import concurrently
+from millrace.streaming.sinks import AppendSink, SnapshotSink
+from millrace.workspace import cached
+
+_SCHEMA = "key string, started_at timestamp, last_at timestamp, records bigint, total bigint"
+
+
+class ExpiringTotals:
+    """A total per key that ends after ``idle`` without a record; the key's next record starts a new one.
+
+    The records' arrival times stand in for the wall clock, so a replay gives the same totals at any speed.
+    Only live totals are carried from batch to batch. Ended ones are appended to a table and never read again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, idle: timedelta):
+        self._spark = spark
+        self._live = SnapshotSink(spark, f"{folder}/live", _SCHEMA)
+        self._ended = AppendSink(spark, f"{folder}/ended", _SCHEMA)
+        self._idle = idle
+
+    def update(self, records: DataFrame, batch_id: int) -> None:
+        """Fold in a batch of ``key``, ``at`` and ``value``. Batches come in order of arrival."""
+        # Records less than `idle` apart share a total, so each key shrinks to one row per span of that length.
+        pieces = records.groupBy("key", truncate("at", self._idle).alias("span")).agg(
+            F.min("at").alias("started_at"),
+            F.max("at").alias("last_at"),
+            F.count("*").alias("records"),
+            F.sum("value").alias("total"),
+        )
+        with cached(self._join_up(self._live.read(before=batch_id).unionByName(pieces.drop("span")))) as totals:
+            now = totals.agg(F.max(F.unix_micros("last_at"))).first()[0]
+            has_ended = F.lit(now) - F.unix_micros("last_at") >= micros(self._idle)
+            writes = [
+                partial(self._ended.write, totals.where(has_ended), batch_id),
+                partial(self._live.write, totals.where(~has_ended), batch_id),
+            ]
+            concurrently(self._spark, writes)
+
+    def read(self) -> DataFrame:
+        """Every total ever started, and whether it has ``expired``."""
+        ended = self._ended.read().withColumn("expired", F.lit(True))
+        return ended.unionByName(self._live.read().withColumn("expired", F.lit(False)))
+
+    def _join_up(self, pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("key").orderBy("started_at", "last_at")
+        active_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after_pause = F.unix_micros("started_at") - F.unix_micros(active_until) >= micros(self._idle)
+        return (
+            pieces.withColumn("after_pause", after_pause)
+            .withColumn("pauses", F.count_if("after_pause").over(in_order))
+            .groupBy("key", "pauses")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("last_at").alias("last_at"),
+                F.sum("records").alias("records"),
+                F.sum("total").alias("total"),
+            )
+            .drop("pauses")
+        )

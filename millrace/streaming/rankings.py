@@ -1,0 +1,52 @@
+"""A top-n ranking kept up to date from the entrants that changed."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators.ranking import top_n
+from millrace.streaming.sinks import SnapshotSink, UpsertSink
+
+
+class LiveRanking:
+    """The standings of all entrants, and the board of the best ``size`` keyed on ``rnk``.
+
+    Whoever is off the board and unchanged ranks below its last entry. So while the old board and the changed
+    entrants can fill the board at that level or better, nobody else has to be read. All standings are ranked
+    again only when a leader falls.
+
+    Args:
+        schema: The columns of an entrant, ``key`` among them.
+        sort_key: Ascending from the best entrant, and unique.
+        eligible: Which entrants may be on the board.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: str, sort_key: Column, eligible: Column, size: int
+    ):
+        self._standings = UpsertSink(spark, f"{folder}/standings", schema, [key])
+        self._board = SnapshotSink(spark, f"{folder}/board", f"rnk bigint, {schema}")
+        self._key = key
+        self._sort_key = sort_key
+        self._eligible = eligible
+        self._size = size
+
+    def update(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Take the new standings of the entrants that a batch changed, and return the new board."""
+        changed = self._standings.write(changed, batch_id)
+        contenders = self._sure_contenders(changed, batch_id)
+        if contenders is None:
+            contenders = self._standings.read(before=batch_id + 1).where(self._eligible)
+        return self._board.write(top_n(contenders, self._sort_key, self._size), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current board."""
+        return self._board.read()
+
+    def _sure_contenders(self, changed: DataFrame, batch_id: int) -> DataFrame | None:
+        if self._board.last_batch(before=batch_id) is None:
+            return None
+        board = self._board.read(before=batch_id)
+        last_place = board.where(F.col("rnk") == self._size).select(self._sort_key).scalar()
+        known = board.drop("rnk").join(changed, self._key, "left_anti").unionByName(changed)
+        contenders = known.where(self._eligible & (self._sort_key <= last_place))
+        return contenders if contenders.count() >= self._size else None

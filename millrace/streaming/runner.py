@@ -1,0 +1,33 @@
+"""Running a stream, either until it has caught up or for good."""
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from millrace.functions.times import millis
+
+
+def run_writer(writer: DataStreamWriter, folder: str, every: timedelta | None = None) -> None:
+    """Run a stream from the offsets saved in ``folder``, or from the first record if there are none.
+
+    Without ``every`` it returns once the input that is there has been processed. With it, it takes a
+    micro-batch at that interval until it is stopped.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{millis(every)} milliseconds"}
+    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def run_stream(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], object], folder: str, every: timedelta | None = None
+) -> None:
+    """Hand each micro-batch and its id to ``on_batch``; of an aggregate, only the groups that changed.
+
+    A batch that was interrupted is handed over again with the same id and rows.
+    """
+    run_writer(stream.writeStream.outputMode("update").foreachBatch(on_batch), folder, every)

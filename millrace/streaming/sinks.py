@@ -1,0 +1,163 @@
+"""Parquet sinks for ``foreachBatch`` that make replays harmless.
+
+Every micro-batch writes a folder of its own, named after its id, and readers see only folders whose write
+finished. A replayed batch reads the state from ``before`` its id and writes the same folder again, so it
+neither doubles nor loses anything. A batch writes what it changed, not the whole table.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from millrace.functions.columns import ColumnOrName, all_of
+from millrace.operators.ranking import latest_per_key
+from millrace.sources.files import committed_children, exists, is_committed, locate
+from millrace.sources.tables import as_schema, empty_frame
+
+
+class AppendSink:
+    """A table to which every batch adds its rows exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path
+        self.schema = as_schema(schema)
+        self._created: set[int] = set()
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, and return them as read back."""
+        if not exists(self.spark, self._folder(batch_id)):
+            self._created.add(batch_id)
+        rows.select(self.schema.names).write.parquet(self._folder(batch_id), "overwrite")
+        return self.read_batches([batch_id]).drop("batch_id")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been stored completely."""
+        return is_committed(self.spark, self._folder(batch_id))
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The stored batches, oldest first."""
+        ids = [int(name.removeprefix("batch_id=")) for name in committed_children(self.spark, self.path)]
+        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.read_batches(self.batch_ids()).drop("batch_id")
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some batches, each with its ``batch_id``."""
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        if not batch_ids:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+
+    def expire(self, before: int) -> None:
+        """Remove older batches, but only those whose folders this very object created."""
+        for batch_id in [created for created in self._created if created < before]:
+            file_system, folder = locate(self.spark, self._folder(batch_id))
+            file_system.delete(folder, True)
+            self._created.remove(batch_id)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+
+class SnapshotSink:
+    """A table that every batch replaces as a whole: a board, or state that stays small or short-lived."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, retained_batches: int = 32):
+        self._versions = AppendSink(spark, path, schema)
+        self._retained_batches = retained_batches
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the table as a batch leaves it, and return it as read back."""
+        previous = self.last_batch(before=batch_id)
+        stored = self._versions.write(rows, batch_id)
+        if previous is not None:
+            self._versions.expire(before=min(previous, batch_id - self._retained_batches))
+        return stored
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The id of the newest batch that wrote the table, if any did."""
+        return max(self._versions.batch_ids(before), default=None)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        return self._versions.read_batches(self._versions.batch_ids(before)[-1:]).drop("batch_id")
+
+
+class UpsertSink:
+    """A keyed table in which the row of the greatest ``version`` wins; by default, the last one written.
+
+    Batches store only their changed rows. After ``compact_after`` of them the changes are folded into a
+    compacted copy, so a read never has more folders than that to merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        version: ColumnOrName = "batch_id",
+        compact_after: int = 32,
+    ):
+        self._changes = AppendSink(spark, f"{path}/changes", schema)
+        self._compacted = AppendSink(spark, f"{path}/compacted", self._changes.schema)
+        self._keys = list(keys)
+        self._version = version
+        self._compact_after = compact_after
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Upsert rows, at most one per key, and return them as read back."""
+        stored = self._changes.write(rows, batch_id)
+        base, changes = self._parts(before=batch_id + 1)
+        if len(changes) >= self._compact_after:
+            self._compacted.write(self.read(before=batch_id + 1).orderBy(self._keys), batch_id)
+            # The previous copy and the changes since stay, for replays and for readers under way.
+            for previous in base:
+                self._compacted.expire(before=previous)
+                self._changes.expire(before=previous)
+        return stored
+
+    def add(self, increments: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's increments, at most one row per key, to the stored values of their keys."""
+        if not any(self._parts(before=batch_id)):
+            return self.write(increments, batch_id)
+        schema = self._changes.schema
+        sums = [F.sum(name).cast(schema[name].dataType).alias(name) for name in schema.names if name not in self._keys]
+        both = self.matching(increments, before=batch_id).unionByName(increments.select(schema.names))
+        return self.write(both.groupBy(self._keys).agg(*sums), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        base, changes = self._parts(before)
+        return self._winners(self._scan(base, changes), len(base) + len(changes))
+
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows that share the key columns ``on`` (by default all) with one of ``rows``.
+
+        The first of these columns must not be null; its range lets the scan skip files of other ranges.
+        """
+        base, changes = self._parts(before)
+        if not base and not changes:
+            return self.read(before)
+        on = list(on or self._keys)
+        least, greatest = rows.agg(F.min(on[0]), F.max(on[0])).first()
+        wanted = rows.select([F.col(name).alias(f"_wanted_{name}") for name in on]).distinct()
+        same_key = all_of(F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in on)
+        in_range = self._scan(base, changes).where(F.col(on[0]).between(F.lit(least), F.lit(greatest)))
+        return self._winners(in_range.join(wanted, same_key, "left_semi"), len(base) + len(changes))
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        base = self._compacted.batch_ids(before)[-1:]
+        return base, [batch_id for batch_id in self._changes.batch_ids(before) if not base or batch_id > base[0]]
+
+    def _scan(self, base: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        rows = self._changes.read_batches(changes)
+        return rows.unionByName(self._compacted.read_batches(base)) if base else rows
+
+    def _winners(self, rows: DataFrame, folders: int) -> DataFrame:
+        return (rows if folders <= 1 else latest_per_key(rows, self._keys, self._version)).drop("batch_id")

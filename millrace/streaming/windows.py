@@ -1,0 +1,79 @@
+"""Window sums that wait for a watermark of the job's own making."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.session import concurrently
+from millrace.sources.tables import empty_frame, small_frame
+from millrace.streaming.sinks import AppendSink, SnapshotSink, UpsertSink
+from millrace.workspace import cached
+
+
+class WindowStore:
+    """Additive sums per window and group. They are held while their window is open, then published.
+
+    Args:
+        schema: The ``keys``, the first of which is the window's start as an integer, and the sums.
+        revises: Whether sums for a published window correct it. Otherwise windows are appended once, and the
+            caller must keep away rows up to `published_through`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], revises: bool):
+        self._spark = spark
+        self._schema = schema
+        self._keys = list(keys)
+        self._open = SnapshotSink(spark, f"{folder}/open_windows", schema)
+        self._progress = SnapshotSink(spark, f"{folder}/progress", "published_through bigint")
+        if revises:
+            self._totals = UpsertSink(spark, f"{folder}/totals", schema, keys)
+            self._publish = self._totals.add
+        else:
+            self._totals = AppendSink(spark, f"{folder}/totals", schema)
+            self._publish = self._totals.write
+
+    def published_through(self, batch_id: int) -> int | None:
+        """The latest window start that was due before a batch."""
+        progress = self._progress.read(before=self._step(batch_id)).first()
+        return progress.published_through if progress else None
+
+    def publish(self, sums: DataFrame, batch_id: int) -> None:
+        """Publish a batch's sums at once, without waiting."""
+        self._publish(sums, self._step(batch_id))
+
+    def advance(self, sums: DataFrame, due_through: int | None, batch_id: int) -> None:
+        """Add a batch's sums, and publish the windows that start at or before ``due_through``."""
+        marks = [mark for mark in (due_through, self.published_through(batch_id)) if mark is not None]
+        self._settle(sums, max(marks, default=None), self._step(batch_id))
+
+    def close(self) -> None:
+        """Publish every open window, because the input has ended."""
+        last_step = self._progress.last_batch()
+        if last_step is None:
+            return
+        newest = self._open.read(before=last_step + 1).agg(F.max(self._keys[0])).first()[0]
+        if newest is not None:
+            self._settle(empty_frame(self._spark, self._schema), newest, last_step + 1)
+
+    def read(self) -> DataFrame:
+        """The published sums."""
+        return self._totals.read()
+
+    @staticmethod
+    def _step(batch_id: int) -> int:
+        # The odd numbers in between are for `close`.
+        return 2 * batch_id
+
+    def _settle(self, sums: DataFrame, through: int | None, step: int) -> None:
+        held = self._open.read(before=step).unionByName(sums)
+        totals = [F.sum(name).alias(name) for name in held.columns if name not in self._keys]
+        is_due = F.lit(False) if through is None else F.col(self._keys[0]) <= through
+        with cached(held.groupBy(self._keys).agg(*totals)) as windows:
+            writes = [
+                partial(self._publish, windows.where(is_due), step),
+                partial(self._open.write, windows.where(~is_due), step),
+            ]
+            concurrently(self._spark, writes)
+        self._progress.write(small_frame(self._spark, [{"published_through": through}], "published_through bigint"), step)

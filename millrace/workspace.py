@@ -1,0 +1,48 @@
+"""Where jobs keep intermediate results: the shared folder that ``spark.checkpoint.dir`` names."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_root(spark)}/millrace/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, out: str | None, purpose: str) -> str:
+    """The folder for a job's tables: ``out`` to continue from earlier runs, else a new one."""
+    return out.rstrip("/") if out else new_folder(spark, purpose)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into the shared folder. The copy has no lineage and outlives any executor."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` cached while a ``with`` block runs several actions on it."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
