@@ -1 +1 @@
-"""Column expressions and small vectorised helpers."""
+"""Readers and writers of wire formats, as Column expressions."""

@@ -1,173 +1,147 @@
-"""The Avro binary encoding of flat records, for clusters without Spark's optional Avro module.
+"""Schema-framed Avro records as Column expressions, so that neither Python nor Spark's Avro module is needed.
 
-Fields may be strings, ints, longs, doubles or arrays of doubles, each optionally in a union with null. A batch
-is coded one field at a time with NumPy, never row by row.
+A frame is byte 0, a four-byte big-endian schema id, and the binary record. Records must be flat: their fields are
+strings, doubles, ints or longs, and for reading each may be in a union with null.
 """
 
 import json
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint", "double": "double"}
-_VARINT_SHIFTS = np.arange(0, 70, 7, dtype=np.uint64)
-
-
-class Field(NamedTuple):
-    """A record's field: its name, its Spark type and, in a union, the index of the null branch."""
-
-    name: str
-    type: str
-    null_branch: int | None
-
-
-def record_fields(schema: str) -> list[Field]:
-    """The fields of a record schema given as JSON text."""
-    fields = []
+MAGIC_BYTE = b"\0"
+FRAME_BYTES = 5
+SPARK_TYPES = {"string": "string", "double": "double", "int": "int", "long": "bigint"}
+
+
+def decode_frames(records: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
+    """Add ``status``, ``schema_id`` and the fields of all ``schemas``, which are null unless the status is ``ok``.
+
+    The other statuses are ``tombstone``, ``bad_frame``, ``unknown_schema`` and ``bad_body``. A field that the
+    record's own schema lacks is null, and bytes after the record are ignored.
+    """
+    value = F.col("record_value")
+    is_framed = (F.length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(MAGIC_BYTE))
+    unsigned_id = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
+    schema_id = F.when(is_framed, ((unsigned_id + 2**31) % 2**32 - 2**31).cast("int"))
+
+    # Versions that have the same field in the same place read it in one step.
+    steps = {}
+    for version, schema in schemas.items():
+        for place, field in enumerate(json.loads(schema)["fields"]):
+            steps.setdefault((place, field["name"], *_field_type(field)), []).append(version)
+
+    # `cursor` is the position of the next byte, and null once the record has proved unreadable.
+    rows = records.withColumns({"schema_id": schema_id, "cursor": F.lit(FRAME_BYTES + 1)})
+    readings = {}
+    for number, step in enumerate(sorted(steps, key=lambda step: step[0])):
+        _, name, kind, null_branch = step
+        rows = _read_field(rows, f"field_{number}", kind, null_branch, F.col("schema_id").isin(steps[step]))
+        readings.setdefault(name, []).append(f"field_{number}")
+
+    status = (
+        F.when(value.isNull(), "tombstone")
+        .when(F.col("schema_id").isNull(), "bad_frame")
+        .when(~F.col("schema_id").isin(list(schemas)), "unknown_schema")
+        .when(F.col("cursor").isNull(), "bad_body")
+        .otherwise("ok")
+    )
+    fields = [F.when(F.col("status") == "ok", F.coalesce(*columns)).alias(name) for name, columns in readings.items()]
+    # As a generator, the status keeps later filters from being pushed down through every step.
+    rows = rows.withColumn("status", F.explode(F.array(status)))
+    return rows.select(*records.columns, "status", "schema_id", *fields)
+
+
+def encode_frame(schema_id: int, schema: str) -> Column:
+    """The columns named like the fields of ``schema`` as one framed record; null if one of them is null."""
+    parts = [F.lit(MAGIC_BYTE + schema_id.to_bytes(4, "big", signed=True))]
     for field in json.loads(schema)["fields"]:
-        declared, null_branch = field["type"], None
-        if isinstance(declared, list) and len(declared) == 2 and "null" in declared:
-            null_branch = declared.index("null")
-            declared = declared[1 - null_branch]
-        if declared == {"type": "array", "items": "double"}:
-            fields.append(Field(field["name"], "array<double>", null_branch))
-        elif (kind := declared.get("type") if isinstance(declared, dict) else str(declared)) in _SPARK_TYPES:
-            fields.append(Field(field["name"], _SPARK_TYPES[kind], null_branch))
-        else:
-            raise ValueError(f"Field {field['name']} has the unsupported Avro type {field['type']}.")
-    return fields
-
-
-def encode_record(fields: Sequence[Field]) -> Column:
-    """The columns named like the fields as one binary record. A null in a required field is an error."""
-
-    def encode(*columns: pa.Array) -> pa.Array:
-        return _joined([_encode_field(field, column) for field, column in zip(fields, columns)])
-
-    return F.arrow_udf(encode, "binary")(*[F.col(field.name).cast(field.type) for field in fields])
-
-
-def decode_record(body: Column, fields: Sequence[Field]) -> Column:
-    """A binary record as a struct, or null if it cannot be read to its end. Strings are left as bytes."""
-
-    def decode(bodies: pa.Array) -> pa.Array:
-        reader = _Reader(bodies)
-        columns = [reader.field(field) for field in fields]
-        return pa.StructArray.from_arrays(columns, [field.name for field in fields], mask=pa.array(~reader.ok))
-
-    schema = ", ".join(f"`{field.name}` {field.type.replace('string', 'binary')}" for field in fields)
-    return F.arrow_udf(decode, schema)(body)
-
-
-class _Reader:
-    """A cursor in every record of a batch. Each method reads from the records that ``rows`` selects."""
-
-    def __init__(self, bodies: pa.Array):
-        bodies = bodies.cast(pa.large_binary()).fill_null(b"")
-        _, offsets, data = bodies.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[bodies.offset : bodies.offset + len(bodies) + 1]
-        self.data = np.frombuffer(data, np.uint8)
-        self.at, self.end = bounds[:-1].copy(), bounds[1:]
-        self.ok = np.ones(len(bodies), bool)
-
-    def field(self, field: Field) -> pa.Array:
-        rows = self.ok.copy()
-        if field.null_branch is not None:
-            branch = self.longs(rows)
-            self.ok &= (branch == 0) | (branch == 1)
-            rows &= branch != field.null_branch
-        if field.type == "string":
-            values = _binary(*self.take(self.longs(rows)))
-        elif field.type == "double":
-            data, lengths = self.take(rows * 8)
-            numbers = np.zeros(len(rows))
-            numbers[lengths > 0] = data.view("<f8")
-            values = pa.array(numbers)
-        elif field.type == "array<double>":
-            values = self.double_lists(rows)
+        column = F.col(field["name"])
+        if field["type"] == "string":
+            parts += [_write_long(F.octet_length(column)), column.cast("binary")]
+        elif field["type"] == "double":
+            bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), F.coalesce(column, F.lit(0.0)))
+            parts.append(F.when(column.isNotNull(), F.unhex(_swap_bytes(F.lpad(F.hex(bits.cast("bigint")), 16, "0")))))
+        elif field["type"] in ("int", "long"):
+            parts.append(_write_long(column))
         else:
-            wide = self.longs(rows)
-            numbers = wide.astype(np.int32 if field.type == "int" else np.int64)
-            self.ok &= numbers == wide
-            values = pa.array(numbers)
-        return pc.if_else(rows, values, pa.scalar(None, values.type))
-
-    def longs(self, rows: np.ndarray) -> np.ndarray:
-        zigzag = np.zeros(len(rows), np.uint64)
-        reading = np.flatnonzero(rows & self.ok)
-        for shift in _VARINT_SHIFTS:
-            self.ok[reading] = self.at[reading] < self.end[reading]
-            reading = reading[self.ok[reading]]
-            byte = self.data[self.at[reading]]
-            self.at[reading] += 1
-            zigzag[reading] |= (byte & 0x7F).astype(np.uint64) << shift
-            reading = reading[byte >= 0x80]
-        self.ok[reading] = False
-        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
-
-    def take(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.ok &= (lengths >= 0) & (lengths <= self.end - self.at)
-        lengths = np.where(self.ok, lengths, 0)
-        self.at += lengths
-        return self.data[np.repeat(self.at - np.cumsum(lengths), lengths) + np.arange(lengths.sum())], lengths
-
-    def double_lists(self, rows: np.ndarray) -> pa.Array:
-        blocks = [_binary(*self.take(np.zeros(len(rows), np.int64)))]
-        while rows.any():
-            counts = np.clip(self.longs(rows), -(2**31), 2**31)
-            # A negative count is followed by the block's size in bytes.
-            self.longs(counts < 0)
-            blocks.append(_binary(*self.take(np.abs(counts) * 8)))
-            rows = self.ok & (counts != 0)
-        _, offsets, data = _joined(blocks).buffers()
-        bounds = np.frombuffer(offsets, np.int32, len(rows) + 1) // 8
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(data, "<f8", bounds[-1]))
-
-
-def _encode_field(field: Field, values: pa.Array) -> pa.Array:
-    if field.null_branch is None and values.null_count:
-        raise ValueError(f"The required field {field.name} is null.")
-    if field.type == "string":
-        text = values.cast(pa.binary()).fill_null(b"")
-        encoded = _joined([_varints(pc.binary_length(text).to_numpy()), text])
-    elif field.type == "double":
-        encoded = _doubles(values.fill_null(0), np.ones(len(values), int))
-    elif field.type == "array<double>":
-        if values.flatten().null_count:
-            raise ValueError(f"The array {field.name} holds a null.")
-        counts = values.value_lengths().fill_null(0).to_numpy()
-        end_mark = pc.if_else(counts > 0, b"\0", b"")
-        encoded = _joined([_varints(counts), _doubles(values.flatten(), counts), end_mark])
+            raise ValueError(f"Cannot write field {field['name']} of Avro type {field['type']}.")
+    return F.concat(*parts)
+
+
+def _field_type(field: dict) -> tuple[str, int | None]:
+    """A field's primitive type and, in a union, the index of the null branch."""
+    kind, null_branch = field["type"], None
+    if isinstance(kind, list) and len(kind) == 2 and "null" in kind:
+        null_branch = kind.index("null")
+        kind = kind[1 - null_branch]
+    if not isinstance(kind, str) or kind not in SPARK_TYPES:
+        raise ValueError(f"Cannot read field {field['name']} of Avro type {field['type']}.")
+    return kind, null_branch
+
+
+def _read_field(rows: DataFrame, name: str, kind: str, null_branch: int | None, is_present: Column) -> DataFrame:
+    """Read one field into the column ``name`` and move the cursor past it, in the rows that have the field."""
+    value, cursor = F.col("record_value"), F.col("cursor")
+    number, after_number = F.col("long.number"), cursor + F.col("long.bytes")
+    if null_branch is not None:
+        rows = rows.withColumn("long", F.when(is_present, _read_long(value, cursor)))
+        after_branch = F.when(is_present, F.when(number.isin(0, 1), after_number)).otherwise(cursor)
+        rows = rows.withColumns({"has_value": number == 1 - null_branch, "cursor": after_branch})
+        is_present = F.col("has_value")
+
+    if kind == "double":
+        bits = F.conv(_swap_bytes(F.hex(F.substring(value, cursor, 8))), 16, -10).cast("bigint")
+        content = F.java_method(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), F.coalesce(bits, F.lit(0)))
+        end = cursor + 8
+    elif kind == "string":
+        rows = rows.withColumn("long", F.when(is_present, _read_long(value, cursor)))
+        length = F.when(number.between(0, F.length(value)), number.cast("int"))
+        content = F.try_validate_utf8(F.substring(value, after_number, length).cast("string"))
+        end = F.when(content.isNotNull(), after_number + length)
     else:
-        encoded = _varints(values.fill_null(0).to_numpy())
-    if field.null_branch is None:
-        return encoded
-    is_null = values.is_null().to_numpy(zero_copy_only=False)
-    branch = np.where(is_null, field.null_branch, 1 - field.null_branch)
-    return _joined([_varints(branch), pc.if_else(is_null, b"", encoded)])
-
-
-def _varints(numbers: np.ndarray) -> pa.Array:
-    numbers = numbers.astype(np.int64)
-    rest = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)[:, None] >> _VARINT_SHIFTS
-    used = (rest > 0) | (_VARINT_SHIFTS == 0)
-    groups = rest[used]
-    return _binary(np.where(groups > 0x7F, groups | 0x80, groups).astype(np.uint8), used.sum(axis=1))
-
-
-def _doubles(numbers: pa.Array, counts: np.ndarray) -> pa.Array:
-    return _binary(numbers.to_numpy().astype("<f8").view(np.uint8), counts * 8)
-
-
-def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _joined(pieces: Sequence[pa.Array]) -> pa.Array:
-    return pc.binary_join_element_wise(*pieces, b"")
+        rows = rows.withColumn("long", F.when(is_present, _read_long(value, cursor)))
+        content = number.try_cast(SPARK_TYPES[kind])
+        end = F.when(content.isNotNull(), after_number)
+
+    next_cursor = F.when(is_present, F.when(end <= F.length(value) + 1, end)).otherwise(cursor)
+    return rows.withColumns({name: F.when(is_present, content.cast(SPARK_TYPES[kind])), "cursor": next_cursor})
+
+
+def _read_long(value: Column, position: Column) -> Column:
+    """The zigzag integer at a position as ``number`` and its size in ``bytes``, or null if it does not end.
+
+    Each byte carries seven bits, the lowest first, and has its top bit set if another one follows.
+    """
+    first = F.substring(value, position, 1)
+    digits = F.regexp_extract(F.hex(F.substring(value, position, 10)), "^([89A-F].)*[0-7].", 0)
+    return F.aggregate(
+        F.when(first < F.lit(b"\x80"), F.array(F.hex(first))).otherwise(F.reverse(F.split(digits, r"(?<=\G..)(?!$)"))),
+        F.struct(F.lit(0).cast("bigint").alias("bits"), F.lit(0).alias("bytes")),
+        lambda read, byte: F.struct(
+            (F.shiftleft(read.bits, 7) + F.conv(byte, 16, 10).cast("bigint") % 128).alias("bits"),
+            (read.bytes + 1).alias("bytes"),
+        ),
+        lambda read: F.struct(
+            F.shiftrightunsigned(read.bits, 1).bitwiseXOR(-read.bits.bitwiseAND(1)).alias("number"),
+            read.bytes.alias("bytes"),
+        ),
+    )
+
+
+def _write_long(number: Column) -> Column:
+    number = number.cast("bigint")
+    bits = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+    last = F.floor((F.length(F.bin(bits)) - 1) / 7).cast("int")
+
+    def byte(index: Column) -> Column:
+        low_seven = F.call_function("shiftrightunsigned", bits, index * 7).bitwiseAND(127)
+        return F.lpad(F.hex(low_seven + F.when(index < last, 128).otherwise(0)), 2, "0")
+
+    return F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), last), byte), ""))
+
+
+def _swap_bytes(digits: Column) -> Column:
+    """Sixteen hex digits in the opposite byte order."""
+    return F.regexp_replace(digits, "(..)(..)(..)(..)(..)(..)(..)(..)", "$8$7$6$5$4$3$2$1")

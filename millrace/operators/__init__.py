@@ -1 +1 @@
-"""Domain-neutral DataFrame operators, built so that no hot key lands in a single task."""
+"""Ordered computations that Spark's windows would run in one task, spread over many."""

@@ -1,45 +1,111 @@
-"""The best rows overall, per group and per key. Each task discards its losers before the shuffle."""
+"""The best few arms of a bandit for every request, without a row for every pair of the two.
 
-from collections.abc import Callable, Sequence
+A task scores a batch of requests against the arms as one matrix and emits only the winners.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+# At about 2 KB for a LinUCB model, this many arms make a broadcast of 20 MB.
+MAX_BROADCAST_ARMS = 10_000
+REQUESTS_PER_BLOCK = 100_000
+CELLS_PER_MATRIX = 2**16
 
-from millrace.functions.columns import ColumnOrName, as_column
+Arrays = dict[str, np.ndarray]
 
-_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
+def best_arms(
+    requests: DataFrame,
+    arms: DataFrame,
+    score: Callable[[Arrays, Arrays], Arrays],
+    outputs: Sequence[str],
+    k: int,
+    max_broadcast_arms: int = MAX_BROADCAST_ARMS,
+) -> DataFrame:
+    """Return each request's plain columns with the ``rnk``, ``product_id`` and ``outputs`` of its best ``k`` arms.
 
-def top_n(df: DataFrame, sort_key: Column, n: int) -> DataFrame:
-    """The ``n`` rows with the least ``sort_key``, numbered from 1 in a leading ``rnk`` column."""
-    best = df.select(sort_key.alias("sort_key"), F.struct("*").alias("row")).orderBy("sort_key").limit(n)
-    in_order = best.agg(F.sort_array(F.collect_list(F.struct("sort_key", "row"))).alias("entries"))
-    numbered = in_order.select(F.posexplode("entries.row").alias("position", "row"))
-    return numbered.select((F.col("position") + 1).cast("bigint").alias("rnk"), "row.*")
+    Arms are broadcast if they are few enough. Otherwise both sides are cut into bounded pieces, each block of
+    requests meets each shard of arms in a task, and the shards' winners are merged. The result is the same.
 
+    Args:
+        requests: One row per request, identified by its first column.
+        arms: One row per integer ``product_id``, with the arm's parameters.
+        score: Takes the columns of some requests and some arms, with array columns as matrices. It returns matrices
+            of requests by arms: one per output, and the ``priority`` to rank by. Ties go to the lower id.
+    """
+    kept = [field for field in requests.schema if not isinstance(field.dataType, ArrayType)]
+    schema = StructType(kept[:]).add("rnk", "integer").add("product_id", "long")
+    for name in ["priority", *outputs]:
+        schema.add(name, "double")
+    arrow_schema = to_arrow_schema(schema)
 
-def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in ``rnk``."""
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return df.withColumn("rnk", rank).where(F.col("rnk") <= n)
+    def rank(batches: Iterable[pa.RecordBatch], shard: pa.Table) -> Iterator[pa.RecordBatch]:
+        if shard.num_rows == 0:
+            return
+        parameters = _as_arrays(shard.sort_by("product_id").combine_chunks().to_batches()[0])
+        places, step = min(k, shard.num_rows), math.ceil(CELLS_PER_MATRIX / shard.num_rows)
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                scores = score(_as_arrays(part), parameters)
+                rows = np.repeat(np.arange(part.num_rows), places)
+                winners = _best_columns(scores["priority"], places).ravel()
+                columns = [part[field.name].take(rows) for field in kept]
+                columns += [np.tile(np.arange(1, places + 1), part.num_rows), parameters["product_id"][winners]]
+                columns += [scores[name][rows, winners] for name in ["priority", *outputs]]
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
+    few_arms = arms.limit(max_broadcast_arms + 1).toArrow()
+    if few_arms.num_rows <= max_broadcast_arms:
+        shared = requests.sparkSession.sparkContext.broadcast(few_arms)
+        return requests.mapInArrow(lambda batches: rank(batches, shared.value), schema).drop("priority")
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: ColumnOrName) -> DataFrame:
-    """Each key's row with the greatest ``version``."""
-    return _one_per_key(df, keys, as_column(version), F.max_by)
+    request_id = requests.columns[0]
+    shards = math.ceil(arms.count() / max_broadcast_arms)
+    blocks = requests.count() // REQUESTS_PER_BLOCK + 1
+    request_blocks = requests.select(
+        "*",
+        F.pmod(F.hash(request_id), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+    )
+    arm_shards = arms.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+        F.pmod(F.hash("product_id"), shards).alias("shard"),
+    )
+    best_first = Window.partitionBy(request_id).orderBy(F.isnan("priority"), F.desc("priority"), "product_id")
+    return (
+        request_blocks.groupBy("block", "shard")
+        .cogroup(arm_shards.groupBy("block", "shard"))
+        .applyInArrow(lambda block, shard: pa.Table.from_batches(rank(block.to_batches(), shard), arrow_schema), schema)
+        .withColumn("rnk", F.row_number().over(best_first))
+        .where(F.col("rnk") <= k)
+        .drop("priority")
+    )
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """Each key's row with the least ``order``."""
-    return _one_per_key(df, keys, as_column(order), F.min_by)
+def _as_arrays(batch: pa.RecordBatch) -> Arrays:
+    arrays = {}
+    for name, column in zip(batch.schema.names, batch.columns):
+        if pa.types.is_list(column.type):
+            arrays[name] = column.flatten().to_numpy().reshape(len(column), -1)
+        else:
+            arrays[name] = column.to_numpy(zero_copy_only=False)
+    return arrays
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], order: Column, pick: Callable[..., Column]) -> DataFrame:
-    others = [field for field in df.schema if field.name not in keys]
-    grouped = df.groupBy(*keys)
-    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in others):
-        # Picked one by one, such columns fit a hash aggregate; a struct of them would force a sort.
-        return grouped.agg(*[pick(field.name, order).alias(field.name) for field in others]).select(df.columns)
-    row = F.struct(*[field.name for field in others])
-    return grouped.agg(pick(row, order).alias("_row")).select(*keys, "_row.*").select(df.columns)
+def _best_columns(priority: np.ndarray, places: int) -> np.ndarray:
+    """The columns of each row's highest values, best first. Ties go to the left, and NaN comes last."""
+    remaining = np.fmax(priority, np.finfo(float).min)
+    best = np.empty((len(priority), places), dtype=np.intp)
+    for place in range(places):
+        best[:, place] = remaining.argmax(axis=1)
+        remaining[np.arange(len(priority)), best[:, place]] = -np.inf
+    return best

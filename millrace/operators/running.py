@@ -1,10 +1,8 @@
-"""Running aggregates, lags and row numbers over groups of any size.
+"""Running aggregates over groups of any size.
 
-A plain window sends a whole group to one task, and a log partition or a hot key can be most of a table.
-Here a group is cut into consecutive blocks. A window over one total per block works out what each block
-inherits; that value joins the block as a seed row; then all blocks are scanned in parallel.
-
-The input is read twice, so store it first if it is costly to compute.
+A plain window sends a whole group to one task, and a log partition or a hot key can be a third of a table. Here
+a group is cut into consecutive blocks. A window over one total per block works out what each block inherits, that
+value joins the block as a seed row, and then all blocks are scanned in parallel.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,79 +10,80 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, as_column, floor_to
-from millrace.workspace import materialize
+OFFSETS_PER_BLOCK = 2**14
 
 
 def with_running(
-    df: DataFrame,
+    rows: DataFrame,
     values: Mapping[str, Column],
     aggregate: Callable[[str], Column],
     *,
     keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    block: ColumnOrName,
+    order: Sequence[str],
+    block: Column,
     exclusive: bool = False,
     start: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name in ``values``, the aggregate of that value over the group's rows so far.
 
+    ``rows`` is read twice, so persist or checkpoint it if it is costly.
+
     Args:
         aggregate: ``F.sum``, ``F.max`` or ``F.min``.
-        block: A non-null value that never decreases along ``order``; rows that share it share a task.
+        block: A non-null value that never decreases along ``order``. A group's rows that share it share a task.
         exclusive: Leave the row itself out, so that a group's first row gets null.
-        start: What groups inherit from earlier data: ``keys`` and one column per name in ``values``.
+        start: What the groups inherit from earlier data: ``keys`` and one column per name in ``values``.
     """
-    rows = df.withColumns({**values, "_block": as_column(block), "_is_row": F.lit(True)})
+    rows = rows.withColumns({**values, "_block": block, "_is_row": F.lit(True)})
     totals = rows.groupBy(*keys, "_block").agg(*[aggregate(name).alias(name) for name in values])
     if start is not None:
         totals = totals.unionByName(start, allowMissingColumns=True)
 
     blocks = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_block"))
     earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    seeds = totals.withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
-    seeds = seeds.dropna(how="all", subset=list(values)).withColumn("_is_row", F.lit(False))
+    seeds = (
+        totals.withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
+        .dropna(how="all", subset=list(values))
+        .withColumn("_is_row", F.lit(False))
+    )
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     return (
         rows.unionByName(seeds, allowMissingColumns=True)
         .withColumns({name: aggregate(name).over(so_far) for name in values})
-        .where("_is_row")
+        .where(F.col("_is_row"))
         .drop("_block", "_is_row")
     )
 
 
-def with_previous(
-    df: DataFrame, columns: Sequence[str], *, keys: Sequence[str], position: str, block_size: int
-) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the group's preceding row, null on its first.
+def advance_clocks(records: DataFrame, time: str, state_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Give each record of a micro-batch its ``clock``: the greatest ``time`` at lower offsets of its partition.
+
+    Judged by this clock, a record is late or not however the log is cut into batches. Spark's own watermark cannot
+    offer that: it is global, moves once per batch and discards rows silently. Keyed state could, but would pass a
+    partition's whole batch through one task.
 
-    ``position`` is an integer that is unique within a group, so a block has at most ``block_size`` rows.
+    Returns the stamped records, and every partition's clock after the batch as it is saved for the next one.
     """
-    return with_running(
-        df,
-        {"previous": F.struct(position, *columns)},
+    spark = records.sparkSession
+    times = records.select("partition_id", F.col(time).alias("clock"))
+    earlier = None
+    if batch_id > 0:
+        earlier = spark.read.schema(times.schema).parquet(f"{state_dir}/slot={(batch_id - 1) % 2}")
+        times = times.unionByName(earlier)
+
+    slot = f"{state_dir}/slot={batch_id % 2}"
+    times.groupBy("partition_id").agg(F.max("clock").alias("clock")).write.parquet(slot, mode="overwrite")
+
+    stamped = with_running(
+        records,
+        {"clock": F.col(time)},
         F.max,
-        keys=keys,
-        order=[position],
-        block=floor_to(position, block_size),
+        keys=["partition_id"],
+        order=["record_offset"],
+        block=F.floor(F.col("record_offset") / OFFSETS_PER_BLOCK),
         exclusive=True,
+        start=earlier,
     )
-
-
-def with_running_sum(
-    df: DataFrame, values: Mapping[str, Column], *, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Running sums along any order. Sampled ranges form the blocks, so they are of even size."""
-    ranges = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    # Stored, because sampling again could cut the ranges elsewhere.
-    ranges = materialize(ranges, "ranges")
-    return with_running(ranges, values, F.sum, keys=keys, order=order, block="_range").drop("_range")
-
-
-def with_row_number(
-    df: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Number every row of each group from 1, as a 64-bit integer."""
-    return with_running_sum(df, {name: F.lit(1)}, keys=keys, order=order)
+    return stamped, spark.read.schema(times.schema).parquet(slot)

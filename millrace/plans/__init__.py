@@ -1,5 +1,7 @@
-"""The applications, one package each.
+"""Batch jobs.
 
-In every package, ``jobs`` holds the entry points, which take ``(spark, data_dir)`` and return a DataFrame,
-and ``duckdb_sql`` restates their results in plain SQL for the tests. The other modules work on DataFrames.
+A job takes a session and the folder of the input tables and returns its result. Jobs that write take an
+``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
+
+Each ``*_sql`` module states the results of the module beside it in plain DuckDB SQL, for the tests.
 """

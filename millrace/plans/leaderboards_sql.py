@@ -1,4 +1,4 @@
-"""The results of the game jobs in plain DuckDB SQL, written for clarity. The tests compare the two."""
+"""The results of the leaderboard jobs in plain DuckDB SQL, written for clarity. The tests compare the two."""
 
 TOP_TEAMS = """
 SELECT row_number() OVER (ORDER BY total_score DESC, team_name, team_id) AS rnk, *
@@ -12,7 +12,7 @@ FROM (SELECT user_id, max(team_name) AS team_name, sum(score)::BIGINT AS total_s
 QUALIFY rnk <= 10
 """
 
-_HOTTEST_OF_COUNTED = """
+HOTTEST_OF_COUNTED = """
 SELECT row_number() OVER (ORDER BY round(short_term_avg / long_term_avg, 9) DESC, user_id) AS rnk,
        *, short_term_avg / long_term_avg AS hotness
 FROM (
@@ -23,22 +23,7 @@ FROM (
 WHERE long_term_avg > 0 QUALIFY rnk <= 10
 """
 
-HOT_STREAKS = f"WITH counted AS (FROM game_scores) {_HOTTEST_OF_COUNTED}"
-
-HOT_STREAKS_WITHOUT_LATE_SCORES = f"""
-WITH marked AS (
-    SELECT *, max(event_time_millis) OVER (
-        PARTITION BY partition_id ORDER BY record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) - 5000 AS watermark
-    FROM game_scores
-), counted AS (
-    FROM marked s WHERE NOT EXISTS (
-        FROM game_scores e
-        WHERE e.partition_id = s.partition_id AND e.user_id = s.user_id AND e.record_offset < s.record_offset
-          AND e.event_time_millis BETWEEN s.event_time_millis AND s.watermark
-    )
-) {_HOTTEST_OF_COUNTED}
-"""
+HOT_STREAKS = f"WITH counted AS (FROM game_scores) {HOTTEST_OF_COUNTED}"
 
 TEAM_CONTRIBUTIONS = """
 SELECT team_id, user_id, team_name, player_total, team_total, player_total / team_total AS contrib_ratio,
@@ -91,19 +76,6 @@ SELECT minute_start, rnk, if(earlier IS NULL, '+I', '+U') AS kind, unnest(entry)
 UNION ALL SELECT minute_start, rnk, '-U', unnest(earlier) FROM changed WHERE earlier IS NOT NULL
 """
 
-EXPIRING_PLAYER_TOTALS = """
-WITH marked AS (
-    SELECT *, record_ts - lag(record_ts) OVER player >= INTERVAL 60 MINUTE AS after_pause
-    FROM game_scores WINDOW player AS (PARTITION BY user_id ORDER BY record_ts)
-), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY record_ts) AS pauses FROM marked
-)
-SELECT user_id, min(record_ts) AS started_at, max(record_ts) AS last_at, count(*) AS scores,
-       sum(score)::BIGINT AS total_score,
-       (SELECT max(record_ts) FROM game_scores) - max(record_ts) >= INTERVAL 60 MINUTE AS expired
-FROM numbered GROUP BY user_id, pauses
-"""
-
 SCORE_RULE_FAILURES = """
 SELECT unnest(['user_id', 'team_id', 'team_name', 'event_type', 'score', 'event_time_millis']) AS rule,
        count(*) AS checked_rows,

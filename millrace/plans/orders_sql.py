@@ -1,6 +1,6 @@
 """The results of the order jobs in plain DuckDB SQL, written for clarity. The tests compare the two."""
 
-_DECODED = r"""
+DECODED_RECORDS = r"""
 texts AS (
     SELECT *, if(json_valid(try(decode(record_value))), try(decode(record_value)), NULL) AS body
     FROM order_topics WHERE topic = 'orders-json'
@@ -20,8 +20,8 @@ texts AS (
 )
 """
 
-_JUDGED = rf"""
-{_DECODED}, timed AS (
+JUDGED_ORDERS = rf"""
+{DECODED_RECORDS}, timed AS (
     SELECT * EXCLUDE (status),
            if(regexp_full_match(bid_time, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d'),
               try_strptime(bid_time, '%Y-%m-%d %H:%M:%S'), NULL) AS bid_ts,
@@ -46,55 +46,13 @@ _JUDGED = rf"""
 )
 """
 
-JSON_ORDERS = f"""
-WITH {_DECODED}
-SELECT partition_id, record_offset, status,
-       if(status = 'ok', coalesce(order_id, ''), NULL) AS order_id,
-       if(status = 'ok', coalesce(bid_time, ''), NULL) AS bid_time,
-       if(status = 'ok', coalesce(price, 0), NULL) AS price,
-       if(status = 'ok', coalesce(item, ''), NULL) AS item,
-       if(status = 'ok', coalesce(supplier, ''), NULL) AS supplier
-FROM decoded
-"""
-
 LATENESS_TAGS = f"""
-WITH {_JUDGED}
+WITH {JUDGED_ORDERS}
 SELECT partition_id, record_offset, bid_ts, grace_status, lateness_status, final_status FROM judged
 """
 
-LATE_ORDERS = f"""
-WITH {_JUDGED}
-SELECT partition_id, record_offset, order_id, bid_time, price, item, supplier,
-       json_object('order_id', order_id, 'bid_time', bid_time, 'price', price, 'item', item,
-                   'supplier', supplier, 'late', true)::VARCHAR AS late_json
-FROM judged WHERE grace_status = 'late'
-"""
-
-TOTALS_WITHIN_GRACE = f"""
-WITH {_JUDGED}
-SELECT strftime(grace_start, '%Y-%m-%dT%H:%M:%SZ') AS window_start,
-       strftime(grace_start + INTERVAL 5 SECOND, '%Y-%m-%dT%H:%M:%SZ') AS window_end,
-       coalesce(supplier, 'UNKNOWN') AS supplier, sum(coalesce(price, 0)) AS total_price, count(*) AS count
-FROM judged WHERE grace_status = 'counted' GROUP BY 1, 2, 3
-"""
-
-TOTALS_WITHIN_LATENESS = f"""
-WITH {_JUDGED}
-SELECT start::VARCHAR AS window_start, (start + INTERVAL 5 SECOND)::VARCHAR AS window_end,
-       coalesce(supplier, 'UNKNOWN') AS supplier, round(sum(coalesce(amount, 0)), 2)::DOUBLE AS total_price,
-       count(*) AS count, count(*) FILTER (clock >= start + INTERVAL 10 SECOND) AS late_updates
-FROM judged WHERE lateness_status = 'counted' GROUP BY 1, 2, 3
-"""
-
-FINAL_TOTALS = f"""
-WITH {_JUDGED}
-SELECT start AS window_start, start + INTERVAL 5 SECOND AS window_end, supplier,
-       round(sum(amount), 2)::DOUBLE AS total_price, count(order_id) AS count
-FROM judged WHERE final_status = 'counted' GROUP BY 1, 2, 3
-"""
-
 BACKFILLED_TOTALS = f"""
-WITH {_JUDGED}
+WITH {JUDGED_ORDERS}
 SELECT start AS window_start, start + INTERVAL 5 SECOND AS window_end, coalesce(supplier, 'UNKNOWN') AS supplier,
        round(sum(coalesce(amount, 0)), 2)::DOUBLE AS total_price, count(*) AS count,
        count(*) FILTER (lateness_status = 'late') AS missed_count
@@ -102,7 +60,7 @@ FROM judged GROUP BY 1, 2, 3
 """
 
 WATERMARK_PROGRESS = f"""
-WITH {_JUDGED}, partitions AS (
+WITH {JUDGED_ORDERS}, partitions AS (
     SELECT tick, partition_id, max(epoch_ms(order_ts)) AS clock_ms
     FROM (SELECT DISTINCT (epoch_us(record_ts) + 4999999) // 5000000 * 5000000 AS tick FROM timed)
     JOIN timed ON epoch_us(record_ts) <= tick

@@ -1 +1 @@
-"""Readers and writers: input tables, stored Parquet tables, CSV, SQL databases and topics."""
+"""Input schemas, keyed Parquet tables, and the jobs that talk to databases and Kafka."""

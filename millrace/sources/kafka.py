@@ -1,0 +1,57 @@
+"""Jobs that connect the Parquet logs to Kafka. They need Spark's Kafka connector on the class path."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def as_log_records(messages: DataFrame, text_values: bool = False) -> DataFrame:
+    """The connector's columns under the names and types of a keyed log."""
+    return messages.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("record_offset"),
+        F.col("timestamp").alias("record_ts"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string" if text_values else "binary").alias("record_value"),
+    )
+
+
+def land_topics(
+    spark: SparkSession,
+    servers: str,
+    topic_pattern: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    text_values: bool = False,
+    interval: str | None = None,
+) -> None:
+    """Append every topic that matches a pattern to a log table, from its first offset or from the saved ones.
+
+    ``order_topics`` holds its values as bytes and ``shop_changes`` as text.
+    """
+    messages = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribePattern", topic_pattern)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    writer = as_log_records(messages, text_values).writeStream.format("parquet")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer.start(table_dir, checkpointLocation=checkpoint_dir).awaitTermination()
+
+
+def publish_topic(
+    spark: SparkSession, table_dir: str, servers: str, topic: str, checkpoint_dir: str, interval: str | None = None
+) -> None:
+    """Deliver a growing table of ``record_key`` and ``record_value``, such as the late orders, at least once."""
+    records = spark.readStream.schema(spark.read.parquet(table_dir).schema).parquet(table_dir)
+    writer = (
+        records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("kafka.compression.type", "lz4")
+        .option("topic", topic)
+    )
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint_dir).awaitTermination()

@@ -1,130 +1,99 @@
-"""Plain Parquet tables that batch jobs own and keep up to date. Each table has one writer at a time."""
+"""Keyed tables on plain Parquet, and the shared folder in which jobs work.
 
-from collections.abc import Iterable, Mapping, Sequence
+A merge rewrites only the partitions that its rows fall in. Spark stages the new files and swaps each partition
+in when the job commits, so lost executors leave the table as it was. The swap is not one transaction: give each
+table a single writer.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import re
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.functions.columns import ColumnOrName
-from millrace.operators.ranking import first_per_key, latest_per_key
-from millrace.sources.files import exists
-from millrace.workspace import cached
-
-
-def as_schema(schema: StructType | str) -> StructType:
-    """Accept a schema as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows with the given columns, in a form that the optimizer removes from unions and joins."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
-    return spark.range(1).select(nulls).limit(0)
-
-
-def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
-    """A few rows of parameters or scores as a DataFrame of one partition."""
-    schema = as_schema(schema)
-    if not rows:
-        return empty_frame(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
-
-
-def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace a job's result table with ``rows``, and return it as read back."""
-    table = Table(rows.sparkSession, folder, name, rows.schema)
-    table.replace(rows)
-    return table.read()
-
-
-class Table:
-    """Table ``name`` in a job's folder, with a declared schema and optionally one partition column."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        name: str,
-        schema: StructType | str,
-        partition_by: str | None = None,
-    ):
-        self.spark = spark
-        self.name = name
-        self.path = f"{folder}/{name}"
-        self.schema = as_schema(schema)
-        self.partition_by = partition_by
-
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        """All rows. A table that does not exist yet has its columns and no rows."""
-        return self._scan([self.path] if self.exists() else [])
-
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows of some partitions, found without listing the others."""
-        return self._scan([self._partition_path(value) for value in self._stored(values)])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Recreate the table with these rows."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be."""
-        self._writer(rows).parquet(self.path, "append")
-
-    def replace_partitions(self, rows: DataFrame, covering: Iterable = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the rest.
-
-        Partitions named in ``covering`` are replaced even when no row falls in them.
-        """
-        stale = set(self._stored(covering))
-        if stale:
-            stale -= set(self.partitions_of(rows))
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-        for value in stale:
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-            nothing.write.parquet(self._partition_path(value), "overwrite")
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: ColumnOrName) -> list:
-        """Keep each key's row of the greatest ``version``, stored or new; return the partitions rewritten.
-
-        The partition column must follow from the keys. Because versions decide, loads may be repeated or
-        arrive out of order.
-        """
-        with cached(rows.select(self.schema.names)) as load:
-            touched = self.partitions_of(load)
-            both = self.read_partitions(touched).unionByName(load)
-            self.replace_partitions(latest_per_key(both, [self.partition_by, *keys], version))
-        return touched
-
-    def insert_if_absent(self, rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> None:
-        """Add the first row, by ``order``, of every key that is not stored. Stored files stay untouched."""
-        self.append(first_per_key(rows, keys, order).join(self.read(), list(keys), "left_anti"))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that rows fall in: one value per folder of the table."""
-        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
-
-    def _partition_path(self, value) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
-
-    def _stored(self, values: Iterable) -> list:
-        return [value for value in values if exists(self.spark, self._partition_path(value))]
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(self.schema.names)
-        if self.partition_by is None:
-            return rows.write
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the folder that all executors share. Only a local session may leave ``spark.checkpoint.dir`` unset."""
+    context = spark.sparkContext
+    shared_dir = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared_dir is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        shared_dir = tempfile.mkdtemp(prefix="millrace-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir)
+    return shared_dir.rstrip("/")
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """An unused path in the shared folder, for a run that was given no folder of its own."""
+    return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def read_if_exists(
+    spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None, values: Sequence = ()
+) -> DataFrame:
+    """Read a table that may not have been written yet; what is missing reads as no rows.
+
+    With ``partition``, only the folders of the given dates or integers are listed, which a filter on a table of
+    many partitions would not achieve.
+    """
+    reader = spark.read.schema(schema)
+    if partition is not None:
+        reader = reader.option("basePath", path)
+        path = f"{path}/{partition}={{{','.join(map(str, values))}}}"
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # The limit tells the optimizer that the frame is empty, so joins and unions with it cost nothing.
+        return spark.createDataFrame([], schema).limit(0)
+
+
+def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str, prefer: Sequence[Column] = ()) -> list:
+    """Merge rows into a table that holds one row per key, and return the partitions that were rewritten.
+
+    Of a key's stored and new rows, the first in the order ``prefer`` stays; a new row wins a tie. A key's
+    ``partition`` value must never change. ``updates`` is evaluated twice, so persist it if it is costly.
+    """
+    touched = [row[0] for row in updates.select(partition).distinct().collect()]
+    stored = read_if_exists(updates.sparkSession, path, updates.schema, partition, touched)
+    best_first = Window.partitionBy(*keys).orderBy(*prefer, "is_stored")
+    merged = (
+        updates.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .withColumn("preference", F.row_number().over(best_first))
+        .where(F.col("preference") == 1)
+        .select(updates.columns)
+    )
+    writer = merged.hint("rebalance", partition).write.partitionBy(partition)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    return touched
+
+
+def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition: str, batch_id: int) -> None:
+    """Add a micro-batch's counts and sums to the stored ones, exactly once.
+
+    Every rewritten partition is stamped with the batch id, so a replay skips the partitions it has reached before.
+    """
+    increments = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+    touched = [row[0] for row in increments.select(partition).distinct().collect()]
+    stored = read_if_exists(increments.sparkSession, path, increments.schema, partition, touched)
+    reached = stored.where(F.col("batch_id") == batch_id).select(partition).distinct()
+
+    measures = [field for field in increments.schema if field.name not in (*keys, partition, "batch_id")]
+    totals = (
+        increments.join(F.broadcast(reached), partition, "left_anti")
+        .unionByName(stored)
+        .groupBy(partition, *keys)
+        .agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures])
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    )
+    writer = totals.hint("rebalance", partition).write.partitionBy(partition)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    increments.unpersist()

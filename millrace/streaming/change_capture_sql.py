@@ -1,0 +1,24 @@
+"""The final results of the change streams in plain DuckDB SQL, written for clarity. The tests compare the two."""
+
+from millrace.plans.change_capture_sql import CHANGES
+
+REPLICA_ROWS = f"""
+WITH {CHANGES}
+SELECT table_name, id, lsn, op, image ->> 'updated_at' AS updated_at, image AS row_json FROM current_rows
+"""
+
+ORDER_RATES = f"""
+WITH {CHANGES}
+SELECT date_trunc('minute', epoch_ms(changed_ms)) AS minute_start, count(*) FILTER (op = 'c') AS new_orders,
+       count(*) FILTER (op = 'u' AND (image ->> 'status') = 'Shipped') AS shipped,
+       count(*) FILTER (op = 'u' AND (image ->> 'status') = 'Cancelled') AS cancelled
+FROM changes WHERE table_name = 'orders' AND op IN ('c', 'u') AND changed_ms IS NOT NULL GROUP BY 1
+"""
+
+# Files are cut here as they are when the whole input is one batch.
+ARCHIVED_LINES = """
+SELECT topic, partition_id, record_offset, record_ts, if(json_valid(record_key), record_key, NULL) ->> '$.id' AS id,
+       if(json_valid(record_value), record_value, NULL) ->> '$.op' AS op,
+       min(record_offset) OVER (PARTITION BY topic, partition_id, floor(record_offset / 50000)) AS start_offset
+FROM (SELECT DISTINCT * FROM shop_changes WHERE starts_with(topic, 'shop.cdc.'))
+"""

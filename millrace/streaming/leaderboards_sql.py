@@ -1,0 +1,31 @@
+"""The final results of the score streams in DuckDB SQL, where they differ from the batch boards."""
+
+from millrace.plans.leaderboards_sql import HOTTEST_OF_COUNTED
+
+HOT_STREAKS_WITHOUT_LATE_SCORES = f"""
+WITH marked AS (
+    SELECT *, max(event_time_millis) OVER (
+        PARTITION BY partition_id ORDER BY record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) - 5000 AS watermark
+    FROM game_scores
+), counted AS (
+    FROM marked s WHERE NOT EXISTS (
+        FROM game_scores e
+        WHERE e.partition_id = s.partition_id AND e.user_id = s.user_id AND e.record_offset < s.record_offset
+          AND e.event_time_millis BETWEEN s.event_time_millis AND s.watermark
+    )
+) {HOTTEST_OF_COUNTED}
+"""
+
+EXPIRING_PLAYER_TOTALS = """
+WITH marked AS (
+    SELECT *, record_ts - lag(record_ts) OVER player >= INTERVAL 60 MINUTE AS after_pause
+    FROM game_scores WINDOW player AS (PARTITION BY user_id ORDER BY record_ts)
+), numbered AS (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY record_ts) AS pauses FROM marked
+)
+SELECT user_id, min(record_ts) AS started_at, max(record_ts) AS last_at, count(*) AS scores,
+       sum(score)::BIGINT AS total_score,
+       (SELECT max(record_ts) FROM game_scores) - max(record_ts) >= INTERVAL 60 MINUTE AS expired
+FROM numbered GROUP BY user_id, pauses
+"""

@@ -1,0 +1,45 @@
+"""The final results of the order streams in plain DuckDB SQL, written for clarity. The tests compare the two."""
+
+from millrace.plans.orders_sql import DECODED_RECORDS, JUDGED_ORDERS
+
+JSON_ORDERS = f"""
+WITH {DECODED_RECORDS}
+SELECT partition_id, record_offset, status,
+       if(status = 'ok', coalesce(order_id, ''), NULL) AS order_id,
+       if(status = 'ok', coalesce(bid_time, ''), NULL) AS bid_time,
+       if(status = 'ok', coalesce(price, 0), NULL) AS price,
+       if(status = 'ok', coalesce(item, ''), NULL) AS item,
+       if(status = 'ok', coalesce(supplier, ''), NULL) AS supplier
+FROM decoded
+"""
+
+LATE_ORDERS = f"""
+WITH {JUDGED_ORDERS}
+SELECT partition_id, record_offset, order_id, bid_time, price, item, supplier,
+       json_object('order_id', order_id, 'bid_time', bid_time, 'price', price, 'item', item,
+                   'supplier', supplier, 'late', true)::VARCHAR AS late_json
+FROM judged WHERE grace_status = 'late'
+"""
+
+TOTALS_WITHIN_GRACE = f"""
+WITH {JUDGED_ORDERS}
+SELECT strftime(grace_start, '%Y-%m-%dT%H:%M:%SZ') AS window_start,
+       strftime(grace_start + INTERVAL 5 SECOND, '%Y-%m-%dT%H:%M:%SZ') AS window_end,
+       coalesce(supplier, 'UNKNOWN') AS supplier, sum(coalesce(price, 0)) AS total_price, count(*) AS count
+FROM judged WHERE grace_status = 'counted' GROUP BY 1, 2, 3
+"""
+
+TOTALS_WITHIN_LATENESS = f"""
+WITH {JUDGED_ORDERS}
+SELECT start::VARCHAR AS window_start, (start + INTERVAL 5 SECOND)::VARCHAR AS window_end,
+       coalesce(supplier, 'UNKNOWN') AS supplier, round(sum(coalesce(amount, 0)), 2)::DOUBLE AS total_price,
+       count(*) AS count, count(*) FILTER (clock >= start + INTERVAL 10 SECOND) AS late_updates
+FROM judged WHERE lateness_status = 'counted' GROUP BY 1, 2, 3
+"""
+
+FINAL_TOTALS = f"""
+WITH {JUDGED_ORDERS}
+SELECT start AS window_start, start + INTERVAL 5 SECOND AS window_end, supplier,
+       round(sum(amount), 2)::DOUBLE AS total_price, count(order_id) AS count
+FROM judged WHERE final_status = 'counted' GROUP BY 1, 2, 3
+"""

@@ -1,0 +1,14 @@
+"""The final result of the revenue stream in plain DuckDB SQL. The stream of cards must equal their backfill."""
+
+from millrace.plans.sales_sql import COVERED_ITEMS
+
+REVENUE_PER_REFRESH = f"""
+WITH {COVERED_ITEMS}, bars AS (
+    SELECT refresh_at, 'country' AS chart, country AS label, sum(sales) AS sales FROM covered GROUP BY ALL
+    UNION ALL SELECT refresh_at, 'traffic_source', traffic_source, sum(sales) FROM covered GROUP BY ALL
+)
+SELECT refresh_at, chart,
+       row_number() OVER (PARTITION BY refresh_at, chart ORDER BY sales DESC, label NULLS LAST)::INT AS rnk,
+       label, round(sales)::BIGINT AS revenue
+FROM bars
+"""
