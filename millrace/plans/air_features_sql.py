@@ -7,9 +7,10 @@ sign(sum(({value} * 1e9)::HUGEINT)) * (
 ) / {scale}
 """
 
+# NaN is recognised as text. Parquet's statistics leave it out, and DuckDB drops comparisons that they seem to settle.
 LATEST_READINGS = """
 SELECT DISTINCT ON (location_id, measured_at) location_id, measured_at, pm2_5, loaded_at
-FROM air_observations WHERE pm2_5 BETWEEN 0 AND 500 AND NOT isnan(pm2_5) ORDER BY loaded_at DESC
+FROM air_observations WHERE pm2_5 BETWEEN 0 AND 500 AND pm2_5::VARCHAR <> 'nan' ORDER BY loaded_at DESC
 """
 
 _LATEST_FORECASTS = """
@@ -17,7 +18,7 @@ SELECT DISTINCT ON (location_id, forecast_for, lead_days) *
 FROM weather_forecasts
 WHERE lead_days BETWEEN 1 AND 7 AND temperature_2m BETWEEN -60 AND 60 AND precipitation BETWEEN 0 AND 500
   AND wind_speed_10m BETWEEN 0 AND 400 AND wind_direction_10m >= 0 AND wind_direction_10m < 360
-  AND NOT isnan(temperature_2m + precipitation + wind_speed_10m + wind_direction_10m)
+  AND (temperature_2m + precipitation + wind_speed_10m + wind_direction_10m)::VARCHAR <> 'nan'
 ORDER BY loaded_at DESC
 """
 
@@ -50,8 +51,9 @@ WITH checks AS (
     FROM weather_forecasts
 )
 SELECT table_name, location_id, field, count(*) AS checked_rows, count(*) FILTER (value IS NULL) AS null_rows,
-       count(*) FILTER (isnan(value) OR value < low OR value > high OR (field = 'wind_direction_10m' AND value = high))
-           AS out_of_range_rows
+       count(*) FILTER (
+           value::VARCHAR = 'nan' OR value < low OR value > high OR (field = 'wind_direction_10m' AND value = high)
+       ) AS out_of_range_rows
 FROM checks GROUP BY ALL
 """
 

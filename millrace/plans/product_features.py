@@ -86,8 +86,8 @@ def text_embedding(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by the ascending ``buckets`` of its words and their ``counts``. Case does not matter."""
-    # Upper case first, so that letters with several small forms, such as ß and ss, end up alike.
-    folded = F.lower(F.upper(F.coalesce("text", F.lit(""))))
+    # In upper case, spellings with several small forms, such as ß and ss, end up alike.
+    folded = F.upper(F.coalesce("text", F.lit("")))
     words = texts.withColumn("words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     hashed = HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="vector").transform(words)
     return hashed.withColumn("vector", F.unwrap_udt("vector")).select(
