@@ -24,9 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.sources.schemas import AIR_OBSERVATIONS, WEATHER_FORECASTS
-from millrace.sources.tables import ensure_checkpoint_dir, new_run_dir, read_if_exists, upsert
+from millrace.sources.tables import new_run_dir, read_if_exists, upsert
 
 LEADS = [1, 2, 3, 4, 5, 6, 7]
+READING_KEY = ["location_id", "measured_at"]
+FORECAST_KEY = ["location_id", "forecast_for", "lead_days"]
 
 # The valid range of each field, both ends included. A wind direction stops just short of 360.
 READING_BOUNDS = {"pm2_5": (0, 500)}
@@ -95,7 +97,7 @@ def air_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll hourly PM2.5 readings up to daily labels with a weekend flag and the previous day's mean."""
     readings = spark.read.schema(AIR_OBSERVATIONS).parquet(f"{data_dir}/air_observations.parquet")
     valid, _ = split_by_bounds(readings, READING_BOUNDS)
-    latest = valid.groupBy("location_id", "measured_at").agg(F.max_by("pm2_5", "loaded_at").alias("pm2_5"))
+    latest = valid.groupBy(READING_KEY).agg(F.max_by("pm2_5", "loaded_at").alias("pm2_5"))
     return roll_up_readings(latest)
 
 
@@ -103,7 +105,7 @@ def air_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll hourly weather forecasts up to daily features per station and lead."""
     forecasts = spark.read.schema(WEATHER_FORECASTS).parquet(f"{data_dir}/weather_forecasts.parquet")
     valid, _ = split_by_bounds(forecasts, FORECAST_BOUNDS)
-    latest = valid.groupBy("location_id", "forecast_for", "lead_days").agg(
+    latest = valid.groupBy(FORECAST_KEY).agg(
         *[F.max_by(name, "loaded_at").alias(name) for name in ("temperature_2m", "wind_speed_10m", "precipitation")]
     )
     return roll_up_forecasts(latest)
@@ -156,13 +158,9 @@ def air_observations_upsert(
     cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * load // loads)) for load in range(loads + 1)]
     for start, end in pairwise(cuts):
         load = valid.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        upsert(
-            load.withColumn("day", utc_day("measured_at")),
-            f"{output_dir}/observations",
-            keys=["location_id", "measured_at"],
-            partition="day",
-            prefer=[F.desc("loaded_at")],
-        )
+        load = load.withColumn("day", utc_day("measured_at"))
+        days = [row.day for row in load.select("day").distinct().collect()]
+        upsert(load, f"{output_dir}/observations", READING_KEY, "day", prefer=[F.desc("loaded_at")], touched=days)
     return spark.read.schema(AIR_OBSERVATIONS).parquet(f"{output_dir}/observations").drop("day")
 
 
@@ -191,35 +189,31 @@ def load_features(
     def load_readings() -> None:
         bad_readings.write.parquet(f"{store_dir}/rejected/observations/load={load}", mode="overwrite")
         hourly = readings.withColumn("day", utc_day("measured_at"))
-        path = f"{store_dir}/observations"
-        days = upsert(hourly, path, ["location_id", "measured_at"], "day", prefer=[F.desc("loaded_at")])
+        days = [row.day for row in hourly.select("day").distinct().collect()]
+        upsert(hourly, f"{store_dir}/observations", READING_KEY, "day", prefer=[F.desc("loaded_at")], touched=days)
 
         # A day's mean is also the next day's lag.
         affected = {day + timedelta(days=step) for day in days for step in (0, 1)}
         needed = {day - timedelta(days=step) for day in affected for step in (0, 1)}
         daily = (
-            roll_up_readings(read_if_exists(spark, path, hourly.schema, "day", sorted(needed)))
+            roll_up_readings(read_if_exists(spark, f"{store_dir}/observations", hourly.schema, "day", needed))
             .where(F.col("day").isin(affected))
             .withColumn("month", F.trunc("day", "month"))
-            .persist()
         )
-        upsert(daily, f"{store_dir}/daily_air_quality", ["location_id", "day"], "month")
-        daily.unpersist()
+        months = {day.replace(day=1) for day in affected}
+        upsert(daily, f"{store_dir}/daily_air_quality", ["location_id", "day"], "month", touched=months)
 
     def load_forecasts() -> None:
         bad_forecasts.write.parquet(f"{store_dir}/rejected/weather_forecasts/load={load}", mode="overwrite")
         hourly = forecasts.withColumn("issued_on", F.date_sub(utc_day("forecast_for"), "lead_days"))
+        days = [row.issued_on for row in hourly.select("issued_on").distinct().collect()]
         path = f"{store_dir}/weather_forecasts"
-        keys = ["location_id", "forecast_for", "lead_days"]
-        days = upsert(hourly, path, keys, "issued_on", prefer=[F.desc("loaded_at")])
+        upsert(hourly, path, FORECAST_KEY, "issued_on", prefer=[F.desc("loaded_at")], touched=days)
 
-        daily = (
-            roll_up_forecasts(read_if_exists(spark, path, hourly.schema, "issued_on", days))
-            .withColumn("month", F.trunc("issued_on", "month"))
-            .persist()
-        )
-        upsert(daily, f"{store_dir}/daily_weather", ["location_id", "day", "lead_days"], "month")
-        daily.unpersist()
+        daily = roll_up_forecasts(read_if_exists(spark, path, hourly.schema, "issued_on", days))
+        daily = daily.withColumn("month", F.trunc("issued_on", "month"))
+        months = {day.replace(day=1) for day in days}
+        upsert(daily, f"{store_dir}/daily_weather", ["location_id", "day", "lead_days"], "month", touched=months)
 
     with ThreadPoolExecutor() as pool:
         loads = [pool.submit(inheritable_thread_target(spark)(step)) for step in (load_readings, load_forecasts)]
@@ -371,8 +365,8 @@ def point_in_time_join(
 
 def air_inference_features(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Fetch every station's seven days of features issued on a date, by default the latest, and flag the gaps."""
-    ensure_checkpoint_dir(spark)
-    weather = air_daily_weather(spark, data_dir).checkpoint()
+    # Left lazy, the rollup is computed for the one date only: the stations and the latest date need just a scan.
+    weather = air_daily_weather(spark, data_dir)
     return issued_features(weather, [as_of or weather.agg(F.max("issued_on")).first()[0]])
 
 

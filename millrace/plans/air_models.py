@@ -192,13 +192,14 @@ def forecast(weather: DataFrame, model_dir: str, output_dir: str, as_of: date |
     forecast is incomplete on a date is refused for that date and listed under ``incomplete``.
     """
     spark = weather.sparkSession
+    ensure_checkpoint_dir(spark)
     served = served_models(spark, model_dir)
     if not served:
         raise RuntimeError(f"No model is served from {model_dir}; train one first.")
     as_of = as_of or weather.agg(F.max("issued_on")).first()[0]
     dates = [as_of - timedelta(days=back) for back in range(days)]
 
-    features = issued_features(weather, dates).persist()
+    features = issued_features(weather, dates).checkpoint()
     incomplete = (
         features.where(F.col("wet_hours").isNull())
         .groupBy("location_id", "as_of")
@@ -221,7 +222,6 @@ def forecast(weather: DataFrame, model_dir: str, output_dir: str, as_of: date |
     predictions = reduce(DataFrame.unionByName, map(predict, served.values()))
     writer = predictions.hint("rebalance", "as_of").write.partitionBy("as_of")
     writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/air_predictions.parquet", mode="overwrite")
-    features.unpersist()
     return read_if_exists(spark, f"{output_dir}/air_predictions.parquet", AIR_PREDICTIONS, "as_of", dates)
 
 
@@ -233,12 +233,11 @@ def air_batch_forecast(
     as_of: date | None = None,
 ) -> DataFrame:
     """Predict the seven days after a date for every station. Without a ``model_dir``, both models are trained first."""
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "air-forecast")
     if model_dir is None:
         model_dir = new_run_dir(spark, "air-models")
         air_train_models(spark, data_dir, model_dir)
-    predictions = forecast(air_daily_weather(spark, data_dir).checkpoint(), model_dir, output_dir, as_of)
+    predictions = forecast(air_daily_weather(spark, data_dir), model_dir, output_dir, as_of)
     return predictions.select("location_id", "model_version", "lead_days", "as_of", "day", "pm2_5")
 
 
@@ -251,12 +250,11 @@ def air_backtest(
     days: int = 60,
 ) -> DataFrame:
     """Rerun the forecast for past dates with only the weather issued then, and set it beside what was measured."""
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "air-backtest")
     if model_dir is None:
         model_dir = new_run_dir(spark, "air-models")
         air_train_models(spark, data_dir, model_dir)
-    predictions = forecast(air_daily_weather(spark, data_dir).checkpoint(), model_dir, output_dir, as_of, days)
+    predictions = forecast(air_daily_weather(spark, data_dir), model_dir, output_dir, as_of, days)
 
     measured = air_daily_quality(spark, data_dir).select("location_id", "day", F.col("pm2_5").alias("measured"))
     return (

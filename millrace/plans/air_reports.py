@@ -78,11 +78,8 @@ def air_observed_summary(
 
 def air_issued_weather(spark: SparkSession, data_dir: str, issued_on: date | None = None) -> DataFrame:
     """List the daily weather forecast that was issued on one day, by default the latest."""
-    ensure_checkpoint_dir(spark)
     weather = air_daily_weather(spark, data_dir)
-    if issued_on is None:
-        weather = weather.checkpoint()
-        issued_on = weather.agg(F.max("issued_on")).first()[0]
+    issued_on = issued_on or weather.agg(F.max("issued_on")).first()[0]
     return weather.where(F.col("issued_on") == issued_on)
 
 

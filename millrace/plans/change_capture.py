@@ -126,10 +126,8 @@ def merge_changes(changes: DataFrame, path: str) -> None:
         .join(stored.select("row_id", F.col("first_hour").alias("stored_hour")), "row_id", "left")
         .withColumn("first_hour", F.coalesce("stored_hour", "first_hour"))
         .select(new_rows.columns)
-        .persist()
     )
     upsert(updates, path, ["row_id"], "first_hour", prefer=newest_first)
-    updates.unpersist()
 
 
 def cdc_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,13 +136,14 @@ def cdc_change_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     The stored log also has each image as a typed struct, in a column named after its table. Records that are neither
     changes nor tombstones are set aside in ``unreadable``.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "change-log")
     records = spark.read.schema(SHOP_CHANGES).parquet(f"{data_dir}/shop_changes.parquet")
     is_unreadable = ~F.col("is_change") & F.col("record_value").isNotNull()
     parsed = (
         parse_envelopes(records.where(F.col("topic").isin(*TOPICS.values())))
         .withColumn("record_value", F.when(is_unreadable, F.col("record_value")))
-        .persist()
+        .checkpoint()
     )
     parsed.where(is_unreadable).select(records.columns).write.parquet(f"{output_dir}/unreadable", mode="overwrite")
 
@@ -173,7 +172,6 @@ def cdc_change_log(spark: SparkSession, data_dir: str, output_dir: str | None =
         for table, fields in TABLE_FIELDS.items()
     }
     log.withColumns(images).write.parquet(f"{output_dir}/change_log", mode="overwrite")
-    parsed.unpersist()
     return spark.read.schema(log.schema).parquet(f"{output_dir}/change_log")
 
 
@@ -218,6 +216,7 @@ def cdc_users_insert_if_absent(
 
     Every change but a delete is an attempt to insert. The loads take equal spans of the log, oldest first.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "users-insert")
     records = spark.read.schema(SHOP_CHANGES).parquet(f"{data_dir}/shop_changes.parquet")
     parsed = parse_envelopes(records.where(F.col("topic") == TOPICS["users"]), TABLE_FIELDS["users"])
@@ -226,7 +225,7 @@ def cdc_users_insert_if_absent(
         .where(F.col("op") != "d")
         .withColumn("after", F.col("after").dropFields("id"))
         .select("id", "lsn", "after.*")
-        .persist()
+        .checkpoint()
     )
 
     first, last = attempts.agg(F.min("lsn").alias("first"), F.max("lsn").alias("last")).fillna(0).first()
@@ -240,7 +239,6 @@ def cdc_users_insert_if_absent(
             .select(attempts.columns)
         )
         new_users.write.parquet(f"{output_dir}/users", mode="append")
-    attempts.unpersist()
 
     users = spark.read.schema(attempts.schema).parquet(f"{output_dir}/users")
     return users.select("id", "lsn", "email", "street_address", "city", "updated_at")

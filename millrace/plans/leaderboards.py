@@ -37,13 +37,14 @@ def top_teams(spark: SparkSession, data_dir: str, size: int = BOARD_SIZE) -> Dat
     """Rank the teams with the highest total score."""
     scores = spark.read.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet")
     # With the name in the key, the large first step is a hash aggregate; the greatest of a string needs a sort.
-    totals = (
-        scores.groupBy("team_id", "team_name")
-        .agg(F.sum("score").alias("score"))
-        .groupBy("team_id")
-        .agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
-    )
+    return rank_teams(scores.groupBy("team_id", "team_name").agg(F.sum("score").alias("score")), size)
+
+
+def rank_teams(scores: DataFrame, size: int) -> DataFrame:
+    """The top-teams board from scores or partial sums of them."""
+    totals = scores.groupBy("team_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
     order = [F.desc("total_score"), "team_name", "team_id"]
+    # Each task keeps only its best rows, and the window numbers just those that survive the limit.
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return totals.orderBy(*order).limit(size).select(rank.alias("rnk"), "*")
 
@@ -51,12 +52,12 @@ def top_teams(spark: SparkSession, data_dir: str, size: int = BOARD_SIZE) -> Dat
 def top_players(spark: SparkSession, data_dir: str, size: int = BOARD_SIZE) -> DataFrame:
     """Rank the players with the highest total score over all teams they played for."""
     scores = spark.read.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet")
-    totals = (
-        scores.groupBy("user_id", "team_name")
-        .agg(F.sum("score").alias("score"))
-        .groupBy("user_id")
-        .agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
-    )
+    return rank_players(scores.groupBy("user_id", "team_name").agg(F.sum("score").alias("score")), size)
+
+
+def rank_players(scores: DataFrame, size: int) -> DataFrame:
+    """The top-players board from scores or partial sums of them."""
+    totals = scores.groupBy("user_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
     order = [F.desc("total_score"), "user_id"]
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return totals.orderBy(*order).limit(size).select(rank.alias("rnk"), "*")
@@ -131,12 +132,21 @@ def rank_team_mvps(members: DataFrame, size: int) -> DataFrame:
 
 def leaderboards_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute and replace all four stored boards, and read them back as the dashboard shows them."""
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "leaderboards")
+    scores = spark.read.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet")
+    members = (
+        scores.groupBy("team_id", "user_id", "team_name")
+        .agg(F.sum("score").alias("score"))
+        .groupBy("team_id", "user_id")
+        .agg(F.max("team_name").alias("team_name"), F.sum("score").alias("score"))
+        .checkpoint()
+    )
     boards = {
-        "top_teams": top_teams(spark, data_dir),
-        "top_players": top_players(spark, data_dir),
-        "hot_streaks": hot_streaks(spark, data_dir),
-        "team_mvps": team_mvps(spark, data_dir),
+        "top_teams": rank_teams(members, BOARD_SIZE),
+        "top_players": rank_players(members, BOARD_SIZE),
+        "hot_streaks": rank_hot_streaks(last_long_term(scores.withColumn("plays", F.lit(1))), BOARD_SIZE),
+        "team_mvps": rank_team_mvps(members.withColumnRenamed("score", "player_total"), BOARD_SIZE),
     }
     shown = []
     for name, board in boards.items():

@@ -9,9 +9,8 @@ are plain aggregates, combined before every shuffle, so a best seller costs no m
 """
 
 import math
-import operator
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,10 @@ FEATURES = 15
 ALPHA = 1.0
 TOP_K = 5
 
+# The model of a product without events, with the matrix flattened.
+COLD_A_INV = np.eye(FEATURES).ravel()
+COLD_B = np.zeros(FEATURES)
+
 DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 # The model store maps a key to JSON text, as a key-value server would. It is partitioned by a hash of the key.
@@ -132,26 +135,23 @@ def solve(statistics: DataFrame) -> DataFrame:
     return statistics.mapInArrow(invert, f"{statistics.drop('a').schema.toDDL()}, a_inv array<array<double>>")
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two vectors of the context's length."""
-    return reduce(operator.add, [F.get(left, index) * F.get(right, index) for index in range(FEATURES)])
-
-
 def with_scores(candidates: DataFrame, models: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Add ``expected``, ``bonus`` and ``score`` to rows that have a ``product_id`` and a ``context_vector``."""
-    x = F.col("context_vector")
+
+    @F.arrow_udf("expected double, bonus double")
+    def estimate(contexts: pa.Array, inverses: pa.Array, rewards: pa.Array) -> pa.Array:
+        x, b = (vectors.flatten().to_numpy().reshape(-1, FEATURES) for vectors in (contexts, rewards))
+        x_a_inv = np.einsum("ni,nij->nj", x, inverses.flatten().to_numpy().reshape(-1, FEATURES, FEATURES))
+        parts = [(x_a_inv * b).sum(axis=1), np.sqrt((x_a_inv * x).sum(axis=1))]
+        return pa.StructArray.from_arrays(parts, ["expected", "bonus"])
+
     # After the rebalance Spark knows the models' true size: it broadcasts them if small, else splits hot products.
-    models = models.select(
-        F.col("product_id").alias("model_id"), "a_inv", F.transform("a_inv", lambda row: dot(row, F.col("b"))).alias("theta")
-    ).hint("rebalance")
+    models = models.select(F.col("product_id").alias("model_id"), F.flatten("a_inv").alias("a_inv"), "b")
+    a_inv, b = F.coalesce("a_inv", F.lit(COLD_A_INV)), F.coalesce("b", F.lit(COLD_B))
     return (
-        candidates.join(models, F.col("product_id").cast("string") == F.col("model_id"), "left")
-        .withColumn("a_inv_x", F.coalesce(F.transform("a_inv", lambda row: dot(row, x)), x))
-        .select(
-            *candidates.columns,
-            F.coalesce(dot(x, F.col("theta")), F.lit(0.0)).alias("expected"),
-            F.sqrt(dot(x, F.col("a_inv_x"))).alias("bonus"),
-        )
+        candidates.join(models.hint("rebalance"), F.col("product_id").cast("string") == F.col("model_id"), "left")
+        .withColumn("estimate", estimate("context_vector", a_inv, b))
+        .select(*candidates.columns, "estimate.*")
         .withColumn("score", F.col("expected") + alpha * F.col("bonus"))
     )
 
@@ -173,17 +173,14 @@ def upper_bounds(visits: Arrays, arms: Arrays, alpha: float = ALPHA) -> Arrays:
 
 def publish_models(models: DataFrame, store_dir: str) -> None:
     """Store models as JSON under their keys. The last write wins, and other products' models stay as they are."""
-    entries = (
-        models.select(
-            F.concat(F.lit(MODEL_KEY_PREFIX), "product_id").alias("model_key"),
-            F.to_json(F.struct("product_id", "a_inv", "b").cast(f"struct<{MODEL_JSON}>")).alias("model"),
-            "events",
-        )
-        .withColumn("bucket", F.pmod(F.hash("model_key"), MODEL_BUCKETS))
-        .persist()
+    model_key = F.concat(F.lit(MODEL_KEY_PREFIX), "product_id")
+    entries = models.select(
+        model_key.alias("model_key"),
+        F.to_json(F.struct("product_id", "a_inv", "b").cast(f"struct<{MODEL_JSON}>")).alias("model"),
+        "events",
+        F.pmod(F.xxhash64(model_key), MODEL_BUCKETS).alias("bucket"),
     )
     upsert(entries, store_dir, ["model_key"], "bucket")
-    entries.unpersist()
 
 
 def read_models(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -198,8 +195,8 @@ def recommend(visits: DataFrame, products: DataFrame, models: DataFrame, k: int,
     """The ``k`` best products of the catalogue for each visit with a context. A product without a model starts cold."""
     arms = products.join(models, products.product_id.cast("string") == models.product_id, "left").select(
         products.product_id,
-        F.coalesce(F.flatten("a_inv"), F.lit(np.eye(FEATURES).ravel())).alias("a_inv"),
-        F.coalesce("b", F.lit(np.zeros(FEATURES))).alias("b"),
+        F.coalesce(F.flatten("a_inv"), F.lit(COLD_A_INV)).alias("a_inv"),
+        F.coalesce("b", F.lit(COLD_B)).alias("b"),
     )
     return best_arms(visits.select("visit_id", "context_vector"), arms, partial(upper_bounds, alpha=alpha), ["score"], k)
 
@@ -234,7 +231,9 @@ def linucb_update_models(
     add_events(stored, usable_events(feedback)).write.parquet(f"{output_dir}/updated_statistics", mode="overwrite")
     models = solve(spark.read.schema(stored.schema).parquet(f"{output_dir}/updated_statistics"))
 
-    zeros = F.lit(np.zeros(FEATURES))
+    def times_b(row: Column) -> Column:
+        return F.aggregate(F.zip_with(row, "b", lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
     return (
         products.select(F.col("product_id").cast("string"))
         .join(models, "product_id", "left")
@@ -245,8 +244,8 @@ def linucb_update_models(
             "history_events",
             (F.col("events") - F.col("history_events")).alias("feedback_count"),
             (F.col("events") == 0).alias("cold_start"),
-            F.coalesce("b", zeros).alias("b"),
-            F.coalesce(F.transform("a_inv", lambda row: dot(row, F.col("b"))), zeros).alias("theta"),
+            F.coalesce("b", F.lit(COLD_B)).alias("b"),
+            F.coalesce(F.transform("a_inv", times_b), F.lit(COLD_B)).alias("theta"),
         )
     )
 

@@ -22,15 +22,12 @@ COFFEE_IDS = [189, 190, 191, 192, 193, 194]
 TEXT_COMPONENTS = 10
 WORD_BUCKETS = 2**16
 
-# The SVD tries this many directions in each pass over the texts. It stops when a pass has raised none of the leading
-# squared singular values by more than the tolerance.
+# The SVD tries at least this many directions in each pass over the texts. It stops when a pass has raised none of the
+# leading squared singular values by more than the tolerance.
 DIRECTIONS_PER_PASS = 16
 MAX_PASSES = 10
 TOLERANCE = 0.005
 
-# Tasks hand their sums over in slices of this many buckets, which are added up in parallel.
-BUCKETS_PER_SLICE = 256
-
 
 def product_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the product feature table: a text embedding, one-hot category, coffee flag and scaled price."""
@@ -75,13 +72,17 @@ def text_embedding(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fit the text embedding on a large body of texts, save the model for new ones, and embed every text."""
     output_dir = output_dir or new_run_dir(spark, "text-embedding")
     documents = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
-    # Every pass of the fit waits for its slowest task, so the texts are spread evenly first.
-    words = count_words(documents.repartition("doc_id")).persist()
+    cores = spark.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() < cores:
+        # Splitting words is the costly step, and a table of a few files would leave most cores idle.
+        documents = documents.repartition(cores)
+
+    # The fit passes over the word counts several times, so they are stored.
+    words = count_words(documents)
+    words.write.parquet(f"{output_dir}/word_counts", mode="overwrite")
+    words = spark.read.schema(words.schema).parquet(f"{output_dir}/word_counts")
     fit_text_model(words, f"{output_dir}/text_model")
-    embeddings = embed(words, f"{output_dir}/text_model")
-    embeddings.write.parquet(f"{output_dir}/embeddings", mode="overwrite")
-    words.unpersist()
-    return spark.read.schema(embeddings.schema).parquet(f"{output_dir}/embeddings")
+    return embed(words, f"{output_dir}/text_model")
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -104,12 +105,18 @@ def fit_text_model(words: DataFrame, path: str) -> None:
     """
     spark = words.sparkSession
     frequencies = words.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow().sort_by("bucket")
-    buckets = frequencies["bucket"].to_numpy()
-    idf = np.log((1 + words.count()) / (1 + frequencies["count"].to_numpy())) + 1
+    buckets, counts = frequencies["bucket"].to_numpy(), frequencies["count"].to_numpy()
+    idf = np.log((1 + words.count()) / (1 + counts)) + 1
+
+    # A small corpus can afford a direction per bucket, which makes its first pass exact.
+    is_small = len(buckets) <= 1024 and counts.sum() <= 100_000
+    if is_small:
+        block = np.eye(len(buckets))
+    else:
+        block = np.random.default_rng(0).standard_normal((len(buckets), DIRECTIONS_PER_PASS))
 
     basis = images = np.empty((len(buckets), 0))
     energies, loadings = np.zeros(TEXT_COMPONENTS), np.zeros((len(buckets), TEXT_COMPONENTS))
-    block = np.random.default_rng(0).standard_normal((len(buckets), DIRECTIONS_PER_PASS))
     for _ in range(MAX_PASSES):
         block = _new_directions(block, basis)
         if block.size == 0:
@@ -178,32 +185,32 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 def _multiply_by_gram(words: DataFrame, buckets: np.ndarray, idf: np.ndarray, block: np.ndarray) -> np.ndarray:
     """XᵀX times a block of directions, whose rows belong to ``buckets``, in one pass over the texts."""
-    shared = words.sparkSession.sparkContext.broadcast((buckets, idf, block))
-    width = block.shape[1]
+    weights, places = np.zeros(WORD_BUCKETS), np.zeros(WORD_BUCKETS, dtype=np.intp)
+    weights[buckets], places[buckets] = idf, np.arange(len(buckets))
+    shared = words.sparkSession.sparkContext.broadcast((weights, places, block.T.copy()))
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used, weights, directions = shared.value[0], np.zeros(WORD_BUCKETS), np.zeros((width, WORD_BUCKETS))
-        weights[used], directions[:, used] = shared.value[1], shared.value[2].T
+        weights, places, directions = shared.value
         sums = np.zeros_like(directions)
         for batch in batches:
             rows, columns, values = _unit_vectors(batch, weights)
+            columns = places[columns]
             for total, direction in zip(sums, directions):
                 projections = np.bincount(rows, values * direction[columns], batch.num_rows)
-                total += np.bincount(columns, values * projections[rows], WORD_BUCKETS)
-        starts = range(0, len(used), BUCKETS_PER_SLICE)
-        slices = [sums.T[used[start : start + BUCKETS_PER_SLICE]].tobytes() for start in starts]
-        yield pa.record_batch({"start": starts, "sums": slices})
+                total += np.bincount(columns, values * projections[rows], len(total))
+        yield pa.record_batch({"direction": range(len(sums)), "sums": [total.tobytes() for total in sums]})
 
-    def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for start, sums in zip(batch["start"].to_pylist(), batch["sums"].to_pylist()):
-                totals[start] = totals.get(start, 0) + np.frombuffer(sums)
+            for direction, sums in zip(batch["direction"].to_pylist(), batch["sums"]):
+                totals[direction] = totals.get(direction, 0) + np.frombuffer(sums.as_buffer())
         if totals:
-            yield pa.record_batch({"start": list(totals), "sums": [sums.tobytes() for sums in totals.values()]})
+            yield pa.record_batch({"direction": list(totals), "sums": [total.tobytes() for total in totals.values()]})
 
-    schema = "start bigint, sums binary"
+    # Each task emits one vector per direction. They are added up by direction, so the driver gets each just once.
+    schema = "direction bigint, sums binary"
     partial = words.select("buckets", "counts").mapInArrow(sum_task, schema)
-    slices = partial.repartition("start").mapInArrow(add_slices, schema).toArrow().sort_by("start")
+    totals = partial.repartition("direction").mapInArrow(add_up, schema).toArrow().sort_by("direction")
     shared.unpersist()
-    return np.frombuffer(b"".join(slices["sums"].to_pylist())).reshape(-1, width)
+    return np.column_stack([np.frombuffer(sums.as_buffer()) for sums in totals["sums"]])

@@ -8,13 +8,16 @@ table a single writer.
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A task writes one file per partition that it has rows for. Beyond this many, regrouping the rows is worth a shuffle.
+MAX_FILES_PER_TASK = 8
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder that all executors share. Only a local session may leave ``spark.checkpoint.dir`` unset."""
@@ -35,7 +38,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def read_if_exists(
-    spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None, values: Sequence = ()
+    spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None, values: Collection = ()
 ) -> DataFrame:
     """Read a table that may not have been written yet; what is missing reads as no rows.
 
@@ -55,25 +58,36 @@ def read_if_exists(
         return spark.createDataFrame([], schema).limit(0)
 
 
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str, prefer: Sequence[Column] = ()) -> list:
-    """Merge rows into a table that holds one row per key, and return the partitions that were rewritten.
+def upsert(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition: str,
+    prefer: Sequence[Column] = (),
+    touched: Collection | None = None,
+) -> None:
+    """Merge rows into a table that holds one row per key. A key's ``partition`` value must never change.
 
-    Of a key's stored and new rows, the first in the order ``prefer`` stays; a new row wins a tie. A key's
-    ``partition`` value must never change. ``updates`` is evaluated twice, so persist it if it is costly.
+    Args:
+        prefer: Of a key's stored and new rows, the first in this order stays. A new row wins a tie.
+        touched: The partitions that the updates can fall in, if known. Otherwise they are staged to find out.
     """
-    touched = [row[0] for row in updates.select(partition).distinct().collect()]
+    if touched is None:
+        updates, touched = _stage(updates, path, partition)
     stored = read_if_exists(updates.sparkSession, path, updates.schema, partition, touched)
+    # A row for any other partition would replace that partition's stored rows.
+    stray = F.raise_error("An update lies outside the touched partitions.")
     best_first = Window.partitionBy(*keys).orderBy(*prefer, "is_stored")
     merged = (
-        updates.withColumn("is_stored", F.lit(False))
+        updates.withColumn("is_stored", F.when(F.col(partition).isin(*touched), False).otherwise(stray))
         .unionByName(stored.withColumn("is_stored", F.lit(True)))
         .withColumn("preference", F.row_number().over(best_first))
         .where(F.col("preference") == 1)
         .select(updates.columns)
     )
-    writer = merged.hint("rebalance", partition).write.partitionBy(partition)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    return touched
+    if len(touched) > MAX_FILES_PER_TASK:
+        merged = merged.hint("rebalance", partition)
+    merged.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition: str, batch_id: int) -> None:
@@ -81,19 +95,25 @@ def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition:
 
     Every rewritten partition is stamped with the batch id, so a replay skips the partitions it has reached before.
     """
-    increments = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-    touched = [row[0] for row in increments.select(partition).distinct().collect()]
+    stamp = F.lit(batch_id).cast("bigint")
+    measures = [field for field in increments.schema if field.name not in (*keys, partition)]
+    increments, touched = _stage(increments.withColumn("batch_id", stamp), path, partition)
     stored = read_if_exists(increments.sparkSession, path, increments.schema, partition, touched)
-    reached = stored.where(F.col("batch_id") == batch_id).select(partition).distinct()
-
-    measures = [field for field in increments.schema if field.name not in (*keys, partition, "batch_id")]
+    reached = [row[0] for row in stored.where(F.col("batch_id") == stamp).select(partition).distinct().collect()]
     totals = (
-        increments.join(F.broadcast(reached), partition, "left_anti")
+        increments.where(~F.col(partition).isin(reached))
         .unionByName(stored)
         .groupBy(partition, *keys)
         .agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures])
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .withColumn("batch_id", stamp)
     )
-    writer = totals.hint("rebalance", partition).write.partitionBy(partition)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    increments.unpersist()
+    if len(touched) > MAX_FILES_PER_TASK:
+        totals = totals.hint("rebalance", partition)
+    totals.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+
+def _stage(rows: DataFrame, path: str, partition: str) -> tuple[DataFrame, list]:
+    """Compute rows once, into a folder that the table's readers skip. Returns them with the partitions they touch."""
+    rows.write.parquet(f"{path}/_staging/rows", mode="overwrite")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/_staging/rows")
+    return staged, [row[0] for row in staged.select(partition).distinct().collect()]

@@ -108,7 +108,9 @@ def stream_cdc_replica(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_envelopes(batch).withColumn("record_value", F.when(is_unreadable, F.col("record_value")))
-        parsed.persist()
+        writer = parsed.write.partitionBy("table_name").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{output_dir}/staging", mode="overwrite")
+        parsed = spark.read.schema(parsed.schema).parquet(f"{output_dir}/staging")
         unreadable = parsed.where(is_unreadable).select(batch.columns)
         unreadable.write.parquet(f"{output_dir}/unreadable/batch_id={batch_id}", mode="overwrite")
 
@@ -125,7 +127,6 @@ def stream_cdc_replica(
             merges = [pool.submit(inheritable_thread_target(spark)(merge_table), table) for table in TABLE_FIELDS]
         for merge in merges:
             merge.result()
-        parsed.unpersist()
 
     writer = records.where(F.col("topic").isin(*TOPICS.values())).writeStream.foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

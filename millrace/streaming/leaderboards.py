@@ -8,13 +8,13 @@ exact. Each task ranks its own share of the state and passes on only its best fe
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.running import advance_clocks, with_running
 from millrace.plans.leaderboards import BOARD_SIZE, last_long_term, rank_hot_streaks, rank_team_mvps
 from millrace.sources.schemas import GAME_SCORES
-from millrace.sources.tables import ensure_checkpoint_dir, new_run_dir
+from millrace.sources.tables import new_run_dir
 
 logger = logging.getLogger(__name__)
 
@@ -98,7 +98,6 @@ def stream_hot_streaks(
     The state has two kinds of rows. Those with ``plays`` sum a player's counted scores of their last minute. The
     others only mark the times that can still make a later score too late.
     """
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "hot-streaks")
     state_dir = f"{output_dir}/state/hot_streaks"
     scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/{{game_scores}}.parquet")
@@ -125,28 +124,29 @@ def stream_hot_streaks(
             .drop("clock")
             .repartitionByRange(*keys, *order)
             .withColumn("slice", F.spark_partition_id())
-            .checkpoint()
         )
-        judged = (
+        # The slices are of even size whatever the skew. They are cut by a sample, so they are stored to keep them fixed.
+        sliced.write.parquet(f"{state_dir}/staging", mode="overwrite")
+        sliced = spark.read.schema(sliced.schema).parquet(f"{state_dir}/staging")
+        dropped = (
             with_running(sliced, {"newest": time}, F.max, keys=keys, order=order, block=F.col("slice"), exclusive=True)
-            .withColumn("is_late", F.col("is_straggler") & F.coalesce(F.col("newest") >= time, F.lit(False)))
-            .select(*batch.columns, "plays", "is_late")
-            .persist()
+            .where(F.col("is_straggler") & (F.col("newest") >= time))
+            .select(batch.columns)
         )
-        report = Observation()
-        dropped = judged.where(F.col("is_late")).select(batch.columns).observe(report, F.count("*").alias("scores"))
         dropped.write.parquet(f"{output_dir}/dropped_scores/batch_id={batch_id}", mode="overwrite")
-        logger.info("Batch %d dropped %d scores as late.", batch_id, report.get["scores"])
+        dropped = spark.read.schema(dropped.schema).parquet(f"{output_dir}/dropped_scores/batch_id={batch_id}")
+        logger.info("Batch %d dropped %d scores as late.", batch_id, dropped.count())
 
-        counted = judged.where(~F.col("is_late"))
+        # Subtracting the few dropped scores from the sums is cheaper than joining them out of all the others.
+        retractions = dropped.withColumns({"score": -F.col("score").cast("bigint"), "plays": F.lit(-1)})
         recent = (
-            last_long_term(counted)
+            last_long_term(sliced.select(retractions.columns).unionByName(retractions))
             .groupBy(*keys, "event_time_millis", "age_ms")
             .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
         )
         # Each time that the watermark has yet to pass, and the newest that it has passed.
         marks = (
-            counted.join(F.broadcast(clocks), "partition_id")
+            sliced.join(clocks, "partition_id")
             .groupBy(*keys, F.when(time > watermark, time).alias("pending"))
             .agg(F.max(time).alias("event_time_millis"))
             .drop("pending")
@@ -155,7 +155,6 @@ def stream_hot_streaks(
         if batch_id > 0:
             state = state.unionByName(idle)
         state.write.parquet(f"{state_dir}/players/slot={batch_id % 2}", mode="overwrite")
-        judged.unpersist()
 
         state = spark.read.schema(STREAK_STATE).parquet(f"{state_dir}/players/slot={batch_id % 2}")
         board = rank_hot_streaks(state.where(F.col("plays").isNotNull()), BOARD_SIZE)
@@ -182,8 +181,6 @@ def stream_player_totals_ttl(
     output_dir = output_dir or new_run_dir(spark, "player-totals")
     checkpoint_dir = f"{output_dir}/checkpoints/player_totals"
     idle = timedelta(minutes=idle_minutes)
-    # Without this, all scores of a player would be shuffled to one task before any of them are added up.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
 
     # Spark joins sessions that touch, but a pause of exactly the idle time must end a total.
     gap = f"{idle // timedelta(microseconds=1) - 1} microseconds"
@@ -201,7 +198,15 @@ def stream_player_totals_ttl(
     )
     writer = totals.writeStream.format("parquet")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(f"{output_dir}/ended_totals", checkpointLocation=checkpoint_dir).awaitTermination()
+
+    # Without this setting, all scores of a player would be shuffled to one task before any of them are added up.
+    merge_locally = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    previous_setting = spark.conf.get(merge_locally)
+    spark.conf.set(merge_locally, True)
+    try:
+        writer.start(f"{output_dir}/ended_totals", checkpointLocation=checkpoint_dir).awaitTermination()
+    finally:
+        spark.conf.set(merge_locally, previous_setting)
 
     ended = spark.read.schema(totals.schema).parquet(f"{output_dir}/ended_totals")
     running = (

@@ -158,14 +158,11 @@ def stream_late_orders(
     records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        orders = timed_orders(batch).persist()
-        stamped, _ = advance_clocks(orders, "bid_ts", f"{output_dir}/clocks", batch_id)
-        judged = stamped.withColumn("status", grace_status(F.col("bid_ts"), F.col("clock"))).persist()
+        orders, _ = _orders_with_clocks(batch, batch_id, "bid_ts", output_dir)
+        judged = orders.withColumn("status", grace_status(F.col("bid_ts"), F.col("clock")))
         on_time = judged.where(F.col("status") != "late").select("partition_id", "record_offset", *ORDER_FIELDS)
         on_time.write.parquet(f"{output_dir}/on_time_orders/batch_id={batch_id}", mode="overwrite")
         _late_records(judged).write.parquet(f"{output_dir}/late_orders/batch_id={batch_id}", mode="overwrite")
-        judged.unpersist()
-        orders.unpersist()
 
     writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(split)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -192,10 +189,9 @@ def stream_supplier_stats_grace(
     records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        orders = timed_orders(batch).persist()
-        stamped, _ = advance_clocks(orders, "bid_ts", f"{output_dir}/clocks", batch_id)
+        orders, _ = _orders_with_clocks(batch, batch_id, "bid_ts", output_dir)
         time = F.coalesce("bid_ts", "clock")
-        judged = stamped.withColumn("status", grace_status(time, F.col("clock"), grace)).persist()
+        judged = orders.withColumn("status", grace_status(time, F.col("clock"), grace))
         _late_records(judged).write.parquet(f"{output_dir}/late_orders/batch_id={batch_id}", mode="overwrite")
 
         sums = (
@@ -206,8 +202,6 @@ def stream_supplier_stats_grace(
             .withColumn("epoch_hour", F.floor(F.unix_seconds("window_end") / 3600))
         )
         accumulate(sums, f"{output_dir}/totals", ["window_end", "supplier"], "epoch_hour", batch_id)
-        judged.unpersist()
-        orders.unpersist()
 
     writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -244,43 +238,42 @@ def stream_supplier_stats_lateness(
     epoch_hour = F.floor(F.unix_seconds("window_end") / 3600)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        orders = timed_orders(batch).withColumn("window_end", window_end(F.col("order_ts"))).persist()
-        stamped, clocks = advance_clocks(orders, "order_ts", f"{output_dir}/clocks", batch_id)
+        orders, clocks = _orders_with_clocks(batch, batch_id, "order_ts", output_dir)
+        orders = orders.withColumn("window_end", window_end(F.col("order_ts")))
         watermark_before, watermark = _topic_watermarks(clocks, partitions, f"{output_dir}/progress", batch_id)
         # Only a partition beyond the expected ones can be on time for a window that the state has forgotten.
-        status = F.when(F.col("window_end") + lateness <= watermark_before, "late").otherwise(
-            lateness_status(F.col("order_ts"), F.col("clock"), lateness)
-        )
-        judged = stamped.withColumn("status", status).persist()
+        is_forgotten = F.coalesce(F.col("window_end") + lateness <= watermark_before, F.lit(False))
+        status = F.when(is_forgotten, "late").otherwise(lateness_status(F.col("order_ts"), F.col("clock"), lateness))
+        judged = orders.withColumn("status", status)
         _late_records(judged).write.parquet(f"{output_dir}/late_orders/batch_id={batch_id}", mode="overwrite")
         _progress(judged, watermark).write.parquet(f"{output_dir}/progress/batch_id={batch_id}", mode="overwrite")
 
-        counted = judged.where(F.col("status") == "counted").fillna(STAND_INS)
-        parts = counted.select(
-            *keys,
-            F.col("price").try_cast(MONEY).alias("total"),
-            F.lit(1).alias("count"),
-            (F.col("clock") >= F.col("window_end") + WATERMARK_DELAY).cast("int").alias("late_updates"),
-        ).fillna({"late_updates": 0})
+        windows = (
+            judged.where(F.col("status") == "counted")
+            .fillna(STAND_INS)
+            .groupBy(keys)
+            .agg(
+                F.sum(F.col("price").try_cast(MONEY)).alias("total"),
+                F.count("*").alias("count"),
+                F.count_if(F.col("clock") >= F.col("window_end") + WATERMARK_DELAY).alias("late_updates"),
+            )
+        )
         if batch_id > 0:
-            held = spark.read.schema(schema).parquet(f"{output_dir}/open_windows/slot={(batch_id - 1) % 2}")
-            parts = parts.unionByName(held)
-        sums = [F.sum(name).alias(name) for name in ("total", "count", "late_updates")]
-        windows = parts.groupBy(keys).agg(*sums).persist()
+            held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={(batch_id - 1) % 2}")
+            sums = [F.sum(name).alias(name) for name in ("total", "count", "late_updates")]
+            windows = windows.unionByName(held.where(~is_forgotten)).groupBy(keys).agg(*sums)
+        windows.write.parquet(f"{output_dir}/windows/slot={batch_id % 2}", mode="overwrite")
 
-        due = windows.where(F.col("window_end") <= watermark)
-        upsert(due.withColumn("epoch_hour", epoch_hour), f"{output_dir}/totals", keys, "epoch_hour")
-        still_open = windows.where(watermark.isNull() | (F.col("window_end") + lateness > watermark))
-        still_open.write.parquet(f"{output_dir}/open_windows/slot={batch_id % 2}", mode="overwrite")
-        for frame in (windows, judged, orders):
-            frame.unpersist()
+        windows = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={batch_id % 2}")
+        due = windows.where(F.col("window_end") <= watermark).withColumn("epoch_hour", epoch_hour)
+        upsert(due, f"{output_dir}/totals", keys, "epoch_hour")
 
     writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
 
     last_batch = spark.read.schema(PROGRESS).parquet(f"{output_dir}/progress").agg(F.max("batch_id")).first()[0]
-    held = spark.read.schema(schema).parquet(f"{output_dir}/open_windows/slot={last_batch % 2}")
+    held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={last_batch % 2}")
     upsert(held.withColumn("epoch_hour", epoch_hour), f"{output_dir}/totals", keys, "epoch_hour")
 
     totals = spark.read.schema(schema).parquet(f"{output_dir}/totals")
@@ -324,31 +317,31 @@ def stream_supplier_stats_final(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if has_ended:
             raise RuntimeError("All windows were closed at the end of the input; use keep_open to allow for more.")
-        orders = timed_orders(batch).withColumn("window_end", window_end(F.col("order_ts"))).persist()
-        stamped, clocks = advance_clocks(orders, "order_ts", f"{output_dir}/clocks", batch_id)
+        orders, clocks = _orders_with_clocks(batch, batch_id, "order_ts", output_dir)
+        orders = orders.withColumn("window_end", window_end(F.col("order_ts")))
         watermark_before, watermark = _topic_watermarks(clocks, partitions, f"{output_dir}/progress", batch_id)
         status = final_status(F.col("order_ts"), F.col("clock"), lateness)
         # Only a partition beyond the expected ones can be on time for a window that was appended already.
-        status = F.when((status == "counted") & (F.col("window_end") <= watermark_before), "late").otherwise(status)
-        judged = stamped.withColumn("status", status).persist()
+        is_appended = F.coalesce(F.col("window_end") <= watermark_before, F.lit(False))
+        status = F.when((status == "counted") & is_appended, "late").otherwise(status)
+        judged = orders.withColumn("status", status)
         _late_records(judged).write.parquet(f"{output_dir}/late_orders/batch_id={batch_id}", mode="overwrite")
         _progress(judged, watermark).write.parquet(f"{output_dir}/progress/batch_id={batch_id}", mode="overwrite")
 
-        parts = judged.where(F.col("status") == "counted").select(
-            *keys,
-            F.col("price").try_cast(MONEY).alias("total"),
-            F.col("order_id").isNotNull().cast("int").alias("count"),
+        windows = (
+            judged.where(F.col("status") == "counted")
+            .groupBy(keys)
+            .agg(F.sum(F.col("price").try_cast(MONEY)).alias("total"), F.count("order_id").alias("count"))
         )
         if batch_id > 0:
-            held = spark.read.schema(schema).parquet(f"{output_dir}/open_windows/slot={(batch_id - 1) % 2}")
-            parts = parts.unionByName(held)
-        windows = parts.groupBy(keys).agg(F.sum("total").alias("total"), F.sum("count").alias("count")).persist()
+            held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={(batch_id - 1) % 2}")
+            sums = [F.sum("total").alias("total"), F.sum("count").alias("count")]
+            windows = windows.unionByName(held.where(~is_appended)).groupBy(keys).agg(*sums)
+        windows.write.parquet(f"{output_dir}/windows/slot={batch_id % 2}", mode="overwrite")
 
-        is_due = F.coalesce(F.col("window_end") <= watermark, F.lit(False))
-        windows.where(is_due).write.parquet(f"{output_dir}/totals/batch_id={batch_id}", mode="overwrite")
-        windows.where(~is_due).write.parquet(f"{output_dir}/open_windows/slot={batch_id % 2}", mode="overwrite")
-        for frame in (windows, judged, orders):
-            frame.unpersist()
+        windows = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={batch_id % 2}")
+        due = windows.where(F.col("window_end") <= watermark)
+        due.write.parquet(f"{output_dir}/totals/batch_id={batch_id}", mode="overwrite")
 
     writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -358,8 +351,9 @@ def stream_supplier_stats_final(
     last_batch, dropped = progress.agg(F.max("batch_id"), F.sum("dropped")).first()
     logger.info("%d orders were dropped because their window had closed.", dropped)
     if not keep_open and not has_ended:
-        held = spark.read.schema(schema).parquet(f"{output_dir}/open_windows/slot={last_batch % 2}")
-        held.write.parquet(closing_dir, mode="overwrite")
+        held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={last_batch % 2}")
+        is_open = F.coalesce(F.col("window_end") > progress.agg(F.max("watermark")).scalar(), F.lit(True))
+        held.where(is_open).write.parquet(closing_dir, mode="overwrite")
 
     totals = spark.read.schema(schema).parquet(f"{output_dir}/totals")
     return totals.select(
@@ -371,6 +365,22 @@ def stream_supplier_stats_final(
     )
 
 
+def _orders_with_clocks(records: DataFrame, batch_id: int, time: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decode a batch and stamp its orders with their ``clock``. Also returns each partition's clock after the batch.
+
+    Both steps are costly and read more than once. They are staged as tables rather than cached, because a cached
+    shuffle keeps all its partitions and a small batch would then write a file for each.
+    """
+    spark = records.sparkSession
+    orders = timed_orders(records)
+    orders.write.parquet(f"{output_dir}/staging/decoded", mode="overwrite")
+    orders = spark.read.schema(orders.schema).parquet(f"{output_dir}/staging/decoded")
+
+    stamped, clocks = advance_clocks(orders, time, f"{output_dir}/clocks", batch_id)
+    stamped.write.parquet(f"{output_dir}/staging/stamped", mode="overwrite")
+    return spark.read.schema(stamped.schema).parquet(f"{output_dir}/staging/stamped"), clocks
+
+
 def _late_records(judged: DataFrame) -> DataFrame:
     """The late orders as records for later repair: keyed by order id, with every field and ``"late":true``."""
     report = F.to_json(F.struct(*ORDER_FIELDS, F.lit(True).alias("late")), {"ignoreNullFields": "false"})

@@ -20,6 +20,9 @@ from millrace.plans.user_features import feedback_of_visits, with_context
 from millrace.sources.schemas import FEEDBACK_EVENTS, SHOP_PRODUCTS, SHOP_USERS, SHOP_VISITS, TRAINING_LOG
 from millrace.sources.tables import new_run_dir, read_if_exists
 
+# The trainer's state is 2 KB per product however many events there are, and every batch commits every partition of it.
+STATE_PARTITIONS = 8
+
 
 def start_trainer(lines: DataFrame, feedback: DataFrame, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start training on a stream of history lines and a stream of feedback, publishing to the store ``models``.
@@ -35,7 +38,15 @@ def start_trainer(lines: DataFrame, feedback: DataFrame, output_dir: str, interv
 
     writer = event_sums(events).writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{output_dir}/checkpoints/trainer")
+
+    # A query takes its number of state partitions from this setting when it first starts.
+    settings = lines.sparkSession.conf
+    shuffle_partitions = settings.get("spark.sql.shuffle.partitions")
+    settings.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    try:
+        return writer.start(checkpointLocation=f"{output_dir}/checkpoints/trainer")
+    finally:
+        settings.set("spark.sql.shuffle.partitions", shuffle_partitions)
 
 
 def stream_linucb_trainer(
@@ -76,7 +87,9 @@ def stream_live_recommendations(
     def serve(batch: DataFrame, batch_id: int) -> None:
         users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
         products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
-        batch = with_context(batch, users).persist()
+        batch = with_context(batch, users)
+        batch.write.parquet(f"{output_dir}/staging", mode="overwrite")
+        batch = spark.read.schema(batch.schema).parquet(f"{output_dir}/staging")
 
         # The trainer may have learnt from a batch that is then replayed, so both writes only add what is missing.
         served_dir = f"{output_dir}/recommendations/batch_id={batch_id}"
@@ -91,7 +104,6 @@ def stream_live_recommendations(
         feedback_dir = f"{output_dir}/feedback/batch_id={batch_id}"
         unsent = events.join(read_if_exists(spark, feedback_dir, events.schema), "visit_id", "left_anti")
         unsent.write.parquet(feedback_dir, mode="append")
-        batch.unpersist()
 
         start_trainer(lines, feedback, output_dir, interval=None).awaitTermination()
 

@@ -11,14 +11,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.sales import CHARTS, LOOKBACK, REFRESH, cards_per_refresh, covered_items, revenue_per_refresh
+from millrace.functions.parsing import parse_instant
+from millrace.plans.sales import (
+    CHARTS,
+    LOOKBACK_TICKS,
+    REFRESH,
+    cards_per_refresh,
+    covered_items,
+    revenue_per_refresh,
+)
 from millrace.sources.schemas import SHOP_ORDER_ITEMS, SHOP_PRODUCTS, SHOP_USERS
 from millrace.sources.tables import new_run_dir, read_if_exists, upsert
 
 TICKS_PER_MINUTE = timedelta(minutes=1) // REFRESH
 
 # How many minutes apart an item and a refresh can be if the item bears on its values or their changes.
-REACH_MINUTES = LOOKBACK // timedelta(minutes=1) + 1
+REACH_MINUTES = LOOKBACK_TICKS // TICKS_PER_MINUTE + 1
 
 
 def stream_dashboard_metrics(
@@ -33,7 +41,7 @@ def stream_dashboard_metrics(
         users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
         products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
         sales = covered_items(batch, users, products).select("first_tick", "last_tick", "order_id", "sales")
-        _correct_refreshes(sales, batch_id, cards_per_refresh, ["refresh_at"], output_dir)
+        _correct_refreshes(batch, batch_id, sales, cards_per_refresh, ["refresh_at"], output_dir)
 
     writer = items.drop("id", "status").writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -61,7 +69,7 @@ def stream_dashboard_revenue(
             .groupBy("first_tick", "last_tick", *CHARTS)
             .agg(F.sum("sales").alias("sales"))
         )
-        _correct_refreshes(sales, batch_id, revenue_per_refresh, ["refresh_at", "chart", "rnk"], output_dir)
+        _correct_refreshes(batch, batch_id, sales, revenue_per_refresh, ["refresh_at", "chart", "rnk"], output_dir)
 
     writer = items.drop("id", "status").writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -72,22 +80,24 @@ def stream_dashboard_revenue(
 
 
 def _correct_refreshes(
-    sales: DataFrame, batch_id: int, per_refresh: Callable[[DataFrame], DataFrame], keys: Sequence[str], output_dir: str
+    batch: DataFrame,
+    batch_id: int,
+    sales: DataFrame,
+    per_refresh: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    output_dir: str,
 ) -> None:
-    """Store a batch's sales, then recompute and upsert every refresh within their reach."""
-    sales = (
-        sales.withColumn("minute", F.floor(F.col("first_tick") / TICKS_PER_MINUTE))
-        .withColumns({"epoch_hour": F.floor(F.col("minute") / 60), "batch_id": F.lit(batch_id)})
-        .persist()
-    )
+    """Store a batch's sales under the hour they were made in, then recompute and upsert every refresh in reach."""
+    minute = F.floor((F.col("last_tick") - LOOKBACK_TICKS) / TICKS_PER_MINUTE)
+    sales = sales.withColumns({"minute": minute, "epoch_hour": F.floor(minute / 60), "batch_id": F.lit(batch_id)})
     writer = sales.write.partitionBy("epoch_hour", "batch_id").option("partitionOverwriteMode", "dynamic")
     writer.parquet(f"{output_dir}/sales", mode="overwrite")
-    minutes = [row.minute for row in sales.select("minute").distinct().collect()]
-    sales.unpersist()
 
+    created = batch.select(F.floor(F.unix_seconds(parse_instant(F.col("created_at"))) / 60).alias("minute"))
+    minutes = {row.minute for row in created.distinct().collect()} - {None}
     stale = {minute + offset for minute in minutes for offset in range(REACH_MINUTES + 1)}
     needed = {minute - offset for minute in stale for offset in range(REACH_MINUTES + 1)}
-    hours = sorted({minute // 60 for minute in needed})
+    hours = {minute // 60 for minute in needed}
     nearby = read_if_exists(sales.sparkSession, f"{output_dir}/sales", sales.schema, "epoch_hour", hours)
 
     refresh_minute = F.floor(F.col("tick") / TICKS_PER_MINUTE)
@@ -97,7 +107,5 @@ def _correct_refreshes(
         .withColumn("refresh_at", F.timestamp_seconds(F.col("tick") * REFRESH.seconds))
         .withColumn("epoch_hour", F.floor(refresh_minute / 60))
         .drop("tick")
-        .persist()
     )
-    upsert(refreshes, f"{output_dir}/refreshes", keys, "epoch_hour")
-    refreshes.unpersist()
+    upsert(refreshes, f"{output_dir}/refreshes", keys, "epoch_hour", touched={minute // 60 for minute in stale})

@@ -19,14 +19,16 @@ from tests.inputs import at
 
 
 def test_upsert_prefers_versions_and_leaves_other_partitions_alone(spark, output_dir):
-    def load(*rows):
+    def load(*rows, touched=None):
         updates = spark.createDataFrame(rows, "key string, version int, value string, part int")
-        return tables.upsert(updates, output_dir, ["key"], "part", prefer=[F.desc("version")])
+        tables.upsert(updates, output_dir, ["key"], "part", prefer=[F.desc("version")], touched=touched)
 
     load(("a", 2, "kept", 1), (None, 1, "old", 1), ("b", 1, "other", -2))
     untouched = set(Path(output_dir).glob("part=-2/*"))
-    assert load(("a", 1, "stale", 1), (None, 1, "tie", 1), ("c", 1, "first", 1), ("c", 3, "second", 1)) == [1]
-    assert load() == []
+    load(("a", 1, "stale", 1), (None, 1, "tie", 1), ("c", 1, "first", 1), ("c", 3, "second", 1))
+    load()
+    with pytest.raises(Exception, match="outside the touched partitions"):
+        load(("d", 1, "stray", -2), touched=[1])
     stored = spark.read.parquet(output_dir)
     assert tuples(stored, "key", "value") == [(None, "tie"), ("a", "kept"), ("b", "other"), ("c", "second")]
     assert set(Path(output_dir).glob("part=-2/*")) == untouched
