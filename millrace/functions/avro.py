@@ -1,7 +1,8 @@
 """Schema-framed Avro records as Column expressions, so that neither Python nor Spark's Avro module is needed.
 
 A frame is byte 0, a four-byte big-endian schema id, and the binary record. Records must be flat: their fields are
-strings, doubles, ints or longs, and for reading each may be in a union with null.
+strings, doubles, ints, longs or arrays of doubles, and for reading each may be in a union with null. An array must be
+one block, as the standard encoders write it; a record with several counts as unreadable.
 """
 
 import json
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 MAGIC_BYTE = b"\0"
 FRAME_BYTES = 5
-SPARK_TYPES = {"string": "string", "double": "double", "int": "int", "long": "bigint"}
+SPARK_TYPES = {"string": "string", "double": "double", "int": "int", "long": "bigint", "array": "array<double>"}
 
 
 def decode_frames(records: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
@@ -57,27 +58,31 @@ def encode_frame(schema_id: int, schema: str) -> Column:
     """The columns named like the fields of ``schema`` as one framed record; null if one of them is null."""
     parts = [F.lit(MAGIC_BYTE + schema_id.to_bytes(4, "big", signed=True))]
     for field in json.loads(schema)["fields"]:
-        column = F.col(field["name"])
-        if field["type"] == "string":
+        column, (kind, null_branch) = F.col(field["name"]), _field_type(field)
+        if null_branch is not None:
+            raise ValueError(f"Cannot write the union field {field['name']}.")
+        if kind == "string":
             parts += [_write_long(F.octet_length(column)), column.cast("binary")]
-        elif field["type"] == "double":
-            bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), F.coalesce(column, F.lit(0.0)))
-            parts.append(F.when(column.isNotNull(), F.unhex(_swap_bytes(F.lpad(F.hex(bits.cast("bigint")), 16, "0")))))
-        elif field["type"] in ("int", "long"):
-            parts.append(_write_long(column))
+        elif kind == "double":
+            parts.append(_write_double(column))
+        elif kind == "array":
+            block = F.aggregate(column, _write_long(F.size(column)), lambda done, x: F.concat(done, _write_double(x)))
+            parts += [F.when(F.size(column) == 0, b"").otherwise(block), F.lit(b"\0")]
         else:
-            raise ValueError(f"Cannot write field {field['name']} of Avro type {field['type']}.")
+            parts.append(_write_long(column))
     return F.concat(*parts)
 
 
 def _field_type(field: dict) -> tuple[str, int | None]:
-    """A field's primitive type and, in a union, the index of the null branch."""
+    """A field's type and, in a union, the index of the null branch."""
     kind, null_branch = field["type"], None
     if isinstance(kind, list) and len(kind) == 2 and "null" in kind:
         null_branch = kind.index("null")
         kind = kind[1 - null_branch]
+    if kind == {"type": "array", "items": "double"}:
+        kind = "array"
     if not isinstance(kind, str) or kind not in SPARK_TYPES:
-        raise ValueError(f"Cannot read field {field['name']} of Avro type {field['type']}.")
+        raise ValueError(f"Field {field['name']} has the unsupported Avro type {field['type']}.")
     return kind, null_branch
 
 
@@ -91,17 +96,21 @@ def _read_field(rows: DataFrame, name: str, kind: str, null_branch: int | None,
         rows = rows.withColumns({"has_value": number == 1 - null_branch, "cursor": after_branch})
         is_present = F.col("has_value")
 
+    if kind != "double":
+        rows = rows.withColumn("long", F.when(is_present, _read_long(value, cursor)))
+    length = F.when(number.between(0, F.length(value)), number.cast("int"))
+
     if kind == "double":
-        bits = F.conv(_swap_bytes(F.hex(F.substring(value, cursor, 8))), 16, -10).cast("bigint")
-        content = F.java_method(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), F.coalesce(bits, F.lit(0)))
+        content = _read_double(value, cursor)
         end = cursor + 8
     elif kind == "string":
-        rows = rows.withColumn("long", F.when(is_present, _read_long(value, cursor)))
-        length = F.when(number.between(0, F.length(value)), number.cast("int"))
         content = F.try_validate_utf8(F.substring(value, after_number, length).cast("string"))
         end = F.when(content.isNotNull(), after_number + length)
+    elif kind == "array":
+        content = F.transform(F.array_repeat(after_number, length), lambda start, n: _read_double(value, start + 8 * n))
+        end_mark = F.when(length == 0, cursor).otherwise(after_number + 8 * length)
+        end = F.when(F.substring(value, end_mark, 1) == F.lit(b"\0"), end_mark + 1)
     else:
-        rows = rows.withColumn("long", F.when(is_present, _read_long(value, cursor)))
         content = number.try_cast(SPARK_TYPES[kind])
         end = F.when(content.isNotNull(), after_number)
 
@@ -110,7 +119,7 @@ def _read_field(rows: DataFrame, name: str, kind: str, null_branch: int | None,
 
 
 def _read_long(value: Column, position: Column) -> Column:
-    """The zigzag integer at a position as ``number`` and its size in ``bytes``, or null if it does not end.
+    """The zigzag integer at a position as ``number``, which is null if it does not end, and its size in ``bytes``.
 
     Each byte carries seven bits, the lowest first, and has its top bit set if another one follows.
     """
@@ -142,6 +151,17 @@ def _write_long(number: Column) -> Column:
     return F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), last), byte), ""))
 
 
+def _read_double(value: Column, position: Column) -> Column:
+    bits = F.conv(_swap_bytes(F.hex(F.substring(value, position, 8))), 16, -10).cast("bigint")
+    text = F.java_method(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), F.coalesce(bits, F.lit(0)))
+    return text.cast("double")
+
+
+def _write_double(number: Column) -> Column:
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), number).cast("bigint")
+    return F.when(number.isNotNull(), F.unhex(_swap_bytes(F.lpad(F.hex(bits), 16, "0"))))
+
+
 def _swap_bytes(digits: Column) -> Column:
     """Sixteen hex digits in the opposite byte order."""
     return F.regexp_replace(digits, "(..)(..)(..)(..)(..)(..)(..)(..)", "$8$7$6$5$4$3$2$1")

@@ -255,9 +255,8 @@ def air_feature_backfill(
         ("daily_weather", DAILY_WEATHER, F.col("day"), "wind_speed_10m"),
     ]:
         stored = spark.read.schema(schema).parquet(f"{output_dir}/{table}")
-        contents.append(
-            stored.select(F.lit(table).alias("table_name"), "location_id", day.alias("day"), F.col(value).alias("value"))
-        )
+        stored = stored.select("location_id", day.alias("day"), F.col(value).alias("value"))
+        contents.append(stored.withColumn("table_name", F.lit(table)))
     return (
         reduce(DataFrame.unionByName, contents)
         .groupBy("table_name", "location_id")
@@ -352,7 +351,8 @@ def point_in_time_join(
         .withColumn("_block", F.explode(F.array(block, block + 1)))
     )
 
-    so_far = Window.partitionBy(*keys, "_block").orderBy("_time", "_is_request").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_time", "_is_request")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     age_us = F.unix_micros("_time") - F.unix_micros(F.col("_features")[feature_time])
     return (
         asked.unionByName(offered, allowMissingColumns=True)

@@ -74,7 +74,9 @@ def split_in_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_test", F.col("day") >= F.lit(test_start))
 
 
-def pin_training_set(quality: DataFrame, weather: DataFrame, path: str, sources: Sequence[str], before: Row) -> DataFrame:
+def pin_training_set(
+    quality: DataFrame, weather: DataFrame, path: str, sources: Sequence[str], before: Row
+) -> DataFrame:
     """Write the labels beside the weather forecast of the day before, split in time, and return them as written.
 
     Fails if ``path`` exists, or if the tables at ``sources`` no longer have the fingerprint they had ``before``.
@@ -102,7 +104,8 @@ def air_training_set(
     sources = [f"{data_dir}/air_observations.parquet", f"{data_dir}/weather_forecasts.parquet"]
     before = input_fingerprint(spark, sources)
     quality, weather = air_daily_quality(spark, data_dir), air_daily_weather(spark, data_dir)
-    return pin_training_set(quality, weather, f"{model_dir}/training_sets/{run_id or uuid.uuid4().hex}", sources, before)
+    path = f"{model_dir}/training_sets/{run_id or uuid.uuid4().hex}"
+    return pin_training_set(quality, weather, path, sources, before)
 
 
 def served_models(spark: SparkSession, model_dir: str) -> dict[str, Row]:
@@ -220,9 +223,10 @@ def forecast(weather: DataFrame, model_dir: str, output_dir: str, as_of: date |
         )
 
     predictions = reduce(DataFrame.unionByName, map(predict, served.values()))
+    path = f"{output_dir}/air_predictions.parquet"
     writer = predictions.hint("rebalance", "as_of").write.partitionBy("as_of")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/air_predictions.parquet", mode="overwrite")
-    return read_if_exists(spark, f"{output_dir}/air_predictions.parquet", AIR_PREDICTIONS, "as_of", dates)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    return read_if_exists(spark, path, AIR_PREDICTIONS, "as_of", dates)
 
 
 def air_batch_forecast(
@@ -264,29 +268,33 @@ def air_backtest(
     )
 
 
-def air_daily_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 3) -> DataFrame:
-    """Run the scheduled chain over the last delivery days: backfill and train, then load and forecast day by day.
+def air_daily_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Run a day of the scheduled chain: load its deliveries, then forecast from the weather issued the day before.
 
-    The stages share only what is stored, and each sees only what had been delivered by its day.
+    Without a ``day``, it backfills and trains on everything before the last three delivery days, and then runs each of
+    those. The stages share only what is stored. Returns all stored predictions beside what was measured.
     """
     output_dir = output_dir or new_run_dir(spark, "air-cycle")
     quality_dir, weather_dir = f"{output_dir}/daily_air_quality", f"{output_dir}/daily_weather"
-    delivery_days = last_delivery_days(spark, data_dir, days)
-    if not delivery_days:
+    days = [day] if day else last_delivery_days(spark, data_dir, 3)
+    if not days:
         raise ValueError("Nothing has been delivered yet.")
-    load_deliveries(spark, data_dir, output_dir, delivery_days[0] - timedelta(days=1), catch_up=True)
 
-    run_id = uuid.uuid4().hex
-    before = input_fingerprint(spark, [quality_dir, weather_dir])
-    quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(quality_dir)
-    weather = spark.read.schema(DAILY_WEATHER).parquet(weather_dir)
-    rows = pin_training_set(quality, weather, f"{output_dir}/training_sets/{run_id}", [quality_dir, weather_dir], before)
-    train_and_register(rows, list(FEATURE_SETS), output_dir, run_id)
+    if day is None:
+        load_deliveries(spark, data_dir, output_dir, days[0] - timedelta(days=1), catch_up=True)
+        run_id, sources = uuid.uuid4().hex, [quality_dir, weather_dir]
+        before = input_fingerprint(spark, sources)
+        quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(quality_dir)
+        weather = spark.read.schema(DAILY_WEATHER).parquet(weather_dir)
+        rows = pin_training_set(quality, weather, f"{output_dir}/training_sets/{run_id}", sources, before)
+        train_and_register(rows, list(FEATURE_SETS), output_dir, run_id)
 
-    for day in delivery_days:
-        load_deliveries(spark, data_dir, output_dir, day)
+    for delivery_day in days:
+        load_deliveries(spark, data_dir, output_dir, delivery_day)
         weather = spark.read.schema(DAILY_WEATHER).parquet(weather_dir)
-        forecast(weather, output_dir, output_dir, as_of=day - timedelta(days=1))
+        forecast(weather, output_dir, output_dir, as_of=delivery_day - timedelta(days=1))
 
     predictions = spark.read.schema(AIR_PREDICTIONS).parquet(f"{output_dir}/air_predictions.parquet")
     quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(quality_dir)
@@ -338,11 +346,12 @@ def air_feature_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     train_rows, test_rows = rows.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first()
     if train_rows > 0:
         errors = held_out_errors([(rows, features) for features in SWEEP_CANDIDATES.values()])
+        chosen = choose_candidate(errors)
         for index, candidate in enumerate(SWEEP_CANDIDATES):
-            scores.append((index + 1, candidate, train_rows, test_rows, errors[index], index == choose_candidate(errors)))
+            scores.append((index + 1, candidate, train_rows, test_rows, errors[index], index == chosen))
 
     schema = "position int, candidate string, train_rows bigint, test_rows bigint, mae double, chosen boolean"
-    spark.createDataFrame(scores, schema).write.parquet(f"{output_dir}/feature_sweep", mode="overwrite")
+    spark.createDataFrame(scores, schema).repartition(1).write.parquet(f"{output_dir}/feature_sweep", mode="overwrite")
     return spark.read.schema(schema).parquet(f"{output_dir}/feature_sweep")
 
 
@@ -396,5 +405,5 @@ def air_horizon_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
         lead_days int, train_rows bigint, test_rows bigint,
         mae_without_lag double, mae_with_lag double, baseline_mae double
     """
-    spark.createDataFrame(scores, schema).write.parquet(f"{output_dir}/horizon_sweep", mode="overwrite")
+    spark.createDataFrame(scores, schema).repartition(1).write.parquet(f"{output_dir}/horizon_sweep", mode="overwrite")
     return spark.read.schema(schema).parquet(f"{output_dir}/horizon_sweep")

@@ -175,7 +175,8 @@ def air_last_day_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_prediction_history(spark: SparkSession, data_dir: str, last_days: int = 60) -> DataFrame:
     """List the recent one-day-ahead predictions beside the measured values, with their errors."""
     predictions = read_if_exists(spark, f"{data_dir}/air_predictions.parquet", AIR_PREDICTIONS)
-    errors = prediction_errors(predictions.where(F.col("lead_days") == 1), air_daily_quality(spark, data_dir), last_days)
+    next_day = predictions.where(F.col("lead_days") == 1)
+    errors = prediction_errors(next_day, air_daily_quality(spark, data_dir), last_days)
     return errors.select(
         "location_id", "model_version", "as_of", "day", "predicted", "measured", F.col("abs_error").cast("double")
     )

@@ -430,7 +430,8 @@ def order_item_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     order_findings = (
         orders.join(items.groupBy("order_id").count(), "order_id", "left")
         .where(~F.col("order.num_of_items").eqNullSafe(F.coalesce("count", F.lit(0))))
-        .select(F.lit("orders").alias("table_name"), F.col("order_id").alias("id"), F.lit("count_differs").alias("rule"))
+        .select(F.lit("orders").alias("table_name"), F.col("order_id").alias("id"))
+        .withColumn("rule", F.lit("count_differs"))
     )
     return item_findings.unionByName(order_findings)
 
@@ -491,9 +492,10 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     number = F.col("sequence_number")
     place = F.struct(number.isNull(), number, "id")
-    counts_from_one = (F.min(number) == 1) & (F.max(number) == F.count("*")) & (F.count_distinct(number) == F.count("*"))
+    page_count = F.count("*")
+    counts_from_one = (F.min(number) == 1) & (F.max(number) == page_count) & (F.count_distinct(number) == page_count)
     sessions = pages.groupBy("session_id").agg(
-        F.count("*").alias("pages"),
+        page_count.alias("pages"),
         F.coalesce(counts_from_one, F.lit(False)).alias("gap_free"),
         F.min_by(F.struct("user_id", "is_home"), place).alias("first_page"),
     )

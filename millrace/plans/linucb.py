@@ -66,8 +66,10 @@ def parse_history(lines: DataFrame) -> DataFrame:
 def usable_events(events: DataFrame) -> DataFrame:
     """The events whose context has the right length and only finite numbers. In Spark, NaN is above infinity."""
     x = F.col("context_vector")
+    # The search gives null if the array holds one. Unlike a lambda, these functions stay inside generated code.
     has_no_null = F.array_contains(x, math.inf).isNotNull()
-    return events.where((F.size(x) == FEATURES) & has_no_null & (F.array_min(x) > -math.inf) & (F.array_max(x) < math.inf))
+    is_finite = (F.array_min(x) > -math.inf) & (F.array_max(x) < math.inf)
+    return events.where((F.size(x) == FEATURES) & has_no_null & is_finite)
 
 
 def event_sums(events: DataFrame) -> DataFrame:
@@ -92,10 +94,11 @@ def product_statistics(sums: DataFrame) -> DataFrame:
         # Both halves are read from the upper one, since sums added in another order may differ in the last bit.
         return rows[F.least(i, j)]["xx"][F.greatest(i, j)] + (i == j).cast("double")
 
+    in_order = F.sort_array(F.collect_list(F.struct("feature", "xx", "b")))
     a = F.transform(rows["feature"], lambda i: F.transform(rows["feature"], lambda j: cell(i, j)))
     return (
         sums.groupBy("product_id")
-        .agg(F.max("events").alias("events"), F.sort_array(F.collect_list(F.struct("feature", "xx", "b"))).alias("rows"))
+        .agg(F.max("events").alias("events"), in_order.alias("rows"))
         .select("product_id", "events", a.alias("a"), rows["b"].alias("b"))
     )
 
@@ -187,7 +190,11 @@ def read_models(spark: SparkSession, store_dir: str) -> DataFrame:
     """Decode the models in a store. There are none before the first have been published."""
     entries = read_if_exists(spark, store_dir, MODEL_STORE).withColumn("model", F.from_json("model", MODEL_JSON))
     return entries.select(
-        F.col("model.productId").alias("product_id"), "model_key", "events", F.col("model.A_inv").alias("a_inv"), "model.b"
+        F.col("model.productId").alias("product_id"),
+        "model_key",
+        "events",
+        F.col("model.A_inv").alias("a_inv"),
+        "model.b",
     )
 
 
@@ -198,7 +205,8 @@ def recommend(visits: DataFrame, products: DataFrame, models: DataFrame, k: int,
         F.coalesce(F.flatten("a_inv"), F.lit(COLD_A_INV)).alias("a_inv"),
         F.coalesce("b", F.lit(COLD_B)).alias("b"),
     )
-    return best_arms(visits.select("visit_id", "context_vector"), arms, partial(upper_bounds, alpha=alpha), ["score"], k)
+    contexts = visits.select("visit_id", "context_vector")
+    return best_arms(contexts, arms, partial(upper_bounds, alpha=alpha), ["score"], k)
 
 
 def training_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +314,8 @@ def linucb_daily_loop(spark: SparkSession, data_dir: str, output_dir: str | None
     # Stored by day, the visits are read once in all rather than once per day.
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("visit_time") / 86_400).cast("int"))
     visits = with_context(visits, users).select("visit_id", "context_vector", "shown", utc_day.alias("day"))
-    visits.write.partitionBy("day").parquet(f"{output_dir}/visits", mode="overwrite")
+    writer = visits.write.partitionBy("day").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{output_dir}/visits", mode="overwrite")
     visits = spark.read.schema(visits.schema).parquet(f"{output_dir}/visits")
     days = sorted(row.day for row in visits.select("day").distinct().collect())
 

@@ -43,9 +43,10 @@ def normalized_history(lines: DataFrame) -> DataFrame:
     """The history's events with integer ids. A decimal number loses its fraction, and any other text is unreadable."""
 
     def integer(text: Column) -> Column:
-        whole_part = F.when(text.rlike(r"\A[+-]?\d+(\.\d*)?\z"), F.substring_index(text, ".", 1).try_cast("bigint"))
-        whole_part = whole_part.when(text.rlike(rf"\A{DECIMAL_NUMBER}\z"), text.try_cast("decimal(38,19)").try_cast("bigint"))
-        return F.coalesce(whole_part, F.lit(UNREADABLE_ID))
+        is_plain, is_number = text.rlike(r"\A[+-]?\d+(\.\d*)?\z"), text.rlike(rf"\A{DECIMAL_NUMBER}\z")
+        before_point = F.substring_index(text, ".", 1).try_cast("bigint")
+        truncated = text.try_cast("decimal(38,19)").try_cast("bigint")
+        return F.coalesce(F.when(is_plain, before_point).when(is_number, truncated), F.lit(UNREADABLE_ID))
 
     return parse_history(lines).select(
         "line_no",
@@ -201,7 +202,8 @@ def recommend_by_cluster(train: DataFrame, visits: DataFrame, seed: int, output_
         F.array(*[F.sum(F.when(F.col("cluster") == n, F.col(name)).otherwise(0)) for n in range(CLUSTERS)]).alias(name)
         for name in ("shown", "clicks")
     ]
-    arms = spark.read.schema(counts.schema).parquet(f"{output_dir}/cluster_counts").groupBy("product_id").agg(*per_cluster)
+    counts = spark.read.schema(counts.schema).parquet(f"{output_dir}/cluster_counts")
+    arms = counts.groupBy("product_id").agg(*per_cluster)
 
     def score(visits: Arrays, arms: Arrays) -> Arrays:
         shown, clicks = arms["shown"].T[visits["cluster"]], arms["clicks"].T[visits["cluster"]]
@@ -244,7 +246,9 @@ def policy_lin_ts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return best.select("line_no", "rnk", F.col("product_id").cast("string"), "expected", "spread", "score")
 
 
-def policy_clusters_ts(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def policy_clusters_ts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Cluster the contexts, and recommend five products per test visit by Thompson sampling within its cluster."""
     output_dir = output_dir or new_run_dir(spark, "cluster-policy")
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")

@@ -1,14 +1,16 @@
 """Product features, and the text embedding behind them: TF-IDF word vectors reduced by a truncated SVD.
 
-Words are hashed into a fixed number of buckets. Every word of every text counts, no vocabulary has to be gathered,
-and the size of the fitted model does not depend on the size of the corpus. The model is a table with the ``idf`` and
-the ten ``loadings`` of each bucket that occurs.
+The model is a table with the ``idf`` and the ten ``loadings`` of each word in its vocabulary. That is every word of a
+catalogue, and the most widespread ones of a large corpus, so the model's size has a bound. A rarer word has next to
+no part in the leading directions. It still counts toward the length of its text's vector, weighted like the rarest
+word of the vocabulary.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from millrace.sources.tables import new_run_dir
 COFFEE_IDS = [189, 190, 191, 192, 193, 194]
 
 TEXT_COMPONENTS = 10
-WORD_BUCKETS = 2**16
+VOCABULARY_SIZE = 2**16
 
 # The SVD tries at least this many directions in each pass over the texts. It stops when a pass has raised none of the
 # leading squared singular values by more than the tolerance.
@@ -28,6 +30,10 @@ DIRECTIONS_PER_PASS = 16
 MAX_PASSES = 10
 TOLERANCE = 0.005
 
+# A corpus this small can afford a direction per word, which makes its first pass exact.
+SMALL_VOCABULARY = 1024
+SMALL_CORPUS_ENTRIES = 100_000
+
 
 def product_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the product feature table: a text embedding, one-hot category, coffee flag and scaled price."""
@@ -63,7 +69,9 @@ def product_features_prepare(spark: SparkSession, data_dir: str, output_dir: str
     finally:
         spark.conf.set("spark.sql.caseSensitive", case_sensitive)
 
-    fitted = price_bounds.withColumns({"category": F.lit(categories).cast("array<string>"), "columns": F.lit(table.columns)})
+    fitted = price_bounds.withColumns(
+        {"category": F.lit(categories).cast("array<string>"), "columns": F.lit(table.columns)}
+    )
     fitted.write.parquet(f"{output_dir}/product_transforms", mode="overwrite")
     return features
 
@@ -86,43 +94,42 @@ def text_embedding(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ascending ``buckets`` of its words and their ``counts``. Case does not matter."""
+    """Replace ``text`` by the ``word_ids`` in it, which are 30-bit hashes, and their ``counts``. Case is ignored."""
     # In upper case, spellings with several small forms, such as ß and ss, end up alike.
     folded = F.upper(F.coalesce("text", F.lit("")))
     words = texts.withColumn("words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    hashed = HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="vector").transform(words)
+    hashed = HashingTF(numFeatures=2**30, inputCol="words", outputCol="vector").transform(words)
     return hashed.withColumn("vector", F.unwrap_udt("vector")).select(
-        *texts.drop("text").columns, F.col("vector.indices").alias("buckets"), F.col("vector.values").alias("counts")
+        *texts.drop("text").columns, F.col("vector.indices").alias("word_ids"), F.col("vector.values").alias("counts")
     )
 
 
-def fit_text_model(words: DataFrame, path: str) -> None:
+def fit_text_model(words: DataFrame, path: str, vocabulary_size: int = VOCABULARY_SIZE) -> None:
     """Fit the weights and the leading singular directions on the rows of `count_words`, and save them.
 
     This is block Krylov iteration (Musco and Musco, 2015). With X the matrix of all unit TF-IDF vectors, each pass
     multiplies a block of directions by XᵀX on the executors. The driver holds only those blocks, at most 170 MB
     whatever the corpus, and picks the best directions within their span.
     """
-    spark = words.sparkSession
-    frequencies = words.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow().sort_by("bucket")
-    buckets, counts = frequencies["bucket"].to_numpy(), frequencies["count"].to_numpy()
-    idf = np.log((1 + words.count()) / (1 + counts)) + 1
-
-    # A small corpus can afford a direction per bucket, which makes its first pass exact.
-    is_small = len(buckets) <= 1024 and counts.sum() <= 100_000
-    if is_small:
-        block = np.eye(len(buckets))
+    # Every task of a top-k passes on k rows, so their number is fixed first.
+    frequencies = words.select(F.explode("word_ids").alias("word_id")).groupBy("word_id").count().repartition(16)
+    frequent = frequencies.orderBy(F.desc("count"), "word_id").limit(vocabulary_size).toArrow().sort_by("word_id")
+    vocabulary, texts_with_word = frequent["word_id"].to_numpy(), frequent["count"].to_numpy()
+    idf = np.log((1 + words.count()) / (1 + texts_with_word)) + 1
+
+    if len(vocabulary) <= SMALL_VOCABULARY and texts_with_word.sum() <= SMALL_CORPUS_ENTRIES:
+        block = np.eye(len(vocabulary))
     else:
-        block = np.random.default_rng(0).standard_normal((len(buckets), DIRECTIONS_PER_PASS))
+        block = np.random.default_rng(0).standard_normal((len(vocabulary), DIRECTIONS_PER_PASS))
 
-    basis = images = np.empty((len(buckets), 0))
-    energies, loadings = np.zeros(TEXT_COMPONENTS), np.zeros((len(buckets), TEXT_COMPONENTS))
+    basis = images = np.empty((len(vocabulary), 0))
+    energies, loadings = np.zeros(TEXT_COMPONENTS), np.zeros((len(vocabulary), TEXT_COMPONENTS))
     for _ in range(MAX_PASSES):
         block = _new_directions(block, basis)
         if block.size == 0:
             break
         basis = np.hstack([basis, block])
-        block = _multiply_by_gram(words, buckets, idf, block)
+        block = _multiply_by_gram(words, vocabulary, idf, block)
         images = np.hstack([images, block])
 
         values, vectors = np.linalg.eigh(basis.T @ images)
@@ -135,40 +142,40 @@ def fit_text_model(words: DataFrame, path: str) -> None:
 
     # A direction's sign is arbitrary. Fixing it keeps a refit on the same texts from flipping features.
     loadings *= np.where((loadings**3).sum(axis=0) < 0, -1, 1)
-    offsets = np.arange(len(buckets) + 1, dtype=np.int32) * TEXT_COMPONENTS
-    model = pa.table({"bucket": buckets, "idf": idf, "loadings": pa.ListArray.from_arrays(offsets, loadings.ravel())})
-    spark.createDataFrame(model).write.parquet(path, mode="overwrite")
+    offsets = np.arange(len(vocabulary) + 1, dtype=np.int32) * TEXT_COMPONENTS
+    model = {"word_id": vocabulary, "idf": idf, "loadings": pa.ListArray.from_arrays(offsets, loadings.ravel())}
+    words.sparkSession.createDataFrame(pa.table(model)).write.parquet(path, mode="overwrite")
 
 
 def embed(words: DataFrame, model_path: str) -> DataFrame:
     """Replace the word counts of `count_words` by ``txt``, their projection by a saved model."""
     spark = words.sparkSession
-    model = spark.read.schema("bucket int, idf double, loadings array<double>").parquet(model_path).toArrow()
-    buckets = model["bucket"].to_numpy()
-    idf, loadings = np.zeros(WORD_BUCKETS), np.zeros((TEXT_COMPONENTS, WORD_BUCKETS))
-    idf[buckets] = model["idf"].to_numpy()
-    loadings[:, buckets] = model["loadings"].combine_chunks().flatten().to_numpy().reshape(-1, TEXT_COMPONENTS).T
-    shared = spark.sparkContext.broadcast((idf, loadings))
+    model = spark.read.schema("word_id int, idf double, loadings array<double>").parquet(model_path)
+    model = model.toArrow().sort_by("word_id")
+    loadings = model["loadings"].combine_chunks().flatten().to_numpy().reshape(-1, TEXT_COMPONENTS)
+    shared = spark.sparkContext.broadcast((model["word_id"].to_numpy(), model["idf"].to_numpy(), loadings.T.copy()))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, directions = shared.value
+        vocabulary, idf, directions = shared.value
         for batch in batches:
-            rows, columns, values = _unit_vectors(batch, weights)
+            rows, columns, values = _unit_vectors(batch, vocabulary, idf)
             txt = np.column_stack([np.bincount(rows, values * each[columns], batch.num_rows) for each in directions])
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * TEXT_COMPONENTS
             lists = pa.ListArray.from_arrays(offsets, txt.astype(float).ravel())
-            yield batch.drop_columns(["buckets", "counts"]).append_column("txt", lists)
+            yield batch.drop_columns(["word_ids", "counts"]).append_column("txt", lists)
 
-    return words.mapInArrow(project, f"{words.drop('buckets', 'counts').schema.toDDL()}, txt array<double>")
+    return words.mapInArrow(project, f"{words.drop('word_ids', 'counts').schema.toDDL()}, txt array<double>")
 
 
-def _unit_vectors(batch: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows, buckets and values of the non-zero entries in a batch's TF-IDF vectors, each scaled to length 1."""
-    rows = np.repeat(np.arange(batch.num_rows), batch["buckets"].value_lengths().to_numpy())
-    columns = batch["buckets"].flatten().to_numpy().astype(np.intp)
-    values = batch["counts"].flatten().to_numpy() * idf[columns]
-    lengths = np.sqrt(np.bincount(rows, values**2, batch.num_rows))
-    return rows, columns, values / np.where(lengths > 0, lengths, 1)[rows]
+def _unit_vectors(batch: pa.RecordBatch, vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A batch's TF-IDF vectors scaled to length 1, as the rows, vocabulary positions and values of their entries."""
+    rows = np.repeat(np.arange(batch.num_rows), batch["word_ids"].value_lengths().to_numpy())
+    columns = pc.index_in(batch["word_ids"].flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    # Position -1 picks the weight that is appended for words outside the vocabulary.
+    values = batch["counts"].flatten().to_numpy() * np.append(idf, idf.max(initial=1))[columns]
+    values /= np.sqrt(np.bincount(rows, values**2, batch.num_rows))[rows]
+    is_known = columns >= 0
+    return rows[is_known], columns[is_known].astype(np.intp), values[is_known]
 
 
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -183,18 +190,15 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return block
 
 
-def _multiply_by_gram(words: DataFrame, buckets: np.ndarray, idf: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """XᵀX times a block of directions, whose rows belong to ``buckets``, in one pass over the texts."""
-    weights, places = np.zeros(WORD_BUCKETS), np.zeros(WORD_BUCKETS, dtype=np.intp)
-    weights[buckets], places[buckets] = idf, np.arange(len(buckets))
-    shared = words.sparkSession.sparkContext.broadcast((weights, places, block.T.copy()))
+def _multiply_by_gram(words: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """XᵀX times a block of directions, in one pass over the texts."""
+    shared = words.sparkSession.sparkContext.broadcast((vocabulary, idf, block.T.copy()))
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, places, directions = shared.value
+        vocabulary, idf, directions = shared.value
         sums = np.zeros_like(directions)
         for batch in batches:
-            rows, columns, values = _unit_vectors(batch, weights)
-            columns = places[columns]
+            rows, columns, values = _unit_vectors(batch, vocabulary, idf)
             for total, direction in zip(sums, directions):
                 projections = np.bincount(rows, values * direction[columns], batch.num_rows)
                 total += np.bincount(columns, values * projections[rows], len(total))
@@ -210,7 +214,7 @@ def _multiply_by_gram(words: DataFrame, buckets: np.ndarray, idf: np.ndarray, bl
 
     # Each task emits one vector per direction. They are added up by direction, so the driver gets each just once.
     schema = "direction bigint, sums binary"
-    partial = words.select("buckets", "counts").mapInArrow(sum_task, schema)
+    partial = words.select("word_ids", "counts").mapInArrow(sum_task, schema)
     totals = partial.repartition("direction").mapInArrow(add_up, schema).toArrow().sort_by("direction")
     shared.unpersist()
     return np.column_stack([np.frombuffer(sums.as_buffer()) for sums in totals["sums"]])

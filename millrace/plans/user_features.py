@@ -60,10 +60,12 @@ def postal_area_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_bounds(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """One row with the ``least`` and the ``greatest`` finite value of each column."""
-    finite = {name: F.when(F.abs(F.col(name).cast("double")) < math.inf, F.col(name).cast("double")) for name in numbers}
-    return rows.agg(
-        *[F.struct(F.min(value).alias("least"), F.max(value).alias("greatest")).alias(n) for n, value in finite.items()]
-    )
+    bounds = []
+    for name in numbers:
+        value = F.col(name).cast("double")
+        finite = F.when(F.abs(value) < math.inf, value)
+        bounds.append(F.struct(F.min(finite).alias("least"), F.max(finite).alias("greatest")).alias(name))
+    return rows.agg(*bounds)
 
 
 def fit_categories(rows: DataFrame, column: str) -> list[str]:
@@ -195,6 +197,7 @@ def visit_feedback_publish(
     keyed = events.withColumns(
         {"record_key": F.col("product_id"), "target_partition": F.pmod(F.hash("product_id"), partitions)}
     )
-    keyed.write.partitionBy("target_partition").parquet(f"{output_dir}/feedback_events.parquet", mode="overwrite")
+    writer = keyed.write.partitionBy("target_partition").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{output_dir}/feedback_events.parquet", mode="overwrite")
     published = spark.read.schema(events.schema).parquet(f"{output_dir}/feedback_events.parquet")
     return published.select("visit_id", "product_id", "reward", "context_vector", "timestamp_ms")

@@ -12,3 +12,7 @@ Spark replays an interrupted micro-batch under the same id, so every write here
 overwrite a folder named after the batch. State that Spark's own store cannot hold alternates between two
 folders: batch N reads slot ``(N - 1) % 2`` and overwrites slot ``N % 2``, so a replay finds its input intact.
 """
+
+# Streams whose result does not depend on the order of the files take a backlog in batches of this size, so that a
+# failure costs only one of them.
+BATCH_BYTES = 2**40

@@ -11,6 +11,7 @@ from millrace.functions.parsing import is_json
 from millrace.plans.change_capture import TABLE_FIELDS, TOPICS, merge_changes, parse_envelopes
 from millrace.sources.schemas import SHOP_CHANGES
 from millrace.sources.tables import accumulate, new_run_dir, read_if_exists
+from millrace.streaming import BATCH_BYTES
 
 
 def stream_cdc_archive(
@@ -103,7 +104,8 @@ def stream_cdc_replica(
     neither changes nor tombstones are set aside in ``unreadable``.
     """
     output_dir = output_dir or new_run_dir(spark, "cdc-replica")
-    records = spark.readStream.schema(SHOP_CHANGES).parquet(f"{data_dir}/{{shop_changes}}.parquet")
+    reader = spark.readStream.schema(SHOP_CHANGES).option("maxBytesPerTrigger", BATCH_BYTES)
+    records = reader.parquet(f"{data_dir}/{{shop_changes}}.parquet")
     is_unreadable = ~F.col("is_change") & F.col("record_value").isNotNull()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

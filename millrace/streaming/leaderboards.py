@@ -1,8 +1,6 @@
 """Live leaderboards and player totals over a stream of game scores.
 
-The three boards of totals keep their sums in Spark's state store and run in complete mode. A score may be
-negative, so a leader can fall behind someone who has not played; ranking all of the state is what keeps the board
-exact. Each task ranks its own share of the state and passes on only its best few rows.
+Totals are kept in Spark's state store. A board is a table of ten rows that every micro-batch replaces.
 """
 
 import logging
@@ -14,7 +12,8 @@ from pyspark.sql import functions as F
 from millrace.operators.running import advance_clocks, with_running
 from millrace.plans.leaderboards import BOARD_SIZE, last_long_term, rank_hot_streaks, rank_team_mvps
 from millrace.sources.schemas import GAME_SCORES
-from millrace.sources.tables import new_run_dir
+from millrace.sources.tables import new_run_dir, read_if_exists
+from millrace.streaming import BATCH_BYTES
 
 logger = logging.getLogger(__name__)
 
@@ -30,19 +29,21 @@ def stream_top_teams(
 ) -> DataFrame:
     """Keep the ten teams with the highest total score up to date. Every score counts, however late."""
     output_dir = output_dir or new_run_dir(spark, "top-teams")
-    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/{{game_scores}}.parquet")
+    board_dir, checkpoint_dir = f"{output_dir}/top_teams", f"{output_dir}/checkpoints/top_teams"
+    reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
+    scores = reader.parquet(f"{data_dir}/{{game_scores}}.parquet")
     totals = scores.groupBy("team_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
-    def replace_board(teams: DataFrame, batch_id: int) -> None:
+    def replace_board(changed: DataFrame, batch_id: int) -> None:
+        teams = _contenders(changed, batch_id, "team_id", board_dir, checkpoint_dir)
         order = [F.desc("total_score"), "team_name", "team_id"]
         rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        board = teams.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*")
-        board.write.parquet(f"{output_dir}/top_teams", mode="overwrite")
+        teams.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*").write.parquet(board_dir, "overwrite")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace_board)
+    writer = totals.writeStream.outputMode("update").foreachBatch(replace_board)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoints/top_teams").awaitTermination()
-    return spark.read.parquet(f"{output_dir}/top_teams")
+    writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
+    return spark.read.parquet(board_dir)
 
 
 def stream_top_players(
@@ -50,19 +51,45 @@ def stream_top_players(
 ) -> DataFrame:
     """Keep the ten players with the highest total score up to date. Every score counts, however late."""
     output_dir = output_dir or new_run_dir(spark, "top-players")
-    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/{{game_scores}}.parquet")
+    board_dir, checkpoint_dir = f"{output_dir}/top_players", f"{output_dir}/checkpoints/top_players"
+    reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
+    scores = reader.parquet(f"{data_dir}/{{game_scores}}.parquet")
     totals = scores.groupBy("user_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
-    def replace_board(players: DataFrame, batch_id: int) -> None:
+    def replace_board(changed: DataFrame, batch_id: int) -> None:
+        players = _contenders(changed, batch_id, "user_id", board_dir, checkpoint_dir)
         order = [F.desc("total_score"), "user_id"]
         rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        board = players.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*")
-        board.write.parquet(f"{output_dir}/top_players", mode="overwrite")
+        players.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*").write.parquet(board_dir, "overwrite")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace_board)
+    writer = totals.writeStream.outputMode("update").foreachBatch(replace_board)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoints/top_players").awaitTermination()
-    return spark.read.parquet(f"{output_dir}/top_players")
+    writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
+    return spark.read.parquet(board_dir)
+
+
+def _contenders(changed: DataFrame, batch_id: int, key: str, board_dir: str, checkpoint_dir: str) -> DataFrame:
+    """The totals that can be on a board after a batch.
+
+    While no leader loses ground, these are the old board and the totals that the batch changed, so the work does not
+    grow with the state. But a score can be negative. When a leader falls, anyone may have overtaken them, and all
+    totals are read from the state.
+    """
+    if batch_id == 0:
+        return changed
+    spark = changed.sparkSession
+    # The board is about to be overwritten, so its ten rows are copied first.
+    leaders = read_if_exists(spark, board_dir, changed.schema).collect()
+    earlier = spark.createDataFrame(leaders, changed.schema)
+    before = earlier.select(key, F.col("team_name").alias("old_name"), F.col("total_score").alias("old_total"))
+    # Names break ties, so a new name can cost a place too.
+    setbacks = changed.join(F.broadcast(before), key).where(
+        (F.col("total_score") < F.col("old_total")) | (F.col("team_name") != F.col("old_name"))
+    )
+    if len(leaders) < BOARD_SIZE or setbacks.count() > 0:
+        state = spark.read.format("statestore").option("batchId", batch_id - 1).load(checkpoint_dir)
+        earlier = state.select("key.*", "value.*").toDF(*changed.columns)
+    return earlier.join(changed, key, "left_anti").unionByName(changed)
 
 
 def stream_team_mvps(
@@ -70,10 +97,12 @@ def stream_team_mvps(
 ) -> DataFrame:
     """Keep the ten team top scorers with the largest share of their team's total up to date.
 
-    Player and team totals come from the same state, so a share is never computed from two different moments.
+    Shares fall whenever a teammate scores, so every batch ranks the complete state. Player and team totals come from
+    that one state, so a share never mixes two moments.
     """
     output_dir = output_dir or new_run_dir(spark, "team-mvps")
-    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/{{game_scores}}.parquet")
+    reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
+    scores = reader.parquet(f"{data_dir}/{{game_scores}}.parquet")
     totals = scores.groupBy("team_id", "user_id").agg(
         F.max("team_name").alias("team_name"), F.sum("score").alias("player_total")
     )
@@ -125,7 +154,7 @@ def stream_hot_streaks(
             .repartitionByRange(*keys, *order)
             .withColumn("slice", F.spark_partition_id())
         )
-        # The slices are of even size whatever the skew. They are cut by a sample, so they are stored to keep them fixed.
+        # The slices are of even size whatever the skew. A sample cuts them, so they are stored to keep them fixed.
         sliced.write.parquet(f"{state_dir}/staging", mode="overwrite")
         sliced = spark.read.schema(sliced.schema).parquet(f"{state_dir}/staging")
         dropped = (

@@ -27,6 +27,7 @@ from millrace.plans.orders import (
 )
 from millrace.sources.schemas import ORDER_TOPICS
 from millrace.sources.tables import accumulate, new_run_dir, read_if_exists, upsert
+from millrace.streaming import BATCH_BYTES
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +57,8 @@ def stream_orders_json(
     set aside, with their raw value.
     """
     output_dir = output_dir or new_run_dir(spark, "orders-json")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
+    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
     is_ok = F.col("status") == "ok"
     orders = decode_json_orders(records.where(F.col("topic") == JSON_TOPIC)).select(
         "partition_id",
@@ -85,7 +87,8 @@ def stream_orders_avro(
     As in `stream_orders_json`, undecodable records go to partitions of their own.
     """
     output_dir = output_dir or new_run_dir(spark, "orders-avro")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
+    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
     records = records.where(F.col("topic") == AVRO_TOPIC).select("partition_id", "record_offset", "record_value")
     orders = (
         decode_frames(records, schemas)
@@ -109,7 +112,8 @@ def orders_publish_avro(
 ) -> DataFrame:
     """Publish the readable JSON orders as framed Avro records, keyed by order id, to a topic-shaped table."""
     output_dir = output_dir or new_run_dir(spark, "publish-avro")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
+    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
     orders = decode_json_orders(records.where(F.col("topic") == JSON_TOPIC)).where(F.col("status") == "ok")
     messages = orders.fillna(ORDER_DEFAULTS).select(
         "partition_id",
@@ -134,7 +138,8 @@ def orders_publish_json(
 ) -> DataFrame:
     """Publish the readable JSON orders as clean JSON with all five fields, keyed by order id."""
     output_dir = output_dir or new_run_dir(spark, "publish-json")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
+    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
     orders = decode_json_orders(records.where(F.col("topic") == JSON_TOPIC)).where(F.col("status") == "ok")
     messages = orders.fillna(ORDER_DEFAULTS).select(
         "partition_id",
@@ -210,7 +215,8 @@ def stream_supplier_stats_grace(
     schema = "window_end timestamp, supplier string, total_price double, count bigint"
     bounds = {"window_start": F.col("window_end") - WINDOW, "window_end": F.col("window_end")}
     iso_bounds = [F.regexp_replace(_utc_text(bound), " (.*)", "T$1Z").alias(name) for name, bound in bounds.items()]
-    return spark.read.schema(schema).parquet(f"{output_dir}/totals").select(*iso_bounds, "supplier", "total_price", "count")
+    totals = spark.read.schema(schema).parquet(f"{output_dir}/totals")
+    return totals.select(*iso_bounds, "supplier", "total_price", "count")
 
 
 def stream_supplier_stats_lateness(

@@ -1,9 +1,12 @@
 """The live recommender: a LinUCB trainer that publishes models, and a stream of visits that is served from them."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.avro import decode_frames, encode_frame
 from millrace.plans.linucb import (
     ALPHA,
     TOP_K,
@@ -19,10 +22,54 @@ from millrace.plans.linucb import (
 from millrace.plans.user_features import feedback_of_visits, with_context
 from millrace.sources.schemas import FEEDBACK_EVENTS, SHOP_PRODUCTS, SHOP_USERS, SHOP_VISITS, TRAINING_LOG
 from millrace.sources.tables import new_run_dir, read_if_exists
+from millrace.streaming import BATCH_BYTES
 
 # The trainer's state is 2 KB per product however many events there are, and every batch commits every partition of it.
 STATE_PARTITIONS = 8
 
+# A feedback event on the wire, and its schema id.
+FEEDBACK_SCHEMA_ID = 3
+FEEDBACK_AVRO = json.dumps(
+    {
+        "type": "record",
+        "name": "FeedbackEvent",
+        "fields": [
+            {"name": "event_id", "type": "string"},
+            {"name": "product_id", "type": "string"},
+            {"name": "reward", "type": "int"},
+            {"name": "context_vector", "type": {"type": "array", "items": "double"}},
+            {"name": "timestamp_ms", "type": "long"},
+        ],
+    }
+)
+
+
+def feedback_publish_avro(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Publish feedback as framed Avro records keyed by product, and return the topic as a consumer decodes it.
+
+    The schema has no place for a null, so an event whose context is null or holds one is set aside instead.
+    """
+    output_dir = output_dir or new_run_dir(spark, "feedback-avro")
+    reader = spark.readStream.schema(FEEDBACK_EVENTS).option("maxBytesPerTrigger", BATCH_BYTES)
+    feedback = reader.parquet(f"{data_dir}/{{feedback_events}}.parquet")
+    is_encoded = F.col("record_value").isNotNull()
+    messages = feedback.withColumn("record_value", encode_frame(FEEDBACK_SCHEMA_ID, FEEDBACK_AVRO)).select(
+        F.col("product_id").alias("record_key"),
+        "record_value",
+        F.when(~is_encoded, F.struct(*feedback.columns)).alias("rejected_event"),
+        F.when(is_encoded, "published").otherwise("rejected").alias("outcome"),
+    )
+
+    writer = messages.writeStream.format("parquet").partitionBy("outcome")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer.start(f"{output_dir}/topic", checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+
+    topic = spark.read.schema(messages.schema).parquet(f"{output_dir}/topic").where(F.col("outcome") == "published")
+    decoded = decode_frames(topic.select("record_key", "record_value"), {FEEDBACK_SCHEMA_ID: FEEDBACK_AVRO})
+    return decoded.where(F.col("status") == "ok").select("record_key", *feedback.columns)
+
 
 def start_trainer(lines: DataFrame, feedback: DataFrame, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start training on a stream of history lines and a stream of feedback, publishing to the store ``models``.
@@ -65,7 +112,7 @@ def stream_live_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     interval: str | None = None,
-    bytes_per_batch: int = 2**36,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """Recommend for a stream of visits with the newest models, and feed the visitors' reactions back to the trainer.
 
@@ -73,7 +120,8 @@ def stream_live_recommendations(
     the first clicked one earns reward 1, or else the first earns 0. The trainer catches up between the batches of
     visits, so each batch is served with everything that earlier ones taught, and never from a store in mid-write.
 
-    Returns the recommendations, with the ``reward`` on the one that was fed back.
+    A visit that comes again in a later batch is a new request. Returns the recommendations, with the ``reward`` on the
+    one that was fed back.
     """
     output_dir = output_dir or new_run_dir(spark, "live-recommendations")
     lines = spark.readStream.schema(TRAINING_LOG).parquet(f"{data_dir}/{{training_log}}.parquet")

@@ -149,7 +149,7 @@ def test_point_in_time_join_equals_a_search_of_all_features(spark, lifetime):
 
 def test_latest_forecast_picks_the_run_and_filters_it(spark, inputs):
     runs = [date(2026, 9, 20), date(2026, 9, 22)]
-    rows = [("a", run, run + timedelta(lead), lead, 1.0, version) for run in runs for lead in (1, 2) for version in "23"]
+    rows = [("a", run, run + timedelta(lead), lead, 1.0, model) for run in runs for lead in (1, 2) for model in "23"]
     inputs.add("air_predictions", rows)
     assert set(tuples(air_reports.air_latest_forecast(spark, inputs.dir, date(2026, 9, 21)), "as_of")) == {(runs[0],)}
     assert tuples(air_reports.air_latest_forecast(spark, inputs.dir, date(2026, 9, 1))) == []
@@ -157,7 +157,9 @@ def test_latest_forecast_picks_the_run_and_filters_it(spark, inputs):
     assert tuples(narrowed, "as_of", "model_version", "lead_days") == [(runs[1], "3", 2)]
 
 
-@pytest.mark.parametrize("job", [air_reports.air_hindcast, air_reports.air_latest_forecast, air_reports.air_error_pivot])
+@pytest.mark.parametrize(
+    "job", [air_reports.air_hindcast, air_reports.air_latest_forecast, air_reports.air_error_pivot]
+)
 def test_reports_are_empty_before_the_first_forecast(spark, inputs, odd_dir, job):
     report = job(spark, inputs.add("air_observations", []))
     assert report.dtypes == job(spark, odd_dir).dtypes and tuples(report) == []

@@ -32,7 +32,8 @@ def planted_dir(spark, tmp_path_factory):
             for lead in range(1, 8):
                 if 0 <= day - lead < DAYS and (station, day - lead, lead) != ("0", DAYS - 1, 3):
                     weather = (rng.randrange(200) / 10, float(rain), round(wind + rng.uniform(-lead, lead) / 4, 1), 0.0)
-                    forecasts.append((station, midnight(day), midnight(day - lead), lead, *weather, midnight(day - lead + 1)))
+                    issued = midnight(day - lead)
+                    forecasts.append((station, midnight(day), issued, lead, *weather, issued + timedelta(days=1)))
     inputs = Inputs(tmp_path_factory.mktemp("planted-air"))
     inputs.add("air_observations", readings)
     return inputs.add("weather_forecasts", forecasts)
@@ -60,9 +61,8 @@ def test_scores_are_those_of_the_saved_model_on_the_held_out_days(planted_dir, t
     rows = records(run_sql(air_features_sql.TRAINING_SET, planted_dir))
     test = [row for row in rows if row["is_test"]]
     model = GBTRegressionModel.load(f"{model_dir}/models/v2")
-    errors = [
-        model.predict(Vectors.dense([row[name] for name in air_models.FEATURE_SETS["v2"]])) - row["pm2_5"] for row in test
-    ]
+    features = air_models.FEATURE_SETS["v2"]
+    errors = [model.predict(Vectors.dense([row[name] for name in features])) - row["pm2_5"] for row in test]
     mean = sum(row["pm2_5"] for row in test) / len(test)
     v2 = scores["v2"]
     assert (v2["train_rows"], v2["test_rows"]) == (len(rows) - len(test), len(test))
@@ -105,19 +105,22 @@ def test_promotion_swaps_the_aliases_and_retraining_keeps_them(spark, planted_di
     assert served() == {"champion": "v3", "challenger": "v1"}
 
 
-def test_daily_cycle_forecasts_each_date_with_what_had_arrived(spark, planted_dir, inputs):
+def test_daily_cycle_forecasts_each_date_with_what_had_arrived(spark, planted_dir, inputs, output_dir):
     shutil.copytree(planted_dir, inputs.dir)
     # The first forecast of a new station is delivered a day late, together with its second.
-    for issued in (DAYS - 2, DAYS - 1):
-        late = [("new", midnight(issued + n), midnight(issued), n, 5.0, 0.0, 9.0, 0.0, midnight(DAYS)) for n in range(1, 8)]
-        inputs.add("weather_forecasts", late)
-    rows = records(air_models.air_daily_cycle(spark, inputs.dir, days=2))
+    late = [
+        ("new", midnight(issued + lead), midnight(issued), lead, 5.0, 0.0, 9.0, 0.0, midnight(DAYS))
+        for issued in (DAYS - 2, DAYS - 1)
+        for lead in air_features.LEADS
+    ]
+    rows = tuples(air_models.air_daily_cycle(spark, inputs.add("weather_forecasts", late), output_dir))
 
     everyone = set(map(str, range(STATIONS)))
-    for day, stations in [(DAYS - 2, everyone), (DAYS - 1, everyone - {"0"} | {"new"})]:
-        assert {row["location_id"] for row in rows if row["as_of"] == midnight(day).date()} == stations
-    assert len(rows) == 2 * STATIONS * 7 * 2
-    assert all((row["measured"] is None) == (row["day"] >= midnight(DAYS).date()) for row in rows)
+    for day, stations in [(DAYS - 3, everyone), (DAYS - 2, everyone), (DAYS - 1, everyone - {"0"} | {"new"})]:
+        assert {station for station, as_of, *_ in rows if as_of == midnight(day).date()} == stations
+    assert len(rows) == 3 * STATIONS * 7 * 2
+    assert all((measured is None) == (day >= midnight(DAYS).date()) for *_, day, _, measured in rows)
+    assert tuples(air_models.air_daily_cycle(spark, inputs.dir, output_dir, midnight(DAYS).date())) == rows
 
 
 def test_feature_sweep_chooses_the_weekend_flag(spark, planted_dir):
@@ -145,13 +148,16 @@ def test_pinning_stops_if_the_inputs_changed(spark, planted_dir, inputs, output_
     shutil.copytree(planted_dir, inputs.dir)
     sources = [f"{inputs.dir}/air_observations.parquet"]
     before = air_models.input_fingerprint(spark, sources)
-    quality, weather = air_features.air_daily_quality(spark, inputs.dir), air_features.air_daily_weather(spark, inputs.dir)
+    quality = air_features.air_daily_quality(spark, inputs.dir)
+    weather = air_features.air_daily_weather(spark, inputs.dir)
     inputs.add("air_observations", [("0", midnight(5), 99.0, midnight(99))])
     with pytest.raises(RuntimeError, match="inputs changed"):
         air_models.pin_training_set(quality, weather, output_dir, sources, before)
 
 
-@pytest.mark.parametrize("job", [air_models.air_train_models, air_models.air_feature_sweep, air_models.air_horizon_sweep])
+@pytest.mark.parametrize(
+    "job", [air_models.air_train_models, air_models.air_feature_sweep, air_models.air_horizon_sweep]
+)
 def test_no_training_rows_give_no_scores(spark, inputs, job):
     inputs.add("air_observations", [("a", midnight(day), 5.0, midnight(day + 1)) for day in range(2)])
     inputs.add("weather_forecasts", [("a", midnight(1), midnight(0), 1, 5.0, 0.0, 9.0, 0.0, midnight(1))])

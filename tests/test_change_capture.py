@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from millrace.plans import change_capture, change_capture_sql
 from millrace.streaming import change_capture as streams
-from millrace.streaming import change_capture_sql as streams_sql
+from millrace.streaming import final_results_sql
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.inputs import at, thirds
 
@@ -26,10 +26,10 @@ BATCH_JOBS = {
     change_capture.session_address_as_of: change_capture_sql.VISIT_ADDRESSES,
 }
 STREAM_JOBS = {
-    streams.stream_cdc_replica: streams_sql.REPLICA_ROWS,
-    streams.stream_order_status_rates: streams_sql.ORDER_RATES,
+    streams.stream_cdc_replica: final_results_sql.REPLICA_ROWS,
+    streams.stream_order_status_rates: final_results_sql.ORDER_RATES,
 }
-ALL_JOBS = {**BATCH_JOBS, **STREAM_JOBS, streams.stream_cdc_archive: streams_sql.ARCHIVED_LINES}
+ALL_JOBS = {**BATCH_JOBS, **STREAM_JOBS, streams.stream_cdc_archive: final_results_sql.ARCHIVED_LINES}
 
 
 def change(offset, table, row_id, lsn, op, after=None, partition=0, arrival=0, changed_ms=0):
@@ -108,7 +108,7 @@ def test_archive_has_every_record_once_in_ordered_files_that_do_not_overlap(spar
         return streams.stream_cdc_archive(spark, inputs.dir, output_dir, records_per_file=70)
 
     archive = inputs.feed("shop_changes", thirds(odd_changes(300)), run, output_dir)
-    expected = run_sql(streams_sql.ARCHIVED_LINES, inputs.dir)
+    expected = run_sql(final_results_sql.ARCHIVED_LINES, inputs.dir)
     assert_same_rows(archive.drop("start_offset"), expected.drop_columns("start_offset"))
 
     for partition in Path(output_dir).glob("archive/topic=*/partition_id=*"):

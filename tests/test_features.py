@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from millrace.plans import product_features, recommender_sql, user_features
-from tests.comparing import assert_same_rows, records, run_sql, tuples
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.inputs import at
 
 JOBS = {
@@ -24,7 +24,7 @@ JOBS = {
 def odd_users(count=300):
     """Made-up users whose text is awkward for CSV, with a constant age and coordinates that are not all finite."""
     rng = random.Random(9)
-    pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "NULL", "\\N", "#", "é", "😀", "\0", "a", "﻿"]
+    pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "NULL", "\\N", "#", "é", "😀", "\0", "a", "\ufeff"]
 
     def text():
         return rng.choice([None, *["".join(rng.choices(pieces, k=length)) for length in range(5)]])
@@ -36,7 +36,7 @@ def odd_users(count=300):
             *(rng.choice([None, "Ash", "ash "]), text(), rng.choice([None, "A", "B"])),
             rng.choice([None, math.nan, math.inf, rng.uniform(-90, 90)]),
             rng.choice([None, -math.inf, 1e-320, rng.uniform(-180, 180)]),
-            rng.choice([None, "Search", "Search ", "a.b`c", "😀", "￮", "Podcast" if user_id > 200 else "Email"]),
+            rng.choice([None, "Search", "Search ", "a.b`c", "😀", "\uffee", "Podcast" if user_id > 200 else "Email"]),
             rng.choice([text(), "2025-12-01T00:59:59+01:00" if user_id <= 200 else "2025-12-01T00:00:00Z"]),
         )
         for user_id in range(count)
@@ -46,10 +46,10 @@ def odd_users(count=300):
 def odd_visits(count=300):
     rng = random.Random(4)
     entries = [None, *[{"product_id": p, "clicked": c} for p in (None, 1, 2, 999) for c in (None, False, False, True)]]
-    visits = [
-        (n, rng.choice([None, 1, 1, 9999, n]), at(n * 3600 - n % 2), rng.choice([None, *[rng.choices(entries, k=n % 6)] * 9]))
-        for n in range(count)
-    ]
+    visits = []
+    for n in range(count):
+        shown = rng.choices(entries, k=n % 6) if rng.random() < 0.9 else None
+        visits.append((n, rng.choice([None, 1, 1, 9999, n]), at(n * 3600 - n % 2), shown))
     return visits + visits[:20]
 
 
@@ -102,7 +102,8 @@ def test_small_catalogue_by_hand(spark, inputs, output_dir):
         (189, "Espresso", None, "Drinks", 2.0, None),
     ]
     rows = tuples(product_features.product_features_prepare(spark, inputs.add("shop_products", products), output_dir))
-    assert [row[2:] for row in rows] == [([1, 0, 0], 0, 0.5), ([0, 0, 1], 0, None), ([0, 0, 0], 0, 1), ([0, 1, 0], 1, 0)]
+    assert [row[2] for row in rows] == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 1, 0]]
+    assert [row[3:] for row in rows] == [(0, 0.5), (0, None), (0, 1), (1, 0)]
     expected = [[1] + [0] * 9, [1] + [0] * 9, [0] * 10, [0, 1] + [0] * 8]
     np.testing.assert_allclose([row[1] for row in rows], expected, atol=1e-9)
     header = csv_header(f"{output_dir}/product_features")
@@ -118,7 +119,9 @@ def test_catalogue_embedding_matches_a_full_svd(spark, sample_dir):
     np.testing.assert_allclose((found**2).sum(axis=0), (exact**2).sum(axis=0), rtol=1e-3)
 
 
-def test_text_embedding_matches_a_full_svd_and_its_saved_model_embeds_new_texts(spark, inputs, output_dir):
+@pytest.mark.parametrize("small_corpus", [100_000, 0], ids=["one exact pass", "iterated"])
+def test_text_embedding_matches_a_full_svd_and_embeds_new_texts(spark, inputs, output_dir, monkeypatch, small_corpus):
+    monkeypatch.setattr(product_features, "SMALL_CORPUS_ENTRIES", small_corpus)
     rng = random.Random(8)
     topics = [[f"w{topic}x{word}" for word in range(8)] for topic in range(14)]
     texts = [rng.choices(topics[n % (1 + n // 25)] + ["the", "of"], k=rng.randrange(1, 40)) for n in range(350)]
@@ -135,6 +138,12 @@ def test_text_embedding_matches_a_full_svd_and_its_saved_model_embeds_new_texts(
     np.testing.assert_allclose([txt for _, txt in embedded], [found[9], np.zeros(10)], atol=1e-12)
 
 
+def test_words_outside_the_vocabulary_still_count_toward_the_length(spark, output_dir):
+    words = product_features.count_words(spark.createDataFrame([(0, "a"), (1, "a b c d")], "n int, text string"))
+    product_features.fit_text_model(words, output_dir, vocabulary_size=1)
+    assert [txt[0] for _, txt in tuples(product_features.embed(words, output_dir))] == pytest.approx([1, 0.5])
+
+
 def test_texts_without_any_word_embed_as_zeros(spark, inputs):
     inputs.add("documents", [(1, None), (2, "?!")])
     assert tuples(product_features.text_embedding(spark, inputs.dir)) == [(1, [0] * 10), (2, [0] * 10)]

@@ -4,8 +4,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from millrace.plans import leaderboards, leaderboards_sql
+from millrace.streaming import final_results_sql
 from millrace.streaming import leaderboards as streams
-from millrace.streaming import leaderboards_sql as streams_sql
 from tests.comparing import assert_same_rows, records, run_sql, tuples
 from tests.inputs import at, thirds
 
@@ -29,7 +29,7 @@ STREAM_JOBS = {
     streams.stream_top_teams: leaderboards_sql.TOP_TEAMS,
     streams.stream_top_players: leaderboards_sql.TOP_PLAYERS,
     streams.stream_team_mvps: leaderboards_sql.TEAM_MVPS,
-    streams.stream_player_totals_ttl: streams_sql.EXPIRING_PLAYER_TOTALS,
+    streams.stream_player_totals_ttl: final_results_sql.EXPIRING_PLAYER_TOTALS,
 }
 
 
@@ -40,7 +40,7 @@ def score(offset, user="USR-000001", points=1, millis=1, team="0000000001", name
 def odd_scores(count=1500):
     """Scores in order of arrival: one busy player and team, ties, losses, stragglers, fast clocks and long pauses."""
     rng = random.Random(7)
-    users = [f"USR-{n:06}" for n in range(30)] + ["RBT-000031", "rbt-32", "", "ÜSR-33\n", "😀", "￮"]
+    users = [f"USR-{n:06}" for n in range(30)] + ["RBT-000031", "rbt-32", "", "ÜSR-33\n", "😀", "\uffee"]
     rows, now = [], 0
     for offset in range(count):
         now += rng.choices([0, 0.5, 1, 2000], [300, 400, 300, 4])[0]
@@ -51,7 +51,8 @@ def odd_scores(count=1500):
         name = rng.choices([f"Team-{'Abcde'[: 2 + team % 4]}", "renamed é"], [99, 1])[0]
         kind = rng.choices(["normal", "late", "LATE"], [90, 8, 2])[0]
         partition = (users.index(user) + (rng.random() < 0.1)) % 3
-        rows.append((user, f"{team:010}", name, points, int((now - delay) * 1000), kind, partition, offset * 97, at(now)))
+        millis = int((now - delay) * 1000)
+        rows.append((user, f"{team:010}", name, points, millis, kind, partition, offset * 97, at(now)))
     return rows
 
 
@@ -72,12 +73,22 @@ def test_streams_survive_restarts_and_replays(spark, inputs, output_dir, job):
     assert_same_rows(result, run_sql(STREAM_JOBS[job], inputs.dir))
 
 
+def test_an_idle_player_takes_the_place_of_a_leader_who_falls(spark, inputs, output_dir):
+    opening = [score(n, f"player-{n}", points=n) for n in range(1, 14)]
+    batches = [opening, [score(14, "player-1", points=50)], [score(15, "player-13", points=-13)]]
+    leaders = []
+    for batch in batches:
+        board = streams.stream_top_players(spark, inputs.add("game_scores", batch), output_dir)
+        leaders.append([int(user.removeprefix("player-")) for _, user in tuples(board, "rnk", "user_id")])
+    assert leaders == [[*range(13, 3, -1)], [1, *range(13, 4, -1)], [1, *range(12, 3, -1)]]
+
+
 def test_hot_streak_stream_drops_the_same_scores_across_restarts(spark, inputs, output_dir):
     scores = odd_scores()
     board = inputs.feed(
         "game_scores", thirds(scores), lambda: streams.stream_hot_streaks(spark, inputs.dir, output_dir), output_dir
     )
-    assert_same_rows(board, run_sql(streams_sql.HOT_STREAKS_WITHOUT_LATE_SCORES, inputs.dir))
+    assert_same_rows(board, run_sql(final_results_sql.HOT_STREAKS_WITHOUT_LATE_SCORES, inputs.dir))
 
     too_late = []
     for index, (user, _, _, _, time, _, partition, offset, _) in enumerate(scores):

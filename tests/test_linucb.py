@@ -9,8 +9,10 @@ import pytest
 from millrace.operators import ranking
 from millrace.plans import linucb, recommender_sql
 from millrace.streaming import recommender as streams
+from millrace.streaming.final_results_sql import PUBLISHED_FEEDBACK
 from tests.comparing import assert_same_rows, records, run_sql, tuples
 from tests.inputs import at, forget_last_commit, thirds
+from tests.test_orders import avro_frame
 
 PRODUCTS = range(1, 12)
 
@@ -62,7 +64,8 @@ def odd_lines():
         for n in range(200)
     ]
     ones = ",1" * 14
-    lines += [f"7,{number}{ones},1,1" for number in ["+.5", "5.", "-1E-2", "1e999", "nan", "Infinity", " 1", "1d", "", "٣"]]
+    numbers = ["+.5", "5.", "-1E-2", "1e999", "nan", "Infinity", " 1", "1d", "", "\u0663"]
+    lines += [f"7,{number}{ones},1,1" for number in numbers]
     lines += [f"7,1{ones},1,{reward}" for reward in ["+1", "-2", "1.0", "2147483648", "", "1 ", "1\n", "0,more,fields"]]
     lines += [f",1{ones},{product},1" for product in ["", "2.0", "02", "tea"]]
     lines += [f"event_id,1{ones},1,1", f"event_id2,1{ones},1,1", f"7{ones},1,1", "", lines[0]]
@@ -72,7 +75,8 @@ def odd_lines():
 def odd_feedback():
     rng = random.Random(12)
     vectors = [[rng.random() for _ in range(15)] for _ in range(90)]
-    vectors += [None, [], [1.0] * 14, [1.0] * 16, *[[1.0] * 14 + [bad] for bad in (None, math.nan, math.inf, -math.inf)]]
+    vectors += [None, [], [1.0] * 14, [1.0] * 16]
+    vectors += [[1.0] * 14 + [bad] for bad in (None, math.nan, math.inf, -math.inf)]
     events = [("e", rng.choice(["1", "1", "2", "8", "99"]), rng.randrange(2), vector, 0) for vector in vectors]
     return events + events[:5]
 
@@ -104,7 +108,10 @@ def data_dir(shop):
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(linucb.training_log_scan, recommender_sql.HISTORY_EVENTS), (linucb.linucb_pretrain, recommender_sql.PRODUCT_STATISTICS)],
+    [
+        (linucb.training_log_scan, recommender_sql.HISTORY_EVENTS),
+        (linucb.linucb_pretrain, recommender_sql.PRODUCT_STATISTICS),
+    ],
     ids=["scan", "pretrain"],
 )
 def test_history_matches_sql(spark, sample_dir, data_dir, job, sql):
@@ -171,7 +178,8 @@ def test_each_day_of_the_loop_learns_from_the_days_before(spark, data_dir):
     for day in sorted(days):
         lessons = []
         for visit in days[day]:
-            x, shown = visit["context_vector"], [entry for entry in visit["shown"] or [] if entry and entry["product_id"]]
+            x = visit["context_vector"]
+            shown = [entry for entry in visit["shown"] or [] if entry and entry["product_id"]]
             if shown:
                 pick = max(shown, key=lambda entry: round(models[str(entry["product_id"])].score(x), 9))
                 model, reward = models[str(pick["product_id"])], int(bool(pick["clicked"]))
@@ -182,6 +190,19 @@ def test_each_day_of_the_loop_learns_from_the_days_before(spark, data_dir):
     assert tuples(linucb.linucb_daily_loop(spark, data_dir)) == sorted(expected)
 
 
+def test_feedback_survives_the_avro_topic(spark, sample_dir, inputs, output_dir):
+    assert_same_rows(streams.feedback_publish_avro(spark, sample_dir), run_sql(PUBLISHED_FEEDBACK, sample_dir))
+
+    vectors = [[], [0.1, -math.inf], [float(n) for n in range(70)], None, [1.0, None]]
+    inputs.add("feedback_events", [("e", str(n), -n, vector, 2**40) for n, vector in enumerate(vectors)])
+    decoded = streams.feedback_publish_avro(spark, inputs.dir, output_dir)
+    assert tuples(decoded) == [(str(n), "e", str(n), -n, vector, 2**40) for n, vector in enumerate(vectors[:3])]
+
+    topic = tuples(spark.read.parquet(f"{output_dir}/topic"), "record_key", "outcome", "record_value")
+    assert topic[1] == ("1", "published", avro_frame(3, "e", "1", -1, 2, 0.1, -math.inf, 0, 2**40))
+    assert topic[3:] == [("3", "rejected", None), ("4", "rejected", None)]
+
+
 def test_trainer_counts_every_event_once_across_restarts(spark, shop, output_dir):
     def run():
         return streams.stream_linucb_trainer(spark, shop.dir, output_dir)
@@ -212,13 +233,14 @@ def test_live_visits_are_served_with_what_earlier_visits_taught(spark, shop, out
         lessons = []
         for visit in batch:
             best = best_five(models, visit["context_vector"])
-            known = [entry for product in best for entry in visit["shown"] or [] if entry and entry["product_id"] == product]
+            shown = [entry for entry in visit["shown"] or [] if entry]
+            known = [entry for product in best for entry in shown if entry["product_id"] == product]
             rewards = {}
             if known:
                 reaction = max(known, key=lambda entry: bool(entry["clicked"]))
                 rewards = {reaction["product_id"]: int(bool(reaction["clicked"]))}
             lessons += [(product, visit["context_vector"], reward) for product, reward in rewards.items()]
-            expected += [(visit["visit_id"], rank, product, rewards.get(product)) for rank, product in enumerate(best, 1)]
+            expected += [(visit["visit_id"], rank, arm, rewards.get(arm)) for rank, arm in enumerate(best, 1)]
         for product, x, reward in lessons:
             models[str(product)].learn(x, reward)
 

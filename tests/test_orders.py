@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.functions.avro import decode_frames, encode_frame
 from millrace.plans import orders, orders_sql
+from millrace.streaming import final_results_sql
 from millrace.streaming import orders as streams
-from millrace.streaming import orders_sql as streams_sql
 from tests.comparing import assert_same_rows, records, run_sql, tuples
 from tests.inputs import at, thirds
 
@@ -20,12 +20,12 @@ BATCH_JOBS = {
     orders.order_watermark_progress: orders_sql.WATERMARK_PROGRESS,
 }
 RESUMING_JOBS = {
-    streams.stream_orders_json: streams_sql.JSON_ORDERS,
-    streams.stream_late_orders: streams_sql.LATE_ORDERS,
-    streams.stream_supplier_stats_grace: streams_sql.TOTALS_WITHIN_GRACE,
-    streams.stream_supplier_stats_lateness: streams_sql.TOTALS_WITHIN_LATENESS,
+    streams.stream_orders_json: final_results_sql.JSON_ORDERS,
+    streams.stream_late_orders: final_results_sql.LATE_ORDERS,
+    streams.stream_supplier_stats_grace: final_results_sql.TOTALS_WITHIN_GRACE,
+    streams.stream_supplier_stats_lateness: final_results_sql.TOTALS_WITHIN_LATENESS,
 }
-ALL_JOBS = {**BATCH_JOBS, **RESUMING_JOBS, streams.stream_supplier_stats_final: streams_sql.FINAL_TOTALS}
+ALL_JOBS = {**BATCH_JOBS, **RESUMING_JOBS, streams.stream_supplier_stats_final: final_results_sql.FINAL_TOTALS}
 
 
 def record(offset, value, partition=0, arrival=0, topic="orders-json"):
@@ -33,7 +33,8 @@ def record(offset, value, partition=0, arrival=0, topic="orders-json"):
 
 
 def bid(seconds, **fields):
-    order = {"order_id": "o", "bid_time": f"{at(seconds):%Y-%m-%d %H:%M:%S}", "price": 1.0, "item": "i", "supplier": "s"}
+    bid_time = f"{at(seconds):%Y-%m-%d %H:%M:%S}"
+    order = {"order_id": "o", "bid_time": bid_time, "price": 1.0, "item": "i", "supplier": "s"}
     return json.dumps(order | fields).encode()
 
 
@@ -96,7 +97,7 @@ def test_final_totals_are_appended_once_and_close_with_the_input(spark, inputs,
 
     appended = tuples(inputs.feed("order_topics", thirds(odd_records()), run, output_dir))
     final = run(keep_open=False)
-    assert_same_rows(final, run_sql(streams_sql.FINAL_TOTALS, inputs.dir))
+    assert_same_rows(final, run_sql(final_results_sql.FINAL_TOTALS, inputs.dir))
     assert set() < set(appended) < set(tuples(final))
 
     fates = run_sql(orders_sql.LATENESS_TAGS, inputs.dir)["final_status"].to_pylist()
@@ -134,7 +135,8 @@ def test_json_values_are_judged_strictly(spark, inputs):
     # All of these values are made up for the test, the broken ones on purpose.
     ok = [b"{}", b' {\n"price" : 1e2, "Price":"x", "extra":{"item":1}} ', b'{"price":null,"item":null}', b'{"price":7}']
     malformed = [
-        *[b"", b"null", b"7", b'"text"', b"[{}]", b"{} x", b"{}{}", b"{},{}", b"{}]", b"{'item':'a'}", b'{"item":"\xff"}'],
+        *[b"", b"null", b"7", b'"text"', b"[{}]", b"{} x", b"{}{}", b"{},{}", b"{}]"],
+        *[b"{'item':'a'}", b'{"item":"\xff"}'],
         *[b'{"price":"7"}', b'{"price":NaN}', b'{"price":true}', b'{"item":1}', b'{"item":{}}', b'{"item":"a",}'],
     ]
     inputs.add("order_topics", [record(n, value) for n, value in enumerate([None, *ok, *malformed])])
@@ -201,7 +203,7 @@ def test_avro_round_trip_of_extreme_values(spark):
 @pytest.mark.parametrize("job", [streams.orders_publish_avro, streams.orders_publish_json])
 def test_every_order_is_published_once_under_its_key(spark, inputs, output_dir, job):
     result = inputs.feed("order_topics", thirds(odd_records()), lambda: job(spark, inputs.dir, output_dir), output_dir)
-    expected = records(run_sql(f"FROM ({streams_sql.JSON_ORDERS}) WHERE status = 'ok' ORDER BY 1, 2", inputs.dir))
+    expected = records(run_sql(f"FROM ({final_results_sql.JSON_ORDERS}) WHERE status = 'ok' ORDER BY 1, 2", inputs.dir))
     targets = {}
     for (partition, offset, key, value, target), row in zip(tuples(result), expected, strict=True):
         order = {name: row[name] for name in orders.ORDER_FIELDS}

@@ -64,7 +64,7 @@ def is_near(count, expectation):
 
 @pytest.mark.parametrize("job", SQL_JOBS)
 def test_sample_and_odd_ids_match_sql(spark, sample_dir, inputs, job):
-    ids = ["17", "17.0", "+17.99", "1.7e1", "-0.5", ".5", "", "tea", "1e30", "9223372036854775807", "9223372036854775808"]
+    ids = ["17", "17.0", "+17.99", "1.7e1", "-0.5", ".5", "", "tea", "1e30", str(2**63 - 1), str(2**63)]
     line_numbers = [-(2**63), *range(-5, 5000, 7), *range(2**40, 2**40 + 30), 2**63 - 1]
     inputs.add("training_log", [(n, f"{ids[n % 5]}{',1' * 15},{ids[n % 11]},{n % 3}") for n in line_numbers])
     for folder in (sample_dir, inputs.dir):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import parse_instant
 from millrace.plans import sales, sales_sql
+from millrace.streaming import final_results_sql
 from millrace.streaming import sales as streams
-from millrace.streaming import sales_sql as streams_sql
 from tests.comparing import assert_same_rows, records, run_sql, tuples
 from tests.inputs import at, thirds
 
@@ -20,7 +20,7 @@ BATCH_JOBS = {
 }
 STREAM_JOBS = {
     streams.stream_dashboard_metrics: sales_sql.CARDS_PER_REFRESH,
-    streams.stream_dashboard_revenue: streams_sql.REVENUE_PER_REFRESH,
+    streams.stream_dashboard_revenue: final_results_sql.REVENUE_PER_REFRESH,
 }
 
 
@@ -44,7 +44,7 @@ def odd_items(count=600):
         rows.append(
             (
                 f"item-{number}",
-                rng.choice([None, "giant", "giant", f"order-{number // 3}", f"order-{number // 3}", f"slow-{number % 40}"]),
+                rng.choices([None, "giant", f"order-{number // 3}", f"slow-{number % 40}"], [1, 2, 2, 1])[0],
                 rng.choice([1, 1, 1, 1, 2, 3, 9, None]),
                 rng.choice([1, 1, 1, 2, 2, 9, None]),
                 rng.choice(["Shipped"] * 8 + ["Cancelled", None]),

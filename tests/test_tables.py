@@ -51,7 +51,8 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("aggregate, exclusive", [(F.sum, False), (F.max, True), (F.min, True)])
 def test_running_aggregates_in_blocks_equal_a_plain_window(spark, aggregate, exclusive):
     rng = random.Random(0)
-    rows = [(rng.choice(["hot", "hot", "a", None]), n, rng.choice([None, None, rng.randint(-n, n)])) for n in range(400)]
+    keys = rng.choices(["hot", "hot", "a", None], k=400)
+    rows = [(key, n, rng.choice([None, None, rng.randint(-n, n)])) for n, key in enumerate(keys)]
     rows = spark.createDataFrame(rows, "key string, position int, value bigint")
     so_far = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -exclusive)
     in_blocks = with_running(
