@@ -4,9 +4,8 @@ Every job keeps its checkpoint and its tables in ``output_dir`` and resumes from
 through the input that is present and returns the stored result. Given an ``interval`` such as ``"5 seconds"``,
 it takes a micro-batch at that pace until it is stopped.
 
-Input paths are written as patterns (``{name}.parquet``) because a file stream refuses the plain path of a
-single file, and a table may be one file or a folder of them. Rows may lie in any order, but files that are added
-to a log later must continue its partitions' offsets.
+A table may be one file or a folder of them; ``recursiveFileLookup`` is what lets a file stream take either. Rows may
+lie in any order, but files that are added to a log later must continue its partitions' offsets.
 
 Spark replays an interrupted micro-batch under the same id, so every write here is safe to repeat. Appends
 overwrite a folder named after the batch. State that Spark's own store cannot hold alternates between two

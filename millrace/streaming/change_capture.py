@@ -28,7 +28,9 @@ def stream_cdc_archive(
     record is archived once: anything up to the partition's last archived offset is a repeated delivery.
     """
     output_dir = output_dir or new_run_dir(spark, "cdc-archive")
-    records = spark.readStream.schema(SHOP_CHANGES).parquet(f"{data_dir}/{{shop_changes}}.parquet")
+    records = spark.readStream.schema(SHOP_CHANGES).parquet(
+        f"{data_dir}/shop_changes.parquet", recursiveFileLookup=True
+    )
     partition = ["topic", "partition_id"]
     marks_schema = "topic string, partition_id bigint, last_offset bigint"
 
@@ -105,7 +107,7 @@ def stream_cdc_replica(
     """
     output_dir = output_dir or new_run_dir(spark, "cdc-replica")
     reader = spark.readStream.schema(SHOP_CHANGES).option("maxBytesPerTrigger", BATCH_BYTES)
-    records = reader.parquet(f"{data_dir}/{{shop_changes}}.parquet")
+    records = reader.parquet(f"{data_dir}/shop_changes.parquet", recursiveFileLookup=True)
     is_unreadable = ~F.col("is_change") & F.col("record_value").isNotNull()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -165,7 +167,9 @@ def stream_order_status_rates(
     A change counts however late it comes and a resend never does, so the state remembers every change seen.
     """
     output_dir = output_dir or new_run_dir(spark, "order-status-rates")
-    records = spark.readStream.schema(SHOP_CHANGES).parquet(f"{data_dir}/{{shop_changes}}.parquet")
+    records = spark.readStream.schema(SHOP_CHANGES).parquet(
+        f"{data_dir}/shop_changes.parquet", recursiveFileLookup=True
+    )
     parsed = parse_envelopes(records.where(F.col("topic") == TOPICS["orders"]), "status string")
 
     # Unlike dropDuplicates, an aggregate combines copies before the shuffle and keeps the first by offset. In a stream,
@@ -183,8 +187,9 @@ def stream_order_status_rates(
         minutes = (
             delivered.where(F.col("first.batch_time") == F.col("last_batch_time"))
             .select("first.*")
-            .where(F.col("op").isin("c", "u") & F.col("changed_ms").isNotNull())
-            .groupBy(F.window(F.timestamp_millis("changed_ms"), "1 minute").start.alias("minute_start"))
+            .withColumn("changed_at", F.timestamp_micros(F.try_multiply("changed_ms", F.lit(1000))))
+            .where(F.col("op").isin("c", "u") & F.col("changed_at").isNotNull())
+            .groupBy(F.window("changed_at", "1 minute").start.alias("minute_start"))
             .agg(
                 F.count_if(F.col("op") == "c").alias("new_orders"),
                 F.count_if(is_update & (F.col("status") == "Shipped")).alias("shipped"),

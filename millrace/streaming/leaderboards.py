@@ -31,7 +31,7 @@ def stream_top_teams(
     output_dir = output_dir or new_run_dir(spark, "top-teams")
     board_dir, checkpoint_dir = f"{output_dir}/top_teams", f"{output_dir}/checkpoints/top_teams"
     reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
-    scores = reader.parquet(f"{data_dir}/{{game_scores}}.parquet")
+    scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
     totals = scores.groupBy("team_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
     def replace_board(changed: DataFrame, batch_id: int) -> None:
@@ -53,7 +53,7 @@ def stream_top_players(
     output_dir = output_dir or new_run_dir(spark, "top-players")
     board_dir, checkpoint_dir = f"{output_dir}/top_players", f"{output_dir}/checkpoints/top_players"
     reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
-    scores = reader.parquet(f"{data_dir}/{{game_scores}}.parquet")
+    scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
     totals = scores.groupBy("user_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
     def replace_board(changed: DataFrame, batch_id: int) -> None:
@@ -102,7 +102,7 @@ def stream_team_mvps(
     """
     output_dir = output_dir or new_run_dir(spark, "team-mvps")
     reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
-    scores = reader.parquet(f"{data_dir}/{{game_scores}}.parquet")
+    scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
     totals = scores.groupBy("team_id", "user_id").agg(
         F.max("team_name").alias("team_name"), F.sum("score").alias("player_total")
     )
@@ -129,7 +129,7 @@ def stream_hot_streaks(
     """
     output_dir = output_dir or new_run_dir(spark, "hot-streaks")
     state_dir = f"{output_dir}/state/hot_streaks"
-    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/{{game_scores}}.parquet")
+    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
     scores = scores.select("partition_id", "record_offset", "user_id", "event_time_millis", "score")
     time = F.col("event_time_millis")
     watermark = F.col("clock") - WATERMARK_DELAY_MS
@@ -213,7 +213,7 @@ def stream_player_totals_ttl(
 
     # Spark joins sessions that touch, but a pause of exactly the idle time must end a total.
     gap = f"{idle // timedelta(microseconds=1) - 1} microseconds"
-    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/{{game_scores}}.parquet")
+    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
     totals = (
         scores.withWatermark("record_ts", "1 second")
         .groupBy("user_id", F.session_window("record_ts", gap))

@@ -58,7 +58,7 @@ def stream_orders_json(
     """
     output_dir = output_dir or new_run_dir(spark, "orders-json")
     reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
-    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = reader.parquet(f"{data_dir}/order_topics.parquet", recursiveFileLookup=True)
     is_ok = F.col("status") == "ok"
     orders = decode_json_orders(records.where(F.col("topic") == JSON_TOPIC)).select(
         "partition_id",
@@ -88,7 +88,7 @@ def stream_orders_avro(
     """
     output_dir = output_dir or new_run_dir(spark, "orders-avro")
     reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
-    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = reader.parquet(f"{data_dir}/order_topics.parquet", recursiveFileLookup=True)
     records = records.where(F.col("topic") == AVRO_TOPIC).select("partition_id", "record_offset", "record_value")
     orders = (
         decode_frames(records, schemas)
@@ -113,7 +113,7 @@ def orders_publish_avro(
     """Publish the readable JSON orders as framed Avro records, keyed by order id, to a topic-shaped table."""
     output_dir = output_dir or new_run_dir(spark, "publish-avro")
     reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
-    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = reader.parquet(f"{data_dir}/order_topics.parquet", recursiveFileLookup=True)
     orders = decode_json_orders(records.where(F.col("topic") == JSON_TOPIC)).where(F.col("status") == "ok")
     messages = orders.fillna(ORDER_DEFAULTS).select(
         "partition_id",
@@ -139,7 +139,7 @@ def orders_publish_json(
     """Publish the readable JSON orders as clean JSON with all five fields, keyed by order id."""
     output_dir = output_dir or new_run_dir(spark, "publish-json")
     reader = spark.readStream.schema(ORDER_TOPICS).option("maxBytesPerTrigger", BATCH_BYTES)
-    records = reader.parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = reader.parquet(f"{data_dir}/order_topics.parquet", recursiveFileLookup=True)
     orders = decode_json_orders(records.where(F.col("topic") == JSON_TOPIC)).where(F.col("status") == "ok")
     messages = orders.fillna(ORDER_DEFAULTS).select(
         "partition_id",
@@ -160,7 +160,9 @@ def stream_late_orders(
 ) -> DataFrame:
     """Send each order that missed its window's grace period to ``late_orders``, and the rest to ``on_time_orders``."""
     output_dir = output_dir or new_run_dir(spark, "late-orders")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = spark.readStream.schema(ORDER_TOPICS).parquet(
+        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
+    )
 
     def split(batch: DataFrame, batch_id: int) -> None:
         orders, _ = _orders_with_clocks(batch, batch_id, "bid_ts", output_dir)
@@ -191,7 +193,9 @@ def stream_supplier_stats_grace(
     if grace < timedelta(0):
         raise ValueError("The grace period must not be negative.")
     output_dir = output_dir or new_run_dir(spark, "supplier-stats-grace")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = spark.readStream.schema(ORDER_TOPICS).parquet(
+        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
+    )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         orders, _ = _orders_with_clocks(batch, batch_id, "bid_ts", output_dir)
@@ -238,7 +242,9 @@ def stream_supplier_stats_lateness(
     if lateness < timedelta(0):
         raise ValueError("The allowed lateness must not be negative.")
     output_dir = output_dir or new_run_dir(spark, "supplier-stats-lateness")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = spark.readStream.schema(ORDER_TOPICS).parquet(
+        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
+    )
     keys = ["window_end", "supplier"]
     schema = f"window_end timestamp, supplier string, total {MONEY}, count bigint, late_updates bigint"
     epoch_hour = F.floor(F.unix_seconds("window_end") / 3600)
@@ -314,7 +320,9 @@ def stream_supplier_stats_final(
     if lateness < timedelta(0):
         raise ValueError("The allowed lateness must not be negative.")
     output_dir = output_dir or new_run_dir(spark, "supplier-stats-final")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(f"{data_dir}/{{order_topics}}.parquet")
+    records = spark.readStream.schema(ORDER_TOPICS).parquet(
+        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
+    )
     keys = ["window_end", "supplier"]
     schema = f"window_end timestamp, supplier string, total {MONEY}, count bigint"
     closing_dir = f"{output_dir}/totals/batch_id=-1"

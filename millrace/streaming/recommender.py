@@ -53,7 +53,7 @@ def feedback_publish_avro(
     """
     output_dir = output_dir or new_run_dir(spark, "feedback-avro")
     reader = spark.readStream.schema(FEEDBACK_EVENTS).option("maxBytesPerTrigger", BATCH_BYTES)
-    feedback = reader.parquet(f"{data_dir}/{{feedback_events}}.parquet")
+    feedback = reader.parquet(f"{data_dir}/feedback_events.parquet", recursiveFileLookup=True)
     is_encoded = F.col("record_value").isNotNull()
     messages = feedback.withColumn("record_value", encode_frame(FEEDBACK_SCHEMA_ID, FEEDBACK_AVRO)).select(
         F.col("product_id").alias("record_key"),
@@ -101,8 +101,10 @@ def stream_linucb_trainer(
 ) -> DataFrame:
     """Train one model per product from the click history and live feedback, publishing the models that change."""
     output_dir = output_dir or new_run_dir(spark, "linucb-trainer")
-    lines = spark.readStream.schema(TRAINING_LOG).parquet(f"{data_dir}/{{training_log}}.parquet")
-    feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(f"{data_dir}/{{feedback_events}}.parquet")
+    lines = spark.readStream.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet", recursiveFileLookup=True)
+    feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(
+        f"{data_dir}/feedback_events.parquet", recursiveFileLookup=True
+    )
     start_trainer(lines, feedback, output_dir, interval).awaitTermination()
     return read_models(spark, f"{output_dir}/models")
 
@@ -124,12 +126,14 @@ def stream_live_recommendations(
     one that was fed back.
     """
     output_dir = output_dir or new_run_dir(spark, "live-recommendations")
-    lines = spark.readStream.schema(TRAINING_LOG).parquet(f"{data_dir}/{{training_log}}.parquet")
-    outside_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(f"{data_dir}/{{feedback_events}}.parquet")
+    lines = spark.readStream.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet", recursiveFileLookup=True)
+    outside_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(
+        f"{data_dir}/feedback_events.parquet", recursiveFileLookup=True
+    )
     own_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(f"{output_dir}/feedback/*")
     feedback = outside_feedback.unionByName(own_feedback)
     reader = spark.readStream.schema(SHOP_VISITS).option("maxBytesPerTrigger", bytes_per_batch)
-    visits = reader.parquet(f"{data_dir}/{{shop_visits}}.parquet")
+    visits = reader.parquet(f"{data_dir}/shop_visits.parquet", recursiveFileLookup=True)
     schema = "visit_id bigint, rnk int, product_id bigint, score double"
 
     def serve(batch: DataFrame, batch_id: int) -> None:

@@ -8,6 +8,7 @@ around it.
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ def stream_dashboard_metrics(
 ) -> DataFrame:
     """Keep the order, item and sales cards of every refresh, with their changes since the refresh before."""
     output_dir = output_dir or new_run_dir(spark, "dashboard-metrics")
-    items = spark.readStream.schema(SHOP_ORDER_ITEMS).parquet(f"{data_dir}/{{shop_order_items}}.parquet")
+    items = spark.readStream.schema(SHOP_ORDER_ITEMS).parquet(
+        f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True
+    )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Read anew for every batch, so that users who have just signed up are known.
@@ -59,7 +62,9 @@ def stream_dashboard_revenue(
 ) -> DataFrame:
     """Keep the revenue charts by country and by traffic source of every refresh."""
     output_dir = output_dir or new_run_dir(spark, "dashboard-revenue")
-    items = spark.readStream.schema(SHOP_ORDER_ITEMS).parquet(f"{data_dir}/{{shop_order_items}}.parquet")
+    items = spark.readStream.schema(SHOP_ORDER_ITEMS).parquet(
+        f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True
+    )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
@@ -88,6 +93,7 @@ def _correct_refreshes(
     output_dir: str,
 ) -> None:
     """Store a batch's sales under the hour they were made in, then recompute and upsert every refresh in reach."""
+    spark = batch.sparkSession
     minute = F.floor((F.col("last_tick") - LOOKBACK_TICKS) / TICKS_PER_MINUTE)
     sales = sales.withColumns({"minute": minute, "epoch_hour": F.floor(minute / 60), "batch_id": F.lit(batch_id)})
     writer = sales.write.partitionBy("epoch_hour", "batch_id").option("partitionOverwriteMode", "dynamic")
@@ -97,15 +103,17 @@ def _correct_refreshes(
     minutes = {row.minute for row in created.distinct().collect()} - {None}
     stale = {minute + offset for minute in minutes for offset in range(REACH_MINUTES + 1)}
     needed = {minute - offset for minute in stale for offset in range(REACH_MINUTES + 1)}
-    hours = {minute // 60 for minute in needed}
-    nearby = read_if_exists(sales.sparkSession, f"{output_dir}/sales", sales.schema, "epoch_hour", hours)
+    stale_minutes, needed_minutes = (
+        spark.createDataFrame(pa.table({"minute": pa.array(wanted, pa.int64())})) for wanted in (stale, needed)
+    )
 
-    refresh_minute = F.floor(F.col("tick") / TICKS_PER_MINUTE)
+    stored = read_if_exists(spark, f"{output_dir}/sales", sales.schema, "epoch_hour", {m // 60 for m in needed})
     refreshes = (
-        per_refresh(nearby.where(F.col("minute").isin(needed)))
-        .where(refresh_minute.isin(stale))
+        per_refresh(stored.join(needed_minutes, "minute", "left_semi"))
+        .withColumn("minute", F.floor(F.col("tick") / TICKS_PER_MINUTE))
+        .join(stale_minutes, "minute", "left_semi")
         .withColumn("refresh_at", F.timestamp_seconds(F.col("tick") * REFRESH.seconds))
-        .withColumn("epoch_hour", F.floor(refresh_minute / 60))
-        .drop("tick")
+        .withColumn("epoch_hour", F.floor(F.col("minute") / 60))
+        .drop("tick", "minute")
     )
-    upsert(refreshes, f"{output_dir}/refreshes", keys, "epoch_hour", touched={minute // 60 for minute in stale})
+    upsert(refreshes, f"{output_dir}/refreshes", keys, "epoch_hour", touched={m // 60 for m in stale})
