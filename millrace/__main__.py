@@ -41,7 +41,7 @@ JOB_MODULES = [
 ]
 
 # Functions that take a session but only serve other jobs.
-NOT_JOBS = {"input_fingerprint", "last_delivery_days", "served_models"}
+NOT_JOBS = {"daily_features", "daily_labels", "last_delivery_days", "served_models"}
 
 
 def find_jobs() -> dict[str, Callable]:

@@ -9,6 +9,8 @@ The feature store is four Parquet tables in one folder:
     weather_forecasts  hourly forecasts, partitioned by day of issue
     daily_air_quality  the labels, partitioned by month
     daily_weather      the features, partitioned by month of issue
+
+Jobs that need only daily rows take either kind of folder as ``data_dir``. Given a feature store, they skip the rollup.
 """
 
 import math
@@ -20,6 +22,7 @@ from functools import reduce
 from itertools import pairwise
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +114,26 @@ def air_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_forecasts(latest)
 
 
+def daily_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily PM2.5 in a folder: rolled up if it holds deliveries, and as stored if it is a feature store."""
+    try:
+        return air_daily_quality(spark, data_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.schema(DAILY_AIR_QUALITY).parquet(f"{data_dir}/daily_air_quality").drop("month")
+
+
+def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily weather in a folder: rolled up if it holds deliveries, and as stored if it is a feature store."""
+    try:
+        return air_daily_weather(spark, data_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.schema(DAILY_WEATHER).parquet(f"{data_dir}/daily_weather").drop("month")
+
+
 def air_validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -239,12 +262,18 @@ def air_feature_backfill(
     output_dir = output_dir or new_run_dir(spark, "air-features")
     readings = spark.read.schema(AIR_OBSERVATIONS).parquet(f"{data_dir}/air_observations.parquet")
     forecasts = spark.read.schema(WEATHER_FORECASTS).parquet(f"{data_dir}/weather_forecasts.parquet")
-    if last_day or days:
-        last_day = F.lit(last_day or readings.agg(F.max(utc_day("measured_at"))).first()[0])
-        oldest = days - 1 if days else math.inf
-        readings = readings.where(F.datediff(last_day, utc_day("measured_at")).between(0, oldest))
-        days_since_issue = F.datediff(last_day, utc_day("forecast_for")) + F.col("lead_days").cast("bigint")
-        forecasts = forecasts.where(days_since_issue.between(0, oldest))
+    if days and not last_day:
+        last_day = readings.agg(F.max(utc_day("measured_at"))).first()[0]
+    # The conditions on forecast_for follow from those on the day of issue, but only they can skip files.
+    issued_on = F.date_sub(utc_day("forecast_for"), "lead_days")
+    if last_day:
+        end = datetime.combine(last_day + timedelta(days=1), time(), UTC)
+        readings = readings.where(F.col("measured_at") < end)
+        forecasts = forecasts.where((issued_on <= last_day) & (F.col("forecast_for") < end + timedelta(max(LEADS))))
+    if last_day and days:
+        start = end - timedelta(days=days)
+        readings = readings.where(F.col("measured_at") >= start)
+        forecasts = forecasts.where((issued_on >= start.date()) & (F.col("forecast_for") >= start))
     load_features(readings, forecasts, output_dir, "backfill", strict, reset)
 
     contents = []
@@ -366,7 +395,7 @@ def point_in_time_join(
 def air_inference_features(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Fetch every station's seven days of features issued on a date, by default the latest, and flag the gaps."""
     # Left lazy, the rollup is computed for the one date only: the stations and the latest date need just a scan.
-    weather = air_daily_weather(spark, data_dir)
+    weather = daily_features(spark, data_dir)
     return issued_features(weather, [as_of or weather.agg(F.max("issued_on")).first()[0]])
 
 
@@ -394,7 +423,7 @@ def issued_features(weather: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 def air_calendar_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the daily PM2.5 of exactly one, two and three calendar days earlier. Days that lack one are dropped."""
-    quality = air_daily_quality(spark, data_dir)
+    quality = daily_labels(spark, data_dir)
     by_day = Window.partitionBy("location_id").orderBy(F.unix_date("day"))
     lags = [F.first("pm2_5").over(by_day.rangeBetween(-days, -days)).alias(f"lag{days}") for days in (1, 2, 3)]
     return quality.select("location_id", "day", "pm2_5", *lags).dropna()

@@ -27,8 +27,8 @@ from millrace.plans.air_features import (
     DAILY_WEATHER,
     LEADS,
     WEATHER_FEATURES,
-    air_daily_quality,
-    air_daily_weather,
+    daily_features,
+    daily_labels,
     issued_features,
     last_delivery_days,
     load_deliveries,
@@ -61,9 +61,10 @@ REGISTRY = """
 """
 
 
-def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> Row:
-    """A value that changes when a file of these tables is added, removed or rewritten. No data is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> Row:
+    """A value that changes when a file of readings or weather is added, removed or rewritten. No data is read."""
+    tables = "{air_observations.parquet,weather_forecasts.parquet,daily_air_quality,daily_weather}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir}/{tables}")
     return files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
 
 
@@ -74,40 +75,34 @@ def split_in_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_test", F.col("day") >= F.lit(test_start))
 
 
-def pin_training_set(
-    quality: DataFrame, weather: DataFrame, path: str, sources: Sequence[str], before: Row
+def air_training_set(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Write the labels beside the weather forecast of the day before, split in time, and return them as written.
+    """Set the daily labels beside the weather that was forecast the day before, split in time, and pin the result.
 
-    Fails if ``path`` exists, or if the tables at ``sources`` no longer have the fingerprint they had ``before``.
+    It is written once under a run id, where later loads cannot alter it. The job stops if a load alters its inputs
+    while it reads them.
     """
-    spark = quality.sparkSession
     ensure_checkpoint_dir(spark)
+    model_dir = model_dir or new_run_dir(spark, "air-models")
+    fingerprint = _input_fingerprint(spark, data_dir)
+    weather = daily_features(spark, data_dir).where(F.col("lead_days") == 1)
     features = [F.col(name).cast("double") for name in FEATURE_SETS["v2"]]
     rows = (
-        quality.join(weather.where(F.col("lead_days") == 1), ["location_id", "day"])
+        daily_labels(spark, data_dir)
+        .join(weather, ["location_id", "day"])
         .select("location_id", "day", "pm2_5", "pm2_5_lag1", *features)
         .checkpoint()
     )
-    if input_fingerprint(spark, sources) != before:
+    if _input_fingerprint(spark, data_dir) != fingerprint:
         raise RuntimeError("The inputs changed while the training set was read; run it again.")
+
     rows = split_in_time(rows)
+    path = f"{model_dir}/training_sets/{run_id or uuid.uuid4().hex}"
     rows.write.parquet(path, mode="errorifexists")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def air_training_set(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Build the training set and pin it under a run id, where later loads cannot alter it."""
-    model_dir = model_dir or new_run_dir(spark, "air-models")
-    sources = [f"{data_dir}/air_observations.parquet", f"{data_dir}/weather_forecasts.parquet"]
-    before = input_fingerprint(spark, sources)
-    quality, weather = air_daily_quality(spark, data_dir), air_daily_weather(spark, data_dir)
-    path = f"{model_dir}/training_sets/{run_id or uuid.uuid4().hex}"
-    return pin_training_set(quality, weather, path, sources, before)
-
-
 def served_models(spark: SparkSession, model_dir: str) -> dict[str, Row]:
     """The registry entries of the champion and the challenger, as far as they exist."""
     registry = read_if_exists(spark, f"{model_dir}/registry", REGISTRY)
@@ -115,17 +110,22 @@ def served_models(spark: SparkSession, model_dir: str) -> dict[str, Row]:
     return {row.alias: row.entry for row in latest.collect()}
 
 
-def train_and_register(rows: DataFrame, feature_sets: Sequence[str], model_dir: str, run_id: str) -> None:
-    """Fit, save, score and register one new version per feature set on a pinned training set.
+def air_train_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, feature_sets: Sequence[str] = ("v1", "v2")
+) -> DataFrame:
+    """Train and register a model per feature set, and return its test scores beside those of "same as yesterday".
 
     The first version becomes the champion, and so does a new version of the champion's feature set. Any other
     becomes the challenger.
     """
-    spark = rows.sparkSession
+    model_dir = model_dir or new_run_dir(spark, "air-models")
+    run_id = uuid.uuid4().hex
+    rows = air_training_set(spark, data_dir, model_dir, run_id)
     train_rows = rows.where(~F.col("is_test")).count()
     if train_rows == 0:
         logger.warning("Run %s has no training rows, so no model was registered.", run_id)
-        return
+        return spark.createDataFrame([], REGISTRY).drop("revision", "version", "run_id")
+
     served = served_models(spark, model_dir)
     champion_set = served["champion"].feature_set if served else feature_sets[0]
     last_revision = max((entry.revision for entry in served.values()), default=0)
@@ -160,15 +160,7 @@ def train_and_register(rows: DataFrame, feature_sets: Sequence[str], model_dir:
     registered = reduce(DataFrame.unionByName, [entry.result() for entry in entries])
     registered.write.parquet(f"{model_dir}/registry", mode="append")
 
-
-def air_train_models(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, feature_sets: Sequence[str] = ("v1", "v2")
-) -> DataFrame:
-    """Train and register a model per feature set, and return its test scores beside those of "same as yesterday"."""
-    model_dir = model_dir or new_run_dir(spark, "air-models")
-    run_id = uuid.uuid4().hex
-    train_and_register(air_training_set(spark, data_dir, model_dir, run_id), feature_sets, model_dir, run_id)
-    registry = read_if_exists(spark, f"{model_dir}/registry", REGISTRY)
+    registry = spark.read.schema(REGISTRY).parquet(f"{model_dir}/registry")
     return registry.where(F.col("run_id") == run_id).drop("revision", "version", "run_id")
 
 
@@ -241,7 +233,7 @@ def air_batch_forecast(
     if model_dir is None:
         model_dir = new_run_dir(spark, "air-models")
         air_train_models(spark, data_dir, model_dir)
-    predictions = forecast(air_daily_weather(spark, data_dir), model_dir, output_dir, as_of)
+    predictions = forecast(daily_features(spark, data_dir), model_dir, output_dir, as_of)
     return predictions.select("location_id", "model_version", "lead_days", "as_of", "day", "pm2_5")
 
 
@@ -258,9 +250,9 @@ def air_backtest(
     if model_dir is None:
         model_dir = new_run_dir(spark, "air-models")
         air_train_models(spark, data_dir, model_dir)
-    predictions = forecast(air_daily_weather(spark, data_dir), model_dir, output_dir, as_of, days)
+    predictions = forecast(daily_features(spark, data_dir), model_dir, output_dir, as_of, days)
 
-    measured = air_daily_quality(spark, data_dir).select("location_id", "day", F.col("pm2_5").alias("measured"))
+    measured = daily_labels(spark, data_dir).select("location_id", "day", F.col("pm2_5").alias("measured"))
     return (
         predictions.join(measured, ["location_id", "day"], "left")
         .select("location_id", "as_of", "model_version", "lead_days", "day", "pm2_5", "measured")
@@ -277,27 +269,20 @@ def air_daily_cycle(
     those. The stages share only what is stored. Returns all stored predictions beside what was measured.
     """
     output_dir = output_dir or new_run_dir(spark, "air-cycle")
-    quality_dir, weather_dir = f"{output_dir}/daily_air_quality", f"{output_dir}/daily_weather"
     days = [day] if day else last_delivery_days(spark, data_dir, 3)
     if not days:
         raise ValueError("Nothing has been delivered yet.")
 
     if day is None:
         load_deliveries(spark, data_dir, output_dir, days[0] - timedelta(days=1), catch_up=True)
-        run_id, sources = uuid.uuid4().hex, [quality_dir, weather_dir]
-        before = input_fingerprint(spark, sources)
-        quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(quality_dir)
-        weather = spark.read.schema(DAILY_WEATHER).parquet(weather_dir)
-        rows = pin_training_set(quality, weather, f"{output_dir}/training_sets/{run_id}", sources, before)
-        train_and_register(rows, list(FEATURE_SETS), output_dir, run_id)
-
+        air_train_models(spark, output_dir, model_dir=output_dir)
     for delivery_day in days:
         load_deliveries(spark, data_dir, output_dir, delivery_day)
-        weather = spark.read.schema(DAILY_WEATHER).parquet(weather_dir)
-        forecast(weather, output_dir, output_dir, as_of=delivery_day - timedelta(days=1))
+        weather = spark.read.schema(DAILY_WEATHER).parquet(f"{output_dir}/daily_weather")
+        forecast(weather, model_dir=output_dir, output_dir=output_dir, as_of=delivery_day - timedelta(days=1))
 
     predictions = spark.read.schema(AIR_PREDICTIONS).parquet(f"{output_dir}/air_predictions.parquet")
-    quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(quality_dir)
+    quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(f"{output_dir}/daily_air_quality")
     measured = quality.select("location_id", "day", F.col("pm2_5").alias("measured"))
     return predictions.join(measured, ["location_id", "day"], "left").select(
         "location_id", "as_of", "model_version", "lead_days", "day", "pm2_5", "measured"
@@ -338,8 +323,8 @@ def air_feature_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or new_run_dir(spark, "air-sweeps")
     by_day = Window.partitionBy("location_id").orderBy(F.unix_date("day"))
     lags = {f"lag{days}": F.first("pm2_5").over(by_day.rangeBetween(-days, -days)) for days in (1, 2, 3)}
-    labels = air_daily_quality(spark, data_dir).withColumns(lags).dropna()
-    weather = air_daily_weather(spark, data_dir).where(F.col("lead_days") == 1)
+    labels = daily_labels(spark, data_dir).withColumns(lags).dropna()
+    weather = daily_features(spark, data_dir).where(F.col("lead_days") == 1)
     rows = split_in_time(labels.join(weather, ["location_id", "day"]).checkpoint())
 
     scores = []
@@ -362,9 +347,9 @@ def air_horizon_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     by_day = Window.partitionBy("location_id").orderBy(F.unix_date("day"))
     lags = F.array(*[F.first("pm2_5").over(by_day.rangeBetween(-lead, -lead)) for lead in LEADS])
     rows = (
-        air_daily_quality(spark, data_dir)
+        daily_labels(spark, data_dir)
         .withColumn("lags", lags)
-        .join(air_daily_weather(spark, data_dir), ["location_id", "day"])
+        .join(daily_features(spark, data_dir), ["location_id", "day"])
         .withColumn("lag", F.element_at("lags", F.col("lead_days")))
         .where(F.col("lag").isNotNull())
         .select("lead_days", "day", "pm2_5", "lag", *FEATURE_SETS["v2"])

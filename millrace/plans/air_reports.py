@@ -1,7 +1,7 @@
 """Reports on measured PM2.5, and monitoring of the stored predictions against it.
 
-Measured values are the daily labels of `air_daily_quality`. Until the first forecast has run there is no table of
-predictions, and the reports read it as empty.
+``data_dir`` holds the predictions and either the hourly deliveries or a feature store. Until the first forecast has
+run there is no table of predictions, and the reports read it as empty.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.plans.air_features import EXACT, WEATHER_FEATURES, air_daily_quality, air_daily_weather
+from millrace.plans.air_features import EXACT, WEATHER_FEATURES, daily_features, daily_labels
 from millrace.sources.schemas import AIR_PREDICTIONS
 from millrace.sources.tables import ensure_checkpoint_dir, read_if_exists
 
@@ -22,14 +22,14 @@ CHALLENGER = "3"
 def air_weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each station's mean daily PM2.5 on weekends and on weekdays."""
     mean = F.round(F.avg(F.col("pm2_5").cast(EXACT)), 1).cast("double")
-    quality = air_daily_quality(spark, data_dir)
+    quality = daily_labels(spark, data_dir)
     return quality.groupBy("location_id", "is_weekend").agg(F.count("*").alias("days"), mean.alias("pm2_5"))
 
 
 def air_table_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows and stations each daily table has, and its first and last day."""
-    quality = air_daily_quality(spark, data_dir).withColumn("table_name", F.lit("daily_air_quality"))
-    weather = air_daily_weather(spark, data_dir).withColumn("table_name", F.lit("daily_weather"))
+    quality = daily_labels(spark, data_dir).withColumn("table_name", F.lit("daily_air_quality"))
+    weather = daily_features(spark, data_dir).withColumn("table_name", F.lit("daily_weather"))
     return (
         quality.unionByName(weather, allowMissingColumns=True)
         .groupBy("table_name")
@@ -50,7 +50,7 @@ def air_observed_range(
     The range ends on the last measured day and is seven days long, unless told otherwise.
     """
     ensure_checkpoint_dir(spark)
-    quality = air_daily_quality(spark, data_dir).select("location_id", "day", "pm2_5")
+    quality = daily_labels(spark, data_dir).select("location_id", "day", "pm2_5")
     if end is None:
         quality = quality.checkpoint()
         end = quality.agg(F.max("day")).first()[0]
@@ -78,16 +78,16 @@ def air_observed_summary(
 
 def air_issued_weather(spark: SparkSession, data_dir: str, issued_on: date | None = None) -> DataFrame:
     """List the daily weather forecast that was issued on one day, by default the latest."""
-    weather = air_daily_weather(spark, data_dir)
+    weather = daily_features(spark, data_dir)
     issued_on = issued_on or weather.agg(F.max("issued_on")).first()[0]
     return weather.where(F.col("issued_on") == issued_on)
 
 
 def air_latest_training_rows(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Show each station's newest labels beside the weather that was forecast the day before."""
-    weather = air_daily_weather(spark, data_dir).where(F.col("lead_days") == 1)
+    weather = daily_features(spark, data_dir).where(F.col("lead_days") == 1)
     return (
-        air_daily_quality(spark, data_dir)
+        daily_labels(spark, data_dir)
         .join(weather, ["location_id", "day"])
         .withColumn("rnk", F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("day"))))
         .where(F.col("rnk") <= days)
@@ -168,7 +168,7 @@ def prediction_errors(predictions: DataFrame, quality: DataFrame, last_days: int
 def air_last_day_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every prediction made for the last measured day beside the measurement."""
     predictions = read_if_exists(spark, f"{data_dir}/air_predictions.parquet", AIR_PREDICTIONS)
-    errors = prediction_errors(predictions, air_daily_quality(spark, data_dir), last_days=1)
+    errors = prediction_errors(predictions, daily_labels(spark, data_dir), last_days=1)
     return errors.select("location_id", "model_version", "as_of", "day", "lead_days", "predicted", "measured")
 
 
@@ -176,7 +176,7 @@ def air_prediction_history(spark: SparkSession, data_dir: str, last_days: int =
     """List the recent one-day-ahead predictions beside the measured values, with their errors."""
     predictions = read_if_exists(spark, f"{data_dir}/air_predictions.parquet", AIR_PREDICTIONS)
     next_day = predictions.where(F.col("lead_days") == 1)
-    errors = prediction_errors(next_day, air_daily_quality(spark, data_dir), last_days)
+    errors = prediction_errors(next_day, daily_labels(spark, data_dir), last_days)
     return errors.select(
         "location_id", "model_version", "as_of", "day", "predicted", "measured", F.col("abs_error").cast("double")
     )
@@ -191,7 +191,7 @@ def air_hindcast(
 ) -> DataFrame:
     """Score the stored predictions against what was measured: the mean absolute error per version and lead."""
     predictions = read_if_exists(spark, f"{data_dir}/air_predictions.parquet", AIR_PREDICTIONS)
-    errors = prediction_errors(predictions, air_daily_quality(spark, data_dir), last_days)
+    errors = prediction_errors(predictions, daily_labels(spark, data_dir), last_days)
     version = F.col("model_version")
     return errors.groupBy("model_version", "lead_days").agg(
         F.when(version == champion, "champion").when(version == challenger, "challenger").otherwise("").alias("alias"),
@@ -249,7 +249,7 @@ def regression_scores(predicted: str, measured: str, prefix: str = "") -> list[C
 def air_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score one-day-ahead predictions per station and model, beside the baseline of "same as yesterday"."""
     predictions = read_if_exists(spark, f"{data_dir}/air_predictions.parquet", AIR_PREDICTIONS)
-    errors = prediction_errors(predictions.where(F.col("lead_days") == 1), air_daily_quality(spark, data_dir))
+    errors = prediction_errors(predictions.where(F.col("lead_days") == 1), daily_labels(spark, data_dir))
     return errors.groupBy("location_id", "model_version").agg(
         F.count("*").alias("days"),
         *regression_scores("predicted", "measured"),

@@ -228,16 +228,19 @@ def linucb_update_models(
 ) -> DataFrame:
     """Fold the feedback into stored statistics, and solve the weights ``theta`` of every catalogue product.
 
-    The result goes to ``updated_statistics`` and the stored table stays as it is, so a rerun adds nothing twice.
-    Without a ``statistics_dir``, the history is pretrained first.
+    The result is written under ``output_dir`` and the stored statistics stay as they are, so a rerun adds nothing
+    twice. Without a ``statistics_dir``, the history is pretrained first.
     """
     output_dir = output_dir or new_run_dir(spark, "linucb")
+    updated_dir = f"{output_dir.rstrip('/')}/updated_statistics"
+    if statistics_dir and statistics_dir.rstrip("/") == updated_dir:
+        raise ValueError("An update cannot overwrite the statistics that it starts from; choose another output_dir.")
     stored = spark.read.parquet(statistics_dir) if statistics_dir else linucb_pretrain(spark, data_dir, output_dir)
     feedback = spark.read.schema(FEEDBACK_EVENTS).parquet(f"{data_dir}/feedback_events.parquet")
     products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
 
-    add_events(stored, usable_events(feedback)).write.parquet(f"{output_dir}/updated_statistics", mode="overwrite")
-    models = solve(spark.read.schema(stored.schema).parquet(f"{output_dir}/updated_statistics"))
+    add_events(stored, usable_events(feedback)).write.parquet(updated_dir, mode="overwrite")
+    models = solve(spark.read.schema(stored.schema).parquet(updated_dir))
 
     def times_b(row: Column) -> Column:
         return F.aggregate(F.zip_with(row, "b", lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
@@ -314,7 +317,7 @@ def linucb_daily_loop(spark: SparkSession, data_dir: str, output_dir: str | None
     # Stored by day, the visits are read once in all rather than once per day.
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("visit_time") / 86_400).cast("int"))
     visits = with_context(visits, users).select("visit_id", "context_vector", "shown", utc_day.alias("day"))
-    writer = visits.write.partitionBy("day").option("partitionOverwriteMode", "static")
+    writer = visits.hint("rebalance", "day").write.partitionBy("day").option("partitionOverwriteMode", "static")
     writer.parquet(f"{output_dir}/visits", mode="overwrite")
     visits = spark.read.schema(visits.schema).parquet(f"{output_dir}/visits")
     days = sorted(row.day for row in visits.select("day").distinct().collect())

@@ -22,7 +22,7 @@ from millrace.plans.sales import (
     revenue_per_refresh,
 )
 from millrace.sources.schemas import SHOP_ORDER_ITEMS, SHOP_PRODUCTS, SHOP_USERS
-from millrace.sources.tables import new_run_dir, read_if_exists, upsert
+from millrace.sources.tables import MAX_FILES_PER_TASK, new_run_dir, read_if_exists, upsert
 
 TICKS_PER_MINUTE = timedelta(minutes=1) // REFRESH
 
@@ -94,13 +94,16 @@ def _correct_refreshes(
 ) -> None:
     """Store a batch's sales under the hour they were made in, then recompute and upsert every refresh in reach."""
     spark = batch.sparkSession
+    created = batch.select(F.floor(F.unix_seconds(parse_instant(F.col("created_at"))) / 60).alias("minute"))
+    minutes = {row.minute for row in created.distinct().collect()} - {None}
+
     minute = F.floor((F.col("last_tick") - LOOKBACK_TICKS) / TICKS_PER_MINUTE)
     sales = sales.withColumns({"minute": minute, "epoch_hour": F.floor(minute / 60), "batch_id": F.lit(batch_id)})
+    if len({m // 60 for m in minutes}) > MAX_FILES_PER_TASK:
+        sales = sales.hint("rebalance", "epoch_hour")
     writer = sales.write.partitionBy("epoch_hour", "batch_id").option("partitionOverwriteMode", "dynamic")
     writer.parquet(f"{output_dir}/sales", mode="overwrite")
 
-    created = batch.select(F.floor(F.unix_seconds(parse_instant(F.col("created_at"))) / 60).alias("minute"))
-    minutes = {row.minute for row in created.distinct().collect()} - {None}
     stale = {minute + offset for minute in minutes for offset in range(REACH_MINUTES + 1)}
     needed = {minute - offset for minute in stale for offset in range(REACH_MINUTES + 1)}
     stale_minutes, needed_minutes = (

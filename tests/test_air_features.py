@@ -85,6 +85,12 @@ def test_odd_deliveries_match_sql(spark, odd_dir, job):
     assert_same_rows(job(spark, odd_dir), run_sql(JOBS[job], odd_dir))
 
 
+def test_a_feature_store_serves_the_same_daily_rows_as_the_deliveries(spark, odd_dir, output_dir):
+    air_features.air_feature_backfill(spark, odd_dir, output_dir, last_day=hour(20).date())
+    for job in (air_models.air_training_set, air_features.air_inference_features, air_reports.air_observed_summary):
+        assert_same_rows(job(spark, output_dir), run_sql(JOBS[job], odd_dir))
+
+
 def test_a_revision_changes_the_next_lag_and_rewrites_only_its_own_day(spark, inputs, output_dir):
     readings = [("a", hour(day), 10.0 + day, hour(day + 1)) for day in range(4)]
     inputs.add("air_observations", [*readings, ("a", hour(1), 50.0, hour(9)), ("a", hour(2), -5.0, hour(9))])

@@ -144,15 +144,17 @@ def test_at_every_lead_both_models_beat_the_lag(spark, planted_dir):
         assert max(without_lag, with_lag) < baseline
 
 
-def test_pinning_stops_if_the_inputs_changed(spark, planted_dir, inputs, output_dir):
+def test_pinning_stops_if_a_delivery_arrives_meanwhile(spark, planted_dir, inputs, monkeypatch):
     shutil.copytree(planted_dir, inputs.dir)
-    sources = [f"{inputs.dir}/air_observations.parquet"]
-    before = air_models.input_fingerprint(spark, sources)
-    quality = air_features.air_daily_quality(spark, inputs.dir)
-    weather = air_features.air_daily_weather(spark, inputs.dir)
-    inputs.add("air_observations", [("0", midnight(5), 99.0, midnight(99))])
+
+    def read_during_a_delivery(spark, data_dir):
+        labels = air_features.daily_labels(spark, data_dir)
+        inputs.add("air_observations", [("0", midnight(5), 99.0, midnight(99))])
+        return labels
+
+    monkeypatch.setattr(air_models, "daily_labels", read_during_a_delivery)
     with pytest.raises(RuntimeError, match="inputs changed"):
-        air_models.pin_training_set(quality, weather, output_dir, sources, before)
+        air_models.air_training_set(spark, inputs.dir)
 
 
 @pytest.mark.parametrize(

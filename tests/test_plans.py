@@ -52,6 +52,11 @@ def test_copies_of_a_change_are_dropped_before_the_shuffle(spark, sample_dir, fi
     assert plan.count("from_json") == 2
 
 
+def test_the_dashboard_feed_skips_earlier_days_in_the_scan(spark, sample_dir, capsys):
+    sales.dashboard_recent_items(spark, sample_dir, now=at(0)).explain("formatted")
+    assert "GreaterThanOrEqual(created_at,2025-0" in capsys.readouterr().out
+
+
 def test_inference_rolls_up_one_date_only(spark, sample_dir, final_plan):
     plan = final_plan(air_features.air_inference_features(spark, sample_dir)).split("== Initial Plan ==")[0]
     (first_rollup_step,) = [line for line in plan.splitlines() if "partial_max_by" in line]
