@@ -27,7 +27,7 @@ from millrace.plans import (
     sales,
     user_features,
 )
-from millrace.sources import database, kafka
+from millrace.sources import connectors
 from millrace.streaming import change_capture as change_streams
 from millrace.streaming import leaderboards as score_streams
 from millrace.streaming import orders as order_streams
@@ -35,9 +35,23 @@ from millrace.streaming import recommender as recommender_streams
 from millrace.streaming import sales as sales_streams
 
 JOB_MODULES = [
-    *[leaderboards, score_streams, orders, order_streams, change_capture, change_streams, sales, sales_streams],
-    *[air_features, air_models, air_reports],
-    *[user_features, product_features, linucb, policies, recommender_streams, database, kafka],
+    leaderboards,
+    score_streams,
+    orders,
+    order_streams,
+    change_capture,
+    change_streams,
+    sales,
+    sales_streams,
+    air_features,
+    air_models,
+    air_reports,
+    user_features,
+    product_features,
+    linucb,
+    policies,
+    recommender_streams,
+    connectors,
 ]
 
 # Functions that take a session but only serve other jobs.

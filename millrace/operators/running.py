@@ -26,7 +26,7 @@ def with_running(
 ) -> DataFrame:
     """Add, under each name in ``values``, the aggregate of that value over the group's rows so far.
 
-    ``rows`` is read twice, so persist or checkpoint it if it is costly.
+    ``rows`` is read twice, so checkpoint or store it if it is costly.
 
     Args:
         aggregate: ``F.sum``, ``F.max`` or ``F.min``.

@@ -180,7 +180,7 @@ def _unit_vectors(batch: pa.RecordBatch, vocabulary: np.ndarray, idf: np.ndarray
 
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal columns for the part of a block that lies outside the span of the basis."""
-    # The second round removes what rounding left over from the first.
+    # Doing it twice removes what rounding left over the first time.
     for _ in range(2):
         size = np.sum(block**2)
         block = block - basis @ (basis.T @ block)

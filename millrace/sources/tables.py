@@ -72,9 +72,14 @@ def upsert(
         prefer: Of a key's stored and new rows, the first in this order stays. A new row wins a tie.
         touched: The partitions that the updates can fall in, if known. Otherwise they are staged to find out.
     """
+    spark = updates.sparkSession
     if touched is None:
-        updates, touched = _stage(updates, path, partition)
-    stored = read_if_exists(updates.sparkSession, path, updates.schema, partition, touched)
+        # Readers of the table skip folders that start with an underscore.
+        updates.write.parquet(f"{path}/_staging/rows", mode="overwrite")
+        updates = spark.read.schema(updates.schema).parquet(f"{path}/_staging/rows")
+        touched = [row[0] for row in updates.select(partition).distinct().collect()]
+
+    stored = read_if_exists(spark, path, updates.schema, partition, touched)
     # A row for any other partition would replace that partition's stored rows.
     stray = F.raise_error("An update lies outside the touched partitions.")
     best_first = Window.partitionBy(*keys).orderBy(*prefer, "is_stored")
@@ -95,10 +100,14 @@ def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition:
 
     Every rewritten partition is stamped with the batch id, so a replay skips the partitions it has reached before.
     """
+    spark = increments.sparkSession
     stamp = F.lit(batch_id).cast("bigint")
     measures = [field for field in increments.schema if field.name not in (*keys, partition)]
-    increments, touched = _stage(increments.withColumn("batch_id", stamp), path, partition)
-    stored = read_if_exists(increments.sparkSession, path, increments.schema, partition, touched)
+    increments.write.parquet(f"{path}/_staging/rows", mode="overwrite")
+    increments = spark.read.schema(increments.schema).parquet(f"{path}/_staging/rows").withColumn("batch_id", stamp)
+    touched = [row[0] for row in increments.select(partition).distinct().collect()]
+
+    stored = read_if_exists(spark, path, increments.schema, partition, touched)
     reached = [row[0] for row in stored.where(F.col("batch_id") == stamp).select(partition).distinct().collect()]
     totals = (
         increments.where(~F.col(partition).isin(reached))
@@ -110,10 +119,3 @@ def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition:
     if len(touched) > MAX_FILES_PER_TASK:
         totals = totals.hint("rebalance", partition)
     totals.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-
-
-def _stage(rows: DataFrame, path: str, partition: str) -> tuple[DataFrame, list]:
-    """Compute rows once, into a folder that the table's readers skip. Returns them with the partitions they touch."""
-    rows.write.parquet(f"{path}/_staging/rows", mode="overwrite")
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/_staging/rows")
-    return staged, [row[0] for row in staged.select(partition).distinct().collect()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.__main__ import build_parser, main
 from millrace.operators.running import with_running
 from millrace.plans import leaderboards, leaderboards_sql, sales_sql
-from millrace.sources import database, kafka, tables
+from millrace.sources import connectors, tables
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.inputs import at
 
@@ -84,7 +84,7 @@ def test_extract_copies_every_row_whatever_its_key(spark, inputs, output_dir, da
         rows.write.options(**types).jdbc(database_url, table)
 
     for connections in (8, 1):
-        summary = database.extract_shop(spark, database_url, output_dir, connections)
+        summary = connectors.extract_shop(spark, database_url, output_dir, connections)
         assert_same_rows(summary, run_sql(sales_sql.LATEST_REFRESH, inputs.dir))
         for table, rows in originals.items():
             assert_same_rows(spark.read.parquet(f"{output_dir}/{table}.parquet"), rows)
@@ -92,14 +92,14 @@ def test_extract_copies_every_row_whatever_its_key(spark, inputs, output_dir, da
 
 def test_boards_are_published_to_the_database(spark, sample_dir, output_dir, database_url):
     boards = leaderboards.leaderboards_rebuild(spark, sample_dir, output_dir)
-    assert_same_rows(database.publish_leaderboards(spark, output_dir, database_url), boards)
+    assert_same_rows(connectors.publish_leaderboards(spark, output_dir, database_url), boards)
 
 
 def test_kafka_messages_become_log_records(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = spark.createDataFrame([(b"k", "é".encode(), "t", 2, 9, at(0))], schema)
-    assert tuples(kafka.as_log_records(messages)) == [("t", 2, 9, at(0), "k", "é".encode())]
-    assert tuples(kafka.as_log_records(messages, text_values=True), "record_value") == [("é",)]
+    assert tuples(connectors.as_log_records(messages)) == [("t", 2, 9, at(0), "k", "é".encode())]
+    assert tuples(connectors.as_log_records(messages, text_values=True), "record_value") == [("é",)]
 
 
 def test_command_line_runs_a_job_and_saves_its_result(spark, sample_dir, output_dir):
