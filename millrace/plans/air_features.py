@@ -204,39 +204,38 @@ def load_features(
     forecasts, bad_forecasts = split_by_bounds(forecasts, FORECAST_BOUNDS)
     if strict and (example := bad_readings.first() or bad_forecasts.first()):
         raise ValueError(f"Load {load} has invalid rows, such as {example}.")
-    if reset:
-        for table in ("observations", "weather_forecasts", "daily_air_quality", "daily_weather"):
-            writer = readings.limit(0).write.partitionBy("loaded_at").option("partitionOverwriteMode", "static")
-            writer.parquet(f"{store_dir}/{table}", mode="overwrite")
+    latest_delivery = [F.desc("loaded_at")]
 
     def load_readings() -> None:
         bad_readings.write.parquet(f"{store_dir}/rejected/observations/load={load}", mode="overwrite")
         hourly = readings.withColumn("day", utc_day("measured_at"))
         days = [row.day for row in hourly.select("day").distinct().collect()]
-        upsert(hourly, f"{store_dir}/observations", READING_KEY, "day", prefer=[F.desc("loaded_at")], touched=days)
+        path = f"{store_dir}/observations"
+        upsert(hourly, path, READING_KEY, "day", prefer=latest_delivery, touched=days, reset=reset)
 
         # A day's mean is also the next day's lag.
         affected = {day + timedelta(days=step) for day in days for step in (0, 1)}
         needed = {day - timedelta(days=step) for day in affected for step in (0, 1)}
         daily = (
-            roll_up_readings(read_if_exists(spark, f"{store_dir}/observations", hourly.schema, "day", needed))
+            roll_up_readings(read_if_exists(spark, path, hourly.schema, "day", needed))
             .where(F.col("day").isin(affected))
             .withColumn("month", F.trunc("day", "month"))
         )
         months = {day.replace(day=1) for day in affected}
-        upsert(daily, f"{store_dir}/daily_air_quality", ["location_id", "day"], "month", touched=months)
+        upsert(daily, f"{store_dir}/daily_air_quality", ["location_id", "day"], "month", touched=months, reset=reset)
 
     def load_forecasts() -> None:
         bad_forecasts.write.parquet(f"{store_dir}/rejected/weather_forecasts/load={load}", mode="overwrite")
         hourly = forecasts.withColumn("issued_on", F.date_sub(utc_day("forecast_for"), "lead_days"))
         days = [row.issued_on for row in hourly.select("issued_on").distinct().collect()]
         path = f"{store_dir}/weather_forecasts"
-        upsert(hourly, path, FORECAST_KEY, "issued_on", prefer=[F.desc("loaded_at")], touched=days)
+        upsert(hourly, path, FORECAST_KEY, "issued_on", prefer=latest_delivery, touched=days, reset=reset)
 
         daily = roll_up_forecasts(read_if_exists(spark, path, hourly.schema, "issued_on", days))
         daily = daily.withColumn("month", F.trunc("issued_on", "month"))
         months = {day.replace(day=1) for day in days}
-        upsert(daily, f"{store_dir}/daily_weather", ["location_id", "day", "lead_days"], "month", touched=months)
+        keys = ["location_id", "day", "lead_days"]
+        upsert(daily, f"{store_dir}/daily_weather", keys, "month", touched=months, reset=reset)
 
     with ThreadPoolExecutor() as pool:
         loads = [pool.submit(inheritable_thread_target(spark)(step)) for step in (load_readings, load_forecasts)]

@@ -301,7 +301,7 @@ def held_out_errors(trials: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[f
         tested = model.transform(examples.where(F.col("is_test")))
         return tested.agg(F.round(F.avg(F.abs(F.col("prediction") - F.col("pm2_5"))), 2)).first()[0]
 
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(max_workers=16) as pool:
         errors = [
             pool.submit(inheritable_thread_target(rows.sparkSession)(fit_and_score), rows, features)
             for rows, features in trials

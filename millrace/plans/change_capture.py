@@ -120,10 +120,12 @@ def merge_changes(changes: DataFrame, path: str) -> None:
     new_rows = changes.withColumn("first_hour", F.floor(F.unix_seconds("record_ts") / 3600)).drop("record_ts")
     newest_first = [F.desc("lsn"), F.asc("partition_id"), F.asc("record_offset")]
     stored = read_if_exists(changes.sparkSession, path, new_rows.schema)
+    # A small batch is broadcast in this join, so the stored keys are scanned but not shuffled.
+    places = stored.join(changes.select("row_id").distinct(), "row_id", "left_semi")
     updates = (
         new_rows.withColumn("recency", F.row_number().over(Window.partitionBy("row_id").orderBy(*newest_first)))
         .where(F.col("recency") == 1)
-        .join(stored.select("row_id", F.col("first_hour").alias("stored_hour")), "row_id", "left")
+        .join(places.select("row_id", F.col("first_hour").alias("stored_hour")), "row_id", "left")
         .withColumn("first_hour", F.coalesce("stored_hour", "first_hour"))
         .select(new_rows.columns)
     )
@@ -244,8 +246,8 @@ def cdc_users_insert_if_absent(
     return users.select("id", "lsn", "email", "street_address", "city", "updated_at")
 
 
-def publish_snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], path: str) -> None:
-    """Write the change events between two snapshots of a table that has no change log.
+def publish_snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], output_dir: str) -> None:
+    """Write the ``change_events`` between two snapshots of a table that has no change log.
 
     Every old row gives a snapshot read, and every difference an insert, update or delete, so that applying the
     events in ``lsn`` order yields the new snapshot. They are envelopes that `parse_envelopes` can read.
@@ -265,7 +267,7 @@ def publish_snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], p
         F.to_json(F.struct(*keys)).alias("record_key"),
         F.to_json(envelope, {"ignoreNullFields": "false"}).alias("record_value"),
     )
-    events.write.parquet(path, mode="overwrite")
+    events.write.parquet(f"{output_dir}/change_events", mode="overwrite")
 
 
 def cdc_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:

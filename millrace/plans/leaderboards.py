@@ -6,7 +6,7 @@ Every record counts here, late and resent ones too. The live boards are in `mill
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.running import with_running
@@ -24,6 +24,11 @@ ROBOT_PREFIX = "RBT"
 PERSON_PREFIX = "USR"
 TEAM_LIMIT = 15
 
+# With more scores than this a player counts as busy. Only so many of them are singled out, which bounds their
+# broadcast and leaves every other player with a ten-thousandth of the scores at most.
+BUSY_PLAYER_SCORES = 20_000
+MAX_BUSY_PLAYERS = 10_000
+
 # The columns of each board that the dashboard shows as label and value.
 DASHBOARD_COLUMNS = {
     "top_teams": ("team_name", "total_score"),
@@ -216,33 +221,42 @@ def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every score its player's mean over the 10 and the 60 seconds of event time up to it, ends included."""
+    """Give every score its player's mean over the 10 and the 60 seconds of event time up to it, ends included.
+
+    Most scores need a single shuffle, into windows of one player and ten minutes. For the busiest players that could
+    still be too much for a task, so their scores are summed per millisecond first and joined to the means afterwards.
+    """
     scores = spark.read.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet")
     time = F.col("event_time_millis")
-
-    # A window holds one row per millisecond of a ten-minute block, however busy the player is. The last minute of
-    # a block is copied into the next one, whose first scores look back on it.
     block_ms = 10 * LONG_TERM_MS
     own_block = F.floor(time / block_ms)
-    instants = (
-        scores.groupBy("user_id", "event_time_millis")
-        .agg(F.sum("score").alias("score"), F.count("*").alias("plays"))
-        .withColumn("block", F.explode(F.sequence(own_block, F.floor((time + LONG_TERM_MS) / block_ms))))
-    )
-
-    # Spark extends a growing frame row by row but recomputes a sliding one, so subtract two growing frames.
     in_block = Window.partitionBy("user_id", "block").orderBy(time)
-    means = []
-    for name, span in [("short_term_avg", SHORT_TERM_MS), ("long_term_avg", LONG_TERM_MS)]:
-        too_old = in_block.rangeBetween(Window.unboundedPreceding, -span - 1)
+
+    def mean_over(span_ms: int) -> Column:
+        # Spark extends a growing frame row by row but recomputes a sliding one, so subtract two growing frames.
+        too_old = in_block.rangeBetween(Window.unboundedPreceding, -span_ms - 1)
         score = F.sum("score").over(in_block) - F.coalesce(F.sum("score").over(too_old), F.lit(0))
         plays = F.sum("plays").over(in_block) - F.coalesce(F.sum("plays").over(too_old), F.lit(0))
-        means.append((score / plays).alias(name))
-    averages = instants.select("user_id", time, "block", *means).where(F.col("block") == own_block)
+        return score / plays
+
+    def with_means(rows: DataFrame) -> DataFrame:
+        # The last minute of a block is copied into the next one, whose first scores look back on it.
+        return (
+            rows.withColumn("block", F.explode(F.sequence(own_block, F.floor((time + LONG_TERM_MS) / block_ms))))
+            .withColumns({"short_term_avg": mean_over(SHORT_TERM_MS), "long_term_avg": mean_over(LONG_TERM_MS)})
+            .where(F.col("block") == own_block)
+        )
 
-    return scores.join(averages, ["user_id", "event_time_millis"]).select(
-        "partition_id", "record_offset", "user_id", "event_time_millis", "short_term_avg", "long_term_avg"
-    )
+    counts = scores.groupBy("user_id").count().where(F.col("count") > BUSY_PLAYER_SCORES)
+    busiest = F.broadcast(counts.orderBy(F.desc("count"), "user_id").limit(MAX_BUSY_PLAYERS))
+    ordinary = with_means(scores.join(busiest, "user_id", "left_anti").withColumn("plays", F.lit(1)))
+
+    busy = scores.join(busiest, "user_id", "left_semi")
+    instants = busy.groupBy("user_id", time).agg(F.sum("score").alias("score"), F.count("*").alias("plays"))
+    busy = busy.join(with_means(instants), ["user_id", "event_time_millis"])
+
+    columns = ["partition_id", "record_offset", "user_id", "event_time_millis", "short_term_avg", "long_term_avg"]
+    return ordinary.select(columns).unionByName(busy.select(columns))
 
 
 def leaderboard_changelog(spark: SparkSession, data_dir: str, size: int = BOARD_SIZE) -> DataFrame:

@@ -41,7 +41,7 @@ def product_features_prepare(spark: SparkSession, data_dir: str, output_dir: str
     products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
     texts = products.select("product_id", "category", "price", F.concat_ws(" ", "name", "description").alias("text"))
     words = count_words(texts)
-    fit_text_model(words, f"{output_dir}/text_model")
+    fit_text_model(words).write.parquet(f"{output_dir}/text_model", mode="overwrite")
 
     categories = fit_categories(products, "category")
     price_bounds = fit_bounds(products, ["price"])
@@ -89,7 +89,7 @@ def text_embedding(spark: SparkSession, data_dir: str, output_dir: str | None =
     words = count_words(documents)
     words.write.parquet(f"{output_dir}/word_counts", mode="overwrite")
     words = spark.read.schema(words.schema).parquet(f"{output_dir}/word_counts")
-    fit_text_model(words, f"{output_dir}/text_model")
+    fit_text_model(words).write.parquet(f"{output_dir}/text_model", mode="overwrite")
     return embed(words, f"{output_dir}/text_model")
 
 
@@ -104,8 +104,8 @@ def count_words(texts: DataFrame) -> DataFrame:
     )
 
 
-def fit_text_model(words: DataFrame, path: str, vocabulary_size: int = VOCABULARY_SIZE) -> None:
-    """Fit the weights and the leading singular directions on the rows of `count_words`, and save them.
+def fit_text_model(words: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Fit the weights and the leading singular directions on the rows of `count_words`.
 
     This is block Krylov iteration (Musco and Musco, 2015). With X the matrix of all unit TF-IDF vectors, each pass
     multiplies a block of directions by XᵀX on the executors. The driver holds only those blocks, at most 170 MB
@@ -144,7 +144,7 @@ def fit_text_model(words: DataFrame, path: str, vocabulary_size: int = VOCABULAR
     loadings *= np.where((loadings**3).sum(axis=0) < 0, -1, 1)
     offsets = np.arange(len(vocabulary) + 1, dtype=np.int32) * TEXT_COMPONENTS
     model = {"word_id": vocabulary, "idf": idf, "loadings": pa.ListArray.from_arrays(offsets, loadings.ravel())}
-    words.sparkSession.createDataFrame(pa.table(model)).write.parquet(path, mode="overwrite")
+    return words.sparkSession.createDataFrame(pa.table(model))
 
 
 def embed(words: DataFrame, model_path: str) -> DataFrame:

@@ -87,12 +87,12 @@ def min_max_scaled(column: str, bounds: Row) -> Column:
     return (value - bounds.least) / (bounds.greatest - bounds.least)
 
 
-def fit_user_transforms(users: DataFrame, path: str) -> None:
-    """Save the users' bounds, their categories and the order of the feature columns, as a table of one row."""
+def fit_user_transforms(users: DataFrame) -> DataFrame:
+    """One row with the users' bounds, their categories and the order of the feature columns."""
     categories = {column: fit_categories(users, column) for column in USER_FLAGS}
     names = [*USER_NUMBERS, *[f"{column}_{value}" for column in categories for value in categories[column]]]
     lists = {name: F.lit(values).cast("array<string>") for name, values in {**categories, "columns": names}.items()}
-    fit_bounds(users, USER_NUMBERS).withColumns(lists).write.parquet(path, mode="overwrite")
+    return fit_bounds(users, USER_NUMBERS).withColumns(lists)
 
 
 def encode_users(users: DataFrame, fitted: Row) -> DataFrame:
@@ -108,7 +108,7 @@ def user_features_prepare(spark: SparkSession, data_dir: str, output_dir: str |
     """Build the user feature table, with scaled numbers and one-hot categories, and keep the fitted transforms."""
     output_dir = output_dir or new_run_dir(spark, "user-features")
     users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
-    fit_user_transforms(users, f"{output_dir}/user_transforms")
+    fit_user_transforms(users).write.parquet(f"{output_dir}/user_transforms", mode="overwrite")
     fitted = spark.read.parquet(f"{output_dir}/user_transforms").first()
     features = encode_users(users, fitted)
 
@@ -134,7 +134,7 @@ def new_user_features(
     output_dir = output_dir or new_run_dir(spark, "new-user-features")
     users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
     is_earlier = F.coalesce(parse_instant(F.col("created_at")) < fitted_before, F.lit(False))
-    fit_user_transforms(users.where(is_earlier), f"{output_dir}/user_transforms")
+    fit_user_transforms(users.where(is_earlier)).write.parquet(f"{output_dir}/user_transforms", mode="overwrite")
     return encode_users(users.where(~is_earlier), spark.read.parquet(f"{output_dir}/user_transforms").first())
 
 

@@ -65,21 +65,25 @@ def upsert(
     partition: str,
     prefer: Sequence[Column] = (),
     touched: Collection | None = None,
+    reset: bool = False,
 ) -> None:
     """Merge rows into a table that holds one row per key. A key's ``partition`` value must never change.
 
     Args:
         prefer: Of a key's stored and new rows, the first in this order stays. A new row wins a tie.
         touched: The partitions that the updates can fall in, if known. Otherwise they are staged to find out.
+        reset: Write the table anew from these rows alone. It needs ``touched``.
     """
     spark = updates.sparkSession
     if touched is None:
+        if reset:
+            raise ValueError("A reset would overwrite the staged updates, so it needs the touched partitions.")
         # Readers of the table skip folders that start with an underscore.
         updates.write.parquet(f"{path}/_staging/rows", mode="overwrite")
         updates = spark.read.schema(updates.schema).parquet(f"{path}/_staging/rows")
         touched = [row[0] for row in updates.select(partition).distinct().collect()]
 
-    stored = read_if_exists(spark, path, updates.schema, partition, touched)
+    stored = updates.limit(0) if reset else read_if_exists(spark, path, updates.schema, partition, touched)
     # A row for any other partition would replace that partition's stored rows.
     stray = F.raise_error("An update lies outside the touched partitions.")
     best_first = Window.partitionBy(*keys).orderBy(*prefer, "is_stored")
@@ -92,7 +96,8 @@ def upsert(
     )
     if len(touched) > MAX_FILES_PER_TASK:
         merged = merged.hint("rebalance", partition)
-    merged.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    writer = merged.write.partitionBy(partition).option("partitionOverwriteMode", "static" if reset else "dynamic")
+    writer.parquet(path, mode="overwrite")
 
 
 def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition: str, batch_id: int) -> None:

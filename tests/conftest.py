@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests.inputs import Inputs
 
+# The tests are thousands of tiny jobs, too short to repay the optimizing compiler.
+SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"{SHORT_JOBS_JVM} -Dderby.system.home={scratch}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -157,7 +157,8 @@ def test_snapshot_diff_replays_into_the_new_snapshot(spark, output_dir):
     new = spark.createDataFrame([(1, "a"), (2, None), (3, None), (5, "e")], "id int, city string")
     change_capture.publish_snapshot_diff(old, new, ["id"], output_dir)
 
-    events = [(json.loads(key)["id"], json.loads(value)) for key, value in tuples(spark.read.parquet(output_dir))]
+    written = tuples(spark.read.parquet(f"{output_dir}/change_events"))
+    events = [(json.loads(key)["id"], json.loads(value)) for key, value in written]
     assert [(key, event["op"]) for key, event in events if event["op"] != "r"] == [(3, "u"), (4, "d"), (5, "c")]
     table = {}
     for key, event in sorted(events, key=lambda pair: pair[1]["source"]["lsn"]):

@@ -140,7 +140,7 @@ def test_text_embedding_matches_a_full_svd_and_embeds_new_texts(spark, inputs, o
 
 def test_words_outside_the_vocabulary_still_count_toward_the_length(spark, output_dir):
     words = product_features.count_words(spark.createDataFrame([(0, "a"), (1, "a b c d")], "n int, text string"))
-    product_features.fit_text_model(words, output_dir, vocabulary_size=1)
+    product_features.fit_text_model(words, vocabulary_size=1).write.parquet(output_dir)
     assert [txt[0] for _, txt in tuples(product_features.embed(words, output_dir))] == pytest.approx([1, 0.5])
 
 

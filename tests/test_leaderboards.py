@@ -100,6 +100,13 @@ def test_hot_streak_stream_drops_the_same_scores_across_restarts(spark, inputs,
     assert tuples(spark.read.parquet(f"{output_dir}/dropped_scores"), "record_offset") == too_late
 
 
+def test_trailing_averages_are_the_same_for_players_that_count_as_busy(spark, inputs, monkeypatch):
+    monkeypatch.setattr(leaderboards, "BUSY_PLAYER_SCORES", 20)
+    monkeypatch.setattr(leaderboards, "MAX_BUSY_PLAYERS", 12)
+    averages = leaderboards.player_trailing_averages(spark, inputs.add("game_scores", odd_scores()))
+    assert_same_rows(averages, run_sql(leaderboards_sql.TRAILING_AVERAGES, inputs.dir))
+
+
 def test_terms_include_both_ends(spark, inputs):
     history = [(100, 39_999), (1, 40_000), (1, 89_999), (4, 90_000), (6, 100_000)]
     inputs.add("game_scores", [score(n, points=points, millis=time) for n, (points, time) in enumerate(history)])
