@@ -119,27 +119,30 @@ def _read_field(rows: DataFrame, name: str, kind: str, null_branch: int | None,
 
 
 def _read_long(value: Column, position: Column) -> Column:
-    """The zigzag integer at a position as ``number``, which is null if it does not end, and its size in ``bytes``.
+    """The integer at a position as ``number`` and its size in ``bytes``, or null if it does not end.
 
-    Each byte carries seven bits, the lowest first, and has its top bit set if another one follows.
+    Each byte carries seven bits, the lowest first, and has its top bit set if another one follows. The lowest bit of
+    all is the sign.
     """
-    first = F.substring(value, position, 1)
+
+    def add_byte(read: Column, byte: Column) -> Column:
+        bits = F.shiftleft(read.bits, 7) + F.conv(byte, 16, 10).cast("bigint") % 128
+        return F.struct(bits.alias("bits"), (read.bytes + 1).alias("bytes"))
+
+    def apply_sign(read: Column) -> Column:
+        number = F.shiftrightunsigned(read.bits, 1).bitwiseXOR(-read.bits.bitwiseAND(1))
+        return F.when(read.bytes > 0, F.struct(number.alias("number"), read.bytes.alias("bytes")))
+
+    # Most integers are a single byte, and skip the patterns.
+    first = F.hex(F.substring(value, position, 1))
     digits = F.regexp_extract(F.hex(F.substring(value, position, 10)), "^([89A-F].)*[0-7].", 0)
-    return F.aggregate(
-        F.when(first < F.lit(b"\x80"), F.array(F.hex(first))).otherwise(F.reverse(F.split(digits, r"(?<=\G..)(?!$)"))),
-        F.struct(F.lit(0).cast("bigint").alias("bits"), F.lit(0).alias("bytes")),
-        lambda read, byte: F.struct(
-            (F.shiftleft(read.bits, 7) + F.conv(byte, 16, 10).cast("bigint") % 128).alias("bits"),
-            (read.bytes + 1).alias("bytes"),
-        ),
-        lambda read: F.struct(
-            F.shiftrightunsigned(read.bits, 1).bitwiseXOR(-read.bits.bitwiseAND(1)).alias("number"),
-            read.bytes.alias("bytes"),
-        ),
-    )
+    hex_bytes = F.when(first.between("00", "7F"), F.array(first)).otherwise(F.regexp_extract_all(digits, F.lit("(..)")))
+    nothing_read = F.struct(F.lit(0).cast("bigint").alias("bits"), F.lit(0).alias("bytes"))
+    return F.aggregate(F.reverse(hex_bytes), nothing_read, add_byte, apply_sign)
 
 
 def _write_long(number: Column) -> Column:
+    """The bytes that `_read_long` reads."""
     number = number.cast("bigint")
     bits = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
     last = F.floor((F.length(F.bin(bits)) - 1) / 7).cast("int")
@@ -152,12 +155,14 @@ def _write_long(number: Column) -> Column:
 
 
 def _read_double(value: Column, position: Column) -> Column:
+    """The little-endian double at a position. Spark has no cast between bits and doubles, so this calls Java's."""
     bits = F.conv(_swap_bytes(F.hex(F.substring(value, position, 8))), 16, -10).cast("bigint")
     text = F.java_method(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), F.coalesce(bits, F.lit(0)))
     return text.cast("double")
 
 
 def _write_double(number: Column) -> Column:
+    """The bytes that `_read_double` reads."""
     bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), number).cast("bigint")
     return F.when(number.isNotNull(), F.unhex(_swap_bytes(F.lpad(F.hex(bits), 16, "0"))))
 

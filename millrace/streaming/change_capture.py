@@ -39,22 +39,13 @@ def stream_cdc_archive(
         quoted = F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
         return F.when(is_json(text), F.regexp_replace(text, r"[\r\n]", " ")).otherwise(quoted)
 
-    line = F.concat(
-        F.lit('{"key":'),
-        as_json(F.col("record_key")),
-        F.lit(',"value":'),
-        as_json(F.col("record_value")),
-        F.lit(',"offset":'),
-        F.col("record_offset"),
-        F.overlay(
-            F.to_json(
-                F.struct(F.col("record_ts").alias("timestamp")),
-                {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-            ),
-            F.lit(","),
-            1,
-        ),
+    place = F.to_json(
+        F.struct(F.col("record_offset").alias("offset"), F.col("record_ts").alias("timestamp")),
+        {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     )
+    # Key and value go in front of the other two fields, in place of that object's opening brace.
+    key, value = as_json(F.col("record_key")), as_json(F.col("record_value"))
+    line = F.concat(F.lit('{"key":'), key, F.lit(',"value":'), value, F.lit(","), F.substr(place, F.lit(2)))
 
     def archive_batch(batch: DataFrame, batch_id: int) -> None:
         marks = batch.select(*partition, F.col("record_offset").alias("last_offset"))

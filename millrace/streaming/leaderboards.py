@@ -4,9 +4,11 @@ Totals are kept in Spark's state store. A board is a table of ten rows that ever
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.running import advance_clocks, with_running
@@ -35,8 +37,8 @@ def stream_top_teams(
     totals = scores.groupBy("team_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
     def replace_board(changed: DataFrame, batch_id: int) -> None:
-        teams = _contenders(changed, batch_id, "team_id", board_dir, checkpoint_dir)
-        order = [F.desc("total_score"), "team_name", "team_id"]
+        order = [F.desc("total_score"), F.asc("team_name"), F.asc("team_id")]
+        teams = _contenders(changed, batch_id, "team_id", order, board_dir, checkpoint_dir)
         rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         teams.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*").write.parquet(board_dir, "overwrite")
 
@@ -57,8 +59,8 @@ def stream_top_players(
     totals = scores.groupBy("user_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
     def replace_board(changed: DataFrame, batch_id: int) -> None:
-        players = _contenders(changed, batch_id, "user_id", board_dir, checkpoint_dir)
-        order = [F.desc("total_score"), "user_id"]
+        order = [F.desc("total_score"), F.asc("user_id")]
+        players = _contenders(changed, batch_id, "user_id", order, board_dir, checkpoint_dir)
         rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         players.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*").write.parquet(board_dir, "overwrite")
 
@@ -68,27 +70,33 @@ def stream_top_players(
     return spark.read.parquet(board_dir)
 
 
-def _contenders(changed: DataFrame, batch_id: int, key: str, board_dir: str, checkpoint_dir: str) -> DataFrame:
+def _contenders(
+    changed: DataFrame, batch_id: int, key: str, order: Sequence[Column], board_dir: str, checkpoint_dir: str
+) -> DataFrame:
     """The totals that can be on a board after a batch.
 
-    While no leader loses ground, these are the old board and the totals that the batch changed, so the work does not
-    grow with the state. But a score can be negative. When a leader falls, anyone may have overtaken them, and all
-    totals are read from the state.
+    While no leader loses ground, these are the old leaders and the best of the totals that the batch changed, so the
+    work does not grow with the state. But a score can be negative. When a leader falls, anyone may have overtaken
+    them, and all totals are read from the state.
     """
     if batch_id == 0:
         return changed
     spark = changed.sparkSession
-    # The board is about to be overwritten, so its ten rows are copied first.
-    leaders = read_if_exists(spark, board_dir, changed.schema).collect()
-    earlier = spark.createDataFrame(leaders, changed.schema)
-    before = earlier.select(key, F.col("team_name").alias("old_name"), F.col("total_score").alias("old_total"))
+    leaders = {row[key]: row.asDict() for row in read_if_exists(spark, board_dir, changed.schema).collect()}
+    # Twice the size of the board has room for every leader who scored and for a full board of others.
+    best_changes = changed.orderBy(F.col(key).isin(*leaders).desc(), *order).take(2 * BOARD_SIZE)
+    contenders = leaders | {row[key]: row.asDict() for row in best_changes}
+
     # Names break ties, so a new name can cost a place too.
-    setbacks = changed.join(F.broadcast(before), key).where(
-        (F.col("total_score") < F.col("old_total")) | (F.col("team_name") != F.col("old_name"))
+    leaders_held = all(
+        contenders[leader]["total_score"] >= old["total_score"] and contenders[leader]["team_name"] == old["team_name"]
+        for leader, old in leaders.items()
     )
-    if len(leaders) < BOARD_SIZE or setbacks.count() > 0:
-        state = spark.read.format("statestore").option("batchId", batch_id - 1).load(checkpoint_dir)
-        earlier = state.select("key.*", "value.*").toDF(*changed.columns)
+    if leaders_held and len(leaders) == BOARD_SIZE:
+        return spark.createDataFrame(pa.Table.from_pylist(list(contenders.values())), changed.schema)
+
+    state = spark.read.format("statestore").option("batchId", batch_id - 1).load(checkpoint_dir)
+    earlier = state.select("key.*", "value.*").toDF(*changed.columns)
     return earlier.join(changed, key, "left_anti").unionByName(changed)
 
 
