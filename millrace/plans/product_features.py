@@ -30,6 +30,9 @@ DIRECTIONS_PER_PASS = 16
 MAX_PASSES = 10
 TOLERANCE = 0.005
 
+# Each task cuts its sums of a pass into this many pieces. They are added up in parallel and reach the driver once.
+SUM_PIECES = 1024
+
 # A corpus this small can afford a direction per word, which makes its first pass exact.
 SMALL_VOCABULARY = 1024
 SMALL_CORPUS_ENTRIES = 100_000
@@ -202,19 +205,19 @@ def _multiply_by_gram(words: DataFrame, vocabulary: np.ndarray, idf: np.ndarray,
             for total, direction in zip(sums, directions):
                 projections = np.bincount(rows, values * direction[columns], batch.num_rows)
                 total += np.bincount(columns, values * projections[rows], len(total))
-        yield pa.record_batch({"direction": range(len(sums)), "sums": [total.tobytes() for total in sums]})
+        pieces = np.array_split(sums.ravel(), SUM_PIECES)
+        yield pa.record_batch({"piece": range(SUM_PIECES), "sums": [piece.tobytes() for piece in pieces]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for direction, sums in zip(batch["direction"].to_pylist(), batch["sums"]):
-                totals[direction] = totals.get(direction, 0) + np.frombuffer(sums.as_buffer())
+            for piece, sums in zip(batch["piece"].to_pylist(), batch["sums"].to_pylist()):
+                totals[piece] = totals.get(piece, 0) + np.frombuffer(sums)
         if totals:
-            yield pa.record_batch({"direction": list(totals), "sums": [total.tobytes() for total in totals.values()]})
+            yield pa.record_batch({"piece": list(totals), "sums": [total.tobytes() for total in totals.values()]})
 
-    # Each task emits one vector per direction. They are added up by direction, so the driver gets each just once.
-    schema = "direction bigint, sums binary"
+    schema = "piece bigint, sums binary"
     partial = words.select("word_ids", "counts").mapInArrow(sum_task, schema)
-    totals = partial.repartition("direction").mapInArrow(add_up, schema).toArrow().sort_by("direction")
+    totals = partial.repartition("piece").mapInArrow(add_up, schema).toArrow().sort_by("piece")
     shared.unpersist()
-    return np.column_stack([np.frombuffer(sums.as_buffer()) for sums in totals["sums"]])
+    return np.frombuffer(b"".join(totals["sums"].to_pylist())).reshape(-1, len(vocabulary)).T

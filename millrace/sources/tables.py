@@ -43,7 +43,7 @@ def read_if_exists(
     """Read a table that may not have been written yet; what is missing reads as no rows.
 
     With ``partition``, only the folders of the given dates or integers are listed, which a filter on a table of
-    many partitions would not achieve.
+    many partitions would not achieve. Spark logs a harmless warning about metadata for such a pattern.
     """
     reader = spark.read.schema(schema)
     if partition is not None:
