@@ -4,7 +4,7 @@ One boosted-tree model serves all stations. A model folder holds:
 
     training_sets/RUN_ID  the rows that a run trained on, written once
     models/VERSION        the fitted models, named v1, v2, ... in order of registration
-    registry              an append-only record of versions, aliases and scores; an alias's last revision is served
+    registry              versions, aliases and scores, by revision; the last revision of each alias is served
 """
 
 import logging
@@ -55,9 +55,9 @@ MIN_GAIN_PERCENT = 5
 TREE_SETTINGS = {"labelCol": "pm2_5", "maxIter": 8, "maxDepth": 4, "stepSize": 0.3, "seed": 42}
 
 REGISTRY = """
-    revision int, version string, run_id string, feature_set string, alias string,
+    version string, run_id string, feature_set string, alias string,
     train_rows bigint, test_rows bigint, test_start date, mae double, rmse double, r2 double,
-    baseline_mae double, baseline_rmse double, baseline_r2 double, importances array<double>
+    baseline_mae double, baseline_rmse double, baseline_r2 double, importances array<double>, revision int
 """
 
 
@@ -126,6 +126,7 @@ def air_train_models(
         logger.warning("Run %s has no training rows, so no model was registered.", run_id)
         return spark.createDataFrame([], REGISTRY).drop("revision", "version", "run_id")
 
+    feature_sets = list(dict.fromkeys(feature_sets))
     served = served_models(spark, model_dir)
     champion_set = served["champion"].feature_set if served else feature_sets[0]
     last_revision = max((entry.revision for entry in served.values()), default=0)
@@ -142,7 +143,6 @@ def air_train_models(
             # Trees without a single split favour no feature.
             importances = [1 / len(importances)] * len(importances)
         return model.transform(examples.where(F.col("is_test"))).agg(
-            F.lit(last_revision + number).alias("revision"),
             F.lit(version).alias("version"),
             F.lit(run_id).alias("run_id"),
             F.lit(feature_set).alias("feature_set"),
@@ -158,7 +158,7 @@ def air_train_models(
     with ThreadPoolExecutor() as pool:
         entries = [pool.submit(inheritable_thread_target(spark)(train), *job) for job in enumerate(feature_sets, 1)]
     registered = reduce(DataFrame.unionByName, [entry.result() for entry in entries])
-    registered.write.parquet(f"{model_dir}/registry", mode="append")
+    registered.write.parquet(f"{model_dir}/registry/revision={last_revision + 1}", mode="overwrite")
 
     registry = spark.read.schema(REGISTRY).parquet(f"{model_dir}/registry")
     return registry.where(F.col("run_id") == run_id).drop("revision", "version", "run_id")
@@ -176,7 +176,7 @@ def promote_challenger(spark: SparkSession, model_dir: str) -> DataFrame:
         .withColumn("revision", F.lit(revision))
     )
     # In one file, both entries take effect at the same moment.
-    swapped.repartition(1).write.parquet(f"{model_dir}/registry", mode="append")
+    swapped.drop("revision").repartition(1).write.parquet(f"{model_dir}/registry/revision={revision}", mode="overwrite")
     return swapped
 
 

@@ -5,6 +5,7 @@ A record of topic ``shop.cdc.TABLE`` carries an envelope with the operation (``r
 of order, so a row's history is always ordered by ``lsn``. The streams are in `millrace.streaming.change_capture`.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -240,7 +241,8 @@ def cdc_users_insert_if_absent(
             .join(stored, "id", "left_anti")
             .select(attempts.columns)
         )
-        new_users.write.parquet(f"{output_dir}/users", mode="append")
+        # Each load has a folder of its own. An append would also commit the files that a crashed load left behind.
+        new_users.write.parquet(f"{output_dir}/users/load={uuid.uuid4()}")
 
     users = spark.read.schema(attempts.schema).parquet(f"{output_dir}/users")
     return users.select("id", "lsn", "email", "street_address", "city", "updated_at")

@@ -1,6 +1,7 @@
 """The live recommender: a LinUCB trainer that publishes models, and a stream of visits that is served from them."""
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,7 @@ def stream_live_recommendations(
     outside_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(
         f"{data_dir}/feedback_events.parquet", recursiveFileLookup=True
     )
-    own_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(f"{output_dir}/feedback/*")
+    own_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(f"{output_dir}/feedback/*/*")
     feedback = outside_feedback.unionByName(own_feedback)
     reader = spark.readStream.schema(SHOP_VISITS).option("maxBytesPerTrigger", bytes_per_batch)
     visits = reader.parquet(f"{data_dir}/shop_visits.parquet", recursiveFileLookup=True)
@@ -143,11 +144,13 @@ def stream_live_recommendations(
         batch.write.parquet(f"{output_dir}/staging", mode="overwrite")
         batch = spark.read.schema(batch.schema).parquet(f"{output_dir}/staging")
 
-        # The trainer may have learnt from a batch that is then replayed, so both writes only add what is missing.
+        # The trainer may have learnt from a batch that is then replayed, so both writes only add what is missing. They
+        # go to a new folder, since an append would also commit the files that a crashed attempt left behind.
+        attempt = f"attempt={uuid.uuid4()}"
         served_dir = f"{output_dir}/recommendations/batch_id={batch_id}"
         unserved = batch.join(read_if_exists(spark, served_dir, schema), "visit_id", "left_anti")
         best = recommend(unserved, products, read_models(spark, f"{output_dir}/models"), TOP_K, ALPHA)
-        best.write.parquet(served_dir, mode="append")
+        best.write.parquet(f"{served_dir}/{attempt}")
 
         ranking = F.sort_array(F.collect_list(F.struct("rnk", "product_id")))["product_id"]
         offers = spark.read.schema(schema).parquet(served_dir).groupBy("visit_id").agg(ranking.alias("offered"))
@@ -155,7 +158,7 @@ def stream_live_recommendations(
         events = feedback_of_visits(batch.join(offers, "visit_id").withColumn("shown", F.flatten(reactions)))
         feedback_dir = f"{output_dir}/feedback/batch_id={batch_id}"
         unsent = events.join(read_if_exists(spark, feedback_dir, events.schema), "visit_id", "left_anti")
-        unsent.write.parquet(feedback_dir, mode="append")
+        unsent.write.parquet(f"{feedback_dir}/{attempt}")
 
         start_trainer(lines, feedback, output_dir, interval=None).awaitTermination()
 

@@ -53,6 +53,14 @@ def forget_last_commit(folder: str) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def undo_job_commits(folder: str) -> None:
+    """Leave the files in a folder as a crash between the commits of the tasks and that of their job would."""
+    for file in list(Path(folder).rglob("part-*")):
+        task_folder = file.parent / "_temporary" / "0" / "task_0"
+        task_folder.mkdir(parents=True, exist_ok=True)
+        file.rename(task_folder / file.name)
+
+
 def thirds(rows: Sequence) -> list[Sequence]:
     """Consecutive thirds of some rows, each reversed, since the order within a file must not matter."""
     return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3][::-1] for part in range(3)]

@@ -10,7 +10,7 @@ from millrace.plans import change_capture, change_capture_sql
 from millrace.streaming import change_capture as streams
 from millrace.streaming import final_results_sql
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.inputs import at, thirds
+from tests.inputs import at, thirds, undo_job_commits
 
 BATCH_JOBS = {
     change_capture.cdc_change_log: change_capture_sql.CHANGE_LOG,
@@ -103,6 +103,13 @@ def test_loading_again_with_other_cuts_changes_nothing(spark, inputs, output_dir
     assert_same_rows(job(spark, inputs.dir, output_dir, loads=2), run_sql(BATCH_JOBS[job], inputs.dir))
 
 
+def test_files_that_a_crashed_load_left_behind_never_become_rows(spark, inputs, output_dir):
+    inputs.add("shop_changes", [change(0, "users", "a", 1, "c", {})])
+    change_capture.cdc_users_insert_if_absent(spark, inputs.dir, output_dir, loads=1)
+    undo_job_commits(output_dir)
+    assert tuples(change_capture.cdc_users_insert_if_absent(spark, inputs.dir, output_dir, loads=1), "id") == [("a",)]
+
+
 def test_archive_has_every_record_once_in_ordered_files_that_do_not_overlap(spark, inputs, output_dir):
     def run():
         return streams.stream_cdc_archive(spark, inputs.dir, output_dir, records_per_file=70)
