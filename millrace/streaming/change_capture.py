@@ -52,7 +52,8 @@ def stream_cdc_archive(
         if batch_id > 0:
             archived = spark.read.schema(marks_schema).parquet(f"{output_dir}/offsets/slot={(batch_id - 1) % 2}")
             is_new = F.col("last_offset").isNull() | (F.col("record_offset") > F.col("last_offset"))
-            batch = batch.join(archived, partition, "left").where(is_new)
+            # The marks are one row per log partition; a shuffled join would send each partition to a single task.
+            batch = batch.join(F.broadcast(archived), partition, "left").where(is_new)
             marks = marks.unionByName(archived)
 
         same_file = Window.partitionBy(*partition, F.floor(F.col("record_offset") / records_per_file))

@@ -181,9 +181,10 @@ def stream_hot_streaks(
             .groupBy(*keys, "event_time_millis", "age_ms")
             .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
         )
-        # Each time that the watermark has yet to pass, and the newest that it has passed.
+        # Each time that the watermark has yet to pass, and the newest that it has passed. The clocks are one row per
+        # log partition; a shuffled join would send each partition's scores to a single task.
         marks = (
-            sliced.join(clocks, "partition_id")
+            sliced.join(F.broadcast(clocks), "partition_id")
             .groupBy(*keys, F.when(time > watermark, time).alias("pending"))
             .agg(F.max(time).alias("event_time_millis"))
             .drop("pending")

@@ -106,8 +106,10 @@ def _correct_refreshes(
 
     stale = {minute + offset for minute in minutes for offset in range(REACH_MINUTES + 1)}
     needed = {minute - offset for minute in stale for offset in range(REACH_MINUTES + 1)}
+    # The calendar bounds these sets: a whole year of minutes is 4 MB.
     stale_minutes, needed_minutes = (
-        spark.createDataFrame(pa.table({"minute": pa.array(wanted, pa.int64())})) for wanted in (stale, needed)
+        F.broadcast(spark.createDataFrame(pa.table({"minute": pa.array(wanted, pa.int64())})))
+        for wanted in (stale, needed)
     )
 
     stored = read_if_exists(spark, f"{output_dir}/sales", sales.schema, "epoch_hour", {m // 60 for m in needed})
