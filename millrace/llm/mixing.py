@@ -42,7 +42,8 @@ def mix_sources(
     The mixture ends when the first source runs out, since the weights cannot hold beyond that. Every input row is
     returned, with these columns added or replaced: ``weight`` (its source's, as scheduled), ``epoch``, ``start``
     (the size of what precedes it in its source), ``block``, ``release``, ``deadline``, ``slot`` and ``selected``.
-    A document belongs to the block that it starts in, and is never cut.
+    A document belongs to the block that it starts in, and is never cut. A source whose share of the whole mixture is
+    less than one block may have its turn only after the end.
 
     A null source is a source like any other. A null or empty text has size one, repeated rows each get a place of
     their own, and no rows give no rows.
