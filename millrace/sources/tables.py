@@ -1,14 +1,14 @@
-"""Keyed tables on plain Parquet, and the shared folder in which jobs work.
+"""Keyed tables on plain Parquet, and the shared folder and private sessions in which jobs work.
 
-A merge rewrites only the partitions that its rows fall in. Spark stages the new files and swaps each partition
-in when the job commits, so lost executors leave the table as it was. The swap is not one transaction: give each
-table a single writer.
+Where updates keep to a few days or hours, `upsert` and `accumulate` rewrite just those partitions. Where they can fall
+on any key, a `RunTable` adds them without rewriting anything. Either way, new rows are stored in full before they take
+the place of old ones, so a crash loses nothing. Give each table a single writer.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +37,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A copy of a session with some settings changed, so that a job never alters a session that others share."""
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    session = spark.newSession()
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def read_if_exists(
     spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None, values: Collection = ()
 ) -> DataFrame:
@@ -75,6 +84,7 @@ def upsert(
         reset: Write the table anew from these rows alone. It needs ``touched``.
     """
     spark = updates.sparkSession
+    _finish_replacement(spark, path, partition)
     if touched is None:
         if reset:
             raise ValueError("A reset would overwrite the staged updates, so it needs the touched partitions.")
@@ -96,8 +106,10 @@ def upsert(
     )
     if len(touched) > MAX_FILES_PER_TASK:
         merged = merged.hint("rebalance", partition)
-    writer = merged.write.partitionBy(partition).option("partitionOverwriteMode", "static" if reset else "dynamic")
-    writer.parquet(path, mode="overwrite")
+    if reset:
+        merged.write.partitionBy(partition).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    else:
+        _replace_partitions(merged, stored, path, partition)
 
 
 def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition: str, batch_id: int) -> None:
@@ -106,6 +118,7 @@ def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition:
     Every rewritten partition is stamped with the batch id, so a replay skips the partitions it has reached before.
     """
     spark = increments.sparkSession
+    _finish_replacement(spark, path, partition)
     stamp = F.lit(batch_id).cast("bigint")
     measures = [field for field in increments.schema if field.name not in (*keys, partition)]
     increments.write.parquet(f"{path}/_staging/rows", mode="overwrite")
@@ -123,4 +136,83 @@ def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition:
     )
     if len(touched) > MAX_FILES_PER_TASK:
         totals = totals.hint("rebalance", partition)
-    totals.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    _replace_partitions(totals, stored, path, partition)
+
+
+def _replace_partitions(rows: DataFrame, stored: DataFrame, path: str, partition: str) -> None:
+    """Put rows in place of the ``stored`` partitions.
+
+    Spark drops an old partition before it moves the new one in. Where that puts stored rows at risk, the new rows are
+    first saved beside the table, from where the next merge restores them if this one is cut short.
+    """
+    if not stored.inputFiles():
+        rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        return
+    spark = rows.sparkSession
+    rows.write.parquet(f"{path}/_replacement/rows", mode="overwrite")
+    status = spark.range(1, numPartitions=1).select(F.lit(True).alias("is_pending"))
+    status.write.parquet(f"{path}/_replacement/status", mode="overwrite")
+    _finish_replacement(spark, path, partition)
+
+
+def _finish_replacement(spark: SparkSession, path: str, partition: str) -> None:
+    """Copy the saved rows of `_replace_partitions` into the table, unless that has been done."""
+    if read_if_exists(spark, f"{path}/_replacement/status", "is_pending boolean").where(F.col("is_pending")).isEmpty():
+        return
+    rows = spark.read.parquet(f"{path}/_replacement/rows")
+    rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    status = spark.range(1, numPartitions=1).select(F.lit(False).alias("is_pending"))
+    status.write.parquet(f"{path}/_replacement/status", mode="overwrite")
+
+
+class RunTable:
+    """A table with one row per key, in which a load costs what it holds, wherever its keys lie.
+
+    Each load is written as a new folder, a run, and reading picks the row of each key that comes first in the order
+    ``prefer``. To keep the runs few, a load also takes in every run that the later ones have outgrown, so a row is
+    rewritten only a logarithmic number of times. A load takes effect when the list of runs in ``current`` names it.
+    Runs that the list no longer names are left for the storage's expiry rule.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], prefer: Sequence[Column]
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.best_first = Window.partitionBy(*keys).orderBy(*prefer)
+        # The list alternates between two slots, so the one in force is never the one being written.
+        lists = read_if_exists(spark, f"{path}/current", "load long, runs array<string>, sizes array<long>, slot int")
+        self.last_load, self.runs, self.sizes, self.slot = max(lists.collect(), default=(-1, [], [], 1))
+
+    def versions(self, first_run: int = 0) -> DataFrame:
+        """All stored rows, superseded ones too."""
+        folders = [f"{self.path}/runs/{run}" for run in self.runs[first_run:]]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The preferred row of every key, or only of the keys that agree with a row of ``matching``."""
+        rows = self.versions()
+        return self._preferred(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+
+    def merge(self, rows: DataFrame, load: int | None = None) -> None:
+        """Add a load. If it has a number, such as a batch id, a repeat of it is ignored."""
+        load = self.last_load + 1 if load is None else load
+        if load <= self.last_load:
+            return
+        outgrown = [place for place, size in enumerate(self.sizes) if size <= sum(self.sizes[place + 1 :])]
+        kept, run = min(outgrown, default=len(self.runs)), f"{load}-{uuid.uuid4().hex}"
+        self._preferred(self.versions(kept).unionByName(rows)).write.parquet(f"{self.path}/runs/{run}")
+        size = self.spark.read.schema(self.schema).parquet(f"{self.path}/runs/{run}").count()
+
+        runs, sizes, slot = [*self.runs[:kept], run], [*self.sizes[:kept], size], 1 - self.slot
+        self.spark.range(1, numPartitions=1).select(
+            F.lit(load).cast("long").alias("load"),
+            F.lit(runs).alias("runs"),
+            F.lit(sizes).cast("array<long>").alias("sizes"),
+        ).write.parquet(f"{self.path}/current/slot={slot}", mode="overwrite")
+        self.last_load, self.runs, self.sizes, self.slot = load, runs, sizes, slot
+
+    def _preferred(self, rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("preference", F.row_number().over(self.best_first))
+        return ranked.where(F.col("preference") == 1).drop("preference")

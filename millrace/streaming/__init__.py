@@ -8,8 +8,9 @@ A table may be one file or a folder of them; ``recursiveFileLookup`` is what let
 lie in any order, but files that are added to a log later must continue its partitions' offsets.
 
 Spark replays an interrupted micro-batch under the same id, so every write here is safe to repeat. Appends
-overwrite a folder named after the batch. State that Spark's own store cannot hold alternates between two
-folders: batch N reads slot ``(N - 1) % 2`` and overwrites slot ``N % 2``, so a replay finds its input intact.
+overwrite a folder named after the batch. Small state that Spark's own store cannot hold alternates between two
+folders: batch N reads slot ``(N - 1) % 2`` and overwrites slot ``N % 2``, so a replay finds its input intact. State
+that grows with the input is a `millrace.sources.tables.RunTable`, which ignores a batch that it already holds.
 """
 
 # Streams whose result does not depend on the order of the files take a backlog in batches of this size, so that a

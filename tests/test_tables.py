@@ -1,6 +1,7 @@
 """Keyed tables, running aggregates, the connectors and the command line."""
 
 import random
+import shutil
 import uuid
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -42,6 +43,49 @@ def test_accumulate_completes_a_batch_that_reached_only_some_partitions(spark, o
     assert tuples(spark.read.parquet(output_dir), "key", "total") == [(None, 4), ("a", 2), ("b", 10)]
 
 
+def test_a_merge_that_dies_while_swapping_a_partition_loses_nothing(spark, output_dir, monkeypatch):
+    def load(*rows):
+        tables.upsert(spark.createDataFrame(rows, "key string, value int, part int"), output_dir, ["key"], "part")
+
+    def die_after_dropping_the_partition(spark, path, partition):
+        if Path(path, "_replacement").exists():
+            shutil.rmtree(f"{path}/part=1")
+            raise KeyboardInterrupt
+
+    load(("a", 1, 1), ("b", 1, 1))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(tables, "_finish_replacement", die_after_dropping_the_partition)
+        load(("b", 2, 1))
+    load(("c", 1, 2))
+    assert tuples(spark.read.parquet(output_dir)) == [("a", 1, 1), ("b", 2, 1), ("c", 1, 2)]
+
+
+def test_a_run_table_keeps_few_runs_and_ignores_repeated_and_failed_loads(spark, output_dir):
+    def table():
+        return tables.RunTable(spark, output_dir, "id long, version int", ["id"], [F.desc("version")])
+
+    def rows(first, last, version):
+        return spark.range(first, last + 1, numPartitions=1).withColumn("version", F.lit(version))
+
+    table().merge(rows(0, 99, 0), load=0)
+    (snapshot,) = table().runs
+    for load in range(1, 7):
+        table().merge(rows(load, load + 1, load), load)
+    table().merge(rows(0, 9, 99), load=6)
+    with pytest.raises(Exception, match="lost"):
+        table().merge(rows(0, 9, F.when(F.col("id") < 9, 99).otherwise(F.raise_error("lost"))), load=7)
+
+    assert table().runs[0] == snapshot and len(table().runs) <= 4
+    assert dict(tuples(table().read())) == {n: min(n, 6) if n <= 7 else 0 for n in range(100)}
+    assert tuples(table().read(matching=spark.range(3, 5))) == [(3, 3), (4, 4)]
+
+
+def test_a_private_session_inherits_settings_and_changes_none(spark):
+    session = tables.session_with(spark, {"spark.sql.caseSensitive": True})
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert [each.conf.get("spark.sql.caseSensitive") for each in (session, spark)] == ["true", "false"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
