@@ -12,11 +12,12 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.parsing import parse_instant, with_json_object
 from millrace.operators.running import with_running
 from millrace.sources.schemas import SHOP_CHANGES
-from millrace.sources.tables import ensure_checkpoint_dir, new_run_dir, read_if_exists, upsert
+from millrace.sources.tables import RunTable, ensure_checkpoint_dir, new_run_dir, read_if_exists
 
 TOPIC_PREFIX = "shop.cdc."
 
@@ -110,27 +111,12 @@ def current_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(changes: DataFrame, path: str) -> None:
-    """Merge changes into a table with one row per ``row_id``. The highest ``lsn`` wins, whenever it arrives.
+def table_of_changes(spark: SparkSession, path: str, schema: StructType | str) -> RunTable:
+    """A table with one row per ``row_id``, in which the highest ``lsn`` wins, whenever it arrives.
 
     A delete stays behind as a row with ``op`` d, so that a resent older change cannot revive the row.
-
-    A row lives in the partition of the hour in which it first arrived. Changes mostly concern young rows, so a
-    merge rewrites the last few hours, where hash buckets would all be touched.
     """
-    new_rows = changes.withColumn("first_hour", F.floor(F.unix_seconds("record_ts") / 3600)).drop("record_ts")
-    newest_first = [F.desc("lsn"), F.asc("partition_id"), F.asc("record_offset")]
-    stored = read_if_exists(changes.sparkSession, path, new_rows.schema)
-    # A small batch is broadcast in this join, so the stored keys are scanned but not shuffled.
-    places = stored.join(changes.select("row_id").distinct(), "row_id", "left_semi")
-    updates = (
-        new_rows.withColumn("recency", F.row_number().over(Window.partitionBy("row_id").orderBy(*newest_first)))
-        .where(F.col("recency") == 1)
-        .join(places.select("row_id", F.col("first_hour").alias("stored_hour")), "row_id", "left")
-        .withColumn("first_hour", F.coalesce("stored_hour", "first_hour"))
-        .select(new_rows.columns)
-    )
-    upsert(updates, path, ["row_id"], "first_hour", prefer=newest_first)
+    return RunTable(spark, path, schema, ["row_id"], [F.desc("lsn"), F.asc("partition_id"), F.asc("record_offset")])
 
 
 def cdc_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -203,13 +189,12 @@ def cdc_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     arrival = F.unix_micros("record_ts")
     first, last = records.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).fillna(0).first()
     cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * load // loads)) for load in range(loads + 1)]
+    stored = table_of_changes(spark, f"{output_dir}/orders", changes.schema)
     for start, end in pairwise(cuts):
-        merge_changes(changes.where((F.col("record_ts") >= start) & (F.col("record_ts") < end)), f"{output_dir}/orders")
+        stored.merge(changes.where((F.col("record_ts") >= start) & (F.col("record_ts") < end)))
 
-    stored = spark.read.schema(changes.schema).parquet(f"{output_dir}/orders")
-    return stored.where(F.col("op") != "d").select(
-        F.col("row_id").alias("id"), "lsn", "user_id", "status", "num_of_items", *ORDER_TIMES
-    )
+    current = stored.read().where(F.col("op") != "d")
+    return current.select(F.col("row_id").alias("id"), "lsn", "user_id", "status", "num_of_items", *ORDER_TIMES)
 
 
 def cdc_users_insert_if_absent(

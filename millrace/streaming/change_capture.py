@@ -1,5 +1,6 @@
 """The shop's change events as a stream: an archive, a replica of every table, and order rates."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -8,11 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import is_json
-from millrace.plans.change_capture import TABLE_FIELDS, TOPICS, merge_changes, parse_envelopes
+from millrace.plans.change_capture import TABLE_FIELDS, TOPICS, distinct_changes, parse_envelopes, table_of_changes
 from millrace.sources.schemas import SHOP_CHANGES
-from millrace.sources.tables import accumulate, new_run_dir, read_if_exists
+from millrace.sources.tables import RunTable, accumulate, new_run_dir
 from millrace.streaming import BATCH_BYTES
 
+logger = logging.getLogger(__name__)
+
+ARCHIVE = """
+    key struct<id: string>, value struct<op: string>, offset bigint, timestamp timestamp,
+    topic string, partition_id bigint, start_offset bigint
+"""
+# What a replica table stores of the deciding change, ahead of the row's own fields.
+DECIDING_CHANGE = "row_id string, lsn bigint, op string, partition_id bigint, record_offset bigint"
+
 
 def stream_cdc_archive(
     spark: SparkSession,
@@ -24,8 +34,10 @@ def stream_cdc_archive(
 ) -> DataFrame:
     """Archive every topic that matches a pattern as JSON lines, and return the archive as read back.
 
-    A file holds a run of one partition's records in offset order, under ``topic=/partition_id=/start_offset=``. A
-    record is archived once: anything up to the partition's last archived offset is a repeated delivery.
+    A file holds a run of one partition's records in offset order, under ``topic=/partition_id=/start_offset=``.
+
+    A record is archived once. One that comes after higher offsets is looked up in the archive, and if it is missing
+    there, it is listed in ``stragglers``. It also gets a file, unless its offset lies inside an existing one.
     """
     output_dir = output_dir or new_run_dir(spark, "cdc-archive")
     records = spark.readStream.schema(SHOP_CHANGES).parquet(
@@ -49,16 +61,25 @@ def stream_cdc_archive(
 
     def archive_batch(batch: DataFrame, batch_id: int) -> None:
         marks = batch.select(*partition, F.col("record_offset").alias("last_offset"))
+        batch = batch.withColumn("gap", F.lit(None).cast("int"))
         if batch_id > 0:
             archived = spark.read.schema(marks_schema).parquet(f"{output_dir}/offsets/slot={(batch_id - 1) % 2}")
-            is_new = F.col("last_offset").isNull() | (F.col("record_offset") > F.col("last_offset"))
-            # The marks are one row per log partition; a shuffled join would send each partition to a single task.
-            batch = batch.join(F.broadcast(archived), partition, "left").where(is_new)
             marks = marks.unionByName(archived)
-
-        same_file = Window.partitionBy(*partition, F.floor(F.col("record_offset") / records_per_file))
+            # The marks are one row per log partition; a shuffled join would send each partition to a single task.
+            marked = batch.join(F.broadcast(archived), partition, "left")
+            is_new = F.col("last_offset").isNull() | (F.col("record_offset") > F.col("last_offset"))
+            batch, behind = marked.where(is_new), marked.where(~is_new).select(records.columns)
+            if not behind.isEmpty():
+                stragglers = _find_stragglers(behind, f"{output_dir}/archive", records_per_file)
+                stragglers.write.parquet(f"{output_dir}/stragglers/batch_id={batch_id}", mode="overwrite")
+                stragglers = spark.read.parquet(f"{output_dir}/stragglers/batch_id={batch_id}")
+                if set_aside := stragglers.where(F.col("is_set_aside")).count():
+                    logger.warning("%d records belong inside finished files; they are kept in stragglers.", set_aside)
+                batch = batch.unionByName(stragglers.where(~F.col("is_set_aside")), allowMissingColumns=True)
+
+        same_file = Window.partitionBy(*partition, F.floor(F.col("record_offset") / records_per_file), "gap")
         lines = (
-            batch.select(records.columns)
+            batch.select(*records.columns, "gap")
             .distinct()
             .withColumn("start_offset", F.min("record_offset").over(same_file))
             .sortWithinPartitions(*partition, "start_offset", "record_offset")
@@ -74,11 +95,7 @@ def stream_cdc_archive(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
 
-    schema = """
-        key struct<id: string>, value struct<op: string>, offset bigint, timestamp timestamp,
-        topic string, partition_id bigint, start_offset bigint
-    """
-    archive = spark.read.schema(schema).json(f"{output_dir}/archive")
+    archive = spark.read.schema(ARCHIVE).json(f"{output_dir}/archive")
     return archive.select(
         *partition,
         F.col("offset").alias("record_offset"),
@@ -89,6 +106,34 @@ def stream_cdc_archive(
     )
 
 
+def _find_stragglers(behind: DataFrame, archive_dir: str, records_per_file: int) -> DataFrame:
+    """Those of some records that the archive lacks, each with the number of its ``gap`` among its block's files."""
+    block = ["topic", "partition_id", "block"]
+    offset = F.col("record_offset")
+    behind = behind.withColumn("block", F.floor(offset / records_per_file))
+    lines = (
+        behind.sparkSession.read.schema(ARCHIVE)
+        .json(archive_dir)
+        .withColumns({"block": F.floor(F.col("start_offset") / records_per_file), "record_offset": F.col("offset")})
+        .join(behind.select(block).distinct(), block, "left_semi")
+    )
+    ranges = (
+        lines.groupBy(*block, "start_offset")
+        .agg(F.max(offset).alias("end_offset"))
+        .groupBy(block)
+        .agg(F.collect_list(F.struct("start_offset", "end_offset")).alias("files"))
+    )
+    earlier_files = F.filter(F.coalesce("files", F.array()), lambda file: file["start_offset"] < offset)
+    is_inside = F.exists(earlier_files, lambda file: file["end_offset"] > offset)
+    return (
+        behind.distinct()
+        .join(lines, [*block, "record_offset"], "left_anti")
+        .join(ranges, block, "left")
+        .withColumns({"gap": F.size(earlier_files), "is_set_aside": is_inside})
+        .drop("block", "files")
+    )
+
+
 def stream_cdc_replica(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -114,13 +159,14 @@ def stream_cdc_replica(
             changes = (
                 parsed.where(F.col("is_change") & (F.col("table_name") == table))
                 .withColumns({"row_id": F.col("id"), "after": F.from_json("after", TABLE_FIELDS[table])})
-                .select("row_id", "lsn", "op", "partition_id", "record_offset", "record_ts", "after.*")
+                .select("row_id", "lsn", "op", "partition_id", "record_offset", "after.*")
             )
-            merge_changes(changes, f"{output_dir}/{table}")
+            table_of_changes(spark, f"{output_dir}/{table}", changes.schema).merge(changes)
 
         # The tables are independent, and merged side by side the small ones fill the gaps that the large ones leave.
+        changed = [row.table_name for row in parsed.select("table_name").distinct().collect()]
         with ThreadPoolExecutor(len(TABLE_FIELDS)) as pool:
-            merges = [pool.submit(inheritable_thread_target(spark)(merge_table), table) for table in TABLE_FIELDS]
+            merges = [pool.submit(inheritable_thread_target(spark)(merge_table), table) for table in changed]
         for merge in merges:
             merge.result()
 
@@ -147,8 +193,8 @@ def stream_cdc_replica(
 
 def read_replica(spark: SparkSession, replica_dir: str, table: str) -> DataFrame:
     """The current rows of one replicated table, with the key as ``row_id`` and the deciding ``lsn`` and ``op``."""
-    schema = f"row_id string, lsn bigint, op string, {TABLE_FIELDS[table]}"
-    return read_if_exists(spark, f"{replica_dir}/{table}", schema).where(F.col("op") != "d").drop("first_hour")
+    stored = table_of_changes(spark, f"{replica_dir}/{table}", f"{DECIDING_CHANGE}, {TABLE_FIELDS[table]}")
+    return stored.read().where(F.col("op") != "d").drop("partition_id", "record_offset")
 
 
 def stream_order_status_rates(
@@ -156,29 +202,25 @@ def stream_order_status_rates(
 ) -> DataFrame:
     """Count new, shipped and cancelled orders per minute of the change.
 
-    A change counts however late it comes and a resend never does, so the state remembers every change seen.
+    A change counts however late it comes and a resend never does, so the table ``seen`` keeps every change with
+    the batch that first brought it.
     """
     output_dir = output_dir or new_run_dir(spark, "order-status-rates")
     records = spark.readStream.schema(SHOP_CHANGES).parquet(
         f"{data_dir}/shop_changes.parquet", recursiveFileLookup=True
     )
-    parsed = parse_envelopes(records.where(F.col("topic") == TOPICS["orders"]), "status string")
-
-    # Unlike dropDuplicates, an aggregate combines copies before the shuffle and keeps the first by offset. In a stream,
-    # current_timestamp is the time of the micro-batch, and a replay of the batch sees the same one.
-    delivery = F.struct("batch_time", "partition_id", "record_offset", "op", "changed_ms", "after.status")
-    changes = (
-        parsed.where(F.col("is_change"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("id", "lsn")
-        .agg(F.min(delivery).alias("first"), F.max("batch_time").alias("last_batch_time"))
-    )
 
-    def add_batch(delivered: DataFrame, batch_id: int) -> None:
-        is_update = F.col("op") == "u"
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = distinct_changes(parse_envelopes(batch, "status string")).select(
+            "id", "lsn", "op", "changed_ms", "after.status", F.lit(batch_id).cast("bigint").alias("batch_id")
+        )
+        seen = RunTable(spark, f"{output_dir}/seen", changes.schema, ["id", "lsn"], [F.asc("batch_id")])
+        seen.merge(changes, batch_id)
+
+        in_batch, is_update = F.col("batch_id") == batch_id, F.col("op") == "u"
         minutes = (
-            delivered.where(F.col("first.batch_time") == F.col("last_batch_time"))
-            .select("first.*")
+            seen.read(matching=seen.versions().where(in_batch).select("id", "lsn"))
+            .where(in_batch)
             .withColumn("changed_at", F.timestamp_micros(F.try_multiply("changed_ms", F.lit(1000))))
             .where(F.col("op").isin("c", "u") & F.col("changed_at").isNotNull())
             .groupBy(F.window("changed_at", "1 minute").start.alias("minute_start"))
@@ -191,7 +233,7 @@ def stream_order_status_rates(
         )
         accumulate(minutes, f"{output_dir}/minutes", ["minute_start"], "epoch_day", batch_id)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(add_batch)
+    writer = records.where(F.col("topic") == TOPICS["orders"]).writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
 

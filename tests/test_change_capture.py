@@ -10,7 +10,7 @@ from millrace.plans import change_capture, change_capture_sql
 from millrace.streaming import change_capture as streams
 from millrace.streaming import final_results_sql
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.inputs import at, thirds, undo_job_commits
+from tests.inputs import at, forget_last_commit, thirds, undo_job_commits
 
 BATCH_JOBS = {
     change_capture.cdc_change_log: change_capture_sql.CHANGE_LOG,
@@ -129,6 +129,33 @@ def test_archive_has_every_record_once_in_ordered_files_that_do_not_overlap(spar
         assert all(earlier[1] < later[0] for earlier, later in pairwise(sorted(ranges)))
 
 
+def test_records_behind_the_highest_offset_are_archived_or_set_aside(spark, inputs, output_dir):
+    def deliver(*offsets):
+        inputs.add("shop_changes", [change(offset, "orders", "a", offset, "c") for offset in offsets])
+        return streams.stream_cdc_archive(spark, inputs.dir, output_dir)
+
+    deliver(5, 6, 8)
+    expected = [(1, 1), (2, 1), (5, 5), (6, 5), (8, 5), (9, 9)]
+    assert tuples(deliver(1, 2, 6, 7, 9), "record_offset", "start_offset") == expected
+    forget_last_commit(output_dir)
+    replayed = streams.stream_cdc_archive(spark, inputs.dir, output_dir)
+    assert tuples(replayed, "record_offset", "start_offset") == expected
+    assert (7, True) in tuples(spark.read.parquet(f"{output_dir}/stragglers"), "record_offset", "is_set_aside")
+
+
+def test_one_update_leaves_the_files_of_a_snapshot_alone(spark, inputs, output_dir):
+    inputs.add("shop_changes", [change(n, "users", str(n), 1, "r", {"city": "Ash"}) for n in range(500)])
+    streams.stream_cdc_replica(spark, inputs.dir, output_dir)
+    snapshot = set(Path(output_dir).glob("users/runs/*/part-*"))
+
+    inputs.add("shop_changes", [change(500, "users", "7", 2, "u", {"city": "Elm"})])
+    streams.stream_cdc_replica(spark, inputs.dir, output_dir)
+    files = set(Path(output_dir).glob("users/runs/*/part-*"))
+    assert snapshot < files and spark.read.parquet(*map(str, files - snapshot)).count() == 1
+    cities = streams.read_replica(spark, output_dir, "users").groupBy("city").count()
+    assert tuples(cities) == [("Ash", 499), ("Elm", 1)]
+
+
 def test_archive_embeds_json_and_quotes_other_text(spark, inputs, output_dir):
     texts = [None, '{"op":\n"c", "n": 1.10}', '{"op":"c"} and more', "", "[1]", 'line\nbreak "é"']
     inputs.add("shop_changes", [("shop.cdc.x", 0, n, at(0.000001), text, text) for n, text in enumerate(texts)])
