@@ -71,7 +71,8 @@ def rank_players(scores: DataFrame, size: int) -> DataFrame:
 def hot_streaks(spark: SparkSession, data_dir: str, size: int = BOARD_SIZE) -> DataFrame:
     """Rank the players whose last ten seconds stand furthest above their last minute."""
     scores = spark.read.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet")
-    return rank_hot_streaks(last_long_term(scores.withColumn("plays", F.lit(1))), size)
+    recent = last_long_term(scores.withColumn("plays", F.lit(1)))
+    return rank_hot_streaks(recent.groupBy("user_id").agg(*term_averages()), size)
 
 
 def last_long_term(scores: DataFrame) -> DataFrame:
@@ -89,13 +90,17 @@ def last_long_term(scores: DataFrame) -> DataFrame:
     )
 
 
-def rank_hot_streaks(recent: DataFrame, size: int) -> DataFrame:
-    """The hot-streaks board from the rows of `last_long_term`, each of which sums ``plays`` scores."""
+def term_averages() -> list[Column]:
+    """Aggregates for a player's two means over the rows of `last_long_term`, each of which sums ``plays`` scores."""
     is_short_term = F.col("age_ms") <= SHORT_TERM_MS
     short_term_avg = F.sum(F.when(is_short_term, F.col("score"))) / F.sum(F.when(is_short_term, F.col("plays")))
+    return [short_term_avg.alias("short_term_avg"), (F.sum("score") / F.sum("plays")).alias("long_term_avg")]
+
+
+def rank_hot_streaks(averages: DataFrame, size: int) -> DataFrame:
+    """The hot-streaks board from each player's `term_averages`."""
     players = (
-        recent.groupBy("user_id")
-        .agg(short_term_avg.alias("short_term_avg"), (F.sum("score") / F.sum("plays")).alias("long_term_avg"))
+        averages.select("user_id", "short_term_avg", "long_term_avg")
         .where(F.col("long_term_avg") > 0)
         .withColumn("hotness", F.col("short_term_avg") / F.col("long_term_avg"))
     )
@@ -114,22 +119,22 @@ def team_mvps(spark: SparkSession, data_dir: str, size: int = BOARD_SIZE) -> Dat
         .groupBy("team_id", "user_id")
         .agg(F.max("team_name").alias("team_name"), F.sum("score").alias("player_total"))
     )
-    return rank_team_mvps(members, size)
+    return rank_team_mvps(top_scorers(members), size)
 
 
-def rank_team_mvps(members: DataFrame, size: int) -> DataFrame:
-    """The MVP board from one ``player_total`` per team and player. Only teams with a positive total take part."""
-    mvps = (
-        members.groupBy("team_id")
-        .agg(
-            F.min_by("user_id", F.struct(-F.col("player_total"), "user_id")).alias("user_id"),
-            F.max("team_name").alias("team_name"),
-            F.max("player_total").alias("player_total"),
-            F.sum("player_total").alias("team_total"),
-        )
-        .where(F.col("team_total") > 0)
-        .withColumn("contrib_ratio", F.col("player_total") / F.col("team_total"))
+def top_scorers(members: DataFrame) -> DataFrame:
+    """Each team's total and its top scorer, from one ``player_total`` per team and player."""
+    return members.groupBy("team_id").agg(
+        F.min_by("user_id", F.struct(-F.col("player_total"), "user_id")).alias("user_id"),
+        F.max("team_name").alias("team_name"),
+        F.max("player_total").alias("player_total"),
+        F.sum("player_total").alias("team_total"),
     )
+
+
+def rank_team_mvps(teams: DataFrame, size: int) -> DataFrame:
+    """The MVP board from `top_scorers`. Only teams with a positive total take part."""
+    mvps = teams.where(F.col("team_total") > 0).withColumn("contrib_ratio", F.col("player_total") / F.col("team_total"))
     order = [F.desc("contrib_ratio"), "user_id", "team_id"]
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return mvps.orderBy(*order).limit(size).select(rank.alias("rnk"), "*").drop("team_id")
@@ -150,8 +155,8 @@ def leaderboards_rebuild(spark: SparkSession, data_dir: str, output_dir: str | N
     boards = {
         "top_teams": rank_teams(members, BOARD_SIZE),
         "top_players": rank_players(members, BOARD_SIZE),
-        "hot_streaks": rank_hot_streaks(last_long_term(scores.withColumn("plays", F.lit(1))), BOARD_SIZE),
-        "team_mvps": rank_team_mvps(members.withColumnRenamed("score", "player_total"), BOARD_SIZE),
+        "hot_streaks": hot_streaks(spark, data_dir),
+        "team_mvps": rank_team_mvps(top_scorers(members.withColumnRenamed("score", "player_total")), BOARD_SIZE),
     }
     shown = []
     for name, board in boards.items():

@@ -1,6 +1,7 @@
 """Live leaderboards and player totals over a stream of game scores.
 
-Totals are kept in Spark's state store. A board is a table of ten rows that every micro-batch replaces.
+A board is a table of ten rows that every micro-batch replaces. The state behind it grows with the number of players, so
+it is kept on disk, and a batch writes only the part that it changed.
 """
 
 import logging
@@ -12,18 +13,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.running import advance_clocks, with_running
-from millrace.plans.leaderboards import BOARD_SIZE, last_long_term, rank_hot_streaks, rank_team_mvps
+from millrace.plans.leaderboards import (
+    BOARD_SIZE,
+    last_long_term,
+    rank_hot_streaks,
+    rank_team_mvps,
+    term_averages,
+    top_scorers,
+)
 from millrace.sources.schemas import GAME_SCORES
-from millrace.sources.tables import new_run_dir, read_if_exists
+from millrace.sources.tables import RunTable, new_run_dir, read_if_exists, session_with
 from millrace.streaming import BATCH_BYTES
 
 logger = logging.getLogger(__name__)
 
 WATERMARK_DELAY_MS = 5_000
 
+STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+
+MEMBER_STATE = "team_id string, user_id string, team_name string, player_total bigint, batch_id bigint"
+TEAM_STATE = f"{MEMBER_STATE}, team_total bigint"
 STREAK_STATE = """
-    partition_id bigint, user_id string, event_time_millis bigint, age_ms bigint, score bigint, plays bigint
+    user_id string, short_term_avg double, long_term_avg double, batch_id bigint,
+    entries array<struct<partition_id: bigint, event_time_millis: bigint, score: bigint, plays: bigint>>
 """
+PLAYER_TOTALS = "user_id string, started_at timestamp, last_at timestamp, scores bigint, total_score bigint"
 
 
 def stream_top_teams(
@@ -32,7 +52,8 @@ def stream_top_teams(
     """Keep the ten teams with the highest total score up to date. Every score counts, however late."""
     output_dir = output_dir or new_run_dir(spark, "top-teams")
     board_dir, checkpoint_dir = f"{output_dir}/top_teams", f"{output_dir}/checkpoints/top_teams"
-    reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
+    session = session_with(spark, STATE_IN_ROCKSDB)
+    reader = session.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
     scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
     totals = scores.groupBy("team_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
@@ -54,7 +75,8 @@ def stream_top_players(
     """Keep the ten players with the highest total score up to date. Every score counts, however late."""
     output_dir = output_dir or new_run_dir(spark, "top-players")
     board_dir, checkpoint_dir = f"{output_dir}/top_players", f"{output_dir}/checkpoints/top_players"
-    reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
+    session = session_with(spark, STATE_IN_ROCKSDB)
+    reader = session.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
     scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
     totals = scores.groupBy("user_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
@@ -105,20 +127,34 @@ def stream_team_mvps(
 ) -> DataFrame:
     """Keep the ten team top scorers with the largest share of their team's total up to date.
 
-    Shares fall whenever a teammate scores, so every batch ranks the complete state. Player and team totals come from
-    that one state, so a share never mixes two moments.
+    A batch updates the totals of its players, then the top scorers of their teams. Player and team totals come from the
+    same stored rows, so a share never mixes two moments.
     """
     output_dir = output_dir or new_run_dir(spark, "team-mvps")
+    state_dir = f"{output_dir}/state/team_mvps"
     reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
     scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
-    totals = scores.groupBy("team_id", "user_id").agg(
-        F.max("team_name").alias("team_name"), F.sum("score").alias("player_total")
-    )
+    member = ["team_id", "user_id"]
 
-    def replace_board(members: DataFrame, batch_id: int) -> None:
-        rank_team_mvps(members, BOARD_SIZE).write.parquet(f"{output_dir}/team_mvps", mode="overwrite")
+    def update_board(batch: DataFrame, batch_id: int) -> None:
+        members = RunTable(spark, f"{state_dir}/members", MEMBER_STATE, member, [F.desc("batch_id")])
+        totals = (
+            batch.unionByName(members.read(matching=batch.select(member).distinct()).drop("batch_id"))
+            .groupBy(*member, "team_name")
+            .agg(F.sum("player_total").alias("player_total"))
+            .groupBy(member)
+            .agg(F.max("team_name").alias("team_name"), F.sum("player_total").alias("player_total"))
+        )
+        members.merge(totals.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace_board)
+        teams = RunTable(spark, f"{state_dir}/teams", TEAM_STATE, ["team_id"], [F.desc("batch_id")])
+        changed = top_scorers(members.read(matching=batch.select("team_id").distinct()))
+        teams.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        board = rank_team_mvps(teams.read().drop("batch_id"), BOARD_SIZE)
+        board.write.parquet(f"{output_dir}/team_mvps", mode="overwrite")
+
+    points = scores.select(*member, "team_name", F.col("score").alias("player_total"))
+    writer = points.writeStream.foreachBatch(update_board)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/checkpoints/team_mvps").awaitTermination()
     return spark.read.parquet(f"{output_dir}/team_mvps")
@@ -132,8 +168,8 @@ def stream_hot_streaks(
     A player's averages move on when the partition's watermark passes one of their scores. A score that is not newer
     than that one comes too late: it is left out, counted in the log and written to ``dropped_scores``.
 
-    The state has two kinds of rows. Those with ``plays`` sum a player's counted scores of their last minute. The
-    others only mark the times that can still make a later score too late.
+    The state has one row per player, with their averages and two kinds of entries. Those with ``plays`` sum the counted
+    scores of their last minute. The others only mark the times that can still make a later score too late.
     """
     output_dir = output_dir or new_run_dir(spark, "hot-streaks")
     state_dir = f"{output_dir}/state/hot_streaks"
@@ -142,14 +178,10 @@ def stream_hot_streaks(
     time = F.col("event_time_millis")
     watermark = F.col("clock") - WATERMARK_DELAY_MS
 
-    def update_board(batch: DataFrame, batch_id: int) -> None:
+    def changed_players(batch: DataFrame, batch_id: int, remembered: DataFrame) -> DataFrame:
         rows, clocks = advance_clocks(batch, "event_time_millis", f"{state_dir}/clocks", batch_id)
         rows = rows.withColumn("plays", F.lit(1))
-        if batch_id > 0:
-            state = spark.read.schema(STREAK_STATE).parquet(f"{state_dir}/players/slot={(batch_id - 1) % 2}")
-            active = batch.select("user_id").distinct()
-            idle = state.join(active, "user_id", "left_anti")
-            rows = rows.unionByName(state.drop("age_ms").join(active, "user_id", "left_semi"), allowMissingColumns=True)
+        rows = rows.unionByName(remembered.select("user_id", F.inline("entries")), allowMissingColumns=True)
 
         # A score takes effect when the watermark reaches it, or on arrival if it is behind the watermark already. In
         # that order, a straggler is too late exactly when a score ahead of it is at least as new. Rows from the state
@@ -189,14 +221,20 @@ def stream_hot_streaks(
             .agg(F.max(time).alias("event_time_millis"))
             .drop("pending")
         )
-        state = recent.unionByName(marks, allowMissingColumns=True)
-        if batch_id > 0:
-            state = state.unionByName(idle)
-        state.write.parquet(f"{state_dir}/players/slot={batch_id % 2}", mode="overwrite")
+        entries = F.collect_list(F.struct("partition_id", "event_time_millis", "score", "plays"))
+        return (
+            recent.unionByName(marks, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(*term_averages(), F.lit(batch_id).alias("batch_id"), entries.alias("entries"))
+        )
 
-        state = spark.read.schema(STREAK_STATE).parquet(f"{state_dir}/players/slot={batch_id % 2}")
-        board = rank_hot_streaks(state.where(F.col("plays").isNotNull()), BOARD_SIZE)
-        board.write.parquet(f"{output_dir}/hot_streaks", mode="overwrite")
+    def update_board(batch: DataFrame, batch_id: int) -> None:
+        players = RunTable(spark, f"{state_dir}/players", STREAK_STATE, ["user_id"], [F.desc("batch_id")])
+        # Judged again by a state that already holds them, the scores of a replayed batch would seem late.
+        if players.last_load < batch_id:
+            remembered = players.read(matching=batch.select("user_id").distinct())
+            players.merge(changed_players(batch, batch_id, remembered), batch_id)
+        rank_hot_streaks(players.read(), BOARD_SIZE).write.parquet(f"{output_dir}/hot_streaks", mode="overwrite")
 
     writer = scores.writeStream.foreachBatch(update_board)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -213,50 +251,64 @@ def stream_player_totals_ttl(
 ) -> DataFrame:
     """Keep running player totals, forgetting a player after an idle hour so that their next score starts from zero.
 
-    A total is a session window over the arrival times, which stand in for the wall clock, so a replay gives the same
-    totals at any speed. Ended totals leave the state for the table ``ended_totals``; running ones are read from it.
+    Arrival times stand in for the wall clock, so a replay gives the same totals at any speed. A total leaves the state
+    for the table ``ended_totals`` once the newest arrival is an idle time ahead of it. A lagging partition can still
+    bring scores from before then. They are stored as a total of their own, and joined with their neighbours on reading,
+    where Spark's session windows would discard them.
     """
     output_dir = output_dir or new_run_dir(spark, "player-totals")
-    checkpoint_dir = f"{output_dir}/checkpoints/player_totals"
+    state_dir, ended_dir = f"{output_dir}/state/player_totals", f"{output_dir}/ended_totals"
     idle = timedelta(minutes=idle_minutes)
-
-    # Spark joins sessions that touch, but a pause of exactly the idle time must end a total.
-    gap = f"{idle // timedelta(microseconds=1) - 1} microseconds"
     scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
-    totals = (
-        scores.withWatermark("record_ts", "1 second")
-        .groupBy("user_id", F.session_window("record_ts", gap))
-        .agg(
-            F.min("record_ts").alias("started_at"),
-            F.max("record_ts").alias("last_at"),
-            F.count("*").alias("scores"),
-            F.sum("score").alias("total_score"),
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # No pause within one period is long enough to end a total, so its scores are added up before the shuffle.
+        period = F.floor(F.unix_seconds("record_ts") / idle.total_seconds())
+        spells = (
+            batch.groupBy("user_id", period.alias("period"))
+            .agg(
+                F.min("record_ts").alias("started_at"),
+                F.max("record_ts").alias("last_at"),
+                F.count("*").alias("scores"),
+                F.sum("score").alias("total_score"),
+            )
+            .drop("period")
         )
-        .drop("session_window")
-    )
-    writer = totals.writeStream.format("parquet")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        if batch_id > 0:
+            held = spark.read.schema(PLAYER_TOTALS).parquet(f"{state_dir}/running/slot={(batch_id - 1) % 2}")
+            spells = spells.unionByName(held)
+        _join_spells(spells, idle).write.parquet(f"{state_dir}/staging", mode="overwrite")
+
+        totals = spark.read.schema(PLAYER_TOTALS).parquet(f"{state_dir}/staging")
+        has_ended = F.col("last_at") + idle <= totals.agg(F.max("last_at")).scalar()
+        totals.where(has_ended).write.parquet(f"{ended_dir}/batch_id={batch_id}", mode="overwrite")
+        running = totals.where(~has_ended).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        running.write.parquet(f"{state_dir}/running/slot={batch_id % 2}", mode="overwrite")
 
-    # Without this setting, all scores of a player would be shuffled to one task before any of them are added up.
-    merge_locally = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    previous_setting = spark.conf.get(merge_locally)
-    spark.conf.set(merge_locally, True)
-    try:
-        writer.start(f"{output_dir}/ended_totals", checkpointLocation=checkpoint_dir).awaitTermination()
-    finally:
-        spark.conf.set(merge_locally, previous_setting)
-
-    ended = spark.read.schema(totals.schema).parquet(f"{output_dir}/ended_totals")
-    running = (
-        spark.read.format("statestore")
-        .load(checkpoint_dir)
-        .select(
-            "key.user_id",
-            F.col("value.min").alias("started_at"),
-            F.col("value.max").alias("last_at"),
-            F.col("value.count").alias("scores"),
-            F.col("value.sum").alias("total_score"),
+    writer = scores.select("user_id", "score", "record_ts").writeStream.foreachBatch(add_batch)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{output_dir}/checkpoints/player_totals").awaitTermination()
+
+    slots = read_if_exists(spark, f"{state_dir}/running", f"{PLAYER_TOTALS}, batch_id bigint")
+    running = slots.where(F.col("batch_id") == slots.agg(F.max("batch_id")).scalar())
+    stored = read_if_exists(spark, ended_dir, PLAYER_TOTALS).unionByName(running, allowMissingColumns=True)
+    now = slots.agg(F.max("last_at")).scalar()
+    return _join_spells(stored, idle).withColumn("expired", F.col("last_at") + idle <= now)
+
+
+def _join_spells(spells: DataFrame, idle: timedelta) -> DataFrame:
+    """Add up each player's partial totals wherever they are less than the idle time apart."""
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    latest_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("after_pause", F.col("started_at") >= latest_before + idle)
+        .withColumn("pauses", F.count_if("after_pause").over(in_order))
+        .groupBy("user_id", "pauses")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("scores").alias("scores"),
+            F.sum("total_score").alias("total_score"),
         )
+        .drop("pauses")
     )
-    now = running.agg(F.max("last_at")).scalar()
-    return ended.unionByName(running).withColumn("expired", F.col("last_at") + idle <= now)

@@ -1,5 +1,6 @@
 import random
 from bisect import bisect_left, bisect_right
+from pathlib import Path
 
 import pytest
 
@@ -159,4 +160,22 @@ def test_a_total_ends_after_exactly_an_idle_hour_and_leaves_the_state(spark, inp
     totals = streams.stream_player_totals_ttl(spark, inputs.dir, output_dir)
     expected = [("a", 1, True), ("a", 2, True), ("b", 1, False), ("c", 1, False)]
     assert tuples(totals, "user_id", "scores", "expired") == expected
-    assert tuples(spark.read.parquet(f"{output_dir}/ended_totals"), "user_id", "scores") == [("a", 2)]
+    assert tuples(spark.read.parquet(f"{output_dir}/ended_totals"), "user_id", "scores") == [("a", 1), ("a", 2)]
+
+
+def test_a_partition_that_lags_by_hours_loses_no_score(spark, inputs, output_dir):
+    batches = [[("a", 0), ("a", 5000), ("b", 20_000)], [("lagging", 100), ("a", 2500), ("b", 17_000)]]
+    for batch in batches:
+        inputs.add("game_scores", [score(seconds, user, arrival=seconds) for user, seconds in batch])
+        totals = streams.stream_player_totals_ttl(spark, inputs.dir, output_dir)
+    assert tuples(totals, "user_id", "scores", "expired") == [("a", 3, True), ("b", 2, False), ("lagging", 1, True)]
+
+
+@pytest.mark.parametrize("job, rows_written", [(streams.stream_hot_streaks, 1), (streams.stream_team_mvps, 2)])
+def test_a_batch_of_one_score_writes_only_the_state_that_it_changes(spark, inputs, output_dir, job, rows_written):
+    job(spark, inputs.add("game_scores", [score(n, f"player-{n}", team=str(n // 3)) for n in range(90)]), output_dir)
+    before = set(Path(output_dir).glob("state/*/*/runs/*/part-*"))
+    board = job(spark, inputs.add("game_scores", [score(90, "player-80", 9, millis=30_000, team="26")]), output_dir)
+    after = set(Path(output_dir).glob("state/*/*/runs/*/part-*"))
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == rows_written
+    assert tuples(board, "rnk", "user_id")[0] == (1, "player-80")
