@@ -1,11 +1,11 @@
 """Schema-framed Avro records as Column expressions, so that neither Python nor Spark's Avro module is needed.
 
 A frame is byte 0, a four-byte big-endian schema id, and the binary record. Records must be flat: their fields are
-strings, doubles, ints, longs or arrays of doubles, and for reading each may be in a union with null. An array must be
-one block, as the standard encoders write it; a record with several counts as unreadable.
+strings, doubles, ints, longs or arrays of doubles, and for reading each may be in a union with null.
 """
 
 import json
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,11 @@ MAGIC_BYTE = b"\0"
 FRAME_BYTES = 5
 SPARK_TYPES = {"string": "string", "double": "double", "int": "int", "long": "bigint", "array": "array<double>"}
 
+# An IEEE 754 double is a sign bit, 11 bits of biased exponent and 52 bits of fraction.
+FRACTION_BITS = 52
+LEAST_EXPONENT = -1022
+NOT_FINITE = 0x7FF
+
 
 def decode_frames(records: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
     """Add ``status``, ``schema_id`` and the fields of all ``schemas``, which are null unless the status is ``ok``.
@@ -49,9 +54,9 @@ def decode_frames(records: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
         .otherwise("ok")
     )
     fields = [F.when(F.col("status") == "ok", F.coalesce(*columns)).alias(name) for name, columns in readings.items()]
-    # As a generator, the status keeps later filters from being pushed down through every step.
-    rows = rows.withColumn("status", F.explode(F.array(status)))
-    return rows.select(*records.columns, "status", "schema_id", *fields)
+    # The generator keeps later filters from being pushed down through every step, which would multiply them.
+    decoded = F.inline(F.array(F.struct("status", "schema_id", *fields)))
+    return rows.withColumn("status", status).select(*records.columns, decoded)
 
 
 def encode_frame(schema_id: int, schema: str) -> Column:
@@ -64,9 +69,9 @@ def encode_frame(schema_id: int, schema: str) -> Column:
         if kind == "string":
             parts += [_write_long(F.octet_length(column)), column.cast("binary")]
         elif kind == "double":
-            parts.append(_write_double(column))
+            parts.append(_write_doubles(F.array(column)))
         elif kind == "array":
-            block = F.aggregate(column, _write_long(F.size(column)), lambda done, x: F.concat(done, _write_double(x)))
+            block = F.concat(_write_long(F.size(column)), _write_doubles(column))
             parts += [F.when(F.size(column) == 0, b"").otherwise(block), F.lit(b"\0")]
         else:
             parts.append(_write_long(column))
@@ -96,20 +101,20 @@ def _read_field(rows: DataFrame, name: str, kind: str, null_branch: int | None,
         rows = rows.withColumns({"has_value": number == 1 - null_branch, "cursor": after_branch})
         is_present = F.col("has_value")
 
-    if kind != "double":
+    if kind not in ("double", "array"):
         rows = rows.withColumn("long", F.when(is_present, _read_long(value, cursor)))
     length = F.when(number.between(0, F.length(value)), number.cast("int"))
 
     if kind == "double":
-        content = _read_double(value, cursor)
+        content = _read_doubles(value, F.array(cursor))[0]
         end = cursor + 8
     elif kind == "string":
         content = F.try_validate_utf8(F.substring(value, after_number, length).cast("string"))
         end = F.when(content.isNotNull(), after_number + length)
     elif kind == "array":
-        content = F.transform(F.array_repeat(after_number, length), lambda start, n: _read_double(value, start + 8 * n))
-        end_mark = F.when(length == 0, cursor).otherwise(after_number + 8 * length)
-        end = F.when(F.substring(value, end_mark, 1) == F.lit(b"\0"), end_mark + 1)
+        rows = rows.withColumn("items", F.when(is_present, _find_items(value, cursor)))
+        content = _read_doubles(value, F.col("items.positions"))
+        end = F.when(F.col("items.ended"), F.col("items.cursor"))
     else:
         content = number.try_cast(SPARK_TYPES[kind])
         end = F.when(content.isNotNull(), after_number)
@@ -118,6 +123,34 @@ def _read_field(rows: DataFrame, name: str, kind: str, null_branch: int | None,
     return rows.withColumns({name: F.when(is_present, content.cast(SPARK_TYPES[kind])), "cursor": next_cursor})
 
 
+def _find_items(value: Column, start: Column) -> Column:
+    """Walk the blocks of an array of doubles: its items' ``positions``, whether it ``ended``, and the ``cursor``.
+
+    A block is a count and that many items, and a count of zero ends the array. A negative count stands for its absolute
+    value, and is followed by the block's size in bytes.
+    """
+
+    def state(positions: Column, cursor: Column, has_ended: Column) -> Column:
+        return F.struct(positions, cursor, has_ended).cast("struct<positions: array<int>, cursor: int, ended: boolean>")
+
+    def add_block(walk: Column, header: Column) -> Column:
+        after_count = walk.cursor + header.bytes
+        first = F.when(header.number < 0, after_count + _read_long(value, after_count).bytes).otherwise(after_count)
+        room = (F.length(value) - walk.cursor) / 8
+        count = F.when((header.number == 0) | header.number.between(-room, room), F.abs(header.number).cast("int"))
+        positions = F.transform(F.array_repeat(first, count), lambda position, index: position + 8 * index)
+        return state(F.concat(walk.positions, positions), first + 8 * count, count == 0)
+
+    def step(walk: Column, _: Column) -> Column:
+        # Folding over the one header reads it once, however often the block refers to it.
+        advanced = F.aggregate(F.array(_read_long(value, walk.cursor)), walk, add_block)
+        return F.when(~walk.ended, advanced).otherwise(walk)
+
+    # Every block but the last takes nine bytes or more.
+    most_blocks = F.array_repeat(F.lit(0), (F.length(value) / 9).cast("int") + 1)
+    return F.aggregate(most_blocks, state(F.array().cast("array<int>"), start, F.lit(False)), step)
+
+
 def _read_long(value: Column, position: Column) -> Column:
     """The integer at a position as ``number`` and its size in ``bytes``, or null if it does not end.
 
@@ -125,20 +158,18 @@ def _read_long(value: Column, position: Column) -> Column:
     all is the sign.
     """
 
-    def add_byte(read: Column, byte: Column) -> Column:
-        bits = F.shiftleft(read.bits, 7) + F.conv(byte, 16, 10).cast("bigint") % 128
-        return F.struct(bits.alias("bits"), (read.bytes + 1).alias("bytes"))
+    def add_byte(read: Column, index: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(value, position + index, 1)), 16, 10).cast("bigint")
+        bits = read.bits.bitwiseOR(F.call_function("shiftleft", byte.bitwiseAND(127), index * 7))
+        advanced = F.struct(bits.alias("bits"), F.when(byte < 128, index + 1).alias("bytes"))
+        return F.when(read.bytes.isNull(), advanced).otherwise(read)
 
     def apply_sign(read: Column) -> Column:
         number = F.shiftrightunsigned(read.bits, 1).bitwiseXOR(-read.bits.bitwiseAND(1))
         return F.when(read.bytes > 0, F.struct(number.alias("number"), read.bytes.alias("bytes")))
 
-    # Most integers are a single byte, and skip the patterns.
-    first = F.hex(F.substring(value, position, 1))
-    digits = F.regexp_extract(F.hex(F.substring(value, position, 10)), "^([89A-F].)*[0-7].", 0)
-    hex_bytes = F.when(first.between("00", "7F"), F.array(first)).otherwise(F.regexp_extract_all(digits, F.lit("(..)")))
-    nothing_read = F.struct(F.lit(0).cast("bigint").alias("bits"), F.lit(0).alias("bytes"))
-    return F.aggregate(F.reverse(hex_bytes), nothing_read, add_byte, apply_sign)
+    nothing_read = F.struct(F.lit(0), F.lit(None)).cast("struct<bits: bigint, bytes: int>")
+    return F.aggregate(F.sequence(F.lit(0), F.lit(9)), nothing_read, add_byte, apply_sign)
 
 
 def _write_long(number: Column) -> Column:
@@ -154,19 +185,59 @@ def _write_long(number: Column) -> Column:
     return F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), last), byte), ""))
 
 
-def _read_double(value: Column, position: Column) -> Column:
-    """The little-endian double at a position. Spark has no cast between bits and doubles, so this calls Java's."""
-    bits = F.conv(_swap_bytes(F.hex(F.substring(value, position, 8))), 16, -10).cast("bigint")
-    text = F.java_method(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), F.coalesce(bits, F.lit(0)))
-    return text.cast("double")
+def _read_doubles(value: Column, positions: Column) -> Column:
+    """The little-endian doubles at some positions. Spark has no cast from bits, but scaling by 2ⁿ is exact."""
+
+    def from_bits(bits: Column) -> Column:
+        exponent = F.shiftrightunsigned(bits, FRACTION_BITS).bitwiseAND(NOT_FINITE)
+        fraction = bits.bitwiseAND(2**FRACTION_BITS - 1)
+        scale = F.pow(F.lit(2.0), F.greatest(exponent, F.lit(1)) + (LEAST_EXPONENT - 1 - FRACTION_BITS))
+        magnitude = (
+            F.when(exponent == NOT_FINITE, F.when(fraction == 0, math.inf).otherwise(math.nan))
+            .when(exponent == 0, fraction * scale)
+            .otherwise((fraction + 2**FRACTION_BITS) * scale)
+        )
+        return magnitude * F.when(bits < 0, -1.0).otherwise(1.0)
+
+    as_stored = F.transform(positions, lambda at: F.conv(F.hex(F.substring(value, at, 8)), 16, -10).cast("bigint"))
+    return F.transform(_swap_bytes(as_stored), from_bits)
+
+
+def _write_doubles(numbers: Column) -> Column:
+    """The bytes that `_read_doubles` reads, end to end; null if a number is null."""
+
+    def to_bits(number: Column, exponent: Column) -> Column:
+        # A normal number's significand has a leading one, which adds the last 1 to the biased exponent.
+        significand = (F.abs(number) / F.pow(F.lit(2.0), exponent - FRACTION_BITS)).cast("bigint")
+        magnitude = (
+            F.when(F.abs(number) < math.inf, F.shiftleft(exponent - LEAST_EXPONENT, FRACTION_BITS) + significand)
+            .when(F.isnan(number), (2 * NOT_FINITE + 1) << (FRACTION_BITS - 1))
+            .when(number.isNotNull(), NOT_FINITE << FRACTION_BITS)
+        )
+        # Only its reciprocal tells a negative zero from a positive one.
+        is_negative = (number < 0) | ((number == 0) & (F.pow(number, -1.0) < 0))
+        return magnitude.bitwiseOR(F.shiftleft(is_negative.cast("bigint"), 63))
+
+    def estimate_exponent(number: Column) -> Column:
+        return F.least(F.floor(F.log2(F.greatest(F.abs(number), F.lit(2.0**LEAST_EXPONENT))) + 0.5), F.lit(1023))
+
+    def correct_exponent(number: Column, nearest: Column) -> Column:
+        is_too_high = (F.pow(F.lit(2.0), nearest) > F.abs(number)) & (nearest > LEAST_EXPONENT)
+        return nearest - is_too_high.cast("int")
+
+    exponents = F.zip_with(numbers, F.transform(numbers, estimate_exponent), correct_exponent)
+    as_stored = _swap_bytes(F.zip_with(numbers, exponents, to_bits))
+    return F.aggregate(as_stored, F.lit(b""), lambda done, bits: F.concat(done, F.lpad(F.unhex(F.hex(bits)), 8, b"\0")))
+
 
+def _swap_bytes(longs: Column) -> Column:
+    """Longs in the opposite byte order: neighbouring bytes trade places, then pairs of them, then halves."""
 
-def _write_double(number: Column) -> Column:
-    """The bytes that `_read_double` reads."""
-    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), number).cast("bigint")
-    return F.when(number.isNotNull(), F.unhex(_swap_bytes(F.lpad(F.hex(bits), 16, "0"))))
+    def trade(values: Column, width: int, mask: int) -> Column:
+        def traded(bits: Column) -> Column:
+            low, high = bits.bitwiseAND(mask), F.shiftrightunsigned(bits, width).bitwiseAND(mask)
+            return F.shiftleft(low, width).bitwiseOR(high)
 
+        return F.transform(values, traded)
 
-def _swap_bytes(digits: Column) -> Column:
-    """Sixteen hex digits in the opposite byte order."""
-    return F.regexp_replace(digits, "(..)(..)(..)(..)(..)(..)(..)(..)", "$8$7$6$5$4$3$2$1")
+    return trade(trade(trade(longs, 8, 0x00FF00FF00FF00FF), 16, 0x0000FFFF0000FFFF), 32, 0x00000000FFFFFFFF)

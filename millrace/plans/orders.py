@@ -30,8 +30,10 @@ WATERMARK_MARGIN = timedelta(milliseconds=1)
 # What totals use in place of a missing supplier or price.
 STAND_INS = {"supplier": "UNKNOWN", "price": 0.0}
 
-# Prices are summed as decimals, so that a total does not depend on the order of its rows.
+# Prices are summed as decimals, so that a total does not depend on the order of its rows. From this size on they would
+# soon overflow one, and are summed apart as doubles, which have no cents there anyway.
 MONEY = "decimal(38,18)"
+HUGE_PRICE = 1e15
 
 
 def decode_json_orders(records: DataFrame) -> DataFrame:
@@ -97,6 +99,47 @@ def final_status(time: Column, clock: Column, lateness: timedelta = LATENESS) ->
     )
 
 
+def price_sums() -> list[Column]:
+    """Aggregates for the exact ``total`` of ordinary prices and the ``huge_total`` of the others."""
+    is_huge = F.abs("price") >= HUGE_PRICE
+    ordinary, huge = F.when(~is_huge, F.col("price")).cast(MONEY), F.when(is_huge, F.col("price"))
+    return [F.sum(ordinary).alias("total"), F.sum(huge).alias("huge_total")]
+
+
+def total_price() -> Column:
+    """Both `price_sums` together, to two places; null if there was no price."""
+    rounded = F.round("total", 2).cast("double")
+    return F.coalesce(rounded + F.col("huge_total"), rounded, "huge_total").alias("total_price")
+
+
+def tick_of(time: Column) -> Column:
+    """The number of the first five-second tick at or after a time."""
+    return F.ceil(F.unix_micros(time) / (WINDOW // timedelta(microseconds=1)))
+
+
+def active_clocks(arrivals: DataFrame, idle_after: timedelta) -> DataFrame:
+    """At each tick that brought an order: the ``active_partitions``, and their ``slowest`` and ``fastest`` clock.
+
+    ``arrivals`` has one row per partition and ``tick``, with the greatest order time as ``clock`` and the
+    ``last_arrival``. A partition is active until it has been silent for ``idle_after``.
+    """
+    by_tick = Window.partitionBy("partition_id").orderBy("tick")
+    falls_idle = tick_of(F.col("last_arrival") + idle_after)
+    last_tick = F.greatest("tick", F.least(falls_idle, F.lead("tick").over(by_tick)) - 1)
+    return (
+        arrivals.select("tick", F.max("clock").over(by_tick).alias("clock"), last_tick.alias("last_tick"))
+        .select("clock", F.posexplode(F.sequence("tick", "last_tick")).alias("silent_ticks", "tick"))
+        .groupBy("tick")
+        .agg(
+            F.count("*").alias("active_partitions"),
+            F.min("clock").alias("slowest"),
+            F.max("clock").alias("fastest"),
+            F.min("silent_ticks").alias("silent_ticks"),
+        )
+        .where(F.col("silent_ticks") == 0)
+    )
+
+
 def order_lateness_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every order with its fate in each of the three streams of supplier totals."""
     ensure_checkpoint_dir(spark)
@@ -136,14 +179,15 @@ def supplier_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         exclusive=True,
     )
     end = window_end(F.col("order_ts"))
-    return stamped.groupBy((end - WINDOW).alias("window_start"), end.alias("window_end"), "supplier").agg(
-        F.round(F.sum(F.col("price").try_cast(MONEY)), 2).cast("double").alias("total_price"),
-        F.count("*").alias("count"),
-        F.count_if(lateness_status(F.col("order_ts"), F.col("clock")) == "late").alias("missed_count"),
+    missed = F.count_if(lateness_status(F.col("order_ts"), F.col("clock")) == "late")
+    return (
+        stamped.groupBy((end - WINDOW).alias("window_start"), end.alias("window_end"), "supplier")
+        .agg(*price_sums(), F.count("*").alias("count"), missed.alias("missed_count"))
+        .select("window_start", "window_end", "supplier", total_price(), "count", "missed_count")
     )
 
 
-def order_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_watermark_progress(spark: SparkSession, data_dir: str, idle_after: timedelta = IDLE_AFTER) -> DataFrame:
     """Trace the topic's watermark at every five-second tick of arrival time that brought an order.
 
     The slowest partition holds the watermark back unless it is idle, and the watermark never goes back.
@@ -153,28 +197,10 @@ def order_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = timed_orders(records.where(F.col("topic") == JSON_TOPIC))
 
     # From here on there is one row per partition and tick, however many orders there are.
-    tick = F.ceil(F.unix_micros("record_ts") / (WINDOW // timedelta(microseconds=1)))
-    clocks = (
-        orders.groupBy("partition_id", tick.alias("tick"))
-        .agg(F.max("order_ts").alias("clock"))
-        .withColumn("clock", F.max("clock").over(Window.partitionBy("partition_id").orderBy("tick")))
-    )
-    active = (
-        clocks.withColumn("silent_ticks", F.explode(F.lit(list(range(IDLE_AFTER // WINDOW)))))
-        .groupBy("partition_id", (F.col("tick") + F.col("silent_ticks")).alias("tick"))
-        .agg(F.max("clock").alias("clock"), F.min("silent_ticks").alias("silent_ticks"))
-    )
-    ticks = (
-        active.groupBy("tick")
-        .agg(
-            F.count("*").alias("active_partitions"),
-            F.min("clock").alias("slowest"),
-            F.max("clock").alias("fastest"),
-            F.min("silent_ticks").alias("silent_ticks"),
-        )
-        .where(F.col("silent_ticks") == 0)
-        .checkpoint()
+    arrivals = orders.groupBy("partition_id", tick_of(F.col("record_ts")).alias("tick")).agg(
+        F.max("order_ts").alias("clock"), F.max("record_ts").alias("last_arrival")
     )
+    ticks = active_clocks(arrivals, idle_after).checkpoint()
     progress = with_running(
         ticks, {"reached": F.col("slowest")}, F.max, keys=[], order=["tick"], block=F.floor(F.col("tick") / 2**16)
     )

@@ -5,7 +5,7 @@ A stream that must equal a batch job is compared with that job's SQL instead.
 
 from millrace.plans.change_capture_sql import CHANGES
 from millrace.plans.leaderboards_sql import HOTTEST_OF_COUNTED
-from millrace.plans.orders_sql import DECODED_RECORDS, JUDGED_ORDERS
+from millrace.plans.orders_sql import DECODED_RECORDS, JUDGED_ORDERS, WATERMARK_PROGRESS
 from millrace.plans.sales_sql import COVERED_ITEMS
 
 HOT_STREAKS_WITHOUT_LATE_SCORES = f"""
@@ -71,6 +71,23 @@ SELECT start::VARCHAR AS window_start, (start + INTERVAL 5 SECOND)::VARCHAR AS w
 FROM judged WHERE lateness_status = 'counted' GROUP BY 1, 2, 3
 """
 
+SUPPLIER_EMISSIONS = f"""
+WITH {JUDGED_ORDERS}, ticks AS MATERIALIZED ({WATERMARK_PROGRESS}), released AS (
+    SELECT start, coalesce(supplier, 'UNKNOWN') AS supplier, coalesce(amount, 0) AS amount,
+           make_timestamp((epoch_us(record_ts) + 4999999) // 5000000 * 5000000) AS arrived_at,
+           (SELECT min(tick_at) FROM ticks WHERE watermark >= start + INTERVAL 4999 MILLISECOND) AS fired_at
+    FROM judged WHERE lateness_status = 'counted'
+), steps AS (
+    SELECT start, supplier, if(fired_at IS NULL, NULL, greatest(fired_at, arrived_at)) AS emitted_at,
+           sum(amount) AS amount, count(*) AS orders
+    FROM released GROUP BY 1, 2, 3
+)
+SELECT start AS window_start, start + INTERVAL 5 SECOND AS window_end, supplier,
+       (row_number() OVER so_far)::INT AS revision, emitted_at,
+       round(sum(amount) OVER so_far, 2)::DOUBLE AS total_price, (sum(orders) OVER so_far)::BIGINT AS count
+FROM steps WINDOW so_far AS (PARTITION BY start, supplier ORDER BY emitted_at NULLS LAST)
+"""
+
 FINAL_TOTALS = f"""
 WITH {JUDGED_ORDERS}
 SELECT start AS window_start, start + INTERVAL 5 SECOND AS window_end, supplier,

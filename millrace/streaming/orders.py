@@ -5,12 +5,13 @@ import logging
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.avro import decode_frames, encode_frame
-from millrace.operators.running import advance_clocks
+from millrace.operators.running import advance_clocks, with_running
 from millrace.plans.orders import (
+    IDLE_AFTER,
     JSON_TOPIC,
     LATENESS,
     MONEY,
@@ -18,20 +19,25 @@ from millrace.plans.orders import (
     STAND_INS,
     WATERMARK_DELAY,
     WINDOW,
+    active_clocks,
     decode_json_orders,
     final_status,
     grace_status,
     lateness_status,
+    price_sums,
+    tick_of,
     timed_orders,
+    total_price,
     window_end,
 )
 from millrace.sources.schemas import ORDER_TOPICS
-from millrace.sources.tables import accumulate, new_run_dir, read_if_exists, upsert
+from millrace.sources.tables import accumulate, new_run_dir, read_if_exists
 from millrace.streaming import BATCH_BYTES
 
 logger = logging.getLogger(__name__)
 
 AVRO_TOPIC = "orders-avro"
+# How many partitions the publishers spread their records over.
 TOPIC_PARTITIONS = 3
 
 # What a typed order holds in place of a null or absent field.
@@ -46,6 +52,10 @@ AVRO_SCHEMAS = {
 }
 
 PROGRESS = "counted bigint, late bigint, dropped bigint, watermark timestamp"
+WINDOW_KEY = ["window_end", "supplier"]
+WINDOW_SUMS = f"window_end timestamp, supplier string, total {MONEY}, huge_total double, count bigint"
+EMISSIONS = f"{WINDOW_SUMS}, late_updates bigint, revision bigint, release_tick bigint"
+MEASURES = ["total", "huge_total", "count", "late_updates"]
 
 
 def stream_orders_json(
@@ -229,73 +239,166 @@ def stream_supplier_stats_lateness(
     output_dir: str | None = None,
     interval: str | None = None,
     lateness: timedelta = LATENESS,
-    partitions: int = TOPIC_PARTITIONS,
+    idle_after: timedelta = IDLE_AFTER,
 ) -> DataFrame:
     """Emit supplier totals when the watermark passes their window, and correct them within the allowed lateness.
 
-    Later orders go to ``late_orders``. When the input runs out, the windows that are still open are emitted too.
-    They stay in the state, so a later run goes on to correct them.
+    This is the stream of `stream_supplier_emissions`, read so that the last write of each window and supplier wins.
+    """
+    emissions = _emit_totals(spark, data_dir, output_dir, interval, lateness, idle_after)
+    totals = emissions.groupBy(WINDOW_KEY).agg(*[F.max_by(name, "revision").alias(name) for name in MEASURES])
+    return totals.select(
+        _utc_text(F.col("window_end") - WINDOW).alias("window_start"),
+        _utc_text(F.col("window_end")).alias("window_end"),
+        "supplier",
+        total_price(),
+        "count",
+        "late_updates",
+    )
+
 
-    Args:
-        partitions: How many partitions the topic has. There is no watermark until each has delivered an order.
+def stream_supplier_emissions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    lateness: timedelta = LATENESS,
+    idle_after: timedelta = IDLE_AFTER,
+) -> DataFrame:
+    """Append supplier totals to ``emissions`` as the watermark passes their window, and a revision for each correction.
+
+    Every five seconds of arrival time, the watermark follows the slowest partition that has not been silent for
+    ``idle_after``. Partitions may start, stop and return at any time. Whether an order counts depends on its own
+    partition's clock alone; those beyond the allowed lateness go to ``late_orders``.
+
+    When the input runs out, what is still held is written to ``at_end_of_input``. It also stays in the state, so a run
+    with more input replaces that table and carries on as if it had never stopped.
     """
-    if lateness < timedelta(0):
-        raise ValueError("The allowed lateness must not be negative.")
-    output_dir = output_dir or new_run_dir(spark, "supplier-stats-lateness")
+    return _emit_totals(spark, data_dir, output_dir, interval, lateness, idle_after).select(
+        (F.col("window_end") - WINDOW).alias("window_start"),
+        "window_end",
+        "supplier",
+        F.col("revision").cast("int"),
+        F.timestamp_seconds(F.col("release_tick") * WINDOW.seconds).alias("emitted_at"),
+        total_price(),
+        "count",
+    )
+
+
+def _emit_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    interval: str | None,
+    lateness: timedelta,
+    idle_after: timedelta,
+) -> DataFrame:
+    """Run the stream that `stream_supplier_emissions` describes, and return all its ``EMISSIONS``."""
+    if lateness < timedelta(0) or idle_after < timedelta(0):
+        raise ValueError("The allowed lateness and the idle time must not be negative.")
+    output_dir = output_dir or new_run_dir(spark, "supplier-emissions")
+    emissions_dir = f"{output_dir}/emissions"
     records = spark.readStream.schema(ORDER_TOPICS).parquet(
         f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
     )
-    keys = ["window_end", "supplier"]
-    schema = f"window_end timestamp, supplier string, total {MONEY}, count bigint, late_updates bigint"
-    epoch_hour = F.floor(F.unix_seconds("window_end") / 3600)
+    tick = F.col("tick")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        orders, clocks = _orders_with_clocks(batch, batch_id, "order_ts", output_dir)
-        orders = orders.withColumn("window_end", window_end(F.col("order_ts")))
-        watermark_before, watermark = _topic_watermarks(clocks, partitions, f"{output_dir}/progress", batch_id)
-        # Only a partition beyond the expected ones can be on time for a window that the state has forgotten.
-        is_forgotten = F.coalesce(F.col("window_end") + lateness <= watermark_before, F.lit(False))
-        status = F.when(is_forgotten, "late").otherwise(lateness_status(F.col("order_ts"), F.col("clock"), lateness))
-        judged = orders.withColumn("status", status)
+        old_state, state = (f"{output_dir}/state/slot={number % 2}" for number in (batch_id - 1, batch_id))
+        orders, _ = _orders_with_clocks(batch, batch_id, "order_ts", output_dir)
+        judged = orders.withColumn("status", lateness_status(F.col("order_ts"), F.col("clock"), lateness))
         _late_records(judged).write.parquet(f"{output_dir}/late_orders/batch_id={batch_id}", mode="overwrite")
-        _progress(judged, watermark).write.parquet(f"{output_dir}/progress/batch_id={batch_id}", mode="overwrite")
 
-        windows = (
+        # A batch can end in the middle of a tick, so the newest tick stays open. An order whose own tick has closed,
+        # because its file came out of turn, arrives in the open one.
+        open_tick = spark.read.parquet(f"{old_state}/ticks").agg(F.max(tick)).first()[0] if batch_id > 0 else None
+        judged = judged.withColumn("tick", F.greatest(tick_of(F.col("record_ts")), F.lit(open_tick)))
+        arrivals = judged.select(
+            "partition_id", "tick", F.col("order_ts").alias("clock"), F.col("record_ts").alias("last_arrival")
+        )
+        latest = [F.max(name).alias(name) for name in ("clock", "last_arrival")]
+        end = window_end(F.col("order_ts"))
+        corrections = F.count_if(F.col("clock") >= end + WATERMARK_DELAY)
+        sums = (
             judged.where(F.col("status") == "counted")
             .fillna(STAND_INS)
-            .groupBy(keys)
-            .agg(
-                F.sum(F.col("price").try_cast(MONEY)).alias("total"),
-                F.count("*").alias("count"),
-                F.count_if(F.col("clock") >= F.col("window_end") + WATERMARK_DELAY).alias("late_updates"),
-            )
+            .groupBy(end.alias("window_end"), "supplier", "tick")
+            .agg(*price_sums(), F.count("*").alias("count"), corrections.alias("late_updates"))
         )
-        if batch_id > 0:
-            held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={(batch_id - 1) % 2}")
-            sums = [F.sum(name).alias(name) for name in ("total", "count", "late_updates")]
-            windows = windows.unionByName(held.where(~is_forgotten)).groupBy(keys).agg(*sums)
-        windows.write.parquet(f"{output_dir}/windows/slot={batch_id % 2}", mode="overwrite")
-
-        windows = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={batch_id % 2}")
-        due = windows.where(F.col("window_end") <= watermark).withColumn("epoch_hour", epoch_hour)
-        upsert(due, f"{output_dir}/totals", keys, "epoch_hour")
+        if open_tick is not None:
+            partitions = spark.read.parquet(f"{old_state}/arrivals").groupBy("partition_id")
+            arrivals = arrivals.unionByName(partitions.agg(F.max(tick).alias("tick"), *latest))
+            held = spark.read.parquet(f"{old_state}/sums").where(F.col("is_held"))
+            sums = sums.unionByName(held.select(sums.columns))
+        arrivals.groupBy("partition_id", "tick").agg(*latest).write.parquet(f"{state}/arrivals", mode="overwrite")
+
+        ticks = active_clocks(spark.read.parquet(f"{state}/arrivals"), idle_after).select("tick", "slowest")
+        if open_tick is not None:
+            closed = spark.read.parquet(f"{old_state}/ticks").where(tick < open_tick)
+            reached = closed.agg(F.max(tick).alias("tick"), F.max("slowest").alias("slowest")).dropna()
+            ticks = ticks.where(tick >= open_tick).unionByName(reached)
+        ticks.write.parquet(f"{state}/ticks", mode="overwrite")
+        ticks = spark.read.parquet(f"{state}/ticks")
+
+        is_held = F.coalesce(F.col("release_tick") >= ticks.agg(F.max(tick)).scalar(), F.lit(True))
+        timed = _with_release_ticks(sums, ticks).withColumns({"is_held": is_held, "batch_id": F.lit(batch_id)})
+        timed.write.parquet(f"{state}/sums", mode="overwrite")
+
+        released = spark.read.parquet(f"{state}/sums").where(~F.col("is_held"))
+        writer = _revisions(released, emissions_dir, batch_id).write.partitionBy("epoch_hour", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(emissions_dir, mode="overwrite")
 
     writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
 
-    last_batch = spark.read.schema(PROGRESS).parquet(f"{output_dir}/progress").agg(F.max("batch_id")).first()[0]
-    held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={last_batch % 2}")
-    upsert(held.withColumn("epoch_hour", epoch_hour), f"{output_dir}/totals", keys, "epoch_hour")
+    sums = read_if_exists(spark, f"{output_dir}/state/*/sums", f"{EMISSIONS}, is_held boolean, batch_id int")
+    last_batch = sums.agg(F.max("batch_id")).first()[0] or 0
+    held = sums.where(F.col("is_held") & (F.col("batch_id") == last_batch))
+    _revisions(held, emissions_dir, last_batch + 1).write.parquet(f"{output_dir}/at_end_of_input", mode="overwrite")
+    appended = read_if_exists(spark, emissions_dir, EMISSIONS).drop("epoch_hour", "batch_id")
+    return appended.unionByName(spark.read.schema(EMISSIONS).parquet(f"{output_dir}/at_end_of_input"))
+
+
+def _with_release_ticks(sums: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add ``release_tick``: when the orders have arrived and the watermark has passed their window, if it has."""
+    passed = ticks.select((window_end(F.col("slowest") - WATERMARK_DELAY) - WINDOW).alias("window_end"), "tick")
+    timeline = (
+        passed.unionByName(sums.select("window_end"), allowMissingColumns=True)
+        .groupBy("window_end")
+        .agg(F.min("tick").alias("tick"))
+        .withColumn("age", -F.unix_seconds("window_end"))
+    )
+    # A window fires at the first tick that passes it or any later window.
+    fired = with_running(
+        timeline, {"fired": F.col("tick")}, F.min, keys=[], order=["age"], block=F.shiftright("age", 20)
+    )
+    release_tick = F.when(F.col("fired").isNotNull(), F.greatest("fired", "tick"))
+    timed = sums.join(fired.select("window_end", "fired"), "window_end")
+    return timed.select(*sums.columns, release_tick.alias("release_tick"))
 
-    totals = spark.read.schema(schema).parquet(f"{output_dir}/totals")
-    return totals.select(
-        _utc_text(F.col("window_end") - WINDOW).alias("window_start"),
-        _utc_text(F.col("window_end")).alias("window_end"),
-        "supplier",
-        F.round("total", 2).cast("double").alias("total_price"),
-        "count",
-        "late_updates",
+
+def _revisions(released: DataFrame, emissions_dir: str, batch_id: int) -> DataFrame:
+    """A revision for each window, supplier and tick that releases orders, on top of what earlier batches emitted."""
+    epoch_hour = F.floor(F.unix_seconds("window_end") / 3600)
+    hours = [row[0] for row in released.select(epoch_hour).distinct().collect()]
+    counters = [*MEASURES, "revision"]
+    emitted = (
+        read_if_exists(released.sparkSession, emissions_dir, f"{EMISSIONS}, batch_id bigint", "epoch_hour", hours)
+        .where(F.col("batch_id") < batch_id)
+        .groupBy(WINDOW_KEY)
+        .agg(*[F.max_by(name, "revision").alias(name) for name in counters], F.lit(False).alias("is_new"))
+    )
+    steps = released.groupBy(*WINDOW_KEY, "release_tick").agg(
+        *[F.sum(name).alias(name) for name in MEASURES], F.lit(1).alias("revision"), F.lit(True).alias("is_new")
+    )
+    so_far = Window.partitionBy(WINDOW_KEY).orderBy("is_new", F.asc_nulls_last("release_tick"))
+    return (
+        steps.unionByName(emitted, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in counters})
+        .where(F.col("is_new"))
+        .select(*WINDOW_KEY, *counters, "release_tick")
+        .withColumns({"epoch_hour": epoch_hour, "batch_id": F.lit(batch_id)})
     )
 
 
@@ -305,7 +408,7 @@ def stream_supplier_stats_final(
     output_dir: str | None = None,
     interval: str | None = None,
     lateness: timedelta = LATENESS,
-    partitions: int = TOPIC_PARTITIONS,
+    partitions: int | None = None,
     keep_open: bool = False,
 ) -> DataFrame:
     """Append one total per supplier and window when the watermark passes the window, and never revise it.
@@ -314,46 +417,48 @@ def stream_supplier_stats_final(
     ``progress`` counts them per batch.
 
     Args:
-        partitions: How many partitions the topic has. There is no watermark until each has delivered an order.
+        partitions: How many partitions the topic has. There is no watermark until each has delivered an order, and the
+            stream fails rather than lose an order of a further one. A run that reads all input at once sees for itself;
+            any other has to be told.
         keep_open: Expect more input in a later run. Otherwise all windows close at the end of the input, for good.
     """
     if lateness < timedelta(0):
         raise ValueError("The allowed lateness must not be negative.")
+    if partitions is None and (interval or keep_open):
+        raise ValueError("A total is final only when all partitions have passed it, so say how many there are.")
     output_dir = output_dir or new_run_dir(spark, "supplier-stats-final")
     records = spark.readStream.schema(ORDER_TOPICS).parquet(
         f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
     )
-    keys = ["window_end", "supplier"]
-    schema = f"window_end timestamp, supplier string, total {MONEY}, count bigint"
     closing_dir = f"{output_dir}/totals/batch_id=-1"
-    has_ended = not read_if_exists(spark, closing_dir, schema).isEmpty()
+    has_ended = not read_if_exists(spark, closing_dir, WINDOW_SUMS).isEmpty()
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if has_ended:
             raise RuntimeError("All windows were closed at the end of the input; use keep_open to allow for more.")
         orders, clocks = _orders_with_clocks(batch, batch_id, "order_ts", output_dir)
         orders = orders.withColumn("window_end", window_end(F.col("order_ts")))
-        watermark_before, watermark = _topic_watermarks(clocks, partitions, f"{output_dir}/progress", batch_id)
+        watermark_before, watermark = _topic_watermarks(clocks, partitions or 1, f"{output_dir}/progress", batch_id)
         status = final_status(F.col("order_ts"), F.col("clock"), lateness)
-        # Only a partition beyond the expected ones can be on time for a window that was appended already.
         is_appended = F.coalesce(F.col("window_end") <= watermark_before, F.lit(False))
-        status = F.when((status == "counted") & is_appended, "late").otherwise(status)
+        unexpected = F.raise_error(f"The topic has more than {partitions} partitions: a closed window got an order.")
+        status = F.when((status == "counted") & is_appended, unexpected).otherwise(status)
         judged = orders.withColumn("status", status)
         _late_records(judged).write.parquet(f"{output_dir}/late_orders/batch_id={batch_id}", mode="overwrite")
         _progress(judged, watermark).write.parquet(f"{output_dir}/progress/batch_id={batch_id}", mode="overwrite")
 
         windows = (
             judged.where(F.col("status") == "counted")
-            .groupBy(keys)
-            .agg(F.sum(F.col("price").try_cast(MONEY)).alias("total"), F.count("order_id").alias("count"))
+            .groupBy(WINDOW_KEY)
+            .agg(*price_sums(), F.count("order_id").alias("count"))
         )
         if batch_id > 0:
-            held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={(batch_id - 1) % 2}")
-            sums = [F.sum("total").alias("total"), F.sum("count").alias("count")]
-            windows = windows.unionByName(held.where(~is_appended)).groupBy(keys).agg(*sums)
+            held = spark.read.schema(WINDOW_SUMS).parquet(f"{output_dir}/windows/slot={(batch_id - 1) % 2}")
+            sums = [F.sum(name).alias(name) for name in ("total", "huge_total", "count")]
+            windows = windows.unionByName(held.where(~is_appended)).groupBy(WINDOW_KEY).agg(*sums)
         windows.write.parquet(f"{output_dir}/windows/slot={batch_id % 2}", mode="overwrite")
 
-        windows = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={batch_id % 2}")
+        windows = spark.read.schema(WINDOW_SUMS).parquet(f"{output_dir}/windows/slot={batch_id % 2}")
         due = windows.where(F.col("window_end") <= watermark)
         due.write.parquet(f"{output_dir}/totals/batch_id={batch_id}", mode="overwrite")
 
@@ -365,18 +470,13 @@ def stream_supplier_stats_final(
     last_batch, dropped = progress.agg(F.max("batch_id"), F.sum("dropped")).first()
     logger.info("%d orders were dropped because their window had closed.", dropped)
     if not keep_open and not has_ended:
-        held = spark.read.schema(schema).parquet(f"{output_dir}/windows/slot={last_batch % 2}")
+        held = spark.read.schema(WINDOW_SUMS).parquet(f"{output_dir}/windows/slot={last_batch % 2}")
         is_open = F.coalesce(F.col("window_end") > progress.agg(F.max("watermark")).scalar(), F.lit(True))
         held.where(is_open).write.parquet(closing_dir, mode="overwrite")
 
-    totals = spark.read.schema(schema).parquet(f"{output_dir}/totals")
-    return totals.select(
-        (F.col("window_end") - WINDOW).alias("window_start"),
-        "window_end",
-        "supplier",
-        F.round("total", 2).cast("double").alias("total_price"),
-        "count",
-    )
+    totals = spark.read.schema(WINDOW_SUMS).parquet(f"{output_dir}/totals")
+    start = (F.col("window_end") - WINDOW).alias("window_start")
+    return totals.select(start, "window_end", "supplier", total_price(), "count")
 
 
 def _orders_with_clocks(records: DataFrame, batch_id: int, time: str, output_dir: str) -> tuple[DataFrame, DataFrame]:

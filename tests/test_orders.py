@@ -24,6 +24,7 @@ RESUMING_JOBS = {
     streams.stream_late_orders: final_results_sql.LATE_ORDERS,
     streams.stream_supplier_stats_grace: final_results_sql.TOTALS_WITHIN_GRACE,
     streams.stream_supplier_stats_lateness: final_results_sql.TOTALS_WITHIN_LATENESS,
+    streams.stream_supplier_emissions: final_results_sql.SUPPLIER_EMISSIONS,
 }
 ALL_JOBS = {**BATCH_JOBS, **RESUMING_JOBS, streams.stream_supplier_stats_final: final_results_sql.FINAL_TOTALS}
 
@@ -93,7 +94,7 @@ def test_streams_survive_restarts_and_replays(spark, inputs, output_dir, job):
 
 def test_final_totals_are_appended_once_and_close_with_the_input(spark, inputs, output_dir):
     def run(keep_open=True):
-        return streams.stream_supplier_stats_final(spark, inputs.dir, output_dir, keep_open=keep_open)
+        return streams.stream_supplier_stats_final(spark, inputs.dir, output_dir, partitions=3, keep_open=keep_open)
 
     appended = tuples(inputs.feed("order_topics", thirds(odd_records()), run, output_dir))
     final = run(keep_open=False)
@@ -110,6 +111,40 @@ def test_final_totals_are_appended_once_and_close_with_the_input(spark, inputs,
         run()
 
 
+def batches_with_a_late_starter(partitions):
+    """Two batches. The last partition starts in the second, with an old bid, and the first one is silent by then."""
+    early = [record(n, bid(time), p, time) for p in range(max(partitions - 1, 1)) for n, time in enumerate([0, 100])]
+    return early, [record(2 + n, bid(time), partitions - 1, 100 + 20 * n) for n, time in enumerate([1, 120, 140])]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_supplier_totals_depend_on_neither_batches_nor_partition_count(spark, inputs, output_dir, partitions):
+    for number, batch in enumerate(batches_with_a_late_starter(partitions)):
+        inputs.add("order_topics", batch)
+        corrected = streams.stream_supplier_stats_lateness(spark, inputs.dir, f"{output_dir}/lateness")
+        options = {"partitions": partitions, "keep_open": number == 0}
+        final = streams.stream_supplier_stats_final(spark, inputs.dir, f"{output_dir}/final", **options)
+    assert_same_rows(corrected, run_sql(final_results_sql.TOTALS_WITHIN_LATENESS, inputs.dir))
+    assert_same_rows(final, run_sql(final_results_sql.FINAL_TOTALS, inputs.dir))
+    # The silent partitions' clocks stand at 100 seconds, and yet that window went out before the input ended.
+    assert (at(105),) in tuples(spark.read.parquet(f"{output_dir}/lateness/emissions"), "window_end")
+
+
+def test_final_totals_need_the_partition_count_and_fail_on_a_further_partition(spark, inputs, output_dir):
+    early, late = batches_with_a_late_starter(4)
+    inputs.add("order_topics", early)
+    with pytest.raises(ValueError, match="how many"):
+        streams.stream_supplier_stats_final(spark, inputs.dir, output_dir, keep_open=True)
+    streams.stream_supplier_stats_final(spark, inputs.dir, output_dir, partitions=3, keep_open=True)
+    with pytest.raises(StreamingQueryException, match="more than 3 partitions"):
+        streams.stream_supplier_stats_final(spark, inputs.add("order_topics", late), output_dir, partitions=3)
+
+
+def test_a_huge_price_stays_in_its_total(spark, inputs):
+    inputs.add("order_topics", [record(n, bid(0, price=price)) for n, price in enumerate([1e20, 9e19, 2.0])])
+    assert tuples(orders.supplier_window_backfill(spark, inputs.dir), "total_price", "count") == [(1.9e20, 3)]
+
+
 @pytest.mark.parametrize("job", [streams.stream_supplier_stats_lateness, streams.stream_supplier_stats_final])
 def test_negative_lateness_is_refused(spark, sample_dir, job):
     with pytest.raises(ValueError, match="negative"):
@@ -200,6 +235,29 @@ def test_avro_round_trip_of_extreme_values(spark):
     assert tuples(decode_frames(frames, {9: schema}), *fields) == sorted(rows)
 
 
+def test_avro_arrays_may_have_several_blocks_and_sized_ones(spark):
+    fields = [{"name": "items", "type": {"type": "array", "items": "double"}}, {"name": "last", "type": "long"}]
+    schema = json.dumps({"type": "record", "name": "R", "fields": fields})
+    # The broken frames are made up for the test.
+    cases = [
+        (avro_frame(1, 0, 7), []),
+        (avro_frame(1, 1, 0.5, 1, 1.5, 2, 2.5, 3.5, 0, 7), [0.5, 1.5, 2.5, 3.5]),
+        (avro_frame(1, -9, 72, *[0.25] * 9, 1, -4.0, 0, 7), [0.25] * 9 + [-4.0]),
+        *[(avro_frame(1, *body), None) for body in [(2, 0.5, 0, 7), (1, 0.5), (-(2**63), 0, 7), (2**40, 0, 7), ()]],
+    ]
+    frames = spark.createDataFrame([(n, case[0]) for n, case in enumerate(cases)], "n int, record_value binary")
+    rows = tuples(decode_frames(frames, {1: schema}), "n", "status", "items", "last")
+    assert [row[1:] for row in rows] == [("bad_body", None, None) if x is None else ("ok", x, 7) for _, x in cases]
+
+    rng = random.Random(0)
+    doubles = [x for x in struct.unpack("<2000d", rng.randbytes(16_000)) if not math.isnan(x)]
+    doubles += [math.nextafter(2.0**n, to) for n in range(-1074, 1024, 3) for to in (0, 2.0**n, math.inf)] + [math.nan]
+    values = spark.createDataFrame([(doubles, 7)], "items array<double>, last long")
+    encoded = values.select(encode_frame(1, schema).alias("record_value"))
+    assert tuples(encoded) == [(avro_frame(1, len(doubles), *doubles, 0, 7),)]
+    assert repr(tuples(decode_frames(encoded, {1: schema}), "items")) == repr([(doubles,)])
+
+
 @pytest.mark.parametrize("job", [streams.orders_publish_avro, streams.orders_publish_json])
 def test_every_order_is_published_once_under_its_key(spark, inputs, output_dir, job):
     result = inputs.feed("order_topics", thirds(odd_records()), lambda: job(spark, inputs.dir, output_dir), output_dir)
