@@ -7,8 +7,8 @@ around it.
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +23,24 @@ from millrace.plans.sales import (
 )
 from millrace.sources.schemas import SHOP_ORDER_ITEMS, SHOP_PRODUCTS, SHOP_USERS
 from millrace.sources.tables import MAX_FILES_PER_TASK, new_run_dir, read_if_exists, upsert
+from millrace.streaming import BATCH_BYTES
 
 TICKS_PER_MINUTE = timedelta(minutes=1) // REFRESH
 
 # How many minutes apart an item and a refresh can be if the item bears on its values or their changes.
 REACH_MINUTES = LOOKBACK_TICKS // TICKS_PER_MINUTE + 1
 
+# A long backlog is recomputed in steps of this many minutes, which bounds the folders that one step names.
+MINUTES_PER_STEP = 1440
+
 
 def stream_dashboard_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the order, item and sales cards of every refresh, with their changes since the refresh before."""
     output_dir = output_dir or new_run_dir(spark, "dashboard-metrics")
-    items = spark.readStream.schema(SHOP_ORDER_ITEMS).parquet(
-        f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True
-    )
+    reader = spark.readStream.schema(SHOP_ORDER_ITEMS).option("maxBytesPerTrigger", BATCH_BYTES)
+    items = reader.parquet(f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Read anew for every batch, so that users who have just signed up are known.
@@ -62,9 +65,8 @@ def stream_dashboard_revenue(
 ) -> DataFrame:
     """Keep the revenue charts by country and by traffic source of every refresh."""
     output_dir = output_dir or new_run_dir(spark, "dashboard-revenue")
-    items = spark.readStream.schema(SHOP_ORDER_ITEMS).parquet(
-        f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True
-    )
+    reader = spark.readStream.schema(SHOP_ORDER_ITEMS).option("maxBytesPerTrigger", BATCH_BYTES)
+    items = reader.parquet(f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
@@ -92,33 +94,27 @@ def _correct_refreshes(
     keys: Sequence[str],
     output_dir: str,
 ) -> None:
-    """Store a batch's sales under the hour they were made in, then recompute and upsert every refresh in reach."""
+    """Store a batch's sales under the minute they were made in, then recompute and upsert every refresh in reach."""
     spark = batch.sparkSession
     created = batch.select(F.floor(F.unix_seconds(parse_instant(F.col("created_at"))) / 60).alias("minute"))
     minutes = {row.minute for row in created.distinct().collect()} - {None}
 
     minute = F.floor((F.col("last_tick") - LOOKBACK_TICKS) / TICKS_PER_MINUTE)
-    sales = sales.withColumns({"minute": minute, "epoch_hour": F.floor(minute / 60), "batch_id": F.lit(batch_id)})
-    if len({m // 60 for m in minutes}) > MAX_FILES_PER_TASK:
-        sales = sales.hint("rebalance", "epoch_hour")
-    writer = sales.write.partitionBy("epoch_hour", "batch_id").option("partitionOverwriteMode", "dynamic")
+    sales = sales.withColumns({"minute": minute, "batch_id": F.lit(batch_id)})
+    if len(minutes) > MAX_FILES_PER_TASK:
+        sales = sales.hint("rebalance", "minute")
+    writer = sales.write.partitionBy("minute", "batch_id").option("partitionOverwriteMode", "dynamic")
     writer.parquet(f"{output_dir}/sales", mode="overwrite")
 
-    stale = {minute + offset for minute in minutes for offset in range(REACH_MINUTES + 1)}
-    needed = {minute - offset for minute in stale for offset in range(REACH_MINUTES + 1)}
-    # The calendar bounds these sets: a whole year of minutes is 4 MB.
-    stale_minutes, needed_minutes = (
-        F.broadcast(spark.createDataFrame(pa.table({"minute": pa.array(wanted, pa.int64())})))
-        for wanted in (stale, needed)
-    )
-
-    stored = read_if_exists(spark, f"{output_dir}/sales", sales.schema, "epoch_hour", {m // 60 for m in needed})
-    refreshes = (
-        per_refresh(stored.join(needed_minutes, "minute", "left_semi"))
-        .withColumn("minute", F.floor(F.col("tick") / TICKS_PER_MINUTE))
-        .join(stale_minutes, "minute", "left_semi")
-        .withColumn("refresh_at", F.timestamp_seconds(F.col("tick") * REFRESH.seconds))
-        .withColumn("epoch_hour", F.floor(F.col("minute") / 60))
-        .drop("tick", "minute")
-    )
-    upsert(refreshes, f"{output_dir}/refreshes", keys, "epoch_hour", touched={m // 60 for m in stale})
+    in_reach = {minute + offset for minute in minutes for offset in range(REACH_MINUTES + 1)}
+    for stale in batched(sorted(in_reach), MINUTES_PER_STEP):
+        needed = {minute - offset for minute in stale for offset in range(REACH_MINUTES + 1)}
+        refreshes = (
+            per_refresh(read_if_exists(spark, f"{output_dir}/sales", sales.schema, "minute", needed))
+            .withColumn("minute", F.floor(F.col("tick") / TICKS_PER_MINUTE))
+            .where(F.col("minute").isin(*stale))
+            .withColumn("refresh_at", F.timestamp_seconds(F.col("tick") * REFRESH.seconds))
+            .withColumn("epoch_hour", F.floor(F.col("minute") / 60))
+            .drop("tick", "minute")
+        )
+        upsert(refreshes, f"{output_dir}/refreshes", keys, "epoch_hour", touched={minute // 60 for minute in stale})

@@ -88,6 +88,12 @@ def test_summary_by_hand_and_without_sales(spark, shop):
     assert tuples(sales.dashboard_summary(spark, shop.dir, now=at(300.001))) == [("total", 1, None, 0, 0, 0)]
 
 
+def test_a_price_too_large_for_the_cards_is_not_silently_left_out(spark, shop):
+    shop.add("shop_order_items", [("i", "o", 1, 1, None, 1e20, at(0).isoformat())])
+    with pytest.raises(Exception, match="does not fit"):
+        sales.dashboard_summary(spark, shop.dir).collect()
+
+
 @pytest.mark.parametrize("source", ["sample", "odd"])
 def test_estimates_are_close_to_the_exact_counts(spark, sample_dir, shop, source):
     data_dir = sample_dir if source == "sample" else shop.add("shop_order_items", odd_items())
