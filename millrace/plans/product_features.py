@@ -1,46 +1,41 @@
 """Product features, and the text embedding behind them: TF-IDF word vectors reduced by a truncated SVD.
 
-The model is a table with the ``idf`` and the ten ``loadings`` of each word in its vocabulary. That is every word of a
-catalogue, and the most widespread ones of a large corpus, so the model's size has a bound. A rarer word has next to
-no part in the leading directions. It still counts toward the length of its text's vector, weighted like the rarest
-word of the vocabulary.
+Every word is hashed to one of a fixed number of ids, so all words take part and yet the model's size has a bound. In a
+vocabulary that comes near that number, some words share an id, and with it their weight and loadings. The model is a
+table with the ``idf`` and the ten ``loadings`` of each id.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.user_features import CSV_FORMAT, fit_bounds, fit_categories, min_max_scaled
+from millrace.plans.user_features import CSV_FORMAT, EXACT_COLUMN_NAMES, fit_bounds, fit_categories, min_max_scaled
 from millrace.sources.schemas import DOCUMENTS, SHOP_PRODUCTS
-from millrace.sources.tables import new_run_dir
+from millrace.sources.tables import new_run_dir, session_with
 
 COFFEE_IDS = [189, 190, 191, 192, 193, 194]
 
 TEXT_COMPONENTS = 10
-VOCABULARY_SIZE = 2**16
+WORD_IDS = 2**17
 
-# The SVD tries at least this many directions in each pass over the texts. It stops when a pass has raised none of the
-# leading squared singular values by more than the tolerance.
-DIRECTIONS_PER_PASS = 16
-MAX_PASSES = 10
-TOLERANCE = 0.005
+# The SVD tries this many new directions in each pass over the texts, and carries this many of the best into the next.
+# It stops when a pass has raised none of the leading squared singular values by more than the tolerance.
+DIRECTIONS_PER_PASS = 24
+DIRECTIONS_KEPT = 48
+TOLERANCE = 0.002
 
 # Each task cuts its sums of a pass into this many pieces. They are added up in parallel and reach the driver once.
 SUM_PIECES = 1024
 
-# A corpus this small can afford a direction per word, which makes its first pass exact.
-SMALL_VOCABULARY = 1024
-SMALL_CORPUS_ENTRIES = 100_000
-
 
 def product_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the product feature table: a text embedding, one-hot category, coffee flag and scaled price."""
     output_dir = output_dir or new_run_dir(spark, "product-features")
+    spark = session_with(spark, EXACT_COLUMN_NAMES)
     products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
     texts = products.select("product_id", "category", "price", F.concat_ws(" ", "name", "description").alias("text"))
     words = count_words(texts)
@@ -64,13 +59,7 @@ def product_features_prepare(spark: SparkSession, data_dir: str, output_dir: str
         "is_coffee",
         "price",
     )
-    # Categories are exact text, so two columns may differ only in case, which Spark refuses by default.
-    case_sensitive = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", True)
-    try:
-        table.write.options(**CSV_FORMAT).csv(f"{output_dir}/product_features", mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", case_sensitive)
+    table.write.options(**CSV_FORMAT).csv(f"{output_dir}/product_features", mode="overwrite")
 
     fitted = price_bounds.withColumns(
         {"category": F.lit(categories).cast("array<string>"), "columns": F.lit(table.columns)}
@@ -97,56 +86,50 @@ def text_embedding(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ``word_ids`` in it, which are 30-bit hashes, and their ``counts``. Case is ignored."""
+    """Replace ``text`` by the ``word_ids`` of all its words and their ``counts``. Case is ignored."""
     # In upper case, spellings with several small forms, such as ß and ss, end up alike.
     folded = F.upper(F.coalesce("text", F.lit("")))
     words = texts.withColumn("words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    hashed = HashingTF(numFeatures=2**30, inputCol="words", outputCol="vector").transform(words)
+    hashed = HashingTF(numFeatures=WORD_IDS, inputCol="words", outputCol="vector").transform(words)
     return hashed.withColumn("vector", F.unwrap_udt("vector")).select(
         *texts.drop("text").columns, F.col("vector.indices").alias("word_ids"), F.col("vector.values").alias("counts")
     )
 
 
-def fit_text_model(words: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def fit_text_model(words: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Fit the weights and the leading singular directions on the rows of `count_words`.
 
-    This is block Krylov iteration (Musco and Musco, 2015). With X the matrix of all unit TF-IDF vectors, each pass
-    multiplies a block of directions by XᵀX on the executors. The driver holds only those blocks, at most 170 MB
-    whatever the corpus, and picks the best directions within their span.
+    This is block Krylov iteration (Musco and Musco, 2015) with thick restarts. With X the matrix of all unit TF-IDF
+    vectors, each pass multiplies a block of directions by XᵀX on the executors. The driver holds only the directions
+    and their images, at most 150 MB whatever the corpus, and picks the best within their span. Those only ever improve,
+    so the passes end by themselves.
     """
-    # Every task of a top-k passes on k rows, so their number is fixed first.
-    frequencies = words.select(F.explode("word_ids").alias("word_id")).groupBy("word_id").count().repartition(16)
-    frequent = frequencies.orderBy(F.desc("count"), "word_id").limit(vocabulary_size).toArrow().sort_by("word_id")
-    vocabulary, texts_with_word = frequent["word_id"].to_numpy(), frequent["count"].to_numpy()
-    idf = np.log((1 + words.count()) / (1 + texts_with_word)) + 1
-
-    if len(vocabulary) <= SMALL_VOCABULARY and texts_with_word.sum() <= SMALL_CORPUS_ENTRIES:
-        block = np.eye(len(vocabulary))
-    else:
-        block = np.random.default_rng(0).standard_normal((len(vocabulary), DIRECTIONS_PER_PASS))
-
-    basis = images = np.empty((len(vocabulary), 0))
-    energies, loadings = np.zeros(TEXT_COMPONENTS), np.zeros((len(vocabulary), TEXT_COMPONENTS))
-    for _ in range(MAX_PASSES):
-        block = _new_directions(block, basis)
-        if block.size == 0:
-            break
-        basis = np.hstack([basis, block])
-        block = _multiply_by_gram(words, vocabulary, idf, block)
-        images = np.hstack([images, block])
+    frequencies = words.select(F.explode("word_ids").alias("word_id")).groupBy("word_id").count().toArrow()
+    texts_with_id = np.bincount(frequencies["word_id"].to_numpy(), frequencies["count"].to_numpy(), WORD_IDS)
+    idf = np.log((1 + words.count()) / (1 + texts_with_id)) + 1
+    used_ids = np.flatnonzero(texts_with_id)
+
+    basis = images = np.empty((len(used_ids), 0))
+    block = _new_directions(np.random.default_rng(0).standard_normal((len(used_ids), DIRECTIONS_PER_PASS)), basis)
+    energies, loadings = np.zeros(TEXT_COMPONENTS), np.zeros((WORD_IDS, TEXT_COMPONENTS))
+    while block.size > 0:
+        image = _multiply_by_gram(words, used_ids, idf, block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
 
         values, vectors = np.linalg.eigh(basis.T @ images)
         leading = [index for index in np.argsort(-values)[:TEXT_COMPONENTS] if values[index] > 1e-10 * values[-1]]
-        loadings[:, : len(leading)] = basis @ vectors[:, leading]
-        has_settled = np.all(values[leading] <= energies[: len(leading)] * (1 + TOLERANCE))
-        energies[: len(leading)] = values[leading]
-        if has_settled:
+        loadings[used_ids, : len(leading)] = basis @ vectors[:, leading]
+        if np.all(values[leading] <= energies[: len(leading)] * (1 + tolerance)):
             break
+        energies[: len(leading)] = values[leading]
+        block = _new_directions(image, basis)
+        if len(values) > DIRECTIONS_KEPT:
+            basis, images = basis @ vectors[:, -DIRECTIONS_KEPT:], images @ vectors[:, -DIRECTIONS_KEPT:]
 
     # A direction's sign is arbitrary. Fixing it keeps a refit on the same texts from flipping features.
     loadings *= np.where((loadings**3).sum(axis=0) < 0, -1, 1)
-    offsets = np.arange(len(vocabulary) + 1, dtype=np.int32) * TEXT_COMPONENTS
-    model = {"word_id": vocabulary, "idf": idf, "loadings": pa.ListArray.from_arrays(offsets, loadings.ravel())}
+    lists = pa.ListArray.from_arrays(np.arange(WORD_IDS + 1, dtype=np.int32) * TEXT_COMPONENTS, loadings.ravel())
+    model = {"word_id": np.arange(WORD_IDS, dtype=np.int32), "idf": idf, "loadings": lists}
     return words.sparkSession.createDataFrame(pa.table(model))
 
 
@@ -156,29 +139,27 @@ def embed(words: DataFrame, model_path: str) -> DataFrame:
     model = spark.read.schema("word_id int, idf double, loadings array<double>").parquet(model_path)
     model = model.toArrow().sort_by("word_id")
     loadings = model["loadings"].combine_chunks().flatten().to_numpy().reshape(-1, TEXT_COMPONENTS)
-    shared = spark.sparkContext.broadcast((model["word_id"].to_numpy(), model["idf"].to_numpy(), loadings.T.copy()))
+    shared = spark.sparkContext.broadcast((model["idf"].to_numpy(), loadings.T.copy()))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, idf, directions = shared.value
+        idf, directions = shared.value
         for batch in batches:
-            rows, columns, values = _unit_vectors(batch, vocabulary, idf)
+            rows, columns, values = _unit_vectors(batch, idf)
             txt = np.column_stack([np.bincount(rows, values * each[columns], batch.num_rows) for each in directions])
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * TEXT_COMPONENTS
             lists = pa.ListArray.from_arrays(offsets, txt.astype(float).ravel())
             yield batch.drop_columns(["word_ids", "counts"]).append_column("txt", lists)
 
-    return words.mapInArrow(project, f"{words.drop('word_ids', 'counts').schema.toDDL()}, txt array<double>")
+    embedded = words.drop("word_ids", "counts").withColumn("txt", F.lit(None).cast("array<double>"))
+    return words.mapInArrow(project, embedded.schema)
 
 
-def _unit_vectors(batch: pa.RecordBatch, vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A batch's TF-IDF vectors scaled to length 1, as the rows, vocabulary positions and values of their entries."""
+def _unit_vectors(batch: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A batch's TF-IDF vectors scaled to length 1, as the rows, word ids and values of their entries."""
     rows = np.repeat(np.arange(batch.num_rows), batch["word_ids"].value_lengths().to_numpy())
-    columns = pc.index_in(batch["word_ids"].flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    # Position -1 picks the weight that is appended for words outside the vocabulary.
-    values = batch["counts"].flatten().to_numpy() * np.append(idf, idf.max(initial=1))[columns]
-    values /= np.sqrt(np.bincount(rows, values**2, batch.num_rows))[rows]
-    is_known = columns >= 0
-    return rows[is_known], columns[is_known].astype(np.intp), values[is_known]
+    word_ids = batch["word_ids"].flatten().to_numpy().astype(np.intp)
+    values = batch["counts"].flatten().to_numpy() * idf[word_ids]
+    return rows, word_ids, values / np.sqrt(np.bincount(rows, values**2, batch.num_rows))[rows]
 
 
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -193,15 +174,18 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return block
 
 
-def _multiply_by_gram(words: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """XᵀX times a block of directions, in one pass over the texts."""
-    shared = words.sparkSession.sparkContext.broadcast((vocabulary, idf, block.T.copy()))
+def _multiply_by_gram(words: DataFrame, used_ids: np.ndarray, idf: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """XᵀX times a block of directions that has a row for each used id, in one pass over the texts."""
+    places = np.zeros(WORD_IDS, np.intp)
+    places[used_ids] = np.arange(len(used_ids))
+    shared = words.sparkSession.sparkContext.broadcast((places, idf, block.T.copy()))
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, idf, directions = shared.value
+        places, idf, directions = shared.value
         sums = np.zeros_like(directions)
         for batch in batches:
-            rows, columns, values = _unit_vectors(batch, vocabulary, idf)
+            rows, word_ids, values = _unit_vectors(batch, idf)
+            columns = places[word_ids]
             for total, direction in zip(sums, directions):
                 projections = np.bincount(rows, values * direction[columns], batch.num_rows)
                 total += np.bincount(columns, values * projections[rows], len(total))
@@ -220,4 +204,4 @@ def _multiply_by_gram(words: DataFrame, vocabulary: np.ndarray, idf: np.ndarray,
     partial = words.select("word_ids", "counts").mapInArrow(sum_task, schema)
     totals = partial.repartition("piece").mapInArrow(add_up, schema).toArrow().sort_by("piece")
     shared.unpersist()
-    return np.frombuffer(b"".join(totals["sums"].to_pylist())).reshape(-1, len(vocabulary)).T
+    return np.frombuffer(b"".join(totals["sums"].to_pylist())).reshape(-1, len(used_ids)).T

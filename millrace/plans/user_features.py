@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import parse_instant
 from millrace.sources.schemas import SHOP_USERS, SHOP_VISITS
-from millrace.sources.tables import new_run_dir
+from millrace.sources.tables import new_run_dir, session_with
 
 USER_NUMBERS = ["age", "latitude", "longitude"]
 USER_FLAGS = {"gender": "gender_flags", "traffic_source": "source_flags"}
@@ -21,8 +21,11 @@ CONTEXT_CATEGORIES = {"gender": ["F", "M"], "traffic_source": ["Display", "Email
 # The first hours of the morning, the afternoon and the evening. Each lasts six hours; the night has no flag.
 DAY_PARTS = [6, 12, 18]
 
-# Every category becomes a column. A field with more values than this is an identifier, and fitting refuses it.
-MAX_CATEGORIES = 10_000
+# The transforms in service were fitted on the users who had signed up by this instant.
+SERVED_TRANSFORMS_FITTED_AT = datetime(2025, 12, 1, tzinfo=UTC)
+
+# Categories are exact text, so gender_F and gender_f are two columns, which Spark refuses by default.
+EXACT_COLUMN_NAMES = {"spark.sql.caseSensitive": True}
 
 # Quoting as RFC 4180 has it, with spaces kept. Spark's defaults escape with a backslash and trim.
 CSV_FORMAT = {
@@ -70,10 +73,7 @@ def fit_bounds(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
 
 def fit_categories(rows: DataFrame, column: str) -> list[str]:
     """The distinct values of a column in code point order, which is the order of their flags."""
-    found = rows.select(column).dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} values, too many for a column each.")
-    return sorted(row[0] for row in found)
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
 def min_max_scaled(column: str, bounds: Row) -> Column:
@@ -107,6 +107,7 @@ def encode_users(users: DataFrame, fitted: Row) -> DataFrame:
 def user_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the user feature table, with scaled numbers and one-hot categories, and keep the fitted transforms."""
     output_dir = output_dir or new_run_dir(spark, "user-features")
+    spark = session_with(spark, EXACT_COLUMN_NAMES)
     users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
     fit_user_transforms(users).write.parquet(f"{output_dir}/user_transforms", mode="overwrite")
     fitted = spark.read.parquet(f"{output_dir}/user_transforms").first()
@@ -114,13 +115,7 @@ def user_features_prepare(spark: SparkSession, data_dir: str, output_dir: str |
 
     flags = [F.col(name)[index] for column, name in USER_FLAGS.items() for index in range(len(fitted[column]))]
     table = features.select("user_id", *USER_NUMBERS, *flags).toDF("user_id", *fitted["columns"])
-    # Categories are exact text, so gender_F and gender_f are two columns, which Spark refuses by default.
-    case_sensitive = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", True)
-    try:
-        table.write.options(**CSV_FORMAT).csv(f"{output_dir}/user_features", mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", case_sensitive)
+    table.write.options(**CSV_FORMAT).csv(f"{output_dir}/user_features", mode="overwrite")
     return features
 
 
@@ -128,7 +123,7 @@ def new_user_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    fitted_before: datetime = datetime(2025, 12, 1, tzinfo=UTC),
+    fitted_before: datetime = SERVED_TRANSFORMS_FITTED_AT,
 ) -> DataFrame:
     """Encode new users with the transforms fitted on those who signed up earlier, so that serving matches training."""
     output_dir = output_dir or new_run_dir(spark, "new-user-features")

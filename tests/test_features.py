@@ -119,9 +119,11 @@ def test_catalogue_embedding_matches_a_full_svd(spark, sample_dir):
     np.testing.assert_allclose((found**2).sum(axis=0), (exact**2).sum(axis=0), rtol=1e-3)
 
 
-@pytest.mark.parametrize("small_corpus", [100_000, 0], ids=["one exact pass", "iterated"])
-def test_text_embedding_matches_a_full_svd_and_embeds_new_texts(spark, inputs, output_dir, monkeypatch, small_corpus):
-    monkeypatch.setattr(product_features, "SMALL_CORPUS_ENTRIES", small_corpus)
+@pytest.mark.parametrize("directions_kept", [48, 24], ids=["as shipped", "short memory"])
+def test_text_embedding_matches_a_full_svd_and_embeds_new_texts(
+    spark, inputs, output_dir, monkeypatch, directions_kept
+):
+    monkeypatch.setattr(product_features, "DIRECTIONS_KEPT", directions_kept)
     rng = random.Random(8)
     topics = [[f"w{topic}x{word}" for word in range(8)] for topic in range(14)]
     texts = [rng.choices(topics[n % (1 + n // 25)] + ["the", "of"], k=rng.randrange(1, 40)) for n in range(350)]
@@ -138,10 +140,18 @@ def test_text_embedding_matches_a_full_svd_and_embeds_new_texts(spark, inputs, o
     np.testing.assert_allclose([txt for _, txt in embedded], [found[9], np.zeros(10)], atol=1e-12)
 
 
-def test_words_outside_the_vocabulary_still_count_toward_the_length(spark, output_dir):
-    words = product_features.count_words(spark.createDataFrame([(0, "a"), (1, "a b c d")], "n int, text string"))
-    product_features.fit_text_model(words, vocabulary_size=1).write.parquet(output_dir)
-    assert [txt[0] for _, txt in tuples(product_features.embed(words, output_dir))] == pytest.approx([1, 0.5])
+def test_every_word_takes_part_when_there_are_more_words_than_ids(spark, inputs, output_dir):
+    words = [f"w{n}" for n in range(product_features.WORD_IDS + 10_000)]
+    inputs.add("documents", [(n, " ".join(words[n::5])) for n in range(5)])
+    lengths = [np.linalg.norm(txt) for _, txt in tuples(product_features.text_embedding(spark, inputs.dir, output_dir))]
+    assert lengths == pytest.approx([1] * 5)
+
+    single_words = product_features.count_words(spark.createDataFrame([(word,) for word in words], "text string"))
+    assert all(any(txt) for (txt,) in product_features.embed(single_words, f"{output_dir}/text_model").collect())
+
+
+def test_there_is_no_limit_on_categories(spark):
+    assert len(user_features.fit_categories(spark.range(12_000), "id")) == 12_000
 
 
 def test_texts_without_any_word_embed_as_zeros(spark, inputs):
