@@ -104,9 +104,14 @@ def air_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_readings(latest)
 
 
-def air_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll hourly weather forecasts up to daily features per station and lead."""
+def air_daily_weather(spark: SparkSession, data_dir: str, known_on: date | None = None) -> DataFrame:
+    """Roll hourly weather forecasts up to daily features per station and lead.
+
+    With ``known_on``, deliveries after that day are left out.
+    """
     forecasts = spark.read.schema(WEATHER_FORECASTS).parquet(f"{data_dir}/weather_forecasts.parquet")
+    if known_on:
+        forecasts = forecasts.where(F.col("loaded_at") < datetime.combine(known_on + timedelta(days=1), time(), UTC))
     valid, _ = split_by_bounds(forecasts, FORECAST_BOUNDS)
     latest = valid.groupBy(FORECAST_KEY).agg(
         *[F.max_by(name, "loaded_at").alias(name) for name in ("temperature_2m", "wind_speed_10m", "precipitation")]

@@ -27,14 +27,16 @@ from millrace.plans.air_features import (
     DAILY_WEATHER,
     LEADS,
     WEATHER_FEATURES,
+    air_daily_weather,
     daily_features,
     daily_labels,
     issued_features,
     last_delivery_days,
     load_deliveries,
+    utc_day,
 )
-from millrace.plans.air_reports import regression_scores
-from millrace.sources.schemas import AIR_PREDICTIONS
+from millrace.plans.air_reports import REGISTRY, list_served_models, prediction_errors, regression_scores, served_models
+from millrace.sources.schemas import AIR_PREDICTIONS, WEATHER_FORECASTS
 from millrace.sources.tables import ensure_checkpoint_dir, new_run_dir, read_if_exists
 
 logger = logging.getLogger(__name__)
@@ -51,13 +53,14 @@ SWEEP_CANDIDATES = {
 }
 MIN_GAIN_PERCENT = 5
 
-# Every level of every tree is one pass over the rows, so a few trees with a large step are the economical choice.
-TREE_SETTINGS = {"labelCol": "pm2_5", "maxIter": 8, "maxDepth": 4, "stepSize": 0.3, "seed": 42}
+# The size of a model, unless a job is told otherwise. These are MLlib's own defaults.
+TREES = 20
+DEPTH = 5
+SEED = 42
 
-REGISTRY = """
-    version string, run_id string, feature_set string, alias string,
-    train_rows bigint, test_rows bigint, test_start date, mae double, rmse double, r2 double,
-    baseline_mae double, baseline_rmse double, baseline_r2 double, importances array<double>, revision int
+BACKTEST_DAYS = 60
+PROMOTION_REPORT = """
+    stage string, alias string, lead_days int, model_version string, days bigint, mae double, lower_error string
 """
 
 
@@ -103,15 +106,13 @@ def air_training_set(
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def served_models(spark: SparkSession, model_dir: str) -> dict[str, Row]:
-    """The registry entries of the champion and the challenger, as far as they exist."""
-    registry = read_if_exists(spark, f"{model_dir}/registry", REGISTRY)
-    latest = registry.groupBy("alias").agg(F.max_by(F.struct("*"), "revision").alias("entry"))
-    return {row.alias: row.entry for row in latest.collect()}
-
-
 def air_train_models(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, feature_sets: Sequence[str] = ("v1", "v2")
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    feature_sets: Sequence[str] = ("v1", "v2"),
+    trees: int = TREES,
+    depth: int = DEPTH,
 ) -> DataFrame:
     """Train and register a model per feature set, and return its test scores beside those of "same as yesterday".
 
@@ -135,7 +136,8 @@ def air_train_models(
     def train(number: int, feature_set: str) -> DataFrame:
         version = f"v{last_version + number}"
         examples = VectorAssembler(inputCols=FEATURE_SETS[feature_set], outputCol="features").transform(rows)
-        model = GBTRegressor(**TREE_SETTINGS).fit(examples.where(~F.col("is_test")))
+        regressor = GBTRegressor(labelCol="pm2_5", maxIter=trees, maxDepth=depth, seed=SEED)
+        model = regressor.fit(examples.where(~F.col("is_test")))
         model.write().overwrite().save(f"{model_dir}/models/{version}")
 
         importances = model.featureImportances.toArray().tolist()
@@ -216,6 +218,11 @@ def forecast(weather: DataFrame, model_dir: str, output_dir: str, as_of: date |
 
     predictions = reduce(DataFrame.unionByName, map(predict, served.values()))
     path = f"{output_dir}/air_predictions.parquet"
+    # A dynamic overwrite reaches only the dates that get rows, so a stored date that now has none is written apart.
+    stored_dates = read_if_exists(spark, path, AIR_PREDICTIONS, "as_of", dates).select("as_of").distinct()
+    forecast_dates = features.where(F.col("is_complete")).select("as_of").distinct()
+    for (emptied,) in stored_dates.subtract(forecast_dates).collect():
+        predictions.limit(0).drop("as_of").write.parquet(f"{path}/as_of={emptied}", mode="overwrite")
     writer = predictions.hint("rebalance", "as_of").write.partitionBy("as_of")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     return read_if_exists(spark, path, AIR_PREDICTIONS, "as_of", dates)
@@ -243,7 +250,7 @@ def air_backtest(
     model_dir: str | None = None,
     output_dir: str | None = None,
     as_of: date | None = None,
-    days: int = 60,
+    days: int = BACKTEST_DAYS,
 ) -> DataFrame:
     """Rerun the forecast for past dates with only the weather issued then, and set it beside what was measured."""
     output_dir = output_dir or new_run_dir(spark, "air-backtest")
@@ -260,13 +267,53 @@ def air_backtest(
     )
 
 
+def air_model_promotion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_days: int = 30
+) -> DataFrame:
+    """Rehearse a promotion: train and backtest both models, and report their recent errors before and after the swap.
+
+    Each stage has a row per alias and lead, with the version then served. Without training rows there are none.
+    """
+    output_dir = output_dir or new_run_dir(spark, "air-promotion")
+    if air_train_models(spark, data_dir, output_dir).isEmpty():
+        return spark.createDataFrame([], PROMOTION_REPORT)
+    predictions = forecast(daily_features(spark, data_dir), output_dir, output_dir, as_of=None, days=BACKTEST_DAYS)
+    errors = (
+        prediction_errors(predictions, daily_labels(spark, data_dir), last_days)
+        .groupBy("model_version", "lead_days")
+        .agg(F.count("*").alias("days"), F.round(F.avg("abs_error"), 2).cast("double").alias("mae"))
+    )
+
+    before = list_served_models(spark, output_dir).withColumn("stage", F.lit("before"))
+    promote_challenger(spark, output_dir)
+    after = list_served_models(spark, output_dir).withColumn("stage", F.lit("after"))
+
+    rivals = Window.partitionBy("stage", "lead_days")
+    is_tie = F.min("mae").over(rivals) == F.max("mae").over(rivals)
+    lower_error = F.when(is_tie, "equal").otherwise(F.min_by("alias", "mae").over(rivals))
+    return (
+        before.unionByName(after)
+        .select("stage", "alias", F.col("version").alias("model_version"), F.explode(F.lit(LEADS)).alias("lead_days"))
+        .join(errors, ["model_version", "lead_days"], "left")
+        .fillna(0, ["days"])
+        .select("stage", "alias", "lead_days", "model_version", "days", "mae", lower_error.alias("lower_error"))
+    )
+
+
 def air_daily_cycle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: date | None = None,
+    trees: int = TREES,
+    depth: int = DEPTH,
 ) -> DataFrame:
     """Run a day of the scheduled chain: load its deliveries, then forecast from the weather issued the day before.
 
     Without a ``day``, it backfills and trains on everything before the last three delivery days, and then runs each of
     those. The stages share only what is stored. Returns all stored predictions beside what was measured.
+
+    A past day can be run again. It is then forecast from what had been delivered by that day, as it was at the time.
     """
     output_dir = output_dir or new_run_dir(spark, "air-cycle")
     days = [day] if day else last_delivery_days(spark, data_dir, 3)
@@ -275,11 +322,17 @@ def air_daily_cycle(
 
     if day is None:
         load_deliveries(spark, data_dir, output_dir, days[0] - timedelta(days=1), catch_up=True)
-        air_train_models(spark, output_dir, model_dir=output_dir)
+        air_train_models(spark, output_dir, model_dir=output_dir, trees=trees, depth=depth)
     for delivery_day in days:
         load_deliveries(spark, data_dir, output_dir, delivery_day)
-        weather = spark.read.schema(DAILY_WEATHER).parquet(f"{output_dir}/daily_weather")
-        forecast(weather, model_dir=output_dir, output_dir=output_dir, as_of=delivery_day - timedelta(days=1))
+        as_of = delivery_day - timedelta(days=1)
+        # The store keeps only the latest delivery of each hour, so it cannot say what a later one has replaced.
+        issued = read_if_exists(spark, f"{output_dir}/weather_forecasts", WEATHER_FORECASTS, "issued_on", [as_of])
+        if issued.where(utc_day("loaded_at") > delivery_day).isEmpty():
+            weather = spark.read.schema(DAILY_WEATHER).parquet(f"{output_dir}/daily_weather")
+        else:
+            weather = air_daily_weather(spark, data_dir, known_on=delivery_day)
+        forecast(weather, model_dir=output_dir, output_dir=output_dir, as_of=as_of)
 
     predictions = spark.read.schema(AIR_PREDICTIONS).parquet(f"{output_dir}/air_predictions.parquet")
     quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(f"{output_dir}/daily_air_quality")
@@ -289,7 +342,7 @@ def air_daily_cycle(
     )
 
 
-def held_out_errors(trials: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[float]:
+def held_out_errors(trials: Sequence[tuple[DataFrame, Sequence[str]]], trees: int, depth: int) -> list[float]:
     """For each pair of split rows and features, fit a model and return its test MAE to two places.
 
     A fit is a chain of short jobs, so the fits run side by side to keep the cluster busy.
@@ -297,7 +350,8 @@ def held_out_errors(trials: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[f
 
     def fit_and_score(rows: DataFrame, features: Sequence[str]) -> float:
         examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-        model = GBTRegressor(**TREE_SETTINGS).fit(examples.where(~F.col("is_test")))
+        regressor = GBTRegressor(labelCol="pm2_5", maxIter=trees, maxDepth=depth, seed=SEED)
+        model = regressor.fit(examples.where(~F.col("is_test")))
         tested = model.transform(examples.where(F.col("is_test")))
         return tested.agg(F.round(F.avg(F.abs(F.col("prediction") - F.col("pm2_5"))), 2)).first()[0]
 
@@ -317,7 +371,9 @@ def choose_candidate(errors: Sequence[float]) -> int:
     return len(errors) - 1
 
 
-def air_feature_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def air_feature_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: int = DEPTH
+) -> DataFrame:
     """Score five nested feature sets on the same rows, and choose the smallest one that is worth using."""
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "air-sweeps")
@@ -330,7 +386,7 @@ def air_feature_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     scores = []
     train_rows, test_rows = rows.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first()
     if train_rows > 0:
-        errors = held_out_errors([(rows, features) for features in SWEEP_CANDIDATES.values()])
+        errors = held_out_errors([(rows, features) for features in SWEEP_CANDIDATES.values()], trees, depth)
         chosen = choose_candidate(errors)
         for index, candidate in enumerate(SWEEP_CANDIDATES):
             scores.append((index + 1, candidate, train_rows, test_rows, errors[index], index == chosen))
@@ -340,7 +396,9 @@ def air_feature_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.schema(schema).parquet(f"{output_dir}/feature_sweep")
 
 
-def air_horizon_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def air_horizon_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: int = DEPTH
+) -> DataFrame:
     """Test for each lead whether the newest reading available that many days ahead improves the model."""
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_run_dir(spark, "air-sweeps")
@@ -380,7 +438,7 @@ def air_horizon_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
         of_lead = rows.where(F.col("lead_days") == split.lead_days)
         of_lead = of_lead.withColumn("is_test", F.col("day") >= split.test_start)
         trials += [(of_lead, FEATURE_SETS["v2"]), (of_lead, [*FEATURE_SETS["v2"], "lag"])]
-    errors = held_out_errors(trials)
+    errors = held_out_errors(trials, trees, depth)
     scores = [
         (split.lead_days, split.train_rows, split.test_rows, without_lag, with_lag, split.baseline_mae)
         for split, without_lag, with_lag in zip(leads, errors[::2], errors[1::2])

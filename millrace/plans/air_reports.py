@@ -2,21 +2,58 @@
 
 ``data_dir`` holds the predictions and either the hourly deliveries or a feature store. Until the first forecast has
 run there is no table of predictions, and the reports read it as empty.
+
+Reports that name a champion and a challenger take them from the model registry, which is looked for in ``model_dir``
+or else beside the predictions. A version that is passed by hand comes first.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.plans.air_features import EXACT, WEATHER_FEATURES, daily_features, daily_labels
 from millrace.sources.schemas import AIR_PREDICTIONS
 from millrace.sources.tables import ensure_checkpoint_dir, read_if_exists
 
-# The versions in the stored predictions that are served, unless a report is told otherwise.
-CHAMPION = "2"
-CHALLENGER = "3"
+REGISTRY = """
+    version string, run_id string, feature_set string, alias string,
+    train_rows bigint, test_rows bigint, test_start date, mae double, rmse double, r2 double,
+    baseline_mae double, baseline_rmse double, baseline_r2 double, importances array<double>, revision int
+"""
+
+# The served versions among predictions that were stored without a registry.
+UNREGISTERED_VERSIONS = {"champion": "2", "challenger": "3"}
+
+# No forecast runs on Christmas Eve and Christmas Day, so this is when the forecast on offer is at its oldest.
+LAST_HOLIDAY = date(2025, 12, 25)
+
+
+def served_models(spark: SparkSession, model_dir: str) -> dict[str, Row]:
+    """The registry entries of the champion and the challenger, as far as they exist."""
+    registry = read_if_exists(spark, f"{model_dir}/registry", REGISTRY)
+    latest = registry.groupBy("alias").agg(F.max_by(F.struct("*"), "revision").alias("entry"))
+    return {row.alias: row.entry for row in latest.collect()}
+
+
+def list_served_models(spark: SparkSession, model_dir: str) -> DataFrame:
+    """List the served models with their alias, version and feature set, the champion first."""
+    served = served_models(spark, model_dir)
+    entries = [served[alias] for alias in ("champion", "challenger") if alias in served]
+    return spark.createDataFrame(entries, REGISTRY).select("alias", "version", "feature_set")
+
+
+def _alias_of_version(spark: SparkSession, model_dir: str, champion: str | None, challenger: str | None) -> Column:
+    """The ``alias`` under which a row's ``model_version`` is served, or the empty string."""
+    served = {alias: entry.version for alias, entry in served_models(spark, model_dir).items()} or UNREGISTERED_VERSIONS
+    version = F.col("model_version")
+    return (
+        F.when(version == (champion or served.get("champion")), "champion")
+        .when(version == (challenger or served.get("challenger")), "challenger")
+        .otherwise("")
+        .alias("alias")
+    )
 
 
 def air_weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +135,12 @@ def air_latest_training_rows(spark: SparkSession, data_dir: str, days: int = 7)
 def air_latest_forecast(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = date(2025, 12, 25),
+    as_of: date | None = None,
     alias: str | None = None,
     day: date | None = None,
-    champion: str = CHAMPION,
-    challenger: str = CHALLENGER,
+    champion: str | None = None,
+    challenger: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Return the forecast that was available on a date: the latest run up to ``as_of``, or of all if that is None.
 
@@ -112,10 +150,9 @@ def air_latest_forecast(
     available = predictions if as_of is None else predictions.where(F.col("as_of") <= as_of)
     run = available.agg(F.max("as_of")).first()[0]
 
-    version = F.col("model_version")
-    role = F.when(version == champion, "champion").when(version == challenger, "challenger").otherwise("")
+    role = _alias_of_version(spark, model_dir or data_dir, champion, challenger)
     forecast = predictions.where(F.col("as_of") == run).select(
-        "location_id", "model_version", "day", "as_of", "lead_days", "pm2_5", role.alias("alias")
+        "location_id", "model_version", "day", "as_of", "lead_days", "pm2_5", role
     )
     if alias is not None:
         forecast = forecast.where(F.col("alias") == alias)
@@ -124,6 +161,11 @@ def air_latest_forecast(
     return forecast
 
 
+def air_holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the forecast that was on offer at the end of the last holiday pause."""
+    return air_latest_forecast(spark, data_dir, as_of=LAST_HOLIDAY)
+
+
 def air_compare_days(
     spark: SparkSession, data_dir: str, first_day: date | None = None, second_day: date | None = None
 ) -> DataFrame:
@@ -186,15 +228,15 @@ def air_hindcast(
     spark: SparkSession,
     data_dir: str,
     last_days: int | None = None,
-    champion: str = CHAMPION,
-    challenger: str = CHALLENGER,
+    champion: str | None = None,
+    challenger: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score the stored predictions against what was measured: the mean absolute error per version and lead."""
     predictions = read_if_exists(spark, f"{data_dir}/air_predictions.parquet", AIR_PREDICTIONS)
     errors = prediction_errors(predictions, daily_labels(spark, data_dir), last_days)
-    version = F.col("model_version")
     return errors.groupBy("model_version", "lead_days").agg(
-        F.when(version == champion, "champion").when(version == challenger, "challenger").otherwise("").alias("alias"),
+        _alias_of_version(spark, model_dir or data_dir, champion, challenger),
         F.round(F.avg("abs_error"), 2).cast("double").alias("mae"),
         F.count("*").alias("days"),
     )
@@ -206,16 +248,21 @@ def air_error_pivot(
     """Tabulate the recent mean absolute error with one row per lead and one column per model version."""
     scores = air_hindcast(spark, data_dir, last_days)
     table = scores.groupBy("lead_days").pivot("model_version", list(versions)).max("mae")
-    return table.withColumnsRenamed({version: f"v{version}" for version in versions})
+    return table.withColumnsRenamed({version: f"v{version.removeprefix('v')}" for version in versions})
 
 
 def air_champion_challenger(
-    spark: SparkSession, data_dir: str, last_days: int = 30, champion: str = CHAMPION, challenger: str = CHALLENGER
+    spark: SparkSession,
+    data_dir: str,
+    last_days: int = 30,
+    champion: str | None = None,
+    challenger: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Say for each lead whether the champion or the challenger had the lower recent error, as rounded."""
     leads = (
-        air_hindcast(spark, data_dir, last_days, champion, challenger)
-        .where(F.col("model_version").isin(champion, challenger))
+        air_hindcast(spark, data_dir, last_days, champion, challenger, model_dir)
+        .where(F.col("alias") != "")
         .groupBy("lead_days")
         .agg(
             F.max(F.when(F.col("alias") == "champion", F.col("mae"))).alias("champion_mae"),

@@ -26,7 +26,7 @@ JOBS = {
     air_reports.air_observed_summary: air_reports_sql.LAST_WEEK_SUMMARY,
     air_reports.air_issued_weather: air_reports_sql.LATEST_ISSUED_WEATHER,
     air_reports.air_latest_training_rows: air_reports_sql.LATEST_TRAINING_ROWS,
-    air_reports.air_latest_forecast: air_reports_sql.AVAILABLE_FORECAST,
+    air_reports.air_holiday_forecast: air_reports_sql.AVAILABLE_FORECAST,
     air_reports.air_compare_days: air_reports_sql.DAY_COMPARISON,
     air_reports.air_last_day_predictions: air_reports_sql.LAST_DAY_PREDICTIONS,
     air_reports.air_prediction_history: air_reports_sql.PREDICTION_HISTORY,
@@ -159,6 +159,7 @@ def test_latest_forecast_picks_the_run_and_filters_it(spark, inputs):
     inputs.add("air_predictions", rows)
     assert set(tuples(air_reports.air_latest_forecast(spark, inputs.dir, date(2026, 9, 21)), "as_of")) == {(runs[0],)}
     assert tuples(air_reports.air_latest_forecast(spark, inputs.dir, date(2026, 9, 1))) == []
+    assert set(tuples(air_reports.air_latest_forecast(spark, inputs.dir), "as_of")) == {(runs[1],)}
     narrowed = air_reports.air_latest_forecast(spark, inputs.dir, None, alias="challenger", day=date(2026, 9, 24))
     assert tuples(narrowed, "as_of", "model_version", "lead_days") == [(runs[1], "3", 2)]
 

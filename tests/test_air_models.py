@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel
 
-from millrace.plans import air_features, air_features_sql, air_models
+from millrace.plans import air_features, air_features_sql, air_models, air_reports
 from tests.comparing import records, run_sql, tuples
 from tests.inputs import Inputs
 
@@ -61,6 +61,7 @@ def test_scores_are_those_of_the_saved_model_on_the_held_out_days(planted_dir, t
     rows = records(run_sql(air_features_sql.TRAINING_SET, planted_dir))
     test = [row for row in rows if row["is_test"]]
     model = GBTRegressionModel.load(f"{model_dir}/models/v2")
+    assert (model.getNumTrees, model.getMaxDepth()) == (20, 5)
     features = air_models.FEATURE_SETS["v2"]
     errors = [model.predict(Vectors.dense([row[name] for name in features])) - row["pm2_5"] for row in test]
     mean = sum(row["pm2_5"] for row in test) / len(test)
@@ -86,6 +87,31 @@ def test_forecasts_refuse_incomplete_stations_and_replace_only_their_own_date(sp
     assert tuples(spark.read.parquet(f"{output_dir}/air_predictions.parquet")) == stored
 
 
+def test_a_rerun_without_a_complete_station_leaves_no_stale_prediction(spark, inputs, trained, output_dir):
+    week = [("a", midnight(lead), midnight(0), lead, 5.0, 0.0, 9.0, 0.0, midnight(1)) for lead in air_features.LEADS]
+    weather = air_features.air_daily_weather(spark, inputs.add("weather_forecasts", week))
+    assert air_models.forecast(weather, trained[0], output_dir, as_of=None).count() == 14
+    assert air_models.forecast(weather.where(weather.lead_days < 7), trained[0], output_dir, as_of=None).count() == 0
+
+
+def test_a_promotion_swaps_the_aliases_in_every_report(spark, planted_dir, output_dir):
+    rows = tuples(air_models.air_model_promotion(spark, planted_dir, output_dir))
+    before, after = ({row[1:3]: row[3:] for row in rows if row[0] == stage} for stage in ("before", "after"))
+    assert len(rows) == 2 * 2 * 7
+    for lead in air_features.LEADS:
+        (v1, days, v1_mae, winner), (v2, _, v2_mae, _) = before["champion", lead], before["challenger", lead]
+        assert (v1, v2, days, winner) == ("v1", "v2", 30 * STATIONS, "challenger") and v2_mae < v1_mae
+        assert after["champion", lead] == ("v2", days, v2_mae, "champion")
+        assert after["challenger", lead] == ("v1", days, v1_mae, "champion")
+
+    served = [tuple(row) for row in air_reports.list_served_models(spark, output_dir).collect()]
+    assert served == [("champion", "v2", "v2"), ("challenger", "v1", "v1")]
+    shutil.copytree(f"{planted_dir}/air_observations.parquet", f"{output_dir}/air_observations.parquet")
+    for report in (air_reports.air_latest_forecast, air_reports.air_hindcast):
+        assert set(tuples(report(spark, output_dir), "alias", "model_version")) == {entry[:2] for entry in served}
+    assert set(tuples(air_reports.air_champion_challenger(spark, output_dir), "lower_error")) == {("champion",)}
+
+
 def test_forecasting_needs_a_served_model(spark, planted_dir, tmp_path):
     with pytest.raises(RuntimeError, match="No model is served"):
         air_models.air_batch_forecast(spark, planted_dir, model_dir=str(tmp_path))
@@ -120,7 +146,8 @@ def test_daily_cycle_forecasts_each_date_with_what_had_arrived(spark, planted_di
         assert {station for station, as_of, *_ in rows if as_of == midnight(day).date()} == stations
     assert len(rows) == 3 * STATIONS * 7 * 2
     assert all((measured is None) == (day >= midnight(DAYS).date()) for *_, day, _, measured in rows)
-    assert tuples(air_models.air_daily_cycle(spark, inputs.dir, output_dir, midnight(DAYS).date())) == rows
+    for day in (DAYS, DAYS - 1):
+        assert tuples(air_models.air_daily_cycle(spark, inputs.dir, output_dir, midnight(day).date())) == rows
 
 
 def test_feature_sweep_chooses_the_weekend_flag(spark, planted_dir):
@@ -158,7 +185,13 @@ def test_pinning_stops_if_a_delivery_arrives_meanwhile(spark, planted_dir, input
 
 
 @pytest.mark.parametrize(
-    "job", [air_models.air_train_models, air_models.air_feature_sweep, air_models.air_horizon_sweep]
+    "job",
+    [
+        air_models.air_train_models,
+        air_models.air_feature_sweep,
+        air_models.air_horizon_sweep,
+        air_models.air_model_promotion,
+    ],
 )
 def test_no_training_rows_give_no_scores(spark, inputs, job):
     inputs.add("air_observations", [("a", midnight(day), 5.0, midnight(day + 1)) for day in range(2)])
