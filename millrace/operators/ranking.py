@@ -49,12 +49,12 @@ def best_arms(
     def rank(batches: Iterable[pa.RecordBatch], shard: pa.Table) -> Iterator[pa.RecordBatch]:
         if shard.num_rows == 0:
             return
-        parameters = _as_arrays(shard.sort_by("product_id").combine_chunks().to_batches()[0])
+        parameters = as_arrays(shard.sort_by("product_id").combine_chunks().to_batches()[0])
         places, step = min(k, shard.num_rows), math.ceil(CELLS_PER_MATRIX / shard.num_rows)
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 part = batch.slice(start, step)
-                scores = score(_as_arrays(part), parameters)
+                scores = score(as_arrays(part), parameters)
                 rows = np.repeat(np.arange(part.num_rows), places)
                 winners = _best_columns(scores["priority"], places).ravel()
                 columns = [part[field.name].take(rows) for field in kept]
@@ -91,7 +91,8 @@ def best_arms(
     )
 
 
-def _as_arrays(batch: pa.RecordBatch) -> Arrays:
+def as_arrays(batch: pa.RecordBatch) -> Arrays:
+    """A batch's columns by name, with array columns as matrices."""
     arrays = {}
     for name, column in zip(batch.schema.names, batch.columns):
         if pa.types.is_list(column.type):

@@ -9,7 +9,7 @@ are plain aggregates, combined before every shuffle, so a best seller costs no m
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.ranking import Arrays, best_arms
+from millrace.operators.ranking import MAX_BROADCAST_ARMS, Arrays, best_arms
 from millrace.plans.user_features import with_context
 from millrace.sources.schemas import FEEDBACK_EVENTS, SHOP_PRODUCTS, SHOP_USERS, SHOP_VISITS, TRAINING_LOG
 from millrace.sources.tables import ensure_checkpoint_dir, new_run_dir, read_if_exists, upsert
@@ -138,39 +138,64 @@ def solve(statistics: DataFrame) -> DataFrame:
     return statistics.mapInArrow(invert, f"{statistics.drop('a').schema.toDDL()}, a_inv array<array<double>>")
 
 
-def with_scores(candidates: DataFrame, models: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Add ``expected``, ``bonus`` and ``score`` to rows that have a ``product_id`` and a ``context_vector``."""
+def with_scores(
+    candidates: DataFrame, models: DataFrame, alpha: float = ALPHA, max_broadcast_models: int = MAX_BROADCAST_ARMS
+) -> DataFrame:
+    """Add ``expected``, ``bonus`` and ``score`` to rows with a ``visit_id``, ``product_id`` and ``context_vector``.
 
-    @F.arrow_udf("expected double, bonus double")
-    def estimate(contexts: pa.Array, inverses: pa.Array, rewards: pa.Array) -> pa.Array:
-        x, b = (vectors.flatten().to_numpy().reshape(-1, FEATURES) for vectors in (contexts, rewards))
-        x_a_inv = np.einsum("ni,nij->nj", x, inverses.flatten().to_numpy().reshape(-1, FEATURES, FEATURES))
-        parts = [(x_a_inv * b).sum(axis=1), np.sqrt((x_a_inv * x).sum(axis=1))]
-        return pa.StructArray.from_arrays(parts, ["expected", "bonus"])
+    A model reaches a task once, not once per row. The models are broadcast if they are few enough. Otherwise the
+    candidates are cut into blocks, and each block gets just the models that it needs.
+    """
 
-    # After the rebalance Spark knows the models' true size: it broadcasts them if small, else splits hot products.
+    def score(batches: Iterable[pa.RecordBatch], known: pa.Table) -> Iterator[pa.RecordBatch]:
+        # The cold model comes last, where the place -1 finds it.
+        a_inv, b = (
+            np.append(known[name].combine_chunks().flatten(), cold).reshape(known.num_rows + 1, FEATURES, -1)
+            for name, cold in (("a_inv", COLD_A_INV), ("b", COLD_B))
+        )
+        places = {model_id: place for place, model_id in enumerate(known["model_id"].to_pylist())}
+        for batch in batches:
+            products, of_row = np.unique(batch["product_id"].to_numpy(), return_inverse=True)
+            model = np.array([places.get(str(product), -1) for product in products], np.intp)[of_row]
+            x = batch["context_vector"].flatten().to_numpy().reshape(-1, 1, FEATURES)
+            x_a_inv = x @ a_inv[model]
+            scored = batch.select(columns).append_column("expected", pa.array((x_a_inv @ b[model]).ravel()))
+            yield scored.append_column("bonus", pa.array(np.sqrt(x_a_inv @ x.mT).ravel()))
+
+    columns, schema = candidates.columns, f"{candidates.schema.toDDL()}, expected double, bonus double"
     models = models.select(F.col("product_id").alias("model_id"), F.flatten("a_inv").alias("a_inv"), "b")
-    a_inv, b = F.coalesce("a_inv", F.lit(COLD_A_INV)), F.coalesce("b", F.lit(COLD_B))
-    return (
-        candidates.join(models.hint("rebalance"), F.col("product_id").cast("string") == F.col("model_id"), "left")
-        .withColumn("estimate", estimate("context_vector", a_inv, b))
-        .select(*candidates.columns, "estimate.*")
-        .withColumn("score", F.col("expected") + alpha * F.col("bonus"))
-    )
+    few_models = models.limit(max_broadcast_models + 1).toArrow()
+    if few_models.num_rows <= max_broadcast_models:
+        shared = candidates.sparkSession.sparkContext.broadcast(few_models)
+        scored = candidates.mapInArrow(lambda batches: score(batches, shared.value), schema)
+    else:
+        block = F.pmod(F.hash("visit_id"), candidates.count() // max_broadcast_models + 1)
+        needs = candidates.select(block.alias("needed_in"), F.col("product_id").cast("string").alias("model_id"))
+        scored = (
+            candidates.withColumn("block", block)
+            .groupBy("block")
+            .cogroup(needs.distinct().join(models, "model_id").groupBy("needed_in"))
+            .applyInArrow(lambda rows, known: pa.Table.from_batches(score(rows.to_batches(), known)), schema)
+        )
+    return scored.withColumn("score", F.col("expected") + alpha * F.col("bonus"))
 
 
-def estimates(visits: Arrays, arms: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    """The expected reward and its spread √(x · A⁻¹ x), each as a matrix of visits by arms."""
-    x = visits["context_vector"]
+def expected_rewards(visits: Arrays, arms: Arrays) -> np.ndarray:
+    """x · A⁻¹ b, as a matrix of visits by arms."""
     theta = np.einsum("aij,aj->ai", arms["a_inv"].reshape(-1, FEATURES, FEATURES), arms["b"])
+    return visits["context_vector"] @ theta.T
+
+
+def spreads(visits: Arrays, arms: Arrays) -> np.ndarray:
+    """√(x · A⁻¹ x), as a matrix of visits by arms."""
+    x = visits["context_vector"]
     outer_products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-    return x @ theta.T, np.sqrt(np.maximum(outer_products @ arms["a_inv"].T, 0))
+    return np.sqrt(np.maximum(outer_products @ arms["a_inv"].T, 0))
 
 
 def upper_bounds(visits: Arrays, arms: Arrays, alpha: float = ALPHA) -> Arrays:
     """LinUCB's scores for `best_arms`. They are compared at nine decimals, so that noise never decides a tie."""
-    expected, spread = estimates(visits, arms)
-    score = expected + alpha * spread
+    score = expected_rewards(visits, arms) + alpha * spreads(visits, arms)
     return {"priority": score.round(9), "score": score}
 
 

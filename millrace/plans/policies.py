@@ -8,24 +8,28 @@ Random draws are hashes of the seed, the line and the arm. They survive task ret
 """
 
 import math
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.ranking import Arrays, best_arms
+from millrace.operators.ranking import CELLS_PER_MATRIX, MAX_BROADCAST_ARMS, Arrays, as_arrays, best_arms
 from millrace.operators.running import with_running
 from millrace.plans.linucb import (
+    ALPHA,
     DECIMAL_NUMBER,
     TOP_K,
-    estimates,
     event_sums,
+    expected_rewards,
     parse_history,
     product_statistics,
     solve,
+    spreads,
     upper_bounds,
 )
 from millrace.sources.schemas import TRAINING_LOG
@@ -38,6 +42,11 @@ EPSILON = 0.1
 CLUSTERS = 10
 UNREADABLE_ID = -1
 
+# k-means runs until no centre moves further than this. Every round lowers its cost, so it needs no other limit.
+CLUSTER_TOLERANCE = 1e-4
+
+POLICIES = ["Random", "Popularity", "LinGreedy", "LinUCB", "LinTS", "ClustersTS"]
+
 
 def normalized_history(lines: DataFrame) -> DataFrame:
     """The history's events with integer ids. A decimal number loses its fraction, and any other text is unreadable."""
@@ -128,65 +137,62 @@ def linear_arms(train: DataFrame) -> DataFrame:
     return models.select("product_id", F.flatten("a_inv").alias("a_inv"), "b")
 
 
-def recommend_random(train: DataFrame, visits: DataFrame, seed: int) -> DataFrame:
-    """Five arms per visit, each ordered choice being equally likely."""
-    arms = train.where(F.col("product_id") != UNREADABLE_ID).select("product_id").distinct()
-
-    def score(visits: Arrays, arms: Arrays) -> Arrays:
-        draws = _uniform(_states(seed, visits["line_no"], arms["product_id"]), 0)
-        return {"priority": draws, "score": draws}
-
-    return best_arms(visits.drop("context_vector"), arms, score, ["score"], TOP_K)
+def click_rates(train: DataFrame) -> DataFrame:
+    """Every arm's mean reward, as ``rate``."""
+    return train.where(F.col("product_id") != UNREADABLE_ID).groupBy("product_id").agg(F.avg("reward").alias("rate"))
 
 
-def recommend_popular(train: DataFrame, visits: DataFrame, seed: int) -> DataFrame:
-    """Five arms per visit, drawn without replacement in proportion to their click rates.
+def explores(seed: int, epsilon: float) -> Column:
+    """Whether the greedy policy explores on a visit, which it does with probability ``epsilon``."""
+    return F.xxhash64(F.lit(seed), "line_no") / 2.0**64 + 0.5 < epsilon
 
-    Ranking by the logarithm of the rate plus Gumbel noise gives exactly such a draw.
-    """
-    arms = train.where(F.col("product_id") != UNREADABLE_ID).groupBy("product_id").agg(F.avg("reward").alias("rate"))
-
-    def score(visits: Arrays, arms: Arrays) -> Arrays:
-        noise = -np.log(-np.log(_uniform(_states(seed, visits["line_no"], arms["product_id"]), 0)))
-        # No noise can lift the tiniest float up to a real rate, so arms without clicks come last.
-        priority = np.log(np.maximum(arms["rate"], np.finfo(float).tiny)) + noise
-        return {"priority": priority, "score": np.broadcast_to(arms["rate"], noise.shape)}
 
-    return best_arms(visits.drop("context_vector"), arms, score, ["score"], TOP_K)
+def random_scores(visits: Arrays, arms: Arrays, seed: int) -> Arrays:
+    """Scores under which every ordered choice of arms is equally likely."""
+    draws = _uniform(_states(seed, visits["line_no"], arms["product_id"]), 0)
+    return {"priority": draws, "score": draws}
 
 
-def recommend_greedy(arms: DataFrame, visits: DataFrame, seed: int, epsilon: float = EPSILON) -> DataFrame:
-    """The five `linear_arms` with the best prediction per visit, or with probability ``epsilon`` five at random."""
+def popularity_scores(visits: Arrays, arms: Arrays, seed: int) -> Arrays:
+    """The logarithm of `click_rates` plus Gumbel noise, which ranks like a draw in proportion to the rates."""
+    noise = -np.log(-np.log(_uniform(_states(seed, visits["line_no"], arms["product_id"]), 0)))
+    # No noise can lift the tiniest float up to a real rate, so arms without clicks come last.
+    priority = np.log(np.maximum(arms["rate"], np.finfo(float).tiny)) + noise
+    return {"priority": priority, "score": np.broadcast_to(arms["rate"], noise.shape)}
 
-    def score(visits: Arrays, arms: Arrays) -> Arrays:
-        expected, _ = estimates(visits, arms)
-        priority, explored = expected.round(9), visits["explored"]
-        priority[explored] = _uniform(_states(seed, visits["line_no"][explored], arms["product_id"]), 0)
-        return {"priority": priority, "score": expected}
 
-    coin = F.xxhash64(F.lit(seed), "line_no") / 2.0**64 + 0.5
-    return best_arms(visits.withColumn("explored", coin < epsilon), arms, score, ["score"], TOP_K)
+def greedy_scores(visits: Arrays, arms: Arrays, seed: int, expected: np.ndarray) -> Arrays:
+    """Arms by their expected reward, or at random for the visits that are ``explored``."""
+    priority, explored = expected.round(9), visits["explored"]
+    priority[explored] = _uniform(_states(seed, visits["line_no"][explored], arms["product_id"]), 0)
+    return {"priority": priority, "score": expected}
 
 
-def recommend_linear_thompson(arms: DataFrame, visits: DataFrame, seed: int) -> DataFrame:
-    """The five `linear_arms` per visit whose rewards, drawn around their estimates, come out highest."""
+def linear_thompson_scores(visits: Arrays, arms: Arrays, seed: int, expected: np.ndarray, spread: np.ndarray) -> Arrays:
+    """Rewards drawn around their estimates."""
+    draws = expected + spread * _normal(_states(seed, visits["line_no"], arms["product_id"]), 0)
+    return {"priority": draws, "expected": expected, "spread": spread, "score": draws}
 
-    def score(visits: Arrays, arms: Arrays) -> Arrays:
-        expected, spread = estimates(visits, arms)
-        draws = expected + spread * _normal(_states(seed, visits["line_no"], arms["product_id"]), 0)
-        return {"priority": draws, "expected": expected, "spread": spread, "score": draws}
 
-    return best_arms(visits, arms, score, ["expected", "spread", "score"], TOP_K)
+def cluster_thompson_scores(visits: Arrays, arms: Arrays, seed: int) -> Arrays:
+    """Click rates drawn from the counts of each visit's cluster, for the arms and visits of `fit_clusters`."""
+    shown, clicks = arms["shown"].T[visits["cluster"]], arms["clicks"].T[visits["cluster"]]
+    states = _states(seed, visits["line_no"], arms["product_id"])
+    # The share of the first of two gamma variables in their sum has a beta distribution.
+    hits, misses = _gamma(states, 1 + clicks), _gamma(~states, 1 + shown - clicks)
+    draws = hits / (hits + misses)
+    return {"priority": draws, "shown": shown, "clicks": clicks, "score": draws}
 
 
-def recommend_by_cluster(train: DataFrame, visits: DataFrame, seed: int, output_dir: str) -> DataFrame:
-    """Five arms per visit by Thompson sampling on the click counts of its k-means cluster, which are saved."""
+def fit_clusters(train: DataFrame, visits: DataFrame, seed: int, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cluster the contexts by k-means and save the model. Returns the arms' counts per cluster, and the visits' own."""
     spark = train.sparkSession
     train, visits = (rows.withColumn("features", array_to_vector("context_vector")) for rows in (train, visits))
     if train.isEmpty():
         train, visits = (rows.withColumn("cluster", F.lit(0)) for rows in (train, visits))
     else:
-        model = KMeans(k=CLUSTERS, maxIter=10, seed=seed, predictionCol="cluster").fit(train)
+        k_means = KMeans(k=CLUSTERS, maxIter=2**31 - 1, tol=CLUSTER_TOLERANCE, seed=seed, predictionCol="cluster")
+        model = k_means.fit(train)
         centres = F.array(*[F.lit(centre) for centre in model.clusterCenters()])
         centres = spark.range(1, numPartitions=1).select(F.posexplode(centres).alias("cluster", "centre"))
         centres.write.parquet(f"{output_dir}/cluster_centres", mode="overwrite")
@@ -203,38 +209,36 @@ def recommend_by_cluster(train: DataFrame, visits: DataFrame, seed: int, output_
         for name in ("shown", "clicks")
     ]
     counts = spark.read.schema(counts.schema).parquet(f"{output_dir}/cluster_counts")
-    arms = counts.groupBy("product_id").agg(*per_cluster)
-
-    def score(visits: Arrays, arms: Arrays) -> Arrays:
-        shown, clicks = arms["shown"].T[visits["cluster"]], arms["clicks"].T[visits["cluster"]]
-        states = _states(seed, visits["line_no"], arms["product_id"])
-        # The share of the first of two gamma variables in their sum has a beta distribution.
-        hits, misses = _gamma(states, 1 + clicks), _gamma(~states, 1 + shown - clicks)
-        draws = hits / (hits + misses)
-        return {"priority": draws, "shown": shown, "clicks": clicks, "score": draws}
-
-    return best_arms(visits.drop("context_vector", "features"), arms, score, ["shown", "clicks", "score"], TOP_K)
+    return counts.groupBy("product_id").agg(*per_cluster), visits.drop("features")
 
 
 def policy_random(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Recommend five products at random for each test visit: the baseline."""
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
     train, visits = train_and_test(lines)
-    return recommend_random(train, visits, seed).select("line_no", "rnk", F.col("product_id").cast("string"), "score")
+    best = best_arms(visits.select("line_no"), click_rates(train), partial(random_scores, seed=seed), ["score"], TOP_K)
+    return best.select("line_no", "rnk", F.col("product_id").cast("string"), "score")
 
 
 def policy_popularity(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Recommend five products per test visit, drawn in proportion to their click rates, whatever the context."""
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
     train, visits = train_and_test(lines)
-    return recommend_popular(train, visits, seed).select("line_no", "rnk", F.col("product_id").cast("string"), "score")
+    score = partial(popularity_scores, seed=seed)
+    best = best_arms(visits.select("line_no"), click_rates(train), score, ["score"], TOP_K)
+    return best.select("line_no", "rnk", F.col("product_id").cast("string"), "score")
 
 
 def policy_lin_greedy(spark: SparkSession, data_dir: str, seed: int = SEED, epsilon: float = EPSILON) -> DataFrame:
     """Recommend the five products with the best linear prediction per test visit, exploring one time in ten."""
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
     train, visits = train_and_test(lines)
-    best = recommend_greedy(linear_arms(train), visits, seed, epsilon)
+
+    def score(part: Arrays, arms: Arrays) -> Arrays:
+        return greedy_scores(part, arms, seed, expected_rewards(part, arms))
+
+    visits = visits.withColumn("explored", explores(seed, epsilon))
+    best = best_arms(visits, linear_arms(train), score, ["score"], TOP_K)
     return best.select("line_no", "rnk", F.col("product_id").cast("string"), "score", "explored")
 
 
@@ -242,7 +246,11 @@ def policy_lin_ts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     """Recommend five products per test visit by linear Thompson sampling."""
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
     train, visits = train_and_test(lines)
-    best = recommend_linear_thompson(linear_arms(train), visits, seed)
+
+    def score(part: Arrays, arms: Arrays) -> Arrays:
+        return linear_thompson_scores(part, arms, seed, expected_rewards(part, arms), spreads(part, arms))
+
+    best = best_arms(visits, linear_arms(train), score, ["expected", "spread", "score"], TOP_K)
     return best.select("line_no", "rnk", F.col("product_id").cast("string"), "expected", "spread", "score")
 
 
@@ -253,7 +261,10 @@ def policy_clusters_ts(
     output_dir = output_dir or new_run_dir(spark, "cluster-policy")
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
     train, visits = train_and_test(lines)
-    return recommend_by_cluster(train, visits, seed, output_dir).select(
+    arms, visits = fit_clusters(train, visits, seed, output_dir)
+    score = partial(cluster_thompson_scores, seed=seed)
+    best = best_arms(visits.select("line_no", "cluster"), arms, score, ["shown", "clicks", "score"], TOP_K)
+    return best.select(
         "line_no",
         "rnk",
         "cluster",
@@ -264,8 +275,49 @@ def policy_clusters_ts(
     )
 
 
-def replay_metrics(recommendations: dict[str, DataFrame], visits: DataFrame) -> DataFrame:
-    """Score each named policy on the test visits whose logged product it recommended.
+def replay_hits(
+    visits: DataFrame, arms: DataFrame, score: Callable[[Arrays, Arrays], Sequence[Arrays]], names: Sequence[str]
+) -> DataFrame:
+    """The ``policy``, ``score`` and ``reward`` wherever a policy has a visit's logged product among its five.
+
+    ``score`` gives the scores of all named policies at once, so the visits are read in one pass, and only the hits
+    leave it. Arms too many to broadcast are ranked policy by policy instead, with the same result.
+    """
+    few_arms = arms.limit(MAX_BROADCAST_ARMS + 1).toArrow().sort_by("product_id").combine_chunks()
+    if few_arms.num_rows > MAX_BROADCAST_ARMS:
+        arms = arms.checkpoint()
+
+        def hits_of(number: int) -> DataFrame:
+            best = best_arms(visits, arms, lambda part, shard: score(part, shard)[number], ["score"], TOP_K)
+            is_logged = F.col("product_id") == F.col("logged_id")
+            return best.where(is_logged).select(F.lit(names[number]).alias("policy"), "score", "reward")
+
+        return reduce(DataFrame.unionByName, map(hits_of, range(len(names))))
+
+    shared = visits.sparkSession.sparkContext.broadcast(few_arms)
+
+    def find_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shared.value.num_rows == 0:
+            return
+        parameters = as_arrays(shared.value.to_batches()[0])
+        ids, step = parameters["product_id"], math.ceil(CELLS_PER_MATRIX / shared.value.num_rows)
+        for batch in batches:
+            batch = batch.filter(np.isin(batch["logged_id"], ids))
+            for start in range(0, batch.num_rows, step):
+                part = as_arrays(batch.slice(start, step))
+                is_logged, wins_ties = ids == part["logged_id"][:, None], ids < part["logged_id"][:, None]
+                for name, scores in zip(names, score(part, parameters), strict=True):
+                    priority = np.fmax(scores["priority"], np.finfo(float).min)
+                    own = priority[is_logged][:, None]
+                    is_hit = ((priority > own) | ((priority == own) & wins_ties)).sum(axis=1) < TOP_K
+                    logged = {"policy": [name] * len(own), "score": scores["score"][is_logged]}
+                    yield pa.record_batch({**logged, "reward": part["reward"]}).filter(is_hit)
+
+    return visits.mapInArrow(find_hits, "policy string, score double, reward int")
+
+
+def replay_metrics(hits: DataFrame, visits: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Score each named policy on its `replay_hits` among the test visits.
 
     The AUC is the share of pairs of a clicked and an unclicked visit in which the clicked one scored higher, ties
     counting half. No pairs are formed: a running count of the unclicked visits over the distinct scores gives the same.
@@ -275,13 +327,8 @@ def replay_metrics(recommendations: dict[str, DataFrame], visits: DataFrame) ->
     is_click = F.col("reward") == 1
     test_rows, clicked_rows = visits.agg(F.count("*"), F.count_if(is_click)).first()
 
-    kept = [
-        best.where(F.col("product_id") == F.col("logged_id")).select(F.lit(policy).alias("policy"), "score", "reward")
-        for policy, best in recommendations.items()
-    ]
     scores = (
-        reduce(DataFrame.unionByName, kept)
-        .groupBy("policy", F.round("score", 9).alias("score"))
+        hits.groupBy("policy", F.round("score", 9).alias("score"))
         .agg(F.count_if(is_click).alias("clicked"), F.count_if(~is_click).alias("unclicked"))
         .checkpoint()
     )
@@ -303,7 +350,7 @@ def replay_metrics(recommendations: dict[str, DataFrame], visits: DataFrame) ->
     support = F.col("clicked") + F.col("unclicked")
     ctr = F.try_divide("clicked", support)
     recall = F.try_divide("clicked", F.lit(clicked_rows))
-    policies = spark.range(1).select(F.explode(F.lit(list(recommendations))).alias("policy"))
+    policies = spark.range(1).select(F.explode(F.lit(list(names))).alias("policy"))
     return (
         policies.join(totals, "policy", "left")
         .fillna(0)
@@ -325,8 +372,8 @@ def linucb_replay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate a frozen LinUCB policy by replay: click rate with its support and error, AUC, precision and recall."""
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
     train, visits = train_and_test(lines)
-    best = best_arms(visits, linear_arms(train), upper_bounds, ["score"], TOP_K)
-    return replay_metrics({"LinUCB": best}, visits).drop("policy")
+    hits = replay_hits(visits, linear_arms(train), lambda part, arms: [upper_bounds(part, arms)], ["LinUCB"])
+    return replay_metrics(hits, visits, ["LinUCB"]).drop("policy")
 
 
 def policy_benchmark(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -334,16 +381,23 @@ def policy_benchmark(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     ensure_checkpoint_dir(spark)
     lines = spark.read.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
     train, visits = train_and_test(lines)
-    arms = linear_arms(train).checkpoint()
-    recommendations = {
-        "Random": recommend_random(train, visits, seed),
-        "Popularity": recommend_popular(train, visits, seed),
-        "LinGreedy": recommend_greedy(arms, visits, seed),
-        "LinUCB": best_arms(visits, arms, upper_bounds, ["score"], TOP_K),
-        "LinTS": recommend_linear_thompson(arms, visits, seed),
-        "ClustersTS": recommend_by_cluster(train, visits, seed, new_run_dir(spark, "cluster-policy")),
-    }
-    metrics = replay_metrics(recommendations, visits)
+    cluster_counts, visits = fit_clusters(train, visits, seed, new_run_dir(spark, "cluster-policy"))
+    all_arms = linear_arms(train).join(click_rates(train), "product_id").join(cluster_counts, "product_id")
+
+    def score(part: Arrays, arms: Arrays) -> list[Arrays]:
+        expected, spread = expected_rewards(part, arms), spreads(part, arms)
+        upper_bound = expected + ALPHA * spread
+        return [
+            random_scores(part, arms, seed),
+            popularity_scores(part, arms, seed),
+            greedy_scores(part, arms, seed, expected),
+            {"priority": upper_bound.round(9), "score": upper_bound},
+            linear_thompson_scores(part, arms, seed, expected, spread),
+            cluster_thompson_scores(part, arms, seed),
+        ]
+
+    hits = replay_hits(visits.withColumn("explored", explores(seed, EPSILON)), all_arms, score, POLICIES)
+    metrics = replay_metrics(hits, visits, POLICIES)
     return metrics.select("policy", F.lit(train.count()).cast("bigint").alias("train_rows"), *metrics.columns[1:])
 
 

@@ -36,6 +36,9 @@ SHOP_VISITS = """
     visit_id bigint, user_id bigint, visit_time timestamp, shown array<struct<product_id: bigint, clicked: boolean>>
 """
 
+# The products that a visitor would click if they were offered, where that is known.
+VISIT_REACTIONS = "visit_id bigint, would_click array<bigint>"
+
 TRAINING_LOG = "line_no bigint, line string"
 
 FEEDBACK_EVENTS = "event_id string, product_id string, reward int, context_vector array<double>, timestamp_ms bigint"

@@ -2,8 +2,9 @@
 
 import json
 import uuid
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,12 +22,19 @@ from millrace.plans.linucb import (
     usable_events,
 )
 from millrace.plans.user_features import feedback_of_visits, with_context
-from millrace.sources.schemas import FEEDBACK_EVENTS, SHOP_PRODUCTS, SHOP_USERS, SHOP_VISITS, TRAINING_LOG
-from millrace.sources.tables import new_run_dir, read_if_exists
+from millrace.sources.schemas import (
+    FEEDBACK_EVENTS,
+    SHOP_PRODUCTS,
+    SHOP_USERS,
+    SHOP_VISITS,
+    TRAINING_LOG,
+    VISIT_REACTIONS,
+)
+from millrace.sources.tables import new_run_dir, read_if_exists, session_with
 from millrace.streaming import BATCH_BYTES
 
 # The trainer's state is 2 KB per product however many events there are, and every batch commits every partition of it.
-STATE_PARTITIONS = 8
+FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": 8}
 
 # A feedback event on the wire, and its schema id.
 FEEDBACK_SCHEMA_ID = 3
@@ -86,26 +94,33 @@ def start_trainer(lines: DataFrame, feedback: DataFrame, output_dir: str, interv
 
     writer = event_sums(events).writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-    # A query takes its number of state partitions from this setting when it first starts.
-    settings = lines.sparkSession.conf
-    shuffle_partitions = settings.get("spark.sql.shuffle.partitions")
-    settings.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-    try:
-        return writer.start(checkpointLocation=f"{output_dir}/checkpoints/trainer")
-    finally:
-        settings.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    return writer.start(checkpointLocation=f"{output_dir}/checkpoints/trainer")
 
 
 def stream_linucb_trainer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    topic_dir: str | None = None,
 ) -> DataFrame:
-    """Train one model per product from the click history and live feedback, publishing the models that change."""
+    """Train one model per product from the click history and live feedback, publishing the models that change.
+
+    With a ``topic_dir``, the feedback comes from the framed Avro records there, such as `feedback_publish_avro` writes.
+    Records that cannot be decoded are skipped.
+    """
     output_dir = output_dir or new_run_dir(spark, "linucb-trainer")
-    lines = spark.readStream.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet", recursiveFileLookup=True)
-    feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(
-        f"{data_dir}/feedback_events.parquet", recursiveFileLookup=True
-    )
+    session = session_with(spark, FEW_STATE_PARTITIONS)
+    options = {"maxBytesPerTrigger": BATCH_BYTES, "recursiveFileLookup": True}
+    lines = session.readStream.schema(TRAINING_LOG).options(**options).parquet(f"{data_dir}/training_log.parquet")
+    if topic_dir:
+        reader = session.readStream.schema("record_value binary, outcome string")
+        records = reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(topic_dir)
+        decoded = decode_frames(records, {FEEDBACK_SCHEMA_ID: FEEDBACK_AVRO})
+        feedback = decoded.where(F.col("status") == "ok").drop(*records.columns, "status", "schema_id")
+    else:
+        reader = session.readStream.schema(FEEDBACK_EVENTS).options(**options)
+        feedback = reader.parquet(f"{data_dir}/feedback_events.parquet")
     start_trainer(lines, feedback, output_dir, interval).awaitTermination()
     return read_models(spark, f"{output_dir}/models")
 
@@ -115,60 +130,78 @@ def stream_live_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     interval: str | None = None,
-    bytes_per_batch: int = BATCH_BYTES,
+    slice_length: timedelta = timedelta(days=1),
 ) -> DataFrame:
     """Recommend for a stream of visits with the newest models, and feed the visitors' reactions back to the trainer.
 
-    A reaction is known only for a recommended product that the visit was really shown. Among those, in order of rank,
-    the first clicked one earns reward 1, or else the first earns 0. The trainer catches up between the batches of
-    visits, so each batch is served with everything that earlier ones taught, and never from a store in mid-write.
+    A batch is served in slices of ``visit_time``, oldest first, and the trainer catches up after each. So even within a
+    backlog, a visit is served with everything that earlier slices taught, and never from a store in mid-write.
+
+    A visitor's reactions come from ``visit_reactions``. Where that has nothing, a reaction is known only for a product
+    that the visit was really shown. Among the recommended products with a known reaction, in order of rank, the first
+    clicked one earns reward 1, or else the first earns 0.
 
     A visit that comes again in a later batch is a new request. Returns the recommendations, with the ``reward`` on the
     one that was fed back.
     """
     output_dir = output_dir or new_run_dir(spark, "live-recommendations")
-    lines = spark.readStream.schema(TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet", recursiveFileLookup=True)
-    outside_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(
-        f"{data_dir}/feedback_events.parquet", recursiveFileLookup=True
+    session = session_with(spark, FEW_STATE_PARTITIONS)
+    options = {"maxBytesPerTrigger": BATCH_BYTES, "recursiveFileLookup": True}
+    lines = session.readStream.schema(TRAINING_LOG).options(**options).parquet(f"{data_dir}/training_log.parquet")
+    feedback = (
+        session.readStream.schema(FEEDBACK_EVENTS)
+        .options(**options)
+        .parquet(f"{data_dir}/feedback_events.parquet")
+        .unionByName(session.readStream.schema(FEEDBACK_EVENTS).parquet(f"{output_dir}/feedback/*/*/*"))
     )
-    own_feedback = spark.readStream.schema(FEEDBACK_EVENTS).parquet(f"{output_dir}/feedback/*/*")
-    feedback = outside_feedback.unionByName(own_feedback)
-    reader = spark.readStream.schema(SHOP_VISITS).option("maxBytesPerTrigger", bytes_per_batch)
-    visits = reader.parquet(f"{data_dir}/shop_visits.parquet", recursiveFileLookup=True)
+    visits = spark.readStream.schema(SHOP_VISITS).options(**options).parquet(f"{data_dir}/shop_visits.parquet")
     schema = "visit_id bigint, rnk int, product_id bigint, score double"
 
-    def serve(batch: DataFrame, batch_id: int) -> None:
-        users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
-        products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
-        batch = with_context(batch, users)
-        batch.write.parquet(f"{output_dir}/staging", mode="overwrite")
-        batch = spark.read.schema(batch.schema).parquet(f"{output_dir}/staging")
+    def reactions_to(product: Column) -> Column:
+        stated = F.struct(product.alias("product_id"), F.array_contains("would_click", product).alias("clicked"))
+        observed = F.filter("shown", lambda entry: entry.product_id == product)
+        return F.when(F.col("would_click").isNotNull(), F.array(stated)).otherwise(observed)
 
-        # The trainer may have learnt from a batch that is then replayed, so both writes only add what is missing. They
+    def serve_slice(requests: DataFrame, folder: str) -> None:
+        # The trainer may have learnt from a slice that is then replayed, so both writes only add what is missing. They
         # go to a new folder, since an append would also commit the files that a crashed attempt left behind.
         attempt = f"attempt={uuid.uuid4()}"
-        served_dir = f"{output_dir}/recommendations/batch_id={batch_id}"
-        unserved = batch.join(read_if_exists(spark, served_dir, schema), "visit_id", "left_anti")
+        served_dir, feedback_dir = f"{output_dir}/recommendations/{folder}", f"{output_dir}/feedback/{folder}"
+        products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
+        unserved = requests.join(read_if_exists(spark, served_dir, schema), "visit_id", "left_anti")
         best = recommend(unserved, products, read_models(spark, f"{output_dir}/models"), TOP_K, ALPHA)
         best.write.parquet(f"{served_dir}/{attempt}")
 
         ranking = F.sort_array(F.collect_list(F.struct("rnk", "product_id")))["product_id"]
         offers = spark.read.schema(schema).parquet(served_dir).groupBy("visit_id").agg(ranking.alias("offered"))
-        reactions = F.transform("offered", lambda product: F.filter("shown", lambda entry: entry.product_id == product))
-        events = feedback_of_visits(batch.join(offers, "visit_id").withColumn("shown", F.flatten(reactions)))
-        feedback_dir = f"{output_dir}/feedback/batch_id={batch_id}"
+        reactions = F.flatten(F.transform("offered", reactions_to))
+        events = feedback_of_visits(requests.join(offers, "visit_id").withColumn("shown", reactions))
         unsent = events.join(read_if_exists(spark, feedback_dir, events.schema), "visit_id", "left_anti")
         unsent.write.parquet(f"{feedback_dir}/{attempt}")
 
-        start_trainer(lines, feedback, output_dir, interval=None).awaitTermination()
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
+        requests = (
+            with_context(batch, users)
+            .join(read_if_exists(spark, f"{data_dir}/visit_reactions.parquet", VISIT_REACTIONS), "visit_id", "left")
+            .withColumn("slice", F.floor(F.unix_seconds("visit_time") / slice_length.total_seconds()))
+        )
+        staging = requests.hint("rebalance", "slice").write.partitionBy("slice")
+        staging.option("partitionOverwriteMode", "static").parquet(f"{output_dir}/staging", mode="overwrite")
+        requests = spark.read.schema(requests.schema).parquet(f"{output_dir}/staging")
+        for (number,) in sorted(requests.select("slice").distinct().collect()):
+            serve_slice(requests.where(F.col("slice") == number), f"batch_id={batch_id}/slice={number}")
+            start_trainer(lines, feedback, output_dir, interval=None).awaitTermination()
 
     start_trainer(lines, feedback, output_dir, interval=None).awaitTermination()
     writer = visits.writeStream.foreachBatch(serve)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/checkpoints/recommender").awaitTermination()
 
-    served = spark.read.schema(schema).parquet(f"{output_dir}/recommendations")
-    rewards = spark.read.schema("visit_id bigint, product_id string, reward int").parquet(f"{output_dir}/feedback")
+    served = read_if_exists(spark, f"{output_dir}/recommendations", f"{schema}, batch_id bigint")
+    rewards = read_if_exists(
+        spark, f"{output_dir}/feedback", "visit_id bigint, product_id string, reward int, batch_id bigint"
+    )
     rewards = rewards.withColumn("product_id", F.col("product_id").cast("bigint"))
     return served.join(rewards, ["batch_id", "visit_id", "product_id"], "left").select(
         "visit_id", "rnk", "product_id", "score", "reward"

@@ -5,6 +5,7 @@ from datetime import UTC
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators import ranking
 from millrace.plans import linucb, recommender_sql
@@ -131,6 +132,22 @@ def test_updating_stored_statistics_equals_training_at_once(spark, data_dir, out
         np.testing.assert_allclose([b, theta], [model.b, np.linalg.solve(model.a, model.b)], atol=1e-9)
 
 
+def test_batch_models_equal_those_learnt_event_by_event(spark, data_dir):
+    models, rows = models_of(data_dir), tuples(linucb.linucb_models(spark, data_dir))
+    assert [row[:2] for row in rows] == [(key, models[key].events) for key in sorted(models)]
+    for product, _, a_inv, b in rows:
+        np.testing.assert_allclose(a_inv, np.linalg.inv(models[product].a), atol=1e-9)
+        np.testing.assert_allclose(b, models[product].b, atol=1e-9)
+
+
+def test_models_too_many_to_broadcast_give_the_same_scores(spark, data_dir):
+    context = F.array_repeat(F.col("id") / 40, 15).alias("context_vector")
+    candidates = spark.range(40).select(F.col("id").alias("visit_id"), (F.col("id") % 12).alias("product_id"), context)
+    models = linucb.linucb_models(spark, data_dir)
+    in_blocks = linucb.with_scores(candidates, models, max_broadcast_models=2)
+    assert_same_rows(in_blocks, linucb.with_scores(candidates, models))
+
+
 def test_shown_products_are_scored_by_their_models(spark, data_dir):
     models, expected = models_of(data_dir), []
     for visit in visits_of(data_dir):
@@ -215,6 +232,12 @@ def test_trainer_counts_every_event_once_across_restarts(spark, shop, output_dir
         np.testing.assert_allclose(b, models[product].b, atol=1e-9)
 
 
+def test_trainer_learns_the_same_from_the_framed_topic(spark, data_dir, output_dir):
+    streams.feedback_publish_avro(spark, data_dir, output_dir)
+    trained = streams.stream_linucb_trainer(spark, data_dir, topic_dir=f"{output_dir}/topic")
+    assert_same_rows(trained.drop("model_key"), linucb.linucb_models(spark, data_dir))
+
+
 def test_an_absurd_context_spoils_only_its_own_model(spark, shop):
     shop.add("feedback_events", [("e", "9", 1, [1e30] * 15, 0), ("e", "10", 1, [1e200] * 15, 0)])
     shop.add("shop_visits", odd_visits())
@@ -223,18 +246,25 @@ def test_an_absurd_context_spoils_only_its_own_model(spark, shop):
 
 def test_live_visits_are_served_with_what_earlier_visits_taught(spark, shop, output_dir):
     shop.add("feedback_events", odd_feedback())
+    would_click = {n: [None, *PRODUCTS[n % 5 :: 5]] if n % 4 else [] for n in range(0, 60, 3)}
+    shop.add("visit_reactions", [*would_click.items(), (1, None), (999, [1])])
     batches = [odd_visits()[:30], odd_visits()[30:]]
     streams.stream_live_recommendations(spark, shop.add("shop_visits", batches[0]), output_dir)
     forget_last_commit(output_dir)
     served = streams.stream_live_recommendations(spark, shop.add("shop_visits", batches[1]), output_dir)
 
     models, visits, expected = models_of(shop.dir), visits_of(shop.dir), []
-    for batch in (visits[:30], visits[30:]):
+    slices = defaultdict(list)
+    for visit in visits:
+        slices[visit["visit_id"] // 30, visit["visit_time"].astimezone(UTC).date()].append(visit)
+    for batch_and_day in sorted(slices):
         lessons = []
-        for visit in batch:
+        for visit in slices[batch_and_day]:
             best = best_five(models, visit["context_vector"])
             shown = [entry for entry in visit["shown"] or [] if entry]
             known = [entry for product in best for entry in shown if entry["product_id"] == product]
+            if visit["visit_id"] in would_click:
+                known = [{"product_id": arm, "clicked": arm in would_click[visit["visit_id"]]} for arm in best]
             rewards = {}
             if known:
                 reaction = max(known, key=lambda entry: bool(entry["clicked"]))

@@ -154,6 +154,13 @@ def test_replay_metrics_equal_a_count_of_all_pairs(spark, planted_dir, models):
     assert ctr["Random"] < ctr["Popularity"] < min(ctr[name] for name in ("LinGreedy", "LinUCB", "LinTS", "ClustersTS"))
 
 
+def test_one_pass_over_all_policies_equals_a_ranking_for_each(spark, inputs, monkeypatch):
+    inputs.add("training_log", LINES[:600])
+    in_one_pass = policies.policy_benchmark(spark, inputs.dir)
+    monkeypatch.setattr(policies, "MAX_BROADCAST_ARMS", 3)
+    assert_same_rows(in_one_pass, policies.policy_benchmark(spark, inputs.dir))
+
+
 @pytest.mark.parametrize("lines", [0, 1])
 def test_without_arms_the_rates_are_null(spark, inputs, lines):
     benchmark = policies.policy_benchmark(spark, inputs.add("training_log", LINES[:lines]))
