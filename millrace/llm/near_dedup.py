@@ -22,7 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.common import bounded, checkpoint_and_free_shuffles, concat_ranges, hash_words, run_starts, slide
@@ -31,6 +31,8 @@ from millrace.sources.tables import new_run_dir
 COUNTERS = 2**20
 COUNTER_BLOCKS = 64
 SHINGLES_PER_GROUP = 2**18
+# Prefixes are listed with one more shingle for every so many of their own; see `assign_cells`.
+PREFIX_PER_EXTRA = 4
 
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE words AS (
@@ -107,12 +109,14 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
         for batch in bounded(batches):
             sets = ordered_sets(batch["text"].to_pylist(), shingle_words, commonness.value)
             digests = [hashlib.sha256(shingles).digest() if len(shingles) else None for shingles in sets]
-            prefixes = [shingles[: _prefix_length(len(shingles), ratio)].view(np.int64) for shingles in sets]
+            sizes = np.array([len(shingles) for shingles in sets])
+            listed = _prefix_length(sizes, ratio) * (PREFIX_PER_EXTRA + 1) // PREFIX_PER_EXTRA
+            prefixes = [shingles[:length].view(np.int64) for shingles, length in zip(sets, listed)]
             yield pa.record_batch(
                 {
                     "row_key": batch["row_key"],
                     "set_digest": pa.array(digests, pa.binary()),
-                    "size": [len(shingles) for shingles in sets],
+                    "size": sizes,
                     "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 }
             )
@@ -151,7 +155,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     # A text is smaller than its set of hashes, so it is the text that travels to the tiles.
     tile = F.array("cell", F.least("group", "other_group"), F.greatest("group", "other_group"))
     links = checkpoint_and_free_shuffles(
-        assign_cells(distinct_sets, group_sets)
+        assign_cells(distinct_sets, ratio, group_sets)
         .join(distinct_sets.select("set_id", "row_key", "copies"), "set_id")
         .join(texts, "row_key")
         .dropDuplicates(["row_key"])
@@ -263,12 +267,21 @@ def _prefix_length(size: int | np.ndarray, ratio: Fraction) -> int | np.ndarray:
     return size * (ratio.denominator - ratio.numerator) // ratio.denominator + 1
 
 
-def assign_cells(distinct_sets: DataFrame, group_sets: int) -> DataFrame:
-    """The ``cells`` of each set whose prefix shares a shingle with another's.
+def assign_cells(distinct_sets: DataFrame, ratio: Fraction, group_sets: int) -> DataFrame:
+    """The ``cells`` of each set that shares enough of its prefix with others to have a link.
 
     A shingle belongs to the cell of the first set in its list. Each entry has the ``cell``, the ``positions`` of the
     cell's shingles in this set, and the number of ``groups`` that the cell is cut into.
+
+    Every extra shingle listed beyond both prefixes means one more that two linked sets must have in common there. That
+    rules out the many documents that share only a passage, before any text is moved.
     """
+    numerator, denominator = ratio.as_integer_ratio()
+
+    def prefix_length(size: Column) -> Column:
+        return F.floor(size * (denominator - numerator) / denominator) + 1
+
+    smallest_partner = F.ceil(F.col("size") * numerator / denominator)
     entries = distinct_sets.select("set_id", "size", F.posexplode("prefix").alias("position", "shingle"))
     shared_shingles = checkpoint_and_free_shuffles(
         entries.groupBy("shingle")
@@ -278,13 +291,17 @@ def assign_cells(distinct_sets: DataFrame, group_sets: int) -> DataFrame:
     )
     memberships = checkpoint_and_free_shuffles(
         entries.join(shared_shingles, "shingle")
+        .repartition("set_id")
         .groupBy("cell", "set_id", "size")
         .agg(F.collect_list("position").alias("positions"))
+        .withColumn("shared", F.sum(F.size("positions")).over(Window.partitionBy("set_id")))
+        .where(F.col("shared") > F.floor(prefix_length(smallest_partner) / PREFIX_PER_EXTRA))
+        .where(F.array_min("positions") < prefix_length(F.col("size")))
     )
     groups = F.ceil(F.greatest(F.count("*") / group_sets, F.least(F.sum("size") / SHINGLES_PER_GROUP, F.count("*"))))
-    cells = memberships.groupBy("cell").agg(groups.alias("groups")).checkpoint()
+    cells = memberships.groupBy("cell").agg(groups.alias("groups"), F.count("*").alias("sets"))
     return (
-        memberships.join(cells, "cell")
+        memberships.join(cells.where(F.col("sets") > 1).checkpoint(), "cell")
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("cell", "positions", "groups")).alias("cells"))
     )
