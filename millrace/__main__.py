@@ -55,7 +55,7 @@ JOB_MODULES = [
 ]
 
 # Functions that take a session but only serve other jobs.
-NOT_JOBS = {"daily_features", "daily_labels", "last_delivery_days", "served_models"}
+NOT_JOBS = {"daily_features", "daily_labels", "last_delivery_days", "served_models", "table_of_changes"}
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -68,6 +68,7 @@ def find_jobs() -> dict[str, Callable]:
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:1] == ["spark"]
         and name not in NOT_JOBS
+        and not name.startswith("_")
     }
 
 
@@ -97,11 +98,11 @@ def argument_options(annotation: type) -> dict:
     return {"type": annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job; by default, those of `find_jobs`."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run one of the Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -120,9 +121,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, then show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)

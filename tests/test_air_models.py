@@ -139,7 +139,7 @@ def test_daily_cycle_forecasts_each_date_with_what_had_arrived(spark, planted_di
         for issued in (DAYS - 2, DAYS - 1)
         for lead in air_features.LEADS
     ]
-    rows = tuples(air_models.air_daily_cycle(spark, inputs.add("weather_forecasts", late), output_dir))
+    rows = tuples(air_models.air_daily_cycle(spark, inputs.add("weather_forecasts", late), output_dir, trees=2))
 
     everyone = set(map(str, range(STATIONS)))
     for day, stations in [(DAYS - 3, everyone), (DAYS - 2, everyone), (DAYS - 1, everyone - {"0"} | {"new"})]:
@@ -163,7 +163,7 @@ def test_a_larger_feature_set_must_gain_five_percent(errors, chosen):
 
 
 def test_at_every_lead_both_models_beat_the_lag(spark, planted_dir):
-    scores = tuples(air_models.air_horizon_sweep(spark, planted_dir))
+    scores = tuples(air_models.air_horizon_sweep(spark, planted_dir, trees=8, depth=4))
     assert [row[0] for row in scores] == air_features.LEADS
     for lead, train_rows, test_rows, without_lag, with_lag, baseline in scores:
         days = DAYS - 1 - lead

@@ -274,6 +274,6 @@ def test_live_visits_are_served_with_what_earlier_visits_taught(spark, shop, out
         for product, x, reward in lessons:
             models[str(product)].learn(x, reward)
 
-    assert tuples(served.drop("score")) == expected
+    assert tuples(served.drop("score")) == sorted(expected)
     published = tuples(linucb.read_models(spark, f"{output_dir}/models"), "product_id", "events")
     assert dict(published) == {product: model.events for product, model in models.items() if model.events}
