@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from millrace.llm.mixing import mix_sources
 from tests.comparing import tuples
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.llm.test_classifiers import SYLLABLES, prose
@@ -30,7 +31,9 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
     assert kept["exact_dedup"] == [None, *range(1, 180), 502, 503]
     assert kept["near_dedup"] == [None, *range(1, 180), 502]
     cut = set(kept["near_dedup"]) - set(kept["source_mixing"])
-    assert 40 < len(cut) < 70 and cut < set(range(61, 180))
+    mixture = mix_sources(spark.read.parquet(f"{tmp_path}/near_dedup"))
+    assert cut == {doc_id for doc_id, selected in tuples(mixture, "doc_id", "selected") if not selected}
+    assert set() < cut < set(range(61, 180))
     assert set(kept["packing"]) == set(kept["source_mixing"])
     assert count_sequences(tuples(docs, "sequence_id", "offset", "length"), 4096) < len(kept["packing"])
 
