@@ -99,17 +99,17 @@ def checkpoint_and_free_shuffles(frame: DataFrame) -> DataFrame:
     return saved
 
 
-def surviving_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def surviving_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a deduplication has marked as ``kept``, with all their columns.
 
-    Ids may be null or repeated, so a verdict names its row by ``doc_id`` and ``text_hash`` together. Of rows that
+    Ids may be null or repeated, so a decision names its row by ``doc_id`` and ``text_hash`` together. Of rows that
     agree in both, one survives.
     """
     keyed = docs.select(
         F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row_key"),
         F.struct("*").alias("document"),
     )
-    kept = verdicts.where(F.col("kept")).select(F.struct("doc_id", "text_hash").alias("row_key"))
+    kept = decisions.where(F.col("kept")).select(F.struct("doc_id", "text_hash").alias("row_key"))
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
 
 

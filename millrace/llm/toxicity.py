@@ -129,7 +129,7 @@ def fit_toxicity_model(
             scored through the backoff. This bounds the broadcast at 64 bytes for each.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    verdicts = (
+    labelled = (
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg((F.max("toxic") == 1).alias("toxic"))
@@ -138,7 +138,7 @@ def fit_toxicity_model(
     )
     is_toxic = F.col("toxic")
     ordinary_ids, toxic_ids = (
-        verdicts.where(in_class).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_class)
+        labelled.where(in_class).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_class)
         for in_class in (~is_toxic, is_toxic)
     )
     sample = (
@@ -160,7 +160,7 @@ def fit_toxicity_model(
 
     ratios = with_log_ratio(sample, classes).select("log_ratio", "toxic").dropna()
     ratios = ratios.orderBy(F.xxhash64("log_ratio"), "toxic").limit(2 * documents_per_class).toArrow()
-    class_sizes = np.array(verdicts.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first())
+    class_sizes = np.array(labelled.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first())
     return ToxicityModel(classes, *calibrate(ratios["log_ratio"].to_numpy(), ratios["toxic"].to_numpy(), class_sizes))
 
 

@@ -22,7 +22,7 @@ ODD_ROWS = [
     (-4, "the very same row comes twice over"),
     (-4, "the very same row comes twice over"),
     (-3, "one of two texts under one id"),
-    (-3, "É é ß İ 😀 non breaking \x00 text"),
+    (-3, "É é ß İ 😀 non\u00a0breaking \x00 text"),
 ]
 
 

@@ -74,7 +74,7 @@ def test_equal_texts_are_grouped_even_when_fingerprints_collide(spark, monkeypat
     monkeypatch.setattr(exact_dedup, "MAX_BROADCAST_BYTES", max_broadcast)
     lines = [f"line {n}.\n" for n in range(4000)]
     texts = ["".join(lines), "".join(lines).upper(), "".join(lines[::-1]), "".join(lines) + " ", "x" * 700_000]
-    texts += ["x" * 700_001, "Äb", "ÄB", "äb", "K", "K", *["Copy."] * 12]
+    texts += ["x" * 700_001, "Äb", "ÄB", "äb", "K", "\u212a", *["Copy."] * 12]
     rows = [*enumerate(texts), *ODD_ROWS, (None, "copy.")]
     fingerprint = (lambda chunk: F.length(chunk).cast("long") % 3) if collides else F.xxhash64
     found = exact_dedup.group_equal_texts(documents(spark, rows), fingerprint)

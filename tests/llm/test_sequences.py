@@ -22,7 +22,7 @@ from tests.comparing import records, tuples
 from tests.llm.corpora import ODD_ROWS, documents, in_order, random_words, tokenizer_file, with_clashing_columns
 
 AWKWARD_TEXT = st.lists(
-    st.sampled_from([*"ab Z  \n\n..,'é1!Σ\t\r \u0085 ́\0😀", "'s", "the", " <|endoftext|>", "ing"]),
+    st.sampled_from([*"ab Z  \n\n..,'é1!Σ\t\r\u00a0\u0085\u2003\u0301\0😀", "'s", "the", " <|endoftext|>", "ing"]),
     max_size=14,
 ).map("".join)
 
