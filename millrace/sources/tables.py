@@ -29,7 +29,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         shared_dir = tempfile.mkdtemp(prefix="millrace-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir)
-    return shared_dir.rstrip("/")
+    # A path without a scheme means the cluster's default file system, which only the context's own copy spells out.
+    return shared_dir.rstrip("/") if ":/" in shared_dir else context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
