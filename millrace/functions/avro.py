@@ -169,7 +169,9 @@ def _read_long(value: Column, position: Column) -> Column:
         return F.when(read.bytes > 0, F.struct(number.alias("number"), read.bytes.alias("bytes")))
 
     nothing_read = F.struct(F.lit(0), F.lit(None)).cast("struct<bits: bigint, bytes: int>")
-    return F.aggregate(F.sequence(F.lit(0), F.lit(9)), nothing_read, add_byte, apply_sign)
+    # Most integers are a single byte.
+    indexes = F.when(F.substring(value, position, 1) < F.lit(b"\x80"), F.lit([0])).otherwise(F.lit(list(range(10))))
+    return F.aggregate(indexes, nothing_read, add_byte, apply_sign)
 
 
 def _write_long(number: Column) -> Column:
