@@ -2,13 +2,14 @@ import base64
 import gzip
 import hashlib
 import re
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from millrace.llm import warc
+from millrace.llm import common, warc
 from tests.comparing import assert_same_rows, records, run_sql, tuples
 from tests.llm.corpora import in_order, with_clashing_columns
 
@@ -81,6 +82,17 @@ def test_ranges_are_merged_across_small_gaps_up_to_a_size():
     assert reads == [(0, 30, 3), (36, 40, 1), (40, 77, 1), (77, 177, 1)]
 
 
+def test_a_lost_attempt_neither_leaves_a_partial_file_nor_spoils_a_whole_one(tmp_path):
+    def attempt(content, is_lost):
+        with suppress(ConnectionError), common.published_file(f"file:{tmp_path}/pages.warc.gz") as file:
+            file.write(content)
+            if is_lost:
+                raise ConnectionError
+        return [path.read_bytes() for path in tmp_path.glob("*.warc.gz")]
+
+    assert [attempt(b"half", True), attempt(b"whole", False), attempt(b"half", True)] == [[], [b"whole"], [b"whole"]]
+
+
 def test_no_pages_give_no_archive(spark, output_dir):
     warc.write_archives(pages(spark, []), output_dir)
     assert tuples(warc.read_archives(spark, output_dir)) == [] == list(Path(output_dir).glob("*.warc.gz"))
