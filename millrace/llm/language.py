@@ -142,9 +142,14 @@ def fit_language_model(
     """
     data = F.col("text").cast("binary")
     excerpt_start = F.pmod(F.col("draw"), F.greatest(F.length(data) - EXCERPT_BYTES + 1, F.lit(1))).cast("int") + 1
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    # Only draws low enough to have a chance go on, or a common language's task would get rows from every other task.
+    sizes = usable.groupBy("lang").count().orderBy(F.desc("count")).limit(max_documents)
+    has_a_chance = (F.col("draw") / 2.0**64 + 0.5) * F.coalesce("count", F.lit(0)) <= 2 * documents_per_language + 20
     sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-        .select("lang", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+        usable.select("lang", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+        .join(F.broadcast(sizes), "lang", "left")
+        .where(has_a_chance)
         .select("lang", "draw", F.substring(data, excerpt_start, EXCERPT_BYTES).alias("excerpt"))
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= documents_per_language)
