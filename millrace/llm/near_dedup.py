@@ -153,13 +153,15 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
             yield pa.record_batch(list(zip(*found)), names)
 
     # A text is smaller than its set of hashes, so it is the text that travels to the tiles.
-    tile = F.array("cell", F.least("group", "other_group"), F.greatest("group", "other_group"))
-    links = checkpoint_and_free_shuffles(
+    travellers = checkpoint_and_free_shuffles(
         assign_cells(distinct_sets, ratio, group_sets)
         .join(distinct_sets.select("set_id", "row_key", "copies"), "set_id")
         .join(texts, "row_key")
         .dropDuplicates(["row_key"])
-        .select("set_id", "copies", "text", F.inline("cells"))
+    )
+    tile = F.array("cell", F.least("group", "other_group"), F.greatest("group", "other_group"))
+    links = checkpoint_and_free_shuffles(
+        travellers.select("set_id", "copies", "text", F.inline("cells"))
         .withColumn("group", F.pmod(F.xxhash64("set_id"), F.col("groups")))
         .withColumn("other_group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
         .select(tile.alias("tile"), "group", "other_group", "set_id", "copies", "positions", "text")
