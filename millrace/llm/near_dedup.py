@@ -186,9 +186,9 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     )
     # Both sides of the next two joins are stored tables, so adaptive execution can split a huge group's partition.
     firsts = linked_sets.groupBy("root").agg(F.min("row_key").alias("first")).checkpoint()
-    verdicts = linked_sets.join(firsts, "root").select("set_digest", "first", "n_links").checkpoint()
+    outcomes = linked_sets.join(firsts, "root").select("set_digest", "first", "n_links").checkpoint()
     first = F.coalesce("first", "row_key")
-    return members.join(verdicts, "set_digest", "left").select(
+    return members.join(outcomes, "set_digest", "left").select(
         "row_key.doc_id",
         "row_key.text_hash",
         F.col("size").alias("n_shingles"),
