@@ -19,6 +19,7 @@ from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -268,18 +269,18 @@ def match_passages(
     )
 
     def serialise(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(build_automaton(shard))]})
+        packed = zstandard.compress(pickle.dumps(build_automaton(shard)))
+        return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
 
     built = reference.where(is_broadcast).groupBy("shard").applyInArrow(serialise, "shard long, automaton binary")
-    automata = passages.sparkSession.sparkContext.broadcast(
-        {row["shard"]: pickle.loads(row["automaton"]) for row in built.collect()}
-    )
+    automata = passages.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
     def stream_past_broadcast(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = batch["shard"].to_numpy()
             for shard in np.unique(numbers).tolist():
-                yield from find_spans(automata.value[shard], batch.filter(numbers == shard), window).to_batches()
+                automaton = pickle.loads(zstandard.decompress(automata.value[shard]))
+                yield from find_spans(automaton, batch.filter(numbers == shard), window).to_batches()
 
     def stream_past_copy(block: pa.Table, shard: pa.Table) -> pa.Table:
         return find_spans(build_automaton(shard), block, window)
