@@ -95,6 +95,8 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """Each text's ids and the end id."""
+        # Every call replaces the memo with a larger one, and Arrow would hold on to the memory of the old ones.
+        pa.default_memory_pool().release_unused()
         words, first_words = split_words(texts, self.by_word)
         words = words.dictionary_encode()
         places = pc.index_in(self.known_words, value_set=words.dictionary)
