@@ -13,6 +13,9 @@ Chang, "Leveraging Set Relations in Exact Set Similarity Join", VLDB 2017):
 Pairs never leave their task. A tile emits one row per linked set: its number of links, and the least set it reaches.
 Shingles are compared by 56-bit hashes, so the chance that any two in a pair of book-length texts are confused is below
 one in a million.
+
+A family of n near copies has about n² links, and counting them takes every tile. Finding the family does not: a ring of
+tiles around each cell connects most of it, and only the sets left outside need to meet all the others.
 """
 
 import hashlib
@@ -33,6 +36,8 @@ COUNTER_BLOCKS = 64
 SHINGLES_PER_GROUP = 2**18
 # Prefixes are listed with one more shingle for every so many of their own; see `assign_cells`.
 PREFIX_PER_EXTRA = 4
+# In the ring of a cell's groups, each meets itself and its two neighbours.
+RING_STEPS = (-1, 0, 1)
 
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE words AS (
@@ -76,7 +81,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_sets: int = 512) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_sets: int = 512, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is one
@@ -89,6 +96,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 
     Args:
         group_sets: A tile compares two groups of about this many sets, or of fewer if they are large.
+        count_links: If false, ``n_links`` is left out, and sets already known to be connected are not compared. The
+            other columns are the same.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
@@ -152,25 +161,39 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
         if found:
             yield pa.record_batch(list(zip(*found)), names)
 
+    def find_links(placed: DataFrame) -> DataFrame:
+        tile = F.array("cell", F.least("group", "other_group"), F.greatest("group", "other_group"))
+        return checkpoint_and_free_shuffles(
+            placed.withColumn("other_group", F.explode("other_groups"))
+            .select(tile.alias("tile"), "group", "other_group", "set_id", "copies", "positions", "text")
+            .repartition("tile")
+            .sortWithinPartitions("tile")
+            .mapInArrow(join_tiles, "set_id long, root long, n_links long")
+        )
+
     # A text is smaller than its set of hashes, so it is the text that travels to the tiles.
     travellers = checkpoint_and_free_shuffles(
         assign_cells(distinct_sets, ratio, group_sets)
-        .join(distinct_sets.select("set_id", "row_key", "copies"), "set_id")
+        .join(distinct_sets.select("set_id", "row_key", "copies", "size"), "set_id")
         .join(texts, "row_key")
         .dropDuplicates(["row_key"])
     )
-    tile = F.array("cell", F.least("group", "other_group"), F.greatest("group", "other_group"))
-    links = checkpoint_and_free_shuffles(
-        travellers.select("set_id", "copies", "text", F.inline("cells"))
-        .withColumn("group", F.pmod(F.xxhash64("set_id"), F.col("groups")))
-        .withColumn("other_group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-        .select(tile.alias("tile"), "group", "other_group", "set_id", "copies", "positions", "text")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(join_tiles, "set_id long, root long, n_links long")
-    )
+    in_cells = travellers.select("set_id", "copies", "size", "text", F.inline("cells"))
+    group = F.pmod(F.xxhash64("set_id"), F.col("groups"))
+    every_group = F.sequence(F.lit(0), F.col("groups") - 1)
+    ring = F.array_distinct(F.array(*[F.pmod(group + step, F.col("groups")) for step in RING_STEPS]))
+    links = find_links(in_cells.withColumns({"group": group, "other_groups": every_group if count_links else ring}))
+    edge = [F.col("set_id").alias("node"), F.col("root").alias("parent")]
+    roots = connected_components(links.select(edge))
+
+    beyond_ring = in_cells.where(F.col("groups") > len(RING_STEPS)).select("cell", "set_id", "size", "positions")
+    if not count_links and not beyond_ring.isEmpty():
+        crowded = travellers.where(F.array_max("cells.groups") > len(RING_STEPS)).select("set_id", "copies", "text")
+        regrouped = regroup_around_largest_components(beyond_ring, roots, group_sets).join(crowded, "set_id")
+        further_links = find_links(regrouped.select("set_id", "copies", "text", F.inline("cells")))
+        links = links.unionByName(further_links)
+        roots = connected_components(roots.unionByName(further_links.select(edge)))
 
-    roots = connected_components(links.select(F.col("set_id").alias("node"), F.col("root").alias("parent")))
     linked_sets = (
         distinct_sets.select("set_id", "set_digest", "row_key", "copies")
         .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
@@ -188,7 +211,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     firsts = linked_sets.groupBy("root").agg(F.min("row_key").alias("first")).checkpoint()
     outcomes = linked_sets.join(firsts, "root").select("set_digest", "first", "n_links").checkpoint()
     first = F.coalesce("first", "row_key")
-    return members.join(outcomes, "set_digest", "left").select(
+    linked = members.join(outcomes, "set_digest", "left").select(
         "row_key.doc_id",
         "row_key.text_hash",
         F.col("size").alias("n_shingles"),
@@ -196,6 +219,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
         first["doc_id"].alias("component_id"),
         (first == F.col("row_key")).alias("kept"),
     )
+    return linked if count_links else linked.drop("n_links")
 
 
 def measure_commonness(texts: DataFrame, shingle_words: int) -> np.ndarray:
@@ -300,8 +324,7 @@ def assign_cells(distinct_sets: DataFrame, ratio: Fraction, group_sets: int) ->
         .where(F.col("shared") > F.floor(prefix_length(smallest_partner) / PREFIX_PER_EXTRA))
         .where(F.array_min("positions") < prefix_length(F.col("size")))
     )
-    groups = F.ceil(F.greatest(F.count("*") / group_sets, F.least(F.sum("size") / SHINGLES_PER_GROUP, F.count("*"))))
-    cells = memberships.groupBy("cell").agg(groups.alias("groups"), F.count("*").alias("sets"))
+    cells = memberships.groupBy("cell").agg(_groups_needed(group_sets).alias("groups"), F.count("*").alias("sets"))
     return (
         memberships.join(cells.where(F.col("sets") > 1).checkpoint(), "cell")
         .groupBy("set_id")
@@ -309,6 +332,53 @@ def assign_cells(distinct_sets: DataFrame, ratio: Fraction, group_sets: int) ->
     )
 
 
+def regroup_around_largest_components(memberships: DataFrame, roots: DataFrame, group_sets: int) -> DataFrame:
+    """Cut cells into new groups, so that every pair shares a tile unless both are in the cell's largest component.
+
+    Returns the ``cells`` of each set: the ``cell``, its ``positions``, the set's ``group`` there and the
+    ``other_groups`` that it has to meet. The sets outside the component take the first groups and meet all groups;
+    those inside meet only the first. A cell that is one component is finished, and is left out.
+    """
+    labelled = (
+        memberships.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select(*memberships.columns, F.coalesce("parent", "set_id").alias("root"))
+        .checkpoint()
+    )
+    # Both sides of each join on the cell are stored, so adaptive execution can split a crowded cell's partition.
+    largest = (
+        labelled.groupBy("cell", "root")
+        .agg(F.count("*").alias("sets"))
+        .groupBy("cell")
+        .agg(F.max_by("root", F.struct("sets", "root")).alias("largest_root"))
+        .checkpoint()
+    )
+    sided = labelled.join(largest, "cell").withColumn("is_outside", F.col("root") != F.col("largest_root")).checkpoint()
+    is_outside, groups, outer_groups = F.col("is_outside"), F.col("groups"), F.col("outer_groups")
+    open_cells = (
+        sided.groupBy("cell", "is_outside")
+        .agg(_groups_needed(group_sets).alias("groups"))
+        .groupBy("cell")
+        .agg(F.sum(groups).alias("groups"), F.sum(F.when(is_outside, groups)).alias("outer_groups"))
+        .where(outer_groups > 0)
+        .checkpoint()
+    )
+    draw = F.xxhash64("set_id")
+    place = F.struct(
+        "cell",
+        "positions",
+        F.when(is_outside, F.pmod(draw, outer_groups))
+        .otherwise(outer_groups + F.pmod(draw, groups - outer_groups))
+        .alias("group"),
+        F.sequence(F.lit(0), F.when(is_outside, groups).otherwise(outer_groups) - 1).alias("other_groups"),
+    )
+    return sided.join(open_cells, "cell").groupBy("set_id").agg(F.collect_list(place).alias("cells"))
+
+
+def _groups_needed(group_sets: int) -> Column:
+    """An aggregate: how many groups it takes to bound both the sets and the shingles in each."""
+    return F.ceil(F.greatest(F.count("*") / group_sets, F.least(F.sum("size") / SHINGLES_PER_GROUP, F.count("*"))))
+
+
 def join_tile(rows: Sequence[dict], ratio: Fraction) -> list[tuple[int, int, int]]:
     """Join the sets of one tile. Returns each linked set's id, the least id it reaches here, and its links here.
 

@@ -99,11 +99,8 @@ def test_an_insertion_changes_only_the_chunk_that_it_falls_in(spark):
     assert original[1:] == shifted[1:]
 
 
-@pytest.mark.parametrize("shingle_words, threshold, group_sets", [(5, "0.8", 512), (2, "0.9", 7)])
-def test_jaccard_join_equals_a_comparison_of_all_pairs(spark, shingle_words, threshold, group_sets):
-    rows = related_texts(shingle_words)
-    found = near_dedup.jaccard_join(documents(spark, rows), shingle_words, float(threshold), group_sets)
-
+def linked_by_brute_force(rows, shingle_words, threshold):
+    """For each row: its id, its numbers of shingles and of links, its component, and whether it is kept."""
     word_lists = [(text or "").encode().lower().split() for _, text in rows]
     sets = [
         {tuple(words[start : start + shingle_words]) for start in range(max(len(words) - shingle_words + 1, 1))} - {()}
@@ -118,11 +115,43 @@ def test_jaccard_join_equals_a_comparison_of_all_pairs(spark, shingle_words, thr
             for member in merged:
                 components[member] = merged
     least_ids = [min({rows[member][0] for member in component} - {None}, default=None) for component in components]
-    expected = [(row[0], len(sets[n]), links[n], least_ids[n], row[0] == least_ids[n]) for n, row in enumerate(rows)]
-    assert max(links.values()) > 20
+    return [(row[0], len(sets[n]), links[n], least_ids[n], row[0] == least_ids[n]) for n, row in enumerate(rows)]
+
+
+@pytest.mark.parametrize("shingle_words, threshold, group_sets", [(5, "0.8", 512), (2, "0.9", 7)])
+def test_jaccard_join_equals_a_comparison_of_all_pairs(spark, shingle_words, threshold, group_sets):
+    rows = related_texts(shingle_words)
+    found = near_dedup.jaccard_join(documents(spark, rows), shingle_words, float(threshold), group_sets)
+
+    expected = linked_by_brute_force(rows, shingle_words, threshold)
+    assert max(n_links for _, _, n_links, _, _ in expected) > 20
     assert tuples(found.drop("text_hash")) == in_order(expected)
 
 
+def test_components_are_whole_without_counting_links(spark):
+    # With about one set to a group, the ring misses many links that the second pass has to find.
+    rows = related_texts(5)
+    found = near_dedup.jaccard_join(documents(spark, rows), 5, 0.8, group_sets=1, count_links=False)
+
+    expected = [(doc_id, size, *outcome) for doc_id, size, _, *outcome in linked_by_brute_force(rows, 5, "0.8")]
+    assert tuples(found.drop("text_hash")) == in_order(expected)
+
+
+def test_a_connected_family_meets_only_the_sets_outside_it(spark):
+    ensure_checkpoint_dir(spark)
+    family, outsiders = range(300), range(300, 315)
+    rows = [(1, n, 50, [0]) for n in [*family, *outsiders]] + [(2, n, 50, [1]) for n in family]
+    memberships = spark.createDataFrame(rows, "cell long, set_id long, size long, positions array<int>")
+    roots = spark.createDataFrame([(n, 0) for n in family[1:]], "node long, parent long")
+    regrouped = near_dedup.regroup_around_largest_components(memberships, roots, group_sets=10)
+
+    places = regrouped.select("set_id", F.inline("cells")).collect()
+    assert sorted((place.cell, place.set_id) for place in places) == [(1, n) for n in range(315)]
+    for place in places:
+        assert (place.group < 2) == (place.set_id in outsiders)
+        assert place.other_groups == list(range(32 if place.set_id in outsiders else 2))
+
+
 @repeatable
 @given(
     st.lists(st.frozensets(st.integers(0, 12), min_size=1), min_size=1, max_size=12, unique=True),
