@@ -41,7 +41,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near copies. Texts without words are in no group."""
-    return surviving_documents(docs, jaccard_join(docs, shingle_words=5, threshold=0.8))
+    return surviving_documents(docs, jaccard_join(docs, shingle_words=5, threshold=0.8, count_links=False))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
