@@ -107,6 +107,7 @@ def search_trees(
 
     Args:
         relaxation: A branch is skipped unless it could hold a point this many times nearer than the k-th best so far.
+            Of a distance beyond the radius of the branch's node, only that radius is shortened by the factor.
             At one the search is exact. Above one it skips more, and may miss neighbours.
     """
     if k < 1 or relaxation < 1:
@@ -154,8 +155,10 @@ def search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> p
         beyond_radius = _distances(directions[active], points[vantages[middle]]) - radii[middle]
         for first, last, least_distance in ((low, middle, beyond_radius), (middle, high, -beyond_radius)):
             kth_distance = np.sqrt(np.maximum(2 - 2 * best_scores[active, -1] / largest_products[active], 0))
-            # Around copies of one vector the bound is exact, and relaxing it would only break their tie wrongly.
-            reach = 0 if factor == math.inf else kth_distance / (factor if radii[middle] > DISTANCE_TOLERANCE else 1)
+            # Points that bunch together are all about equally far from a query, as happens when one long vector sets
+            # the shard's scale. Only the part of the distance that can tell them apart, the node's radius, is relaxed.
+            slack = np.minimum(kth_distance, radii[middle]) * (1 - 1 / factor)
+            reach = 0 if factor == math.inf else kth_distance - slack
             entering = active[least_distance <= reach + DISTANCE_TOLERANCE]
             if len(entering):
                 yield from leaves(first, last, entering, factor)

@@ -45,6 +45,31 @@ def test_a_factor_of_one_is_exact_and_larger_ones_trade_recall(spark, dimension)
     assert recall(1000) < 0.9 <= recall(neighbours.RELAXATION)
 
 
+@pytest.mark.parametrize("dimension", [3, 64])
+@pytest.mark.parametrize("shape", ["one_long_vector", "log_normal_lengths", "long_tight_cluster"])
+def test_long_vectors_do_not_hide_neighbours(spark, shape, dimension):
+    rng = np.random.default_rng(dimension)
+    vectors = rng.normal(size=(4000, dimension))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if shape == "one_long_vector":
+        vectors[1] *= 10
+    elif shape == "log_normal_lengths":
+        vectors *= rng.lognormal(sigma=1.5, size=(4000, 1))
+    else:
+        vectors[1::2] = 10 * vectors[1] + vectors[1::2]
+    vectors = vectors.astype(np.float32).astype(float)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    trees, queries = neighbours.build_trees(table), table.where(F.col("vec_id") % 20 == 0)
+
+    expected = set()
+    for query in range(0, len(vectors), 20):
+        nearest = [n for n in np.argsort(-vectors @ vectors[query]).tolist() if n != query][:20]
+        expected.update((query, n) for n in nearest)
+    found = tuples(neighbours.search_trees(trees, queries, 20, neighbours.RELAXATION), "query_id", "vec_id")
+    assert len(found) == len(expected)
+    assert len(expected.intersection(found)) / len(expected) > 0.99
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [0.5, 9.0]), (4, [1.0, 1.0, 1.0]), (5, None)]
     rows += [(6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf, 1.0])]
