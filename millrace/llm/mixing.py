@@ -5,8 +5,8 @@ Block ``i`` of a source with weight ``w`` is released at slot ``floor(i / w)`` a
 Every slot goes to the released block with the earliest deadline. After any number of slots, each source is then less
 than one block away from its share of them.
 
-Weights are whole numbers of slots in a period, so the schedule repeats. Only one period is worked out slot by slot;
-every block finds its own slot from that by arithmetic.
+Weights are not rounded, so the schedule need not repeat. All of it is worked out, in parallel and on one narrow row
+per block; the documents then look up the slot of their block.
 """
 
 from collections.abc import Mapping
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from millrace.operators.running import with_running
 from millrace.sources.tables import ensure_checkpoint_dir
 
-# Whole percentages and the common fractions are whole numbers of these slots.
-SLOTS_PER_PERIOD = 3600
 SHARED_LANE = 0
-MAX_BROADCAST_SOURCES = 100_000
+MAX_BROADCAST_ROWS = 100_000
+BLOCKS_PER_PAGE = 64
+# A group of 2 ** TASK_BITS blocks is scheduled within one task.
+TASK_BITS = 12
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def mix_sources(
 ) -> DataFrame:
     """Interleave the documents of each ``source``. The ``selected`` rows by ``slot`` and ``start`` are the mixture.
 
-    The mixture ends when the first source runs out, since the weights cannot hold beyond that. Every input row is
-    returned, with these columns added or replaced: ``weight`` (its source's, as scheduled), ``epoch``, ``start``
+    The mixture ends when the first source runs out, since the weights cannot hold beyond that. A source whose share
+    up to then covers all of it is kept whole, even if its last, partly filled block has a later slot. Every input row
+    is returned, with these columns added or replaced: ``weight`` (its source's, as scheduled), ``epoch``, ``start``
     (the size of what precedes it in its source), ``block``, ``release``, ``deadline``, ``slot`` and ``selected``.
     A document belongs to the block that it starts in, and is never cut. A source whose share of the whole mixture is
     less than one block may have its turn only after the end.
@@ -49,9 +51,9 @@ def mix_sources(
     their own, and no rows give no rows.
 
     Args:
-        weights: Relative weights, rounded down to whole slots of the period. Sources too light for one slot take turns
-            in a shared lane, which never ends the mixture. A source without a positive weight gets no slot. By default
-            a source counts with its size, but at most with the geometric mean of that and the mean source size.
+        weights: Relative weights. A source without a positive weight gets no slot. By default a source counts with its
+            size, but at most with the geometric mean of that and the mean source size, so no source up to the mean is
+            cut. Those of them that do not fill one block are scheduled as one source, in a shared lane.
         size: What the weights apportion, such as a token count or ``lit(1)``. By default, the characters of ``text``.
         max_epochs: How often a source may be read. Selected repeats are returned as further rows.
     """
@@ -67,48 +69,63 @@ def mix_sources(
     )
 
     sources = rows.groupBy("origin").agg(F.sum("size").alias("total")).checkpoint()
+    lane = F.xxhash64("origin")
     if weights is None:
         mean_total = sources.agg(F.avg("total")).first()[0] or 0.0
         target = F.least("total", F.sqrt(F.col("total") * mean_total))
+        lane = F.when((F.col("total") < block_size) & (F.col("total") <= mean_total), SHARED_LANE).otherwise(lane)
     else:
         given = [F.when(F.col("origin.source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         target = F.coalesce(*given, F.lit(0.0))
-    sources = sources.withColumn("target", target).where(F.col("target") > 0)
-    source_count, all_targets = sources.agg(F.count("*"), F.sum("target")).first()
-    sources = sources.withColumn("share", F.round(F.col("target") * SLOTS_PER_PERIOD / (all_targets or 1.0), 6))
-    sources = sources.withColumn("lane", F.when(F.col("share") >= 1, F.xxhash64("origin")).otherwise(SHARED_LANE))
-    lanes = schedule_period(
-        sources.groupBy("lane").agg(
-            F.greatest(F.floor(F.sum("share")), F.lit(1)).alias("share"), F.sum("total").alias("total")
-        )
+    sources = sources.withColumns({"target": target, "lane": lane}).where(F.col("target") > 0).checkpoint()
+    lanes = (
+        sources.groupBy("lane")
+        .agg(F.sum("target").alias("target"), F.sum("total").alias("total"), F.count("*").alias("sources"))
+        .withColumn("blocks", F.ceil(F.col("total") * max_epochs / block_size))
     )
-    runs_out = F.when(F.col("lane") != SHARED_LANE, _slot_of(F.ceil(F.col("total") * max_epochs / block_size)))
-    lanes = lanes.withColumn("mixture_end", F.min(runs_out).over(Window.partitionBy("period")))
+    sums = lanes.agg(F.sum("sources"), F.sum("blocks"), F.sum("target")).fillna(0)
+    source_count, block_count, all_targets = sums.first()
+
+    def slots_to_earn(blocks: Column) -> Column:
+        # Rounding keeps floating-point noise from pushing a whole number of slots to its neighbour.
+        return F.round(blocks * all_targets / F.col("target"), 6)
+
+    block, page = F.col("block"), F.col("page")
+    turn = {"release": F.floor(slots_to_earn(block)), "deadline": F.ceil(slots_to_earn(block + 1))}
+    # Each lane asks for one block more than it has. The first slot to go to such a block ends the mixture.
+    last_on_page = F.least((page + 1) * BLOCKS_PER_PAGE - 1, "blocks")
+    schedule = schedule_blocks(
+        lanes.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(F.col("blocks") / BLOCKS_PER_PAGE))))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "lane", "page")
+        .withColumn("block", F.explode(F.sequence(page * BLOCKS_PER_PAGE, last_on_page)))
+        .withColumns(turn)
+    )
+    mixture_end = schedule.where(block == F.col("blocks")).agg(F.min("slot")).first()[0] or 0
+    # A lane's slots ascend with its blocks. As arrays they are compact enough to broadcast for a large corpus.
+    pages = schedule.groupBy("lane", "page").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
     lane_of_source = sources.select("origin", "lane")
-    if source_count <= MAX_BROADCAST_SOURCES:
-        lane_of_source = F.broadcast(lane_of_source)
+    if source_count <= MAX_BROADCAST_ROWS:
+        lane_of_source, lanes = F.broadcast(lane_of_source), F.broadcast(lanes)
+    if source_count + block_count // BLOCKS_PER_PAGE <= MAX_BROADCAST_ROWS:
+        pages = F.broadcast(pages)
     shuffled = rows.join(lane_of_source, "origin", "left").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
     # The leading bits of the draw cut every lane into 4,096 stretches that are summed in parallel.
     laid_out = with_running(
         shuffled, {"end": F.col("size")}, F.sum, keys=["lane"], order=["draw", "doc_id"], block=F.shiftright("draw", 52)
     )
 
-    block, share, period = F.col("block"), F.col("share"), F.col("period")
+    epoch_is_earned = F.floor(slots_to_earn((F.col("epoch") + 1) * F.col("total") / block_size)) <= mixture_end
     scheduled = (
-        laid_out.join(F.broadcast(lanes), "lane", "left")
+        laid_out.join(lanes, "lane", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("start", F.col("epoch") * F.col("total") + F.col("end") - F.col("size"))
         .withColumn("block", F.floor(F.col("start") / block_size))
-        .withColumns(
-            {
-                "weight": share / period,
-                "release": F.floor(block * period / share),
-                "deadline": F.ceil((block + 1) * period / share),
-                "slot": _slot_of(block),
-            }
-        )
-        .withColumn("selected", F.coalesce(F.col("slot") < F.col("mixture_end"), F.col("slot").isNotNull()))
+        .withColumn("page", F.floor(block / BLOCKS_PER_PAGE))
+        .join(pages, ["lane", "page"], "left")
+        .withColumns({"weight": F.col("target") / all_targets, **turn})
+        .withColumn("slot", F.get("slots", (block % BLOCKS_PER_PAGE).cast("int")))
+        .withColumn("selected", F.col("slot").isNotNull() & ((F.col("slot") < mixture_end) | epoch_is_earned))
         .where((F.col("epoch") == 0) | F.col("selected"))
     )
     added = ["weight", "epoch", "start", "block", "release", "deadline", "slot", "selected"]
@@ -116,37 +133,54 @@ def mix_sources(
     return scheduled.select(*carried, *added)
 
 
-def schedule_period(lanes: DataFrame) -> DataFrame:
-    """Give each lane its ``share`` of the ``slots`` of one ``period``, earliest deadline first.
-
-    Every lane holds at least one slot, so however many sources there are, the lanes fit in one row.
-    """
-    period = F.col("period")
-
-    def urgency(lane: Column) -> Column:
-        next_block = F.size(lane["slots"])
-        return F.struct(
-            F.ceil((next_block + 1) * period / lane["share"]).alias("deadline"),
-            (-lane["share"]).alias("heaviest_first"),
-            lane["lane"].alias("lane"),
-        )
-
-    def give_slot(state: Column, slot: Column) -> Column:
-        released = F.filter(state, lambda lane: F.floor(F.size(lane["slots"]) * period / lane["share"]) <= slot)
-        winner = F.array_min(F.transform(released, urgency))["lane"]
+def schedule_blocks(blocks: DataFrame) -> DataFrame:
+    """Add the ``slot`` that each block gets if every slot goes to the released block with the earliest deadline.
 
-        def append_to_winner(lane: Column, chosen: Column) -> Column:
-            extended = lane.withField("slots", F.array_append(lane["slots"], slot))
-            return F.when(lane["lane"] == chosen, extended).otherwise(lane)
+    Blocks have a ``lane``, its ``target`` weight, a ``release`` and a ``deadline``. Ties go to the heavier lane.
 
-        return F.zip_with(state, F.array_repeat(winner, F.size(state)), append_to_winner)
-
-    unscheduled = F.struct("lane", "share", "total", F.array().cast("array<long>").alias("slots"))
-    return lanes.agg(F.collect_list(unscheduled).alias("lanes"), F.sum("share").alias("period")).select(
-        "period", F.inline(F.aggregate(F.sequence(F.lit(0), period - 1), "lanes", give_slot))
+    Instead of handing out one slot after another, the blocks are ranked by urgency and halved again and again. The
+    urgent half of a group takes each of the group's slots at which one of its blocks is waiting, and the other half
+    gets the rest. Each halving so settles one bit of the rank that a slot goes to.
+    """
+    by_urgency = ["deadline", "heaviest_first", "lane"]
+    ranked = with_running(
+        blocks.withColumn("heaviest_first", -F.col("target")),
+        {"rank": F.lit(1)},
+        F.sum,
+        keys=[],
+        order=by_urgency,
+        block=F.shiftright("deadline", TASK_BITS),
     )
-
-
-def _slot_of(block: Column) -> Column:
-    """The slot of a lane's block: so many whole periods, then the lane's next turn within one."""
-    return F.floor(block / F.col("share")) * F.col("period") + F.get("slots", (block % F.col("share")).cast("int"))
+    ranked = ranked.withColumn("rank", F.col("rank") - 1).checkpoint()
+
+    # Which slots are used at all does not depend on urgency, so serving the blocks in order of release finds them.
+    releases = ranked.select(F.col("release").alias("time"), "rank", F.lit(False).alias("is_slot"))
+    time, rank, is_slot, place = F.col("time"), F.col("rank"), F.col("is_slot"), F.col("place")
+    stretch = F.shiftright(time, TASK_BITS)
+    queue = with_running(releases, {"place": F.lit(1)}, F.sum, keys=[], order=["time", "rank"], block=stretch)
+    queue = with_running(queue, {"shift": time - place}, F.max, keys=[], order=["place"], block=stretch)
+    slots = queue.select((place + F.col("shift")).alias("time"), F.lit(0).alias("rank"), F.lit(True).alias("is_slot"))
+
+    events, in_time = releases.unionByName(slots), ["time", "is_slot"]
+    for bit in reversed(range(max(ranked.count() - 1, 0).bit_length())):
+        # The balance counts the urgent blocks released so far, less the slots offered so far.
+        change = F.when(is_slot, -1).otherwise(1 - F.getbit(rank, F.lit(bit)))
+        events = events.withColumn("group", F.shiftright(rank, bit + 1))
+        if bit >= TASK_BITS:
+            in_group = {"keys": ["group"], "order": in_time, "block": stretch}
+            events = with_running(events.checkpoint(), {"balance": change}, F.sum, **in_group)
+            events = with_running(events, {"lowest": F.col("balance")}, F.min, exclusive=True, **in_group)
+        else:
+            if "task" not in events.columns:
+                # From here on a group fits in a task, so the remaining halvings share one shuffle.
+                events = events.withColumn("task", F.col("group")).checkpoint().repartition("task")
+            window = Window.partitionBy("task", "group").orderBy(*in_time)
+            so_far, earlier = (window.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+            events = events.withColumn("balance", F.sum(change).over(so_far))
+            events = events.withColumn("lowest", F.min("balance").over(earlier))
+        # A slot finds no urgent block waiting exactly when it takes the balance to a new low.
+        left_over = is_slot & (F.col("balance") < F.least("lowest", F.lit(0)))
+        events = events.withColumn("rank", rank + F.when(left_over, 1 << bit).otherwise(0)).drop("balance", "lowest")
+
+    slot_of_rank = events.where(is_slot).select("rank", time.alias("slot"))
+    return ranked.join(slot_of_rank, "rank").select(*blocks.columns, "slot").checkpoint()

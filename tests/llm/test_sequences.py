@@ -185,6 +185,46 @@ def test_every_prefix_of_a_mixture_is_within_one_block_of_its_weights(spark):
     assert given[None] == 2 * sizes[None] and given["muted"] == given["unnamed"] == 0
 
 
+def test_a_long_tail_of_uneven_weights_is_scheduled_earliest_deadline_first(spark):
+    # The lightest sources are due only one or two of some 10,000 slots, and the schedule spans several tasks.
+    weights = np.array([10**7 // n**2 + 2000 for n in range(1, 101)])
+    whole = weights.sum()
+    sources = np.repeat(np.arange(len(weights)), 10_000 * weights // whole + 2)
+    docs = documents(spark, [(n, "", str(source)) for n, source in enumerate(sources)], ", source string")
+    named = {str(source): int(weight) for source, weight in enumerate(weights)}
+    mixed = mixing.mix_sources(docs, named, size=F.lit(1), block_size=1).where(F.col("selected"))
+    mixture = tuples(mixed, "slot", "source", "block", "release", "deadline")
+
+    assert [row[0] for row in mixture] == list(range(len(mixture)))
+    given = np.zeros(len(weights), int)
+    for slot, source, block, release, deadline in mixture:
+        deadlines = -(-(given + 1) * whole // weights)
+        assert deadline == deadlines[given * whole // weights <= slot].min()
+        assert release <= slot < deadline and block == given[int(source)]
+        given[int(source)] += 1
+        assert np.all(np.abs(given * whole - weights * (slot + 1)) < whole)
+    assert np.any(given == np.bincount(sources))
+
+
+@pytest.mark.parametrize(
+    ("counts", "block_size"),
+    [([1000] * 20 + [10], 1), ([3000 // n for n in range(1, 1001)], 7)],
+    ids=["one_small_source", "zipf_sizes_with_partly_filled_blocks"],
+)
+def test_default_weights_keep_every_small_source_whole(spark, counts, block_size):
+    sources = np.repeat(np.arange(len(counts)), counts)
+    docs = documents(spark, [(n, "x", str(source)) for n, source in enumerate(sources)], ", source string")
+    mixed = mixing.mix_sources(docs, block_size=block_size).where(F.col("selected"))
+    kept = np.bincount([int(source) for (source,) in tuples(mixed, "source")], minlength=len(counts))
+
+    totals = np.array(counts)
+    small = totals <= totals.mean()
+    assert kept[small].tolist() == totals[small].tolist()
+    # There is one length of the mixture at which every tempered source is within a block of its share.
+    targets = np.sqrt(totals[~small] * totals.mean())
+    assert np.max((kept[~small] - block_size) / targets) < np.min((kept[~small] + block_size) / targets)
+
+
 def test_default_weights_cut_only_a_hot_source_whatever_the_layout(spark):
     rng = random.Random(6)
     sources = ["hot"] * 3000 + ["a", "b", "c", None] * 250
