@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, FIRST_MULTIPLIER, SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -128,3 +130,41 @@ def published_file(uri: str) -> Iterator[pa.NativeFile]:
     with filesystem.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     filesystem.move(draft, path)
+
+
+def search_in_tiles(
+    requests: DataFrame, index: DataFrame, keys: Sequence[str], search: Callable, schema: str, tile_requests: int
+) -> DataFrame:
+    """Call ``search(requests, shard)`` on Arrow tables, for each shard of an index and the requests that name it.
+
+    A shard that many requests name is copied once for every ``tile_requests`` of them, so that no task gets them all.
+    A shard that none names is not sent anywhere. ``requests`` needs a ``query_id`` and is read twice.
+    """
+    tiles = requests.groupBy(*keys).agg(F.ceil(F.count("*") / tile_requests).alias("tiles"))
+    dealt = requests.join(tiles, list(keys)).withColumn("tile", F.pmod(F.xxhash64("query_id"), F.col("tiles")))
+    copies = index.join(tiles, list(keys)).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def search_tile(tile: pa.Table, shard: pa.Table) -> pa.Table:
+        return search(tile, shard) if tile.num_rows else nothing
+
+    # Both sides come from `tiles`, and fresh names keep Spark from confusing their columns.
+    dealt, copies = (side.toDF(*side.columns).groupBy(*keys, "tile") for side in (dealt, copies))
+    return dealt.cogroup(copies).applyInArrow(search_tile, schema)
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of lists of equal length, as one row of a matrix each."""
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def keep_best(best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray):
+    """Merge candidates into the given rows of two tables of winners: highest score first, ties to the smaller id."""
+    changed, k = np.unique(rows), best_scores.shape[1]
+    rows = np.concatenate([np.repeat(changed, k), rows])
+    scores = np.concatenate([best_scores[changed].ravel(), scores])
+    ids = np.concatenate([best_ids[changed].ravel(), ids])
+    order = np.lexsort((ids, -scores, rows))
+    winners = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+    best_scores[changed], best_ids[changed] = scores[winners], ids[winners]
