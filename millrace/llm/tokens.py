@@ -12,8 +12,10 @@ frame: high bits are mostly zero, and compress far better apart from the noisy l
 In a DataFrame, ``ids`` is a binary column of little-endian unsigned 32-bit integers.
 """
 
+import json
 import math
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
@@ -33,11 +35,28 @@ from millrace.sources.tables import new_run_dir
 
 ID_BYTES = 4
 # A task encodes each distinct word once, so a few large tasks do less work than many small ones.
-DOCUMENTS_PER_TASK = 50_000
+TEXT_BYTES_PER_TASK = 2**28
+DOCUMENTS_PER_TASK = 1_000_000
 MAX_MEMO_BYTES = 2**25
 SLICE_BYTES = 2**22
-# Text with every kind of cut that `split_words` makes, and with runs that it must leave whole.
-SEPARABILITY_PROBE = "It's 1,024.5 km, e.g. a.m.\nOf the  café été...  \n\n   end.\n\nNew York, \t ok.\n"
+
+# The normalisers and pre-tokenizers, as a tokenizer file declares them, that never join text across the cuts of
+# `split_words`: the byte-level split, and a split into words that drops white space.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+SEPARABLE_STEPS = [
+    (None, {**BYTE_LEVEL, "use_regex": True}),
+    (
+        {"type": "Sequence", "normalizers": FOLDING},
+        {"type": "Sequence", "pretokenizers": [WORD_SPLIT, {**BYTE_LEVEL, "use_regex": False}]},
+    ),
+]
 
 # Ids in the shard, ids per chunk, planes per chunk, bits per plane, and the format's signature.
 FOOTER = "<QIBB8s"
@@ -58,10 +77,11 @@ def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, keep: Sequence[str] = ()) -> DataFrame:
     """Return each row's ``doc_id`` and the ``ids`` of its whole ``text``, followed by ``end_id``.
 
-    A null text counts as empty, and the names of special tokens as ordinary text. Executors need no copy of the file.
+    The ids are the library's, so the name of a special token in a text becomes that token. A null text counts as empty.
+    Other columns are dropped, unless ``keep`` names them. Executors need no copy of the file.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -70,11 +90,19 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         encoder = WordEncoder(definition.value, end_id)
         for batch in bounded(batches, SLICE_BYTES):
             ids = encoder.encode(batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
+
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), *keep, text)
+    schema = f"{texts.drop('text').schema.toDDL()}, ids binary"
+    return texts.coalesce(tasks_for(texts, F.length("text"))).mapInArrow(encode, schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    tasks = max(context.defaultParallelism, math.ceil(texts.count() / DOCUMENTS_PER_TASK))
-    return texts.coalesce(tasks).mapInArrow(encode, "doc_id long, ids binary")
+
+def tasks_for(rows: DataFrame, size: Column) -> int:
+    """How many tasks keep both the rows and the bytes of each within bounds, and every core busy."""
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(count / DOCUMENTS_PER_TASK), math.ceil(total / TEXT_BYTES_PER_TASK))
 
 
 class WordEncoder:
@@ -82,7 +110,6 @@ class WordEncoder:
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ending = struct.pack("<I", end_id)
@@ -90,8 +117,7 @@ class WordEncoder:
         # Spark already keeps every core busy.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # A tokenizer whose tokens can reach across the cuts gets whole texts instead.
-        probe = [SEPARABILITY_PROBE.encode()]
-        self.by_word = [b"".join(self._ask(split_words(probe, True)[0].to_pylist()))] == self._ask(probe)
+        self.by_word = is_separable(json.loads(definition))
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """Each text's ids and the end id."""
@@ -124,6 +150,17 @@ class WordEncoder:
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
 
+def is_separable(declared: dict) -> bool:
+    """Whether the steps and added tokens that a tokenizer declares give a text the ids of its `split_words`."""
+    stay_whole = all(
+        re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII)
+        and not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
+        for token in declared["added_tokens"]
+    )
+    steps = declared["normalizer"], declared["pre_tokenizer"]
+    return stay_whole and steps in SEPARABLE_STEPS and not declared["model"].get("dropout")
+
+
 def split_words(texts: Sequence[bytes], by_word: bool) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a word-level pre-tokenizer always cuts. Returns the pieces and where each text's begin."""
     joined = b"".join(texts)
@@ -205,9 +242,8 @@ def write_token_shards(
             file.write(struct.pack(FOOTER, written, chunk_ids, planes, plane_bits, SIGNATURE))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(texts.count() / DOCUMENTS_PER_TASK))
     (
-        texts.repartitionByRange(shards, "doc_id", F.xxhash64("text"))
+        texts.repartitionByRange(tasks_for(texts, F.length("text")), "doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .mapInArrow(write_shard, DOCUMENT_INDEX)
         .write.parquet(f"{output_dir}/documents")
@@ -251,7 +287,7 @@ def read_token_shards(spark: SparkSession, shard_dir: str, selection: Column | N
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     # The index is tiny beside the ids that it stands for, so Spark's own sizing would leave all work to one task.
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(wanted.count() / DOCUMENTS_PER_TASK))
+    tasks = tasks_for(wanted, F.col("n_tokens") * ID_BYTES)
     in_order = wanted.repartitionByRange(tasks, "start").sortWithinPartitions("start")
     return in_order.mapInArrow(read_documents, "doc_id long, start long, ids binary")
 
