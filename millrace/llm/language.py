@@ -11,15 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.common import bounded
+from millrace.sources.tables import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 WINDOW_BYTES = 64
-EXCERPT_BYTES = 1024
 TRAINING_WINDOWS = 64
 # Few enough for one step's arrays to stay in the processor's cache.
 PREDICTION_WINDOWS = 384
@@ -56,7 +56,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add, or replace, ``lang_pred`` and its probability ``score``, judged by every byte of ``text`` and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model knows no language. A tie
-    goes to the language that sorts first. Every row is kept, repeated ones too.
+    goes to the language that sorts first. Every row is kept, repeated ones too, and no rows give no rows.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -136,12 +136,11 @@ def fit_language_model(
 
     Args:
         documents_per_language: The sample holds up to this many documents of each language, drawn by a hash of their
-            id and text. Each gives one excerpt of up to 1 KiB from anywhere in it.
+            id and text. The windows that the network trains on are drawn from all over their whole texts.
         max_documents: The bound on the whole sample, shared evenly when there are very many languages.
         units: The size of each direction's state. Raise it, and ``steps``, for more than a dozen languages.
     """
-    data = F.col("text").cast("binary")
-    excerpt_start = F.pmod(F.col("draw"), F.greatest(F.length(data) - EXCERPT_BYTES + 1, F.lit(1))).cast("int") + 1
+    ensure_checkpoint_dir(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     # Only draws low enough to have a chance go on, or a common language's task would get rows from every other task.
     sizes = usable.groupBy("lang").count().orderBy(F.desc("count")).limit(max_documents)
@@ -150,14 +149,23 @@ def fit_language_model(
         usable.select("lang", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
         .join(F.broadcast(sizes), "lang", "left")
         .where(has_a_chance)
-        .select("lang", "draw", F.substring(data, excerpt_start, EXCERPT_BYTES).alias("excerpt"))
+        .select("lang", "draw", F.col("text").cast("binary"))
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= documents_per_language)
-        .orderBy("turn", "lang")
-        .limit(max_documents)
-        .collect()
+        .checkpoint()
     )
-    examples = sorted({(row["lang"], bytes(row["excerpt"])) for row in sample})
+    chosen = sample.select("turn", "lang").orderBy("turn", "lang").limit(max_documents)
+    # Only as many windows as the training will use leave the executors, however long the texts are.
+    windows_each = math.ceil(steps * TRAINING_WINDOWS / max(chosen.count(), 1))
+    starts = F.greatest(F.length("text") - WINDOW_BYTES + 1, F.lit(1))
+
+    def window(number: Column) -> Column:
+        return F.substring("text", F.pmod(F.xxhash64("draw", number), starts).cast("int") + 1, WINDOW_BYTES)
+
+    windows = sample.join(F.broadcast(chosen), ["turn", "lang"]).select(
+        "lang", F.explode(F.transform(F.sequence(F.lit(1), F.lit(windows_each)), window))
+    )
+    examples = sorted((language, bytes(text)) for language, text in windows.collect())
     if not examples:
         return LanguageModel([], None)
     numbers = {language: number for number, language in enumerate(dict(examples))}

@@ -9,6 +9,7 @@ repeated lines therefore weigh no more than one.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from string import punctuation
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ MIN_EVIDENCE = 4.0
 MIN_RATE_RATIO = 3.0
 PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 TEXT_START = 0
+CALIBRATION_FOLDS = 3
 
 
 class ClassModels(NamedTuple):
@@ -62,7 +64,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, ``log_ratio`` and ``score``: the probability that the whole ``text`` is toxic.
 
-    A text that is null or has no word has no ratio, and scores 0. Every row is kept, repeated ones too.
+    A text that is null or has no word has no ratio, and scores 0. Every row is kept, repeated ones too, and no
+    rows give no rows.
     """
     log_odds = F.col("log_ratio") * model.slope + model.intercept
     return with_log_ratio(docs, model.classes).withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
@@ -115,18 +118,15 @@ def _preceding(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.nda
     return shifted[:-1]
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000, max_expressions: int = 500_000
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000) -> ToxicityModel:
     """Fit both models to the ``text`` of documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Other labels, and labels of null or unknown ids, are ignored. A document with both labels counts as toxic. If a
     class has no documents, the models are the same and every text with words gets the smoothed base rate.
 
     Args:
-        documents_per_class: The bound on the training sample, which is drawn by a hash of the id.
-        max_expressions: The most words, and the most bigrams, with entries of their own. The less common ones are
-            scored through the backoff. This bounds the broadcast at 64 bytes for each.
+        documents_per_class: The bound on the training sample, which is drawn by a hash of the id. It also bounds the
+            models that are broadcast, which hold an entry for at most every third word of the sample.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labelled = (
@@ -149,21 +149,30 @@ def fit_toxicity_model(
         .checkpoint()
     )
 
-    words, bigrams = count_continuations(sample)
-    is_common = F.col("ordinary") + F.col("toxic") >= MIN_CONTEXTS
-    commonest = (F.col("ordinary") + F.col("toxic")).desc()
-    classes = estimate_models(
-        words.where(is_common).orderBy(commonest, "word").limit(max_expressions).toArrow(),
-        bigrams.where(is_common).orderBy(commonest, "previous", "word").limit(max_expressions).toArrow(),
-        np.array([total or 0 for total in words.agg(F.sum("ordinary"), F.sum("toxic")).first()]),
+    # Texts that the counts came from look more typical than new ones will. So the curve is fitted to the ratios that
+    # each fold gets from the counts of the others.
+    fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS))
+    ratios = reduce(
+        DataFrame.unionByName,
+        [
+            with_log_ratio(sample.where(fold == held_out), fit_class_models(sample.where(fold != held_out)))
+            for held_out in range(CALIBRATION_FOLDS)
+        ],
     )
-
-    ratios = with_log_ratio(sample, classes).select("log_ratio", "toxic").dropna()
+    ratios, classes = ratios.select("log_ratio", "toxic").dropna(), fit_class_models(sample)
     ratios = ratios.orderBy(F.xxhash64("log_ratio"), "toxic").limit(2 * documents_per_class).toArrow()
     class_sizes = np.array(labelled.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first())
     return ToxicityModel(classes, *calibrate(ratios["log_ratio"].to_numpy(), ratios["toxic"].to_numpy(), class_sizes))
 
 
+def fit_class_models(sample: DataFrame) -> ClassModels:
+    """Both models from the ``text`` of a sample, each of whose rows is ``toxic`` or not."""
+    words, bigrams = count_continuations(sample)
+    is_common = F.col("ordinary") + F.col("toxic") >= MIN_CONTEXTS
+    totals = np.array([total or 0 for total in words.agg(F.sum("ordinary"), F.sum("toxic")).first()])
+    return estimate_models(words.where(is_common).toArrow(), bigrams.where(is_common).toArrow(), totals)
+
+
 def count_continuations(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Count, for words and for bigrams, after how many different words each class has them.
 

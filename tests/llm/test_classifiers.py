@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -52,6 +54,57 @@ def test_languages_of_held_out_documents_are_right(spark, sample_dir):
     assert 0.15 < len(held_out) / len(rows) < 0.25 and np.mean(held_out) >= 0.98
 
 
+def test_predictions_owe_nothing_to_held_out_labels(spark, sample_dir, tmp_path):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    rows = tuples(language.document_languages(spark, sample_dir))
+    is_held_out = F.col("doc_id").isin([row[0] for row in rows if row[1]])
+    relabelled = docs.withColumn("lang", F.when(is_held_out, "other").otherwise(F.col("lang")))
+    relabelled.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    again = tuples(language.document_languages(spark, str(tmp_path)))
+    assert [row[:3] for row in again] == [row[:3] for row in rows]
+    assert [row[3] for row in again] == pytest.approx([row[3] for row in rows], abs=1e-5)
+
+
+def test_a_language_is_learnt_from_all_over_its_texts(spark):
+    # No stretch of a few kilobytes holds more than one of the two ways in which the mixed language is written.
+    rng = random.Random(5)
+    rows = [(1, f"{prose(rng, 'greek', 20_000)} {prose(rng, 'up', 20_000)}", "mixed")]
+    docs = documents(spark, [*rows, (2, prose(rng, "down", 500), "plain")], ", lang string")
+    texts = documents(spark, [(n, prose(rng, lang, 40)) for n, lang in enumerate(SYLLABLES)])
+    found = tuples(language.identify_languages(texts, language.fit_language_model(docs)), "doc_id", "lang_pred", "score")
+    assert [row[1] for row in found] == ["mixed", "plain", "mixed"] and min(row[2] for row in found) > 0.9
+
+
+def test_pooled_probabilities_equal_those_of_a_plain_byte_by_byte_network(language_model):
+    inputs, recurrent, outputs, bias = language_model.network
+
+    def states(window, direction):
+        state = np.zeros(inputs.shape[-1])
+        for byte in window:
+            drive, memory = inputs[:, 256 * direction + byte], state @ recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-2 * (drive[:2] + memory[:2])))
+            state = update * state + (1 - update) * np.tanh(drive[2] + reset * memory[2])
+            yield state
+
+    rng = random.Random(6)
+    text = f"{prose(rng, 'up', 20)}, 12 {prose(rng, 'greek', 9)}!".encode()
+    per_letter = []
+    for window in (text[start : start + 64] for start in range(0, len(text), 64)):
+        for byte, forward, backward in zip(window, states(window, 0), list(states(window[::-1], 1))[::-1]):
+            odds = np.exp(outputs[0] @ forward + outputs[1] @ backward + bias[:, 0])
+            per_letter += [odds / odds.sum()] * (byte >= 0x80 or chr(byte).isalpha())
+    pooled = language.pool_probabilities(language_model.network, [text])
+    np.testing.assert_allclose(pooled[0], np.mean(per_letter, axis=0), atol=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, language_model):
+    network = language_model.network
+    undecided = language_model._replace(network=network._replace(outputs=0 * network.outputs, bias=0 * network.bias))
+    docs = documents(spark, [(1, "abc")])
+    assert tuples(language.identify_languages(docs, undecided), "lang_pred") == [("down",)]
+    assert tuples(language.identify_languages(docs.limit(0), undecided)) == []
+
+
 def test_backpropagation_matches_finite_differences():
     rng = np.random.default_rng(0)
     network = language.Network(*(rng.normal(0, 0.5, shape) for shape in [(3, 512, 4), (3, 2, 4, 4), (2, 3, 4), (3, 1)]))
@@ -113,6 +166,51 @@ def test_toxicity_of_held_out_documents_is_right_and_owes_nothing_to_their_label
     assert tuples(toxicity.document_toxicity(spark, str(tmp_path))) == rows
 
 
+def test_log_ratios_equal_those_of_dictionary_kneser_ney_models(spark):
+    rng = random.Random(7)
+    sample = [(n % 4 == 0, comment(rng, 3 * (n % 4 == 0)).lower().replace("!", "") + f" rare{n}") for n in range(160)]
+    contexts = defaultdict(set)
+    for toxic, text in sample:
+        words = ["", "", *text.split()]
+        for before, previous, word in zip(words, words[1:], words[2:]):
+            contexts[toxic, (previous, word)].add(before)
+            contexts[toxic, word].add(previous)
+    counts = {key: np.array([len(contexts[c, key]) for c in (False, True)]) for _, key in list(contexts)}
+    words = {key: pair for key, pair in counts.items() if isinstance(key, str)}
+    shares = (sum(words.values()) + 1) / (sum(words.values()).sum() + 2)
+
+    def is_telling(pair):
+        expected = pair.sum() * shares * [1, 3] / (shares * [1, 3]).sum()
+        return pair[1] > expected[1] and sum(n * math.log(n / e) for n, e in zip(pair, expected) if n) >= 4
+
+    def pooled(pair, telling):
+        return pair / shares if telling else np.full(2, float(pair.sum()))
+
+    common = {word: pooled(pair, is_telling(pair)) for word, pair in words.items() if pair.sum() >= 3}
+    unigrams = {**common, None: pooled(sum(pair for word, pair in words.items() if word not in common), False)}
+    lower = {word: (pair - 0.75).clip(0) / sum(unigrams.values()) for word, pair in unigrams.items()}
+    lower = {word: share + (1 - sum(lower.values())) / len(lower) for word, share in lower.items()}
+    entries, totals = defaultdict(dict), Counter()
+    for key, pair in counts.items():
+        if isinstance(key, tuple):
+            has_entry = pair.sum() >= 3 and all(word in common for word in key)
+            own = pooled(pair, has_entry and (is_telling(pair) or is_telling(words[key[1]])))
+            totals[key[0]] += own
+            if has_entry:
+                entries[key[0]][key[1]] = (own - 0.75).clip(0)
+
+    def log_ratio(previous, word):
+        higher = {following: mass / totals[previous] for following, mass in entries[previous].items()}
+        ordinary, toxic = higher.get(word, 0) + (1 - sum(higher.values())) * lower.get(word, lower[None])
+        return math.log(toxic / ordinary)
+
+    texts = [comment(rng, n % 3).lower().replace("!", "") + " unheard" for n in range(12)]
+    expected = [np.mean([*map(log_ratio, ["", *text.split()], text.split())]) for text in texts]
+    models = toxicity.fit_class_models(spark.createDataFrame(sample, "toxic boolean, text string"))
+    found = tuples(toxicity.with_log_ratio(documents(spark, list(enumerate(texts))), models), "doc_id", "log_ratio")
+    assert [ratio for _, ratio in found] == pytest.approx(expected) and max(expected) > 0.05
+
+
 def test_both_class_models_are_probability_distributions(toxicity_model):
     models = toxicity_model.classes
     rows = np.arange(len(models.words) + 1)
