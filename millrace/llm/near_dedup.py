@@ -39,7 +39,7 @@ PREFIX_PER_EXTRA = 4
 # In the ring of a cell's groups, each meets itself and its two neighbours.
 RING_STEPS = (-1, 0, 1)
 
-NEAR_DUPLICATES_SQL = r"""
+LINKED_DOCUMENTS_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -72,13 +72,14 @@ SELECT doc_id, size AS n_shingles,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+NEAR_DUPLICATES_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({LINKED_DOCUMENTS_SQL})"
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by four-word shingles and a Jaccard similarity of at least 0.85."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    linked = jaccard_join(docs, shingle_words=4, threshold=0.85)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = jaccard_join(docs, shingle_words=4, threshold=0.85, count_links=False)
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def jaccard_join(

@@ -237,3 +237,9 @@ def test_an_automaton_finds_exactly_the_windows_of_earlier_documents(word_lists,
     for span in substring_dedup.find_spans(automaton, passages, window).to_pylist():
         removed[span["doc_id"]].update(range(span["start"], span["end"]))
     assert removed == removed_by_brute_force(rows, window)
+
+
+def test_links_in_the_sample_are_counted_as_in_sql(spark, sample_dir):
+    linked = near_dedup.jaccard_join(spark.read.parquet(f"{sample_dir}/documents.parquet"), 4, 0.85)
+    expected = run_sql(near_dedup.LINKED_DOCUMENTS_SQL, sample_dir)
+    assert_same_rows(linked.select(expected.column_names), expected)
