@@ -146,7 +146,7 @@ def search_in_tiles(
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def search_tile(tile: pa.Table, shard: pa.Table) -> pa.Table:
-        return search(tile, shard) if tile.num_rows else nothing
+        return search(tile, shard) if tile.num_rows and shard.num_rows else nothing
 
     # Both sides come from `tiles`, and fresh names keep Spark from confusing their columns.
     dealt, copies = (side.toDF(*side.columns).groupBy(*keys, "tile") for side in (dealt, copies))

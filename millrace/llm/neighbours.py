@@ -2,7 +2,10 @@
 
 An inner product is no distance, so each shard's vectors are scaled into the unit ball and lifted onto a sphere of one
 more dimension. There, the nearest point to a query is the one with the largest product, and the triangle inequality
-holds. Each block of queries meets each shard's tree in a task, which emits only its winners.
+holds.
+
+A shard holds vectors of similar direction and length, and so fits in a narrow cone. A query first searches the shard
+that promises most. It then goes only to those whose cone could hold something better than its k-th score there.
 """
 
 import math
@@ -10,12 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.common import as_matrix, keep_best, search_in_tiles
 from millrace.sources.tables import ensure_checkpoint_dir
 
 LEAF_VECTORS = 128
+# The directions by which vectors are sharded are fitted to a sample of this many vectors for each, and broadcast.
+MAX_DIRECTIONS = 1024
+SAMPLE_PER_DIRECTION = 16
+SHARD = ["dimension", "direction", "band", "part"]
+CONES_PER_PAGE = 2**10
 # Recall stays above 0.99 at this factor, even in few dimensions and where vectors differ widely in length.
 RELAXATION = 1.2
 # Rounding in the distances and in a matrix product stays far below these, so it never costs a neighbour.
@@ -62,23 +73,56 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_trees(embeddings: DataFrame, shard_vectors: int = 2**14) -> DataFrame:
+def build_trees(embeddings: DataFrame, shard_vectors: int = 2**12) -> DataFrame:
     """Index every usable vector. The result is an ordinary table that can be stored and searched many times.
 
-    A shard's rows are numbered by ``place`` so that each node of its tree is a range of them, with the half nearer to
-    its vantage point first. The first row of the far half holds the node's ``vantage`` place and median ``radius``.
+    A shard is named by the columns in `SHARD`: the nearest of some fitted directions, a band of lengths within a factor
+    of four, and a part where those are too many for a task. Its rows are numbered by ``place`` so that each node of its
+    tree is a range of them, with the half nearer to its vantage point first. The first row of the far half holds the
+    node's ``vantage`` place and median ``radius``. The first row of all holds the shard's ``cone``.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
-    shards = max(1, math.ceil(embeddings.count() / shard_vectors))
-    schema = "vec_id long, vector array<double>, dimension int, shard long, place long, vantage long, radius double"
-    sharded = usable_vectors(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    return sharded.groupBy("dimension", "shard").applyInArrow(build_tree, schema).checkpoint()
+    vectors = usable_vectors(embeddings).checkpoint()
+    wanted = min(math.ceil(4 * vectors.count() / shard_vectors), MAX_DIRECTIONS)
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_PER_DIRECTION * wanted).toArrow()
+    fitted = {dimension: fit_directions(units) for dimension, _, units, _ in _by_dimension(sample["vector"])}
+    directions = embeddings.sparkSession.sparkContext.broadcast(fitted)
+
+    @F.arrow_udf("direction long, band long")
+    def cell_of(rows: pa.Array) -> pa.Array:
+        cells = np.zeros((2, len(rows)), np.int64)
+        for dimension, places, units, norms in _by_dimension(rows):
+            cells[1, places] = np.round(np.log2(norms) / 2)
+            if dimension in directions.value:
+                cells[0, places] = (units @ directions.value[dimension].T).argmax(axis=1)
+        return pa.StructArray.from_arrays(list(cells), ["direction", "band"])
+
+    cells = vectors.withColumn("cell", cell_of("vector")).select(*vectors.columns, "cell.*").checkpoint()
+    parts = cells.groupBy(SHARD[:-1]).agg(F.ceil(F.count("*") / shard_vectors).alias("parts"))
+    sharded = cells.join(parts, SHARD[:-1]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    schema = f"{sharded.schema.toDDL()}, place long, vantage long, radius double, cone array<double>"
+    return sharded.groupBy(SHARD).applyInArrow(build_tree, schema.replace(" NOT NULL", "")).checkpoint()
+
+
+def fit_directions(units: np.ndarray) -> np.ndarray:
+    """Spherical k-means on unit vectors, starting from some that are far apart."""
+    chosen, closeness = [0], units @ units[0]
+    while len(chosen) < len(units) / SAMPLE_PER_DIRECTION:
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, units @ units[chosen[-1]])
+    directions = units[chosen]
+    for _ in range(5):
+        nearest = np.concatenate([(part @ directions.T).argmax(axis=1) for part in np.array_split(units, 16)])
+        np.add.at(directions, nearest, units)
+        directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-12)
+    return directions
 
 
 def build_tree(shard: pa.Table) -> pa.Table:
-    """Put one shard's rows in the order of their tree, and add ``place``, ``vantage`` and ``radius``."""
+    """Put one shard's rows in the order of their tree, and add ``place``, ``vantage``, ``radius`` and ``cone``."""
     shard = shard.sort_by("vec_id")
-    points = _lift(_matrix(shard))
+    vectors = as_matrix(shard["vector"])
+    points = _lift(vectors)
     order, vantages, radii = np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points))
     nodes = [(0, len(points))]
     while nodes:
@@ -93,11 +137,34 @@ def build_tree(shard: pa.Table) -> pa.Table:
         order[low:high] = members[nearest_first]
         nodes += [(low, middle), (middle, high)]
     tree = {"place": np.arange(len(points)), "vantage": np.argsort(order)[vantages], "radius": radii}
+    tree["cone"] = pa.array([enclosing_cone(vectors), *[None] * (len(points) - 1)], pa.list_(pa.float64()))
     return pa.table({**dict(zip(shard.column_names, shard.take(order).columns)), **tree})
 
 
+def enclosing_cone(vectors: np.ndarray) -> np.ndarray:
+    """An axis, followed by the widest angle from it and the least and the greatest length of the vectors."""
+    norms = np.linalg.norm(vectors, axis=1)
+    units = vectors / norms[:, None]
+    total = units.sum(axis=0)
+    axis = total / np.linalg.norm(total) if total.any() else units[0]
+    return np.append(axis, [np.arccos(np.clip((units @ axis).min(), -1, 1)), norms.min(), norms.max()])
+
+
+def best_possible(queries: np.ndarray, cones: np.ndarray, narrowing: float) -> np.ndarray:
+    """The greatest score of each query in each cone, after the cones' angles are divided by ``narrowing``."""
+    norms, (angles, shortest, longest) = np.linalg.norm(queries, axis=1, keepdims=True), cones[:, -3:].T
+    to_axes = np.arccos(np.clip(queries / norms @ cones[:, :-3].T, -1, 1))
+    cosines = np.cos(np.maximum(to_axes - angles / narrowing, 0)) + DISTANCE_TOLERANCE
+    return norms * cosines * np.where(cosines > 0, longest, shortest)
+
+
 def search_trees(
-    trees: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0, block_queries: int = 2**12
+    trees: DataFrame,
+    queries: DataFrame,
+    k: int,
+    relaxation: float = 1.0,
+    block_queries: int = 2**12,
+    pairs_scored: Accumulator | None = None,
 ) -> DataFrame:
     """Return each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
@@ -108,45 +175,70 @@ def search_trees(
     Args:
         relaxation: A branch is skipped unless it could hold a point this many times nearer than the k-th best so far.
             Of a distance beyond the radius of the branch's node, only that radius is shortened by the factor.
-            At one the search is exact. Above one it skips more, and may miss neighbours.
+            A shard's cone is narrowed by it too. At one the search is exact. Above one it may miss neighbours.
+        pairs_scored: Receives the number of scores that the leaves compute, which shows how well the search prunes.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("Both k and the relaxation must be at least one.")
-    shards = (trees.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-    query_blocks = usable_vectors(queries).select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("long"))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
-    )
-    tree_copies = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
+    ensure_checkpoint_dir(trees.sparkSession)
+    queries = usable_vectors(queries).withColumnRenamed("vec_id", "query_id").withColumn("floor", F.lit(-math.inf))
+    queries = queries.checkpoint()
+    # The cones are one row per shard. Queries meet them page by page, so they need not fit anywhere as a whole.
+    cones = trees.where(F.col("place") == 0).select(*SHARD, "cone").checkpoint()
+    pages = max(1, math.ceil(cones.count() / CONES_PER_PAGE))
+    cones = cones.withColumn("page", F.pmod(F.xxhash64(*SHARD), F.lit(pages)))
+
+    def route(asking: DataFrame, only_best: bool) -> DataFrame:
+        def choose(block: pa.Table, page: pa.Table) -> pa.Table:
+            narrowing = math.inf if only_best else relaxation
+            bounds = best_possible(as_matrix(block["vector"]), as_matrix(page["cone"]), narrowing)
+            to_reach = bounds.max(axis=1) if only_best else block["floor"].to_numpy()
+            rows, shards = np.nonzero(bounds >= to_reach[:, None])
+            chosen = {name: page[name].take(shards) for name in SHARD}
+            return pa.table({"query_id": block["query_id"].take(rows), **chosen, "bound": bounds[rows, shards]})
+
+        paged = asking.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1).cast("long"))))
+        schema = "query_id long, dimension int, direction long, band long, part long, bound double"
+        return search_in_tiles(paged, cones, ["dimension", "page"], choose, schema, block_queries)
 
     def search(block: pa.Table, tree: pa.Table) -> pa.Table:
-        if tree.num_rows == 0 or block.num_rows == 0:
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        return search_tree(tree.sort_by("place"), block, k, relaxation)
+        return search_tree(tree.sort_by("place"), block, k, relaxation, pairs_scored)
+
+    def found_in(shards: DataFrame, asking: DataFrame) -> DataFrame:
+        requests = shards.select("query_id", *SHARD).checkpoint().join(asking.drop("dimension"), "query_id")
+        schema = "query_id long, vec_id long, score double"
+        return search_in_tiles(requests, trees.drop("cone"), SHARD, search, schema, block_queries)
+
+    most_promising = F.max(F.struct("bound", *SHARD)).alias("shard")
+    homes = route(queries, True).groupBy("query_id").agg(most_promising).select("query_id", "shard.*").checkpoint()
+    first = found_in(homes, queries).checkpoint()
+    kth_scores = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+    queries = queries.join(kth_scores, "query_id", "left").withColumn("floor", F.greatest("floor", "kth")).checkpoint()
+    rest = found_in(route(queries, False).join(homes, ["query_id", *SHARD], "left_anti"), queries)
 
-    tile = ["dimension", "shard", "block"]
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        query_blocks.groupBy(*tile)
-        .cogroup(tree_copies.groupBy(*tile))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        first.unionByName(rest)
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
+def search_tree(
+    tree: pa.Table, block: pa.Table, k: int, relaxation: float, pairs_scored: Accumulator | None = None
+) -> pa.Table:
     """Walk one tree with a block of queries at once; each branch is entered by those that cannot rule it out."""
-    ids, vectors = tree["vec_id"].to_numpy(), _matrix(tree)
-    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block)
+    ids, vectors = tree["vec_id"].to_numpy(), as_matrix(tree["vector"])
+    query_ids, queries, floors = block["query_id"].to_numpy(), as_matrix(block["vector"]), block["floor"].to_numpy()
     vantages, radii, points = tree["vantage"].to_numpy(), tree["radius"].to_numpy(), _lift(vectors)
     query_norms = np.linalg.norm(queries, axis=1)
     directions = np.pad(queries / query_norms[:, None], ((0, 0), (0, 1)))
     largest_products = query_norms * np.linalg.norm(vectors, axis=1).max()
     best_scores, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
 
+    def to_beat(active: np.ndarray) -> np.ndarray:
+        return np.maximum(best_scores[active, -1], floors[active])
+
     def leaves(low: int, high: int, active: np.ndarray, factor: float) -> Iterator[tuple[int, int, np.ndarray]]:
         if high - low <= LEAF_VECTORS:
             yield low, high, active
@@ -154,7 +246,7 @@ def search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> p
         middle = (low + high) // 2
         beyond_radius = _distances(directions[active], points[vantages[middle]]) - radii[middle]
         for first, last, least_distance in ((low, middle, beyond_radius), (middle, high, -beyond_radius)):
-            kth_distance = np.sqrt(np.maximum(2 - 2 * best_scores[active, -1] / largest_products[active], 0))
+            kth_distance = np.sqrt(np.maximum(2 - 2 * to_beat(active) / largest_products[active], 0))
             # Points that bunch together are all about equally far from a query, as happens when one long vector sets
             # the shard's scale. Only the part of the distance that can tell them apart, the node's radius, is relaxed.
             slack = np.minimum(kth_distance, radii[middle]) * (1 - 1 / factor)
@@ -164,19 +256,15 @@ def search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> p
                 yield from leaves(first, last, entering, factor)
 
     def scan(low: int, high: int, active: np.ndarray) -> None:
-        to_beat = best_scores[active, -1] - PRODUCT_TOLERANCE * largest_products[active]
-        promising = queries[active] @ vectors[low:high].T >= to_beat[:, None]
+        least = to_beat(active) - PRODUCT_TOLERANCE * largest_products[active]
+        promising = queries[active] @ vectors[low:high].T >= least[:, None]
+        if pairs_scored is not None:
+            pairs_scored.add(promising.size)
         rows, places = np.nonzero(promising & (query_ids[active, None] != ids[low:high]))
         rows, places = active[rows], places + low
         # Summing in a fixed order gives equal vectors equal scores, which a matrix product does not promise.
         scores = sum(queries[rows, axis] * vectors[places, axis] for axis in range(queries.shape[1]))
-        changed = np.unique(rows)
-        all_rows = np.concatenate([np.repeat(changed, k), rows])
-        all_scores = np.concatenate([best_scores[changed].ravel(), scores])
-        all_ids = np.concatenate([best_ids[changed].ravel(), ids[places]])
-        order = np.lexsort((all_ids, -all_scores, all_rows))
-        winners = order[np.searchsorted(all_rows[order], changed)[:, None] + np.arange(k)]
-        best_scores[changed], best_ids[changed] = all_scores[winners], all_ids[winners]
+        keep_best(best_scores, best_ids, rows, scores, ids[places])
 
     # Each query first scans the leaf that it falls in, so that the full walk starts with a tight bound.
     everyone, scanned = np.arange(len(queries)), {}
@@ -190,8 +278,14 @@ def search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> p
     return pa.table({"query_id": query_ids[rows], "vec_id": best_ids[rows, ranks], "score": best_scores[rows, ranks]})
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+def _by_dimension(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each dimension that occurs, with the places, the directions and the lengths of its vectors."""
+    dimensions = pc.list_value_length(vectors).to_numpy()
+    for dimension in np.unique(dimensions).tolist():
+        places = np.flatnonzero(dimensions == dimension)
+        matrix = as_matrix(vectors.take(places))
+        norms = np.linalg.norm(matrix, axis=1)
+        yield dimension, places, matrix / norms[:, None], norms
 
 
 def _lift(vectors: np.ndarray) -> np.ndarray:

@@ -37,12 +37,14 @@ def test_a_factor_of_one_is_exact_and_larger_ones_trade_recall(spark, dimension)
         expected += [(query, rank, n, scores[n]) for rank, n in enumerate(nearest, 1)]
     assert tuples(neighbours.search_trees(trees, queries, 20, relaxation=1, block_queries=60)) == expected
 
-    def recall(relaxation):
-        found = tuples(neighbours.search_trees(trees, queries, 20, relaxation), "query_id", "vec_id")
+    def recall_and_work(relaxation):
+        scored = spark.sparkContext.accumulator(0)
+        found = tuples(neighbours.search_trees(trees, queries, 20, relaxation, pairs_scored=scored), "query_id", "vec_id")
         assert len(set(found)) == len(expected)
-        return len({(row[0], row[2]) for row in expected}.intersection(found)) / len(expected)
+        return len({(row[0], row[2]) for row in expected}.intersection(found)) / len(expected), scored.value
 
-    assert recall(1000) < 0.9 <= recall(neighbours.RELAXATION)
+    (hasty_recall, hasty_work), (recall, work) = recall_and_work(1000), recall_and_work(neighbours.RELAXATION)
+    assert hasty_recall < recall and hasty_work < work and recall >= 0.99
 
 
 @pytest.mark.parametrize("dimension", [3, 64])
@@ -70,6 +72,22 @@ def test_long_vectors_do_not_hide_neighbours(spark, shape, dimension):
     assert len(expected.intersection(found)) / len(expected) > 0.99
 
 
+@pytest.mark.parametrize("relaxation", [1, neighbours.RELAXATION])
+def test_queries_skip_the_shards_of_other_clusters(spark, monkeypatch, relaxation):
+    monkeypatch.setattr(neighbours, "CONES_PER_PAGE", 32)
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(50, 64))[rng.integers(50, size=8000)] + rng.normal(0, 0.3, (8000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    table, scored = embeddings(spark, list(enumerate(vectors.tolist()))), spark.sparkContext.accumulator(0)
+    trees, queries = neighbours.build_trees(table, shard_vectors=400), table.where(F.col("vec_id") % 20 == 0)
+    found = tuples(neighbours.search_trees(trees, queries, 20, relaxation, pairs_scored=scored), "query_id", "vec_id")
+
+    nearest = np.argsort(-vectors[::20] @ vectors.T)[:, 1:21].tolist()
+    expected = {(20 * query, n) for query, row in enumerate(nearest) for n in row}
+    assert len(expected.intersection(found)) >= (1 if relaxation == 1 else 0.99) * len(expected)
+    assert 0 < scored.value < 0.06 * 400 * 8000
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [0.5, 9.0]), (4, [1.0, 1.0, 1.0]), (5, None)]
     rows += [(6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf, 1.0])]
