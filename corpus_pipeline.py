@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences: filter by language, deduplicate, mix the sources, pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return rows of their input with its columns unchanged, whatever those are called. No rows give no rows.
+but the last return rows of their input with its columns unchanged, whatever those are called; the mixing stage adds
+one. Every stage reads whole texts of any length, and no rows give no rows.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///data hdfs:///packed
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///data hdfs:///sequences
 """
 
 import argparse
@@ -16,16 +17,20 @@ from millrace.llm.exact_dedup import group_equal_texts
 from millrace.llm.language import LETTER, fit_language_model, identify_languages
 from millrace.llm.mixing import mix_sources
 from millrace.llm.near_dedup import jaccard_join
-from millrace.llm.packing import packing_plan
+from millrace.llm.packing import pack_in_order
 from millrace.sources.tables import new_run_dir
 
 MIN_LANGUAGE_SCORE = 0.5
+SLOT = "mixture_slot"
+# Half a megabyte of text, or some fifty sequences. Each stretch costs about half a sequence in padding.
+SLOTS_PER_STRETCH = 32
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that have no letter or in which no language prevails.
 
     A document's own label is no input of its prediction. If no document has a label, only texts without a letter go.
+    Null and empty texts have none. Repeated rows all stay or all go, and an exact tie between two languages stays.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -45,14 +50,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources with tempered weights, and drop what the large ones have beyond their share."""
-    mixed = mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source"), size=F.length("row.text"))
-    return mixed.where(F.col("selected")).orderBy("slot", "start").select("row.*")
+    """Interleave the sources with tempered weights, and drop what the large ones have beyond their share.
+
+    Each document that stays gets the ``mixture_slot`` in which it starts, in place of any column of that name. It stays
+    whole, however long. A null source is one like any other, a null or empty text counts as one character, and the
+    repeats of a row are placed one after another.
+    """
+    rows = docs.drop(SLOT).select(F.struct("*").alias("row"), "doc_id", "source")
+    mixed = mix_sources(rows, size=F.length("row.text"), cut_documents=False)
+    return mixed.where(F.col("selected")).select("row.*", F.col("slot").alias(SLOT))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """Pack the documents' tokens into sequences of up to 4,096, which are numbered in the order of the mixture.
+
+    Returns ``sequence_id``, its first ``mixture_slot``, the token ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    A null or empty text is just the end token, a long one is cut into pieces, and repeated rows and null ids are packed
+    like any other. Documents without a slot go with the first. Other columns are dropped.
+    """
+    slot = F.col(SLOT) if SLOT in docs.columns else F.lit(0)
+    return pack_in_order(docs, slot, SLOTS_PER_STRETCH).withColumnRenamed("position", SLOT)
 
 
 STAGES = [
@@ -75,9 +92,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn a table of documents into a plan of packed sequences.")
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed sequences of token ids.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="a new Parquet folder for the plan")
+    parser.add_argument("output_dir", help="a new Parquet folder for the sequences")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", False).getOrCreate()
     run(session, arguments.data_dir).write.parquet(arguments.output_dir)

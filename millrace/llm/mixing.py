@@ -6,7 +6,7 @@ Every slot goes to the released block with the earliest deadline. After any numb
 than one block away from its share of them.
 
 Weights are not rounded, so the schedule need not repeat. All of it is worked out, in parallel and on one narrow row
-per block; the documents then look up the slot of their block.
+per block; the documents are then cut at the borders of the blocks, and each piece looks up its slot.
 """
 
 from collections.abc import Mapping
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from millrace.operators.running import with_running
 from millrace.sources.tables import ensure_checkpoint_dir
 
-SHARED_LANE = 0
 MAX_BROADCAST_ROWS = 100_000
 BLOCKS_PER_PAGE = 64
 # A group of 2 ** TASK_BITS blocks is scheduled within one task.
@@ -25,9 +24,9 @@ TASK_BITS = 12
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a mixture in which large sources are tempered, and whether it makes the cut."""
+    """The place of every piece of every document in a mixture that tempers large sources, and whether it is used."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return mix_sources(docs.select("doc_id", "source", F.length("text").alias("size")), size=F.col("size"))
+    return mix_sources(docs.select("doc_id", "source", F.length("text").alias("n_chars")), size=F.col("n_chars"))
 
 
 def mix_sources(
@@ -37,25 +36,31 @@ def mix_sources(
     block_size: int = 2**14,
     max_epochs: int = 1,
     seed: int = 0,
+    cut_documents: bool = True,
 ) -> DataFrame:
     """Interleave the documents of each ``source``. The ``selected`` rows by ``slot`` and ``start`` are the mixture.
 
-    The mixture ends when the first source runs out, since the weights cannot hold beyond that. A source whose share
-    up to then covers all of it is kept whole, even if its last, partly filled block has a later slot. Every input row
-    is returned, with these columns added or replaced: ``weight`` (its source's, as scheduled), ``epoch``, ``start``
-    (the size of what precedes it in its source), ``block``, ``release``, ``deadline``, ``slot`` and ``selected``.
-    A document belongs to the block that it starts in, and is never cut. A source whose share of the whole mixture is
-    less than one block may have its turn only after the end.
+    A document is cut where a block of its source ends, and gives one row for each piece. So the text that a source has
+    delivered after any number of slots is less than one block from its weight's share of them. The mixture ends when
+    the first source runs out, since the weights cannot hold beyond that. A source whose share up to then covers all of
+    it is kept whole, even if its last, partly filled block has a later slot.
 
-    A null source is a source like any other. A null or empty text has size one, repeated rows each get a place of
-    their own, and no rows give no rows.
+    These columns are added or replaced: ``weight`` (its source's), ``epoch``, ``start`` (the size of what precedes the
+    piece in its source), ``piece_start`` (in its document), ``piece_size``, ``block``, ``release``, ``deadline``,
+    ``slot`` and ``selected``. A document that is not in the schedule at all is one piece without a slot.
+
+    A null source is a source like any other. A null or empty text has size one, and a very long one spans many blocks.
+    Repeated rows each get a place of their own, and no rows give no rows. Documents are ordered by a hash of their id
+    and size; rows that agree in both are ordered by a hash of all their columns.
 
     Args:
         weights: Relative weights. A source without a positive weight gets no slot. By default a source counts with its
             size, but at most with the geometric mean of that and the mean source size, so no source up to the mean is
-            cut. Those of them that do not fill one block are scheduled as one source, in a shared lane.
+            cut.
         size: What the weights apportion, such as a token count or ``lit(1)``. By default, the characters of ``text``.
         max_epochs: How often a source may be read. Selected repeats are returned as further rows.
+        cut_documents: If false, a document is one piece in the block that it starts in. Its source can then be ahead of
+            its share by the length of that document more.
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("The block size and the number of epochs must be positive.")
@@ -65,25 +70,25 @@ def mix_sources(
         # Unlike a null, a struct that holds one is equal to itself in a join.
         F.struct("source").alias("origin"),
         F.col("doc_id"),
+        F.xxhash64(F.to_json(F.struct("*"))).alias("tie_break"),
         F.greatest(F.length("text") if size is None else size, F.lit(1)).cast("long").alias("size"),
     )
 
     sources = rows.groupBy("origin").agg(F.sum("size").alias("total")).checkpoint()
-    lane = F.xxhash64("origin")
     if weights is None:
         mean_total = sources.agg(F.avg("total")).first()[0] or 0.0
         target = F.least("total", F.sqrt(F.col("total") * mean_total))
-        lane = F.when((F.col("total") < block_size) & (F.col("total") <= mean_total), SHARED_LANE).otherwise(lane)
     else:
         given = [F.when(F.col("origin.source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         target = F.coalesce(*given, F.lit(0.0))
-    sources = sources.withColumns({"target": target, "lane": lane}).where(F.col("target") > 0).checkpoint()
+    lane = F.xxhash64("origin")
     lanes = (
-        sources.groupBy("lane")
-        .agg(F.sum("target").alias("target"), F.sum("total").alias("total"), F.count("*").alias("sources"))
+        sources.select(lane.alias("lane"), target.alias("target"), "total")
+        .where(F.col("target") > 0)
         .withColumn("blocks", F.ceil(F.col("total") * max_epochs / block_size))
+        .checkpoint()
     )
-    sums = lanes.agg(F.sum("sources"), F.sum("blocks"), F.sum("target")).fillna(0)
+    sums = lanes.agg(F.count("*"), F.sum("blocks"), F.sum("target")).fillna(0)
     source_count, block_count, all_targets = sums.first()
 
     def slots_to_earn(blocks: Column) -> Column:
@@ -92,7 +97,8 @@ def mix_sources(
 
     block, page = F.col("block"), F.col("page")
     turn = {"release": F.floor(slots_to_earn(block)), "deadline": F.ceil(slots_to_earn(block + 1))}
-    # Each lane asks for one block more than it has. The first slot to go to such a block ends the mixture.
+    # Each lane asks for one block more than it has. The first slot to go to such a block ends the mixture, unless a
+    # lane whose last block is partly filled falls a whole block behind before that.
     last_on_page = F.least((page + 1) * BLOCKS_PER_PAGE - 1, "blocks")
     schedule = schedule_blocks(
         lanes.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(F.col("blocks") / BLOCKS_PER_PAGE))))
@@ -100,27 +106,32 @@ def mix_sources(
         .withColumn("block", F.explode(F.sequence(page * BLOCKS_PER_PAGE, last_on_page)))
         .withColumns(turn)
     )
-    mixture_end = schedule.where(block == F.col("blocks")).agg(F.min("slot")).first()[0] or 0
+    falls_behind = F.ceil(slots_to_earn(F.col("total") * max_epochs / block_size + 1)) - 1
+    mixture_end = schedule.where(block == F.col("blocks")).agg(F.min(F.least("slot", falls_behind))).first()[0] or 0
     # A lane's slots ascend with its blocks. As arrays they are compact enough to broadcast for a large corpus.
     pages = schedule.groupBy("lane", "page").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
-    lane_of_source = sources.select("origin", "lane")
     if source_count <= MAX_BROADCAST_ROWS:
-        lane_of_source, lanes = F.broadcast(lane_of_source), F.broadcast(lanes)
+        lanes = F.broadcast(lanes)
     if source_count + block_count // BLOCKS_PER_PAGE <= MAX_BROADCAST_ROWS:
         pages = F.broadcast(pages)
-    shuffled = rows.join(lane_of_source, "origin", "left").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    shuffled = rows.withColumns({"lane": lane, "draw": F.xxhash64(F.lit(seed), "doc_id", "size")})
     # The leading bits of the draw cut every lane into 4,096 stretches that are summed in parallel.
-    laid_out = with_running(
-        shuffled, {"end": F.col("size")}, F.sum, keys=["lane"], order=["draw", "doc_id"], block=F.shiftright("draw", 52)
-    )
+    in_lane = {"keys": ["lane"], "order": ["draw", "doc_id", "tie_break"], "block": F.shiftright("draw", 52)}
+    laid_out = with_running(shuffled, {"end": F.col("size")}, F.sum, **in_lane)
 
+    opening, ending = F.col("opening"), F.col("opening") + F.col("size")
+    last_block = F.floor((ending - 1 if cut_documents else opening) / block_size)
+    piece_end = F.least(ending, (block + 1) * block_size) if cut_documents else ending
     epoch_is_earned = F.floor(slots_to_earn((F.col("epoch") + 1) * F.col("total") / block_size)) <= mixture_end
     scheduled = (
         laid_out.join(lanes, "lane", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("start", F.col("epoch") * F.col("total") + F.col("end") - F.col("size"))
-        .withColumn("block", F.floor(F.col("start") / block_size))
+        .withColumn("opening", F.col("epoch") * F.col("total") + F.col("end") - F.col("size"))
+        .withColumn("block", F.explode_outer(F.sequence(F.floor(opening / block_size), last_block)))
+        .withColumn("start", F.greatest(opening, block * block_size))
+        .withColumn("piece_start", F.coalesce(F.col("start") - opening, F.lit(0)))
+        .withColumn("piece_size", F.coalesce(piece_end - F.col("start"), "size"))
         .withColumn("page", F.floor(block / BLOCKS_PER_PAGE))
         .join(pages, ["lane", "page"], "left")
         .withColumns({"weight": F.col("target") / all_targets, **turn})
@@ -128,7 +139,7 @@ def mix_sources(
         .withColumn("selected", F.col("slot").isNotNull() & ((F.col("slot") < mixture_end) | epoch_is_earned))
         .where((F.col("epoch") == 0) | F.col("selected"))
     )
-    added = ["weight", "epoch", "start", "block", "release", "deadline", "slot", "selected"]
+    added = ["weight", "epoch", "start", "piece_start", "piece_size", "block", "release", "deadline", "slot", "selected"]
     carried = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return scheduled.select(*carried, *added)
 

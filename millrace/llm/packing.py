@@ -4,14 +4,19 @@ A round sorts the waiting pieces and the gaps of the open sequences into one des
 are swept in parallel. Each piece takes its successor: the tightest free gap that holds it. Where several pieces want
 one gap, the longer one gets it and the next moves on to the next gap. Then the gaps are updated, and the pieces that
 found none go into another round. Natural text needs about ten rounds, which move only ids and lengths.
+
+To keep an order, such as that of a mixture, the pieces can be divided into stretches. Each stretch is then packed by
+itself, and all of them go through the same rounds side by side.
 """
 
 import math
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.tokens import ID_BYTES, tokenize
@@ -20,6 +25,7 @@ from millrace.sources.tables import new_run_dir
 
 SEQUENCE_TOKENS = 4096
 ROWS_PER_TASK = 500_000
+MAX_BROADCAST_STRETCHES = 100_000
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,20 +39,51 @@ def packing_plan(
     """Tokenize, cut and pack documents. Each piece carries ``ids_crc32``, the checksum of its ids, instead of them.
 
     A null or empty text is one piece that holds only ``end_id``. Repeated rows and null ids are packed like any other.
+    Other columns are dropped, and no rows give no rows.
     """
     tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = cut_pieces(tokenize(docs, tokenizer_file, end_id), capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def cut_pieces(tokens: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_in_order(
+    docs: DataFrame,
+    position: Column,
+    stretch_length: int,
+    tokenizer_file: str | None = None,
+    end_id: int = 1,
+    capacity: int = SEQUENCE_TOKENS,
+) -> DataFrame:
+    """Tokenize and pack documents into sequences that follow their ``position``, such as a slot of a mixture.
+
+    Only documents within one stretch of positions share a sequence, so each stretch wastes half a sequence or so.
+    Returns the columns of `assemble_sequences` and each sequence's least ``position``, with ``sequence_id`` counting
+    from zero in that order. A null or negative position counts as zero. Texts and rows are taken as in `packing_plan`.
+    """
+    tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    texts = docs.select("doc_id", "text", F.greatest(position.cast("long"), F.lit(0)).alias("position"))
+    pieces = cut_pieces(tokenize(texts, tokenizer_file, end_id, keep=["position"]), capacity, keep=["position"])
+    stretch = F.floor(F.col("position") / stretch_length)
+    staged = _stage(pieces, stretch)
+    places = _place(staged, capacity).join(staged.select("id", "piece.position"), "id").checkpoint()
+
+    sequences = places.groupBy("sequence_id").agg(F.min("position").alias("position"))
+    order = ["position", "sequence_id"]
+    numbered = with_running(sequences, {"number": F.lit(1)}, F.sum, keys=[], order=order, block=stretch)
+    places = places.drop("position").join(numbered, "sequence_id").withColumn("sequence_id", F.col("number") - 1)
+    placed = staged.select("id", "piece.doc_id", "piece.ids").join(places, "id")
+    return assemble_sequences(placed, keep=["position"])
+
+
+def cut_pieces(tokens: DataFrame, capacity: int = SEQUENCE_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
     """Cut the ``ids`` of documents that exceed the capacity: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``."""
     starts = F.sequence(F.lit(0), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(capacity))
     return (
-        tokens.select("doc_id", "ids", (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"))
+        tokens.select("doc_id", *keep, "ids", (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"))
         .select("*", F.posexplode(starts).alias("piece", "start"))
         .select(
             "doc_id",
+            *keep,
             "piece",
             "start",
             F.least(F.col("n_tokens") - F.col("start"), F.lit(capacity)).alias("length"),
@@ -55,13 +92,14 @@ def cut_pieces(tokens: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def assemble_sequences(packed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Join packed pieces into one row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     return (
-        packed.groupBy("sequence_id")
+        packed.groupBy("sequence_id", *keep)
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
         .select(
             "sequence_id",
+            *keep,
             F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
@@ -75,73 +113,113 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     Columns of those two names are replaced, and all others are kept. Every row is placed, repeated ones too, and no
     rows give no rows. A length that is null, below one or above the capacity is refused.
     """
-    spark = pieces.sparkSession
-    # Numbers given out in passing are stable only once they are stored.
-    staged_dir = new_run_dir(spark, "pieces")
+    staged, added = _stage(pieces, F.lit(0)), ["sequence_id", "offset"]
+    carried = [F.col("piece")[name].alias(name) for name in pieces.columns if name.lower() not in added]
+    return staged.join(_place(staged, capacity), "id").select(*carried, *added)
+
+
+def _stage(pieces: DataFrame, stretch: Column) -> DataFrame:
+    """Store each ``piece`` with an ``id``, its ``size`` and its ``stretch``. Only stored numbers are stable."""
+    staged_dir = new_run_dir(pieces.sparkSession, "pieces")
     pieces.select(
         F.monotonically_increasing_id().alias("id"),
         F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size"),
+        stretch.alias("stretch"),
         F.struct("*").alias("piece"),
-    ).write.parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
+    ).write.option("parquet.block.size", 2**25).parquet(staged_dir, compression="zstd")
+    return pieces.sparkSession.read.parquet(staged_dir)
+
 
-    is_piece, is_matched = F.col("is_piece"), F.col("sequence_id").isNotNull()
-    waiting = staged.select("id", "size", F.lit(True).alias("is_piece"))
+def _place(staged: DataFrame, capacity: int) -> DataFrame:
+    """Run the rounds. Returns each piece's ``id``, ``sequence_id`` and ``offset``."""
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    is_piece, is_matched, size = F.col("is_piece"), F.col("sequence_id").isNotNull(), F.col("size")
+    for (length,) in staged.where(~size.between(1, capacity)).select("size").take(1):
+        raise ValueError(f"A piece of length {length} cannot go into sequences of {capacity} tokens.")
+
+    @F.arrow_udf("long")
+    def lacking(censuses: pa.Array) -> pa.Array:
+        def in_stretch(census: pa.ListScalar) -> int:
+            counts, (kinds, sizes, numbers) = np.zeros((2, capacity + 1), np.int64), census.values.flatten()
+            counts[kinds.to_numpy(), sizes.to_numpy()] = numbers.to_numpy()
+            return sequences_lacking(*counts)
+
+        return pa.array(map(in_stretch, censuses), pa.int64())
+
+    waiting = staged.select("stretch", "id", "size", F.lit(True).alias("is_piece"))
     gaps, opened = waiting.limit(0), 0
     placed = [gaps.withColumn("sequence_id", F.col("id"))]
     while True:
-        # How many gaps and pieces there are of each size: at most two rows per token of capacity.
-        census = waiting.unionByName(gaps).groupBy("is_piece", "size").count().collect()
-        counts = np.zeros((2, capacity + 1), np.int64)
-        for kind, size, count in census:
-            if not 1 <= size <= capacity:
-                raise ValueError(f"A piece of length {size} cannot go into sequences of {capacity} tokens.")
-            counts[int(kind), size] = count
-        sizes = np.flatnonzero(counts[1]).tolist()
-        if not sizes:
-            break
-
-        new_count = sequences_lacking(*counts)
-        new_gaps = spark.range(opened, opened + new_count, numPartitions=new_count // ROWS_PER_TASK + 1).select(
-            "id", F.lit(capacity).alias("size"), F.lit(False).alias("is_piece")
+        # How many gaps and pieces a stretch has of each size: at most two rows per token of capacity.
+        census = waiting.unionByName(gaps).groupBy("stretch", "is_piece", "size").count()
+        needs = (
+            census.groupBy("stretch")
+            .agg(
+                F.min(F.when(is_piece, size)).alias("shortest"),
+                F.max(F.when(is_piece, size)).alias("longest"),
+                F.sum("count").alias("rows"),
+                (F.max("count") / F.count("*")).alias("crowding"),
+                F.collect_list(F.struct(is_piece.cast("int"), "size", "count")).alias("census"),
+            )
+            .where(F.col("longest").isNotNull())
+            .coalesce(cores)
+            .withColumn("new", lacking("census"))
+            .withColumn("crowding", F.greatest("crowding", F.col("new") / F.size("census")))
+            .drop("census")
+            .checkpoint()
         )
+        totals = needs.agg(F.count("*"), F.sum("rows"), F.sum("new"), F.max("crowding"))
+        stretches, rows, new_count, crowding = totals.first()
+        if stretches == 0:
+            break
+        tasks = max(cores, math.ceil((rows + new_count) / ROWS_PER_TASK))
+
+        # Many new sequences of one stretch are opened by several tasks.
+        first_id, last_id = F.col("first_id"), F.col("last_id")
+        opening = needs.where(F.col("new") > 0).select("stretch", "longest", "new")
+        opening = opening.withColumn("last_id", opened - 1 + F.sum("new").over(Window.orderBy("stretch")))
+        first_ids = F.sequence(last_id - F.col("new") + 1, last_id, F.lit(ROWS_PER_TASK))
+        opening = opening.withColumn("first_id", F.explode(first_ids))
+        if new_count > ROWS_PER_TASK:
+            opening = opening.repartition(tasks, "first_id")
+        new_ids = F.explode(F.sequence(first_id, F.least(first_id + ROWS_PER_TASK - 1, last_id)))
+        new_gaps = opening.select("stretch", "longest", new_ids.alias("id"), F.lit(capacity).alias("size"))
         opened += new_count
 
         # A gap that could hold several of the longest pieces is offered in parts, or short texts would take
         # hundreds of rounds. The first part gets the odd tokens.
-        longest = sizes[-1]
-        more_parts = F.greatest(F.floor(F.col("size") / longest) - 1, F.lit(0)).cast("int")
-        parts = F.concat(F.array(F.col("size") - more_parts * longest), F.array_repeat(F.lit(longest), more_parts))
-        offers = gaps.where(F.col("size") >= sizes[0]).unionByName(new_gaps).withColumn("size", F.explode(parts))
+        longest = F.col("longest")
+        more_parts = F.greatest(F.floor(size / longest) - 1, F.lit(0)).cast("int")
+        parts = F.concat(F.array(size - more_parts * longest), F.array_repeat(longest, more_parts))
+        needs = F.broadcast(needs) if stretches <= MAX_BROADCAST_STRETCHES else needs
+        usable = gaps.join(needs, "stretch").where(size >= F.col("shortest")).select(new_gaps.columns)
+        offers = usable.unionByName(new_gaps).select(
+            "stretch", "id", F.explode(parts).alias("size"), F.lit(False).alias("is_piece")
+        )
 
         # This many splits of each size balance the largest range against the number of ranges.
-        splits = math.ceil(math.sqrt(max(counts.max(), new_count) / len(census)))
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil((counts.sum() + new_count) / ROWS_PER_TASK))
-        matched = match_successors(waiting.unionByName(offers), splits, tasks).checkpoint()
-
+        matched = match_successors(waiting.unionByName(offers), math.ceil(math.sqrt(crowding)), tasks).checkpoint()
         placed.append(matched.where(is_piece & is_matched))
         waiting = matched.where(is_piece & ~is_matched).drop("sequence_id")
         gaps = (
             matched.where(is_matched)
-            .groupBy(F.col("sequence_id").alias("id"))
-            .agg(F.sum(F.when(is_piece, -F.col("size")).otherwise(F.col("size"))).alias("size"))
-            .where(F.col("size") > 0)
+            .groupBy("stretch", F.col("sequence_id").alias("id"))
+            .agg(F.sum(F.when(is_piece, -size).otherwise(size)).alias("size"))
+            .where(size > 0)
             .withColumn("is_piece", F.lit(False))
             .coalesce(tasks)
         )
 
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
-    places = reduce(DataFrame.unionByName, placed).select(
-        "id", "sequence_id", (F.sum("size").over(longest_first) - F.col("size")).alias("offset")
-    )
-    added = ["sequence_id", "offset"]
-    carried = [F.col("piece")[name].alias(name) for name in pieces.columns if name.lower() not in added]
-    return staged.join(places, "id").select(*carried, *added)
+    offset = F.sum("size").over(longest_first) - size
+    return reduce(DataFrame.unionByName, placed).select("id", "sequence_id", offset.alias("offset"))
 
 
 def match_successors(rows: DataFrame, splits: int, tasks: int) -> DataFrame:
     """Add ``sequence_id`` to pieces and gaps: a gap's own id, or that of the tightest free gap that holds a piece.
 
+    Pieces and gaps meet only within their ``stretch``.
+
     Going from large to small, a sequential sweep would push each gap on a stack, and each piece would pop the top one.
     The height of that stack is a running sum, which ranges can work out in parallel. A piece pops the gap that last
     reached the height at which it finds the stack. Each size passes a height at most twice, so those groups are small.
@@ -149,13 +227,12 @@ def match_successors(rows: DataFrame, splits: int, tasks: int) -> DataFrame:
     is_piece = F.col("is_piece")
     split = F.pmod(F.xxhash64("id"), F.lit(splits))
     ranged = rows.withColumn("range", (is_piece.cast("long") - 2 * F.col("size")) * splits + split)
-    swept = with_running(
-        ranged, {"height": F.when(is_piece, -1).otherwise(1)}, F.sum, keys=[], order=["id"], block=F.col("range")
-    )
-    same_level = Window.partitionBy(F.col("height") + is_piece.cast("long")).orderBy("range")
+    change = {"height": F.when(is_piece, -1).otherwise(1)}
+    swept = with_running(ranged, change, F.sum, keys=["stretch"], order=["id"], block=F.col("range"))
+    same_level = Window.partitionBy("stretch", F.col("height") + is_piece.cast("long")).orderBy("range")
     sequence_id = F.when(is_piece, F.lag("id").over(same_level)).otherwise(F.col("id"))
     # A session's shuffles are sized for whole texts. These rows are so small that far fewer tasks will do.
-    return swept.coalesce(tasks).select("id", "size", "is_piece", sequence_id.alias("sequence_id")).coalesce(tasks)
+    return swept.coalesce(tasks).select(*rows.columns, sequence_id.alias("sequence_id")).coalesce(tasks)
 
 
 def sequences_lacking(gap_counts: np.ndarray, piece_counts: np.ndarray) -> int:

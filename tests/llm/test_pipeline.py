@@ -1,15 +1,31 @@
 import random
 
+import numpy as np
+import pytest
+
 import corpus_pipeline
 from millrace.llm.mixing import mix_sources
 from tests.comparing import tuples
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, in_order
 from tests.llm.test_classifiers import SYLLABLES, prose
-from tests.llm.test_sequences import count_sequences
+from tests.llm.test_sequences import ids_of
 
 COLUMNS = ", lang string, source string"
 
 
+def pieces_of(docs):
+    encoded = [(doc_id, ids_of("word_bpe_49k", text, 1)) for doc_id, text in docs]
+    return in_order([(n, ids[at : at + 4096].tobytes()) for n, ids in encoded for at in range(0, len(ids), 4096)])
+
+
+def unpacked(sequences):
+    pieces = []
+    for ids, doc_ids, offsets in tuples(sequences, "ids", "doc_ids", "offsets"):
+        assert len(ids) <= 4 * 4096
+        pieces += zip(doc_ids, map(bytes, np.split(np.frombuffer(ids, "<u4"), offsets[1:])), strict=True)
+    return in_order(pieces)
+
+
 def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
     rng = random.Random(9)
     languages = list(SYLLABLES) * 60
@@ -21,25 +37,57 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
     docs = documents(spark, rows, COLUMNS)
 
     columns, kept = docs.dtypes, {}
-    for name, stage in corpus_pipeline.STAGES:
+    for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         kept[name] = [doc_id for (doc_id,) in tuples(docs, "doc_id")]
-        assert name == "packing" or docs.dtypes == columns
+        assert docs.dtypes == columns + [("mixture_slot", "bigint")] * (name == "source_mixing")
 
     assert kept["language_id"] == [None, 0, 1, 2, *range(2, 180), 502, 503]
     assert kept["exact_dedup"] == [None, *range(1, 180), 502, 503]
     assert kept["near_dedup"] == [None, *range(1, 180), 502]
     cut = set(kept["near_dedup"]) - set(kept["source_mixing"])
-    mixture = mix_sources(spark.read.parquet(f"{tmp_path}/near_dedup"))
+    mixture = mix_sources(spark.read.parquet(f"{tmp_path}/near_dedup"), cut_documents=False)
     assert cut == {doc_id for doc_id, selected in tuples(mixture, "doc_id", "selected") if not selected}
     assert set() < cut < set(range(61, 180))
-    assert set(kept["packing"]) == set(kept["source_mixing"])
-    assert count_sequences(tuples(docs, "sequence_id", "offset", "length"), 4096) < len(kept["packing"])
+    sequences = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert unpacked(sequences) == pieces_of(tuples(docs, "doc_id", "text")) and sequences.count() < docs.count()
+
+
+def test_the_sample_is_delivered_as_token_ids_in_the_order_of_its_mixture(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "new_run_dir", lambda *_: str(tmp_path))
+    sequences = corpus_pipeline.run(spark, sample_dir)
+    mixture = spark.read.parquet(f"{tmp_path}/source_mixing")
+    assert unpacked(sequences) == pieces_of(tuples(mixture, "doc_id", "text"))
+
+    slots, rows = dict(tuples(mixture, "doc_id", "mixture_slot")), tuples(sequences, "sequence_id", "doc_ids", "ids")
+    pairs = np.array([(number, slots[doc_id]) for number, doc_ids, _ in rows for doc_id in doc_ids])
+    assert np.all(np.diff(pairs[:, 1] // corpus_pipeline.SLOTS_PER_STRETCH) >= 0) and np.corrcoef(pairs.T)[0, 1] > 0.9
+    assert sum(len(ids) for *_, ids in rows) > 0.97 * 4 * 4096 * len(rows)
+
+
+@pytest.mark.parametrize(
+    "name, staying",
+    [
+        ("language_id", [None, -4, -4, -3, -3, 1]),
+        ("exact_dedup", [None, -6, -5, -4, -3, -3, 1]),
+        ("near_dedup", [None, -7, -6, -5, -4, -3, -3, 1]),
+        ("source_mixing", [None, -7, -6, -5, -4, -4, -3, -3, 1]),
+        ("packing", None),
+    ],
+)
+def test_each_stage_takes_the_odd_rows_directly(spark, tmp_path, name, staying):
+    rows = [*ODD_ROWS, (1, prose(random.Random(1), "up", 30_000))]
+    docs = documents(spark, [(*row, "up", None) for row in rows], COLUMNS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "packing":
+        assert unpacked(result) == pieces_of(rows)
+    else:
+        assert tuples(result, "doc_id", "slot") == [(doc_id, "extra") for doc_id in staying]
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["sequence_id", "mixture_slot", "ids", "doc_ids", "offsets"]
     assert tuples(packed) == []

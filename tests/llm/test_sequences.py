@@ -21,17 +21,16 @@ from millrace.llm import mixing, packing, tokens
 from tests.comparing import records, tuples
 from tests.llm.corpora import ODD_ROWS, documents, in_order, random_words, tokenizer_file, with_clashing_columns
 
+SPECIAL_TOKENS = ["<|endoftext|>", " <|endoftext|>", "<|startoftext|>"]
 AWKWARD_TEXT = st.lists(
-    st.sampled_from([*"ab Z  \n\n..,'é1!Σ\t\r\u00a0\u0085\u2003\u0301\0😀", "'s", "the", " <|endoftext|>", "ing"]),
+    st.sampled_from([*"ab Z  \n\n..,'é1!Σ\t\r\u00a0\u0085\u2003\u0301\0😀", "'s", "the", "ing", *SPECIAL_TOKENS]),
     max_size=14,
 ).map("".join)
 
 
 @cache
 def tokenizer(name):
-    loaded = Tokenizer.from_file(tokenizer_file(name))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 @cache
@@ -64,13 +63,22 @@ def test_a_full_memo_and_an_inseparable_tokenizer_change_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_MEMO_BYTES", 100)
     prefixing = Tokenizer.from_file(tokenizer_file("byte_bpe_50k"))
     prefixing.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    for library, by_word in [(tokenizer("byte_bpe_50k"), True), (prefixing, False)]:
+    with_phrase = Tokenizer.from_file(tokenizer_file("byte_bpe_50k"))
+    with_phrase.add_tokens(["five six"])
+    for library, by_word in [(tokenizer("byte_bpe_50k"), True), (prefixing, False), (with_phrase, False)]:
         memoised = tokens.WordEncoder(library.to_str(), end_id=0)
         assert memoised.by_word == by_word
         for text in ["one", "one, two.\nThree four five six", "six five, one."]:
             assert np.frombuffer(memoised.encode([text.encode()])[0], "<u4").tolist() == [*library.encode(text).ids, 0]
 
 
+def test_the_names_of_special_tokens_become_those_tokens(spark, inputs):
+    inputs.add("documents", [(1, "one <|endoftext|> two")])
+    expected = zlib.crc32(np.array([505, 220, 50256, 734, 2], "<u4"))
+    assert tuples(tokens.token_shards(spark, inputs.dir)) == [(1, 0, 5, expected)]
+    assert tuples(packing.packed_sequences(spark, inputs.dir), "length") == [(4,)]
+
+
 def test_sample_shards_hold_every_document_in_order(spark, sample_dir, output_dir):
     docs = tuples(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     encoded = [ids_of("byte_bpe_50k", text, 2) for _, text in docs]
@@ -139,8 +147,9 @@ def test_known_optima_are_reached(spark, lengths, fewest):
 def test_a_sweep_gives_each_piece_the_gap_that_sequential_best_fit_gives(spark):
     rng = random.Random(5)
     gaps, pieces = ([rng.randrange(1, 40) for _ in range(300)] for _ in range(2))
-    rows = [(n, size, n >= len(gaps)) for n, size in enumerate(gaps + pieces)]
-    matched = packing.match_successors(spark.createDataFrame(rows, "id long, size long, is_piece boolean"), 3, 4)
+    rows = [(0, n, size, n >= len(gaps)) for n, size in enumerate(gaps + pieces)] + [(1, 999, 40, False)]
+    schema = "stretch long, id long, size long, is_piece boolean"
+    matched = packing.match_successors(spark.createDataFrame(rows, schema), 3, 4)
     pairs = tuples(matched.where(F.col("is_piece")).dropna(), "size", "sequence_id")
 
     free, expected = sorted(gaps), []
@@ -152,6 +161,19 @@ def test_a_sweep_gives_each_piece_the_gap_that_sequential_best_fit_gives(spark):
     assert sorted((size, gaps[sequence_id]) for size, sequence_id in pairs) == sorted(expected)
 
 
+def test_sequences_follow_the_positions_and_never_mix_two_stretches(spark):
+    rng = random.Random(8)
+    rows = [(n, "a " * rng.randrange(90), None if n == 0 else n // 3) for n in range(900)]
+    docs = documents(spark, rows, ", turn long")
+    sequences = tuples(packing.pack_in_order(docs, F.col("turn"), stretch_length=50, capacity=64))
+
+    assert [row[0] for row in sequences] == list(range(len(sequences)))
+    assert [row[1] for row in sequences] == sorted(min(row[3]) // 3 for row in sequences)
+    assert all(len({doc_id // 150 for doc_id in row[3]}) == 1 and len(row[2]) <= 4 * 64 for row in sequences)
+    token_count = sum(len(text) // 2 + 1 for _, text, _ in rows)
+    assert sum(len(row[2]) for row in sequences) == 4 * token_count and len(sequences) < 1.04 * token_count / 64
+
+
 @pytest.mark.parametrize("length", [None, 0, 101])
 def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
     with pytest.raises(ValueError, match="cannot go into"):
@@ -231,21 +253,50 @@ def test_default_weights_cut_only_a_hot_source_whatever_the_layout(spark):
     rows = [(n, "x" * rng.randrange(50, 150), source) for n, source in enumerate(sources)]
     rows += [(9000, "y" * 9000, "a"), *[(*row, "tiny") for row in ODD_ROWS[1:4]]]
     docs = documents(spark, rows, ", source string")
-    columns = ["source", "start", "doc_id", "text", "slot", "selected", "piece"]
+    columns = ["source", "start", "doc_id", "piece_size", "slot", "selected", "piece"]
     found = tuples(mixing.mix_sources(docs, block_size=200), *columns)
     assert tuples(mixing.mix_sources(docs.repartition(5), block_size=200), *columns) == found
 
     by_source, shares = defaultdict(list), {}
-    for source, start, _, text, _, selected, extra in found:
-        by_source[source].append((start, max(len(text or ""), 1), selected))
+    for source, start, _, size, _, selected, extra in found:
+        by_source[source].append((start, size, selected))
         assert extra == "extra"
     for source, members in by_source.items():
         starts, lengths, selected = zip(*members)
         shares[source] = np.mean(selected)
         assert list(starts) == list(accumulate(lengths[:-1], initial=0))
+        assert sum(lengths) == sum(max(len(text or ""), 1) for _, text, origin in rows if origin == source)
     assert 0.4 < shares["hot"] < 0.55 and min(shares[source] for source in ["a", "b", "c", None]) > 0.98
 
 
+def test_delivered_text_stays_within_one_block_although_documents_span_many(spark, tmp_path):
+    rng, block = random.Random(7), 2**14
+    sources = ["hot"] * 90 + ["a", "b", None] * 30
+    rows = [(n, "x" * rng.choice([900, 5000, 8 * block + n]), source) for n, source in enumerate(sources)]
+    documents(spark, rows, ", source string").write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = records(mixing.source_mixture(spark, str(tmp_path)))
+
+    for doc_id, text, _ in rows:
+        starts, sizes = zip(*sorted((p["piece_start"], p["piece_size"]) for p in pieces if p["doc_id"] == doc_id))
+        assert [*starts, len(text)] == list(accumulate(sizes, initial=0))
+    weights, slots = {p["source"]: p["weight"] for p in pieces}, defaultdict(Counter)
+    for piece in pieces:
+        if piece["selected"]:
+            slots[piece["slot"]][piece["source"]] += piece["piece_size"]
+    assert sorted(slots) == list(range(len(slots))) and len(slots) > 300
+    delivered = Counter()
+    for slot in range(len(slots)):
+        delivered += slots[slot]
+        assert all(abs(delivered[source] / block - weights[source] * (slot + 1)) < 1 for source in weights)
+
+
+def test_sources_smaller_than_a_block_have_weights_of_their_own(spark):
+    rows = [(n, "x" * 100 * n, f"tiny{n}") for n in range(1, 5)] + [(9, "x" * 3000, "large")]
+    mixed = mixing.mix_sources(documents(spark, rows, ", source string"))
+    weights = [weight for _, weight in tuples(mixed.where(F.col("selected")), "doc_id", "weight")]
+    assert [weight / weights[0] for weight in weights[:4]] == pytest.approx([1, 2, 3, 4])
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_rows_each_get_a_place_in_the_mixture(spark, rows):
     docs = documents(spark, [(*row, None) for row in rows], ", source string")
