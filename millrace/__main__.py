@@ -55,7 +55,15 @@ JOB_MODULES = [
 ]
 
 # Functions that take a session but only serve other jobs.
-NOT_JOBS = {"daily_features", "daily_labels", "last_delivery_days", "served_models", "table_of_changes"}
+NOT_JOBS = {
+    "board_table",
+    "daily_features",
+    "daily_labels",
+    "last_delivery_days",
+    "served_models",
+    "start_board",
+    "table_of_changes",
+}
 
 
 def find_jobs() -> dict[str, Callable]:

@@ -7,8 +7,9 @@ value joins the block as a seed row, and then all blocks are scanned in parallel
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 OFFSETS_PER_BLOCK = 2**14
 
@@ -57,28 +58,29 @@ def with_running(
     )
 
 
-def advance_clocks(records: DataFrame, time: str, state_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Give each record of a micro-batch its ``clock``: the greatest ``time`` at lower offsets of its partition.
+def advance_clocks(
+    records: DataFrame, times: Mapping[str, str], state_dir: str, batch_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each record of a micro-batch its clocks: the greatest times at lower offsets of its partition.
 
-    Judged by this clock, a record is late or not however the log is cut into batches. Spark's own watermark cannot
+    ``times`` maps the name of each clock to the column that it follows.
+
+    Judged by such a clock, a record is late or not however the log is cut into batches. Spark's own watermark cannot
     offer that: it is global, moves once per batch and discards rows silently. Keyed state could, but would pass a
     partition's whole batch through one task.
 
     Returns the stamped records, and every partition's clock after the batch as it is saved for the next one.
     """
     spark = records.sparkSession
-    times = records.select("partition_id", F.col(time).alias("clock"))
-    earlier = None
-    if batch_id > 0:
-        earlier = spark.read.schema(times.schema).parquet(f"{state_dir}/slot={(batch_id - 1) % 2}")
-        times = times.unionByName(earlier)
-
-    slot = f"{state_dir}/slot={batch_id % 2}"
-    times.groupBy("partition_id").agg(F.max("clock").alias("clock")).write.parquet(slot, mode="overwrite")
+    clocks = {name: F.col(time) for name, time in times.items()}
+    readings = records.withColumns(clocks).select("partition_id", *clocks)
+    earlier = saved_clocks(spark, readings.schema, state_dir, batch_id - 1)
+    latest = readings.unionByName(earlier).groupBy("partition_id").agg(*[F.max(name).alias(name) for name in clocks])
+    latest.write.parquet(f"{state_dir}/slot={batch_id % 2}", mode="overwrite")
 
     stamped = with_running(
         records,
-        {"clock": F.col(time)},
+        clocks,
         F.max,
         keys=["partition_id"],
         order=["record_offset"],
@@ -86,4 +88,11 @@ def advance_clocks(records: DataFrame, time: str, state_dir: str, batch_id: int)
         exclusive=True,
         start=earlier,
     )
-    return stamped, spark.read.schema(times.schema).parquet(slot)
+    return stamped, saved_clocks(spark, readings.schema, state_dir, batch_id)
+
+
+def saved_clocks(spark: SparkSession, schema: StructType, state_dir: str, batch_id: int) -> DataFrame:
+    """Every partition's clocks after the latest batch of `advance_clocks` or the one before. Batch -1 has none."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(f"{state_dir}/slot={batch_id % 2}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.running import with_running
 from millrace.sources.schemas import GAME_SCORES
-from millrace.sources.tables import ensure_checkpoint_dir, new_run_dir
+from millrace.sources.tables import AtomicTable, ensure_checkpoint_dir, local_frame, new_run_dir
 
 BOARD_SIZE = 10
 
@@ -29,6 +29,16 @@ TEAM_LIMIT = 15
 BUSY_PLAYER_SCORES = 20_000
 MAX_BUSY_PLAYERS = 10_000
 
+# The columns of each stored board.
+BOARD_COLUMNS = {
+    "top_teams": "rnk bigint, team_id string, team_name string, total_score bigint",
+    "top_players": "rnk bigint, user_id string, team_name string, total_score bigint",
+    "hot_streaks": "rnk bigint, user_id string, short_term_avg double, long_term_avg double, hotness double",
+    "team_mvps": """
+        rnk bigint, user_id string, team_name string, player_total bigint, team_total bigint, contrib_ratio double
+    """,
+}
+
 # The columns of each board that the dashboard shows as label and value.
 DASHBOARD_COLUMNS = {
     "top_teams": ("team_name", "total_score"),
@@ -38,6 +48,16 @@ DASHBOARD_COLUMNS = {
 }
 
 
+def board_table(spark: SparkSession, boards_dir: str, board: str) -> AtomicTable:
+    """Where a board is stored, one row per rank."""
+    return AtomicTable(spark, f"{boards_dir}/{board}", BOARD_COLUMNS[board])
+
+
+def read_board(spark: SparkSession, boards_dir: str, board: str) -> DataFrame:
+    """Read a stored board as it stands now. It is whole even while it is being refreshed, or after a crash in that."""
+    return local_frame(spark, board_table(spark, boards_dir, board).read(), BOARD_COLUMNS[board])
+
+
 def top_teams(spark: SparkSession, data_dir: str, size: int = BOARD_SIZE) -> DataFrame:
     """Rank the teams with the highest total score."""
     scores = spark.read.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet")
@@ -160,11 +180,10 @@ def leaderboards_rebuild(spark: SparkSession, data_dir: str, output_dir: str | N
     }
     shown = []
     for name, board in boards.items():
-        board.write.parquet(f"{output_dir}/{name}", mode="overwrite")
+        board_table(spark, output_dir, name).replace([row.asDict() for row in board.collect()])
         label, value = DASHBOARD_COLUMNS[name]
-        stored = spark.read.schema(board.schema).parquet(f"{output_dir}/{name}")
         shown.append(
-            stored.select(
+            read_board(spark, output_dir, name).select(
                 F.lit(name).alias("board"),
                 "rnk",
                 F.col(label).alias("label"),

@@ -1,18 +1,23 @@
 """Keyed tables on plain Parquet, and the shared folder and private sessions in which jobs work.
 
 Where updates keep to a few days or hours, `upsert` and `accumulate` rewrite just those partitions. Where they can fall
-on any key, a `RunTable` adds them without rewriting anything. Either way, new rows are stored in full before they take
-the place of old ones, so a crash loses nothing. Give each table a single writer.
+on any key, a `RunTable` adds them without rewriting anything. An `AtomicTable` is a few rows that are replaced as one.
+In every case, new rows are stored in full before they take the place of old ones, so a crash loses nothing. Give each
+table a single writer.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A task writes one file per partition that it has rows for. Beyond this many, regrouping the rows is worth a shuffle.
@@ -68,6 +73,64 @@ def read_if_exists(
         return spark.createDataFrame([], schema).limit(0)
 
 
+def staged(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write rows in place of what a folder holds and read them back, so that they are computed only once."""
+    rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python worker. Missing fields are null, and further ones are ignored."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+
+
+class AtomicTable:
+    """A small table that readers find whole at any moment, also during a replacement or after a crash in one.
+
+    Each version is a single file, and goes into the oldest of three folders. A reader takes the highest version that it
+    finds, and the two newest are never touched by a write.
+    """
+
+    SLOTS = 3
+    READ_ATTEMPTS = 5
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.stored_schema = f"{schema}, version bigint, place int"
+        self.version: int | None = None
+        self.written: list[dict] | None = None
+
+    def read(self) -> list[dict]:
+        """The rows in the order in which they were given. A table that was never written has none."""
+        if self.written is not None:
+            return self.written
+        for attempts_left in reversed(range(self.READ_ATTEMPTS)):
+            try:
+                rows = read_if_exists(self.spark, self.path, self.stored_schema).collect()
+                break
+            except (Py4JJavaError, PySparkException):
+                # The oldest folder was replaced between listing and reading it.
+                if not attempts_left:
+                    raise
+        self.version = max((row.version for row in rows), default=-1)
+        newest = sorted((row.place, row) for row in rows if row.version == self.version and row.place is not None)
+        names = StructType.fromDDL(self.schema).names
+        return [dict(zip(names, row)) for _, row in newest]
+
+    def replace(self, rows: Sequence[Mapping]) -> None:
+        """Put these rows in place of all others."""
+        if self.version is None:
+            self.read()
+        version, names = self.version + 1, StructType.fromDDL(self.schema).names
+        rows = [{name: row.get(name) for name in names} for row in rows]
+        # A row without a place stands for an empty table.
+        stored = [row | {"version": version, "place": place} for place, row in enumerate(rows)]
+        frame = local_frame(self.spark, stored or [{"version": version}], self.stored_schema)
+        frame.coalesce(1).write.parquet(f"{self.path}/slot={version % self.SLOTS}", mode="overwrite")
+        self.version, self.written = version, rows
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -113,18 +176,31 @@ def upsert(
         _replace_partitions(merged, stored, path, partition)
 
 
-def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition: str, batch_id: int) -> None:
+def accumulate(
+    increments: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition: str,
+    batch_id: int,
+    touched: Collection | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> None:
     """Add a micro-batch's counts and sums to the stored ones, exactly once.
 
     Every rewritten partition is stamped with the batch id, so a replay skips the partitions it has reached before.
+
+    Args:
+        touched: The partitions that the increments can fall in, if known. Otherwise they are staged to find out.
+        finish: Adds columns that follow from a partition's totals but are no sums, such as ranks.
     """
     spark = increments.sparkSession
     _finish_replacement(spark, path, partition)
     stamp = F.lit(batch_id).cast("bigint")
     measures = [field for field in increments.schema if field.name not in (*keys, partition)]
-    increments.write.parquet(f"{path}/_staging/rows", mode="overwrite")
-    increments = spark.read.schema(increments.schema).parquet(f"{path}/_staging/rows").withColumn("batch_id", stamp)
-    touched = [row[0] for row in increments.select(partition).distinct().collect()]
+    if touched is None:
+        increments = staged(increments, f"{path}/_staging/rows")
+        touched = [row[0] for row in increments.select(partition).distinct().collect()]
+    increments = increments.withColumn("batch_id", stamp)
 
     stored = read_if_exists(spark, path, increments.schema, partition, touched)
     reached = [row[0] for row in stored.where(F.col("batch_id") == stamp).select(partition).distinct().collect()]
@@ -134,6 +210,7 @@ def accumulate(increments: DataFrame, path: str, keys: Sequence[str], partition:
         .groupBy(partition, *keys)
         .agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures])
         .withColumn("batch_id", stamp)
+        .transform(finish)
     )
     if len(touched) > MAX_FILES_PER_TASK:
         totals = totals.hint("rebalance", partition)
@@ -169,50 +246,79 @@ def _finish_replacement(spark: SparkSession, path: str, partition: str) -> None:
 class RunTable:
     """A table with one row per key, in which a load costs what it holds, wherever its keys lie.
 
-    Each load is written as a new folder, a run, and reading picks the row of each key that comes first in the order
-    ``prefer``. To keep the runs few, a load also takes in every run that the later ones have outgrown, so a row is
-    rewritten only a logarithmic number of times. A load takes effect when the list of runs in ``current`` names it.
-    Runs that the list no longer names are left for the storage's expiry rule.
+    Each load is written as a folder of its own, a run, and reading picks the row of each key that comes first in the
+    order ``prefer``. All runs are bucketed alike by Spark, so that needs no shuffle. To keep the runs few, a load also
+    takes in every run that the later ones have outgrown, so a row is rewritten only a logarithmic number of times.
+
+    A load takes effect when the list in ``current`` names it. The folders of runs that it took in outlast one more load
+    for the sake of readers, and are then overwritten by the next ones.
+    """
+
+    LIST = """
+        load bigint, buckets int, runs array<int>, sizes array<bigint>, superseded array<int>, spare array<int>
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], prefer: Sequence[Column]
     ):
-        self.spark, self.path, self.schema = spark, path, schema
+        if not re.match(r"/|\w+:", path):
+            raise ValueError("The catalog would look for a relative path in its warehouse, so give an absolute one.")
+        self.spark, self.path, self.keys = spark, path, keys
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.best_first = Window.partitionBy(*keys).orderBy(*prefer)
-        # The list alternates between two slots, so the one in force is never the one being written.
-        lists = read_if_exists(spark, f"{path}/current", "load long, runs array<string>, sizes array<long>, slot int")
-        self.last_load, self.runs, self.sizes, self.slot = max(lists.collect(), default=(-1, [], [], 1))
-
-    def versions(self, first_run: int = 0) -> DataFrame:
-        """All stored rows, superseded ones too."""
-        folders = [f"{self.path}/runs/{run}" for run in self.runs[first_run:]]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        self.list = AtomicTable(spark, f"{path}/current", self.LIST)
+        empty = {"load": -1, "buckets": int(spark.conf.get("spark.sql.shuffle.partitions"))}
+        self.current = next(iter(self.list.read()), empty | dict.fromkeys(["runs", "sizes", "superseded", "spare"], []))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The preferred row of every key, or only of the keys that agree with a row of ``matching``."""
-        rows = self.versions()
-        return self._preferred(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+    def read(self) -> DataFrame:
+        """The preferred row of every key."""
+        rows = self._scan(self.current["runs"])
+        return self._preferred(rows) if len(self.current["runs"]) > 1 else rows
 
     def merge(self, rows: DataFrame, load: int | None = None) -> None:
         """Add a load. If it has a number, such as a batch id, a repeat of it is ignored."""
-        load = self.last_load + 1 if load is None else load
-        if load <= self.last_load:
+        last_load, buckets, runs, sizes, superseded, spare = self.current.values()
+        load = last_load + 1 if load is None else load
+        if load <= last_load:
             return
-        outgrown = [place for place, size in enumerate(self.sizes) if size <= sum(self.sizes[place + 1 :])]
-        kept, run = min(outgrown, default=len(self.runs)), f"{load}-{uuid.uuid4().hex}"
-        self._preferred(self.versions(kept).unionByName(rows)).write.parquet(f"{self.path}/runs/{run}")
-        size = self.spark.read.schema(self.schema).parquet(f"{self.path}/runs/{run}").count()
-
-        runs, sizes, slot = [*self.runs[:kept], run], [*self.sizes[:kept], size], 1 - self.slot
-        self.spark.range(1, numPartitions=1).select(
-            F.lit(load).cast("long").alias("load"),
-            F.lit(runs).alias("runs"),
-            F.lit(sizes).cast("array<long>").alias("sizes"),
-        ).write.parquet(f"{self.path}/current/slot={slot}", mode="overwrite")
-        self.last_load, self.runs, self.sizes, self.slot = load, runs, sizes, slot
+        outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        kept, run = min(outgrown, default=len(runs)), spare[0] if spare else len(runs) + len(superseded)
+
+        merged = self._preferred(self._scan(runs[kept:]).unionByName(rows))
+        if buckets != int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            merged = merged.repartition(buckets, *self.keys)
+        writer = merged.write.bucketBy(buckets, *self.keys).option("path", f"{self.path}/runs/{run}")
+        with self._table_name() as name:
+            writer.saveAsTable(name, "parquet", mode="overwrite")
+            size = self.spark.table(name).count()
+
+        listed = {"load": load, "runs": [*runs[:kept], run], "sizes": [*sizes[:kept], size]}
+        listed = self.current | listed | {"superseded": runs[kept:], "spare": [*spare[1:], *superseded]}
+        self.list.replace([listed])
+        self.current = listed
+
+    def _scan(self, runs: Sequence[int]) -> DataFrame:
+        """Some runs as one table. Spark 4.1 takes a union of bucketed scans for aligned, but does not align it."""
+        if not runs:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        with self._table_name() as name:
+            self.spark.sql(
+                f"""
+                CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet
+                CLUSTERED BY ({", ".join(self.keys)}) INTO {self.current["buckets"]} BUCKETS LOCATION :folder
+                """,
+                {"folder": f"{self.path}/runs/{{{','.join(map(str, runs))}}}"},
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _table_name(self) -> Iterator[str]:
+        """Spark knows buckets only through its catalog, so runs are listed there for a moment. Their files stay."""
+        name = f"millrace_run_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _preferred(self, rows: DataFrame) -> DataFrame:
         ranked = rows.withColumn("preference", F.row_number().over(self.best_first))

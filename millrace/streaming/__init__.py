@@ -4,15 +4,17 @@ Every job keeps its checkpoint and its tables in ``output_dir`` and resumes from
 through the input that is present and returns the stored result. Given an ``interval`` such as ``"5 seconds"``,
 it takes a micro-batch at that pace until it is stopped.
 
-A table may be one file or a folder of them; ``recursiveFileLookup`` is what lets a file stream take either. Rows may
-lie in any order, but files that are added to a log later must continue its partitions' offsets.
+A table may be one file or a folder of them; ``recursiveFileLookup`` is what lets a file stream take either. Rows and
+files may lie in any order, but files that are added to a log later must continue its partitions' offsets. Jobs that
+depend on a log's order take a backlog through `logs.follow_log`, in batches of ``batch_records``.
 
 Spark replays an interrupted micro-batch under the same id, so every write here is safe to repeat. Appends
-overwrite a folder named after the batch. Small state that Spark's own store cannot hold alternates between two
-folders: batch N reads slot ``(N - 1) % 2`` and overwrites slot ``N % 2``, so a replay finds its input intact. State
-that grows with the input is a `millrace.sources.tables.RunTable`, which ignores a batch that it already holds.
+overwrite a folder named after the batch. State that grows with the input is kept in Spark's state store; see `keyed`.
+Small state alternates between two folders: batch N reads slot ``(N - 1) % 2`` and overwrites slot ``N % 2``, so a
+replay finds its input intact.
 """
 
-# Streams whose result does not depend on the order of the files take a backlog in batches of this size, so that a
-# failure costs only one of them.
+# A backlog is taken in batches of this size, so that a failure costs only one of them. Streams whose result does not
+# depend on the order of the files count bytes, and the others count records.
 BATCH_BYTES = 2**40
+BATCH_RECORDS = 100_000_000

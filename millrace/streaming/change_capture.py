@@ -1,6 +1,5 @@
 """The shop's change events as a stream: an archive, a replica of every table, and order rates."""
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -11,15 +10,22 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import is_json
 from millrace.plans.change_capture import TABLE_FIELDS, TOPICS, distinct_changes, parse_envelopes, table_of_changes
 from millrace.sources.schemas import SHOP_CHANGES
-from millrace.sources.tables import RunTable, accumulate, new_run_dir
-from millrace.streaming import BATCH_BYTES
-
-logger = logging.getLogger(__name__)
+from millrace.sources.tables import new_run_dir, read_if_exists, upsert
+from millrace.streaming import BATCH_BYTES, BATCH_RECORDS
+from millrace.streaming.keyed import Inbox, start_keyed_job
+from millrace.streaming.logs import Log, follow_log
 
 ARCHIVE = """
     key struct<id: string>, value struct<op: string>, offset bigint, timestamp timestamp,
     topic string, partition_id bigint, start_offset bigint
 """
+ARCHIVE_FILE = ["topic", "partition_id", "start_offset"]
+ARCHIVE_LINES = "topic string, partition_id bigint, start_offset bigint, record_offset bigint, line string"
+ARCHIVE_INDEX = """
+    topic string, partition_id bigint, start_offset bigint, end_offset bigint, block bigint, batch_id bigint
+"""
+ORDER_CHANGES = "id string, lsn bigint, op string, changed_ms bigint, status string"
+ORDER_RATES = "minute_start timestamp, new_orders bigint, shipped bigint, cancelled bigint"
 # What a replica table stores of the deciding change, ahead of the row's own fields.
 DECIDING_CHANGE = "row_id string, lsn bigint, op string, partition_id bigint, record_offset bigint"
 
@@ -31,20 +37,21 @@ def stream_cdc_archive(
     interval: str | None = None,
     topic_pattern: str = r"\Ashop\.cdc\.",
     records_per_file: int = 50_000,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Archive every topic that matches a pattern as JSON lines, and return the archive as read back.
 
     A file holds a run of one partition's records in offset order, under ``topic=/partition_id=/start_offset=``.
 
-    A record is archived once. One that comes after higher offsets is looked up in the archive, and if it is missing
-    there, it is listed in ``stragglers``. It also gets a file, unless its offset lies inside an existing one.
+    Every record is archived, and only once. No file reaches across a block of ``records_per_file`` offsets, so keep
+    that the same on restarts. ``index`` lists the range of every file by block. A record inside a range is looked up in
+    that one file, which is rewritten if it lacks the record. Any other starts a new file.
     """
     output_dir = output_dir or new_run_dir(spark, "cdc-archive")
-    records = spark.readStream.schema(SHOP_CHANGES).parquet(
-        f"{data_dir}/shop_changes.parquet", recursiveFileLookup=True
-    )
-    partition = ["topic", "partition_id"]
-    marks_schema = "topic string, partition_id bigint, last_offset bigint"
+    archive_dir, index_dir = f"{output_dir}/archive", f"{output_dir}/index"
+    # Spark removes a file before it moves the new one in, so the lines of a repair are saved first.
+    repairs = Inbox(spark, f"{output_dir}/repairs", ARCHIVE_LINES)
+    partition, offset = ["topic", "partition_id"], F.col("record_offset")
 
     def as_json(text: Column) -> Column:
         # JSON is embedded as it came, on one line. Other text becomes a JSON string, and null stays null.
@@ -60,42 +67,35 @@ def stream_cdc_archive(
     line = F.concat(F.lit('{"key":'), key, F.lit(',"value":'), value, F.lit(","), F.substr(place, F.lit(2)))
 
     def archive_batch(batch: DataFrame, batch_id: int) -> None:
-        marks = batch.select(*partition, F.col("record_offset").alias("last_offset"))
-        batch = batch.withColumn("gap", F.lit(None).cast("int"))
+        batch = batch.withColumns({"block": F.floor(offset / records_per_file), "gap": F.lit(0)})
         if batch_id > 0:
-            archived = spark.read.schema(marks_schema).parquet(f"{output_dir}/offsets/slot={(batch_id - 1) % 2}")
-            marks = marks.unionByName(archived)
-            # The marks are one row per log partition; a shuffled join would send each partition to a single task.
-            marked = batch.join(F.broadcast(archived), partition, "left")
-            is_new = F.col("last_offset").isNull() | (F.col("record_offset") > F.col("last_offset"))
-            batch, behind = marked.where(is_new), marked.where(~is_new).select(records.columns)
-            if not behind.isEmpty():
-                stragglers = _find_stragglers(behind, f"{output_dir}/archive", records_per_file)
-                stragglers.write.parquet(f"{output_dir}/stragglers/batch_id={batch_id}", mode="overwrite")
-                stragglers = spark.read.parquet(f"{output_dir}/stragglers/batch_id={batch_id}")
-                if set_aside := stragglers.where(F.col("is_set_aside")).count():
-                    logger.warning("%d records belong inside finished files; they are kept in stragglers.", set_aside)
-                batch = batch.unionByName(stragglers.where(~F.col("is_set_aside")), allowMissingColumns=True)
-
-        same_file = Window.partitionBy(*partition, F.floor(F.col("record_offset") / records_per_file), "gap")
-        lines = (
-            batch.select(*records.columns, "gap")
-            .distinct()
-            .withColumn("start_offset", F.min("record_offset").over(same_file))
-            .sortWithinPartitions(*partition, "start_offset", "record_offset")
-            .select(*partition, "start_offset", line.alias("line"))
-        )
-        writer = lines.write.partitionBy(*partition, "start_offset").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").text(f"{output_dir}/archive", compression="none")
-
-        marks = marks.groupBy(partition).agg(F.max("last_offset").alias("last_offset"))
-        marks.write.parquet(f"{output_dir}/offsets/slot={batch_id % 2}", mode="overwrite")
-
-    writer = records.where(F.col("topic").rlike(topic_pattern)).writeStream.foreachBatch(archive_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-
-    archive = spark.read.schema(ARCHIVE).json(f"{output_dir}/archive")
+            blocks = [row.block for row in batch.select("block").distinct().collect()]
+            files = (
+                read_if_exists(spark, index_dir, ARCHIVE_INDEX, "block", blocks)
+                .where(F.col("batch_id") < batch_id)
+                .groupBy(*partition, "block")
+                .agg(F.collect_list(F.struct("start_offset", "end_offset")).alias("files"))
+            )
+            begun = F.filter(F.coalesce("files", F.array()), lambda file: file["start_offset"] <= offset)
+            around = F.get(F.filter(begun, lambda file: file["end_offset"] >= offset), 0)
+            batch = batch.join(files, [*partition, "block"], "left")
+            batch = batch.withColumns({"gap": F.size(begun), "start_offset": around["start_offset"]}).drop("files")
+            inside = batch.dropna(subset="start_offset").select(*ARCHIVE_FILE, offset, line.alias("line"))
+            _repair_files(inside, archive_dir, repairs, batch_id)
+            batch = batch.where(F.col("start_offset").isNull())
+
+        # The new records between two stored files form one file, so ranges never overlap.
+        new_file = [*partition, "block", "gap"]
+        lines = batch.distinct().withColumn("start_offset", F.min(offset).over(Window.partitionBy(new_file)))
+        _write_files(lines.withColumn("line", line), archive_dir)
+        ranges = batch.groupBy(new_file).agg(F.min(offset).alias("start_offset"), F.max(offset).alias("end_offset"))
+        writer = ranges.drop("gap").withColumn("batch_id", F.lit(batch_id)).write.partitionBy("block", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(index_dir, mode="overwrite")
+
+    log = Log(f"{data_dir}/shop_changes.parquet", SHOP_CHANGES, F.col("topic").rlike(topic_pattern))
+    follow_log(spark, log, f"{output_dir}/checkpoint", archive_batch, interval, batch_records).awaitTermination()
+
+    archive = spark.read.schema(ARCHIVE).json(archive_dir)
     return archive.select(
         *partition,
         F.col("offset").alias("record_offset"),
@@ -106,32 +106,26 @@ def stream_cdc_archive(
     )
 
 
-def _find_stragglers(behind: DataFrame, archive_dir: str, records_per_file: int) -> DataFrame:
-    """Those of some records that the archive lacks, each with the number of its ``gap`` among its block's files."""
-    block = ["topic", "partition_id", "block"]
-    offset = F.col("record_offset")
-    behind = behind.withColumn("block", F.floor(offset / records_per_file))
-    lines = (
-        behind.sparkSession.read.schema(ARCHIVE)
-        .json(archive_dir)
-        .withColumns({"block": F.floor(F.col("start_offset") / records_per_file), "record_offset": F.col("offset")})
-        .join(behind.select(block).distinct(), block, "left_semi")
-    )
-    ranges = (
-        lines.groupBy(*block, "start_offset")
-        .agg(F.max(offset).alias("end_offset"))
-        .groupBy(block)
-        .agg(F.collect_list(F.struct("start_offset", "end_offset")).alias("files"))
-    )
-    earlier_files = F.filter(F.coalesce("files", F.array()), lambda file: file["start_offset"] < offset)
-    is_inside = F.exists(earlier_files, lambda file: file["end_offset"] > offset)
-    return (
-        behind.distinct()
-        .join(lines, [*block, "record_offset"], "left_anti")
-        .join(ranges, block, "left")
-        .withColumns({"gap": F.size(earlier_files), "is_set_aside": is_inside})
-        .drop("block", "files")
-    )
+def _write_files(lines: DataFrame, archive_dir: str) -> None:
+    """Write or replace the files that some lines make up. A file's lines must share a task."""
+    in_order = lines.sortWithinPartitions(*ARCHIVE_FILE, "record_offset").select(*ARCHIVE_FILE, "line")
+    writer = in_order.write.partitionBy(ARCHIVE_FILE).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").text(archive_dir, compression="none")
+
+
+def _repair_files(lines: DataFrame, archive_dir: str, repairs: Inbox, batch_id: int) -> None:
+    """Add to the stored files those of these lines that they lack. Only the files that the lines name are opened."""
+    if repairs.last_load < batch_id and (files := lines.select(ARCHIVE_FILE).distinct().collect()):
+        # Spark escapes a topic in a folder's name, so the topic is left to a filter.
+        folders = {f"{archive_dir}/topic=*/partition_id={number}/start_offset={start}" for _, number, start in files}
+        reader = lines.sparkSession.read.schema("line string, topic string, partition_id bigint, start_offset bigint")
+        own_offset = F.regexp_extract("line", r'"offset":(-?\d+)(,"timestamp":"[^"]*")?\}\z', 1).cast("bigint")
+        stored = reader.option("basePath", archive_dir).text(sorted(folders)).withColumn("record_offset", own_offset)
+        stored = stored.where(F.col("topic").isin(*{file.topic for file in files}))
+        missing = lines.distinct().join(stored, [*ARCHIVE_FILE, "record_offset"], "left_anti")
+        repairs.put(stored.join(missing.select(ARCHIVE_FILE), ARCHIVE_FILE, "left_semi").unionByName(missing), batch_id)
+    if repairs.last_load == batch_id:
+        _write_files(repairs.latest().repartition(*ARCHIVE_FILE), archive_dir)
 
 
 def stream_cdc_replica(
@@ -192,35 +186,36 @@ def stream_cdc_replica(
 
 
 def read_replica(spark: SparkSession, replica_dir: str, table: str) -> DataFrame:
-    """The current rows of one replicated table, with the key as ``row_id`` and the deciding ``lsn`` and ``op``."""
+    """The current rows of one replicated table, with the key as ``row_id`` and the deciding ``lsn`` and ``op``.
+
+    Reading shuffles nothing. The result stays readable until two more batches have changed the table.
+    """
     stored = table_of_changes(spark, f"{replica_dir}/{table}", f"{DECIDING_CHANGE}, {TABLE_FIELDS[table]}")
     return stored.read().where(F.col("op") != "d").drop("partition_id", "record_offset")
 
 
 def stream_order_status_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Count new, shipped and cancelled orders per minute of the change.
 
-    A change counts however late it comes and a resend never does, so the table ``seen`` keeps every change with
-    the batch that first brought it.
+    A change counts however late it comes and a resend never does. So the state store remembers the key of every
+    change, with no watermark, and a batch looks up only its own.
     """
     output_dir = output_dir or new_run_dir(spark, "order-status-rates")
-    records = spark.readStream.schema(SHOP_CHANGES).parquet(
-        f"{data_dir}/shop_changes.parquet", recursiveFileLookup=True
-    )
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = distinct_changes(parse_envelopes(batch, "status string")).select(
-            "id", "lsn", "op", "changed_ms", "after.status", F.lit(batch_id).cast("bigint").alias("batch_id")
-        )
-        seen = RunTable(spark, f"{output_dir}/seen", changes.schema, ["id", "lsn"], [F.asc("batch_id")])
-        seen.merge(changes, batch_id)
+    def first_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
+        changes = distinct_changes(parse_envelopes(batch, "status string"))
+        return changes.select("id", "lsn", "op", "changed_ms", "after.status")
 
-        in_batch, is_update = F.col("batch_id") == batch_id, F.col("op") == "u"
-        minutes = (
-            seen.read(matching=seen.versions().where(in_batch).select("id", "lsn"))
-            .where(in_batch)
+    def count_per_minute(changes: DataFrame) -> DataFrame:
+        is_update = F.col("op") == "u"
+        return (
+            changes.dropDuplicates(["id", "lsn"])
             .withColumn("changed_at", F.timestamp_micros(F.try_multiply("changed_ms", F.lit(1000))))
             .where(F.col("op").isin("c", "u") & F.col("changed_at").isNotNull())
             .groupBy(F.window("changed_at", "1 minute").start.alias("minute_start"))
@@ -229,13 +224,13 @@ def stream_order_status_rates(
                 F.count_if(is_update & (F.col("status") == "Shipped")).alias("shipped"),
                 F.count_if(is_update & (F.col("status") == "Cancelled")).alias("cancelled"),
             )
-            .withColumn("epoch_day", F.floor(F.unix_seconds("minute_start") / 86_400))
         )
-        accumulate(minutes, f"{output_dir}/minutes", ["minute_start"], "epoch_day", batch_id)
 
-    writer = records.where(F.col("topic") == TOPICS["orders"]).writeStream.foreachBatch(add_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    def store(minutes: DataFrame, batch_id: int) -> None:
+        minutes = minutes.withColumn("epoch_day", F.floor(F.unix_seconds("minute_start") / 86_400))
+        upsert(minutes, f"{output_dir}/minutes", ["minute_start"], "epoch_day")
 
-    schema = "minute_start timestamp, new_orders bigint, shipped bigint, cancelled bigint"
-    return spark.read.schema(schema).parquet(f"{output_dir}/minutes").drop("epoch_day")
+    log = Log(f"{data_dir}/shop_changes.parquet", SHOP_CHANGES, F.col("topic") == TOPICS["orders"])
+    steps = first_deliveries, ORDER_CHANGES, count_per_minute, store
+    start_keyed_job(spark, log, f"{output_dir}/checkpoint", *steps, interval, batch_records, "update").wait()
+    return read_if_exists(spark, f"{output_dir}/minutes", ORDER_RATES).drop("epoch_day")

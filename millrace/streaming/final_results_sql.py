@@ -8,11 +8,12 @@ from millrace.plans.leaderboards_sql import HOTTEST_OF_COUNTED
 from millrace.plans.orders_sql import DECODED_RECORDS, JUDGED_ORDERS, WATERMARK_PROGRESS
 from millrace.plans.sales_sql import COVERED_ITEMS
 
-HOT_STREAKS_WITHOUT_LATE_SCORES = f"""
-WITH marked AS (
+SCORES_IN_TIME = """
+marked AS (
     SELECT *, max(event_time_millis) OVER (
         PARTITION BY partition_id ORDER BY record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) - 5000 AS watermark
+    ) - 5000 AS watermark,
+    ceil(epoch_us(max(record_ts) OVER (PARTITION BY partition_id ORDER BY record_offset)) / 2e6)::BIGINT AS tick
     FROM game_scores
 ), counted AS (
     FROM marked s WHERE NOT EXISTS (
@@ -20,7 +21,60 @@ WITH marked AS (
         WHERE e.partition_id = s.partition_id AND e.user_id = s.user_id AND e.record_offset < s.record_offset
           AND e.event_time_millis BETWEEN s.event_time_millis AND s.watermark
     )
-) {HOTTEST_OF_COUNTED}
+)
+"""
+
+HOT_STREAKS_WITHOUT_LATE_SCORES = f"WITH {SCORES_IN_TIME} {HOTTEST_OF_COUNTED}"
+
+# Every board at every refresh. An entry is worked out at each tick that changes it, and carried to the later ones.
+BOARDS_PER_REFRESH = f"""
+WITH {SCORES_IN_TIME}, ticks AS (
+    SELECT DISTINCT tick FROM marked
+), teams AS (
+    SELECT DISTINCT team_id, tick, max(team_name) OVER team AS team_name, sum(score) OVER team AS total
+    FROM marked WINDOW team AS (PARTITION BY team_id ORDER BY tick)
+), players AS (
+    SELECT DISTINCT user_id, tick, sum(score) OVER (PARTITION BY user_id ORDER BY tick) AS total FROM marked
+), members AS (
+    SELECT *, lead(tick) OVER (PARTITION BY team_id, user_id ORDER BY tick) AS until
+    FROM (
+        SELECT DISTINCT team_id, user_id, tick, sum(score) OVER (PARTITION BY team_id, user_id ORDER BY tick) AS total
+        FROM marked
+    )
+), mvps AS (
+    SELECT t.team_id, t.tick, m.user_id, if(t.total > 0, m.total / t.total, NULL) AS share
+    FROM teams t JOIN members m ON t.team_id = m.team_id AND t.tick >= m.tick AND t.tick < coalesce(m.until, t.tick + 1)
+    QUALIFY row_number() OVER (PARTITION BY t.team_id, t.tick ORDER BY m.total DESC, m.user_id) = 1
+), watermarks AS (
+    SELECT partition_id, passed, min(tick) AS tick
+    FROM (
+        SELECT *, max(event_time_millis) OVER (PARTITION BY partition_id ORDER BY tick) - 5000 AS passed FROM marked
+    )
+    GROUP BY ALL
+), released AS (
+    SELECT user_id, score, event_time_millis AS time, greatest(c.tick, w.tick) AS tick
+    FROM counted c ASOF JOIN watermarks w ON c.partition_id = w.partition_id AND c.event_time_millis <= w.passed
+), streaks AS (
+    SELECT l.user_id, l.tick, avg(score) FILTER (time >= latest - 10000) / nullif(greatest(avg(score), 0), 0) AS hotness
+    FROM (SELECT DISTINCT user_id, tick, max(time) OVER (PARTITION BY user_id ORDER BY tick) AS latest FROM released) l
+    JOIN released r ON l.user_id = r.user_id AND r.tick <= l.tick AND time >= latest - 60000
+    GROUP BY ALL
+), entries AS (
+    SELECT *, lead(since) OVER (PARTITION BY board, id ORDER BY since) AS until
+    FROM (
+        SELECT 'top_teams', team_id, tick, team_name, total::DOUBLE FROM teams
+        UNION ALL SELECT 'top_players', user_id, tick, user_id, total FROM players
+        UNION ALL SELECT 'hot_streaks', user_id, tick, user_id, hotness FROM streaks
+        UNION ALL SELECT 'team_mvps', team_id, tick, user_id, share FROM mvps
+    ) changes(board, id, since, label, value)
+)
+SELECT to_timestamp(2 * tick) AS refresh_at, board,
+       row_number() OVER (
+           PARTITION BY tick, board ORDER BY if(board = 'hot_streaks', round(value, 9), value) DESC, label, id
+       ) AS rnk,
+       label, value
+FROM ticks JOIN entries ON tick >= since AND tick < coalesce(until, 2 ** 62)::BIGINT
+WHERE value IS NOT NULL QUALIFY rnk <= 10
 """
 
 EXPIRING_PLAYER_TOTALS = """

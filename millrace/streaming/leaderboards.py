@@ -1,245 +1,328 @@
 """Live leaderboards and player totals over a stream of game scores.
 
-A board is a table of ten rows that every micro-batch replaces. The state behind it grows with the number of players, so
-it is kept on disk, and a batch writes only the part that it changed.
+A board is a table of ten rows that `millrace.plans.leaderboards.read_board` finds whole at any moment. The state behind
+it grows with the number of players, so it lies in Spark's state store, where a batch reads and writes only the players
+and teams that scored. `Standings` ranks just those against a reserve.
 """
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
-from millrace.operators.running import advance_clocks, with_running
-from millrace.plans.leaderboards import (
-    BOARD_SIZE,
-    last_long_term,
-    rank_hot_streaks,
-    rank_team_mvps,
-    term_averages,
-    top_scorers,
-)
+from millrace.operators.running import advance_clocks, saved_clocks, with_running
+from millrace.plans.leaderboards import last_long_term, read_board
 from millrace.sources.schemas import GAME_SCORES
-from millrace.sources.tables import RunTable, new_run_dir, read_if_exists, session_with
-from millrace.streaming import BATCH_BYTES
+from millrace.sources.tables import AtomicTable, new_run_dir, read_if_exists, session_with, staged
+from millrace.streaming import BATCH_BYTES, BATCH_RECORDS
+from millrace.streaming.keyed import STATE_IN_ROCKSDB, KeyedJob, read_state, start_keyed_job
+from millrace.streaming.logs import Log
+from millrace.streaming.score_state import ENTRY, ExpiringTotal, RecentScores, SquadTotals, TopScorers, Totals
+from millrace.streaming.standings import Ranking, Standings
 
 logger = logging.getLogger(__name__)
 
 WATERMARK_DELAY_MS = 5_000
-
-STATE_IN_ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-}
-
-MEMBER_STATE = "team_id string, user_id string, team_name string, player_total bigint, batch_id bigint"
-TEAM_STATE = f"{MEMBER_STATE}, team_total bigint"
-STREAK_STATE = """
-    user_id string, short_term_avg double, long_term_avg double, batch_id bigint,
-    entries array<struct<partition_id: bigint, event_time_millis: bigint, score: bigint, plays: bigint>>
+# The dashboard refreshes at this pace. Refreshes are numbered from the epoch as ticks.
+REFRESH_SECONDS = 2
+# A team's players are dealt over this many keys.
+SQUADS = 1024
+
+SCORE_SUMS = "team_id string, user_id string, tick bigint, team_name string, score bigint"
+STREAK_EVENTS = """
+    user_id string, kind string, tick bigint, partition_id bigint, record_offset bigint, event_time_millis bigint,
+    watermark bigint, score bigint, plays bigint
 """
 PLAYER_TOTALS = "user_id string, started_at timestamp, last_at timestamp, scores bigint, total_score bigint"
+REFRESHES = "tick bigint, rnk int, label string, value double, board string, batch_id bigint"
+
+
+def _by_total(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("merit", F.col("total_score"))
+
+
+def _by_hotness(averages: DataFrame) -> DataFrame:
+    hotness = F.when(F.col("long_term_avg") > 0, F.col("short_term_avg") / F.col("long_term_avg"))
+    # Equal ratios can differ in their last bit, which must not decide a tie.
+    return averages.withColumns({"hotness": hotness, "merit": F.round(hotness, 9)})
+
+
+def _by_share(teams: DataFrame) -> DataFrame:
+    share = F.when(F.col("team_total") > 0, F.col("player_total") / F.col("team_total"))
+    return teams.withColumns({"contrib_ratio": share, "merit": share})
+
+
+RANKINGS = {
+    "top_teams": Ranking("top_teams", "team_id", ["team_name", "team_id"], _by_total),
+    "top_players": Ranking("top_players", "user_id", ["user_id"], _by_total),
+    "hot_streaks": Ranking("hot_streaks", "user_id", ["user_id"], _by_hotness),
+    "team_mvps": Ranking("team_mvps", "team_id", ["user_id", "team_id"], _by_share),
+}
 
 
 def stream_top_teams(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the ten teams with the highest total score up to date. Every score counts, however late."""
-    output_dir = output_dir or new_run_dir(spark, "top-teams")
-    board_dir, checkpoint_dir = f"{output_dir}/top_teams", f"{output_dir}/checkpoints/top_teams"
-    session = session_with(spark, STATE_IN_ROCKSDB)
-    reader = session.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
-    scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
-    totals = scores.groupBy("team_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
-
-    def replace_board(changed: DataFrame, batch_id: int) -> None:
-        order = [F.desc("total_score"), F.asc("team_name"), F.asc("team_id")]
-        teams = _contenders(changed, batch_id, "team_id", order, board_dir, checkpoint_dir)
-        rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        teams.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*").write.parquet(board_dir, "overwrite")
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(replace_board)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
-    return spark.read.parquet(board_dir)
+    return _rank_totals(spark, data_dir, output_dir or new_run_dir(spark, "top-teams"), interval, "top_teams")
 
 
 def stream_top_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the ten players with the highest total score up to date. Every score counts, however late."""
-    output_dir = output_dir or new_run_dir(spark, "top-players")
-    board_dir, checkpoint_dir = f"{output_dir}/top_players", f"{output_dir}/checkpoints/top_players"
-    session = session_with(spark, STATE_IN_ROCKSDB)
-    reader = session.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
+    return _rank_totals(spark, data_dir, output_dir or new_run_dir(spark, "top-players"), interval, "top_players")
+
+
+def _rank_totals(spark: SparkSession, data_dir: str, output_dir: str, interval: str | None, board: str) -> DataFrame:
+    """Sums need neither the order of the log nor any Python, so these two boards are a plain streaming aggregate."""
+    ranking, checkpoint_dir = RANKINGS[board], f"{output_dir}/checkpoints/{board}"
+    reader = session_with(spark, STATE_IN_ROCKSDB).readStream.schema(GAME_SCORES)
+    reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
-    totals = scores.groupBy("user_id").agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
+    totals = scores.groupBy(ranking.key).agg(F.max("team_name").alias("team_name"), F.sum("score").alias("total_score"))
 
-    def replace_board(changed: DataFrame, batch_id: int) -> None:
-        order = [F.desc("total_score"), F.asc("user_id")]
-        players = _contenders(changed, batch_id, "user_id", order, board_dir, checkpoint_dir)
-        rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        players.orderBy(*order).limit(BOARD_SIZE).select(rank.alias("rnk"), "*").write.parquet(board_dir, "overwrite")
+    def stored(batch_id: int) -> DataFrame:
+        state = spark.read.format("statestore").option("batchId", batch_id).load(checkpoint_dir)
+        return state.select("key.*", "value.*").toDF(*totals.columns)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(replace_board)
+    writer = totals.writeStream.outputMode("update").foreachBatch(Standings(spark, ranking, output_dir, stored).update)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
-    return spark.read.parquet(board_dir)
-
-
-def _contenders(
-    changed: DataFrame, batch_id: int, key: str, order: Sequence[Column], board_dir: str, checkpoint_dir: str
-) -> DataFrame:
-    """The totals that can be on a board after a batch.
-
-    While no leader loses ground, these are the old leaders and the best of the totals that the batch changed, so the
-    work does not grow with the state. But a score can be negative. When a leader falls, anyone may have overtaken
-    them, and all totals are read from the state.
-    """
-    if batch_id == 0:
-        return changed
-    spark = changed.sparkSession
-    leaders = {row[key]: row.asDict() for row in read_if_exists(spark, board_dir, changed.schema).collect()}
-    # Twice the size of the board has room for every leader who scored and for a full board of others.
-    best_changes = changed.orderBy(F.col(key).isin(*leaders).desc(), *order).take(2 * BOARD_SIZE)
-    contenders = leaders | {row[key]: row.asDict() for row in best_changes}
-
-    # Names break ties, so a new name can cost a place too.
-    leaders_held = all(
-        contenders[leader]["total_score"] >= old["total_score"] and contenders[leader]["team_name"] == old["team_name"]
-        for leader, old in leaders.items()
-    )
-    if leaders_held and len(leaders) == BOARD_SIZE:
-        return spark.createDataFrame(pa.Table.from_pylist(list(contenders.values())), changed.schema)
-
-    state = spark.read.format("statestore").option("batchId", batch_id - 1).load(checkpoint_dir)
-    earlier = state.select("key.*", "value.*").toDF(*changed.columns)
-    return earlier.join(changed, key, "left_anti").unionByName(changed)
+    return read_board(spark, output_dir, board)
 
 
 def stream_team_mvps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Keep the ten team top scorers with the largest share of their team's total up to date.
 
     A batch updates the totals of its players, then the top scorers of their teams. Player and team totals come from the
-    same stored rows, so a share never mixes two moments.
+    same state, so a share never mixes two moments.
     """
     output_dir = output_dir or new_run_dir(spark, "team-mvps")
-    state_dir = f"{output_dir}/state/team_mvps"
-    reader = spark.readStream.schema(GAME_SCORES).option("maxBytesPerTrigger", BATCH_BYTES)
-    scores = reader.parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
-    member = ["team_id", "user_id"]
-
-    def update_board(batch: DataFrame, batch_id: int) -> None:
-        members = RunTable(spark, f"{state_dir}/members", MEMBER_STATE, member, [F.desc("batch_id")])
-        totals = (
-            batch.unionByName(members.read(matching=batch.select(member).distinct()).drop("batch_id"))
-            .groupBy(*member, "team_name")
-            .agg(F.sum("player_total").alias("player_total"))
-            .groupBy(member)
-            .agg(F.max("team_name").alias("team_name"), F.sum("player_total").alias("player_total"))
-        )
-        members.merge(totals.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-        teams = RunTable(spark, f"{state_dir}/teams", TEAM_STATE, ["team_id"], [F.desc("batch_id")])
-        changed = top_scorers(members.read(matching=batch.select("team_id").distinct()))
-        teams.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        board = rank_team_mvps(teams.read().drop("batch_id"), BOARD_SIZE)
-        board.write.parquet(f"{output_dir}/team_mvps", mode="overwrite")
-
-    points = scores.select(*member, "team_name", F.col("score").alias("player_total"))
-    writer = points.writeStream.foreachBatch(update_board)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoints/team_mvps").awaitTermination()
-    return spark.read.parquet(f"{output_dir}/team_mvps")
+    start_board(spark, data_dir, output_dir, "team_mvps", interval, batch_records).wait()
+    return read_board(spark, output_dir, "team_mvps")
 
 
 def stream_hot_streaks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Keep the ten players who score furthest above their own recent average up to date.
 
     A player's averages move on when the partition's watermark passes one of their scores. A score that is not newer
     than that one comes too late: it is left out, counted in the log and written to ``dropped_scores``.
-
-    The state has one row per player, with their averages and two kinds of entries. Those with ``plays`` sum the counted
-    scores of their last minute. The others only mark the times that can still make a later score too late.
     """
     output_dir = output_dir or new_run_dir(spark, "hot-streaks")
-    state_dir = f"{output_dir}/state/hot_streaks"
-    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
-    scores = scores.select("partition_id", "record_offset", "user_id", "event_time_millis", "score")
-    time = F.col("event_time_millis")
-    watermark = F.col("clock") - WATERMARK_DELAY_MS
-
-    def changed_players(batch: DataFrame, batch_id: int, remembered: DataFrame) -> DataFrame:
-        rows, clocks = advance_clocks(batch, "event_time_millis", f"{state_dir}/clocks", batch_id)
-        rows = rows.withColumn("plays", F.lit(1))
-        rows = rows.unionByName(remembered.select("user_id", F.inline("entries")), allowMissingColumns=True)
-
-        # A score takes effect when the watermark reaches it, or on arrival if it is behind the watermark already. In
-        # that order, a straggler is too late exactly when a score ahead of it is at least as new. Rows from the state
-        # have no clock, so they take effect at their own time.
-        keys, order = ["partition_id", "user_id"], ["takes_effect", "is_straggler", "record_offset"]
-        sliced = (
-            rows.withColumn("takes_effect", F.greatest(time, watermark))
-            .withColumn("is_straggler", F.coalesce(time <= watermark, F.lit(False)))
-            .drop("clock")
-            .repartitionByRange(*keys, *order)
-            .withColumn("slice", F.spark_partition_id())
-        )
-        # The slices are of even size whatever the skew. A sample cuts them, so they are stored to keep them fixed.
-        sliced.write.parquet(f"{state_dir}/staging", mode="overwrite")
-        sliced = spark.read.schema(sliced.schema).parquet(f"{state_dir}/staging")
-        dropped = (
-            with_running(sliced, {"newest": time}, F.max, keys=keys, order=order, block=F.col("slice"), exclusive=True)
-            .where(F.col("is_straggler") & (F.col("newest") >= time))
-            .select(batch.columns)
-        )
-        dropped.write.parquet(f"{output_dir}/dropped_scores/batch_id={batch_id}", mode="overwrite")
-        dropped = spark.read.schema(dropped.schema).parquet(f"{output_dir}/dropped_scores/batch_id={batch_id}")
-        logger.info("Batch %d dropped %d scores as late.", batch_id, dropped.count())
-
-        # Subtracting the few dropped scores from the sums is cheaper than joining them out of all the others.
-        retractions = dropped.withColumns({"score": -F.col("score").cast("bigint"), "plays": F.lit(-1)})
-        recent = (
-            last_long_term(sliced.select(retractions.columns).unionByName(retractions))
-            .groupBy(*keys, "event_time_millis", "age_ms")
-            .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
-        )
-        # Each time that the watermark has yet to pass, and the newest that it has passed. The clocks are one row per
-        # log partition; a shuffled join would send each partition's scores to a single task.
-        marks = (
-            sliced.join(F.broadcast(clocks), "partition_id")
-            .groupBy(*keys, F.when(time > watermark, time).alias("pending"))
-            .agg(F.max(time).alias("event_time_millis"))
-            .drop("pending")
-        )
-        entries = F.collect_list(F.struct("partition_id", "event_time_millis", "score", "plays"))
-        return (
-            recent.unionByName(marks, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(*term_averages(), F.lit(batch_id).alias("batch_id"), entries.alias("entries"))
+    start_board(spark, data_dir, output_dir, "hot_streaks", interval, batch_records).wait()
+    return read_board(spark, output_dir, "hot_streaks")
+
+
+def stream_leaderboard_refreshes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_records: int = BATCH_RECORDS,
+    boards: Sequence[str] = tuple(RANKINGS),
+) -> DataFrame:
+    """Keep all four boards live side by side, and record what the dashboard shows at every two-second refresh.
+
+    A score arrives at the greatest ``record_ts`` of its partition up to its offset, and a refresh covers what has
+    arrived by then. Only refreshes that cover a new score give rows. On the hot-streaks board a score counts only once
+    the watermark has passed it. Scores whose file comes after later refreshes are out arrive with the latest of those.
+
+    To run or stop one board by itself, name it in ``boards`` or call `start_board`.
+    """
+    output_dir = output_dir or new_run_dir(spark, "leaderboard-refreshes")
+    with ExitStack() as cleanup:
+        jobs = []
+        for board in boards:
+            jobs.append(start_board(spark, data_dir, output_dir, board, interval, batch_records, history=True))
+            cleanup.callback(jobs[-1].stop)
+        while jobs:
+            jobs = [job for job in jobs if not job.log_query.awaitTermination(0.1)]
+
+    # A batch can end in the middle of a tick. The next one then writes that refresh again.
+    last_write = F.max("batch_id").over(Window.partitionBy("board", "tick"))
+    return (
+        read_if_exists(spark, f"{output_dir}/refreshes", REFRESHES)
+        .withColumn("last_write", last_write)
+        .where((F.col("batch_id") == F.col("last_write")) & F.col("rnk").isNotNull())
+        .select(
+            F.timestamp_seconds(F.col("tick") * REFRESH_SECONDS).alias("refresh_at"),
+            "board",
+            F.col("rnk").cast("bigint"),
+            "label",
+            "value",
         )
+    )
 
-    def update_board(batch: DataFrame, batch_id: int) -> None:
-        players = RunTable(spark, f"{state_dir}/players", STREAK_STATE, ["user_id"], [F.desc("batch_id")])
-        # Judged again by a state that already holds them, the scores of a replayed batch would seem late.
-        if players.last_load < batch_id:
-            remembered = players.read(matching=batch.select("user_id").distinct())
-            players.merge(changed_players(batch, batch_id, remembered), batch_id)
-        rank_hot_streaks(players.read(), BOARD_SIZE).write.parquet(f"{output_dir}/hot_streaks", mode="overwrite")
 
-    writer = scores.writeStream.foreachBatch(update_board)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoints/hot_streaks").awaitTermination()
-    return spark.read.parquet(f"{output_dir}/hot_streaks")
+def start_board(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    board: str,
+    interval: str | None = None,
+    batch_records: int = BATCH_RECORDS,
+    history: bool = False,
+) -> KeyedJob:
+    """Start one board and return at once. With ``history`` it records its refreshes; keep that the same on restarts."""
+    job_dir, key = f"{output_dir}/checkpoints/{board}", RANKINGS[board].key
+    standings = Standings(spark, RANKINGS[board], output_dir, partial(read_state, spark, job_dir, ENTRY))
+
+    def rank(changes: DataFrame, batch_id: int) -> None:
+        if history:
+            standings.update_with_history(changes, batch_id)
+        else:
+            standings.update(changes.drop("tick"), batch_id)
+
+    def sum_scores(batch: DataFrame, batch_id: int) -> DataFrame:
+        scores = _timed(batch, batch_id, job_dir, history)[0] if history else batch.withColumn("tick", F.lit(0))
+        keys = ["team_id", "user_id"] if board == "team_mvps" else [key]
+        return scores.groupBy(*keys, "team_name", F.col("tick").cast("bigint")).agg(F.sum("score").alias("score"))
+
+    def rank_sums(changes: DataFrame, batch_id: int) -> None:
+        rank(staged(changes, f"{job_dir}/staging/changes") if history else changes, batch_id)
+
+    def rank_streaks(changes: DataFrame, batch_id: int) -> None:
+        changes, is_dropped = staged(changes, f"{job_dir}/staging/changes"), F.col("record_offset").isNotNull()
+        _set_aside(changes.where(is_dropped), f"{output_dir}/dropped_scores/judged_by=state", batch_id)
+        rank(changes.where(~is_dropped).select("user_id", "tick", "short_term_avg", "long_term_avg"), batch_id)
+
+    def keyed(rows: DataFrame, keys: Sequence[str], step: StatefulProcessor) -> DataFrame:
+        return rows.groupBy(*keys).transformWithState(step, step.output, "append", "none")
+
+    def top_scorers(sums: DataFrame) -> DataFrame:
+        squads = sums.withColumn("squad", F.pmod(F.hash("user_id"), F.lit(SQUADS)))
+        return keyed(keyed(squads, ["team_id", "squad"], SquadTotals()), [key], TopScorers(history))
+
+    def streaks(events: DataFrame) -> DataFrame:
+        players = keyed(events.where(F.col("kind") != "tick"), [key], RecentScores(history))
+        ticks = events.where(F.col("kind") == "tick").select("tick")
+        return players.unionByName(ticks, allowMissingColumns=True) if history else players
+
+    if board == "hot_streaks":
+        reduce = partial(_streak_events, job_dir=job_dir, output_dir=output_dir, history=history)
+        steps = reduce, STREAK_EVENTS, streaks, rank_streaks
+    elif board == "team_mvps":
+        steps = sum_scores, SCORE_SUMS, top_scorers, rank_sums
+    else:
+        steps = sum_scores, SCORE_SUMS, partial(keyed, keys=[key], step=Totals(key, history)), rank_sums
+    log = Log(f"{data_dir}/game_scores.parquet", GAME_SCORES)
+    return start_keyed_job(spark, log, job_dir, *steps, interval, batch_records)
+
+
+def _timed(batch: DataFrame, batch_id: int, job_dir: str, history: bool) -> tuple[DataFrame, DataFrame]:
+    """Add each score's ``clock`` and its ``tick``, which is zero without history. Also returns the clocks after it."""
+    times = {"clock": "event_time_millis"} | ({"arrival": "record_ts"} if history else {})
+    scores, clocks = advance_clocks(batch, times, f"{job_dir}/clocks", batch_id)
+    if not history:
+        return scores.withColumn("tick", F.lit(0).cast("bigint")), clocks
+    reached = None
+    if batch_id > 0:
+        earlier = saved_clocks(batch.sparkSession, clocks.schema, f"{job_dir}/clocks", batch_id - 1)
+        reached = earlier.agg(F.max(F.unix_micros("arrival"))).first()[0]
+    arrival = F.greatest(F.unix_micros(F.greatest("arrival", "record_ts")), F.lit(reached).cast("bigint"))
+    return scores.withColumn("tick", F.ceil(arrival / (REFRESH_SECONDS * 10**6))), clocks
+
+
+def _streak_events(batch: DataFrame, batch_id: int, job_dir: str, output_dir: str, history: bool) -> DataFrame:
+    """Drop the scores that the batch itself makes too late, and reduce the rest to the rows of `RecentScores`."""
+    time, watermark, is_straggler = F.col("event_time_millis"), F.col("watermark"), F.col("is_straggler")
+    keys, order = ["partition_id", "user_id"], ["takes_effect", "is_straggler", "record_offset"]
+    scores, clocks = _timed(batch, batch_id, job_dir, history)
+
+    # A score takes effect when the watermark reaches it, or on arrival if it is behind the watermark already. In that
+    # order, a straggler is too late exactly when a score ahead of it is at least as new.
+    scores = (
+        scores.select(*keys, "record_offset", time, "tick", F.col("score").cast("bigint"), "clock")
+        .withColumn("watermark", F.col("clock") - WATERMARK_DELAY_MS)
+        .withColumn("takes_effect", F.greatest(time, watermark))
+        .withColumn("is_straggler", F.coalesce(time <= watermark, F.lit(False)))
+        .drop("clock")
+        .repartitionByRange(*keys, *order)
+        .withColumn("slice", F.spark_partition_id())
+    )
+    # The slices are of even size whatever the skew. A sample cuts them, so they are stored to keep them fixed.
+    scores = staged(scores, f"{job_dir}/staging/scores").withColumn("plays", F.lit(1).cast("bigint"))
+    judged = with_running(scores, {"newest": time}, F.max, keys=keys, order=order, block=F.col("slice"), exclusive=True)
+    stragglers = staged(judged.where(is_straggler), f"{job_dir}/staging/stragglers")
+    is_dropped = F.coalesce(F.col("newest") >= time, F.lit(False))
+    _set_aside(stragglers.where(is_dropped), f"{output_dir}/dropped_scores/judged_by=batch", batch_id)
+
+    # Only a straggler that is no newer than the earlier batches can still be too late, which the state decides.
+    # Clocks are one row per log partition; a shuffled join would send each partition's scores to a single task.
+    earlier = saved_clocks(batch.sparkSession, clocks.schema, f"{job_dir}/clocks", batch_id - 1)
+    stragglers = stragglers.where(~is_dropped).join(F.broadcast(earlier), "partition_id", "left")
+    is_open = F.coalesce(time <= F.col("clock"), F.lit(False))
+    undecided = stragglers.where(is_open).select(*keys, "record_offset", time, "tick", watermark, "score", "plays")
+
+    columns = ["user_id", "event_time_millis", "tick", "score", "plays"]
+    punctual = _release(scores, batch_id, job_dir) if history else scores.where(~is_straggler)
+    counted = punctual.select(columns).unionByName(stragglers.where(~is_open).select(columns))
+    sums = (
+        (counted if history else last_long_term(counted))
+        .groupBy("user_id", time, "tick")
+        .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
+    )
+    # Each time that the watermark has yet to pass, and the newest that it has passed.
+    marks = (
+        scores.select(*keys, time)
+        .join(F.broadcast(clocks), "partition_id")
+        .withColumn("watermark", F.col("clock") - WATERMARK_DELAY_MS)
+        .groupBy(*keys, watermark, F.when(time > watermark, time).alias("pending"))
+        .agg(F.max(time).alias("event_time_millis"))
+        .drop("pending")
+    )
+    events = sums.withColumn("kind", F.lit("sum"))
+    others = {"mark": marks, "straggler": undecided} | ({"tick": scores.select("tick").distinct()} if history else {})
+    for kind, rows in others.items():
+        events = events.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return events
+
+
+def _release(scores: DataFrame, batch_id: int, job_dir: str) -> DataFrame:
+    """Sums of the punctual scores, each at the ``tick`` in which the watermark passes it. The rest wait for a batch."""
+    time = F.col("event_time_millis")
+    waiting = (
+        scores.where(~F.col("is_straggler"))
+        .groupBy("partition_id", "user_id", time)
+        .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
+    )
+    if batch_id > 0:
+        held_dir = f"{job_dir}/released/slot={(batch_id - 1) % 2}/is_held=true"
+        waiting = waiting.unionByName(read_if_exists(scores.sparkSession, held_dir, waiting.schema))
+    passed = scores.groupBy("partition_id", "tick").agg(
+        F.max(F.greatest("watermark", time - WATERMARK_DELAY_MS)).alias("event_time_millis")
+    )
+    # Going back in time, a score takes the earliest tick among the watermarks that are at or beyond it.
+    timeline = waiting.unionByName(passed, allowMissingColumns=True).withColumn("age", -time)
+    in_partition = {"keys": ["partition_id"], "order": ["age", "plays"], "block": F.shiftright("age", 16)}
+    released = with_running(timeline, {"tick": F.col("tick")}, F.min, **in_partition).dropna(subset="plays")
+    released = released.withColumn("is_held", F.col("tick").isNull().cast("string"))
+    return staged(released, f"{job_dir}/released/slot={batch_id % 2}", "is_held").where(F.col("is_held") == "false")
+
+
+def _set_aside(scores: DataFrame, folder: str, batch_id: int) -> None:
+    columns = ["partition_id", "record_offset", "user_id", "event_time_millis", "score"]
+    dropped = staged(scores.select(columns), f"{folder}/batch_id={batch_id}")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%d scores were dropped as late.", dropped.count())
 
 
 def stream_player_totals_ttl(
@@ -248,52 +331,60 @@ def stream_player_totals_ttl(
     output_dir: str | None = None,
     interval: str | None = None,
     idle_minutes: int = 60,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Keep running player totals, forgetting a player after an idle hour so that their next score starts from zero.
 
-    Arrival times stand in for the wall clock, so a replay gives the same totals at any speed. A total leaves the state
-    for the table ``ended_totals`` once the newest arrival is an idle time ahead of it. A lagging partition can still
-    bring scores from before then. They are stored as a total of their own, and joined with their neighbours on reading,
-    where Spark's session windows would discard them.
+    Arrival times stand in for the wall clock, so a replay gives the same totals at any speed. A timer moves a total
+    from the state to the table ``ended_totals`` once the newest arrival is an idle time ahead of it. A lagging
+    partition can still bring scores from before then. They are stored as a total of their own, and joined with their
+    neighbours on reading, where Spark's session windows would discard them.
     """
+    if idle_minutes < 1:
+        raise ValueError("The idle time must be at least a minute.")
     output_dir = output_dir or new_run_dir(spark, "player-totals")
-    state_dir, ended_dir = f"{output_dir}/state/player_totals", f"{output_dir}/ended_totals"
+    job_dir, ended_dir = f"{output_dir}/checkpoints/player_totals", f"{output_dir}/ended_totals"
     idle = timedelta(minutes=idle_minutes)
-    scores = spark.readStream.schema(GAME_SCORES).parquet(f"{data_dir}/game_scores.parquet", recursiveFileLookup=True)
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    step = ExpiringTotal(idle // timedelta(microseconds=1))
+    clock, arrival = AtomicTable(spark, f"{job_dir}/clock", "now bigint"), F.unix_micros("record_ts")
+
+    def spells(batch: DataFrame, batch_id: int) -> DataFrame:
+        # A watermark cannot start before the epoch.
+        before = max((row["now"] for row in clock.read()), default=10**6)
+        now = batch.agg(F.greatest(F.max(arrival), F.lit(before))).first()[0]
+        clock.replace([{"now": now}])
         # No pause within one period is long enough to end a total, so its scores are added up before the shuffle.
-        period = F.floor(F.unix_seconds("record_ts") / idle.total_seconds())
-        spells = (
-            batch.groupBy("user_id", period.alias("period"))
+        return (
+            batch.groupBy("user_id", F.floor(arrival / step.idle).alias("period"))
             .agg(
-                F.min("record_ts").alias("started_at"),
-                F.max("record_ts").alias("last_at"),
+                F.min(arrival).alias("started_at"),
+                F.max(arrival).alias("last_at"),
                 F.count("*").alias("scores"),
                 F.sum("score").alias("total_score"),
             )
+            .withColumn("now", F.lit(now).cast("bigint"))
             .drop("period")
         )
-        if batch_id > 0:
-            held = spark.read.schema(PLAYER_TOTALS).parquet(f"{state_dir}/running/slot={(batch_id - 1) % 2}")
-            spells = spells.unionByName(held)
-        _join_spells(spells, idle).write.parquet(f"{state_dir}/staging", mode="overwrite")
-
-        totals = spark.read.schema(PLAYER_TOTALS).parquet(f"{state_dir}/staging")
-        has_ended = F.col("last_at") + idle <= totals.agg(F.max("last_at")).scalar()
-        totals.where(has_ended).write.parquet(f"{ended_dir}/batch_id={batch_id}", mode="overwrite")
-        running = totals.where(~has_ended).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        running.write.parquet(f"{state_dir}/running/slot={batch_id % 2}", mode="overwrite")
-
-    writer = scores.select("user_id", "score", "record_ts").writeStream.foreachBatch(add_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoints/player_totals").awaitTermination()
 
-    slots = read_if_exists(spark, f"{state_dir}/running", f"{PLAYER_TOTALS}, batch_id bigint")
-    running = slots.where(F.col("batch_id") == slots.agg(F.max("batch_id")).scalar())
-    stored = read_if_exists(spark, ended_dir, PLAYER_TOTALS).unionByName(running, allowMissingColumns=True)
-    now = slots.agg(F.max("last_at")).scalar()
-    return _join_spells(stored, idle).withColumn("expired", F.col("last_at") + idle <= now)
+    def expire(rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("time", F.timestamp_micros("now")).withWatermark("time", "1 millisecond")
+        return timed.groupBy("user_id").transformWithState(step, step.output, "append", "EventTime")
+
+    def with_instants(totals: DataFrame) -> DataFrame:
+        return totals.withColumns({name: F.timestamp_micros(name) for name in ("started_at", "last_at")})
+
+    def store(ended: DataFrame, batch_id: int) -> None:
+        with_instants(ended).write.parquet(f"{ended_dir}/batch_id={batch_id}", mode="overwrite")
+
+    log, schema = Log(f"{data_dir}/game_scores.parquet", GAME_SCORES), f"{step.output}, now bigint"
+    job = start_keyed_job(spark, log, job_dir, spells, schema, expire, store, interval, batch_records)
+    job.wait()
+
+    totals = read_if_exists(spark, ended_dir, PLAYER_TOTALS).drop("batch_id")
+    if job.inbox.last_load >= 0:
+        totals = totals.unionByName(with_instants(read_state(spark, job_dir, ENTRY)))
+    now = F.timestamp_micros(F.lit(max((row["now"] for row in clock.read()), default=0)))
+    return _join_spells(totals, idle).withColumn("expired", F.col("last_at") + idle <= now)
 
 
 def _join_spells(spells: DataFrame, idle: timedelta) -> DataFrame:

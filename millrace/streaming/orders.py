@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,8 +31,9 @@ from millrace.plans.orders import (
     window_end,
 )
 from millrace.sources.schemas import ORDER_TOPICS
-from millrace.sources.tables import accumulate, new_run_dir, read_if_exists
-from millrace.streaming import BATCH_BYTES
+from millrace.sources.tables import accumulate, new_run_dir, read_if_exists, staged
+from millrace.streaming import BATCH_BYTES, BATCH_RECORDS
+from millrace.streaming.logs import Log, follow_log
 
 logger = logging.getLogger(__name__)
 
@@ -166,13 +167,14 @@ def orders_publish_json(
 
 
 def stream_late_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Send each order that missed its window's grace period to ``late_orders``, and the rest to ``on_time_orders``."""
     output_dir = output_dir or new_run_dir(spark, "late-orders")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(
-        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
-    )
 
     def split(batch: DataFrame, batch_id: int) -> None:
         orders, _ = _orders_with_clocks(batch, batch_id, "bid_ts", output_dir)
@@ -181,9 +183,7 @@ def stream_late_orders(
         on_time.write.parquet(f"{output_dir}/on_time_orders/batch_id={batch_id}", mode="overwrite")
         _late_records(judged).write.parquet(f"{output_dir}/late_orders/batch_id={batch_id}", mode="overwrite")
 
-    writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(split)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    _follow_orders(spark, data_dir, output_dir, split, interval, batch_records)
     return spark.read.parquet(f"{output_dir}/late_orders").select(
         "partition_id", "record_offset", *ORDER_FIELDS, F.col("record_value").alias("late_json")
     )
@@ -195,6 +195,7 @@ def stream_supplier_stats_grace(
     output_dir: str | None = None,
     interval: str | None = None,
     grace: timedelta = LATENESS,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Keep supplier totals per window up to date as they grow. Orders past the grace period go to ``late_orders``.
 
@@ -203,9 +204,6 @@ def stream_supplier_stats_grace(
     if grace < timedelta(0):
         raise ValueError("The grace period must not be negative.")
     output_dir = output_dir or new_run_dir(spark, "supplier-stats-grace")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(
-        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
-    )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         orders, _ = _orders_with_clocks(batch, batch_id, "bid_ts", output_dir)
@@ -222,9 +220,7 @@ def stream_supplier_stats_grace(
         )
         accumulate(sums, f"{output_dir}/totals", ["window_end", "supplier"], "epoch_hour", batch_id)
 
-    writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(add_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    _follow_orders(spark, data_dir, output_dir, add_batch, interval, batch_records)
 
     schema = "window_end timestamp, supplier string, total_price double, count bigint"
     bounds = {"window_start": F.col("window_end") - WINDOW, "window_end": F.col("window_end")}
@@ -240,12 +236,13 @@ def stream_supplier_stats_lateness(
     interval: str | None = None,
     lateness: timedelta = LATENESS,
     idle_after: timedelta = IDLE_AFTER,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Emit supplier totals when the watermark passes their window, and correct them within the allowed lateness.
 
     This is the stream of `stream_supplier_emissions`, read so that the last write of each window and supplier wins.
     """
-    emissions = _emit_totals(spark, data_dir, output_dir, interval, lateness, idle_after)
+    emissions = _emit_totals(spark, data_dir, output_dir, interval, lateness, idle_after, batch_records)
     totals = emissions.groupBy(WINDOW_KEY).agg(*[F.max_by(name, "revision").alias(name) for name in MEASURES])
     return totals.select(
         _utc_text(F.col("window_end") - WINDOW).alias("window_start"),
@@ -264,6 +261,7 @@ def stream_supplier_emissions(
     interval: str | None = None,
     lateness: timedelta = LATENESS,
     idle_after: timedelta = IDLE_AFTER,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Append supplier totals to ``emissions`` as the watermark passes their window, and a revision for each correction.
 
@@ -274,7 +272,7 @@ def stream_supplier_emissions(
     When the input runs out, what is still held is written to ``at_end_of_input``. It also stays in the state, so a run
     with more input replaces that table and carries on as if it had never stopped.
     """
-    return _emit_totals(spark, data_dir, output_dir, interval, lateness, idle_after).select(
+    return _emit_totals(spark, data_dir, output_dir, interval, lateness, idle_after, batch_records).select(
         (F.col("window_end") - WINDOW).alias("window_start"),
         "window_end",
         "supplier",
@@ -292,15 +290,13 @@ def _emit_totals(
     interval: str | None,
     lateness: timedelta,
     idle_after: timedelta,
+    batch_records: int,
 ) -> DataFrame:
     """Run the stream that `stream_supplier_emissions` describes, and return all its ``EMISSIONS``."""
     if lateness < timedelta(0) or idle_after < timedelta(0):
         raise ValueError("The allowed lateness and the idle time must not be negative.")
     output_dir = output_dir or new_run_dir(spark, "supplier-emissions")
     emissions_dir = f"{output_dir}/emissions"
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(
-        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
-    )
     tick = F.col("tick")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -348,9 +344,7 @@ def _emit_totals(
         writer = _revisions(released, emissions_dir, batch_id).write.partitionBy("epoch_hour", "batch_id")
         writer.option("partitionOverwriteMode", "dynamic").parquet(emissions_dir, mode="overwrite")
 
-    writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(add_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    _follow_orders(spark, data_dir, output_dir, add_batch, interval, batch_records)
 
     sums = read_if_exists(spark, f"{output_dir}/state/*/sums", f"{EMISSIONS}, is_held boolean, batch_id int")
     last_batch = sums.agg(F.max("batch_id")).first()[0] or 0
@@ -410,6 +404,7 @@ def stream_supplier_stats_final(
     lateness: timedelta = LATENESS,
     partitions: int | None = None,
     keep_open: bool = False,
+    batch_records: int = BATCH_RECORDS,
 ) -> DataFrame:
     """Append one total per supplier and window when the watermark passes the window, and never revise it.
 
@@ -427,9 +422,12 @@ def stream_supplier_stats_final(
     if partitions is None and (interval or keep_open):
         raise ValueError("A total is final only when all partitions have passed it, so say how many there are.")
     output_dir = output_dir or new_run_dir(spark, "supplier-stats-final")
-    records = spark.readStream.schema(ORDER_TOPICS).parquet(
-        f"{data_dir}/order_topics.parquet", recursiveFileLookup=True
-    )
+    if partitions is None:
+        # A backlog may take several batches, and the first need not hear from every partition.
+        records = spark.read.schema(ORDER_TOPICS).parquet(f"{data_dir}/order_topics.parquet", recursiveFileLookup=True)
+        records = records.where(F.col("topic") == JSON_TOPIC)
+        if records.count() > batch_records:
+            partitions = records.select("partition_id").distinct().count()
     closing_dir = f"{output_dir}/totals/batch_id=-1"
     has_ended = not read_if_exists(spark, closing_dir, WINDOW_SUMS).isEmpty()
 
@@ -462,9 +460,7 @@ def stream_supplier_stats_final(
         due = windows.where(F.col("window_end") <= watermark)
         due.write.parquet(f"{output_dir}/totals/batch_id={batch_id}", mode="overwrite")
 
-    writer = records.where(F.col("topic") == JSON_TOPIC).writeStream.foreachBatch(add_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    _follow_orders(spark, data_dir, output_dir, add_batch, interval, batch_records)
 
     progress = spark.read.schema(PROGRESS).parquet(f"{output_dir}/progress")
     last_batch, dropped = progress.agg(F.max("batch_id"), F.sum("dropped")).first()
@@ -479,20 +475,23 @@ def stream_supplier_stats_final(
     return totals.select(start, "window_end", "supplier", total_price(), "count")
 
 
+def _follow_orders(
+    spark: SparkSession, data_dir: str, output_dir: str, process: Callable, interval: str | None, batch_records: int
+) -> None:
+    """Pass the JSON order topic to ``process`` in order, batch by batch, until it is used up or the job is stopped."""
+    log = Log(f"{data_dir}/order_topics.parquet", ORDER_TOPICS, F.col("topic") == JSON_TOPIC)
+    follow_log(spark, log, f"{output_dir}/checkpoint", process, interval, batch_records).awaitTermination()
+
+
 def _orders_with_clocks(records: DataFrame, batch_id: int, time: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Decode a batch and stamp its orders with their ``clock``. Also returns each partition's clock after the batch.
 
     Both steps are costly and read more than once. They are staged as tables rather than cached, because a cached
     shuffle keeps all its partitions and a small batch would then write a file for each.
     """
-    spark = records.sparkSession
-    orders = timed_orders(records)
-    orders.write.parquet(f"{output_dir}/staging/decoded", mode="overwrite")
-    orders = spark.read.schema(orders.schema).parquet(f"{output_dir}/staging/decoded")
-
-    stamped, clocks = advance_clocks(orders, time, f"{output_dir}/clocks", batch_id)
-    stamped.write.parquet(f"{output_dir}/staging/stamped", mode="overwrite")
-    return spark.read.schema(stamped.schema).parquet(f"{output_dir}/staging/stamped"), clocks
+    orders = staged(timed_orders(records), f"{output_dir}/staging/decoded")
+    stamped, clocks = advance_clocks(orders, {"clock": time}, f"{output_dir}/clocks", batch_id)
+    return staged(stamped, f"{output_dir}/staging/stamped"), clocks
 
 
 def _late_records(judged: DataFrame) -> DataFrame:

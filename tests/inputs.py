@@ -1,5 +1,6 @@
 """Input tables that tests build, and a way to interrupt streams."""
 
+import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -32,7 +33,17 @@ class Inputs:
         named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
         folder = Path(self.dir) / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(named, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(pa.Table.from_pylist(named, schema), folder / "_draft")
+        (folder / "_draft").rename(folder / f"part-{len(list(folder.glob('part*')))}.parquet")
+        return self.dir
+
+    def add_backlog(self, table: str, rows: Sequence[tuple], files: int) -> str:
+        """Add rows as consecutive files whose modification times run backwards, as they may after a copy."""
+        for part in range(files):
+            self.add(table, rows[len(rows) * part // files : len(rows) * (part + 1) // files][::-1])
+        for age, file in enumerate(sorted((Path(self.dir) / f"{table}.parquet").iterdir())):
+            os.utime(file, (file.stat().st_mtime - 60 * age,) * 2)
         return self.dir
 
     def feed(self, table: str, batches: Sequence[Sequence], run: Callable[[], DataFrame], output_dir: str) -> DataFrame:
@@ -48,9 +59,15 @@ class Inputs:
 def forget_last_commit(folder: str) -> None:
     """Leave the checkpoints in a folder as a crash between a batch's writes and its commit would."""
     for commits in Path(folder).rglob("commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+        if batches := [int(path.name) for path in commits.iterdir() if path.name.isdigit()]:
+            (commits / str(max(batches))).unlink()
+            (commits / f".{max(batches)}.crc").unlink(missing_ok=True)
+
+
+def batches_taken(folder: str) -> int:
+    """How many batches the one log that is followed in a folder has been cut into."""
+    (progress,) = Path(folder).rglob("admission/progress")
+    return max(row["first_batch"] + row["batches"] for row in pq.read_table(progress).to_pylist())
 
 
 def undo_job_commits(folder: str) -> None:

@@ -1,5 +1,6 @@
 import json
 import random
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from millrace.plans import change_capture, change_capture_sql
 from millrace.streaming import change_capture as streams
 from millrace.streaming import final_results_sql
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.inputs import at, forget_last_commit, thirds, undo_job_commits
+from tests.inputs import at, batches_taken, forget_last_commit, thirds, undo_job_commits
 
 BATCH_JOBS = {
     change_capture.cdc_change_log: change_capture_sql.CHANGE_LOG,
@@ -129,21 +130,62 @@ def test_archive_has_every_record_once_in_ordered_files_that_do_not_overlap(spar
         assert all(earlier[1] < later[0] for earlier, later in pairwise(sorted(ranges)))
 
 
-def test_records_behind_the_highest_offset_are_archived_or_set_aside(spark, inputs, output_dir):
+@pytest.mark.parametrize("job", [streams.stream_cdc_archive, streams.stream_order_status_rates])
+def test_a_backlog_is_drained_in_several_batches_with_the_same_rows(spark, inputs, output_dir, job):
+    size = 400 if job is streams.stream_cdc_archive else 120
+    result = job(spark, inputs.add_backlog("shop_changes", odd_changes(), files=7), output_dir, batch_records=size)
+    expected = run_sql(ALL_JOBS[job], inputs.dir)
+    columns = [name for name in result.columns if name != "start_offset"]
+    assert_same_rows(result.select(columns), expected.select(columns))
+    assert batches_taken(output_dir) >= 3
+
+
+def test_a_resend_never_counts_and_one_change_is_one_row_for_the_state(spark, inputs, output_dir, monkeypatch):
+    jobs, start = [], streams.start_keyed_job
+    monkeypatch.setattr(streams, "start_keyed_job", lambda *arguments: jobs.append(start(*arguments)) or jobs[-1])
+    history = [change(n, "orders", str(n), n, "c", {}) for n in range(2000)]
+    resent = [change(2000 + n, "orders", "7", 7, "c", {}) for n in range(50)]
+    for batch in history, [*resent, change(3000, "orders", "7", 3000, "u", {"status": "Shipped"})]:
+        rates = streams.stream_order_status_rates(spark, inputs.add("shop_changes", batch), output_dir)
+    assert tuples(rates, "new_orders", "shipped", "cancelled") == [(2000, 1, 0)]
+    progress = jobs[-1].keyed_query.recentProgress
+    lookups = sum(operator.customMetrics["rocksdbGetCount"] for batch in progress for operator in batch.stateOperators)
+    assert sum(batch.numInputRows for batch in progress) == 2 and lookups <= 5
+
+
+def test_records_behind_the_highest_offset_are_archived_even_if_a_repair_is_cut_short(spark, inputs, output_dir):
     def deliver(*offsets):
-        inputs.add("shop_changes", [change(offset, "orders", "a", offset, "c") for offset in offsets])
+        inputs.add("shop_changes", [change(offset, "re:views", "a", offset, "c") for offset in offsets])
         return streams.stream_cdc_archive(spark, inputs.dir, output_dir)
 
     deliver(5, 6, 8)
-    expected = [(1, 1), (2, 1), (5, 5), (6, 5), (8, 5), (9, 9)]
-    assert tuples(deliver(1, 2, 6, 7, 9), "record_offset", "start_offset") == expected
+    expected = [(1, 1), (2, 1), (5, 5), (6, 5), (7, 5), (8, 5), (9, 9)]
+    assert tuples(deliver(1, 2, 6, 7, 7, 9), "record_offset", "start_offset") == expected
+
+    # The crash comes after the old file is gone and before the new one is in its place.
+    (file,) = Path(output_dir).glob("archive/*/*/start_offset=5/part-*")
+    repaired = file.read_text()
+    file.unlink()
     forget_last_commit(output_dir)
     replayed = streams.stream_cdc_archive(spark, inputs.dir, output_dir)
     assert tuples(replayed, "record_offset", "start_offset") == expected
-    assert (7, True) in tuples(spark.read.parquet(f"{output_dir}/stragglers"), "record_offset", "is_set_aside")
+    (file,) = Path(output_dir).glob("archive/*/*/start_offset=5/part-*")
+    assert file.read_text() == repaired and [json.loads(line)["offset"] for line in file.open()] == [5, 6, 7, 8]
+
+
+def test_a_repeat_opens_one_file_and_rewrites_none(spark, inputs, output_dir):
+    rows = [change(n, table, "a", n, "c") for n in range(50) for table in ("orders", "users")]
+    streams.stream_cdc_archive(spark, inputs.add("shop_changes", rows), output_dir, records_per_file=10)
+    files = set(Path(output_dir).glob("archive/*/*/*/part-*"))
+    (needed,) = Path(output_dir).glob("archive/*orders/*/start_offset=20/part-*")
+    # Whoever opens one of these now fails on its checksum.
+    for file in [*files - {needed}, *Path(output_dir).glob("index/block=[!2]/*/part-*")]:
+        file.write_bytes(file.read_bytes()[::-1])
+    streams.stream_cdc_archive(spark, inputs.add("shop_changes", [rows[46]]), output_dir, records_per_file=10)
+    assert len(files) == 10 and set(Path(output_dir).glob("archive/*/*/*/part-*")) == files
 
 
-def test_one_update_leaves_the_files_of_a_snapshot_alone(spark, inputs, output_dir):
+def test_one_update_leaves_a_snapshot_alone_and_reading_both_shuffles_nothing(spark, inputs, output_dir, capsys):
     inputs.add("shop_changes", [change(n, "users", str(n), 1, "r", {"city": "Ash"}) for n in range(500)])
     streams.stream_cdc_replica(spark, inputs.dir, output_dir)
     snapshot = set(Path(output_dir).glob("users/runs/*/part-*"))
@@ -152,8 +194,10 @@ def test_one_update_leaves_the_files_of_a_snapshot_alone(spark, inputs, output_d
     streams.stream_cdc_replica(spark, inputs.dir, output_dir)
     files = set(Path(output_dir).glob("users/runs/*/part-*"))
     assert snapshot < files and spark.read.parquet(*map(str, files - snapshot)).count() == 1
-    cities = streams.read_replica(spark, output_dir, "users").groupBy("city").count()
-    assert tuples(cities) == [("Ash", 499), ("Elm", 1)]
+    users = streams.read_replica(spark, output_dir, "users")
+    assert Counter(row.city for row in users.collect()) == {"Ash": 499, "Elm": 1}
+    users.explain()
+    assert "Exchange" not in capsys.readouterr().out and spark.catalog.listTables() == []
 
 
 def test_archive_embeds_json_and_quotes_other_text(spark, inputs, output_dir):

@@ -1,6 +1,5 @@
 import random
 from bisect import bisect_left, bisect_right
-from pathlib import Path
 
 import pytest
 
@@ -8,7 +7,7 @@ from millrace.plans import leaderboards, leaderboards_sql
 from millrace.streaming import final_results_sql
 from millrace.streaming import leaderboards as streams
 from tests.comparing import assert_same_rows, records, run_sql, tuples
-from tests.inputs import at, thirds
+from tests.inputs import at, batches_taken, thirds
 
 BATCH_JOBS = {
     leaderboards.top_teams: leaderboards_sql.TOP_TEAMS,
@@ -171,11 +170,15 @@ def test_a_partition_that_lags_by_hours_loses_no_score(spark, inputs, output_dir
     assert tuples(totals, "user_id", "scores", "expired") == [("a", 3, True), ("b", 2, False), ("lagging", 1, True)]
 
 
-@pytest.mark.parametrize("job, rows_written", [(streams.stream_hot_streaks, 1), (streams.stream_team_mvps, 2)])
-def test_a_batch_of_one_score_writes_only_the_state_that_it_changes(spark, inputs, output_dir, job, rows_written):
-    job(spark, inputs.add("game_scores", [score(n, f"player-{n}", team=str(n // 3)) for n in range(90)]), output_dir)
-    before = set(Path(output_dir).glob("state/*/*/runs/*/part-*"))
-    board = job(spark, inputs.add("game_scores", [score(90, "player-80", 9, millis=30_000, team="26")]), output_dir)
-    after = set(Path(output_dir).glob("state/*/*/runs/*/part-*"))
-    assert before < after and spark.read.parquet(*map(str, after - before)).count() == rows_written
-    assert tuples(board, "rnk", "user_id")[0] == (1, "player-80")
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (streams.stream_hot_streaks, final_results_sql.HOT_STREAKS_WITHOUT_LATE_SCORES),
+        (streams.stream_player_totals_ttl, final_results_sql.EXPIRING_PLAYER_TOTALS),
+    ],
+    ids=["hot_streaks", "totals"],
+)
+def test_a_backlog_is_drained_in_several_batches_with_the_same_rows(spark, inputs, output_dir, job, sql):
+    result = job(spark, inputs.add_backlog("game_scores", odd_scores(), files=7), output_dir, batch_records=510)
+    assert_same_rows(result, run_sql(sql, inputs.dir))
+    assert batches_taken(output_dir) == 3

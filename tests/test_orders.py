@@ -12,7 +12,7 @@ from millrace.plans import orders, orders_sql
 from millrace.streaming import final_results_sql
 from millrace.streaming import orders as streams
 from tests.comparing import assert_same_rows, records, run_sql, tuples
-from tests.inputs import at, thirds
+from tests.inputs import at, batches_taken, thirds
 
 BATCH_JOBS = {
     orders.order_lateness_tags: orders_sql.LATENESS_TAGS,
@@ -92,6 +92,25 @@ def test_streams_survive_restarts_and_replays(spark, inputs, output_dir, job):
     assert_same_rows(result, run_sql(RESUMING_JOBS[job], inputs.dir))
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (streams.stream_late_orders, final_results_sql.LATE_ORDERS),
+        (streams.stream_supplier_stats_grace, final_results_sql.TOTALS_WITHIN_GRACE),
+        (streams.stream_supplier_stats_lateness, final_results_sql.TOTALS_WITHIN_LATENESS),
+        (streams.stream_supplier_emissions, final_results_sql.SUPPLIER_EMISSIONS),
+        (streams.stream_supplier_stats_final, final_results_sql.FINAL_TOTALS),
+    ],
+    ids=["late", "grace", "lateness", "emissions", "final"],
+)
+def test_a_backlog_is_drained_in_several_batches_with_the_same_rows(spark, inputs, output_dir, job, sql):
+    rows = odd_records()
+    size = sum(row[0] == orders.JSON_TOPIC for row in rows) // 3 + 5
+    result = job(spark, inputs.add_backlog("order_topics", rows, files=7), output_dir, batch_records=size)
+    assert_same_rows(result, run_sql(sql, inputs.dir))
+    assert batches_taken(output_dir) == 3
+
+
 def test_final_totals_are_appended_once_and_close_with_the_input(spark, inputs, output_dir):
     def run(keep_open=True):
         return streams.stream_supplier_stats_final(spark, inputs.dir, output_dir, partitions=3, keep_open=keep_open)

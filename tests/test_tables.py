@@ -68,16 +68,25 @@ def test_a_run_table_keeps_few_runs_and_ignores_repeated_and_failed_loads(spark,
         return spark.range(first, last + 1, numPartitions=1).withColumn("version", F.lit(version))
 
     table().merge(rows(0, 99, 0), load=0)
-    (snapshot,) = table().runs
+    snapshot = set(Path(output_dir).glob("runs/*/part-*"))
     for load in range(1, 7):
         table().merge(rows(load, load + 1, load), load)
     table().merge(rows(0, 9, 99), load=6)
     with pytest.raises(Exception, match="lost"):
         table().merge(rows(0, 9, F.when(F.col("id") < 9, 99).otherwise(F.raise_error("lost"))), load=7)
 
-    assert table().runs[0] == snapshot and len(table().runs) <= 4
+    assert snapshot < set(Path(output_dir).glob("runs/*/part-*")) and len(table().current["runs"]) <= 4
     assert dict(tuples(table().read())) == {n: min(n, 6) if n <= 7 else 0 for n in range(100)}
-    assert tuples(table().read(matching=spark.range(3, 5))) == [(3, 3), (4, 4)]
+
+
+def test_superseded_runs_outlast_one_load_and_then_go(spark, output_dir):
+    table = tables.RunTable(spark, output_dir, "id long, version int", ["id"], [F.desc("version")])
+    for version in range(12):
+        earlier = table.read()
+        table.merge(spark.range(50).withColumn("version", F.lit(version)))
+        assert set(tuples(earlier, "version")) <= {(version - 1,)}
+    assert tuples(table.read()) == [(n, 11) for n in range(50)]
+    assert spark.read.parquet(f"{output_dir}/runs/*").count() <= 5 * 50
 
 
 def test_a_private_session_inherits_settings_and_changes_none(spark):
