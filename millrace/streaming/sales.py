@@ -1,63 +1,126 @@
 """The sales dashboard's cards and charts, kept for every refresh from a stream of order items.
 
-An item counts however late it arrives, so there is no watermark that could close a window. Instead each batch is
-stored in the form the dashboard needs, and the refreshes that it bears on are recomputed from the stored minutes
-around it.
+An item counts however late it arrives, so there is no watermark that could close a window. Instead every stored refresh
+keeps exact sums beside its rounded values. A batch works out what it adds to each refresh in its reach, and that is
+merged into the hours that hold them. No item is ever read a second time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
-from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.parsing import parse_instant
-from millrace.plans.sales import (
-    CHARTS,
-    LOOKBACK_TICKS,
-    REFRESH,
-    cards_per_refresh,
-    covered_items,
-    revenue_per_refresh,
-)
+from millrace.plans.sales import CHARTS, LOOKBACK_TICKS, REFRESH, covered_items
 from millrace.sources.schemas import SHOP_ORDER_ITEMS, SHOP_PRODUCTS, SHOP_USERS
-from millrace.sources.tables import MAX_FILES_PER_TASK, new_run_dir, read_if_exists, upsert
+from millrace.sources.tables import MAX_FILES_PER_TASK, accumulate, new_run_dir, read_if_exists, staged
 from millrace.streaming import BATCH_BYTES
 
-TICKS_PER_MINUTE = timedelta(minutes=1) // REFRESH
+TICKS_PER_HOUR = timedelta(hours=1) // REFRESH
+BLOCKS_PER_HOUR = TICKS_PER_HOUR // LOOKBACK_TICKS
 
-# How many minutes apart an item and a refresh can be if the item bears on its values or their changes.
-REACH_MINUTES = LOOKBACK_TICKS // TICKS_PER_MINUTE + 1
-
-# A long backlog is recomputed in steps of this many minutes, which bounds the folders that one step names.
-MINUTES_PER_STEP = 1440
+CARDS = """
+    refresh_at timestamp, num_orders bigint, num_order_items bigint, total_sales bigint,
+    delta_orders bigint, delta_order_items bigint, delta_sales bigint
+"""
+BARS = "refresh_at timestamp, chart string, rnk int, label string, revenue bigint"
+COUNTED_ORDERS = "order_id string, block bigint, ticks bigint, batch_id bigint, epoch_hour bigint"
 
 
 def stream_dashboard_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the order, item and sales cards of every refresh, with their changes since the refresh before."""
-    output_dir = output_dir or new_run_dir(spark, "dashboard-metrics")
-    reader = spark.readStream.schema(SHOP_ORDER_ITEMS).option("maxBytesPerTrigger", BATCH_BYTES)
-    items = reader.parquet(f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True)
+    """Keep the order, item and sales cards of every refresh, with their changes since the refresh before.
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        # Read anew for every batch, so that users who have just signed up are known.
-        users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
-        products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
-        sales = covered_items(batch, users, products).select("first_tick", "last_tick", "order_id", "sales")
-        _correct_refreshes(batch, batch_id, sales, cards_per_refresh, ["refresh_at"], output_dir)
+    Distinct orders do not add up by themselves. So ticks form blocks as long as the lookback, and ``counted_orders``
+    notes for each order and block, one bit per tick, where the order has been counted. A batch adds the other bits.
+    """
+    output_dir = output_dir or new_run_dir(spark, "dashboard-metrics")
+    orders_dir, block, ticks = f"{output_dir}/counted_orders", F.col("block"), F.col("ticks")
+
+    def add_items(items: DataFrame, batch_id: int) -> None:
+        first, last = (F.floor(F.col(end) / LOOKBACK_TICKS) for end in ("first_tick", "last_tick"))
+        covered = (
+            items.withColumn("block", F.explode(F.sequence(first, last)))
+            .withColumn("ticks", _bits_below(F.col("last_tick") + 1) - _bits_below(F.col("first_tick")))
+            .groupBy("order_id", block, ticks)
+            .agg(F.count("*").alias("items"), F.sum("sales").alias("sales"))
+        )
+        covered = staged(covered, f"{output_dir}/staging")
+        blocks = [row.block for row in covered.select("block").distinct().collect()]
+        hours = {number // BLOCKS_PER_HOUR for number in blocks}
+
+        orders = covered.dropna(subset="order_id").select("order_id", block, ticks)
+        orders = orders.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # What an interrupted attempt has appended is of this batch, and so does no harm.
+        is_earlier = F.col("batch_id") < batch_id
+        earlier = (
+            read_if_exists(spark, orders_dir, COUNTED_ORDERS, "epoch_hour", hours)
+            .where(is_earlier & block.between(min(blocks, default=0), max(blocks, default=0)))
+            .join(orders, ["order_id", "block"], "left_semi")
+            .select(orders.columns)
+        )
+        counted = F.bit_or(F.when(is_earlier, ticks).otherwise(0))
+        fresh = (
+            orders.unionByName(earlier)
+            .groupBy("order_id", block)
+            .agg((F.bit_or(ticks) - counted).alias("ticks"), F.lit(1).alias("orders"))
+        )
+        increments = _card_increments(fresh.unionByName(covered, allowMissingColumns=True))
+        # The refresh after a block's last one changes too.
+        touched = hours | {(number + 1) // BLOCKS_PER_HOUR for number in blocks}
+        accumulate(increments, f"{output_dir}/refreshes", ["tick"], "epoch_hour", batch_id, touched, _with_cards)
+
+        orders = orders.withColumn("epoch_hour", F.floor(block / BLOCKS_PER_HOUR))
+        if len(hours) > MAX_FILES_PER_TASK:
+            orders = orders.hint("rebalance", "epoch_hour")
+        orders.write.partitionBy("epoch_hour").parquet(orders_dir, mode="append")
+
+    _follow_items(spark, data_dir, output_dir, add_items, interval)
+    return read_if_exists(spark, f"{output_dir}/refreshes", CARDS).drop("epoch_hour")
+
+
+def _bits_below(tick: Column) -> Column:
+    """One bit for each tick of the row's ``block`` that comes before a given tick."""
+    count = F.least(F.greatest(tick - F.col("block") * LOOKBACK_TICKS, F.lit(0)), F.lit(LOOKBACK_TICKS))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), count.cast("int")) - 1
+
+
+def _card_increments(covered: DataFrame) -> DataFrame:
+    """What ``orders``, ``items`` and ``sales`` at the ``ticks`` of a ``block`` add to each refresh and to the next."""
+    cards, is_own = ["orders", "items", "sales"], F.col("ticks_later") == 0
+
+    def total(card: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(card))), F.lit(0))
+
+    return (
+        covered.groupBy("block", "ticks")
+        .agg(*[F.sum(card).alias(card) for card in cards])
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_TICKS - 1))))
+        .where(F.getbit("ticks", "bit") == 1)
+        .withColumn("ticks_later", F.explode(F.lit([0, 1])))
+        .groupBy((F.col("block") * LOOKBACK_TICKS + F.col("bit") + F.col("ticks_later")).alias("tick"))
+        .agg(
+            *[total(card, is_own).alias(card) for card in cards],
+            *[total(card, ~is_own).alias(f"{card}_before") for card in cards],
+        )
+        .withColumn("epoch_hour", F.floor(F.col("tick") / TICKS_PER_HOUR))
+    )
 
-    writer = items.drop("id", "status").writeStream.foreachBatch(add_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
 
-    schema = """
-        refresh_at timestamp, num_orders bigint, num_order_items bigint, total_sales bigint,
-        delta_orders bigint, delta_order_items bigint, delta_sales bigint
-    """
-    return spark.read.schema(schema).parquet(f"{output_dir}/refreshes").drop("epoch_hour")
+def _with_cards(sums: DataFrame) -> DataFrame:
+    sales, sales_before = (F.round(name).cast("bigint") for name in ("sales", "sales_before"))
+    return sums.withColumns(
+        {
+            "refresh_at": F.timestamp_seconds(F.col("tick") * REFRESH.seconds),
+            "num_orders": F.col("orders"),
+            "num_order_items": F.col("items"),
+            "total_sales": sales,
+            "delta_orders": F.col("orders") - F.col("orders_before"),
+            "delta_order_items": F.col("items") - F.col("items_before"),
+            "delta_sales": sales - sales_before,
+        }
+    )
 
 
 def stream_dashboard_revenue(
@@ -65,56 +128,45 @@ def stream_dashboard_revenue(
 ) -> DataFrame:
     """Keep the revenue charts by country and by traffic source of every refresh."""
     output_dir = output_dir or new_run_dir(spark, "dashboard-revenue")
+    reach, bar = ["first_tick", "last_tick"], ["tick", "chart", "label"]
+
+    def add_items(items: DataFrame, batch_id: int) -> None:
+        sums = items.unpivot([*reach, "sales"], CHARTS, "chart", "label").groupBy(*reach, "chart", "label")
+        sums = staged(sums.agg(F.sum("sales").alias("sales")), f"{output_dir}/staging")
+        hours = sums.select(F.explode(F.array(*[F.floor(F.col(end) / TICKS_PER_HOUR) for end in reach]))).distinct()
+        increments = sums.select(F.explode(F.sequence(*reach)).alias("tick"), "chart", "label", "sales")
+        increments = increments.withColumn("epoch_hour", F.floor(F.col("tick") / TICKS_PER_HOUR))
+        touched = [hour for (hour,) in hours.collect()]
+        accumulate(increments, f"{output_dir}/refreshes", bar, "epoch_hour", batch_id, touched, _with_bars)
+
+    _follow_items(spark, data_dir, output_dir, add_items, interval)
+    return read_if_exists(spark, f"{output_dir}/refreshes", BARS).drop("epoch_hour")
+
+
+def _with_bars(sums: DataFrame) -> DataFrame:
+    largest_first = Window.partitionBy("tick", "chart").orderBy(F.desc("sales"), F.asc_nulls_last("label"))
+    return sums.withColumns(
+        {
+            "refresh_at": F.timestamp_seconds(F.col("tick") * REFRESH.seconds),
+            "rnk": F.row_number().over(largest_first),
+            "revenue": F.round("sales").cast("bigint"),
+        }
+    )
+
+
+def _follow_items(
+    spark: SparkSession, data_dir: str, output_dir: str, add: Callable[[DataFrame, int], None], interval: str | None
+) -> None:
+    """Pass the `covered_items` of each batch to ``add``, until the input is used up or the job is stopped."""
     reader = spark.readStream.schema(SHOP_ORDER_ITEMS).option("maxBytesPerTrigger", BATCH_BYTES)
     items = reader.parquet(f"{data_dir}/shop_order_items.parquet", recursiveFileLookup=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # Read anew for every batch, so that users who have just signed up are known.
         users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
         products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
-        sales = (
-            covered_items(batch, users, products)
-            .groupBy("first_tick", "last_tick", *CHARTS)
-            .agg(F.sum("sales").alias("sales"))
-        )
-        _correct_refreshes(batch, batch_id, sales, revenue_per_refresh, ["refresh_at", "chart", "rnk"], output_dir)
+        add(covered_items(batch, users, products), batch_id)
 
     writer = items.drop("id", "status").writeStream.foreachBatch(add_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-
-    schema = "refresh_at timestamp, chart string, rnk int, label string, revenue bigint"
-    return spark.read.schema(schema).parquet(f"{output_dir}/refreshes").drop("epoch_hour")
-
-
-def _correct_refreshes(
-    batch: DataFrame,
-    batch_id: int,
-    sales: DataFrame,
-    per_refresh: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    output_dir: str,
-) -> None:
-    """Store a batch's sales under the minute they were made in, then recompute and upsert every refresh in reach."""
-    spark = batch.sparkSession
-    created = batch.select(F.floor(F.unix_seconds(parse_instant(F.col("created_at"))) / 60).alias("minute"))
-    minutes = {row.minute for row in created.distinct().collect()} - {None}
-
-    minute = F.floor((F.col("last_tick") - LOOKBACK_TICKS) / TICKS_PER_MINUTE)
-    sales = sales.withColumns({"minute": minute, "batch_id": F.lit(batch_id)})
-    if len(minutes) > MAX_FILES_PER_TASK:
-        sales = sales.hint("rebalance", "minute")
-    writer = sales.write.partitionBy("minute", "batch_id").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{output_dir}/sales", mode="overwrite")
-
-    in_reach = {minute + offset for minute in minutes for offset in range(REACH_MINUTES + 1)}
-    for stale in batched(sorted(in_reach), MINUTES_PER_STEP):
-        needed = {minute - offset for minute in stale for offset in range(REACH_MINUTES + 1)}
-        refreshes = (
-            per_refresh(read_if_exists(spark, f"{output_dir}/sales", sales.schema, "minute", needed))
-            .withColumn("minute", F.floor(F.col("tick") / TICKS_PER_MINUTE))
-            .where(F.col("minute").isin(*stale))
-            .withColumn("refresh_at", F.timestamp_seconds(F.col("tick") * REFRESH.seconds))
-            .withColumn("epoch_hour", F.floor(F.col("minute") / 60))
-            .drop("tick", "minute")
-        )
-        upsert(refreshes, f"{output_dir}/refreshes", keys, "epoch_hour", touched={minute // 60 for minute in stale})

@@ -1,6 +1,7 @@
 import math
 import random
 from datetime import timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,27 @@ def test_late_items_correct_stored_refreshes_across_restarts(spark, shop, output
     assert_same_rows(result, run_sql(STREAM_JOBS[job], shop.dir))
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_a_late_item_touches_only_the_hour_of_its_refreshes(spark, shop, output_dir, job):
+    items = [(f"i{n}", f"o{n // 4}", 1, 1, None, 2.5, at(30 * n).isoformat()) for n in range(350)]
+    before = set(tuples(job(spark, shop.add("shop_order_items", items), output_dir)))
+    folders, files = set(Path(output_dir).glob("*/epoch_hour=*")), set(Path(output_dir).glob("*/epoch_hour=*/part-*"))
+    middle = f"epoch_hour={int(at(3600).timestamp()) // 3600}"
+    # Whoever opens a file of another hour now fails.
+    saved = {file: file.read_bytes() for file in files if file.parent.name != middle}
+    for file, content in saved.items():
+        file.write_bytes(content[::-1])
+    shop.add("shop_order_items", [("late", "o40", 2, 1, None, 9.0, at(5001).isoformat())])
+    result = job(spark, shop.dir, output_dir)
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+    assert_same_rows(result, run_sql(STREAM_JOBS[job], shop.dir))
+    changed = {row[0] for row in before ^ set(tuples(result))}
+    assert at(5005) == min(changed) and max(changed) <= at(5305)
+    assert set(Path(output_dir).glob("*/epoch_hour=*")) == folders and not list(Path(output_dir).glob("*/epoch*/*/"))
+
+
 def test_summary_by_hand_and_without_sales(spark, shop):
     items = [("i1", "o1", 1, 10.04), ("i2", "o1", 2, 20.0), ("i3", "o2", 1, 15.0)]
     shop.add("shop_order_items", [(*item[:3], 1, "Cancelled", item[3], at(0).isoformat()) for item in items])
