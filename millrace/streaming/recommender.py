@@ -1,7 +1,9 @@
 """The live recommender: a LinUCB trainer that publishes models, and a stream of visits that is served from them."""
 
 import json
+import threading
 import uuid
+from contextlib import AbstractContextManager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,7 @@ from millrace.sources.schemas import (
 )
 from millrace.sources.tables import new_run_dir, read_if_exists, session_with
 from millrace.streaming import BATCH_BYTES
+from millrace.streaming.keyed import INBOX_POLLING, Inbox, catch_up
 
 # The trainer's state is 2 KB per product however many events there are, and every batch commits every partition of it.
 FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": 8}
@@ -80,17 +83,24 @@ def feedback_publish_avro(
     return decoded.where(F.col("status") == "ok").select("record_key", *feedback.columns)
 
 
-def start_trainer(lines: DataFrame, feedback: DataFrame, output_dir: str, interval: str | None) -> StreamingQuery:
+def start_trainer(
+    lines: DataFrame,
+    feedback: DataFrame,
+    output_dir: str,
+    interval: str | None,
+    store_lock: AbstractContextManager = nullcontext(),
+) -> StreamingQuery:
     """Start training on a stream of history lines and a stream of feedback, publishing to the store ``models``.
 
     Sums do not depend on the order of their events, so the two streams are simply united. The state store keeps the
     sums, counts every event exactly once, and hands over only the products that a batch changed. A matrix is therefore
-    inverted once per batch, not once per event.
+    inverted once per batch, not once per event. The models are published while holding ``store_lock``.
     """
     events = parse_history(lines).drop("line_no").unionByName(usable_events(feedback))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        publish_models(solve(product_statistics(changed)), f"{output_dir}/models")
+        with store_lock:
+            publish_models(solve(product_statistics(changed)), f"{output_dir}/models")
 
     writer = event_sums(events).writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -134,8 +144,10 @@ def stream_live_recommendations(
 ) -> DataFrame:
     """Recommend for a stream of visits with the newest models, and feed the visitors' reactions back to the trainer.
 
-    A batch is served in slices of ``visit_time``, oldest first, and the trainer catches up after each. So even within a
-    backlog, a visit is served with everything that earlier slices taught, and never from a store in mid-write.
+    The trainer is a second query that runs beside the recommender from start to end, so it also learns from outside
+    feedback while no visit comes. A batch is served in slices of ``visit_time``, oldest first, and each slice waits for
+    the trainer to take the feedback of the one before. So even within a backlog, a visit is served with everything that
+    earlier slices taught, and never from a store in mid-write.
 
     A visitor's reactions come from ``visit_reactions``. Where that has nothing, a reaction is known only for a product
     that the visit was really shown. Among the recommended products with a known reaction, in order of rank, the first
@@ -145,14 +157,15 @@ def stream_live_recommendations(
     one that was fed back.
     """
     output_dir = output_dir or new_run_dir(spark, "live-recommendations")
-    session = session_with(spark, FEW_STATE_PARTITIONS)
+    session = session_with(spark, FEW_STATE_PARTITIONS | INBOX_POLLING)
+    inbox, store_lock = Inbox(spark, f"{output_dir}/inbox", FEEDBACK_EVENTS), threading.Lock()
     options = {"maxBytesPerTrigger": BATCH_BYTES, "recursiveFileLookup": True}
     lines = session.readStream.schema(TRAINING_LOG).options(**options).parquet(f"{data_dir}/training_log.parquet")
     feedback = (
         session.readStream.schema(FEEDBACK_EVENTS)
         .options(**options)
         .parquet(f"{data_dir}/feedback_events.parquet")
-        .unionByName(session.readStream.schema(FEEDBACK_EVENTS).parquet(f"{output_dir}/feedback/*/*/*"))
+        .unionByName(inbox.stream(session))
     )
     visits = spark.readStream.schema(SHOP_VISITS).options(**options).parquet(f"{data_dir}/shop_visits.parquet")
     schema = "visit_id bigint, rnk int, product_id bigint, score double"
@@ -162,15 +175,16 @@ def stream_live_recommendations(
         observed = F.filter("shown", lambda entry: entry.product_id == product)
         return F.when(F.col("would_click").isNotNull(), F.array(stated)).otherwise(observed)
 
-    def serve_slice(requests: DataFrame, folder: str) -> None:
+    def serve_slice(requests: DataFrame, folder: str) -> DataFrame:
         # The trainer may have learnt from a slice that is then replayed, so both writes only add what is missing. They
         # go to a new folder, since an append would also commit the files that a crashed attempt left behind.
         attempt = f"attempt={uuid.uuid4()}"
         served_dir, feedback_dir = f"{output_dir}/recommendations/{folder}", f"{output_dir}/feedback/{folder}"
         products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
         unserved = requests.join(read_if_exists(spark, served_dir, schema), "visit_id", "left_anti")
-        best = recommend(unserved, products, read_models(spark, f"{output_dir}/models"), TOP_K, ALPHA)
-        best.write.parquet(f"{served_dir}/{attempt}")
+        with store_lock:
+            best = recommend(unserved, products, read_models(spark, f"{output_dir}/models"), TOP_K, ALPHA)
+            best.write.parquet(f"{served_dir}/{attempt}")
 
         ranking = F.sort_array(F.collect_list(F.struct("rnk", "product_id")))["product_id"]
         offers = spark.read.schema(schema).parquet(served_dir).groupBy("visit_id").agg(ranking.alias("offered"))
@@ -178,6 +192,7 @@ def stream_live_recommendations(
         events = feedback_of_visits(requests.join(offers, "visit_id").withColumn("shown", reactions))
         unsent = events.join(read_if_exists(spark, feedback_dir, events.schema), "visit_id", "left_anti")
         unsent.write.parquet(f"{feedback_dir}/{attempt}")
+        return spark.read.schema(FEEDBACK_EVENTS).parquet(feedback_dir).drop("attempt")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         users = spark.read.schema(SHOP_USERS).parquet(f"{data_dir}/shop_users.parquet")
@@ -189,14 +204,19 @@ def stream_live_recommendations(
         staging = requests.hint("rebalance", "slice").write.partitionBy("slice")
         staging.option("partitionOverwriteMode", "static").parquet(f"{output_dir}/staging", mode="overwrite")
         requests = spark.read.schema(requests.schema).parquet(f"{output_dir}/staging")
-        for (number,) in sorted(requests.select("slice").distinct().collect()):
-            serve_slice(requests.where(F.col("slice") == number), f"batch_id={batch_id}/slice={number}")
-            start_trainer(lines, feedback, output_dir, interval=None).awaitTermination()
-
-    start_trainer(lines, feedback, output_dir, interval=None).awaitTermination()
-    writer = visits.writeStream.foreachBatch(serve)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoints/recommender").awaitTermination()
+        for place, (number,) in enumerate(sorted(requests.select("slice").distinct().collect())):
+            events = serve_slice(requests.where(F.col("slice") == number), f"batch_id={batch_id}/slice={number}")
+            inbox.put(events, batch_id << 32 | place)
+            catch_up(trainer)
+
+    trainer = start_trainer(lines, feedback, output_dir, interval or "0 seconds", store_lock)
+    try:
+        catch_up(trainer)
+        writer = visits.writeStream.foreachBatch(serve)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{output_dir}/checkpoints/recommender").awaitTermination()
+    finally:
+        trainer.stop()
 
     served = read_if_exists(spark, f"{output_dir}/recommendations", f"{schema}, batch_id bigint")
     rewards = read_if_exists(

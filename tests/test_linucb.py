@@ -244,7 +244,9 @@ def test_an_absurd_context_spoils_only_its_own_model(spark, shop):
     assert {row[0] for row in tuples(linucb.recommend_top_five(spark, shop.dir), "product_id")}.isdisjoint({9, 10})
 
 
-def test_live_visits_are_served_with_what_earlier_visits_taught(spark, shop, output_dir):
+def test_live_visits_are_served_with_what_earlier_visits_taught(spark, shop, output_dir, monkeypatch):
+    trainers, start = [], streams.start_trainer
+    monkeypatch.setattr(streams, "start_trainer", lambda *arguments: trainers.append(start(*arguments)) or trainers[-1])
     shop.add("feedback_events", odd_feedback())
     would_click = {n: [None, *PRODUCTS[n % 5 :: 5]] if n % 4 else [] for n in range(0, 60, 3)}
     shop.add("visit_reactions", [*would_click.items(), (1, None), (999, [1])])
@@ -275,5 +277,6 @@ def test_live_visits_are_served_with_what_earlier_visits_taught(spark, shop, out
             models[str(product)].learn(x, reward)
 
     assert tuples(served.drop("score")) == sorted(expected)
+    assert len(slices) > len(trainers) == 2 and not any(trainer.isActive for trainer in trainers)
     published = tuples(linucb.read_models(spark, f"{output_dir}/models"), "product_id", "events")
     assert dict(published) == {product: model.events for product, model in models.items() if model.events}
