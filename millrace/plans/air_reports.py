@@ -25,6 +25,8 @@ REGISTRY = """
 
 # The served versions among predictions that were stored without a registry.
 UNREGISTERED_VERSIONS = {"champion": "2", "challenger": "3"}
+UNREGISTERED_HISTORY = {"1", *UNREGISTERED_VERSIONS.values()}
+MAX_VERSIONS = 1000
 
 # No forecast runs on Christmas Eve and Christmas Day, so this is when the forecast on offer is at its oldest.
 LAST_HOLIDAY = date(2025, 12, 25)
@@ -243,12 +245,24 @@ def air_hindcast(
 
 
 def air_error_pivot(
-    spark: SparkSession, data_dir: str, last_days: int = 30, versions: Sequence[str] = ("1", "2", "3")
+    spark: SparkSession, data_dir: str, last_days: int = 30, versions: Sequence[str] | None = None
 ) -> DataFrame:
-    """Tabulate the recent mean absolute error with one row per lead and one column per model version."""
+    """Tabulate the recent mean absolute error with one row per lead and one column per model version.
+
+    By default the versions are those of the stored predictions, oldest first. Predictions that were stored without a
+    registry always get a column for each of their three versions.
+    """
+    if versions is None:
+        predictions = read_if_exists(spark, f"{data_dir}/air_predictions.parquet", AIR_PREDICTIONS)
+        stored = {row[0] for row in predictions.select("model_version").dropna().distinct().take(MAX_VERSIONS + 1)}
+        if len(stored) > MAX_VERSIONS:
+            raise ValueError(f"There are more than {MAX_VERSIONS} model versions; name those to show.")
+        stored = UNREGISTERED_HISTORY if stored <= UNREGISTERED_HISTORY else stored
+        versions = sorted(stored, key=lambda version: (len(version), version))
     scores = air_hindcast(spark, data_dir, last_days)
     table = scores.groupBy("lead_days").pivot("model_version", list(versions)).max("mae")
-    return table.withColumnsRenamed({version: f"v{version.removeprefix('v')}" for version in versions})
+    # A bare number gets the prefix of a registered version, unless that name is taken.
+    return table.withColumnsRenamed({v: f"v{v}" for v in versions if not v.startswith("v") and f"v{v}" not in versions})
 
 
 def air_champion_challenger(

@@ -175,3 +175,14 @@ def test_reports_are_empty_before_the_first_forecast(spark, inputs, odd_dir, job
 def test_a_reversed_range_is_swapped(spark, odd_dir):
     days = air_reports.air_observed_range(spark, odd_dir, start=hour(5).date(), end=hour(3).date())
     assert set(tuples(days, "day")) == {(hour(day).date(),) for day in (3, 4, 5)}
+
+
+def test_the_error_table_takes_its_columns_from_the_stored_versions(spark, sample_dir, tmp_path):
+    predictions = spark.read.parquet(f"{sample_dir}/air_predictions.parquet")
+    renamed = predictions.replace({"1": "v9", "2": "v10", "3": "v11"}, subset="model_version")
+    renamed.write.parquet(f"{tmp_path}/air_predictions.parquet")
+    for table in ("air_observations", "weather_forecasts"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
+    errors = air_reports.air_error_pivot(spark, str(tmp_path))
+    assert errors.columns == ["lead_days", "v9", "v10", "v11"]
+    assert tuples(errors) == tuples(air_reports.air_error_pivot(spark, sample_dir))
