@@ -33,6 +33,7 @@ from millrace.sources.tables import new_run_dir
 
 COUNTERS = 2**20
 COUNTER_BLOCKS = 64
+TASKS_PER_BRANCH = 1024
 SHINGLES_PER_GROUP = 2**18
 # Prefixes are listed with one more shingle for every so many of their own; see `assign_cells`.
 PREFIX_PER_EXTRA = 4
@@ -236,18 +237,22 @@ def measure_commonness(texts: DataFrame, shingle_words: int) -> np.ndarray:
             np.add.at(counts[0], _counter_of(words), np.uint32(1))
             np.add.at(counts[1], _counter_of(shingles[places]), np.uint32(1))
         if counts.any():
-            blocks = [block.tobytes() for block in counts.reshape(COUNTER_BLOCKS, -1)]
+            blocks = [block.tobytes() for block in counts.astype(np.float32).reshape(COUNTER_BLOCKS, -1)]
             yield pa.record_batch({"block": np.arange(COUNTER_BLOCKS), "counts": blocks})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * COUNTERS // COUNTER_BLOCKS)
         for batch in batches:
             for part in batch["counts"]:
-                total += np.frombuffer(part.as_buffer(), np.uint32)
+                total += np.frombuffer(part.as_buffer(), np.float32)
         yield pa.record_batch({"block": batch["block"][:1], "counts": [total.astype(np.float32).tobytes()]})
 
     schema = "block long, counts binary"
-    totals = texts.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
+    # Every input task sends all its counters, so they are added up in two levels.
+    partial = texts.select("text").mapInArrow(count, schema)
+    partial = partial.withColumn("branch", F.floor(F.spark_partition_id() / TASKS_PER_BRANCH))
+    branches = partial.groupBy("block", "branch").applyInArrow(add_up, schema)
+    totals = branches.groupBy("block").applyInArrow(add_up, schema)
     counts = np.zeros((COUNTER_BLOCKS, 2 * COUNTERS // COUNTER_BLOCKS), np.float32)
     for row in totals.collect():
         counts[row["block"]] = np.frombuffer(row["counts"], np.float32)
