@@ -31,6 +31,8 @@ MAX_SQUARED_LENGTH = 2**51
 # Rounding in a sum of square roots stays far below this share of it, so it never eliminates a subtree.
 TOLERANCE = 1e-9
 
+TRIPLETS = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
+
 HARD_NEGATIVES_SQL = """
 WITH usable AS (
     SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
@@ -103,8 +105,7 @@ def mine_hard_negatives(
         raise ValueError("At least one positive and one negative must be asked for.")
     vectors, count = integer_vectors(embeddings, is_anchor, scale)
     if count == 0:
-        schema = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
-        return embeddings.sparkSession.createDataFrame([], schema)
+        return embeddings.sparkSession.createDataFrame([], TRIPLETS)
     index = build_index(vectors, count, shard_vectors)
     anchors = vectors.where(F.col("is_anchor")).select(F.col("vec_id").alias("query_id"), "label", "vector")
 
@@ -133,7 +134,7 @@ def mine_hard_negatives(
 
 
 def integer_vectors(embeddings: DataFrame, is_anchor: Column, scale: float) -> tuple[DataFrame, int]:
-    """The rows that take part, as ``vec_id``, ``label``, ``is_anchor`` and a ``vector`` of integers; and their count."""
+    """The rows that take part, as ``vec_id``, ``label``, ``is_anchor`` and an integer ``vector``; and their count."""
     ensure_checkpoint_dir(embeddings.sparkSession)
     vector, longest = F.col("vector"), math.sqrt(MAX_SQUARED_LENGTH)
     too_long = F.raise_error("A vector is too long for exact scores at this scale.")
@@ -196,7 +197,8 @@ def build_index(vectors: DataFrame, count: int, shard_vectors: int) -> Index:
         vec_id array<long>, label array<long>, components array<int>, nodes array<array<double>>
     """
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shard_counts)[F.col("subtree").cast("int")])
-    shards = placed.withColumn("shard", shard).groupBy("subtree", "shard").applyInArrow(build_shard, schema).checkpoint()
+    shards = placed.withColumn("shard", shard).groupBy("subtree", "shard").applyInArrow(build_shard, schema)
+    shards = shards.checkpoint()
 
     bounds = (
         shards.select("subtree", F.posexplode(F.arrays_zip("least", "greatest")))

@@ -139,7 +139,7 @@ def mix_sources(
         .withColumn("selected", F.col("slot").isNotNull() & ((F.col("slot") < mixture_end) | epoch_is_earned))
         .where((F.col("epoch") == 0) | F.col("selected"))
     )
-    added = ["weight", "epoch", "start", "piece_start", "piece_size", "block", "release", "deadline", "slot", "selected"]
+    added = ["weight", "epoch", "start", "piece_start", "piece_size", "block", *turn, "slot", "selected"]
     carried = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return scheduled.select(*carried, *added)
 

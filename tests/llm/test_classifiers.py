@@ -71,7 +71,8 @@ def test_a_language_is_learnt_from_all_over_its_texts(spark):
     rows = [(1, f"{prose(rng, 'greek', 20_000)} {prose(rng, 'up', 20_000)}", "mixed")]
     docs = documents(spark, [*rows, (2, prose(rng, "down", 500), "plain")], ", lang string")
     texts = documents(spark, [(n, prose(rng, lang, 40)) for n, lang in enumerate(SYLLABLES)])
-    found = tuples(language.identify_languages(texts, language.fit_language_model(docs)), "doc_id", "lang_pred", "score")
+    model = language.fit_language_model(docs)
+    found = tuples(language.identify_languages(texts, model), "doc_id", "lang_pred", "score")
     assert [row[1] for row in found] == ["mixed", "plain", "mixed"] and min(row[2] for row in found) > 0.9
 
 

@@ -39,7 +39,8 @@ def test_a_factor_of_one_is_exact_and_larger_ones_trade_recall(spark, dimension)
 
     def recall_and_work(relaxation):
         scored = spark.sparkContext.accumulator(0)
-        found = tuples(neighbours.search_trees(trees, queries, 20, relaxation, pairs_scored=scored), "query_id", "vec_id")
+        search = neighbours.search_trees(trees, queries, 20, relaxation, pairs_scored=scored)
+        found = tuples(search, "query_id", "vec_id")
         assert len(set(found)) == len(expected)
         return len({(row[0], row[2]) for row in expected}.intersection(found)) / len(expected), scored.value
 
