@@ -24,12 +24,17 @@ from pyspark.sql.types import StructType
 MAX_FILES_PER_TASK = 8
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder that all executors share. Only a local session may leave ``spark.checkpoint.dir`` unset."""
     context = spark.sparkContext
     shared_dir = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared_dir is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared_dir = tempfile.mkdtemp(prefix="millrace-")
     if context.getCheckpointDir() is None:

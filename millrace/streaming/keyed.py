@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sources.tables import read_if_exists, session_with
+from millrace.sources.tables import is_local, read_if_exists, session_with
 from millrace.streaming.logs import Log, follow_log
 
 STATE_IN_ROCKSDB = {
@@ -112,6 +112,10 @@ def start_keyed_job(
     """
     inbox = Inbox(spark, f"{job_dir}/inbox", schema)
     session = session_with(spark, STATE_IN_ROCKSDB | INBOX_POLLING | KEYED_STEPS_IN_A_ROW)
+    if is_local(spark):
+        # Every batch commits every partition of the state, and one machine gains nothing from more than it has cores.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        session.conf.set("spark.sql.shuffle.partitions", min(partitions, spark.sparkContext.defaultParallelism))
     writer = apply_state(inbox.stream(session)).writeStream.outputMode(output_mode).foreachBatch(publish)
     keyed_query = writer.start(checkpointLocation=f"{job_dir}/keyed")
 
