@@ -11,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.sources.tables import is_local
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, FIRST_MULTIPLIER, SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -115,6 +117,12 @@ def surviving_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder without a scheme on a cluster, where every task would take it for one on its own disk."""
+    if ":/" not in folder and not is_local(spark):
+        raise ValueError(f"Give {folder} as a full URI, such as hdfs:///data or, for a shared mount, file:///data.")
+
+
 def resolve_file(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for an absolute path or URI as Spark spells it."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", uri)))
@@ -159,7 +167,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def keep_best(best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray):
+def keep_best(
+    best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray
+) -> None:
     """Merge candidates into the given rows of two tables of winners: highest score first, ties to the smaller id."""
     changed, k = np.unique(rows), best_scores.shape[1]
     rows = np.concatenate([np.repeat(changed, k), rows])

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm.common import bounded, published_file, resolve_file
+from millrace.llm.common import bounded, published_file, require_shared, resolve_file
 from millrace.sources.tables import new_run_dir
 
 ID_BYTES = 4
@@ -195,12 +195,13 @@ def write_token_shards(
     determined by its range of ids, so a task that is run again writes the same file.
 
     Args:
-        output_dir: A new folder that all executors share, as an absolute path or a URI.
+        output_dir: A new folder that all executors share. On a cluster, it must be a URI.
         plane_bits: 8 for byte planes or 1 for bit planes. Byte planes are smaller for natural text.
     """
     if plane_bits not in (1, 8) or chunk_ids < 1:
         raise ValueError("A plane holds one bit or one byte of each id, and a chunk at least one id.")
     spark = docs.sparkSession
+    require_shared(spark, output_dir)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.common import published_file, resolve_file
+from millrace.llm.common import published_file, require_shared, resolve_file
 from millrace.sources.tables import new_run_dir
 
 INDEX = "file string, offset long, length long, url string, payload_digest string, page_id long, record_type string"
@@ -75,9 +75,10 @@ def write_archives(
     as given. Other columns are ignored, and no rows give an empty index and no archive.
 
     Args:
-        output_dir: A new folder that all executors share, as an absolute path or a URI.
+        output_dir: A new folder that all executors share. On a cluster, it must be a URI.
         captured_at: The date of all records; by default, now.
     """
+    require_shared(pages.sparkSession, output_dir)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     salts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     payload = F.coalesce("html", F.lit("")).cast("binary")

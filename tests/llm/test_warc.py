@@ -4,6 +4,7 @@ import hashlib
 import re
 from contextlib import suppress
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
@@ -96,3 +97,10 @@ def test_a_lost_attempt_neither_leaves_a_partial_file_nor_spoils_a_whole_one(tmp
 def test_no_pages_give_no_archive(spark, output_dir):
     warc.write_archives(pages(spark, []), output_dir)
     assert tuples(warc.read_archives(spark, output_dir)) == [] == list(Path(output_dir).glob("*.warc.gz"))
+
+
+def test_a_cluster_refuses_a_folder_that_each_executor_would_take_for_its_own():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    common.require_shared(cluster, "hdfs:///archives")
+    with pytest.raises(ValueError, match="full URI"):
+        warc.write_archives(SimpleNamespace(sparkSession=cluster), "/archives")
