@@ -28,7 +28,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from millrace.llm.common import bounded, published_file, require_shared, resolve_file
 from millrace.sources.tables import new_run_dir
@@ -57,6 +57,9 @@ SEPARABLE_STEPS = [
         {"type": "Sequence", "pretokenizers": [WORD_SPLIT, {**BYTE_LEVEL, "use_regex": False}]},
     ),
 ]
+# Those steps leave such a word in one piece. At most they drop its space and put it in lower case.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+WORDS_PER_CALL = 2048
 
 # Ids in the shard, ids per chunk, planes per chunk, bits per plane, and the format's signature.
 FOOTER = "<QIBB8s"
@@ -118,6 +121,12 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # A tokenizer whose tokens can reach across the cuts gets whole texts instead.
         self.by_word = is_separable(json.loads(definition))
+        if self.by_word:
+            self.bare = Tokenizer(self.tokenizer.model)
+            self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            vocabulary, suffix = self.bare.get_vocab(), self.tokenizer.model.end_of_word_suffix or ""
+            self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.token_bytes[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """Each text's ids and the end id."""
@@ -129,12 +138,17 @@ class WordEncoder:
         memo_rows = np.full(len(words.dictionary), -1)
         memo_rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
 
-        unseen = np.flatnonzero(memo_rows < 0)
+        unseen, plain_count = np.flatnonzero(memo_rows < 0), 0
+        if self.by_word:
+            as_text = words.dictionary.take(unseen).view(pa.large_string())
+            is_plain = pc.match_substring_regex(as_text, PLAIN_WORD).to_numpy(zero_copy_only=False)
+            unseen, plain_count = np.concatenate([unseen[is_plain], unseen[~is_plain]]), is_plain.sum()
         memo_rows[unseen] = len(self.known_words) + np.arange(len(unseen))
         new_words = words.dictionary.take(unseen)
         new_ids = [
-            pa.array(self._ask(new_words.slice(start, 1024).to_pylist()), pa.large_binary())
-            for start in range(0, len(new_words), 1024)
+            ask(group.slice(start, WORDS_PER_CALL))
+            for ask, group in [(self._ask_model, new_words[:plain_count]), (self._ask, new_words[plain_count:])]
+            for start in range(0, len(group), WORDS_PER_CALL)
         ]
         all_ids = pa.concat_arrays([self.known_ids, *new_ids])
         if self.known_words.nbytes + new_words.nbytes + all_ids.nbytes <= MAX_MEMO_BYTES:
@@ -144,10 +158,24 @@ class WordEncoder:
         joined = pc.binary_join(ids_by_word, pa.scalar(b"", pa.large_binary()))
         return [ids + self.ending for ids in joined.to_pylist()]
 
-    def _ask(self, words: Sequence[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
+    def _ask(self, words: pa.Array) -> pa.Array:
+        strings = [word.decode(errors="replace") for word in words.to_pylist()]
         encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        return pa.array([struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings], pa.large_binary())
+
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        """Encode plain words in one call that skips the tokenizer's other steps, which take most of its time."""
+        strings = words.view(pa.large_string())
+        if self.tokenizer.normalizer is not None:
+            strings = pc.utf8_lower(pc.utf8_ltrim(strings, " "))
+        (encoding,) = self.bare.encode_batch_fast([strings.to_pylist()], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        token_ends, word_ends = np.cumsum(self.token_bytes[ids]), np.cumsum(pc.binary_length(strings))
+        if not len(ids) or token_ends[-1] != word_ends[-1]:
+            # The vocabulary lacks some byte, so lengths do not tell where the words end.
+            return self._ask(words)
+        offsets = ID_BYTES * np.append(0, np.searchsorted(token_ends, word_ends, side="right"))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def is_separable(declared: dict) -> bool:
@@ -157,8 +185,9 @@ def is_separable(declared: dict) -> bool:
         and not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
         for token in declared["added_tokens"]
     )
-    steps = declared["normalizer"], declared["pre_tokenizer"]
-    return stay_whole and steps in SEPARABLE_STEPS and not declared["model"].get("dropout")
+    model, extras = declared["model"], ["dropout", "unk_token", "continuing_subword_prefix"]
+    is_plain_bpe = model["type"] == "BPE" and not any(map(model.get, extras))
+    return stay_whole and is_plain_bpe and (declared["normalizer"], declared["pre_tokenizer"]) in SEPARABLE_STEPS
 
 
 def split_words(texts: Sequence[bytes], by_word: bool) -> tuple[pa.Array, np.ndarray]:

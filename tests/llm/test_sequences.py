@@ -59,6 +59,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert encoder(name).encode([text.encode() for text in texts]) == [ids_of(name, t, 7).tobytes() for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_words_of_any_latin_letters_get_the_ids_of_the_library(name):
+    rng, letters = random.Random(1), [chr(code) for code in range(0x41, 0x180)]
+    words = [*letters, *("".join(rng.choices(letters, k=rng.randrange(2, 6))) for _ in range(9000))]
+    text = " ".join(words)
+    assert encoder(name).encode([text.encode()]) == [ids_of(name, text, 7).tobytes()]
+
+
 def test_a_full_memo_and_an_inseparable_tokenizer_change_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_MEMO_BYTES", 100)
     prefixing = Tokenizer.from_file(tokenizer_file("byte_bpe_50k"))
