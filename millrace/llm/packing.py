@@ -165,19 +165,24 @@ def _place(staged: DataFrame, capacity: int) -> DataFrame:
             .coalesce(cores)
             .withColumn("new", lacking("census"))
             .withColumn("crowding", F.greatest("crowding", F.col("new") / F.size("census")))
+            .withColumn("part", F.spark_partition_id())
             .drop("census")
             .checkpoint()
         )
-        totals = needs.agg(F.count("*"), F.sum("rows"), F.sum("new"), F.max("crowding"))
-        stretches, rows, new_count, crowding = totals.first()
-        if stretches == 0:
+        totals = needs.groupBy("part").agg(F.count("*"), F.sum("rows"), F.sum("new"), F.max("crowding")).collect()
+        if not totals:
             break
+        by_part = np.zeros((cores, 4))
+        for part, *values in totals:
+            by_part[part] = values
+        (stretches, rows, new_count), crowding = map(int, by_part[:, :3].sum(axis=0)), by_part[:, 3].max()
         tasks = max(cores, math.ceil((rows + new_count) / ROWS_PER_TASK))
 
-        # Many new sequences of one stretch are opened by several tasks.
+        # New sequences are numbered part by part. Many of one stretch are opened by several tasks.
         first_id, last_id = F.col("first_id"), F.col("last_id")
-        opening = needs.where(F.col("new") > 0).select("stretch", "longest", "new")
-        opening = opening.withColumn("last_id", opened - 1 + F.sum("new").over(Window.orderBy("stretch")))
+        before = F.lit([opened + int(count) for count in np.cumsum([0, *by_part[:-1, 2]])])[F.col("part")]
+        so_far = F.sum("new").over(Window.partitionBy("part").orderBy("stretch"))
+        opening = needs.where(F.col("new") > 0).withColumn("last_id", before + so_far - 1)
         first_ids = F.sequence(last_id - F.col("new") + 1, last_id, F.lit(ROWS_PER_TASK))
         opening = opening.withColumn("first_id", F.explode(first_ids))
         if new_count > ROWS_PER_TASK:
