@@ -101,14 +101,14 @@ def read_windows(network: Network, data: np.ndarray, trace: list | None = None)
     for step, step_symbols in enumerate(symbols):
         previous, state = states[step], states[step + 1]
         drive, memory = network.inputs.take(step_symbols, axis=1), previous @ network.recurrent
-        # This loop runs for every byte of a corpus, so it works in place. (tanh(x) + 1) / 2 is the logistic of 2x.
+        # This loop runs for every byte of a corpus, so it works in place.
         gates, candidate = drive[:2], drive[2]
         gates += memory[:2]
-        np.tanh(gates, out=gates)
+        squash(gates)
         gates += 1
         gates *= 0.5
         candidate += gates[1] * memory[2]
-        np.tanh(candidate, out=candidate)
+        squash(candidate)
         np.subtract(previous, candidate, out=state)
         state *= gates[0]
         state += candidate
@@ -117,6 +117,17 @@ def read_windows(network: Network, data: np.ndarray, trace: list | None = None)
     return states
 
 
+def squash(values: np.ndarray) -> None:
+    """Replace each x by x / sqrt(1 + x²). That is close to tanh, and cheaper to compute."""
+    scale = np.square(values)
+    scale += 1
+    values /= np.sqrt(scale, out=scale)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return np.maximum(1 - np.square(squashed), 0) ** 1.5
+
+
 def label_positions(network: Network, states: np.ndarray) -> np.ndarray:
     """Probabilities by position, language and window, from the two states that meet at each position."""
     logits = network.outputs[0] @ states[1:, 0].mT + network.outputs[1] @ states[:0:-1, 1].mT + network.bias
@@ -183,7 +194,7 @@ def train_network(excerpts: Sequence[bytes], labels: np.ndarray, units: int, ste
     network = Network(*(random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes))
     # Start out remembering. Padding saturates the update gate, so it leaves the state alone and is never trained.
     network.inputs[0] += 0.5
-    network.inputs[0, [PADDING, 256 + PADDING]] = 100
+    network.inputs[0, [PADDING, 256 + PADDING]] = 1e9
 
     means, squares = [np.zeros_like(weights) for weights in network], [np.zeros_like(weights) for weights in network]
     positions = np.arange(WINDOW_BYTES)[:, None]
@@ -219,9 +230,9 @@ def backpropagate(network: Network, data: np.ndarray, labels: np.ndarray) -> Net
     for step in reversed(range(len(data))):
         update, reset, candidate, memory = trace[step]
         to_state = state_gradients[step] + carried
-        to_candidate = to_state * (1 - update) * (1 - candidate * candidate)
-        to_update = to_state * (states[step] - candidate) * 2 * update * (1 - update)
-        to_reset = to_candidate * memory * 2 * reset * (1 - reset)
+        to_candidate = to_state * (1 - update) * _slope(candidate)
+        to_update = to_state * (states[step] - candidate) * _slope(2 * update - 1) / 2
+        to_reset = to_candidate * memory * _slope(2 * reset - 1) / 2
         to_gates = np.stack([to_update, to_reset, to_candidate])
         drive_gradients[:, step] = to_gates
         to_gates[2] *= reset

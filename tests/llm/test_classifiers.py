@@ -79,12 +79,15 @@ def test_a_language_is_learnt_from_all_over_its_texts(spark):
 def test_pooled_probabilities_equal_those_of_a_plain_byte_by_byte_network(language_model):
     inputs, recurrent, outputs, bias = language_model.network
 
+    def squash(x):
+        return x / np.sqrt(1 + x * x)
+
     def states(window, direction):
         state = np.zeros(inputs.shape[-1])
         for byte in window:
             drive, memory = inputs[:, 256 * direction + byte], state @ recurrent[:, direction]
-            update, reset = 1 / (1 + np.exp(-2 * (drive[:2] + memory[:2])))
-            state = update * state + (1 - update) * np.tanh(drive[2] + reset * memory[2])
+            update, reset = (1 + squash(drive[:2] + memory[:2])) / 2
+            state = update * state + (1 - update) * squash(drive[2] + reset * memory[2])
             yield state
 
     rng = random.Random(6)
