@@ -178,7 +178,7 @@ def test_a_repeat_opens_one_file_and_rewrites_none(spark, inputs, output_dir):
     streams.stream_cdc_archive(spark, inputs.add("shop_changes", rows), output_dir, records_per_file=10)
     files = set(Path(output_dir).glob("archive/*/*/*/part-*"))
     (needed,) = Path(output_dir).glob("archive/*orders/*/start_offset=20/part-*")
-    # Whoever opens one of these now fails on its checksum.
+    # This damage is made up for the test: whoever opens one of these files now fails on its checksum.
     for file in [*files - {needed}, *Path(output_dir).glob("index/block=[!2]/*/part-*")]:
         file.write_bytes(file.read_bytes()[::-1])
     streams.stream_cdc_archive(spark, inputs.add("shop_changes", [rows[46]]), output_dir, records_per_file=10)

@@ -82,7 +82,7 @@ def test_a_late_item_touches_only_the_hour_of_its_refreshes(spark, shop, output_
     before = set(tuples(job(spark, shop.add("shop_order_items", items), output_dir)))
     folders, files = set(Path(output_dir).glob("*/epoch_hour=*")), set(Path(output_dir).glob("*/epoch_hour=*/part-*"))
     middle = f"epoch_hour={int(at(3600).timestamp()) // 3600}"
-    # Whoever opens a file of another hour now fails.
+    # This damage is made up for the test: whoever opens a file of another hour now fails.
     saved = {file: file.read_bytes() for file in files if file.parent.name != middle}
     for file, content in saved.items():
         file.write_bytes(content[::-1])
