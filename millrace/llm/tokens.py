@@ -17,7 +17,7 @@ import math
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from pathlib import Path
 
@@ -98,14 +98,40 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, keep: Sequence[s
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), *keep, text)
     schema = f"{texts.drop('text').schema.toDDL()}, ids binary"
-    return texts.coalesce(tasks_for(texts, F.length("text"))).mapInArrow(encode, schema)
+    tasks, _ = plan_tasks(texts, F.length("text"))
+    return texts.coalesce(tasks).mapInArrow(encode, schema)
 
 
-def tasks_for(rows: DataFrame, size: Column) -> int:
-    """How many tasks keep both the rows and the bytes of each within bounds, and every core busy."""
+def plan_tasks(rows: DataFrame, size: Column) -> tuple[int, int]:
+    """How many tasks keep the rows and bytes of each within bounds and every core busy, and a row's mean size."""
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(count / DOCUMENTS_PER_TASK), math.ceil(total / TEXT_BYTES_PER_TASK))
+    tasks = max(cores, math.ceil(count / DOCUMENTS_PER_TASK), math.ceil(total / TEXT_BYTES_PER_TASK))
+    return tasks, max(math.ceil(total / max(count, 1)), 1)
+
+
+def map_in_order(rows: DataFrame, order: Sequence[str], size: Column, function: Callable, schema: str) -> DataFrame:
+    """Sort rows over tasks and apply ``mapInArrow``, with borders that heed the rows' sizes as well as their number.
+
+    Spark cuts ranges of equally many rows, which would give a run of books to one task. So a row is followed by an
+    empty one, as ballast, for each time that it holds the mean size. That at most doubles the rows, and no task gets
+    much more than twice its share of either rows or bytes.
+    """
+    tasks, mean_size = plan_tasks(rows, size)
+    weight = (1 + F.floor(size / mean_size)).cast("int")
+    payload = [F.when(F.col("copy") == 0, F.col(name)).alias(name) for name in rows.columns if name not in order]
+
+    def without_ballast(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark would move a filter of its own ahead of the shuffle.
+        return function(batch.filter(batch["is_row"]).drop_columns("is_row") for batch in batches)
+
+    return (
+        rows.withColumn("copy", F.explode(F.sequence(F.lit(0), weight - 1)))
+        .select(*order, *payload, (F.col("copy") == 0).alias("is_row"))
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(without_ballast, schema)
+    )
 
 
 class WordEncoder:
@@ -272,12 +298,9 @@ def write_token_shards(
             file.write(struct.pack(FOOTER, written, chunk_ids, planes, plane_bits, SIGNATURE))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    (
-        texts.repartitionByRange(tasks_for(texts, F.length("text")), "doc_id", F.xxhash64("text"))
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .mapInArrow(write_shard, DOCUMENT_INDEX)
-        .write.parquet(f"{output_dir}/documents")
-    )
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    index = map_in_order(texts, ["doc_id", "text_hash"], F.length("text"), write_shard, DOCUMENT_INDEX)
+    index.write.parquet(f"{output_dir}/documents")
     (
         spark.read.parquet(f"{output_dir}/documents")
         .groupBy("shard")
@@ -317,9 +340,8 @@ def read_token_shards(spark: SparkSession, shard_dir: str, selection: Column | N
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     # The index is tiny beside the ids that it stands for, so Spark's own sizing would leave all work to one task.
-    tasks = tasks_for(wanted, F.col("n_tokens") * ID_BYTES)
-    in_order = wanted.repartitionByRange(tasks, "start").sortWithinPartitions("start")
-    return in_order.mapInArrow(read_documents, "doc_id long, start long, ids binary")
+    size = F.col("n_tokens") * ID_BYTES
+    return map_in_order(wanted, ["start"], size, read_documents, "doc_id long, start long, ids binary")
 
 
 class ShardReader:

@@ -87,6 +87,22 @@ def test_the_names_of_special_tokens_become_those_tokens(spark, inputs):
     assert tuples(packing.packed_sequences(spark, inputs.dir), "length") == [(4,)]
 
 
+def test_a_run_of_long_documents_is_spread_over_the_shards_and_over_their_readers(spark, output_dir):
+    cores = spark.sparkContext.defaultParallelism
+    books = [(n, "a long book " * 2000) for n in range(8 * cores)]
+    notes = [(1000 + n, "note") for n in range(400 * cores)]
+    docs = spark.createDataFrame(books + notes, "doc_id long, text string")
+    tokens.write_token_shards(docs, output_dir, tokenizer_file("byte_bpe_50k"), end_id=2)
+
+    written = spark.read.parquet(f"{output_dir}/documents").select("shard", "n_tokens")
+    read = tokens.read_token_shards(spark, output_dir).select(F.spark_partition_id(), F.length("ids"))
+    for rows in written, read:
+        tasks = rows.toDF("task", "size").groupBy("task").agg(F.count("*"), F.sum("size")).collect()
+        _, counts, sizes = zip(*tasks)
+        assert sum(counts) == len(books) + len(notes)
+        assert max(counts) < 3 * sum(counts) / cores and max(sizes) < 3 * sum(sizes) / cores
+
+
 def test_sample_shards_hold_every_document_in_order(spark, sample_dir, output_dir):
     docs = tuples(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     encoded = [ids_of("byte_bpe_50k", text, 2) for _, text in docs]
