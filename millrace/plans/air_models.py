@@ -10,11 +10,12 @@ One boosted-tree model serves all stations. A model folder holds:
 import logging
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
@@ -71,6 +72,32 @@ def _input_fingerprint(spark: SparkSession, data_dir: str) -> Row:
     return files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
 
 
+@contextmanager
+def _unchanged_inputs(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Stop a job whose inputs a load has altered while it read them."""
+    fingerprint = _input_fingerprint(spark, data_dir)
+    yield
+    if _input_fingerprint(spark, data_dir) != fingerprint:
+        raise RuntimeError("The inputs changed while the training set was read; run it again.")
+
+
+def copy_daily_tables(spark: SparkSession, data_dir: str) -> str:
+    """Store the daily labels and weather as they stand, and return a folder that can take the place of ``data_dir``.
+
+    A job that trains and then forecasts so rolls up the hourly rows once, and all its steps see the same data.
+    """
+    folder = new_run_dir(spark, "air-daily")
+
+    def store(name: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{folder}/{name}")
+
+    tables = {"daily_air_quality": daily_labels(spark, data_dir), "daily_weather": daily_features(spark, data_dir)}
+    with _unchanged_inputs(spark, data_dir), ThreadPoolExecutor() as pool:
+        for write in [pool.submit(inheritable_thread_target(spark)(store), *table) for table in tables.items()]:
+            write.result()
+    return folder
+
+
 def split_in_time(rows: DataFrame) -> DataFrame:
     """Add ``is_test``, which is true for the last fifth of the distinct days, rounded up."""
     days = sorted(row.day for row in rows.select("day").distinct().collect())
@@ -88,17 +115,14 @@ def air_training_set(
     """
     ensure_checkpoint_dir(spark)
     model_dir = model_dir or new_run_dir(spark, "air-models")
-    fingerprint = _input_fingerprint(spark, data_dir)
-    weather = daily_features(spark, data_dir).where(F.col("lead_days") == 1)
     features = [F.col(name).cast("double") for name in FEATURE_SETS["v2"]]
-    rows = (
-        daily_labels(spark, data_dir)
-        .join(weather, ["location_id", "day"])
-        .select("location_id", "day", "pm2_5", "pm2_5_lag1", *features)
-        .checkpoint()
-    )
-    if _input_fingerprint(spark, data_dir) != fingerprint:
-        raise RuntimeError("The inputs changed while the training set was read; run it again.")
+    with _unchanged_inputs(spark, data_dir):
+        rows = (
+            daily_labels(spark, data_dir)
+            .join(daily_features(spark, data_dir).where(F.col("lead_days") == 1), ["location_id", "day"])
+            .select("location_id", "day", "pm2_5", "pm2_5_lag1", *features)
+            .checkpoint()
+        )
 
     rows = split_in_time(rows)
     path = f"{model_dir}/training_sets/{run_id or uuid.uuid4().hex}"
@@ -182,17 +206,34 @@ def promote_challenger(spark: SparkSession, model_dir: str) -> DataFrame:
     return swapped
 
 
-def forecast(weather: DataFrame, model_dir: str, output_dir: str, as_of: date | None, days: int = 1) -> DataFrame:
+def load_served_models(spark: SparkSession, model_dir: str) -> list[tuple[Row, GBTRegressionModel]]:
+    """Each served version's registry entry and its saved model."""
+    entries = list(served_models(spark, model_dir).values())
+    if not entries:
+        raise RuntimeError(f"No model is served from {model_dir}; train one first.")
+    paths = [f"{model_dir}/models/{entry.version}" for entry in entries]
+    with ThreadPoolExecutor() as pool:
+        loads = [pool.submit(inheritable_thread_target(spark)(GBTRegressionModel.load), path) for path in paths]
+    return [(entry, load.result()) for entry, load in zip(entries, loads)]
+
+
+def forecast(
+    weather: DataFrame,
+    model_dir: str,
+    output_dir: str,
+    as_of: date | None,
+    days: int = 1,
+    models: Sequence[tuple[Row, GBTRegressionModel]] = (),
+) -> DataFrame:
     """Predict seven days ahead with every served model, for ``days`` dates that end on ``as_of`` or the latest issue.
 
     The predictions replace those stored for these dates and are returned as read back. A station whose weather
-    forecast is incomplete on a date is refused for that date and listed under ``incomplete``.
+    forecast is incomplete on a date is refused for that date and listed under ``incomplete``. A caller that forecasts
+    repeatedly can pass the ``models`` of `load_served_models`, so that they are loaded only once.
     """
     spark = weather.sparkSession
     ensure_checkpoint_dir(spark)
-    served = served_models(spark, model_dir)
-    if not served:
-        raise RuntimeError(f"No model is served from {model_dir}; train one first.")
+    models = models or load_served_models(spark, model_dir)
     as_of = as_of or weather.agg(F.max("issued_on")).first()[0]
     dates = [as_of - timedelta(days=back) for back in range(days)]
 
@@ -204,9 +245,8 @@ def forecast(weather: DataFrame, model_dir: str, output_dir: str, as_of: date |
     )
     incomplete.write.parquet(f"{output_dir}/incomplete/run={dates[-1]}_{as_of}", mode="overwrite")
 
-    def predict(entry: Row) -> DataFrame:
+    def predict(entry: Row, model: GBTRegressionModel) -> DataFrame:
         assembler = VectorAssembler(inputCols=FEATURE_SETS[entry.feature_set], outputCol="features")
-        model = GBTRegressionModel.load(f"{model_dir}/models/{entry.version}")
         return model.transform(assembler.transform(features.where(F.col("is_complete")))).select(
             "location_id",
             "as_of",
@@ -216,7 +256,7 @@ def forecast(weather: DataFrame, model_dir: str, output_dir: str, as_of: date |
             F.lit(entry.version).alias("model_version"),
         )
 
-    predictions = reduce(DataFrame.unionByName, map(predict, served.values()))
+    predictions = reduce(DataFrame.unionByName, starmap(predict, models))
     path = f"{output_dir}/air_predictions.parquet"
     # A dynamic overwrite reaches only the dates that get rows, so a stored date that now has none is written apart.
     stored_dates = read_if_exists(spark, path, AIR_PREDICTIONS, "as_of", dates).select("as_of").distinct()
@@ -238,7 +278,7 @@ def air_batch_forecast(
     """Predict the seven days after a date for every station. Without a ``model_dir``, both models are trained first."""
     output_dir = output_dir or new_run_dir(spark, "air-forecast")
     if model_dir is None:
-        model_dir = new_run_dir(spark, "air-models")
+        data_dir, model_dir = copy_daily_tables(spark, data_dir), new_run_dir(spark, "air-models")
         air_train_models(spark, data_dir, model_dir)
     predictions = forecast(daily_features(spark, data_dir), model_dir, output_dir, as_of)
     return predictions.select("location_id", "model_version", "lead_days", "as_of", "day", "pm2_5")
@@ -255,7 +295,7 @@ def air_backtest(
     """Rerun the forecast for past dates with only the weather issued then, and set it beside what was measured."""
     output_dir = output_dir or new_run_dir(spark, "air-backtest")
     if model_dir is None:
-        model_dir = new_run_dir(spark, "air-models")
+        data_dir, model_dir = copy_daily_tables(spark, data_dir), new_run_dir(spark, "air-models")
         air_train_models(spark, data_dir, model_dir)
     predictions = forecast(daily_features(spark, data_dir), model_dir, output_dir, as_of, days)
 
@@ -275,6 +315,7 @@ def air_model_promotion(
     Each stage has a row per alias and lead, with the version then served. Without training rows there are none.
     """
     output_dir = output_dir or new_run_dir(spark, "air-promotion")
+    data_dir = copy_daily_tables(spark, data_dir)
     if air_train_models(spark, data_dir, output_dir).isEmpty():
         return spark.createDataFrame([], PROMOTION_REPORT)
     predictions = forecast(daily_features(spark, data_dir), output_dir, output_dir, as_of=None, days=BACKTEST_DAYS)
@@ -323,6 +364,7 @@ def air_daily_cycle(
     if day is None:
         load_deliveries(spark, data_dir, output_dir, days[0] - timedelta(days=1), catch_up=True)
         air_train_models(spark, output_dir, model_dir=output_dir, trees=trees, depth=depth)
+    models = ()
     for delivery_day in days:
         load_deliveries(spark, data_dir, output_dir, delivery_day)
         as_of = delivery_day - timedelta(days=1)
@@ -332,7 +374,8 @@ def air_daily_cycle(
             weather = spark.read.schema(DAILY_WEATHER).parquet(f"{output_dir}/daily_weather")
         else:
             weather = air_daily_weather(spark, data_dir, known_on=delivery_day)
-        forecast(weather, model_dir=output_dir, output_dir=output_dir, as_of=as_of)
+        models = models or load_served_models(spark, output_dir)
+        forecast(weather, model_dir=output_dir, output_dir=output_dir, as_of=as_of, models=models)
 
     predictions = spark.read.schema(AIR_PREDICTIONS).parquet(f"{output_dir}/air_predictions.parquet")
     quality = spark.read.schema(DAILY_AIR_QUALITY).parquet(f"{output_dir}/daily_air_quality")

@@ -112,6 +112,23 @@ def test_a_promotion_swaps_the_aliases_in_every_report(spark, planted_dir, outpu
     assert set(tuples(air_reports.air_champion_challenger(spark, output_dir), "lower_error")) == {("champion",)}
 
 
+def test_a_backtest_that_trains_rolls_up_once_and_predicts_the_same(spark, planted_dir, trained, monkeypatch):
+    expected = tuples(air_models.air_backtest(spark, planted_dir, trained[0], days=3))
+    rollups, roll_up = [], air_features.roll_up_forecasts
+    monkeypatch.setattr(air_features, "roll_up_forecasts", lambda hourly: rollups.append(hourly) or roll_up(hourly))
+    found = tuples(air_models.air_backtest(spark, planted_dir, days=3))
+    assert len(rollups) == 1
+    # The trees depend a little on how their rows are partitioned.
+    assert [(*row[:5], row[6]) for row in found] == [(*row[:5], row[6]) for row in expected]
+    assert sum(abs(ours[5] - theirs[5]) for ours, theirs in zip(found, expected)) / len(found) < 0.5
+
+
+def test_loaded_models_forecast_without_their_folder(spark, planted_dir, trained, tmp_path, output_dir):
+    models, weather = air_models.load_served_models(spark, trained[0]), air_features.daily_features(spark, planted_dir)
+    expected = tuples(air_models.forecast(weather, trained[0], output_dir, as_of=None))
+    assert tuples(air_models.forecast(weather, str(tmp_path / "none"), output_dir, None, models=models)) == expected
+
+
 def test_forecasting_needs_a_served_model(spark, planted_dir, tmp_path):
     with pytest.raises(RuntimeError, match="No model is served"):
         air_models.air_batch_forecast(spark, planted_dir, model_dir=str(tmp_path))
