@@ -5,6 +5,7 @@ vocabulary that comes near that number, some words share an id, and with it thei
 table with the ``idf`` and the ten ``loadings`` of each id.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ TOLERANCE = 0.002
 
 # Each task cuts its sums of a pass into this many pieces. They are added up in parallel and reach the driver once.
 SUM_PIECES = 1024
+# Those sums are up to 25 MB however little a task has read, so a task takes this many word counts, some 1.5 GB.
+COUNTS_PER_TASK = 2**27
 
 
 def product_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,6 +111,8 @@ def fit_text_model(words: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     texts_with_id = np.bincount(frequencies["word_id"].to_numpy(), frequencies["count"].to_numpy(), WORD_IDS)
     idf = np.log((1 + words.count()) / (1 + texts_with_id)) + 1
     used_ids = np.flatnonzero(texts_with_id)
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    words = words.coalesce(max(cores, math.ceil(texts_with_id.sum() / COUNTS_PER_TASK)))
 
     basis = images = np.empty((len(used_ids), 0))
     block = _new_directions(np.random.default_rng(0).standard_normal((len(used_ids), DIRECTIONS_PER_PASS)), basis)

@@ -24,6 +24,9 @@ DAY_PARTS = [6, 12, 18]
 # The transforms in service were fitted on the users who had signed up by this instant.
 SERVED_TRANSFORMS_FITTED_AT = datetime(2025, 12, 1, tzinfo=UTC)
 
+# Every row gets a flag for every category, and the CSV file a column. More than this many mean ids or free text.
+MAX_CATEGORIES = 100_000
+
 # Categories are exact text, so gender_F and gender_f are two columns, which Spark refuses by default.
 EXACT_COLUMN_NAMES = {"spark.sql.caseSensitive": True}
 
@@ -71,9 +74,15 @@ def fit_bounds(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     return rows.agg(*bounds)
 
 
-def fit_categories(rows: DataFrame, column: str) -> list[str]:
-    """The distinct values of a column in code point order, which is the order of their flags."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+def fit_categories(rows: DataFrame, column: str, max_categories: int = MAX_CATEGORIES) -> list[str]:
+    """The distinct values of a column in code point order, which is the order of their flags.
+
+    None is ever left out: a column with more than ``max_categories`` is refused, before they can fill the driver.
+    """
+    values = rows.select(column).dropna().distinct().orderBy(column).take(max_categories + 1)
+    if len(values) > max_categories:
+        raise ValueError(f"{column} has more than {max_categories} values, too many to give each a flag.")
+    return [value for (value,) in values]
 
 
 def min_max_scaled(column: str, bounds: Row) -> Column:

@@ -157,3 +157,11 @@ def test_there_is_no_limit_on_categories(spark):
 def test_texts_without_any_word_embed_as_zeros(spark, inputs):
     inputs.add("documents", [(1, None), (2, "?!")])
     assert tuples(product_features.text_embedding(spark, inputs.dir)) == [(1, [0] * 10), (2, [0] * 10)]
+
+
+def test_categories_are_whole_and_in_code_point_order_or_refused(spark):
+    values = ["b", "😀", "\uffee", "", "B", "b", None]
+    rows = spark.createDataFrame([(value,) for value in values], "source string")
+    assert user_features.fit_categories(rows, "source", max_categories=5) == ["", "B", "b", "\uffee", "😀"]
+    with pytest.raises(ValueError, match="source has more than 4 values"):
+        user_features.fit_categories(rows, "source", max_categories=4)
