@@ -6,8 +6,8 @@ and teams that scored. `Standings` ranks just those against a reserve.
 """
 
 import logging
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -145,14 +145,11 @@ def stream_leaderboard_refreshes(
     arrived by then. Only refreshes that cover a new score give rows. On the hot-streaks board a score counts only once
     the watermark has passed it. Scores whose file comes after later refreshes are out arrive with the latest of those.
 
-    To run or stop one board by itself, name it in ``boards`` or call `start_board`.
+    To run one board by itself, name it in ``boards``. To stop one while the others go on, use `live_boards`.
     """
     output_dir = output_dir or new_run_dir(spark, "leaderboard-refreshes")
-    with ExitStack() as cleanup:
-        jobs = []
-        for board in boards:
-            jobs.append(start_board(spark, data_dir, output_dir, board, interval, batch_records, history=True))
-            cleanup.callback(jobs[-1].stop)
+    with live_boards(spark, data_dir, output_dir, interval, batch_records, boards) as running:
+        jobs = list(running.values())
         while jobs:
             jobs = [job for job in jobs if not job.log_query.awaitTermination(0.1)]
 
@@ -172,6 +169,26 @@ def stream_leaderboard_refreshes(
     )
 
 
+@contextmanager
+def live_boards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_records: int = BATCH_RECORDS,
+    boards: Sequence[str] = tuple(RANKINGS),
+) -> Iterator[dict[str, KeyedJob]]:
+    """Run boards side by side and record their refreshes. Each can be stopped by name, and all stop on leaving."""
+    if unknown := sorted(set(boards) - set(RANKINGS)):
+        raise ValueError(f"There is no board {unknown[0]}; choose from {', '.join(RANKINGS)}.")
+    with ExitStack() as cleanup:
+        jobs = {}
+        for board in dict.fromkeys(boards):
+            jobs[board] = start_board(spark, data_dir, output_dir, board, interval, batch_records, history=True)
+            cleanup.callback(jobs[board].stop)
+        yield jobs
+
+
 def start_board(
     spark: SparkSession,
     data_dir: str,

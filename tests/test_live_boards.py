@@ -135,6 +135,21 @@ def test_one_board_can_be_stopped_while_another_goes_on(spark, inputs, output_di
     assert totals == [[(3,)], [(7,)]]
 
 
+def test_boards_that_were_started_together_stop_singly_and_then_all(spark, inputs, output_dir):
+    inputs.add("game_scores", [score(0, points=3)])
+    boards = ["top_teams", "top_players"]
+    with streams.live_boards(spark, inputs.dir, output_dir, "100 milliseconds", boards=boards) as jobs:
+        jobs["top_teams"].log_query.processAllAvailable()
+        jobs["top_teams"].stop()
+        inputs.add("game_scores", [score(1, points=4, arrival=10)])
+        jobs["top_players"].log_query.processAllAvailable()
+    assert not any(job.log_query.isActive or job.keyed_query.isActive for job in jobs.values())
+    totals = [tuples(leaderboards.read_board(spark, output_dir, board), "total_score") for board in boards]
+    assert totals == [[(3,)], [(7,)]]
+    with pytest.raises(ValueError, match="no board top_team;"):
+        streams.stream_leaderboard_refreshes(spark, inputs.dir, output_dir, boards=["top_team"])
+
+
 def test_timers_end_idle_totals_and_a_batch_writes_nothing_else(spark, inputs, output_dir):
     def deliver(*arrivals):
         inputs.add("game_scores", [score(int(seconds * 1000), user, arrival=seconds) for user, seconds in arrivals])
