@@ -11,8 +11,8 @@ over those reports to fix the states at the borders. Then every block is solved
 
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, cmp_to_key
-from itertools import chain, groupby
+from functools import cache, cmp_to_key, lru_cache
+from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -41,10 +41,14 @@ ROLE_LEADING_TO = {AFTER_USER: "user", AFTER_ASSISTANT: "assistant"}
 
 HASH_BASE, HASH_MODULUS = 1_000_003, 2**61 - 1
 BLOCK_TURNS = 4096
+# Short conversations come in few patterns of roles and faults, so a worker remembers the edits of this many.
+REMEMBERED_PATTERNS, MAX_REMEMBERED_TURNS = 2**14, 32
 
 # A move is a state before, a state after, a cost, and the letter that it adds to the audit, if any. A step is the
 # moves from which a path takes exactly one.
 Move = tuple[int, int, int, str | None]
+# All that the edits of some turns depend on: the initial of each one's role, and its fault.
+Pattern = tuple[tuple[str, str | None], ...]
 STAYING = [(state, state, 0, None) for state in OPEN_STATES]
 INSERTIONS = [
     [*STAYING, *[(before, after, COSTS["I"], "I") for (before, _), after in GRAMMAR.items() if after == target]]
@@ -248,25 +252,28 @@ def _report_schema(blocks: DataFrame) -> str:
     """
 
 
-def _stretches(block: pa.Table) -> list[list[dict]]:
-    """A block's turns in order, as one list for each conversation."""
-    return [list(turns) for _, turns in groupby(block.sort_by("place").to_pylist(), itemgetter("conv_id"))]
+def _stretches(block: pa.Table) -> list[tuple[int, Pattern]]:
+    """For each conversation in a sorted block, the row at which it starts and the pattern of its turns."""
+    turns = tuple(zip(block["initial"].to_pylist(), block["fault"].to_pylist()))
+    lengths = [len(list(rows)) for _, rows in groupby(block["conv_id"].to_pylist())]
+    return [(start, turns[start:stop]) for start, stop in pairwise(accumulate(lengths, initial=0))]
 
 
-def _steps(turns: Sequence[dict]) -> list[Sequence[Move]]:
-    return [step for turn in turns for step in steps_for_turn(turn["initial"], turn["fault"])]
+def _steps(turns: Pattern) -> list[Sequence[Move]]:
+    return [step for turn in turns for step in steps_for_turn(*turn)]
 
 
 def report_borders(block: pa.Table) -> pa.Table:
     """For a block's first and last conversation: each entry and exit, its cost, and its audit's rank for that entry."""
+    block = block.sort_by("place")
     stretches, reports = _stretches(block), []
-    for turns in [stretches[0], *stretches[1:][-1:]]:
+    for start, turns in [stretches[0], *stretches[1:][-1:]]:
         moves = []
         for entry in OPEN_STATES:
             exits = cheapest_audits(_steps(turns), entry)
             by_audit = sorted(exits, key=cmp_to_key(lambda a, b: compare_audits(exits[a][1], exits[b][1])))
             moves += [[entry, state, exits[state][0], rank] for rank, state in enumerate(by_audit)]
-        reports.append({**turns[0], "last_initial": turns[-1]["initial"], "moves": moves})
+        reports.append({**block.slice(start, 1).to_pylist()[0], "last_initial": turns[-1][0], "moves": moves})
     fields = [block.field(name) for name in ("conv_id", "block", "place")]
     schema = pa.schema([*fields, ("last_initial", pa.string()), ("moves", pa.list_(pa.list_(pa.int64())))])
     return pa.Table.from_pylist(reports, schema)
@@ -289,22 +296,36 @@ def settle_borders(reports: pa.Table) -> pa.Table:
     )
 
 
+def edit_turns(turns: Pattern, entry: int, exit_state: int, previous: str | None) -> tuple[tuple, ...]:
+    """The edits that take some turns from one state to another: rows of ``EDITS``, with an index for the place."""
+    steps = _steps(turns) + (CLOSING if exit_state == FINISHED else [])
+    edits, index, step = [], 0, 0
+    for node in cheapest_audits(steps, entry)[exit_state][1].nodes():
+        initial, is_illegal = turns[index][0], False
+        if node.letter != "I":
+            is_illegal = previous is not None and (previous, initial) not in LEGAL_NEIGHBOURS
+            previous = initial
+        new_role = ROLE_LEADING_TO[node.state] if node.letter in "IR" else None
+        edits.append((index, step, node.letter, new_role, is_illegal))
+        index, step = (index + 1, 0) if node.letter != "I" and index + 1 < len(turns) else (index, step + 1)
+    return tuple(edits)
+
+
+@lru_cache(REMEMBERED_PATTERNS)
+def remembered_edits(turns: Pattern, entry: int, exit_state: int, previous: str | None) -> tuple[tuple, ...]:
+    """`edit_turns`, worked out once for all conversations of a pattern."""
+    return edit_turns(turns, entry, exit_state, previous)
+
+
 def edit_block(block: pa.Table, borders: pa.Table) -> pa.Table:
     """The edits of a block's turns. An insertion has the ``place`` of the turn after it, or else of the last turn."""
     settled = {row["place"]: (row["entry"], row["exit"], row["previous_initial"]) for row in borders.to_pylist()}
-    edits = []
-    for turns in _stretches(block):
-        entry, exit_state, previous = settled.get(turns[0]["place"], (START, FINISHED, None))
-        steps = _steps(turns) + (CLOSING if exit_state == FINISHED else [])
-        index = step = 0
-        for node in cheapest_audits(steps, entry)[exit_state][1].nodes():
-            turn, is_illegal = turns[index], False
-            if node.letter != "I":
-                is_illegal = previous is not None and (previous, turn["initial"]) not in LEGAL_NEIGHBOURS
-                previous = turn["initial"]
-            new_role = ROLE_LEADING_TO[node.state] if node.letter in "IR" else None
-            edits.append((turn["place"], step, node.letter, new_role, is_illegal))
-            index, step = (index + 1, 0) if node.letter != "I" and index + 1 < len(turns) else (index, step + 1)
+    block = block.sort_by("place")
+    places, edits = block["place"].to_pylist(), []
+    for start, turns in _stretches(block):
+        solve = remembered_edits if len(turns) <= MAX_REMEMBERED_TURNS else edit_turns
+        ends = settled.get(places[start], (START, FINISHED, None))
+        edits += [(places[start + index], *edit) for index, *edit in solve(turns, *ends)]
     return pa.table(list(zip(*edits)), schema=EDITS)
 
 
@@ -329,15 +350,16 @@ def summarize_repairs(trail: DataFrame) -> DataFrame:
         if first is None:
             return
         schema = pa.schema([first.field("conversation"), ("audit", pa.string()), ("repaired_sha256", pa.string())])
-        rows, finished = (row for batch in chain([first], batches) for row in batch.to_pylist()), []
-        for conversation, edits in groupby(rows, itemgetter("conversation")):
+        columns, finished = ["conversation.conv_id", "edit", "copies", "line"], []
+        tables = (pa.table(batch).flatten().select(columns).to_pydict() for batch in chain([first], batches))
+        for conv_id, edits in groupby((row for table in tables for row in zip(*table.values())), itemgetter(0)):
             audit, digest, separator = bytearray(), hashlib.sha256(), b""
-            for row in edits:
-                audit += row["edit"].encode() * row["copies"]
-                if row["line"] is not None:
-                    digest.update(separator + row["line"])
+            for _, edit, copies, line in edits:
+                audit += edit.encode() * copies
+                if line is not None:
+                    digest.update(separator + line)
                     separator = b"\n"
-            finished.append(dict(zip(schema.names, (conversation, audit.decode(), digest.hexdigest()))))
+            finished.append(dict(zip(schema.names, ({"conv_id": conv_id}, audit.decode(), digest.hexdigest()))))
             if len(finished) == BLOCK_TURNS:
                 yield pa.RecordBatch.from_pylist(finished, schema)
                 finished = []
