@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
 from millrace.llm import conversation_repair as repair
@@ -112,6 +113,18 @@ def test_the_trail_by_hand(spark):
     ]
 
 
+def test_a_pattern_is_solved_once_however_many_conversations_have_it():
+    # Made-up conversations, each of two user turns in a row.
+    places = range(2000)
+    turns = {"place": places, "conv_id": [place // 2 for place in places], "initial": ["u"] * 2000}
+    block = pa.table({**turns, "fault": pa.nulls(2000, pa.string())})
+    repair.remembered_edits.cache_clear()
+    edits = repair.edit_block(block, pa.table({})).to_pydict()
+    assert repair.remembered_edits.cache_info().misses == 1
+    assert edits["place"] == list(places) and "".join(edits["edit"]) == "KR" * 1000
+    assert edits["is_illegal"] == [False, True] * 1000
+
+
 def test_no_turns_give_no_rows(spark):
     assert tuples(repair.summarize_repairs(repair.repair_conversations(conversations(spark, [])))) == []
 
