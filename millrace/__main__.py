@@ -57,9 +57,12 @@ JOB_MODULES = [
 # Functions that take a session but only serve other jobs.
 NOT_JOBS = {
     "board_table",
+    "copy_daily_tables",
     "daily_features",
     "daily_labels",
     "last_delivery_days",
+    "live_boards",
+    "load_served_models",
     "served_models",
     "start_board",
     "table_of_changes",

@@ -9,9 +9,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.__main__ import build_parser, main
+from millrace.__main__ import build_parser, find_jobs, main
 from millrace.operators.running import with_running
 from millrace.plans import leaderboards, leaderboards_sql, sales_sql
 from millrace.sources import connectors, tables
@@ -175,3 +176,8 @@ def test_command_line_runs_a_job_and_saves_its_result(spark, sample_dir, output_
 )
 def test_command_line_reads_typed_options(arguments, name, value):
     assert getattr(build_parser().parse_args(arguments.split()), name) == value
+
+
+def test_the_command_line_offers_only_functions_whose_result_it_can_show():
+    results = {name: job.__annotations__["return"] for name, job in find_jobs().items()}
+    assert {name for name, result in results.items() if result not in (DataFrame, None)} == set()
