@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.sources.tables import staged
+
 OFFSETS_PER_BLOCK = 2**14
+# A row looks for its step among those of this many positions. Up to this many steps are broadcast.
+POSITIONS_PER_CELL = 2**10
+MAX_BROADCAST_STEPS = 500_000
 
 
 def with_running(
@@ -58,6 +63,41 @@ def with_running(
     )
 
 
+def with_steps(
+    rows: DataFrame,
+    steps: DataFrame,
+    name: str,
+    aggregate: Callable[[str], Column],
+    *,
+    keys: Sequence[str],
+    position: str,
+    staging_dir: str,
+) -> DataFrame:
+    """Add the aggregate of the column ``name`` over the group's ``steps`` at or before each row's integer ``position``.
+
+    Where a running value changes at few positions, only those need sorting. The rows look it up, and are not shuffled
+    unless the steps are too many to broadcast. Keys and positions must not be null.
+    """
+    cell = F.col(position) - F.pmod(position, F.lit(POSITIONS_PER_CELL))
+    points = steps.unionByName(rows.select(*keys, cell.alias(position)), allowMissingColumns=True)
+    points = staged(points.groupBy(*keys, position).agg(aggregate(name).alias(name)), staging_dir)
+    block = F.floor(cell / (POSITIONS_PER_CELL * 2**10))
+    following = F.lead(position).over(Window.partitionBy(*keys, cell).orderBy(position))
+    ranges = with_running(points, {name: F.col(name)}, aggregate, keys=keys, order=[position], block=block).select(
+        *keys,
+        name,
+        cell.alias("_cell"),
+        F.col(position).alias("_since"),
+        F.coalesce(following, cell + POSITIONS_PER_CELL).alias("_until"),
+    )
+    return (
+        rows.withColumn("_cell", cell)
+        .join(ranges.hint("broadcast" if points.count() <= MAX_BROADCAST_STEPS else "merge"), [*keys, "_cell"])
+        .where((F.col(position) >= F.col("_since")) & (F.col(position) < F.col("_until")))
+        .select(*rows.columns, name)
+    )
+
+
 def advance_clocks(
     records: DataFrame, times: Mapping[str, str], state_dir: str, batch_id: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +131,7 @@ def advance_clocks(
     return stamped, saved_clocks(spark, readings.schema, state_dir, batch_id)
 
 
-def saved_clocks(spark: SparkSession, schema: StructType, state_dir: str, batch_id: int) -> DataFrame:
+def saved_clocks(spark: SparkSession, schema: StructType | str, state_dir: str, batch_id: int) -> DataFrame:
     """Every partition's clocks after the latest batch of `advance_clocks` or the one before. Batch -1 has none."""
     if batch_id < 0:
         return spark.createDataFrame([], schema).limit(0)

@@ -11,11 +11,11 @@ from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-from millrace.operators.running import advance_clocks, saved_clocks, with_running
+from millrace.operators.running import advance_clocks, saved_clocks, with_running, with_steps
 from millrace.plans.leaderboards import last_long_term, read_board
 from millrace.sources.schemas import GAME_SCORES
 from millrace.sources.tables import AtomicTable, new_run_dir, read_if_exists, session_with, staged
@@ -24,6 +24,7 @@ from millrace.streaming.keyed import STATE_IN_ROCKSDB, KeyedJob, read_state, sta
 from millrace.streaming.logs import Log
 from millrace.streaming.score_state import ENTRY, ExpiringTotal, RecentScores, SquadTotals, TopScorers, Totals
 from millrace.streaming.standings import Ranking, Standings
+from millrace.streaming.timelines import streak_timeline, top_scorer_timeline, total_timeline
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ REFRESH_SECONDS = 2
 # A team's players are dealt over this many keys.
 SQUADS = 1024
 
-SCORE_SUMS = "team_id string, user_id string, tick bigint, team_name string, score bigint"
+SCORE_SUMS = "team_id string, user_id string, team_name string, score bigint"
 STREAK_EVENTS = """
     user_id string, kind string, tick bigint, partition_id bigint, record_offset bigint, event_time_millis bigint,
     watermark bigint, score bigint, plays bigint
@@ -63,6 +64,13 @@ RANKINGS = {
     "hot_streaks": Ranking("hot_streaks", "user_id", ["user_id"], _by_hotness),
     "team_mvps": Ranking("team_mvps", "team_id", ["user_id", "team_id"], _by_share),
 }
+# For each board, the columns of an entry after its key, and what retraces the entries within a batch.
+ENTRIES = {
+    "top_teams": (["team_name", "total_score"], partial(total_timeline, key="team_id")),
+    "top_players": (["team_name", "total_score"], partial(total_timeline, key="user_id")),
+    "hot_streaks": (["short_term_avg", "long_term_avg"], streak_timeline),
+    "team_mvps": (["team_name", "user_id", "player_total", "team_total"], top_scorer_timeline),
+}
 
 
 def stream_top_teams(
@@ -201,47 +209,78 @@ def start_board(
     """Start one board and return at once. With ``history`` it records its refreshes; keep that the same on restarts."""
     job_dir, key = f"{output_dir}/checkpoints/{board}", RANKINGS[board].key
     standings = Standings(spark, RANKINGS[board], output_dir, partial(read_state, spark, job_dir, ENTRY))
+    fields, timeline_of = ENTRIES[board]
+
+    def retrace(openings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # The log's query has left these tables, and does not replace them before their batch is ranked.
+        session = openings.sparkSession
+        scores, ticks = (session.read.parquet(f"{job_dir}/staging/{name}") for name in ("timed", "ticks"))
+        span = tuple(ticks.agg(F.min("tick"), F.max("tick")).first())
+        timeline = timeline_of(scores.dropna(subset=key), openings.dropna(subset=key), span)
+        return staged(timeline, f"{job_dir}/staging/timeline"), ticks
 
     def rank(changes: DataFrame, batch_id: int) -> None:
+        kind, folder = F.col("kind"), f"{job_dir}/staging/changes"
+        if history or board == "hot_streaks":
+            # The stream's own session keeps the state's number of partitions, and does not adapt its plans.
+            changes.write.parquet(folder, mode="overwrite")
+            changes = spark.read.schema(changes.schema).parquet(folder)
+        if board == "hot_streaks":
+            _set_aside(changes.where(kind == "dropped"), f"{output_dir}/dropped_scores/judged_by=state", batch_id)
+        entries = changes.where(kind == "entry").select(key, *fields)
         if history:
-            standings.update_with_history(changes, batch_id)
+            standings.update_with_history(entries, partial(retrace, changes.where(kind == "opening")), batch_id)
         else:
-            standings.update(changes.drop("tick"), batch_id)
+            standings.update(entries, batch_id)
 
     def sum_scores(batch: DataFrame, batch_id: int) -> DataFrame:
-        scores = _timed(batch, batch_id, job_dir, history)[0] if history else batch.withColumn("tick", F.lit(0))
         keys = ["team_id", "user_id"] if board == "team_mvps" else [key]
-        return scores.groupBy(*keys, "team_name", F.col("tick").cast("bigint")).agg(F.sum("score").alias("score"))
-
-    def rank_sums(changes: DataFrame, batch_id: int) -> None:
-        rank(staged(changes, f"{job_dir}/staging/changes") if history else changes, batch_id)
-
-    def rank_streaks(changes: DataFrame, batch_id: int) -> None:
-        changes, is_dropped = staged(changes, f"{job_dir}/staging/changes"), F.col("record_offset").isNotNull()
-        _set_aside(changes.where(is_dropped), f"{output_dir}/dropped_scores/judged_by=state", batch_id)
-        rank(changes.where(~is_dropped).select("user_id", "tick", "short_term_avg", "long_term_avg"), batch_id)
+        if history:
+            names = ["team_name"] if board == "top_teams" else []
+            timed = _with_ticks(batch, batch_id, job_dir).select(*keys, *names, "tick", F.col("score").cast("bigint"))
+            _store_ticks(staged(timed, f"{job_dir}/staging/timed"), job_dir)
+        return batch.groupBy(*keys, "team_name").agg(F.sum("score").alias("score"))
 
     def keyed(rows: DataFrame, keys: Sequence[str], step: StatefulProcessor) -> DataFrame:
         return rows.groupBy(*keys).transformWithState(step, step.output, "append", "none")
 
     def top_scorers(sums: DataFrame) -> DataFrame:
         squads = sums.withColumn("squad", F.pmod(F.hash("user_id"), F.lit(SQUADS)))
-        return keyed(keyed(squads, ["team_id", "squad"], SquadTotals()), [key], TopScorers(history))
-
-    def streaks(events: DataFrame) -> DataFrame:
-        players = keyed(events.where(F.col("kind") != "tick"), [key], RecentScores(history))
-        ticks = events.where(F.col("kind") == "tick").select("tick")
-        return players.unionByName(ticks, allowMissingColumns=True) if history else players
+        return keyed(keyed(squads, ["team_id", "squad"], SquadTotals(history)), [key], TopScorers(history))
 
     if board == "hot_streaks":
         reduce = partial(_streak_events, job_dir=job_dir, output_dir=output_dir, history=history)
-        steps = reduce, STREAK_EVENTS, streaks, rank_streaks
+        steps = reduce, STREAK_EVENTS, partial(keyed, keys=[key], step=RecentScores(history))
     elif board == "team_mvps":
-        steps = sum_scores, SCORE_SUMS, top_scorers, rank_sums
+        steps = sum_scores, SCORE_SUMS, top_scorers
     else:
-        steps = sum_scores, SCORE_SUMS, partial(keyed, keys=[key], step=Totals(key, history)), rank_sums
+        steps = sum_scores, SCORE_SUMS, partial(keyed, keys=[key], step=Totals(key, history))
     log = Log(f"{data_dir}/game_scores.parquet", GAME_SCORES)
-    return start_keyed_job(spark, log, job_dir, *steps, interval, batch_records)
+    return start_keyed_job(spark, log, job_dir, *steps, rank, interval, batch_records)
+
+
+def _tick(arrival: Column, earlier: DataFrame) -> Column:
+    """The tick of an arrival, which is no earlier than any on the clocks from before its batch."""
+    reached = earlier.agg(F.max(F.unix_micros("arrival"))).first()[0]
+    return F.ceil(F.greatest(F.unix_micros(arrival), F.lit(reached).cast("bigint")) / (REFRESH_SECONDS * 10**6))
+
+
+def _with_ticks(batch: DataFrame, batch_id: int, job_dir: str) -> DataFrame:
+    """Add each score's ``tick``. It can move on only at the first offset whose own time lies in that tick."""
+    clocks_dir, schema = f"{job_dir}/clocks", "partition_id bigint, arrival timestamp"
+    earlier = saved_clocks(batch.sparkSession, schema, clocks_dir, batch_id - 1)
+    firsts = batch.groupBy("partition_id", _tick(F.col("record_ts"), earlier).alias("tick")).agg(
+        F.min("record_offset").alias("record_offset"), F.max("record_ts").alias("arrival")
+    )
+    firsts = staged(firsts, f"{job_dir}/staging/firsts")
+    clocks = firsts.select(earlier.columns).union(earlier).groupBy("partition_id").agg(F.max("arrival").alias("arrival"))
+    clocks.write.parquet(f"{clocks_dir}/slot={batch_id % 2}", mode="overwrite")
+    in_partition = {"keys": ["partition_id"], "position": "record_offset", "staging_dir": f"{job_dir}/staging/steps"}
+    return with_steps(batch, firsts, "tick", F.max, **in_partition)
+
+
+def _store_ticks(scores: DataFrame, job_dir: str) -> None:
+    scores.select("tick").distinct().write.parquet(f"{job_dir}/staging/ticks", mode="overwrite")
 
 
 def _timed(batch: DataFrame, batch_id: int, job_dir: str, history: bool) -> tuple[DataFrame, DataFrame]:
@@ -250,12 +289,8 @@ def _timed(batch: DataFrame, batch_id: int, job_dir: str, history: bool) -> tupl
     scores, clocks = advance_clocks(batch, times, f"{job_dir}/clocks", batch_id)
     if not history:
         return scores.withColumn("tick", F.lit(0).cast("bigint")), clocks
-    reached = None
-    if batch_id > 0:
-        earlier = saved_clocks(batch.sparkSession, clocks.schema, f"{job_dir}/clocks", batch_id - 1)
-        reached = earlier.agg(F.max(F.unix_micros("arrival"))).first()[0]
-    arrival = F.greatest(F.unix_micros(F.greatest("arrival", "record_ts")), F.lit(reached).cast("bigint"))
-    return scores.withColumn("tick", F.ceil(arrival / (REFRESH_SECONDS * 10**6))), clocks
+    earlier = saved_clocks(batch.sparkSession, clocks.schema, f"{job_dir}/clocks", batch_id - 1)
+    return scores.withColumn("tick", _tick(F.greatest("arrival", "record_ts"), earlier)), clocks
 
 
 def _streak_events(batch: DataFrame, batch_id: int, job_dir: str, output_dir: str, history: bool) -> DataFrame:
@@ -292,9 +327,11 @@ def _streak_events(batch: DataFrame, batch_id: int, job_dir: str, output_dir: st
     columns = ["user_id", "event_time_millis", "tick", "score", "plays"]
     punctual = _release(scores, batch_id, job_dir) if history else scores.where(~is_straggler)
     counted = punctual.select(columns).unionByName(stragglers.where(~is_open).select(columns))
+    if history:
+        counted = staged(counted, f"{job_dir}/staging/timed")
     sums = (
-        (counted if history else last_long_term(counted))
-        .groupBy("user_id", time, "tick")
+        last_long_term(counted)
+        .groupBy("user_id", time)
         .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
     )
     # Each time that the watermark has yet to pass, and the newest that it has passed.
@@ -307,32 +344,32 @@ def _streak_events(batch: DataFrame, batch_id: int, job_dir: str, output_dir: st
         .drop("pending")
     )
     events = sums.withColumn("kind", F.lit("sum"))
-    others = {"mark": marks, "straggler": undecided} | ({"tick": scores.select("tick").distinct()} if history else {})
-    for kind, rows in others.items():
+    for kind, rows in {"mark": marks, "straggler": undecided}.items():
         events = events.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
     return events
 
 
 def _release(scores: DataFrame, batch_id: int, job_dir: str) -> DataFrame:
-    """Sums of the punctual scores, each at the ``tick`` in which the watermark passes it. The rest wait for a batch."""
-    time = F.col("event_time_millis")
-    waiting = (
-        scores.where(~F.col("is_straggler"))
-        .groupBy("partition_id", "user_id", time)
-        .agg(F.sum("score").alias("score"), F.sum("plays").alias("plays"))
-    )
+    """The punctual scores, each at the ``tick`` in which the watermark passes it. The rest wait for a later batch."""
+    spark, time = scores.sparkSession, F.col("event_time_millis")
+    waiting = scores.where(~F.col("is_straggler")).select("partition_id", "user_id", time, "score", "plays")
     if batch_id > 0:
         held_dir = f"{job_dir}/released/slot={(batch_id - 1) % 2}/is_held=true"
-        waiting = waiting.unionByName(read_if_exists(scores.sparkSession, held_dir, waiting.schema))
+        waiting = waiting.unionByName(read_if_exists(spark, held_dir, waiting.schema))
     passed = scores.groupBy("partition_id", "tick").agg(
-        F.max(F.greatest("watermark", time - WATERMARK_DELAY_MS)).alias("event_time_millis")
+        (-F.max(F.greatest("watermark", time - WATERMARK_DELAY_MS))).alias("age")
     )
+    passed = staged(passed, f"{job_dir}/staging/passed")
+    _store_ticks(passed, job_dir)
+
+    watermarks = F.broadcast(passed.groupBy("partition_id").agg((-F.min("age")).alias("watermark")))
+    is_passed = F.coalesce(time <= F.col("watermark"), F.lit(False))
+    held = waiting.join(watermarks, "partition_id", "left").where(~is_passed).select(waiting.columns)
+    held.write.parquet(f"{job_dir}/released/slot={batch_id % 2}/is_held=true", mode="overwrite")
+
     # Going back in time, a score takes the earliest tick among the watermarks that are at or beyond it.
-    timeline = waiting.unionByName(passed, allowMissingColumns=True).withColumn("age", -time)
-    in_partition = {"keys": ["partition_id"], "order": ["age", "plays"], "block": F.shiftright("age", 16)}
-    released = with_running(timeline, {"tick": F.col("tick")}, F.min, **in_partition).dropna(subset="plays")
-    released = released.withColumn("is_held", F.col("tick").isNull().cast("string"))
-    return staged(released, f"{job_dir}/released/slot={batch_id % 2}", "is_held").where(F.col("is_held") == "false")
+    in_partition = {"keys": ["partition_id"], "position": "age", "staging_dir": f"{job_dir}/staging/steps"}
+    return with_steps(waiting.withColumn("age", -time), passed, "tick", F.min, **in_partition).dropna(subset="tick")
 
 
 def _set_aside(scores: DataFrame, folder: str, batch_id: int) -> None:

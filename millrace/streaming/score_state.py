@@ -1,13 +1,12 @@
 """The keyed steps of the live leaderboards: what each player or team remembers, and how a batch changes it.
 
-The rows that reach these steps are sums, so a key gets few of them however busy it is. Each carries a ``tick``, and a
-step emits its key's entry at every tick that changes it. With ``history``, it first emits the entry from before.
+The rows that reach these steps are sums over a whole batch, so a key gets few of them however busy it is. A step emits
+its key's new entry, as a row of the ``kind`` ``entry``. With ``history``, it also emits ``opening`` rows: what
+`timelines` needs beside the batch's scores to retrace the key's way there.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import attrgetter
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -17,54 +16,58 @@ from millrace.plans.leaderboards import LONG_TERM_MS, SHORT_TERM_MS
 ENTRY = "entry"
 
 
-def by_tick(rows: Iterable[Row]) -> Iterator[tuple[int, Iterable[Row]]]:
-    """A key's rows, grouped by tick and oldest first."""
-    return groupby(sorted(rows, key=attrgetter("tick")), attrgetter("tick"))
-
-
 class Totals(StatefulProcessor):
     """The total score and the greatest team name of a team or player, whose id is in the column ``key``."""
 
     def __init__(self, key: str, history: bool):
         self.key, self.history = key, history
-        self.output = f"{key} string, tick bigint, team_name string, total_score bigint"
+        self.output = f"{key} string, kind string, team_name string, total_score bigint"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState(ENTRY, "team_name string, total_score bigint")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        entry = Row(self.key, "tick", "team_name", "total_score")
+        entry = Row(self.key, "kind", "team_name", "total_score")
         stored = self.state.get()
         name, total = stored or ("", 0)
         if stored and self.history:
-            yield entry(key[0], None, name, total)
-        for tick, sums in by_tick(rows):
-            for row in sums:
-                name, total = max(name, row.team_name), total + row.score
-            yield entry(key[0], tick, name, total)
+            yield entry(key[0], "opening", name, total)
+        for row in rows:
+            name, total = max(name, row.team_name), total + row.score
+        yield entry(key[0], "entry", name, total)
         self.state.update((name, total))
 
 
 class SquadTotals(StatefulProcessor):
-    """The totals of the members of one squad: a share of a team's players, so that no state holds a huge team."""
+    """The totals of the members of one squad: a share of a team's players, so that no state holds a huge team.
+
+    With ``history``, its summary names the ``rivals`` with their totals from before the batch: the earlier members who
+    score in it, and the best of those who do not.
+    """
 
     output = """
-        team_id string, squad int, tick bigint, team_name string, user_id string, player_total bigint, total bigint
+        team_id string, squad int, team_name string, user_id string, player_total bigint, total bigint,
+        rivals array<string>, rival_totals array<bigint>
     """
 
+    def __init__(self, history: bool):
+        self.history = history
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("members", "team_name string, user_ids array<string>, totals array<bigint>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        summary = Row("team_id", "squad", "tick", "team_name", "user_id", "player_total", "total")
+        summary = Row("team_id", "squad", "team_name", "user_id", "player_total", "total", "rivals", "rival_totals")
         name, *members = self.state.get() or ("", [], [])
-        totals = defaultdict(int, zip(*members))
-        for tick, sums in by_tick(rows):
-            for row in sums:
-                name = max(name, row.team_name)
-                totals[row.user_id] += row.score
-            best = min(totals, key=lambda user: (-totals[user], user))
-            yield summary(*key, tick, name, best, totals[best], sum(totals.values()))
+        totals, idle, rivals = defaultdict(int, zip(*members)), dict(zip(*members)), {}
+        for row in rows:
+            name = max(name, row.team_name)
+            totals[row.user_id] += row.score
+            if self.history and row.user_id in idle:
+                rivals[row.user_id] = idle.pop(row.user_id)
+        if self.history and idle:
+            rivals.update([_best(idle.items())])
+        yield summary(*key, name, *_best(totals.items()), sum(totals.values()), list(rivals), list(rivals.values()))
         self.state.update((name, list(totals), list(totals.values())))
 
 
@@ -72,7 +75,7 @@ class TopScorers(StatefulProcessor):
     """A team's total and its top scorer, from the latest summary of each of its squads."""
 
     fields = "team_name string, user_id string, player_total bigint, team_total bigint"
-    output = f"team_id string, tick bigint, {fields}"
+    output = f"team_id string, kind string, {fields}, rivals array<string>, rival_totals array<bigint>"
 
     def __init__(self, history: bool):
         self.history = history
@@ -82,33 +85,45 @@ class TopScorers(StatefulProcessor):
         self.state = handle.getValueState(ENTRY, f"{self.fields}, {squads}")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        entry = Row("team_id", "tick", "team_name", "user_id", "player_total", "team_total")
+        entry = Row("team_id", "kind", "team_name", "user_id", "player_total", "team_total", "rivals", "rival_totals")
         name, squads = "", {}
         if stored := self.state.get():
             name, squads = stored[0], dict(zip(stored[4], zip(*stored[5:])))
-            if self.history:
-                yield entry(key[0], None, *stored[:4])
-        for tick, summaries in by_tick(rows):
-            for row in summaries:
-                name, squads[row.squad] = max(name, row.team_name), (row.user_id, row.player_total, row.total)
-            user, best, _ = min(squads.values(), key=lambda squad: (-squad[1], squad[0]))
-            standing = name, user, best, sum(total for *_, total in squads.values())
-            yield entry(key[0], tick, *standing)
+        idle = dict(squads)
+        for row in rows:
+            name, squads[row.squad] = max(name, row.team_name), (row.user_id, row.player_total, row.total)
+            if row.rivals:
+                yield entry(key[0], "opening", None, None, None, idle.pop(row.squad)[2], row.rivals, row.rival_totals)
+        if self.history and idle:
+            user, best, total = _standing(idle.values())
+            yield entry(key[0], "opening", None, None, None, total, [user], [best])
+        standing = name, *_standing(squads.values())
+        yield entry(key[0], "entry", *standing, None, None)
         self.state.update((*standing, list(squads), *map(list, zip(*squads.values()))))
 
 
+def _best(players: Iterable[tuple]) -> tuple:
+    """The top scorer among tuples that start with an id and a total."""
+    return min(players, key=lambda player: (-player[1], player[0]))
+
+
+def _standing(squads: Collection[tuple[str, int, int]]) -> tuple[str, int, int]:
+    return *_best(squads)[:2], sum(total for *_, total in squads)
+
+
 class RecentScores(StatefulProcessor):
     """A player's last minute of counted scores, and the marks by which a later score can be too late.
 
     A row's ``kind`` is one of three. A ``sum`` of scores counts. A ``mark`` is a time at which the player scored in a
     partition, with that partition's present watermark. A ``straggler`` counts unless a mark from an earlier batch lies
-    between its time and its watermark; otherwise it is emitted again, as a row with a ``record_offset``.
+    between its time and its watermark; otherwise it is emitted again as ``dropped``. The openings are the last minute
+    from before the batch, and the stragglers that count, each with its ``tick``.
     """
 
     fields = "short_term_avg double, long_term_avg double"
     output = f"""
-        user_id string, tick bigint, {fields},
-        partition_id bigint, record_offset bigint, event_time_millis bigint, score bigint
+        user_id string, kind string, {fields},
+        partition_id bigint, record_offset bigint, tick bigint, event_time_millis bigint, score bigint, plays bigint
     """
 
     def __init__(self, history: bool):
@@ -119,8 +134,8 @@ class RecentScores(StatefulProcessor):
         self.state = handle.getValueState(ENTRY, f"{self.fields}, {lists}")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        names = "short_term_avg", "long_term_avg", "partition_id", "record_offset", "event_time_millis", "score"
-        entry, blank = Row("user_id", "tick", *names), [None] * 4
+        names = "partition_id", "record_offset", "tick", "event_time_millis", "score", "plays"
+        entry = Row("user_id", "kind", "short_term_avg", "long_term_avg", *names)
         stored = self.state.get() or (None, None, [], [], [], [], [])
         averages, recent, marks = stored[:2], dict(zip(stored[2], zip(*stored[3:5]))), defaultdict(set)
         for partition, mark in zip(*stored[5:]):
@@ -132,25 +147,27 @@ class RecentScores(StatefulProcessor):
             if row.kind == "mark":
                 new_marks[row.partition_id, row.watermark].append(time)
             elif row.kind == "straggler" and any(time <= mark <= row.watermark for mark in marks[row.partition_id]):
-                yield entry(key[0], None, None, None, row.partition_id, row.record_offset, time, row.score)
+                yield entry(key[0], "dropped", None, None, *(row[name] for name in names))
             else:
                 counted.append(row)
+                if self.history and row.kind == "straggler":
+                    yield entry(key[0], "opening", None, None, *(row[name] for name in names))
         # Watermarks only rise, so of the marks that one has passed, the newest is enough.
         for (partition, watermark), times in new_marks.items():
             in_order = sorted(marks[partition].union(times))
             marks[partition] = in_order[max(sum(mark <= watermark for mark in in_order) - 1, 0) :]
 
-        if counted and recent and self.history:
-            yield entry(key[0], None, *averages, *blank)
-        for tick, sums in by_tick(counted):
-            for row in sums:
+        if counted and self.history:
+            yield from (entry(key[0], "opening", *[None] * 5, time, *played) for time, played in recent.items())
+        if counted:
+            for row in counted:
                 score, plays = recent.get(row.event_time_millis, (0, 0))
                 recent[row.event_time_millis] = score + row.score, plays + row.plays
             latest = max(recent)
             recent = {time: played for time, played in recent.items() if time >= latest - LONG_TERM_MS}
             short_term = [played for time, played in recent.items() if time >= latest - SHORT_TERM_MS]
             averages = _mean(short_term), _mean(recent.values())
-            yield entry(key[0], tick, *averages, *blank)
+            yield entry(key[0], "entry", *averages, *[None] * len(names))
 
         pairs = [(partition, mark) for partition, times in marks.items() for mark in times]
         columns = [[row[column] for row in table] for table in (recent.values(), pairs) for column in (0, 1)]

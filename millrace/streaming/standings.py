@@ -63,21 +63,21 @@ class Standings:
         else:
             self._advance(changed, held | self._best_changes(changed, held), threshold, batch_id)
 
-    def update_with_history(self, changes: DataFrame, batch_id: int) -> None:
+    def update_with_history(
+        self, changed: DataFrame, retrace: Callable[[], tuple[DataFrame, DataFrame]], batch_id: int
+    ) -> None:
         """Like `update`, and also append the board as it stood at each ``tick`` of the batch to ``refreshes``.
 
-        ``changes`` must be stored. It has a key's entry at each tick that changed it, and its entry from before the
-        batch without a tick. A row without a key only says that its tick needs a board.
+        ``changed`` must be stored. ``retrace`` gives two stored tables for `boards_per_tick`: the entries of the
+        changed keys that may reach the board, from the start of the batch on, and the ticks that need a board.
         """
-        key = self.ranking.key
-        next_change = F.lead("tick").over(Window.partitionBy(key).orderBy("tick"))
-        timeline = self.ranking.with_merit(changes.dropna(subset=key)).withColumn("until", next_change).checkpoint()
-        changed = timeline.where(F.col("until").isNull()).drop("tick", "until")
+        changed = self.ranking.with_merit(changed.dropna(subset=self.ranking.key))
         held, threshold = self._load(changed)
         if threshold["batch_id"] == batch_id:
             return
         best_changes = self._best_changes(changed, held)
-        ticks = changes.select("tick").dropna().distinct().checkpoint()
+        timeline, ticks = retrace()
+        timeline = self.ranking.with_merit(timeline)
         folder = f"{self.output_dir}/refreshes/board={self.ranking.board}/batch_id={batch_id}"
         label, value = DASHBOARD_COLUMNS[self.ranking.board]
 
