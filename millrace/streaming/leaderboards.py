@@ -13,16 +13,23 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
-from millrace.operators.running import advance_clocks, saved_clocks, with_running, with_steps
+from millrace.operators.running import OFFSETS_PER_BLOCK, advance_clocks, saved_clocks, with_running, with_steps
 from millrace.plans.leaderboards import last_long_term, read_board
 from millrace.sources.schemas import GAME_SCORES
 from millrace.sources.tables import AtomicTable, new_run_dir, read_if_exists, session_with, staged
 from millrace.streaming import BATCH_BYTES, BATCH_RECORDS
 from millrace.streaming.keyed import STATE_IN_ROCKSDB, KeyedJob, read_state, start_keyed_job
 from millrace.streaming.logs import Log
-from millrace.streaming.score_state import ENTRY, ExpiringTotal, RecentScores, SquadTotals, TopScorers, Totals
+from millrace.streaming.score_state import (
+    ENTRY,
+    ExpiringTotal,
+    RecentScores,
+    SquadTotals,
+    StreakEvent,
+    TopScorers,
+    Totals,
+)
 from millrace.streaming.standings import Ranking, Standings
 from millrace.streaming.timelines import streak_timeline, top_scorer_timeline, total_timeline
 
@@ -35,10 +42,7 @@ REFRESH_SECONDS = 2
 SQUADS = 1024
 
 SCORE_SUMS = "team_id string, user_id string, team_name string, score bigint"
-STREAK_EVENTS = """
-    user_id string, kind string, tick bigint, partition_id bigint, record_offset bigint, event_time_millis bigint,
-    watermark bigint, score bigint, plays bigint
-"""
+STREAK_EVENTS = "user_id string, events string"
 PLAYER_TOTALS = "user_id string, started_at timestamp, last_at timestamp, scores bigint, total_score bigint"
 REFRESHES = "tick bigint, rnk int, label string, value double, board string, batch_id bigint"
 
@@ -241,20 +245,17 @@ def start_board(
             _store_ticks(staged(timed, f"{job_dir}/staging/timed"), job_dir)
         return batch.groupBy(*keys, "team_name").agg(F.sum("score").alias("score"))
 
-    def keyed(rows: DataFrame, keys: Sequence[str], step: StatefulProcessor) -> DataFrame:
-        return rows.groupBy(*keys).transformWithState(step, step.output, "append", "none")
-
     def top_scorers(sums: DataFrame) -> DataFrame:
         squads = sums.withColumn("squad", F.pmod(F.hash("user_id"), F.lit(SQUADS)))
-        return keyed(keyed(squads, ["team_id", "squad"], SquadTotals(history)), [key], TopScorers(history))
+        return TopScorers(history).apply(SquadTotals(history).apply(squads))
 
     if board == "hot_streaks":
         reduce = partial(_streak_events, job_dir=job_dir, output_dir=output_dir, history=history)
-        steps = reduce, STREAK_EVENTS, partial(keyed, keys=[key], step=RecentScores(history))
+        steps = reduce, STREAK_EVENTS, RecentScores(history).apply
     elif board == "team_mvps":
         steps = sum_scores, SCORE_SUMS, top_scorers
     else:
-        steps = sum_scores, SCORE_SUMS, partial(keyed, keys=[key], step=Totals(key, history))
+        steps = sum_scores, SCORE_SUMS, Totals(key, history).apply
     log = Log(f"{data_dir}/game_scores.parquet", GAME_SCORES)
     return start_keyed_job(spark, log, job_dir, *steps, rank, interval, batch_records)
 
@@ -346,7 +347,11 @@ def _streak_events(batch: DataFrame, batch_id: int, job_dir: str, output_dir: st
     events = sums.withColumn("kind", F.lit("sum"))
     for kind, rows in {"mark": marks, "straggler": undecided}.items():
         events = events.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-    return events
+    # Time bounds a player's sums and marks, which have no offset. Stragglers can be many, so they are packed by block.
+    offset = F.col("record_offset")
+    block = F.when(offset.isNotNull(), F.struct("partition_id", F.floor(offset / OFFSETS_PER_BLOCK)))
+    packed = F.to_json(F.collect_list(F.struct(*StreakEvent._fields))).alias("events")
+    return events.groupBy("user_id", block.alias("block")).agg(packed).drop("block")
 
 
 def _release(scores: DataFrame, batch_id: int, job_dir: str) -> DataFrame:

@@ -5,46 +5,79 @@ its key's new entry, as a row of the ``kind`` ``entry``. With ``history``, it al
 `timelines` needs beside the batch's scores to retrace the key's way there.
 """
 
+import json
+from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from millrace.plans.leaderboards import LONG_TERM_MS, SHORT_TERM_MS
 
 ENTRY = "entry"
+# The keys of a step are dealt over this many groups. A stored state can be resumed only with the same number.
+SHARDS = 2048
 
 
-class Totals(StatefulProcessor):
+class ShardedStep(StatefulProcessor):
+    """A step that Spark calls once for a whole shard of ``keys``, since a call costs more than a key's own work.
+
+    The state is a map with one value per key, so a batch still reads and writes only the keys that are in it.
+    """
+
+    keys: Sequence[str]
+    output: str
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The stream of what the step makes of a stream of rows."""
+        shards = rows.withColumn("shard", F.pmod(F.xxhash64(*self.keys), F.lit(SHARDS))).groupBy("shard")
+        return shards.transformWithState(self, self.output, "append", "none")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        by_key = defaultdict(list)
+        for row in rows:
+            by_key[tuple(row[name] for name in self.keys)].append(row)
+        for own_key, own_rows in by_key.items():
+            yield from self.advance(own_key, own_rows)
+
+    @abstractmethod
+    def advance(self, key: tuple, rows: Sequence[Row]) -> Iterator[Row]:
+        """Update one key's state with its rows of the batch."""
+
+
+class Totals(ShardedStep):
     """The total score and the greatest team name of a team or player, whose id is in the column ``key``."""
 
     def __init__(self, key: str, history: bool):
-        self.key, self.history = key, history
+        self.key, self.keys, self.history = key, [key], history
         self.output = f"{key} string, kind string, team_name string, total_score bigint"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(ENTRY, "team_name string, total_score bigint")
+        self.state = handle.getMapState(ENTRY, f"{self.key} string", "team_name string, total_score bigint")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def advance(self, key: tuple, rows: Sequence[Row]) -> Iterator[Row]:
         entry = Row(self.key, "kind", "team_name", "total_score")
-        stored = self.state.get()
+        stored = self.state.getValue(key)
         name, total = stored or ("", 0)
         if stored and self.history:
             yield entry(key[0], "opening", name, total)
         for row in rows:
             name, total = max(name, row.team_name), total + row.score
         yield entry(key[0], "entry", name, total)
-        self.state.update((name, total))
+        self.state.updateValue(key, (name, total))
 
 
-class SquadTotals(StatefulProcessor):
+class SquadTotals(ShardedStep):
     """The totals of the members of one squad: a share of a team's players, so that no state holds a huge team.
 
     With ``history``, its summary names the ``rivals`` with their totals from before the batch: the earlier members who
     score in it, and the best of those who do not.
     """
 
+    keys = ("team_id", "squad")
     output = """
         team_id string, squad int, team_name string, user_id string, player_total bigint, total bigint,
         rivals array<string>, rival_totals array<bigint>
@@ -54,11 +87,12 @@ class SquadTotals(StatefulProcessor):
         self.history = history
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("members", "team_name string, user_ids array<string>, totals array<bigint>")
+        members = "team_name string, user_ids array<string>, totals array<bigint>"
+        self.state = handle.getMapState("members", "team_id string, squad int", members)
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def advance(self, key: tuple, rows: Sequence[Row]) -> Iterator[Row]:
         summary = Row("team_id", "squad", "team_name", "user_id", "player_total", "total", "rivals", "rival_totals")
-        name, *members = self.state.get() or ("", [], [])
+        name, *members = self.state.getValue(key) or ("", [], [])
         totals, idle, rivals = defaultdict(int, zip(*members)), dict(zip(*members)), {}
         for row in rows:
             name = max(name, row.team_name)
@@ -68,12 +102,13 @@ class SquadTotals(StatefulProcessor):
         if self.history and idle:
             rivals.update([_best(idle.items())])
         yield summary(*key, name, *_best(totals.items()), sum(totals.values()), list(rivals), list(rivals.values()))
-        self.state.update((name, list(totals), list(totals.values())))
+        self.state.updateValue(key, (name, list(totals), list(totals.values())))
 
 
-class TopScorers(StatefulProcessor):
+class TopScorers(ShardedStep):
     """A team's total and its top scorer, from the latest summary of each of its squads."""
 
+    keys = ("team_id",)
     fields = "team_name string, user_id string, player_total bigint, team_total bigint"
     output = f"team_id string, kind string, {fields}, rivals array<string>, rival_totals array<bigint>"
 
@@ -82,12 +117,12 @@ class TopScorers(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         squads = "squads array<int>, best_users array<string>, best_totals array<bigint>, totals array<bigint>"
-        self.state = handle.getValueState(ENTRY, f"{self.fields}, {squads}")
+        self.state = handle.getMapState(ENTRY, "team_id string", f"{self.fields}, {squads}")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def advance(self, key: tuple, rows: Sequence[Row]) -> Iterator[Row]:
         entry = Row("team_id", "kind", "team_name", "user_id", "player_total", "team_total", "rivals", "rival_totals")
         name, squads = "", {}
-        if stored := self.state.get():
+        if stored := self.state.getValue(key):
             name, squads = stored[0], dict(zip(stored[4], zip(*stored[5:])))
         idle = dict(squads)
         for row in rows:
@@ -99,7 +134,7 @@ class TopScorers(StatefulProcessor):
             yield entry(key[0], "opening", None, None, None, total, [user], [best])
         standing = name, *_standing(squads.values())
         yield entry(key[0], "entry", *standing, None, None)
-        self.state.update((*standing, list(squads), *map(list, zip(*squads.values()))))
+        self.state.updateValue(key, (*standing, list(squads), *map(list, zip(*squads.values()))))
 
 
 def _best(players: Iterable[tuple]) -> tuple:
@@ -111,15 +146,30 @@ def _standing(squads: Collection[tuple[str, int, int]]) -> tuple[str, int, int]:
     return *_best(squads)[:2], sum(total for *_, total in squads)
 
 
-class RecentScores(StatefulProcessor):
+class StreakEvent(NamedTuple):
+    """One of the things that a batch tells `RecentScores` about a player."""
+
+    kind: str
+    tick: int | None = None
+    partition_id: int | None = None
+    record_offset: int | None = None
+    event_time_millis: int | None = None
+    watermark: int | None = None
+    score: int | None = None
+    plays: int | None = None
+
+
+class RecentScores(ShardedStep):
     """A player's last minute of counted scores, and the marks by which a later score can be too late.
 
-    A row's ``kind`` is one of three. A ``sum`` of scores counts. A ``mark`` is a time at which the player scored in a
+    A row brings its ``events`` as a JSON list of `StreakEvent`, which Python takes in far faster than a row for each.
+    Their ``kind`` is one of three. A ``sum`` of scores counts. A ``mark`` is a time at which the player scored in a
     partition, with that partition's present watermark. A ``straggler`` counts unless a mark from an earlier batch lies
     between its time and its watermark; otherwise it is emitted again as ``dropped``. The openings are the last minute
     from before the batch, and the stragglers that count, each with its ``tick``.
     """
 
+    keys = ("user_id",)
     fields = "short_term_avg double, long_term_avg double"
     output = f"""
         user_id string, kind string, {fields},
@@ -131,27 +181,27 @@ class RecentScores(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         lists = ", ".join(f"{name} array<bigint>" for name in ("times", "sums", "plays", "partitions", "marks"))
-        self.state = handle.getValueState(ENTRY, f"{self.fields}, {lists}")
+        self.state = handle.getMapState(ENTRY, "user_id string", f"{self.fields}, {lists}")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def advance(self, key: tuple, rows: Sequence[Row]) -> Iterator[Row]:
         names = "partition_id", "record_offset", "tick", "event_time_millis", "score", "plays"
         entry = Row("user_id", "kind", "short_term_avg", "long_term_avg", *names)
-        stored = self.state.get() or (None, None, [], [], [], [], [])
+        stored = self.state.getValue(key) or (None, None, [], [], [], [], [])
         averages, recent, marks = stored[:2], dict(zip(stored[2], zip(*stored[3:5]))), defaultdict(set)
         for partition, mark in zip(*stored[5:]):
             marks[partition].add(mark)
 
         counted, new_marks = [], defaultdict(list)
-        for row in rows:
+        for row in (StreakEvent(**event) for packed in rows for event in json.loads(packed.events)):
             time = row.event_time_millis
             if row.kind == "mark":
                 new_marks[row.partition_id, row.watermark].append(time)
             elif row.kind == "straggler" and any(time <= mark <= row.watermark for mark in marks[row.partition_id]):
-                yield entry(key[0], "dropped", None, None, *(row[name] for name in names))
+                yield entry(key[0], "dropped", None, None, *(getattr(row, name) for name in names))
             else:
                 counted.append(row)
                 if self.history and row.kind == "straggler":
-                    yield entry(key[0], "opening", None, None, *(row[name] for name in names))
+                    yield entry(key[0], "opening", None, None, *(getattr(row, name) for name in names))
         # Watermarks only rise, so of the marks that one has passed, the newest is enough.
         for (partition, watermark), times in new_marks.items():
             in_order = sorted(marks[partition].union(times))
@@ -171,7 +221,7 @@ class RecentScores(StatefulProcessor):
 
         pairs = [(partition, mark) for partition, times in marks.items() for mark in times]
         columns = [[row[column] for row in table] for table in (recent.values(), pairs) for column in (0, 1)]
-        self.state.update((*averages, list(recent), *columns))
+        self.state.updateValue(key, (*averages, list(recent), *columns))
 
 
 def _mean(played: Iterable[tuple[int, int]]) -> float:

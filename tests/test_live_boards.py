@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from millrace.plans import leaderboards, leaderboards_sql
-from millrace.streaming import final_results_sql, standings
+from millrace.streaming import final_results_sql, score_state, standings
 from millrace.streaming import leaderboards as streams
 from millrace.streaming.keyed import read_state
 from millrace.streaming.score_state import ENTRY
@@ -55,6 +55,20 @@ def test_a_busy_player_is_reduced_before_the_keyed_step(spark, inputs, output_di
     assert state_traffic(job)[0] < 70
 
 
+@pytest.mark.parametrize("board", ["hot_streaks", "team_mvps"])
+def test_players_reach_python_as_one_row_each_and_many_to_a_call(spark, inputs, output_dir, monkeypatch, board):
+    monkeypatch.setattr(score_state, "SHARDS", 3)
+    rows = [score(n, f"player-{n % 60}", n % 17, millis=n * 100, team=str(n % 20)) for n in range(600)]
+    for batch in rows[:300], rows[300:]:
+        job = streams.start_board(spark, inputs.add("game_scores", batch), output_dir, board)
+        job.wait()
+        assert state_traffic(job)[0] == 60
+    state = spark.read.format("statestore").option("stateVarName", ENTRY).load(f"{output_dir}/checkpoints/{board}/keyed")
+    assert state.select("key").distinct().count() == 3
+    expected = run_sql(BOARDS[getattr(streams, f"stream_{board}")], inputs.dir)
+    assert_same_rows(leaderboards.read_board(spark, output_dir, board), expected)
+
+
 @pytest.mark.parametrize("job", BOARDS)
 def test_all_keys_are_read_only_when_the_reserve_runs_out(spark, inputs, output_dir, monkeypatch, caplog, job):
     monkeypatch.setattr(standings, "RESERVE_SIZE", 13)
